@@ -55,6 +55,11 @@ def factors(experiment: Column) -> dict[str, Column]:
     return {factor: F.get(pieces, place) for place, factor in enumerate(FACTORS)}
 
 
+def distribution_of(name: Column) -> Column:
+    """The first factor of an experiment or file name, which is cheaper to get than all ``factors``."""
+    return F.substring_index(name, "_", 1)
+
+
 def level_rank(level: Column, levels: Sequence[str]) -> Column:
     """The place of a factor's value in its declared order, from 1; null for undeclared values."""
     return F.nullif(F.array_position(F.lit(list(levels)), level), F.lit(0)).cast("int")

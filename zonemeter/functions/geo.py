@@ -75,6 +75,9 @@ class Span:
     def common(self, other: "Span") -> "Span":
         return Span(F.greatest(self.low, other.low), F.least(self.high, other.high))
 
+    def half(self, is_upper: Column) -> "Span":
+        return Span(F.when(is_upper, self.middle).otherwise(self.low), F.when(is_upper, self.high).otherwise(self.middle))
+
     def widened(self, margin: Column | float) -> "Span":
         return Span(self.low - margin, self.high + margin)
 

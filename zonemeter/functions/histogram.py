@@ -5,25 +5,27 @@ includes 1. ``width_bucket`` and ``floor(x * bins)`` disagree with that on some
 0.6 belongs in bucket 2 because edge 3 is 0.6000000000000001.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonemeter.functions.numeric import rounded
 
+# The lowest score that is too high for the last bucket.
+ABOVE_ONE = math.nextafter(1.0, math.inf)
 
-def edge(index: Column, bins: Column) -> Column:
-    return F.when(index < bins, index * (1.0 / bins)).otherwise(1.0)
 
+def bucket_limits(bins: int) -> list[float]:
+    """``bins + 1`` scores such that bucket ``i`` runs from limit ``i``, included, to the next, excluded."""
+    if bins < 1:
+        raise ValueError("a histogram needs at least one bin")
+    return [*(index * (1.0 / bins) for index in range(bins)), ABOVE_ONE]
 
-def bucket_of(score: Column, bins: Column) -> Column:
-    """The bucket of a score, from 0; null for a missing score or one outside 0..1."""
-    guess = F.least(F.floor(score * bins), bins - 1)
-    corrected = (
-        F.when(score < edge(guess, bins), guess - 1)
-        .when((guess < bins - 1) & (score >= edge(guess + 1, bins)), guess + 1)
-        .otherwise(guess)
-    )
-    return F.when(score.between(0, 1), corrected).cast("int")
+
+def bucket_limit(index: Column, bins: Column) -> Column:
+    """One of the ``bucket_limits``, for a number of bins that varies by row."""
+    return F.when(index < bins, index * (1.0 / bins)).otherwise(ABOVE_ONE)
 
 
 def labelled_buckets(counts: Column) -> Column:
@@ -33,8 +35,8 @@ def labelled_buckets(counts: Column) -> Column:
         counts,
         lambda count, index: F.struct(
             index.alias("bucket"),
-            rounded(edge(index, bins)).alias("min"),
-            rounded(edge(index + 1, bins)).alias("max"),
+            rounded(bucket_limit(index, bins)).alias("min"),
+            rounded(bucket_limit(index + 1, bins)).alias("max"),
             count.alias("count"),
         ),
     )

@@ -1,9 +1,17 @@
 """Strict JSON reading on VARIANT values, where ``from_json`` would coerce types and forgive syntax."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(values: list, data_type: str) -> Column:
+    """An array literal. Unlike ``lit``, it takes nested values and reaches the JVM in a single call."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def parse_document(text: Column) -> Column:
     """Parse a text for ``complete_object``.
 
@@ -14,10 +22,11 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
 
 
-def complete_object(document: Column, text: Column, fields: str) -> Column:
-    """A struct of the given ``name: type`` fields if the text is exactly one JSON object, else null."""
+def complete_object(document: Column, text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of the given field names and types if the text is exactly one JSON object, else null."""
     is_complete = F.try_variant_get(document, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(is_complete, F.try_variant_get(document, "$[0]", f"struct<{fields}>"))
+    members = ",".join(f"{name}:{data_type}" for name, data_type in fields.items())
+    return F.when(is_complete, F.try_variant_get(document, "$[0]", f"struct<{members}>"))
 
 
 def as_string(value: Column) -> Column:

@@ -14,14 +14,19 @@ def finite_or_null(value: Column) -> Column:
     return nan_to_null(value + value * 0.0)
 
 
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
 def rounded(value: Column, places: int = 2) -> Column:
-    """Round for display, halves to the even digit."""
-    return F.bround(value, places)
+    """Round for display, halves to the even digit, without the decimal arithmetic of ``bround``."""
+    scale = 10.0**places
+    return F.rint(value * scale) / scale
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:

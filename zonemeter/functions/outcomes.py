@@ -16,7 +16,7 @@ COLLECTOR_RATE_PLACES = 4
 
 def outcome(evento: Column) -> Column:
     """The logged outcome without padding, in upper case. Unknown outcomes are kept."""
-    return F.upper(strip(evento))
+    return F.when(evento == "miss", MISS).when(evento == "hit", HIT).otherwise(F.upper(strip(evento)))
 
 
 def floor_zero(latency: Column) -> Column:

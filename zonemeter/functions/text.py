@@ -13,6 +13,8 @@ WHITE_SPACE = (
 
 HALF_TOLERANCE = 1e-9
 
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends; ``trim`` alone leaves tabs and no-break spaces."""
@@ -22,11 +24,11 @@ def strip(text: Column) -> Column:
 def finite_number(text: Column) -> Column:
     """The finite decimal number that a text holds, else null.
 
-    A plain cast would also take ``nan``, ``inf``, ``1d`` and hexadecimal floats, so texts with any
-    character that a decimal number cannot contain are turned away first.
+    A plain cast would also take ``nan``, ``inf``, ``1d`` and hexadecimal floats. Most numbers are not
+    padded, so they are recognised before any stripping.
     """
-    decimal_only = F.when(~text.rlike(r"[^0-9.eE+\-\p{IsWhite_Space}]"), strip(text))
-    return finite_or_null(decimal_only.try_cast("double"))
+    digits = F.when(text.rlike(_DECIMAL_NUMBER), text).when(strip(text).rlike(_DECIMAL_NUMBER), strip(text))
+    return finite_or_null(digits.cast("double"))
 
 
 def shortest_decimal(value: Column) -> Column:
@@ -36,7 +38,7 @@ def shortest_decimal(value: Column) -> Column:
     """
     text = value.cast("string")
     plain = F.regexp_replace(F.format_string("%.20f", value), r"(?<=\d)0+$", "")
-    return F.when(text.contains("E") & (plain.try_cast("double") == value), plain).otherwise(text)
+    return F.when(~text.contains("E"), text).when(plain.try_cast("double") == value, plain).otherwise(text)
 
 
 def fixed_point(value: Column, places: int, unit: str = "") -> Column:

@@ -22,6 +22,12 @@ def row_bytes(frame: DataFrame) -> Column:
     return size
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, and mark it for a broadcast join if it fits and for a shuffle join if not."""
+    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+    return table.hint("broadcast" if size <= limit else "merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has few entries per key, however many of the rows share one key.
 

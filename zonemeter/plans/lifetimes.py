@@ -1,160 +1,136 @@
 """Which events write a result, when a result lives for a fixed time and reuse does not extend it.
 
 A key's first event writes; the next write is its first event at least one lifetime later, and so on.
-Each decision depends on the one before, so no window function expresses it, and folding over a whole
-key would put a hot key into one task. Instead:
-
-1. Each key's history is cut into blocks of ``BLOCK_LIFETIMES`` lifetimes.
-2. A result carried into a block expires within the block's first lifetime, so the chain can enter a
-   block in only a few places. Every block works out, in parallel, the last write that each entry
-   leads to. These *shortcuts* are far fewer than the events.
-3. The shortcuts form a smaller problem of the same kind. Solving it gives the write carried into each
-   block, after which all blocks are resolved in parallel.
-
-A *step* ``(at, write)`` is taken if the running result has expired by ``at``, and leaves ``write`` as
-the running result. Events and shortcuts are both steps. Times are whole microseconds.
+Each decision depends on the one before, so no window function expresses it. Ordinary keys are sorted
+and streamed through a vectorised scan. Keys too large for one task are resolved by joins instead:
+every instant points to the write that would follow it, and the pointers are doubled until the chain
+from the first instant is complete. Times are whole microseconds.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonemeter.functions.json_values import constant
 from zonemeter.functions.numeric import floor_to
+from zonemeter.plans.hot_groups import find_cuts
 from zonemeter.plans.joins import lookup
-from zonemeter.plans.lineage import computed_once, materialize
+from zonemeter.plans.lineage import materialize
+from zonemeter.plans.running import running_min, with_running
 
-BLOCK_LIFETIMES = 32
-# The most shortcuts that a key may have for them to be followed in one go.
-CHAIN_STEPS = 10_000
+# About the most events of one key that a single task scans.
+SCAN_ROWS = 2_000_000
 
-_WRITE = "struct<at:bigint,id:bigint>"
+# The scan travels with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _sorted_steps() -> Column:
-    return F.sort_array(F.collect_list(F.struct("at", "write"))).alias("steps")
+def _find_writes(gaps: np.ndarray, lifetime: int, age: int) -> np.ndarray:
+    """Mark the writes among events with these gaps before them, the running result being ``age`` old.
 
-
-def _follow(steps: Column, carried: Column, lifetime: Column) -> Column:
-    """The writes made along sorted steps, beginning with the one carried in, if any."""
-
-    def take(writes: Column, step: Column) -> Column:
-        is_covered = step["at"] < F.try_element_at(writes, F.lit(-1))["at"] + lifetime
-        return F.when(is_covered, writes).otherwise(F.concat(writes, F.array(step["write"])))
-
-    return F.aggregate(steps, F.array_compact(F.array(carried)).cast(f"array<{_WRITE}>"), take)
-
-
-def _first_step_from(steps: Column, time: Column) -> Column:
-    """Binary search: the index of the first step at or after a time, or the number of steps."""
-    strides = F.transform(F.sequence(F.floor(F.log2(F.size(steps) + 0.5)), F.lit(0)), lambda bit: 2**bit)
-    return F.aggregate(
-        strides.cast("array<int>"),
-        F.lit(0),
-        lambda index, stride: F.when(F.get(steps, index + stride - 1)["at"] < time, index + stride).otherwise(index),
-    )
-
-
-def _shortcuts(blocks: DataFrame, keys: Sequence[str], lifetime: Column, length: Column) -> DataFrame:
-    """One step for each way through a block whose last write can outlive the block."""
-    steps, successors = F.col("steps"), F.col("successors")
-    last = F.size(steps) - 1
-    entries = F.sequence(F.lit(0), F.least(_first_step_from(steps, F.col("block") + lifetime), last))
-    hops = F.sequence(F.lit(0), F.least(last, F.lit(BLOCK_LIFETIMES)))
-
-    def way_through(entry: Column) -> Column:
-        final = F.aggregate(hops, entry, lambda at, _: F.when(successors[at] <= last, successors[at]).otherwise(at))
-        return F.struct(steps[entry]["at"].alias("at"), steps[final]["write"].alias("write"))
-
-    outliving = blocks.where(steps[last]["write"]["at"] + lifetime > F.col("block") + length)
-    linked = computed_once(
-        outliving, successors=F.transform(steps, lambda step: _first_step_from(steps, step["write"]["at"] + lifetime))
-    )
+    Every gap of a whole lifetime starts a chain, and all chains are followed side by side.
+    """
+    clock = age + np.cumsum(np.minimum(gaps, lifetime))
+    successor = np.searchsorted(clock, clock + lifetime)
+    is_write = np.append(gaps >= lifetime, True)
+    is_write[np.searchsorted(clock, lifetime)] = True
+    frontier = np.flatnonzero(is_write[:-1])
+    while len(frontier):
+        frontier = successor[frontier]
+        frontier = frontier[~is_write[frontier]]
+        is_write[frontier] = True
+    return is_write[:-1]
+
+
+def _by_scan(events: DataFrame, keys: Sequence[str], lifetimes: Sequence[int]) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(lifetimes, (0, 0, 0))
+        for batch in filter(len, batches):
+            at, ids, gaps = (batch[name].to_numpy() for name in ("at", "id", "_gap"))
+            for lifetime, (age, write_at, write_id) in carried.items():
+                is_write = _find_writes(gaps, lifetime, age)
+                covering = np.cumsum(is_write)
+                write_at = np.append(write_at, at[is_write])[covering]
+                write_id = np.append(write_id, ids[is_write])[covering]
+                carried[lifetime] = (at[-1] - write_at[-1], write_at[-1], write_id[-1])
+                yield (
+                    batch.drop_columns("_gap")
+                    .append_column("lifetime", pa.array(np.full(len(at), lifetime)))
+                    .append_column("write_at", pa.array(write_at))
+                    .append_column("write_id", pa.array(write_id))
+                )
+
+    in_order = Window.partitionBy(*keys).orderBy("at", "id")
+    gap = F.coalesce(F.col("at") - F.lag("at").over(in_order), F.lit(max(lifetimes)))
     return (
-        linked.select(*keys, F.inline(F.transform(entries, way_through)))
-        .groupBy(*keys, "write")
-        .agg(F.max("at").alias("at"))
+        events.withColumns({"_gap": gap, "_is_copy": F.lag("id").over(in_order).eqNullSafe(F.col("id"))})
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy")
+        .sortWithinPartitions(*keys, "at", "id")
+        .mapInArrow(scan, f"{events.schema.toDDL()}, lifetime long, write_at long, write_id long")
     )
 
 
-def _writes_by_block(
-    steps: DataFrame, keys: Sequence[str], lifetime: Column, length: Column, chain_steps: int
-) -> DataFrame:
-    """Per key and ``block``: its ``writes`` in order, preceded by the one carried into the block."""
-    blocks = materialize(steps.groupBy(*keys, floor_to(F.col("at"), length).alias("block")).agg(_sorted_steps()))
-    shortcuts = materialize(_shortcuts(blocks, keys, lifetime, length))
-    if shortcuts.groupBy(*keys).count().where(F.col("count") > chain_steps).isEmpty():
-        cold = F.lit(None).cast(_WRITE)
-        chains = shortcuts.groupBy(*keys).agg(_sorted_steps())
-        taken = chains.select(*keys, F.explode(_follow(F.col("steps"), cold, lifetime)).alias("write"))
-    else:
-        coarser = _writes_by_block(shortcuts, keys, lifetime, length * BLOCK_LIFETIMES, chain_steps)
-        taken = _own_writes(coarser, keys)
-    carried = taken.withColumn("block", floor_to(F.col("write.at"), length) + length)
-    return blocks.join(carried, [*keys, "block"], "left").select(
-        *keys, "block", _follow(F.col("steps"), F.col("write"), lifetime).alias("writes")
+def _successors(instants: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """``at`` and ``next``: the first instant at least one lifetime later, where there is one."""
+    arrivals = instants.select(*chain, (-F.col("at")).alias("_backwards"), F.col("at").alias("next"))
+    expiries = instants.select(*chain, (-F.col("at") - F.col("lifetime")).alias("_backwards"), "at")
+    marks = arrivals.unionByName(expiries, allowMissingColumns=True)
+    linked = with_running(marks, chain, ["_backwards"], {"next": running_min("next")})
+    return linked.select(*chain, "at", "next").dropna()
+
+
+def _chain_by_doubling(instants: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """The instants that write. Each pass doubles both the known start of the chain and the jumps."""
+    source, target = [*chain, "at"], [*chain, "next"]
+    writes = materialize(instants.groupBy(*chain).agg(F.min("at").alias("at")))
+    jumps = materialize(_successors(instants, chain))
+    while not (reached := materialize(jumps.join(writes, source, "left_semi").select(target))).isEmpty():
+        writes = writes.union(reached)
+        # Chains merge as they go, so fewer and fewer instants can still turn out to be writes.
+        candidates = jumps.select(target).union(writes).distinct().toDF(*source)
+        onward = jumps.select(*source, "next").toDF(*target, "_further")
+        doubled = lookup(jumps.join(candidates, source, "left_semi"), onward, target)
+        jumps = materialize(doubled.select(*source, F.col("_further").alias("next")))
+    return instants.join(writes, source, "left_semi")
+
+
+def _by_doubling(events: DataFrame, keys: Sequence[str], lifetimes: Sequence[int]) -> DataFrame:
+    chain, lifetime = [*keys, "lifetime"], F.col("lifetime")
+    events = materialize(events.distinct()).withColumn("lifetime", F.explode(constant(lifetimes, "array<long>")))
+    instants = materialize(events.groupBy(*chain, "at").agg(F.min("id").alias("write_id")))
+    # A result is alive in two periods of its own length, and at most one result starts in each.
+    period = floor_to(F.col("at"), lifetime)
+    alive = (
+        _chain_by_doubling(instants, chain)
+        .withColumn("_period", F.explode(F.array(period, period + lifetime)))
+        .withColumnRenamed("at", "write_at")
     )
-
-
-def _own_writes(by_block: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        by_block.withColumn("write", F.explode_outer("writes"))
-        .where(F.col("write.at") >= F.col("block"))
-        .select(*keys, "write")
+        lookup(events.withColumn("_period", period), alive, [*chain, "_period"])
+        .where((F.col("at") - F.col("write_at")).between(0, lifetime - 1))
+        .drop("_period")
     )
 
 
-def _schedule(
-    events: DataFrame, keys: Sequence[str], time: str, event_id: str, lifetime: Column, chain_steps: int
-) -> DataFrame:
-    instants = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(*keys, F.col(time).alias("at"))
-        .agg(F.min(event_id).alias("id"))
-        .select(*keys, "at", F.struct("at", "id").alias("write"))
-    )
-    return _writes_by_block(instants, keys, lifetime, lifetime * BLOCK_LIFETIMES, chain_steps)
-
-
-def _as_lifetime(lifetime: Column | int) -> Column:
-    if isinstance(lifetime, int) and lifetime <= 0:
-        raise ValueError("a lifetime must be positive")
-    return F.lit(lifetime).cast("long")
-
-
-def writing_events(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    event_id: str,
-    lifetime: Column | int,
-    chain_steps: int = CHAIN_STEPS,
-) -> DataFrame:
-    """The keys and ``write`` (``at``, ``id``) of every event that writes. Ties go to the lowest id.
-
-    ``lifetime`` may be an expression over the keys, to try several lifetimes in one pass.
-    """
-    return _own_writes(_schedule(events, keys, time, event_id, _as_lifetime(lifetime), chain_steps), keys)
-
-
 def with_covering_write(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    event_id: str,
-    lifetime: Column | int,
-    chain_steps: int = CHAIN_STEPS,
+    events: DataFrame, keys: Sequence[str], lifetimes: Sequence[int], scan_rows: int = SCAN_ROWS
 ) -> DataFrame:
-    """Add ``write`` (``at``, ``id``): the event whose result serves this one, itself if it writes.
+    """One row per event and ``lifetime``, with ``write_at`` and ``write_id`` of the write that serves it.
 
-    Events without a time or a key take no part and get null. The events are read twice.
+    Events have a time ``at`` and an ``id``, which breaks ties; an event that writes is served by itself.
+    Copies of a row count once. None of these columns may be null. The events are read twice.
     """
-    lifetime = _as_lifetime(lifetime)
-    schedule = _schedule(events, keys, time, event_id, lifetime, chain_steps)
-    placed = events.withColumn("block", floor_to(F.col(time), lifetime * BLOCK_LIFETIMES))
-    so_far = F.filter("writes", lambda write: write["at"] <= F.col(time))
-    return (
-        lookup(placed, schedule, [*keys, "block"], "left")
-        .withColumn("write", F.try_element_at(so_far, F.lit(-1)))
-        .drop("block", "writes")
-    )
+    lifetimes = sorted(set(lifetimes))
+    if not lifetimes or lifetimes[0] <= 0:
+        raise ValueError("lifetimes must be positive")
+    cuts = find_cuts(events, keys, [], scan_rows)
+    if not cuts.points:
+        return _by_scan(events, keys, lifetimes)
+    ordinary = _by_scan(events.where(~cuts.is_hot), keys, lifetimes)
+    return ordinary.unionByName(_by_doubling(events.where(cuts.is_hot), keys, lifetimes))

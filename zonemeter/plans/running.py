@@ -1,57 +1,112 @@
-"""Running totals over groups, or whole tables, that are too large for one window partition.
+"""Running sums and maxima over groups, or whole tables, that may be too large for one window partition.
 
-The order is cut into bands. Each band is summed on its own, and the totals of the bands before it are
-added afterwards.
+Hot groups are cut into bands along their order. Each band gets a window of its own, and what the bands
+before it add up to is carried in afterwards. Rows that tie with a cut point form a band whose result
+is the same for all of them, so they are salted: a flood of copies does not meet in one task either.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.hot_groups import BAND_ROWS, Cuts, band_limit, find_cuts
+from zonemeter.plans.search import with_count_up_to
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Column, band: Column, measures: Sequence[str]
-) -> DataFrame:
-    """Replace each measure by its sum over the group's rows up to and including this one.
+@dataclass(frozen=True)
+class Running:
+    """A value, the aggregate taken over it, and how the results of two stretches of rows are merged."""
 
-    ``band`` must never fall as ``order`` rises. One task sees one band of a group, or one row per band.
-    """
-    banded = materialize(rows).withColumn("_band", band)
-    earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        banded.groupBy(*keys, "_band")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(*keys, "_band", F.struct(*(F.sum(name).over(earlier).alias(name) for name in measures)).alias("_carried"))
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Running:
+    return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
+
+
+def running_max(value: Column | str) -> Running:
+    return Running(value, F.max, F.greatest)
+
+
+def running_min(value: Column | str) -> Running:
+    return Running(value, F.min, F.least)
+
+
+def _frame(partition: Sequence[Column | str], order: Sequence[str], earlier_only: bool) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, -1) if earlier_only else ordered
+
+
+def _with_band(rows: DataFrame, cuts: Cuts) -> DataFrame:
+    """Add ``_band``: odd for the rows on a cut point, even for those between two."""
+    placed = with_count_up_to(
+        rows.withColumn("_position", F.when(cuts.is_hot, cuts.position)),
+        "_passed",
+        F.col("_position"),
+        cuts.array,
+        len(cuts.points),
     )
-    within = Window.partitionBy(*keys, "_band").orderBy(order)
-    return (
-        banded.withColumns({name: F.sum(name).over(within) for name in measures})
-        .join(carried, [*keys, "_band"])
-        .withColumns({name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in measures})
-        .drop("_band", "_carried")
+    is_on_cut = F.get(cuts.array, F.col("_passed") - 1) == F.col("_position")
+    band = F.col("_passed") * 2 - F.when(is_on_cut, 1).otherwise(0)
+    return placed.withColumn("_band", band).drop("_position", "_passed")
+
+
+def _carried(hot_rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Running]) -> DataFrame:
+    """One row per band of a hot group: the figures ``_before`` it and ``_through`` its end."""
+    totals = hot_rows.groupBy(*keys, "_band").agg(
+        *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items())
     )
 
+    def so_far(earlier_only: bool) -> Column:
+        frame = _frame(keys, ["_band"], earlier_only)
+        return F.struct(*(figure.aggregate(name).over(frame).alias(name) for name, figure in figures.items()))
 
-def overall_running_counts(
-    rows: DataFrame, order: Sequence[Column], counts: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, int]]:
-    """Add running sums of whole numbers along a total order of the table; also return their grand totals.
+    return totals.select(*keys, "_band", so_far(True).alias("_before"), so_far(False).alias("_through"))
+
+
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    figures: Mapping[str, Running],
+    earlier_only: bool = False,
+    band_rows: int = BAND_ROWS,
+) -> DataFrame:
+    """Add each figure over the group's rows up to this one in ascending ``order``, ties included.
 
-    A running sum of 1 is the row number. The bands are range partitions, so they are balanced whatever
-    the values, and only one subtotal per partition leaves the cluster.
+    With ``earlier_only`` the row itself is left out, so the first row gets null; the order must then
+    have no ties. Keys must not be null. The rows are read up to three times, so materialize them first
+    if they come out of a shuffle.
     """
-    banded = materialize(rows.repartitionByRange(*order).withColumn("_band", F.spark_partition_id()))
-    sums = banded.groupBy("_band").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
-    subtotals = {row["_band"]: row for row in sums.collect()}
-    bands = range(max(subtotals, default=0) + 1)
-    within = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    columns, totals = {}, {}
-    for name, count in counts.items():
-        sizes = (subtotals[band][name] if band in subtotals else 0 for band in bands)
-        *offsets, totals[name] = accumulate(sizes, initial=0)
-        columns[name] = F.sum(count).over(within) + F.lit(offsets)[F.col("_band")]
-    return banded.withColumns(columns).drop("_band"), totals
+    cuts = find_cuts(rows, keys, order, band_rows)
+    if not cuts.points:
+        frame = _frame(keys, order, earlier_only)
+        return rows.withColumns({name: each.aggregate(each.value).over(frame) for name, each in figures.items()})
+
+    is_on_cut = F.col("_band") % 2 == 1
+    salt = F.when(is_on_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(band_limit(rows))))
+    frame = _frame([*keys, "_band", salt], order, earlier_only)
+    within = F.struct(*(each.aggregate(each.value).over(frame).alias(name) for name, each in figures.items()))
+    on_cut = F.col("_before" if earlier_only else "_through")
+    merged = {
+        name: F.when(is_on_cut, on_cut[name]).otherwise(each.merge(F.col("_before")[name], F.col("_within")[name]))
+        for name, each in figures.items()
+    }
+    # At most three rows for each cut point, of which there are no more than ``band_limit``.
+    carried = F.broadcast(_carried(_with_band(rows.where(cuts.is_hot), cuts), keys, figures))
+    return (
+        _with_band(rows, cuts)
+        .withColumn("_within", within)
+        .join(carried, [*keys, "_band"], "left")
+        .withColumns(merged)
+        .drop("_band", "_within", "_before", "_through")
+    )
+
+
+def with_overall_running(rows: DataFrame, order: Sequence[str], figures: Mapping[str, Running]) -> DataFrame:
+    """``with_running`` over a whole table, which is cut into bands whatever its size."""
+    return with_running(rows, [], order, figures, band_rows=rows.count() // band_limit(rows) + 1)

@@ -1,6 +1,8 @@
-"""Time-ordered windows that cut each key's history into slices, so a hot key spreads over many tasks.
+"""Spells of activity: events of a key that follow each other without a long gap.
 
-Times are columns of whole microseconds. A task sees one slice of a key, or a few rows per slice.
+Events that start within one *slot*, as long as the allowed gap, always share a spell, so they are
+combined before any shuffle. What is left of a key is limited by the length of its history, not by its
+number of rows. Times are whole microseconds.
 """
 
 from collections.abc import Sequence
@@ -9,59 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemeter.functions.numeric import floor_to
-from zonemeter.functions.times import MINUTE
 
-SLICE = 5 * MINUTE
-_LOOKBACKS_PER_SLICE = 5
 
+def slot_of(time: Column, max_gap: int) -> Column:
+    return floor_to(time, max_gap)
 
-def overlapping_slices(rows: DataFrame, time: str, lookback: int, needed_later: Column | None = None) -> DataFrame:
-    """Add ``slice`` so that a window partitioned by it still sees the ``lookback`` before each row.
 
-    Rows near the end of a slice are repeated in the next one with ``is_copy`` set; drop the copies once
-    the window has been applied. ``needed_later`` limits the copies to the rows that the window reads.
-    """
-    length = lookback * _LOOKBACKS_PER_SLICE
-    own = floor_to(F.col(time), length)
-    spills = F.col(time) + lookback >= own + length
-    if needed_later is not None:
-        spills &= needed_later
-    slices = F.when(spills, F.array(own, own + length)).otherwise(F.array(own))
-    return rows.withColumn("slice", F.explode(slices)).withColumn("is_copy", F.col("slice") != own)
+def _extent() -> list[Column]:
+    return [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")]
 
 
-def with_previous_time(
-    rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous``: the time of the key's preceding row, however long ago; null for its first row."""
-    within = Window.partitionBy(*keys, "_slice").orderBy(time, *tie_break)
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = rows.withColumn("_slice", floor_to(F.col(time), SLICE)).withColumns(
-        {"previous": F.lag(time).over(within), "_slice_end": F.max(time).over(whole_slice)}
-    )
-    opens_slice = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    openers = sliced.where(opens_slice).withColumn("previous", F.lag("_slice_end").over(across))
-    return sliced.where(~opens_slice).unionByName(openers).drop("_slice", "_slice_end")
+def single_events(rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
+    """Each row as a span of one event."""
+    return rows.select(*keys, time.alias("start"), time.alias("end"), F.lit(1).cast("long").alias("n"))
 
 
-def _merge_within(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """Join each key's spans (``start``, ``end``, ``n``) that lie at most ``max_gap`` apart, summing ``n``."""
+    if max_gap <= 0:
+        raise ValueError("the allowed gap must be positive")
     ordered = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens", F.coalesce(F.col("start") - reached > max_gap, F.lit(True)))
-        .withColumn("_merged", F.count_if("_opens").over(ordered))
-        .groupBy(*keys, "_merged")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
-        .drop("_merged")
+        spans.groupBy(*keys, slot_of(F.col("start"), max_gap))
+        .agg(*_extent())
+        .withColumn("_opens", F.coalesce(F.col("start") - reached > max_gap, F.lit(True)))
+        .withColumn("_spell", F.count_if("_opens").over(ordered))
+        .groupBy(*keys, "_spell")
+        .agg(*_extent())
+        .drop("_spell")
     )
-
-
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Join each key's spans (``start``, ``end``, ``n``) that lie at most ``max_gap`` apart, summing ``n``.
-
-    Spans are merged within slices first. What remains of a key is limited by the length of its history,
-    not by its number of rows, and is merged once more.
-    """
-    sliced = spans.select(*keys, "start", "end", "n", floor_to(F.col("start"), SLICE).alias("_slice"))
-    return _merge_within(_merge_within(sliced, [*keys, "_slice"], max_gap), keys, max_gap)

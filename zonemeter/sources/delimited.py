@@ -18,6 +18,8 @@ from zonemeter.plans.joins import broadcast_if_small
 from zonemeter.plans.lineage import computed_once, materialize
 from zonemeter.sources import files
 
+FILE_PARTITION = "file_name="
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 
@@ -46,18 +48,22 @@ def _unescaped(path: Column) -> Column:
 def read_lines(spark: SparkSession, folder: str, entries: Sequence[str] | None = None) -> DataFrame:
     """The lines of the text files in a folder, or of some of its entries, unpacked if they are compressed.
 
-    ``file_name`` is the folder's entry: a file, or a subfolder of parts that each have a header.
-    ``path`` is the physical file, within which ``line_id`` rises. A missing folder is an error.
+    ``file_name`` is the folder's entry: a file, or a subfolder of parts that each have a header, which may
+    be named like a partition, ``file_name=<name>``. ``path`` is the physical file, within which ``line_id``
+    rises. A missing folder is an error.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input not found: {folder}")
     path = F.col("_metadata.file_path")
     below_folder = rf"\A[^/]*(?://[^/]*)?{re.escape(files.absolute(spark, folder).rstrip('/'))}/([^/]+)"
     entry = F.nullif(F.regexp_extract(_unescaped(path), below_folder, 1), F.lit(""))
-    return spark.read.text(list(entries or [folder]), recursiveFileLookup=True).select(
+    partition = _unescaped(F.substr(entry, F.lit(len(FILE_PARTITION) + 1)))
+    file_name = F.when(entry.startswith(FILE_PARTITION), partition).otherwise(entry)
+    paths = [files.literal(entry) for entry in entries or [folder]]
+    return spark.read.text(paths, recursiveFileLookup=True).select(
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_id"),
         path.alias("path"),
-        F.coalesce(entry, _unescaped(F.col("_metadata.file_name"))).alias("file_name"),
+        F.coalesce(file_name, _unescaped(F.col("_metadata.file_name"))).alias("file_name"),
         F.col("value").alias("line_text"),
     )
 

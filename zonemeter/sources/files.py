@@ -1,13 +1,24 @@
 """The few file-system questions that Spark's readers cannot answer, asked through Hadoop."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def literal(path: str) -> str:
+    """A path with its glob characters escaped, for readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def base_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -19,18 +30,31 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().getPath()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(hadoop_path))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted."""
+    file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(hadoop_path))
     if not paths:
         return []
     # One call for the whole listing instead of one for each entry.
-    return hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths)).split("\0")
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file. An existing file is an error and is left as it is."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.createNewFile(hadoop_path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -1,115 +1,114 @@
 """A folder of CSV event logs in which each log can be appended to, replaced or emptied on its own."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter.sources import files
-from zonemeter.sources.delimited import BoundFiles, bind_by_header, read_lines
+from zonemeter.sources.delimited import FILE_PARTITION, BoundFiles, bind_by_header, read_lines
+from zonemeter.sources.table_folder import APPEND, Commit, TableFolder, Version
+from zonemeter.sources.tables import empty_table, literal_table
 
 # The header of a log file, and the names that its columns have in tables.
 LOG_HEADER = ("timestamp", "evento", "key", "t_res")
 LINE_COLUMNS = ("ts_text", "evento", "cache_key", "t_res")
 
-# Standard CSV quoting, with padding left as it is.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-_PARTITION = "file_name="
-_LINES_PER_PART = 2_000_000
+_TABLE = "logs"
+# The kind of version that starts the logs which it names afresh and leaves the others alone.
+_RESTART = "restart"
 # The characters that Spark escapes in the name of a partition folder, besides control characters.
 _ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
 
 
 def _partition_name(file_name: str) -> str:
     escaped = (f"%{ord(char):02X}" if char in _ESCAPED or char < " " else char for char in file_name)
-    return _PARTITION + "".join(escaped)
+    return FILE_PARTITION + "".join(escaped)
 
 
-def _csv_writer(lines: DataFrame, *leading: str) -> DataFrameWriter:
+def _write(commit: Commit, kind: str, lines: DataFrame, even_if_empty: Sequence[str]) -> None:
     named = [F.col(column).cast("string").alias(name) for column, name in zip(LINE_COLUMNS, LOG_HEADER)]
-    return lines.select(*leading, *named).write.options(**CSV_OPTIONS, maxRecordsPerFile=_LINES_PER_PART)
+    # Rebalancing gathers each short log in one part and spreads a long one over many tasks.
+    by_log = lines.select("file_name", *named).hint("rebalance", "file_name")
+    version = commit.write(_TABLE, kind, by_log, "csv", partition_by=["file_name"])
+    for file_name in even_if_empty:
+        folder = f"{version.path}/{_partition_name(file_name)}"
+        if not files.exists(lines.sparkSession, folder):
+            files.create(lines.sparkSession, f"{folder}/header.csv", ",".join(LOG_HEADER) + "\n")
+
+
+def replace_logs(commit: Commit, lines: DataFrame, even_if_empty: Sequence[str] = ()) -> None:
+    """Make these lines (``file_name`` and ``LINE_COLUMNS``) the whole content of the logs that they name.
+
+    Logs named in ``even_if_empty`` that get no lines are reset to their header. No other log is touched.
+    """
+    _write(commit, _RESTART, lines, even_if_empty)
+
+
+def append_to_log(commit: Commit, file_name: str, lines: DataFrame) -> None:
+    """Add lines to one log, creating it if it is absent. Its earlier lines are not rewritten."""
+    _write(commit, APPEND, lines.withColumn("file_name", F.lit(file_name)), [file_name])
 
 
 @dataclass(frozen=True)
-class LogFolder:
-    """Logs by file name, such as ``zipf_lru_50mb.csv``.
+class LogFolder(TableFolder):
+    """Logs by file name, such as ``zipf_lru_50mb.csv``, beside the tables of reports about them.
 
-    A log that was put here from outside is a plain file. A log that Spark writes is a subfolder
-    ``file_name=<name>`` of CSV parts, each with the header, so that a long log is written and read by
-    many tasks. Plain files are never changed: once a subfolder of the same name exists, it is the log.
+    A log that was put here from outside is a plain file. What Spark writes goes to
+    ``logs/version=<commit>/file_name=<name>/`` as CSV parts that each have the header, so that a long
+    log is written and read by many tasks. Plain files are never changed, only superseded.
     """
 
-    spark: SparkSession
-    path: str
-
-    def _entries(self) -> tuple[dict[str, str], dict[str, str]]:
-        """Paths by log name: of the written logs, and of the plain files that none of those supersedes."""
-        written, plain = {}, {}
-        for entry in files.matching(self.spark, f"{self.path}/[^._]*"):
-            name = entry.rpartition("/")[2]
-            if name.startswith(_PARTITION):
-                written[unquote(name.removeprefix(_PARTITION))] = entry
-            else:
-                plain[name] = entry
-        return written, {name: entry for name, entry in plain.items() if name not in written}
-
-    def _no_lines(self) -> DataFrame:
-        blanks = [F.lit(None).cast("string").alias(name) for name in ("file_name", *LINE_COLUMNS)]
-        return self.spark.range(1, numPartitions=1).select(*blanks).limit(0)
-
-    def _log_path(self, file_name: str) -> str:
-        return f"{self.path}/{_partition_name(file_name)}"
-
-    def _read_written(self, paths: list[str]) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in (*LOG_HEADER, "file_name"))
-        reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, basePath=self.path)
-        return reader.csv(paths).select("file_name", *LOG_HEADER).toDF("file_name", *LINE_COLUMNS)
-
-    def names(self) -> DataFrame:
+    def _sources(self, versions: Sequence[Version]) -> tuple[dict[str, str], dict[str, list[str]]]:
+        """By log name: the plain file that it still starts with, and the folders of its written parts."""
+        tables = self.table_names()
+        entries = {files.base_name(path): path for path in files.matching(self.spark, self.path, "[^._]*")}
+        plain = {name: path for name, path in entries.items() if name not in tables}
+        written: dict[str, list[str]] = {}
+        committed = set(versions)
+        for path in files.matching(self.spark, f"{self.path}/{_TABLE}", f"version=*/{FILE_PARTITION}*"):
+            parent, _, partition = path.rpartition("/")
+            if (version := Version(parent)) in committed:
+                name = unquote(partition.removeprefix(FILE_PARTITION))
+                if version.kind == _RESTART:
+                    plain.pop(name, None)
+                    written.pop(name, None)
+                written.setdefault(name, []).append(path)
+        return plain, written
+
+    def log_names(self) -> DataFrame:
         """The ``file_name`` of every log, empty ones included."""
-        written, plain = self._entries()
-        listing = F.split(F.lit("/".join([*written, *plain])), "/")
-        names = self.spark.range(1, numPartitions=1).select(F.explode(listing).alias("file_name"))
-        return names.where(F.col("file_name") != "")
+        plain, written = self._sources(self.versions(_TABLE))
+        return literal_table(self.spark, [(name,) for name in sorted({*plain, *written})], "file_name string")
 
-    def scan(self, only: str | None = None) -> BoundFiles:
+    def scan_logs(self, only: str | None = None) -> BoundFiles:
         """The lines (``file_name`` and ``LINE_COLUMNS``, as text) of all logs, or of one if it exists.
 
         Plain files bind their columns by header name, ignoring white space around the names, and are set
-        aside if they lack one. An empty field is null.
+        aside if they lack one. An empty field is null. Asking for all logs of a missing folder is an error.
         """
         if only is None and not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"log folder not found: {self.path}")
-        written, plain = (
-            [entry for name, entry in entries.items() if only in (None, name)] for entries in self._entries()
-        )
-        lines = self._read_written(written) if written else self._no_lines()
-        if not plain:
-            none_missing = F.array().cast("array<string>").alias("missing_columns")
-            return BoundFiles(lines, self._no_lines().select("file_name", none_missing))
-        bound = bind_by_header(read_lines(self.spark, self.path, plain), LOG_HEADER, strip_names=True)
-        return BoundFiles(lines.union(bound.rows), bound.set_aside)
-
-    def read(self, only: str | None = None) -> DataFrame:
-        return self.scan(only).rows
-
-    def replace(self, lines: DataFrame) -> None:
-        """Make these lines the whole content of the logs that they name; other logs are not touched.
-
-        The new logs are staged and swapped in when the job commits, so the lines may come from this folder.
-        """
-        (
-            _csv_writer(lines.hint("rebalance", "file_name").withColumn("segment", F.lit("base")), "file_name", "segment")
-            .partitionBy("file_name", "segment")
-            .option("partitionOverwriteMode", "dynamic")
-            .csv(self.path, mode="overwrite")
+        versions = self.versions(_TABLE)
+        plain, written = self._sources(versions)
+        found = _read_plain(self.spark, self.path, [path for name, path in plain.items() if only in (None, name)])
+        parts = [path for name, paths in written.items() if only in (None, name) for path in paths]
+        if not parts:
+            return found
+        lines = self.scan(versions[-1], parts).select("file_name", *LOG_HEADER)
+        return BoundFiles(found.rows.union(lines), found.set_aside)
+
+    def lines(self, only: str | None = None) -> DataFrame:
+        return self.scan_logs(only).rows
+
+
+def _read_plain(spark: SparkSession, folder: str, paths: Sequence[str]) -> BoundFiles:
+    if not paths:
+        return BoundFiles(
+            empty_table(spark, ", ".join(f"{name} string" for name in ("file_name", *LINE_COLUMNS))),
+            empty_table(spark, "file_name string, missing_columns array<string>"),
         )
+    bound = bind_by_header(read_lines(spark, folder, paths), LOG_HEADER, strip_names=True)
+    return BoundFiles(bound.rows.toDF("file_name", *LINE_COLUMNS), bound.set_aside)

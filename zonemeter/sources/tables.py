@@ -1,9 +1,12 @@
 """The Parquet tables of a data folder, read with declared schemas as batches or as streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from zonemeter.functions.json_values import constant
 
 SCHEMAS = {
     "zones": (
@@ -68,12 +71,18 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{{{table}.parquet}}", table)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: Sequence[str]) -> DataFrame:
-    """A few constant rows as part of the plan, with a size that the optimizer knows."""
-    structs = [F.struct(*(F.lit(value).alias(name) for value, name in zip(row, columns))) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few constant rows of numbers and text as part of the plan, which needs no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    values = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(constant(values, f"array<{row_type.simpleString()}>")))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return literal_table(spark, [], schema).limit(0)
 
 
 def santiago_zones(spark: SparkSession) -> DataFrame:
     """The built-in zone table, for users who bring none of their own."""
-    return literal_table(spark, SANTIAGO_ZONES, ("zone_id", "zone_name", "lat_min", "lat_max", "lon_min", "lon_max"))
+    return literal_table(spark, SANTIAGO_ZONES, SCHEMAS["zones"])
