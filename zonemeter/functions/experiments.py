@@ -40,8 +40,9 @@ def is_experiment(file_name: Column) -> Column:
 
 
 def experiment_name(file_name: Column) -> Column:
-    """An experiment's file name without its ending."""
-    return F.left(file_name, F.length(file_name) - len(LOG_SUFFIX))
+    """An experiment's file name without its ending. Cutting bytes spares counting characters on every line."""
+    stem_bytes = F.octet_length(file_name) - len(LOG_SUFFIX)
+    return F.substr(file_name.cast("binary"), F.lit(1), stem_bytes).cast("string")
 
 
 def log_name(experiment: Column) -> Column:

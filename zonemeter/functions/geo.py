@@ -1,4 +1,4 @@
-"""Flat-earth geometry on points (``latitude``, ``longitude``) and boxes (``BOUNDS``), in degrees."""
+"""Flat-earth geometry on points (``POSITION``) and boxes (``BOUNDS``), in degrees."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 KM_PER_DEGREE = 111.32
 METRES_PER_DEGREE = 111_320.0
 
+POSITION = ("latitude", "longitude")
 BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 
 
@@ -75,9 +76,6 @@ class Span:
     def common(self, other: "Span") -> "Span":
         return Span(F.greatest(self.low, other.low), F.least(self.high, other.high))
 
-    def half(self, is_upper: Column) -> "Span":
-        return Span(F.when(is_upper, self.middle).otherwise(self.low), F.when(is_upper, self.high).otherwise(self.middle))
-
     def widened(self, margin: Column | float) -> "Span":
         return Span(self.low - margin, self.high + margin)
 

@@ -28,6 +28,12 @@ def bucket_limit(index: Column, bins: Column) -> Column:
     return F.when(index < bins, index * (1.0 / bins)).otherwise(ABOVE_ONE)
 
 
+def bucket_counts(reaching: Column, bins: Column, population: Column) -> Column:
+    """The count of each bucket, given how many scores reach each limit; no buckets for an empty population."""
+    counts = F.transform(F.sequence(F.lit(0), bins - 1), lambda bucket: reaching[bucket] - reaching[bucket + 1])
+    return F.when(population > 0, counts).otherwise(F.array())
+
+
 def labelled_buckets(counts: Column) -> Column:
     """An array of bucket counts as ``{bucket, min, max, count}`` entries with edges for display."""
     bins = F.size(counts)

@@ -40,7 +40,7 @@ def parse_time(text: Column) -> Column:
 
 def iso_text(timestamp: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff`` in UTC, without the fraction when it is zero."""
-    wall_clock = F.lit("1970-01-01").cast("timestamp_ntz") + (timestamp - timestamp_at(0))
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.lit("1970-01-01").cast("timestamp_ntz"))
     text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
     has_fraction = F.unix_micros(timestamp) % SECOND != 0
     return F.when(has_fraction, F.rpad(text, _LENGTH_WITH_FRACTION, "0")).otherwise(text)

@@ -1,5 +1,7 @@
 """Jobs that turn experiment logs into report tables, written as CSV with a header."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,10 @@ from zonemeter.operators import reports
 from zonemeter.operators.events import of_experiments
 from zonemeter.operators.experiments import experiment_summary, log_inventory
 from zonemeter.operators.latency import GROUP, box_statistics
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize, side_by_side
 from zonemeter.sources.log_folder import LogFolder
 from zonemeter.sources.table_folder import TableFolder
-
-SUMMARY = "summary"
+from zonemeter.sources.tables import literal_table
 
 # The tables that are derived from the summary, by the name under which they are written.
 SUMMARY_REPORTS = {
@@ -26,6 +27,11 @@ SUMMARY_REPORTS = {
 }
 
 
+def _export(output: TableFolder, **tables: DataFrame) -> None:
+    with output.commit() as commit:
+        side_by_side(output.spark, (partial(commit.replace, name, rows, "csv") for name, rows in tables.items()))
+
+
 def take_stock(logs: LogFolder) -> DataFrame:
     """The ``log_inventory`` of a folder. A file that lacks a needed column gives no lines, and is reported."""
     found = logs.scan_logs()
@@ -34,20 +40,16 @@ def take_stock(logs: LogFolder) -> DataFrame:
 
 
 def experiment_report(logs: LogFolder, output: TableFolder | None = None) -> DataFrame:
-    """Replace the summary, the ``SUMMARY_REPORTS`` and the list of ``skipped_files``; return the summary.
+    """Replace ``summary``, the ``SUMMARY_REPORTS`` and the list of ``skipped_files``; return the summary.
 
     By default the tables go into the log folder itself, where they are never taken for logs.
     """
-    output = output or logs
     lines = materialize(logs.lines().select("file_name", "evento", "t_res"))
     summary = materialize(experiment_summary(lines))
     inventory = log_inventory(lines, logs.log_names())
     skipped = materialize(inventory.where(F.col("status") != "ok").select("file_name", "status"))
-    with output.commit() as commit:
-        commit.replace(SUMMARY, summary, "csv")
-        commit.replace("skipped_files", skipped, "csv")
-        for name, derive in SUMMARY_REPORTS.items():
-            commit.replace(name, derive(summary), "csv")
+    derived = {name: derive(summary) for name, derive in SUMMARY_REPORTS.items()}
+    _export(output or logs, summary=summary, skipped_files=skipped, **derived)
     warn_about(skipped.where(F.col("status") != "live_log"), "files that are not usable experiment logs")
     return summary
 
@@ -61,12 +63,10 @@ def latency_report(lines: DataFrame, output: TableFolder, experiment: str | None
         expected = of_experiments(lines.select("file_name").distinct()).select("experiment")
     else:
         lines = lines.where(F.col("file_name") == experiment + LOG_SUFFIX)
-        expected = output.spark.range(1).select(F.lit(experiment).alias("experiment"))
+        expected = literal_table(output.spark, [(experiment,)], "experiment string")
     boxes = materialize(box_statistics(lines))
     without_samples = materialize(expected.join(boxes, "experiment", "left_anti"))
-    with output.commit() as commit:
-        commit.replace("outcome_shares", boxes.select(*GROUP, "n", "share_pct"), "csv")
-        commit.replace("latency_boxes", boxes.drop("share_pct"), "csv")
-        commit.replace("without_samples", without_samples, "csv")
+    shares = boxes.select(*GROUP, "n", "share_pct")
+    _export(output, outcome_shares=shares, latency_boxes=boxes.drop("share_pct"), without_samples=without_samples)
     warn_about(without_samples, "experiments without usable latency samples")
     return boxes

@@ -5,6 +5,7 @@ default they are the folder's own. A stopped job leaves the previous store reada
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from zonemeter.functions.experiments import LIVE_LOG
 from zonemeter.operators import serving
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.stored_results import affected_results, expiry_report, is_live
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize, side_by_side
 from zonemeter.sources.log_folder import append_to_log
 from zonemeter.sources.table_folder import Commit, TableFolder
 from zonemeter.sources.tables import SCHEMAS, empty_table
@@ -30,9 +31,12 @@ def stored_or(store: TableFolder, stored: DataFrame | None = None) -> DataFrame:
 def record_served(commit: Commit, served: DataFrame) -> None:
     """Keep the responses, store the results that were computed, and log one event for each request."""
     served = materialize(served)
-    commit.append(RESPONSES, served)
-    commit.upsert(RESULTS, serving.computed_results(served), ["cache_key"])
-    append_to_log(commit, LIVE_LOG, serving.outcome_lines(served))
+    writes = (
+        partial(commit.append, RESPONSES, served),
+        partial(commit.upsert, RESULTS, serving.computed_results(served), ["cache_key"]),
+        partial(append_to_log, commit, LIVE_LOG, serving.outcome_lines(served)),
+    )
+    side_by_side(served.sparkSession, writes)
 
 
 def serve(

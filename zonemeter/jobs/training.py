@@ -52,9 +52,9 @@ def train_miss_latency(
 
 
 def train_zone_types(buildings: DataFrame, zones: DataFrame, output: TableFolder, types: int = 4) -> DataFrame:
-    """Find the types of zones, and return each zone's profile with its type. Without profiles nothing is saved."""
+    """Return each zone's profile with its type. Unless at least two profiles differ, there is no model to save."""
     profiles = materialize(zone_types.zone_profiles(buildings, zones))
-    if profiles.isEmpty():
+    if not profiles.agg(F.greatest(*(F.min(name) < F.max(name) for name in zone_types.FEATURES))).first()[0]:
         return profiles.withColumn("cluster", F.lit(0))
     model = zone_types.fit(profiles, types)
     with output.commit() as commit:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.functions.footprints import TOTALS, mean_area
-from zonemeter.functions.histogram import bucket_limit
+from zonemeter.functions.histogram import bucket_counts, bucket_limit
 from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES
 from zonemeter.functions.numeric import ratio, rounded
 from zonemeter.functions.responses import nested_fields, response_payload
@@ -16,38 +16,33 @@ from zonemeter.plans.lineage import materialize
 ANSWER_COLUMNS = ("n", "total_area", "avg_area", "density_a", "density_b", "winner", "bucket_counts")
 
 
-def _is_type(*query_types: str) -> Column:
-    return F.col("query_type").isin(*query_types)
-
-
-def _probes() -> Column:
-    """The totals that a question needs: one per zone, or one per bucket limit and the zone's whole count."""
-
-    def probe(zone: str, threshold: Column) -> Column:
-        return F.struct(F.col(zone).alias("zone_id"), threshold.alias("threshold"))
-
-    bins = F.col("bins")
-    first, second = (probe(zone, F.col("confidence_min")) for zone in ("zone_a", "zone_b"))
-    limits = F.transform(
-        F.sequence(F.lit(0), bins + 1), lambda index: probe("zone_a", F.when(index <= bins, bucket_limit(index, bins)))
+def _probes(questions: DataFrame) -> DataFrame:
+    """The totals that questions need: one per zone, or one per bucket limit and then the zone's whole count."""
+    is_pair, is_histogram = (F.col("query_type") == name for name in ("q4", "q5"))
+    place, bins = F.col("place"), F.col("bins")
+    last_place = F.when(is_histogram, bins + 1).when(is_pair, 1).otherwise(0)
+    return questions.withColumn("place", F.explode(F.sequence(F.lit(0), last_place))).withColumns(
+        {
+            "zone_id": F.when(is_pair & (place == 1), F.col("zone_b")).otherwise(F.col("zone_a")),
+            "threshold": F.when(place <= bins, bucket_limit(place, bins)).otherwise(F.col("confidence_min")),
+        }
     )
-    return F.when(_is_type("q5"), limits).when(_is_type("q4"), F.array(first, second)).otherwise(F.array(first))
 
 
-def _figures(totals: Column) -> dict[str, Column]:
-    """A question's answer from the totals at its ``_probes``."""
-    bins, first = F.col("bins"), totals[0]
+def _figures(totals: Column, reaching: Column) -> dict[str, Column]:
+    """A question's answer from the totals at its ``_probes``, and from the counts among them."""
+    is_area, is_density, is_pair, is_histogram = (F.col("query_type") == name for name in ("q2", "q3", "q4", "q5"))
+    bins, first = F.col("bins"), F.get(totals, 0)
     density_a, density_b = (ratio(side["n"], side["area_km2"]) for side in (first, F.get(totals, 1)))
-    counts = F.transform(F.sequence(F.lit(0), bins - 1), lambda bucket: totals[bucket]["n"] - totals[bucket + 1]["n"])
     return {
-        "n": F.when(_is_type("q5"), first["n"] - totals[bins]["n"]).otherwise(first["n"]),
-        "total_area": F.when(_is_type("q2"), rounded(first["total_area"])),
-        "avg_area": F.when(_is_type("q2"), rounded(mean_area(*(first[name] for name in TOTALS)))),
-        "area_km2": F.when(_is_type("q3"), rounded(first["area_km2"])),
-        "density_a": F.when(_is_type("q3", "q4"), rounded(density_a)),
-        "density_b": F.when(_is_type("q4"), rounded(density_b)),
-        "winner": F.when(_is_type("q4"), F.when(density_a > density_b, F.col("zone_a")).otherwise(F.col("zone_b"))),
-        "bucket_counts": F.when(_is_type("q5"), F.when(totals[bins + 1]["n"] > 0, counts).otherwise(F.array())),
+        "n": F.when(is_histogram, reaching[0] - reaching[bins]).otherwise(reaching[0]),
+        "total_area": F.when(is_area, rounded(first["total_area"])),
+        "avg_area": F.when(is_area, rounded(mean_area(*(first[name] for name in TOTALS)))),
+        "area_km2": F.when(is_density, rounded(first["area_km2"])),
+        "density_a": F.when(is_density | is_pair, rounded(density_a)),
+        "density_b": F.when(is_pair, rounded(density_b)),
+        "winner": F.when(is_pair, F.when(density_a > density_b, F.col("zone_a")).otherwise(F.col("zone_b"))),
+        "bucket_counts": F.when(is_histogram, bucket_counts(reaching, bins, reaching[bins + 1])),
     }
 
 
@@ -57,13 +52,13 @@ def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
     ``n`` is filled for every type: the first zone's buildings that reach the threshold or fall in a bucket.
     A comparison is decided on unrounded densities, and a tie goes to the second zone.
     """
-    probes = materialize(questions).select("*", F.posexplode(_probes()).alias("place", "probe"))
     return (
-        scores.with_totals(probes.select(*questions.columns, "place", "probe.*"))
+        scores.with_totals(_probes(materialize(questions)))
         .groupBy(*questions.columns)
         .agg(F.sort_array(F.collect_list(F.struct("place", *TOTALS, "area_km2"))).alias("totals"))
-        .withColumns(_figures(F.col("totals")))
-        .drop("totals")
+        .withColumn("reaching", F.col("totals.n"))
+        .withColumns(_figures(F.col("totals"), F.col("reaching")))
+        .drop("totals", "reaching")
     )
 
 
@@ -73,7 +68,8 @@ def _answers_by_key(requests: DataFrame, scores: ZoneScores) -> DataFrame:
 
 def answer_requests(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     """One row per request with its ``status`` and, if it is valid, the figures of its query type."""
-    answers = _answers_by_key(requests, scores).withColumn("n", F.when(_is_type(*ONE_ZONE_THRESHOLD_TYPES), F.col("n")))
+    reports_count = F.col("query_type").isin(*ONE_ZONE_THRESHOLD_TYPES)
+    answers = _answers_by_key(requests, scores).withColumn("n", F.when(reports_count, F.col("n")))
     is_valid = F.col("status") == OK
     checked = (
         with_cache_key(with_status(requests, scores.zones))
@@ -87,7 +83,7 @@ def answer_requests(requests: DataFrame, scores: ZoneScores) -> DataFrame:
 
 def compare_densities(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     """Both densities and the winner for each distinct ordered pair and threshold among comparison requests."""
-    answers = _answers_by_key(requests.where(_is_type("q4")), scores)
+    answers = _answers_by_key(requests.where(F.col("query_type") == "q4"), scores)
     return answers.select("zone_a", "zone_b", "confidence_min", "density_a", "density_b", "winner")
 
 

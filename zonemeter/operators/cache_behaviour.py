@@ -34,7 +34,7 @@ ENTRY = ("experiment", "cache_key")
 
 def with_latest_earlier(events: DataFrame, name: str, value: Column) -> DataFrame:
     """Add the greatest value among the earlier events of the same ``ENTRY``; null if there is none."""
-    return with_running(events, ENTRY, EVENT_ORDER, {name: running_max(value)}, earlier_only=True)
+    return with_running(events, ENTRY, EVENT_ORDER, {name: running_max(value)}, earlier_only=True, row_id="line_id")
 
 
 def _entering_and_leaving(rows: DataFrame, enters: Column, leaves: Column) -> DataFrame:
@@ -100,19 +100,20 @@ def peak_live_keys(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS)
     writes = timed(of_outcomes(of_experiments(keyed(lines)), MISS)).select(*ENTRY, *EVENT_ORDER)
     # A write accounts only for the time that it adds to its key's life, so overlapping writes count once.
     extensions = materialize(
-        with_latest_earlier(writes, "previous", at).where(~previous.eqNullSafe(at)).drop("cache_key")
+        with_latest_earlier(writes, "previous", at).where(~previous.eqNullSafe(at)).select("experiment", at, previous)
     )
     changes = _entering_and_leaving(extensions, F.greatest(at, previous + lifetime), at + lifetime).select(
-        "experiment", "line_id", "moment", "change", (previous.isNull() & (F.col("change") > 0)).alias("is_new_key")
+        "experiment", "moment", "change", (previous.isNull() & (F.col("change") > 0)).alias("is_new_key")
     )
-    peak = F.max(F.struct("live", (-F.col("moment")).alias("earliness")))
     return (
         with_running(changes, ["experiment"], ["moment"], {"live": running_sum("change")})
+        .groupBy("experiment", "live")
+        .agg(F.count_if("is_new_key").alias("n_keys"), F.min("moment").alias("moment"))
         .groupBy("experiment")
         .agg(
-            F.count_if("is_new_key").alias("n_keys"),
-            peak["live"].alias("peak_keys"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+            F.sum("n_keys").alias("n_keys"),
+            F.max("live").alias("peak_keys"),
+            F.timestamp_micros(F.max_by("moment", "live")).alias("peak_at"),
         )
     )
 
@@ -129,7 +130,7 @@ def rolling_hit_rate(lines: DataFrame, window_seconds: float = 60) -> DataFrame:
     )
     sums = {"n_window": running_sum(change), "hits": running_sum(change * F.col("is_hit").cast("int"))}
     return (
-        with_running(changes, ["experiment"], ["moment"], sums)
+        with_running(changes, ["experiment"], ["moment"], sums, row_id="line_id")
         .where(change > 0)
         .select("line_id", "experiment", "n_window", (F.col("hits") / F.col("n_window")).alias("hit_rate"))
     )

@@ -5,13 +5,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.functions.geo import BOUNDS, KM_PER_DEGREE, Box, flat_distance, on_earth
+from zonemeter.functions.geo import BOUNDS, KM_PER_DEGREE, POSITION, Box, flat_distance, on_earth
 from zonemeter.functions.numeric import nan_to_null, or_zero
-from zonemeter.operators.zones import with_box_id, zone_members
+from zonemeter.operators.zones import zone_members
 from zonemeter.plans.box_join import meeting_boxes, points_in_boxes
 from zonemeter.plans.components import connected_components
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
+from zonemeter.plans.piles import pile_outlines, with_pile
 from zonemeter.sources.deliveries import MEASURES
 
 # The search for the nearest zone tries these shares of the full distance first.
@@ -35,26 +36,31 @@ def zone_overlaps(buildings: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def overlap_groups(buildings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each zone's group of zones linked by chains of overlaps, and the group's distinct buildings."""
-    zones = materialize(with_box_id(zones.select("zone_id", *BOUNDS)))
-    is_original = F.col("zone_id") == F.col("box_id")
-    links = meeting_boxes(zones.where(is_original), "box_id").withColumnsRenamed({"first": "a", "second": "b"})
+    """Each zone's group of zones linked by chains of overlaps, and the group's distinct buildings.
+
+    Zones that lie on top of each other are linked as a pile, so they are never paired among themselves.
+    """
+    piled = materialize(with_pile(zones.select("zone_id", *BOUNDS), "zone_id"))
+    outlines = materialize(pile_outlines(piled, "zone_id"))
+    links = meeting_boxes(outlines, "pile").withColumnsRenamed({"first": "a", "second": "b"})
     place = F.struct(*(F.floor(F.col(corner) * _PLACES_PER_DEGREE) for corner in ("lat_min", "lon_min")))
-    components = connected_components(links, place).toDF("box_id", "component")
-    labelled = materialize(
-        lookup(zones, components, ["box_id"], "left").withColumn("component", F.coalesce("component", "box_id"))
-    )
+    components = materialize(connected_components(links, place).toDF("pile", "component"))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return lookup(rows, components, ["pile"], "left").withColumn("component", F.coalesce("component", "pile"))
+
     populations = (
-        points_in_boxes(buildings, labelled.where(is_original).select("component", *BOUNDS))
+        points_in_boxes(buildings, materialize(labelled(outlines).drop("pile")))
         .groupBy("component")
         .agg(F.count_distinct("building_id").alias("n_buildings"))
     )
     groups = (
-        labelled.groupBy("component")
+        labelled(piled)
+        .groupBy("component")
         .agg(F.min("zone_id").alias("group_id"), F.count("*").alias("n_zones"))
         .join(populations, "component", "left")
     )
-    return lookup(labelled, groups, ["component"]).select(
+    return lookup(labelled(piled), groups, ["component"]).select(
         "zone_id", "group_id", "n_zones", or_zero("n_buildings").alias("n_buildings")
     )
 
@@ -66,34 +72,37 @@ def _km_to_box() -> Column:
     return KM_PER_DEGREE * flat_distance(*gaps, latitude)
 
 
-def _nearest_within(points: DataFrame, boxes: DataFrame, km: float) -> DataFrame:
-    reaches = boxes.select("zone_id", F.struct(*BOUNDS).alias("box"), *Box.of().with_reach(km / KM_PER_DEGREE).columns())
-    return (
-        points_in_boxes(points, reaches)
-        .select("building_id", "zone_id", "latitude", "longitude", "box.*")
+def _with_nearest(sites: DataFrame, boxes: DataFrame, km: float) -> DataFrame:
+    """Add ``nearest`` to distinct positions: the closest box at most ``km`` away, or null."""
+    reach = Box.of().with_reach(km / KM_PER_DEGREE)
+    closest = (
+        points_in_boxes(sites, boxes.select("zone_id", F.struct(*BOUNDS).alias("box"), *reach.columns()))
+        .select("zone_id", *POSITION, "box.*")
         .withColumn("distance_km", _km_to_box())
         .where(F.col("distance_km") <= km)
-        .groupBy("building_id")
+        .groupBy(*POSITION)
         .agg(F.min(F.struct("distance_km", "zone_id")).alias("nearest"))
     )
+    return sites.join(closest, list(POSITION), "left")
 
 
 def nearest_zones(buildings: DataFrame, zones: DataFrame, max_km: float = 5.0) -> DataFrame:
     """For each building that no zone holds, the nearest zone within ``max_km``, or nulls.
 
-    The search starts close by and widens only for the buildings that have found nothing, so a building
-    in a town is not compared with every zone of that town.
+    The search starts close by and widens only for the positions that have found nothing, so a building
+    in a town is not compared with every zone of that town. Copies of a position or a box count as one.
     """
     boxes = materialize(zones.where(Box.of().is_proper).groupBy(*BOUNDS).agg(F.min("zone_id").alias("zone_id")))
-    points = buildings.where(on_earth()).select("building_id", "latitude", "longitude")
-    seeking = points.join(zone_members(points, boxes).select("building_id").distinct(), "building_id", "left_anti")
-    seeking, results = materialize(seeking), []
+    points = buildings.where(on_earth()).select("building_id", *POSITION)
+    covered = zone_members(points, boxes).select("building_id").distinct()
+    outside = materialize(points.join(covered, "building_id", "left_anti"))
+    seeking, results = outside.select(*POSITION).distinct(), []
     for share in _SEARCH_SHARES:
-        searched = materialize(seeking.join(_nearest_within(seeking, boxes, max_km * share), "building_id", "left"))
+        searched = materialize(_with_nearest(seeking, boxes, max_km * share))
         results.append(searched.where(F.col("nearest").isNotNull()))
         seeking = searched.where(F.col("nearest").isNull()).drop("nearest")
-    results.append(seeking.join(_nearest_within(seeking, boxes, max_km), "building_id", "left"))
-    return reduce(DataFrame.unionByName, results).select("building_id", "nearest.zone_id", "nearest.distance_km")
+    found = reduce(DataFrame.unionByName, results, _with_nearest(seeking, boxes, max_km))
+    return lookup(outside, found, POSITION).select("building_id", "nearest.zone_id", "nearest.distance_km")
 
 
 def tile_quality(buildings: DataFrame, zones: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def event_timing(lines: DataFrame) -> DataFrame:
         EVENT_ORDER,
         {"start": running_min(at), "previous": running_max(at)},
         earlier_only=True,
+        row_id="line_id",
     )
     return events.select(
         "line_id",

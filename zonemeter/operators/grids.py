@@ -14,10 +14,13 @@ from zonemeter.plans.box_join import points_in_boxes
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 
-# Quarters are counted this many levels at a time; only buildings in crowded pieces go on to the next.
-_LEVELS_PER_PASS = 4
-# A path takes two bits for each level.
+_AXES = ("row", "column")
+# Pieces are counted down to these depths in turn; only buildings in crowded pieces go on to the next.
+_PASS_DEPTHS = (2, 6, 12, 18, 24)
+# The number of a piece takes two bits for each level.
 _DEEPEST = 31
+# More than the relative error that repeated halving can add to a border.
+_BORDER_ERROR = 1e-13
 
 
 def density_pyramid(
@@ -48,37 +51,44 @@ def density_pyramid(
     )
 
 
-def _with_path(members: DataFrame, levels: int) -> DataFrame:
-    """Add ``path``: one base-4 digit for the quarter that a building falls in at each level."""
-    box = Box.of()
-    north, east = F.col("latitude") >= box.lat.middle, F.col("longitude") >= box.lon.middle
-    descend = {
-        "path": F.col("path") * 4 + north.cast("int") * 2 + east.cast("int"),
-        **dict(zip(BOUNDS, Box(box.lat.half(north), box.lon.half(east)).columns(), strict=True)),
-    }
-    members = members.withColumn("path", F.lit(0).cast("long"))
-    for _ in range(levels):
-        members = members.withColumns(descend)
-    return members
+def _strip_by_halving(degrees: Column, span: Span, levels: int) -> Column:
+    def halve(state: Column, _: Column) -> Column:
+        current = Span(state["low"], state["high"])
+        upper = F.struct(current.middle.alias("low"), current.high.alias("high"), (state["n"] * 2 + 1).alias("n"))
+        lower = F.struct(current.low.alias("low"), current.middle.alias("high"), (state["n"] * 2).alias("n"))
+        return F.when(degrees >= current.middle, upper).otherwise(lower)
 
+    whole = F.struct(span.low.alias("low"), span.high.alias("high"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.array_repeat(F.lit(0), levels), whole, halve)["n"]
 
-def _ancestor(path: str, levels_up: Column | int) -> Column:
-    return F.call_function("shiftright", F.col(path), F.lit(levels_up) * 2)
 
+def _strip(degrees: Column, span: Span, levels: int) -> Column:
+    """Which of the strips made by halving a span ``levels`` times holds a coordinate.
 
-def _piece_counts(paths: DataFrame, capacity: int, max_depth: int) -> DataFrame:
-    """``n`` by ``zone_id``, ``depth`` and ``piece`` for at least all the pieces whose parent is crowded."""
+    One division decides, except so close to a border that the rounding of each midpoint matters.
+    """
+    strips_per_degree = F.try_divide(F.lit(2.0**levels), span.length)
+    position = (degrees - span.low) * strips_per_degree
+    is_clear = F.abs(position - F.rint(position)) > _BORDER_ERROR * span.greatest_magnitude * strips_per_degree
+    return F.when(is_clear, F.floor(position)).otherwise(_strip_by_halving(degrees, span, levels))
+
+
+def _ancestor(levels_up: Column | int, prefix: str = "") -> dict[str, Column]:
+    return {axis: F.call_function("shiftright", prefix + axis, F.lit(levels_up)) for axis in _AXES}
+
+
+def _piece_counts(members: DataFrame, capacity: int, max_depth: int) -> DataFrame:
+    """``n`` by zone, ``depth``, ``row`` and ``column``, for at least all the pieces whose parent is crowded."""
+    piece = ["zone_id", *_AXES]
     counts, shallowest = [], 0
-    for deepest in [*range(_LEVELS_PER_PASS, max_depth, _LEVELS_PER_PASS), max_depth]:
-        paths = paths.withColumn("piece", _ancestor("path", max_depth - deepest))
-        leaves = paths.groupBy("zone_id", "piece").agg(F.count("*").alias("n"))
-        counts.append(
-            leaves.withColumn("depth", F.explode(F.sequence(F.lit(shallowest), F.lit(deepest))))
-            .withColumn("piece", _ancestor("piece", deepest - F.col("depth")))
-        )
-        paths = lookup(paths, leaves.where(F.col("n") > capacity), ["zone_id", "piece"], "left_semi")
+    for deepest in [*(depth for depth in _PASS_DEPTHS if depth < max_depth), max_depth]:
+        placed = materialize(members).withColumns(_ancestor(max_depth - deepest, "finest_"))
+        leaves = placed.groupBy(piece).agg(F.count("*").alias("n"))
+        depths = F.explode(F.sequence(F.lit(shallowest), F.lit(deepest)))
+        counts.append(leaves.withColumn("depth", depths).withColumns(_ancestor(deepest - F.col("depth"))))
+        members = lookup(placed, leaves.where(F.col("n") > capacity), piece, "left_semi").drop(*_AXES)
         shallowest = deepest + 1
-    return reduce(DataFrame.unionByName, counts).groupBy("zone_id", "depth", "piece").agg(F.sum("n").alias("n"))
+    return reduce(DataFrame.unionByName, counts).groupBy("depth", *piece).agg(F.sum("n").alias("n"))
 
 
 def split_crowded_zones(buildings: DataFrame, zones: DataFrame, capacity: int = 100, max_depth: int = 12) -> DataFrame:
@@ -89,13 +99,18 @@ def split_crowded_zones(buildings: DataFrame, zones: DataFrame, capacity: int =
     """
     if not 0 <= max_depth <= _DEEPEST:
         raise ValueError(f"max_depth must be between 0 and {_DEEPEST}")
-    members = points_in_boxes(buildings.select("latitude", "longitude"), zones.select("zone_id", *BOUNDS))
-    paths = materialize(_with_path(members, max_depth).select("zone_id", "path"))
-    depth = F.col("depth")
-    siblings = Window.partitionBy("zone_id", "depth", _ancestor("piece", 1))
-    name = F.concat(F.lit("r"), F.lpad(F.conv("piece", 10, 4), depth, "0"))
+    box, depth = Box.of(), F.col("depth")
+    members = points_in_boxes(buildings, zones.select("zone_id", *BOUNDS)).select(
+        "zone_id",
+        _strip(F.col("latitude"), box.lat, max_depth).alias("finest_row"),
+        _strip(F.col("longitude"), box.lon, max_depth).alias("finest_column"),
+    )
+    siblings = Window.partitionBy("zone_id", "depth", *_ancestor(1).values())
+    # Reading binary digits in base 4 leaves room to interleave the two axes.
+    north, east = (F.conv(F.bin(axis), 4, 10).cast("long") for axis in _AXES)
+    name = F.concat(F.lit("r"), F.lpad(F.conv(north * 2 + east, 10, 4), depth, "0"))
     return (
-        _piece_counts(paths, capacity, max_depth)
+        _piece_counts(members, capacity, max_depth)
         .withColumn("in_parent", F.sum("n").over(siblings))
         .where((depth == 0) | (F.col("in_parent") > capacity))
         .where((depth == max_depth) | (F.col("n") <= capacity))

@@ -1,6 +1,6 @@
 """The messages that cache proxies post to the collector. All but the last two operators also take streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.functions.json_values import as_string, complete_object, parse_document
@@ -23,6 +23,15 @@ ACCEPTED = "ok"
 
 _MESSAGE_FIELDS = {"evento": "variant", "datos": "struct<key:variant,t_res:variant>"}
 
+# How proxies spell a message. Cutting such a body at its quotes is several times faster than parsing it.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"(?:0|[1-9]\d{0,9})(?:\.\d{1,20})?(?:e-\d\d)?"
+_USUAL_BODY = rf'\A\{{"evento": {_PLAIN_TEXT}, "datos": \{{"key": {_PLAIN_TEXT}, "t_res": {_PLAIN_NUMBER}\}}\}}\z'
+
+
+def _quoted_text(body: Column, number: int) -> Column:
+    return F.substring_index(F.substring_index(body, '"', 2 * number), '"', -1)
+
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` and, for accepted messages, the ``evento``, ``cache_key`` and ``t_res`` in ``body``.
@@ -30,28 +39,30 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
     A message must be one JSON object (else ``bad_json``) with a string ``evento`` (``bad_evento``) and an
     object ``datos`` (``bad_datos``). Within that, a missing key is empty and a junk latency is null.
     """
-    body, message = F.col("body"), F.col("message")
+    body, is_usual, message = F.col("body"), F.col("is_usual"), F.col("message")
     status = (
-        F.when(message.isNull(), "bad_json")
-        .when(F.col("evento").isNull(), "bad_evento")
+        F.when(is_usual, ACCEPTED)
+        .when(message.isNull(), "bad_json")
+        .when(as_string(message["evento"]).isNull(), "bad_evento")
         .when(message["datos"].isNull(), "bad_datos")
         .otherwise(ACCEPTED)
     )
-    fields = {
-        "evento": F.col("evento"),
-        "cache_key": F.coalesce(as_string(message["datos"]["key"]), F.lit("")),
-        "t_res": finite_number(message["datos"]["t_res"].try_cast("string")),
+    cut_and_parsed = {
+        "evento": (_quoted_text(body, 2), as_string(message["evento"])),
+        "cache_key": (_quoted_text(body, 5), F.coalesce(as_string(F.col("message.datos.key")), F.lit(""))),
+        "t_res": (
+            F.substring_index(F.substring_index(body, " ", -1), "}", 1).cast("double"),
+            finite_number(F.col("message.datos.t_res").try_cast("string")),
+        ),
     }
-    parsed = (
-        messages.withColumn("message", parse_document(body))
+    is_accepted = F.col("status") == ACCEPTED
+    fields = {name: F.when(is_usual, cut).when(is_accepted, parsed) for name, (cut, parsed) in cut_and_parsed.items()}
+    read = (
+        messages.withColumn("is_usual", body.rlike(_USUAL_BODY))
+        .withColumn("message", F.when(~is_usual, parse_document(body)))
         .withColumn("message", complete_object(message, body, _MESSAGE_FIELDS))
-        .withColumn("evento", as_string(message["evento"]))
-    )
-    return (
-        computed_once(parsed, status=status)
-        .withColumns({name: F.when(F.col("status") == ACCEPTED, value) for name, value in fields.items()})
-        .drop("message")
     )
+    return computed_once(read, status=status).withColumns(fields).drop("is_usual", "message")
 
 
 def accepted(flattened: DataFrame) -> DataFrame:

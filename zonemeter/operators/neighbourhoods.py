@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from zonemeter import defaults
 from zonemeter.functions.footprints import is_confident
-from zonemeter.functions.geo import metres_between, on_earth
+from zonemeter.functions.geo import POSITION, metres_between, on_earth
 from zonemeter.functions.numeric import nan_to_null
 from zonemeter.plans.components import connected_components
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.neighbours import CELL_POINTS, Grid, find_neighbours
 
-_POSITION = ("latitude", "longitude")
 # Cells this many radii wide let most circles touch only one of them.
 _RADII_PER_CELL = 8
 # Links are gathered in squares of 2**7 cells a side before they are followed across the cluster.
@@ -28,21 +27,21 @@ def duplicate_footprints(buildings: DataFrame, radius_m: float = 2.0, cell_point
     same spot are searched as one, so a pile of copies costs no more than a single building.
     """
     confidence = nan_to_null(F.col("confidence"))
-    rank = F.struct(confidence.isNull().alias("unscored"), (-confidence).alias("doubt"), "building_id", *_POSITION)
+    rank = F.struct(confidence.isNull().alias("unscored"), (-confidence).alias("doubt"), "building_id", *POSITION)
     placed = buildings.where(on_earth())
-    sites = materialize(placed.groupBy(*_POSITION).agg(F.count("*").alias("n"), F.min(rank).alias("best")))
+    sites = materialize(placed.groupBy(*POSITION).agg(F.count("*").alias("n"), F.min(rank).alias("best")))
     grid = Grid(radius_m * _RADII_PER_CELL)
     summary = {"n": F.sum("n"), "best": F.min("best")}
-    probes = grid.probes(sites.select(*_POSITION), radius_m)
+    probes = grid.probes(sites.select(*POSITION), radius_m)
     surroundings = (
         find_neighbours(probes, sites, grid, radius_m, summary, cell_points=cell_points)
-        .groupBy(*(F.col(f"from_{axis}").alias(axis) for axis in _POSITION))
+        .groupBy(*(F.col(f"from_{axis}").alias(axis) for axis in POSITION))
         .agg(*(how.alias(name) for name, how in summary.items()))
         .where(F.col("n") > 1)
     )
-    distance = metres_between(*map(F.col, (*_POSITION, "best.latitude", "best.longitude")))
+    distance = metres_between(*map(F.col, (*POSITION, "best.latitude", "best.longitude")))
     return (
-        lookup(placed, surroundings, _POSITION)
+        lookup(placed, surroundings, POSITION)
         .where(F.col("building_id") != F.col("best.building_id"))
         .select(
             "building_id",
@@ -74,7 +73,7 @@ def building_clusters(
     placed = (
         buildings.where(is_confident(confidence_min) & on_earth())
         .withColumns(grid.cell())
-        .select("building_id", *_POSITION, _cell_id().alias("a"))
+        .select("building_id", *POSITION, _cell_id().alias("a"))
     )
     sites = materialize(placed.drop("building_id").distinct())
     probes = grid.probes(sites, link_m).withColumn("b", _cell_id()).where(F.col("a") < F.col("b"))

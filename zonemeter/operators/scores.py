@@ -1,14 +1,15 @@
 """Zone totals at thresholds that come from the data, such as those of a table of requests.
 
 Joining thresholds to buildings would pair every request for a popular zone with all of its buildings.
-Instead, each zone's distinct scores and distinct thresholds are put in one list, highest first, and a
-running sum gives the totals at every threshold.
+Instead, each zone's scores and thresholds are put in one list, highest first, and a running sum gives
+the totals at every threshold. The list of a large or popular zone is cut into bands.
 """
 
 import math
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.running import running_sum, with_running
 
-_RUNG = ("zone_id", "depth")
-
 
 def _depth(score: Column) -> Column:
     """Where a score or threshold stands in the list: NaN before all numbers, and null after them."""
@@ -56,27 +55,26 @@ class ZoneScores:
     @classmethod
     def precomputed(cls, members: DataFrame, zones: DataFrame) -> "ZoneScores":
         """For repeated use, as in a stream: zone-tagged buildings are reduced to their scores once."""
-        scores = materialize(_score_rows(members).groupBy(*_RUNG).agg(*summed_totals()))
+        scores = materialize(_score_rows(members).groupBy("zone_id", "depth").agg(*summed_totals()))
         return cls(zones, lambda asked: lookup(scores, asked, ["zone_id"], "left_semi"))
 
     def with_totals(self, probes: DataFrame) -> DataFrame:
-        """Add ``area_km2`` and the ``TOTALS`` of the buildings in ``zone_id`` that reach ``threshold``.
+        """Replace ``zone_id`` and ``threshold`` by the zone's ``area_km2`` and the ``TOTALS`` that reach it.
 
         No building reaches NaN. A null threshold counts them all, those without a score included.
-        Probes of unknown zones are left out. The probes are read three times.
+        Probes of unknown zones are left out. The probes are read several times.
         """
-        probes = probes.withColumn("depth", _depth(F.col("threshold")))
         named = probes.select("zone_id").distinct()
         asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
-        rungs = materialize(
-            self.scores_in(asked)
-            .unionByName(probes.select(*_RUNG, F.lit(True).alias("is_asked")), allowMissingColumns=True)
-            .groupBy(*_RUNG)
-            .agg(*summed_totals(), F.bool_or("is_asked").alias("is_asked"))
+        payload = F.struct(*probes.drop("zone_id", "threshold").columns)
+        parts = (
+            zone_areas(asked).withColumn("depth", F.lit(-math.inf)),
+            self.scores_in(asked),
+            probes.select("zone_id", _depth(F.col("threshold")).alias("depth"), payload.alias("probe")),
         )
-        totals = (
-            with_running(rungs, ["zone_id"], ["depth"], {name: running_sum(name) for name in TOTALS})
-            .where("is_asked")
-            .select(*_RUNG, *(or_zero(name).alias(name) for name in TOTALS))
+        rungs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return (
+            with_running(rungs, ["zone_id"], ["depth"], {name: running_sum(name) for name in (*TOTALS, "area_km2")})
+            .where(F.col("probe").isNotNull() & F.col("area_km2").isNotNull())
+            .select("probe.*", "area_km2", *(or_zero(name).alias(name) for name in TOTALS))
         )
-        return lookup(probes, lookup(totals, zone_areas(asked), ["zone_id"]), _RUNG).drop("depth")

@@ -21,8 +21,9 @@ _PLAIN_FIELDS = ("error", "consulta", "zona", "confidence_min", "winner", *_NUMB
 _NESTED_FIELDS = {
     "zone_a": "struct<id:variant,densidad:variant>",
     "zone_b": "struct<id:variant,densidad:variant>",
-    "distribucion": "array<struct<bucket:variant,min:variant,max:variant,count:variant>>",
+    "distribucion": "array<variant>",
 }
+_HISTOGRAM = "distribucion array<struct<bucket:int,min:double,max:double,count:bigint>>"
 
 
 def is_live(as_of: datetime, ttl_seconds: float = defaults.TTL_SECONDS) -> Column:
@@ -47,14 +48,10 @@ def _side(side: Column) -> Column:
     return F.when(side.isNotNull(), typed)
 
 
-def _bucket(entry: Column) -> Column:
-    typed = F.struct(
-        as_whole_number(entry["bucket"]).try_cast("int").alias("bucket"),
-        as_number(entry["min"]).alias("min"),
-        as_number(entry["max"]).alias("max"),
-        as_whole_number(entry["count"]).alias("count"),
-    )
-    return F.when(entry.isNotNull(), typed)
+def _buckets(response: Column) -> Column:
+    # For numbers ``from_json`` is strict enough, and on long lists much faster than checking each value.
+    typed = F.from_json("payload", _HISTOGRAM, {"allowNonNumericNumbers": "false"})["distribucion"]
+    return F.when(response["distribucion"].isNotNull(), typed)
 
 
 def decode_results(stored: DataFrame) -> DataFrame:
@@ -83,7 +80,7 @@ def decode_results(stored: DataFrame) -> DataFrame:
             *(as_number(response[name]).alias(name) for name in _NUMBER_FIELDS),
             *(_side(response[name]).alias(name) for name in ("zone_a", "zone_b")),
             as_string(response["winner"]).alias("winner"),
-            F.transform(response["distribucion"], _bucket).alias("distribucion"),
+            _buckets(response).alias("distribucion"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonemeter import defaults
 from zonemeter.functions.footprints import TOTALS, derived_figures, footprint_totals, is_confident
-from zonemeter.functions.histogram import bucket_limits, labelled_buckets
+from zonemeter.functions.histogram import bucket_counts, bucket_limits, labelled_buckets
 from zonemeter.functions.json_values import constant
 from zonemeter.functions.numeric import nan_to_null, or_zero, rounded
 from zonemeter.operators.zones import zone_areas, zone_members
@@ -82,7 +82,6 @@ def histogram_set(
     layouts = [{"bins": bins, "places": [thresholds.index(limit) for limit in own]} for bins, own in limits.items()]
     score = F.greatest(nan_to_null(F.col("confidence")), F.lit(_BELOW_ALL_BUCKETS))
     reaching, bins = F.col("reaching"), F.col("bins")
-    counts = F.transform(F.sequence(F.lit(0), bins - 1), lambda bucket: reaching[bucket] - reaching[bucket + 1])
     return (
         threshold_statistics(buildings.withColumn("confidence", score), zones, thresholds)
         .groupBy("zone_id")
@@ -92,7 +91,7 @@ def histogram_set(
         .select(
             "zone_id",
             "bins",
-            F.when(F.col("n") > 0, counts).otherwise(F.array()).alias("bucket_counts"),
+            bucket_counts(reaching, bins, F.col("n")).alias("bucket_counts"),
             (F.col("n") - reaching[0] + reaching[bins]).alias("n_uncounted"),
         )
     )

@@ -37,11 +37,6 @@ def zone_census(members: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def with_box_id(zones: DataFrame) -> DataFrame:
-    """Add ``box_id``: the smallest id among the zones with exactly the same bounds."""
-    return lookup(zones, zones.groupBy(*BOUNDS).agg(F.min("zone_id").alias("box_id")), BOUNDS)
-
-
 def zone_catalog(zones: DataFrame) -> DataFrame:
     """The size of each zone in kilometres, whether its box is usable, and the zone that it repeats."""
     box = Box.of()
@@ -50,14 +45,15 @@ def zone_catalog(zones: DataFrame) -> DataFrame:
         .when((box.lat.length == 0) | (box.lon.length == 0), "flat")
         .otherwise("ok")
     )
-    return with_box_id(zones).select(
+    originals = zones.groupBy(*BOUNDS).agg(F.min("zone_id").alias("original"))
+    return lookup(zones, originals, BOUNDS).select(
         "zone_id",
         "zone_name",
         box.height_km.alias("height_km"),
         box.width_km.alias("width_km"),
         box.area_km2.alias("area_km2"),
         shape.alias("shape"),
-        F.nullif("box_id", "zone_id").alias("same_box_as"),
+        F.nullif("original", "zone_id").alias("same_box_as"),
     )
 
 

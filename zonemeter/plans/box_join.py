@@ -11,88 +11,79 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonemeter.functions.geo import Box
+from zonemeter.functions.geo import BOUNDS, Box
 from zonemeter.functions.numeric import clamp
 from zonemeter.plans.joins import BROADCAST_BYTES, row_bytes
 
-# Cells per degree on each grid: from about 110 m across to wider than a hemisphere.
-_SCALES = tuple(2.0**exponent for exponent in range(10, -9, -3))
+# Cells are about 110 m across on level 0, eight times as wide on each next level, and span a hemisphere on the last.
+_FINEST_PER_DEGREE = 1024
+_BITS_PER_LEVEL = 3
+_COARSEST_LEVEL = 6
 _CELLS_PER_SIDE = 4
 # Coordinates beyond this many degrees share the outermost cells, so dirty values cannot overflow an id.
 _EXTENT = 512.0
 _AXIS_CELLS = 1 << 21
 
 
-def _axis_cell(degrees: Column, level: Column) -> Column:
-    return F.floor((clamp(degrees, -_EXTENT, _EXTENT) + _EXTENT) * F.lit(list(_SCALES))[level])
+def _finest_cell(degrees: str) -> Column:
+    return F.floor(clamp(F.col(degrees), -_EXTENT, _EXTENT) * _FINEST_PER_DEGREE)
 
 
-def _cell_id(level: Column, row: Column, column: Column) -> Column:
-    return (level.cast("long") * _AXIS_CELLS + row) * _AXIS_CELLS + column
+def _on_level(finest_cell: Column | str) -> Column:
+    return F.call_function("shiftright", finest_cell, F.expr(f"_level * {_BITS_PER_LEVEL}"))
 
 
-def _point_cell(latitude: Column, longitude: Column, level: Column) -> Column:
-    return _cell_id(level, _axis_cell(latitude, level), _axis_cell(longitude, level))
+def _cell_id(row: Column, column: Column) -> Column:
+    return (row * _AXIS_CELLS + column) * (_COARSEST_LEVEL + 1) + F.col("_level")
 
 
 def _with_level(boxes: DataFrame) -> DataFrame:
-    """The boxes that can hold a point, each with the ``_level`` of its grid."""
+    """The boxes that can hold a point, each with the ``_level`` of its grid and the finest cells of its edges."""
     box = Box.of()
-    side = F.greatest(box.lat.length, box.lon.length)
-    too_fine = [(side * scale > _CELLS_PER_SIDE).cast("int") for scale in _SCALES[:-1]]
-    return boxes.where(box.is_proper).withColumn("_level", reduce(Column.__add__, too_fine))
+    excess = F.greatest(box.lat.length, box.lon.length) * (_FINEST_PER_DEGREE / _CELLS_PER_SIDE)
+    levels_up = F.log(2.0**_BITS_PER_LEVEL, F.greatest(excess, F.lit(1.0)))
+    level = F.ceil(clamp(levels_up, 0, _COARSEST_LEVEL)).cast("int")
+    return boxes.where(box.is_proper).withColumns({"_level": level, **{f"_{edge}": _finest_cell(edge) for edge in BOUNDS}})
 
 
-def _covered_axes() -> tuple[Column, Column]:
-    """The grid rows and columns that a box touches at its ``_level``."""
-    box, level = Box.of(), F.col("_level")
-    return (
-        F.sequence(_axis_cell(box.lat.low, level), _axis_cell(box.lat.high, level)),
-        F.sequence(_axis_cell(box.lon.low, level), _axis_cell(box.lon.high, level)),
-    )
+def _touched(axis: str) -> Column:
+    """The grid rows (``lat``) or columns (``lon``) that a box touches at its ``_level``."""
+    return F.sequence(_on_level(f"_{axis}_min"), _on_level(f"_{axis}_max"))
 
 
 def _filed_by_cell(boxes: DataFrame) -> DataFrame:
-    rows, columns = _covered_axes()
     return (
-        boxes.withColumn("_row", F.explode(rows))
-        .withColumn("_column", F.explode(columns))
-        .withColumn("_cell", _cell_id(F.col("_level"), F.col("_row"), F.col("_column")))
-        .drop("_row", "_column")
+        boxes.withColumn("_row", F.explode(_touched("lat")))
+        .withColumn("_column", F.explode(_touched("lon")))
+        .withColumn("_cell", _cell_id(F.col("_row"), F.col("_column")))
     )
 
 
-def _measure_grids(boxes: DataFrame) -> list[Row]:
-    """The index size and the envelope of each grid in use: at most one row per entry of ``_SCALES``."""
-    rows, columns = _covered_axes()
+def _measure_grids(boxes: DataFrame, entry_bytes: Column) -> list[Row]:
+    """The index size and the envelope of each grid in use: at most one row per level."""
     return (
         boxes.groupBy(F.col("_level").alias("level"))
         .agg(
-            F.sum(row_bytes(boxes) * F.size(rows) * F.size(columns)).alias("index_bytes"),
-            F.min("lat_min").alias("south"),
-            F.max("lat_max").alias("north"),
-            F.min("lon_min").alias("west"),
-            F.max("lon_max").alias("east"),
+            F.sum(entry_bytes * F.size(_touched("lat")) * F.size(_touched("lon"))).alias("index_bytes"),
+            F.array(F.min("lat_min"), F.max("lat_max"), F.min("lon_min"), F.max("lon_max")).alias("envelope"),
         )
         .collect()
     )
 
 
-def _probe(points: DataFrame, boxes: DataFrame, grids: Sequence[Row], strategy: str) -> DataFrame:
+def _probe(points: DataFrame, index: DataFrame, grids: Sequence[Row], strategy: str) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
+    souths, norths, wests, easts = zip(*(grid.envelope for grid in grids), strict=True)
+    levels = F.lit(sorted(grid.level for grid in grids))
     # Literal bounds reach the Parquet scan; the bounds in a join condition do not.
-    in_envelope = latitude.between(
-        min(grid.south for grid in grids), max(grid.north for grid in grids)
-    ) & longitude.between(min(grid.west for grid in grids), max(grid.east for grid in grids))
-    levels = sorted(grid.level for grid in grids)
-    cells = F.array(*(_point_cell(latitude, longitude, F.lit(level)) for level in levels))
-    index = _filed_by_cell(boxes.where(F.col("_level").isin(levels))).drop("_level")
     return (
-        points.where(in_envelope)
-        .withColumn("_cell", F.explode(cells))
-        .join(index.hint(strategy), "_cell")
+        points.where(latitude.between(min(souths), max(norths)) & longitude.between(min(wests), max(easts)))
+        .withColumns({"_row": _finest_cell("latitude"), "_column": _finest_cell("longitude")})
+        .withColumn("_level", F.explode(levels))
+        .select(*points.columns, _cell_id(_on_level("_row"), _on_level("_column")).alias("_cell"))
+        .join(index.where(F.array_contains(levels, F.col("_level"))).hint(strategy), "_cell")
         .where(Box.of().holds(latitude, longitude))
-        .drop("_cell")
+        .drop("_cell", "_level")
     )
 
 
@@ -106,12 +97,13 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, broadcast_bytes: int =
     levelled = _with_level(boxes)
     by_strategy: dict[str, list[Row]] = {}
     total_bytes = 0
-    for grid in sorted(_measure_grids(levelled), key=lambda grid: grid.index_bytes):
+    for grid in sorted(_measure_grids(levelled, row_bytes(boxes)), key=lambda grid: grid.index_bytes):
         total_bytes += grid.index_bytes
         by_strategy.setdefault("broadcast" if total_bytes <= broadcast_bytes else "merge", []).append(grid)
     if not by_strategy:
         return points.limit(0).unionByName(boxes.limit(0), allowMissingColumns=True)
-    matches = [_probe(points, levelled, grids, strategy) for strategy, grids in by_strategy.items()]
+    index = _filed_by_cell(levelled).select(*boxes.columns, "_level", "_cell")
+    matches = [_probe(points, index, grids, strategy) for strategy, grids in by_strategy.items()]
     return reduce(DataFrame.unionByName, matches)
 
 
@@ -121,23 +113,22 @@ def meeting_boxes(boxes: DataFrame, box_id: str) -> DataFrame:
     A box looks for partners on its own grid and on the coarser ones. A pair may meet in several cells;
     it is reported only in the cell that holds the south-west corner of the common part.
     """
-    levelled = _with_level(boxes.select(F.col(box_id).alias("_id"), *Box.of().columns()))
-    levels = F.lit(sorted(grid.level for grid in _measure_grids(levelled))).cast("array<int>")
-    filed = _filed_by_cell(levelled).select("_cell", F.col("_id").alias("_other"), *Box.of().columns("other_"))
+    levelled = _with_level(boxes.select(F.col(box_id).alias("_id"), *BOUNDS))
+    levels = F.lit(sorted(row[0] for row in levelled.select("_level").distinct().collect())).cast("array<int>")
+    filed = _filed_by_cell(levelled).select(
+        "_cell", *(F.col(name).alias(f"other_{name}") for name in ("_id", "_lat_min", "_lon_min", *BOUNDS))
+    )
     seekers = _filed_by_cell(
         levelled.withColumnRenamed("_level", "_own_level")
         .withColumn("_level", F.explode(levels))
         .where(F.col("_level") >= F.col("_own_level"))
     )
     common = Box.of().common(Box.of("other_"))
+    corner = (_on_level(F.greatest(edge, f"other_{edge}")) for edge in ("_lat_min", "_lon_min"))
+    ids = (F.col("_id"), F.col("other__id"))
     return (
         seekers.join(filed.hint("merge"), "_cell")
-        .where((F.col("_level") > F.col("_own_level")) | (F.col("_id") < F.col("_other")))
-        .where(common.is_proper)
-        .where(F.col("_cell") == _point_cell(common.lat.low, common.lon.low, F.col("_level")))
-        .select(
-            F.least("_id", "_other").alias("first"),
-            F.greatest("_id", "_other").alias("second"),
-            *common.columns(),
-        )
+        .where((F.col("_level") > F.col("_own_level")) | (ids[0] < ids[1]))
+        .where(common.is_proper & (F.col("_cell") == _cell_id(*corner)))
+        .select(F.least(*ids).alias("first"), F.greatest(*ids).alias("second"), *common.columns())
     )

@@ -39,22 +39,34 @@ class Cuts:
         return self.position["_group"].isin(sorted({point["_group"] for point in self.points}))
 
 
+def group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def band_limit(rows: DataFrame) -> int:
     """The most bands worth having: more would not spread a shuffle any further."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions * _BANDS_PER_PARTITION, _MOST_BANDS)
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band_rows: int = BAND_ROWS) -> Cuts:
+def _sample(rows: DataFrame, fraction: float, row_id: str | None) -> DataFrame:
+    if row_id is None:
+        return rows.sample(fraction, seed=1)
+    return rows.where(F.abs(F.xxhash64(row_id) / 2.0**63) <= fraction)
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], band_rows: int = BAND_ROWS, row_id: str | None = None
+) -> Cuts:
     """Cut points along ``order``, about one per ``band_rows`` rows of a group and ``band_limit`` at most.
 
     The order columns must be numbers or text. This reads the rows once and shuffles none of them.
+    With a ``row_id`` the sample is drawn by its hash, so rows outside it are never parsed.
     """
-    position = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
-    positions = rows.select(position.alias("position"))
-    position_type = positions.schema["position"].dataType.simpleString()
+    position = F.struct(group_hash(keys).alias("_group"), *order)
     step = min(_SAMPLES_PER_BAND, band_rows)
-    sample = materialize(positions.sample(step / band_rows, seed=1))
+    sample = materialize(_sample(rows, step / band_rows, row_id).select(position.alias("position")))
+    position_type = sample.schema["position"].dataType.simpleString()
     sample_size = sample.count()
     if sample_size <= step:
         return Cuts(position, position_type, [])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from zonemeter.functions.json_values import constant
 from zonemeter.functions.numeric import floor_to
-from zonemeter.plans.hot_groups import find_cuts
+from zonemeter.plans.hot_groups import find_cuts, group_hash
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.running import running_min, with_running
@@ -65,13 +65,14 @@ def _by_scan(events: DataFrame, keys: Sequence[str], lifetimes: Sequence[int]) -
                     .append_column("write_id", pa.array(write_id))
                 )
 
-    in_order = Window.partitionBy(*keys).orderBy("at", "id")
+    in_order = Window.partitionBy("_group", *keys).orderBy("at", "id")
     gap = F.coalesce(F.col("at") - F.lag("at").over(in_order), F.lit(max(lifetimes)))
     return (
-        events.withColumns({"_gap": gap, "_is_copy": F.lag("id").over(in_order).eqNullSafe(F.col("id"))})
+        events.withColumn("_group", group_hash(keys))
+        .withColumns({"_gap": gap, "_is_copy": F.lag("id").over(in_order).eqNullSafe(F.col("id"))})
         .where(~F.col("_is_copy"))
-        .drop("_is_copy")
-        .sortWithinPartitions(*keys, "at", "id")
+        .sortWithinPartitions("_group", *keys, "at", "id")
+        .drop("_group", "_is_copy")
         .mapInArrow(scan, f"{events.schema.toDDL()}, lifetime long, write_at long, write_id long")
     )
 
@@ -129,7 +130,7 @@ def with_covering_write(
     lifetimes = sorted(set(lifetimes))
     if not lifetimes or lifetimes[0] <= 0:
         raise ValueError("lifetimes must be positive")
-    cuts = find_cuts(events, keys, [], scan_rows)
+    cuts = find_cuts(events, keys, [], scan_rows, row_id="id")
     if not cuts.points:
         return _by_scan(events, keys, lifetimes)
     ordinary = _by_scan(events.where(~cuts.is_hot), keys, lifetimes)

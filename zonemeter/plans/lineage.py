@@ -1,8 +1,11 @@
-"""Computing things once: reliable checkpoints, shared scratch space and single evaluation of columns."""
+"""When things are computed: reliable checkpoints, concurrent actions and single evaluation of columns."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent actions, such as writes, at the same time. The first failure is raised when all have ended."""
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed text, so that each is evaluated once per row.
 

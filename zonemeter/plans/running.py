@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonemeter.plans.hot_groups import BAND_ROWS, Cuts, band_limit, find_cuts
+from zonemeter.plans.hot_groups import BAND_ROWS, Cuts, band_limit, find_cuts, group_hash
 from zonemeter.plans.search import with_count_up_to
 
 
@@ -36,8 +36,9 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
-def _frame(partition: Sequence[Column | str], order: Sequence[str], earlier_only: bool) -> WindowSpec:
-    ordered = Window.partitionBy(*partition).orderBy(*order)
+def _frame(keys: Sequence[str], order: Sequence[str], earlier_only: bool) -> WindowSpec:
+    # A leading hash sorts much faster than keys that are long, similar texts.
+    ordered = Window.partitionBy(group_hash(keys), *keys).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, -1) if earlier_only else ordered
 
 
@@ -74,22 +75,22 @@ def with_running(
     order: Sequence[str],
     figures: Mapping[str, Running],
     earlier_only: bool = False,
+    row_id: str | None = None,
     band_rows: int = BAND_ROWS,
 ) -> DataFrame:
     """Add each figure over the group's rows up to this one in ascending ``order``, ties included.
 
     With ``earlier_only`` the row itself is left out, so the first row gets null; the order must then
     have no ties. Keys must not be null. The rows are read up to three times, so materialize them first
-    if they come out of a shuffle.
+    if they come out of a shuffle. ``row_id`` makes the first of those reads cheap, as in ``find_cuts``.
     """
-    cuts = find_cuts(rows, keys, order, band_rows)
+    cuts = find_cuts(rows, keys, order, band_rows, row_id)
     if not cuts.points:
         frame = _frame(keys, order, earlier_only)
         return rows.withColumns({name: each.aggregate(each.value).over(frame) for name, each in figures.items()})
 
     is_on_cut = F.col("_band") % 2 == 1
-    salt = F.when(is_on_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(band_limit(rows))))
-    frame = _frame([*keys, "_band", salt], order, earlier_only)
+    frame = _frame([*keys, "_band", "_salt"], order, earlier_only)
     within = F.struct(*(each.aggregate(each.value).over(frame).alias(name) for name, each in figures.items()))
     on_cut = F.col("_before" if earlier_only else "_through")
     merged = {
@@ -100,10 +101,11 @@ def with_running(
     carried = F.broadcast(_carried(_with_band(rows.where(cuts.is_hot), cuts), keys, figures))
     return (
         _with_band(rows, cuts)
+        .withColumn("_salt", F.when(is_on_cut, F.spark_partition_id()))
         .withColumn("_within", within)
         .join(carried, [*keys, "_band"], "left")
         .withColumns(merged)
-        .drop("_band", "_within", "_before", "_through")
+        .drop("_band", "_salt", "_within", "_before", "_through")
     )
 
 

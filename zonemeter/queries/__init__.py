@@ -9,23 +9,27 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of this package's modules, by name."""
-    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for use from outside, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def with_shared_definitions(statement: str) -> str:
     """A DuckDB statement preceded by the common table expressions that the plain statements share."""
     shared = resources.files(__name__).joinpath("sql", "shared_definitions.sql").read_text(encoding="utf-8")

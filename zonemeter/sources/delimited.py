@@ -6,9 +6,11 @@ table, and each line picks its fields by the positions of its file. A record is
 may hold commas, and an unclosed quote runs to the end of the line.
 """
 
+import operator
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +24,17 @@ FILE_PARTITION = "file_name="
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+# With these options the CSV reader skips each file's first line and leaves the others whole.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "", "escape": ""}
 
 
 @dataclass(frozen=True)
 class BoundFiles:
-    """``rows`` of the usable files, and the files ``set_aside`` with their ``missing_columns``."""
+    """``rows`` of the usable files, and the files ``set_aside`` with their ``missing_columns``.
+
+    There is a row, with ``file_name`` and the wanted columns, for every non-blank line after a header.
+    Empty fields and those missing from a short line are null; surplus fields are ignored.
+    """
 
     rows: DataFrame
     set_aside: DataFrame
@@ -41,60 +49,33 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _unescaped(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def read_lines(spark: SparkSession, folder: str, entries: Sequence[str] | None = None) -> DataFrame:
-    """The lines of the text files in a folder, or of some of its entries, unpacked if they are compressed.
-
-    ``file_name`` is the folder's entry: a file, or a subfolder of parts that each have a header, which may
-    be named like a partition, ``file_name=<name>``. ``path`` is the physical file, within which ``line_id``
-    rises. A missing folder is an error.
-    """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"input not found: {folder}")
-    path = F.col("_metadata.file_path")
-    below_folder = rf"\A[^/]*(?://[^/]*)?{re.escape(files.absolute(spark, folder).rstrip('/'))}/([^/]+)"
-    entry = F.nullif(F.regexp_extract(_unescaped(path), below_folder, 1), F.lit(""))
-    partition = _unescaped(F.substr(entry, F.lit(len(FILE_PARTITION) + 1)))
-    file_name = F.when(entry.startswith(FILE_PARTITION), partition).otherwise(entry)
-    paths = [files.literal(entry) for entry in entries or [folder]]
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_id"),
-        path.alias("path"),
-        F.coalesce(file_name, _unescaped(F.col("_metadata.file_name"))).alias("file_name"),
-        F.col("value").alias("line_text"),
+def _first_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``path`` with its ``header_id`` and ``header``, the latter empty if it names no wanted column."""
+    text = F.col("line_text")
+    # Blanking all other lines lets a hash aggregate combine them; a minimum over texts would sort them.
+    candidate = F.when(reduce(operator.or_, (text.contains(name) for name in columns)), text).otherwise("")
+    return (
+        lines.groupBy("path", candidate.alias("header"))
+        .agg(F.min("line_id").alias("line_id"))
+        .groupBy("path")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("header", "line_id").alias("header"))
     )
 
 
-def bind_by_header(lines: DataFrame, columns: Sequence[str], strip_names: bool = False) -> BoundFiles:
-    """``file_name`` and the named columns, as text, for every non-blank line after a header.
-
-    ``lines`` comes from ``read_lines`` or is a table of ``line_id``, ``file_name`` and ``line_text``.
-    Empty fields and those missing from a short line are null; surplus fields are ignored.
-    """
-    if "path" not in lines.columns:
-        lines = lines.withColumn("path", F.col("file_name"))
-    first_lines = lines.groupBy("path").agg(F.min(F.struct("line_id", "line_text", "file_name")).alias("header"))
-    names = F.transform(
-        _raw_fields(F.col("header.line_text")),
-        lambda name: strip(_unquoted(name)) if strip_names else _unquoted(name),
-    )
+def _bind(lines: DataFrame, first_lines: DataFrame, columns: Sequence[str], strip_names: bool) -> BoundFiles:
+    names = F.transform(_raw_fields(F.col("header")), lambda name: strip(_unquoted(name)) if strip_names else _unquoted(name))
     headers = materialize(
         first_lines.select(
             "path",
-            "header.file_name",
-            F.col("header.line_id").alias("header_id"),
+            "file_name",
+            "header_id",
             F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns)).alias("positions"),
             F.array_except(F.lit(list(columns)), names).alias("missing_columns"),
         )
     )
     is_usable = F.size("missing_columns") == 0
-    records = (
-        lines.drop("file_name")
-        .join(broadcast_if_small(headers.where(is_usable)), "path")
-        .where((F.col("line_id") != F.col("header_id")) & (strip(F.col("line_text")) != ""))
+    records = lines.join(broadcast_if_small(headers.where(is_usable)), "path").where(
+        ~F.col("line_id").eqNullSafe(F.col("header_id")) & (strip(F.col("line_text")) != "")
     )
     values = [
         F.nullif(_unquoted(F.get("fields", F.col("positions")[place])), F.lit("")).alias(name)
@@ -104,3 +85,48 @@ def bind_by_header(lines: DataFrame, columns: Sequence[str], strip_names: bool =
         rows=computed_once(records, fields=_raw_fields(F.col("line_text"))).select("file_name", *values),
         set_aside=headers.where(~is_usable).select("file_name", "missing_columns").distinct(),
     )
+
+
+def bind_lines(lines: DataFrame, columns: Sequence[str]) -> BoundFiles:
+    """Read a table of ``line_id``, ``file_name`` and ``line_text``; a file's lowest id is its header."""
+    lines = lines.withColumnRenamed("file_name", "path")
+    return _bind(lines, _first_lines(lines, columns).withColumn("file_name", F.col("path")), columns, strip_names=False)
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _entry_name(uri: Column, folder: str) -> Column:
+    path = _unescaped(uri)
+    entry = F.regexp_extract(path, rf"\A[^/]*(?://[^/]*)?{re.escape(folder.rstrip('/'))}/([^/]+)", 1)
+    return (
+        F.when(entry == "", F.substring_index(path, "/", -1))
+        .when(entry.startswith(FILE_PARTITION), _unescaped(F.substr(entry, F.lit(len(FILE_PARTITION) + 1))))
+        .otherwise(entry)
+    )
+
+
+def bind_files(
+    spark: SparkSession, folder: str, columns: Sequence[str], entries: Sequence[str] = (), strip_names: bool = False
+) -> BoundFiles:
+    """Read a file, a folder, or some ``entries`` of a folder, unpacking what is compressed.
+
+    ``file_name`` is the folder's entry: a file, or a subfolder of parts that each have a header, which
+    may be named like a partition, ``file_name=<name>``.
+    """
+    paths = [files.literal(entry) for entry in entries or [folder]]
+    with files.few_listing_tasks(spark):
+        text = spark.read.text(paths, recursiveFileLookup=True)
+        bodies = spark.read.csv(paths, "line_text string", recursiveFileLookup=True, **_WHOLE_LINES)
+    path = F.col("_metadata.file_path").alias("path")
+    first_blocks = text.where(F.col("_metadata.file_block_start") == 0).select(
+        path, F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
+    )
+    file_name = _entry_name(F.col("path"), files.absolute(spark, folder))
+    return _bind(
+        bodies.select(path, F.lit(None).alias("line_id"), "line_text"),
+        _first_lines(first_blocks, columns).withColumn("file_name", file_name),
+        columns,
+        strip_names,
+    )

@@ -1,29 +1,32 @@
-"""Deliveries of building footprints: CSV files, usually gzipped, with a header each."""
+"""Deliveries of building footprints: CSV files, usually gzipped, with a header each.
+
+A building has ``file_name`` and the four ``MEASURES``. A value that is not a finite decimal number
+becomes null; ranges are not checked. Files whose header lacks one of the measures are set aside.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter.functions.text import finite_number
 from zonemeter.plans.lineage import computed_once
-from zonemeter.sources.delimited import BoundFiles, bind_by_header, read_lines
+from zonemeter.sources import files
+from zonemeter.sources.delimited import BoundFiles, bind_files, bind_lines
 
 MEASURES = ("latitude", "longitude", "area_in_meters", "confidence")
 
 
-def parse_delivery(lines: DataFrame) -> BoundFiles:
-    """Buildings (``file_name`` and the four ``MEASURES``) from the unpacked lines of delivered files.
-
-    A value that is not a finite decimal number becomes null; ranges are not checked. Files whose header
-    lacks one of the measures are set aside.
-    """
-    bound = bind_by_header(lines, MEASURES)
+def _typed(bound: BoundFiles) -> BoundFiles:
     buildings = computed_once(bound.rows, **{name: finite_number(F.col(name)) for name in MEASURES})
     return BoundFiles(buildings, bound.set_aside)
 
 
-def read_delivery(spark: SparkSession, folder: str) -> BoundFiles:
-    """``parse_delivery`` on a folder or a single file. Fails if there is nothing to read."""
-    lines = read_lines(spark, folder)
-    if not lines.inputFiles():
-        raise FileNotFoundError(f"no building files in {folder}")
-    return parse_delivery(lines)
+def parse_delivery(lines: DataFrame) -> BoundFiles:
+    """The buildings in a table of the unpacked lines of delivered files."""
+    return _typed(bind_lines(lines, MEASURES))
+
+
+def read_delivery(spark: SparkSession, path: str) -> BoundFiles:
+    """The buildings in a folder or a single file. Fails if there is nothing to read."""
+    if not (files.is_file(spark, path) or files.matching(spark, path, files.VISIBLE)):
+        raise FileNotFoundError(f"no building files at {path}")
+    return _typed(bind_files(spark, path, MEASURES))

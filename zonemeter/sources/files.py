@@ -1,9 +1,14 @@
 """The few file-system questions that Spark's readers cannot answer, asked through Hadoop."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A pattern for the entries of a folder that Spark does not treat as hidden.
+VISIBLE = "[^._]*"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme or host."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -40,6 +50,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let readers list their paths in a few tasks per core, not one per path, unless the user has chosen."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter.sources import files
-from zonemeter.sources.delimited import FILE_PARTITION, BoundFiles, bind_by_header, read_lines
+from zonemeter.sources.delimited import FILE_PARTITION, BoundFiles, bind_files
 from zonemeter.sources.table_folder import APPEND, Commit, TableFolder, Version
 from zonemeter.sources.tables import empty_table, literal_table
 
@@ -64,7 +64,7 @@ class LogFolder(TableFolder):
     def _sources(self, versions: Sequence[Version]) -> tuple[dict[str, str], dict[str, list[str]]]:
         """By log name: the plain file that it still starts with, and the folders of its written parts."""
         tables = self.table_names()
-        entries = {files.base_name(path): path for path in files.matching(self.spark, self.path, "[^._]*")}
+        entries = {files.base_name(path): path for path in files.matching(self.spark, self.path, files.VISIBLE)}
         plain = {name: path for name, path in entries.items() if name not in tables}
         written: dict[str, list[str]] = {}
         committed = set(versions)
@@ -110,5 +110,5 @@ def _read_plain(spark: SparkSession, folder: str, paths: Sequence[str]) -> Bound
             empty_table(spark, ", ".join(f"{name} string" for name in ("file_name", *LINE_COLUMNS))),
             empty_table(spark, "file_name string, missing_columns array<string>"),
         )
-    bound = bind_by_header(read_lines(spark, folder, paths), LOG_HEADER, strip_names=True)
+    bound = bind_files(spark, folder, LOG_HEADER, paths, strip_names=True)
     return BoundFiles(bound.rows.toDF("file_name", *LINE_COLUMNS), bound.set_aside)

@@ -121,13 +121,14 @@ class TableFolder:
     def scan(self, like: Version, paths: Sequence[str], extra_columns: str = "") -> DataFrame:
         """The rows, with their ``version``, in some versions or partitions that are laid out like one."""
         layout = self._layout(like)
-        return self.spark.read.load(
-            [files.literal(path) for path in paths],
-            layout["format"],
-            f"{layout['schema']}, {extra_columns} version string",
-            basePath=like.path.rpartition("/")[0],
-            **_OPTIONS[layout["format"]],
-        )
+        with files.few_listing_tasks(self.spark):
+            return self.spark.read.load(
+                [files.literal(path) for path in paths],
+                layout["format"],
+                f"{layout['schema']}, {extra_columns} version string",
+                basePath=like.path.rpartition("/")[0],
+                **_OPTIONS[layout["format"]],
+            )
 
     def read(self, table: str) -> DataFrame:
         """The table as of the last commit."""

@@ -33,9 +33,11 @@ class Sink:
             # The union moves the rows out of the stream's session, which has adaptive execution off.
             rows = empty_table(spark, batch.schema.toDDL()).union(materialize(batch))
             run_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-            if not self.folder.has_run(run_id):
-                with self.folder.commit(run_id) as commit:
-                    apply(commit, rows)
+            # The first batch creates the tables even if it is empty.
+            if self.folder.has_run(run_id) or (batch_id > 0 and rows.isEmpty()):
+                return
+            with self.folder.commit(run_id) as commit:
+                apply(commit, rows)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch).trigger(**trigger)
