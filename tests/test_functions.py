@@ -20,7 +20,24 @@ def check(spark, data_type, expression, expected: dict):
 
 def test_only_finite_decimal_numbers_are_read(spark):
     numbers = {"0.5": 0.5, "-3": -3.0, "+.5": 0.5, "7.": 7.0, "5.1e-05": 5.1e-05, "\t 2E3\xa0": 2000.0}
-    junk = ["", " ", "n/a", "nan", "NaN", "inf", "Infinity", "1d", "1f", "0,75", "0x1p3", "1e999", ".", "1 2", "١", None]
+    junk = [
+        "",
+        " ",
+        "n/a",
+        "nan",
+        "NaN",
+        "inf",
+        "Infinity",
+        "1d",
+        "1f",
+        "0,75",
+        "0x1p3",
+        "1e999",
+        ".",
+        "1 2",
+        "١",
+        None,
+    ]
     check(spark, "string", text.finite_number, numbers | dict.fromkeys(junk))
 
 
@@ -70,8 +87,17 @@ def test_only_well_formed_keys_have_a_query_type(spark):
         "compare:density:Z1:Z2:conf=0.5": "q4",
         "confidence_dist:Z1:bins=-3": "q5",
     }
-    malformed = ["Count:Z1:conf=0.0", "count::conf=0.0", "count:Z1:conf=1", "count:Z1:conf=0.0\n", "q4:Z1:conf=0.0", None]
-    check(spark, "string", keys.key_query_type, well_formed | dict.fromkeys(malformed))
+    malformed = [
+        "Count:Z1:conf=0.0",
+        "count::conf=0.0",
+        "count:Z1:conf=1",
+        "count:Z1:conf=0.0\n",
+        "q4:Z1:conf=0.0",
+        None,
+    ]
+    expected = well_formed | dict.fromkeys(malformed)
+    rows = table(spark, "cache_key string", [(key,) for key in expected])
+    assert_rows(rows.withColumn("query_type", keys.key_query_type()), expected.items())
 
 
 def test_file_names_are_sorted_into_experiments_and_others(spark):

@@ -12,6 +12,7 @@ from zonemeter import cli
 from zonemeter.functions.experiments import LIVE_LOG
 from zonemeter.jobs import log_upkeep, reporting, zone_statistics, zone_store
 from zonemeter.sources import files
+from zonemeter.sources.table_folder import TableFolder
 
 LOG_HEADER = "timestamp,evento,key,t_res\n"
 
@@ -68,7 +69,9 @@ def test_loading_twice_gives_one_store_from_which_a_zone_is_read_alone(run, deli
     zone = zone_store.read_zone(folder, "Z3")
     assert_rows(zone, [("a.csv.gz", -33.5, -70.75, 5.0, 0.1, "Z3")])
     assert "PartitionFilters: [isnotnull(shard" in plan_of(zone)
-    probes = table(folder.spark, "name string, zone_id string, threshold double", [("all", "Z3", 0.0), ("none", "Z3", 0.2)])
+    probes = table(
+        folder.spark, "name string, zone_id string, threshold double", [("all", "Z3", 0.0), ("none", "Z3", 0.2)]
+    )
     assert_rows(zone_store.scores(folder).with_totals(probes).select("name", "n"), [("all", 1), ("none", 0)])
 
 
@@ -84,14 +87,20 @@ def test_a_file_that_is_merged_again_counts_once(spark, run, delivery, folder, t
 def test_the_report_skips_unusable_files_and_its_own_output(run, logs, caplog):
     for _ in range(2):
         run("report", logs=logs.path)
-    assert {row["experiment"]: row["hit_rate"] for row in written_csv(logs, "summary")} == {RUN: "0.5", "uniform_lfu_25mb": "0.0"}
-    assert_rows(logs.read("skipped_files"), [(LIVE_LOG, "live_log"), ("notes.txt", "not_csv"), ("zipf_lfu_10mb.csv", "no_data")])
+    assert {row["experiment"]: row["hit_rate"] for row in written_csv(logs, "summary")} == {
+        RUN: "0.5",
+        "uniform_lfu_25mb": "0.0",
+    }
+    assert_rows(
+        logs.read("skipped_files"), [(LIVE_LOG, "live_log"), ("notes.txt", "not_csv"), ("zipf_lfu_10mb.csv", "no_data")]
+    )
     assert [logs.read(name).count() for name in reporting.SUMMARY_REPORTS] == [2, 10, 20, 4, 1, 1]
     assert "zipf_lfu_10mb.csv" in caplog.text
 
 
 @pytest.mark.parametrize(
-    ("options", "boxes", "without_samples"), [({}, 2, "uniform_lfu_25mb"), ({"experiment": "no_such_run"}, 0, "no_such_run")]
+    ("options", "boxes", "without_samples"),
+    [({}, 2, "uniform_lfu_25mb"), ({"experiment": "no_such_run"}, 0, "no_such_run")],
 )
 def test_the_latency_report_lists_experiments_without_samples(run, logs, options, boxes, without_samples):
     run("latency-report", logs=logs.path, **options)
@@ -103,13 +112,17 @@ def test_appending_keeps_earlier_lines_and_sets_rejected_messages_aside(spark, l
     messages = [(1, at(0.5), '{"evento": "hit", "datos": {"key": "a,b"}}'), (2, at(1), "{")]
     growth = log_upkeep.append_messages(table(spark, "metric_messages", messages), logs)
     assert_rows(growth, [("hit", 1, 2, 2, 1), ("error", 1, 1, 1, 1)])
-    assert written_csv(logs, "logs") == [{"timestamp": "2025-03-03T00:00:00.500000", "evento": "hit", "key": "a,b", "t_res": ""}]
+    assert written_csv(logs, "logs") == [
+        {"timestamp": "2025-03-03T00:00:00.500000", "evento": "hit", "key": "a,b", "t_res": ""},
+    ]
     assert_rows(logs.read(log_upkeep.REJECTED), [(2, at(1), "bad_json", "{")])
 
 
 def test_the_newest_download_replaces_a_log_even_if_it_is_shorter(spark, logs):
     copies = [(f"{RUN}.csv", 1, "hit"), (f"{RUN}.csv", 1, "hit"), (f"{RUN}.csv", 2, "error"), ("new.csv", 1, "miss")]
-    downloads = table(spark, "log_downloads", [(0, name, at(time), *line(0, evento)[1:]) for name, time, evento in copies])
+    downloads = table(
+        spark, "log_downloads", [(0, name, at(time), *line(0, evento)[1:]) for name, time, evento in copies]
+    )
     first = log_upkeep.apply_downloads(downloads, logs)
     expected = [(f"{RUN}.csv", "replaced", at(2), 1, 0, 0, 1), ("new.csv", "added", at(1), 1, 0, 1, 0)]
     assert_rows(first.where("action <> 'untouched'"), expected)
@@ -154,3 +167,25 @@ def test_a_standard_query_is_written_by_name(run, small_data_dir, folder):
     assert folder.read("compare_policies").count() == 1
     with pytest.raises(ValueError, match="q1_count"):
         run("query", name="unknown", data=small_data_dir)
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "target", "written"),
+    [
+        ("answer", {"requests": "zone_requests", "buildings": "buildings"}, "output", "answers"),
+        ("stream-answers", {"source": "zone_requests", "buildings": "buildings"}, "output", "answers"),
+        ("stream-serve", {"source": "zone_requests", "buildings": "buildings"}, "store", "results"),
+        ("stream-dedupe", {"source": "zone_requests"}, "output", "kept_requests"),
+        ("stream-sessions", {"source": "zone_requests"}, "output", "sessions"),
+        ("stream-ingest", {"source": "metric_messages"}, "logs", "logs"),
+        ("stream-dashboard", {"source": "metric_messages"}, "output", "minutes/minutes"),
+        ("stream-unreported", {"requests": "zone_requests", "messages": "metric_messages"}, "output", "sightings"),
+        ("stream-zones", {"source": "buildings", "zones": "zones"}, "output", "zone_figures"),
+        ("stream-summary", {"source": "log_downloads"}, "output", "summary"),
+    ],
+)
+def test_a_command_fills_its_table(spark, run, small_data_dir, tmp_path, command, inputs, target, written):
+    patterns = {option: f"{small_data_dir}/{name}.*" for option, name in inputs.items()}
+    run(command, **patterns, **{target: tmp_path})
+    path = tmp_path / written
+    assert not TableFolder(spark, str(path.parent)).read(path.name).isEmpty()

@@ -10,7 +10,15 @@ from zonemeter.operators import cache_behaviour, events, experiments, latency, m
 
 
 def test_the_three_hit_rates_count_different_lines(spark):
-    logged = [("hit", "0.1"), ("HIT", "0.2"), ("hit", "n/a"), ("HIT", "n/a"), ("\tHit", "0"), ("miss", "0.3"), ("error", "1")]
+    logged = [
+        ("hit", "0.1"),
+        ("HIT", "0.2"),
+        ("hit", "n/a"),
+        ("HIT", "n/a"),
+        ("\tHit", "0"),
+        ("miss", "0.3"),
+        ("error", "1"),
+    ]
     lines = log_table(spark, [line(0, evento, t_res=t_res) for evento, t_res in logged])
     assert_rows(events.log_counters(lines), [(f"{RUN}.csv", 7, 2, 1, 1, 0.6667)])
     assert_rows(experiments.experiment_rates(lines).select("hit_rate", "avg_hit_time"), [(5 / 6, 0.1)])
@@ -39,7 +47,9 @@ def test_cases_never_run_are_zero_in_the_grid_but_absent_from_means(spark):
     lines = log_table(spark, [line(0, "hit"), line(0, "miss", file_name=f"{RUN}_r1.csv")])
     summary = experiments.experiment_rates(lines)
     design = reports.Design(["zipf"], ["lru", "fifo"], ["25mb", "10mb"])
-    assert_rows(reports.hit_rate_pivot(summary, design), [("zipf", "10mb", 2, 100.0, 0.0), ("zipf", "25mb", 1, 0.0, 0.0)])
+    assert_rows(
+        reports.hit_rate_pivot(summary, design), [("zipf", "10mb", 2, 100.0, 0.0), ("zipf", "25mb", 1, 0.0, 0.0)]
+    )
     assert_rows(reports.compare_distributions(summary), [(2, 0, 50.0, None, None)])
 
 
@@ -53,7 +63,9 @@ def test_ranking_ties_follow_file_names_not_stems(spark):
 def one_entry(spark):
     """A hit that ties with the first miss but was logged before it, and events a lifetime or a hair less later."""
     history = [(0, "hit"), (0, "miss"), (0, "miss"), (59.999999, "hit"), (60, "hit"), (60, "miss"), (None, "hit")]
-    return log_table(spark, [line(seconds, evento, t_res="5" if evento == "miss" else "1") for seconds, evento in history])
+    return log_table(
+        spark, [line(seconds, evento, t_res="5" if evento == "miss" else "1") for seconds, evento in history]
+    )
 
 
 def test_an_entry_expires_after_exactly_one_lifetime(one_entry):
@@ -63,7 +75,9 @@ def test_an_entry_expires_after_exactly_one_lifetime(one_entry):
 
 def test_a_rolling_window_includes_ties_and_excludes_its_far_end(one_entry):
     expected = [(3, 1 / 3)] * 3 + [(4, 0.5)] + [(3, 2 / 3)] * 2
-    assert_rows(cache_behaviour.rolling_hit_rate(one_entry), [(number, RUN, *row) for number, row in enumerate(expected, 1)])
+    assert_rows(
+        cache_behaviour.rolling_hit_rate(one_entry), [(number, RUN, *row) for number, row in enumerate(expected, 1)]
+    )
 
 
 def test_overlapping_writes_of_a_key_count_once_towards_the_peak(spark):

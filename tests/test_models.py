@@ -38,7 +38,9 @@ def test_miss_latencies_beat_the_median(spark, data_dir, folder):
         SELECT line_id, n_buildings, latency
         FROM log_events JOIN well_formed_keys USING (cache_key) JOIN zone_sizes ON zone_id = zone_a
         WHERE outcome = 'MISS' AND latency > 0 AND ts >= '2025-03-08'"""
-    assert_matches_sql(predictions.select("line_id", "n_buildings", "latency"), data_dir, with_shared_definitions(statement))
+    assert_matches_sql(
+        predictions.select("line_id", "n_buildings", "latency"), data_dir, with_shared_definitions(statement)
+    )
     _, error, baseline = folder.read(training.EVALUATION).first()
     assert error < 0.7 * baseline
     again = miss_latency.predict(folder.load_model(training.MODEL), predictions.drop("predicted"))
@@ -85,7 +87,9 @@ def test_the_forecast_is_no_worse_than_hourly_means(spark, data_dir, folder):
         FROM requests WHERE query_type SIMILAR TO 'q[1-5]' AND ts::DATE BETWEEN '2025-03-03' AND '2025-03-09'
         GROUP BY ALL"""
     assert hours.where("predicted >= 0").count() == 120
-    assert_matches_sql(hours.where("actual + baseline > 0").drop("predicted"), data_dir, with_shared_definitions(statement))
+    assert_matches_sql(
+        hours.where("actual + baseline > 0").drop("predicted"), data_dir, with_shared_definitions(statement)
+    )
     error, baseline = folder.read(training.EVALUATION).first()
     assert error <= 1.1 * baseline
 
@@ -114,7 +118,10 @@ def test_zipf_exponents_equal_a_sum_over_all_ranks(spark):
         for zone, count in enumerate(counts)
         for _ in range(count)
     ]
-    exponents = {name: likeliest_exponent(counts) for name, counts in runs.items()} | {"even_a_a": 0.0, "single_a_a": None}
+    exponents = {name: likeliest_exponent(counts) for name, counts in runs.items()} | {
+        "even_a_a": 0.0,
+        "single_a_a": None,
+    }
     assert_rows(
         traffic_skew.fit_zipf(log_table(spark, [*lines, line(0, "hit", "malformed")])),
         [(name, sum(counts), len(counts), exponents[name]) for name, counts in runs.items()],

@@ -30,7 +30,9 @@ def scattered(radius_m, confidences):
 @pytest.mark.parametrize("cell_points", [12, 1000])
 def test_duplicates_equal_a_comparison_of_all_pairs(spark, cell_points):
     rows = scattered(2, [0.5, 0.9, -1.0, None, NAN])
-    ranks = {number: (-row[3] if row[3] in (0.5, 0.9, -1.0) else math.inf, number) for number, row in enumerate(rows, 1)}
+    ranks = {
+        number: (-row[3] if row[3] in (0.5, 0.9, -1.0) else math.inf, number) for number, row in enumerate(rows, 1)
+    }
     expected = []
     for number, row in enumerate(rows, 1):
         near = [other for other in ranks if metres(row, rows[other - 1]) <= 2]

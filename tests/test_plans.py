@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -17,6 +17,7 @@ from zonemeter.plans.hot_groups import band_limit, find_cuts
 from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lifetimes import with_covering_write
 from zonemeter.plans.lineage import shared_folder
+from zonemeter.plans.piles import pile_outlines, with_pile
 from zonemeter.plans.quantiles import exact_quantiles
 from zonemeter.plans.running import running_max, running_sum, with_overall_running, with_running
 from zonemeter.plans.timeline import merge_spans
@@ -41,7 +42,10 @@ def test_points_meet_exactly_the_boxes_that_hold_them(spark, boxes, broadcast_by
     corners = {(box[lat], box[lon]) for box in boxes[4:] for lat in (1, 2) for lon in (3, 4)}
     points = [*corners, (NAN, 0.0), (0.0, NAN), (1e300, 0.0), (-600.0, 0.0)]
     expected = [
-        (*point, box[0]) for point in points for box in boxes if box[1] <= point[0] <= box[2] and box[3] <= point[1] <= box[4]
+        (*point, box[0])
+        for point in points
+        for box in boxes
+        if box[1] <= point[0] <= box[2] and box[3] <= point[1] <= box[4]
     ]
     frame = table(spark, "latitude double, longitude double", [*points, (None, 0.0)])
     found = points_in_boxes(frame, table(spark, BOXES, boxes), broadcast_bytes)
@@ -94,7 +98,9 @@ def test_running_figures_equal_those_of_a_plain_window(skewed, band_rows, earlie
 
 def test_tied_rows_of_a_hot_group_do_not_meet_in_one_task(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = with_running(skewed.repartition(12, "id"), ["key"], ["at"], {"sum": running_sum("value")}, band_rows=50)
+        result = with_running(
+            skewed.repartition(12, "id"), ["key"], ["at"], {"sum": running_sum("value")}, band_rows=50
+        )
         placed = result.select("key", "at", "sum", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if (row.key, row.at) == ("hot", 500)}) > 2
 
@@ -132,7 +138,9 @@ def test_quantiles_equal_numpy(spark, bracket_rows):
         "tied": np.repeat([1.0, 2.0], 50),
         "single": np.array([4.0]),
     }
-    rows = [(key, value, 1 + place % 3) for key, values in groups.items() for place, value in enumerate(values.tolist())]
+    rows = [
+        (key, value, 1 + place % 3) for key, values in groups.items() for place, value in enumerate(values.tolist())
+    ]
     wanted = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "high": 1.0}
     samples = table(spark, "key string, value double, weight long", [*rows, ("void", None, 1)])
     repeated = {key: np.repeat(values, 1 + np.arange(len(values)) % 3) for key, values in groups.items()}
@@ -161,7 +169,7 @@ def test_spans_merge_up_to_the_allowed_gap(spark):
 
 
 def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark):
-    rows = spark.range(40_000, numPartitions=8).select(F.when(F.col("id") % 9 > 0, -1).otherwise(F.col("id")).alias("key"), "id")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 9 > 0, -1, id) AS key", "id")
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -169,7 +177,7 @@ def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, scaled_down):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max(F.col("id") + F.col("count")))
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("id", "count")
         joined.collect()
         assert "skew=true" in plan_of(joined)
 
@@ -182,3 +190,15 @@ def test_a_table_is_broadcast_only_if_it_measures_small(skewed):
 
 def test_scratch_space_is_the_configured_checkpoint_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_a_pile_shrinks_to_a_few_boxes_that_cover_the_same_points(spark):
+    jittered = np.random.default_rng(9).random((2000, 4)) / 10 + [0.1, 0.8, 0.1, 0.8]
+    pile = table(spark, BOXES, [(number, *box) for number, box in enumerate(jittered.tolist())])
+    piled = with_pile(pile, "box")
+    outline = np.array(rows_of(pile_outlines(piled, "box")))[:, 1:]
+    assert_rows(piled.select("pile").distinct(), [(0,)])
+    assert len(outline) < 60
+    for _, south, north, west, east in rows_of(pile):
+        for latitude, longitude in product((south, north), (west, east)):
+            assert ((outline - [latitude, latitude, longitude, longitude]) * [1, -1, 1, -1] <= 0).all(axis=1).any()

@@ -44,7 +44,11 @@ def test_refreshed_results(spark, data_dir):
 def test_nested_responses(spark, data_dir):
     encoded = requests.encode_nested_responses(spark, data_dir)
     figures = encoded.selectExpr(
-        "cache_key", "zone_a.densidad density_a", "zone_b.densidad density_b", "winner", "distribucion.count bucket_counts"
+        "cache_key",
+        "zone_a.densidad density_a",
+        "zone_b.densidad density_b",
+        "winner",
+        "distribucion.count bucket_counts",
     )
     statement = f"SELECT {', '.join(figures.columns)} FROM answers WHERE query_type IN ('q4', 'q5')"
     assert_matches_sql(figures, data_dir, with_shared_definitions(statement))

@@ -21,7 +21,9 @@ def zones(spark):
 
 @pytest.fixture(scope="module")
 def buildings(spark):
-    return building_table(spark, [(0.0, 0.0, 10.0, 0.6), (0.01, 0.0, None, 1.0), (0.0, 0.0, 7.0, NAN), (0.02, 0.0, 1.0, 1.5)])
+    return building_table(
+        spark, [(0.0, 0.0, 10.0, 0.6), (0.01, 0.0, None, 1.0), (0.0, 0.0, 7.0, NAN), (0.02, 0.0, 1.0, 1.5)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,9 @@ def test_keys_ignore_unused_parameters(spark):
         request(4, 0, "q5", " A", None, 0.5): "confidence_dist: A:bins=5",
         request(5, 0, "q2 ", "A", "B"): "q2 :A:conf=0.0",
     }
-    assert_rows(requests.request_keys(table(spark, "zone_requests", cases)), [(row[0], key) for row, key in cases.items()])
+    assert_rows(
+        requests.request_keys(table(spark, "zone_requests", cases)), [(row[0], key) for row, key in cases.items()]
+    )
 
 
 def test_every_kind_of_response_has_its_own_fields(spark, scores):
@@ -67,7 +71,9 @@ def test_every_kind_of_response_has_its_own_fields(spark, scores):
         request(7, 0, "q5", "empty"): {"distribucion": []},
     }
     expected = [{"zona": row[4], "consulta": row[3], **fields} for row, fields in cases.items()]
-    expected.append({"consulta": "q4", "confidence_min": 2, "zone_a": side | {"id": "A"}, "zone_b": side, "winner": "empty"})
+    expected.append(
+        {"consulta": "q4", "confidence_min": 2, "zone_a": side | {"id": "A"}, "zone_b": side, "winner": "empty"}
+    )
     asked = table(spark, "zone_requests", [*cases, request(8, 0, "q4", "A", "empty", 2.0)])
     found = [json.loads(row.payload) for row in answers.encode_responses(asked, scores).collect()]
     assert len(found) == len(expected)
@@ -95,7 +101,14 @@ def test_repeats_do_not_extend_a_lifetime(spark):
 
 def test_serving_reuses_stores_and_logs(spark, scores, folder):
     stored = table(spark, "stored_results", [(COUNT_A, "old", at(-30)), ("unasked", "other", at(-500))])
-    rows = [request(1, 29), request(2, 30), request(3, 30), request(4, 90), request(5, 0, "count"), request(6, 0, zone_a="Z9")]
+    rows = [
+        request(1, 29),
+        request(2, 30),
+        request(3, 30),
+        request(4, 90),
+        request(5, 0, "count"),
+        request(6, 0, zone_a="Z9"),
+    ]
     asked = table(spark, "zone_requests", rows * 2)
     for _ in range(2):
         served = result_store.serve(asked, scores, folder, stored=stored, run_id="monday/1")
@@ -114,12 +127,21 @@ def test_serving_reuses_stores_and_logs(spark, scores, folder):
 
 
 def test_a_refresh_computes_only_what_is_due_and_a_rerun_nothing(spark, scores, folder):
-    stored = [(COUNT_A, "stale", at(-60)), ("area:A:conf=0.0", "live", at(-59)), ("x", "live", at(0)), ("y", "stale", at(-61))]
+    stored = [
+        (COUNT_A, "stale", at(-60)),
+        ("area:A:conf=0.0", "live", at(-59)),
+        ("x", "live", at(0)),
+        ("y", "stale", at(-61)),
+    ]
     asked = table(spark, "zone_requests", [request(number, 0, f"q{number}") for number in range(1, 7)])
     first = result_store.refresh(asked, scores, folder, at(0), stored=table(spark, "stored_results", stored))
     computed = [(COUNT_A, "refreshed", 2), ("density:A:conf=0.0", "added", 2), ("confidence_dist:A:bins=5", "added", 2)]
-    assert_rows(first.select("cache_key", "action", "n"), [*computed, ("area:A:conf=0.0", "kept", None), ("x", "kept", None)])
-    assert_rows(result_store.refresh(asked, scores, folder, at(0)), [(*row, "kept") for row in rows_of(first.drop("action"))])
+    assert_rows(
+        first.select("cache_key", "action", "n"), [*computed, ("area:A:conf=0.0", "kept", None), ("x", "kept", None)]
+    )
+    assert_rows(
+        result_store.refresh(asked, scores, folder, at(0)), [(*row, "kept") for row in rows_of(first.drop("action"))]
+    )
 
 
 def test_a_delivery_removes_exactly_the_results_it_changes(spark, buildings, zones, folder):
@@ -144,7 +166,9 @@ def test_stored_payloads_are_judged_strictly(spark):
         '{"consulta": "q2"}': "misfiled",
         '{"Consulta": "q1"}': "misfiled",
         '{"consulta": "q1", "error": 0}': "error",
-        **dict.fromkeys(['{"consulta": "q1"', '{"consulta": "q1"} x', "{},{}", "{'a': 1}", "[{}]", "null", ""], "unreadable"),
+        **dict.fromkeys(
+            ['{"consulta": "q1"', '{"consulta": "q1"} x', "{},{}", "{'a': 1}", "[{}]", "null", ""], "unreadable"
+        ),
     }
     stored = [(f"count:{number}:conf=0.0", payload, at(0)) for number, payload in enumerate(payloads)]
     decoded = stored_results.decode_results(table(spark, "stored_results", stored))
@@ -152,8 +176,20 @@ def test_stored_payloads_are_judged_strictly(spark):
 
 
 def test_fields_of_another_type_decode_as_null(spark):
-    wrong = {"zona": 1, "resultado": "5", "n": 2.5, "n_edificios": 7, "avg_area": True, "zone_a": [], "distribucion": {}}
-    partly = {"avg_area": 3, "zone_a": {"id": 1, "densidad": 2}, "distribucion": [{"bucket": 0, "min": "0", "count": 4}]}
+    wrong = {
+        "zona": 1,
+        "resultado": "5",
+        "n": 2.5,
+        "n_edificios": 7,
+        "avg_area": True,
+        "zone_a": [],
+        "distribucion": {},
+    }
+    partly = {
+        "avg_area": 3,
+        "zone_a": {"id": 1, "densidad": 2},
+        "distribucion": [{"bucket": 0, "min": "0", "count": 4}],
+    }
     stored = table(spark, "stored_results", [("a", json.dumps(wrong), at(0)), ("b", json.dumps(partly), at(0))])
     assert_rows(
         stored_results.decode_results(stored).select("zona", "n", "avg_area", "zone_a", "distribucion"),

@@ -17,7 +17,11 @@ from zonemeter.sources.tables import santiago_zones
 HEADER = "latitude,longitude,area_in_meters,confidence"
 DELIVERY = {
     "a.csv.gz": [HEADER, "1,2,3,0.5", "", "\xa0", '" 4 ",5,n/a,"0,75",surplus', "6,7", HEADER, ",,,", "1,2,3,0.5"],
-    "b [ñ]+%41.csv.gz": ['shape,confidence,"longitude",latitude,area_in_meters', '"P(1, ""x"", 2)",0.9,2,1,3', '"P(1, 2,9'],
+    "b [ñ]+%41.csv.gz": [
+        'shape,confidence,"longitude",latitude,area_in_meters',
+        '"P(1, ""x"", 2)",0.9,2,1,3',
+        '"P(1, 2,9',
+    ],
     "c.csv.gz": ["latitude,longitude,area_in_meters", "1,2,3"],
     "d.csv.gz": ["1,2,3,0.5", HEADER, "1,2,3,0.5"],
 }
@@ -41,7 +45,9 @@ def test_gzip_files_bind_their_columns_by_name(spark, tmp_path):
 
 def test_a_table_of_lines_reads_like_its_files(spark):
     lines = [(name, text) for name, texts in DELIVERY.items() for text in texts]
-    delivery = parse_delivery(table(spark, "building_lines", [(number, *row) for number, row in enumerate(lines)][::-1]))
+    delivery = parse_delivery(
+        table(spark, "building_lines", [(number, *row) for number, row in enumerate(lines)][::-1])
+    )
     assert_rows(delivery.rows, DELIVERED)
     assert_rows(delivery.set_aside, SET_ASIDE)
 
@@ -103,7 +109,19 @@ def test_reading_an_absent_table_is_an_error(folder):
 
 def test_any_text_survives_a_written_log(spark, tmp_path):
     logs = LogFolder(spark, str(tmp_path / "logs {a,b} 100%"))
-    values = [" padded\t", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#hash", "ñ😀", '"', "null", "x" * 9000, None]
+    values = [
+        " padded\t",
+        'a,"b"',
+        "back\\slash\\",
+        "two\nlines",
+        "cr\r\nlf\r",
+        "#hash",
+        "ñ😀",
+        '"',
+        "null",
+        "x" * 9000,
+        None,
+    ]
     names = ["007", "a b:c=d%20[1]*.csv", "_año.csv"]
     lines = [(name, value, value, value, value) for name in names for value in values]
     lines.append((names[0], "timestamp", "evento", "key", "t_res"))
@@ -116,14 +134,22 @@ def test_any_text_survives_a_written_log(spark, tmp_path):
 def test_plain_logs_are_extended_and_superseded_but_never_changed(spark, folder):
     root = Path(folder.path)
     root.mkdir()
-    plain = {"a.csv": " evento , timestamp,t_res,key\nhit,,1,k\n", "b.csv": "timestamp,evento,key,t_res\n,hit,,\n", "c.csv": ""}
+    plain = {
+        "a.csv": " evento , timestamp,t_res,key\nhit,,1,k\n",
+        "b.csv": "timestamp,evento,key,t_res\n,hit,,\n",
+        "c.csv": "",
+    }
     for name, content in plain.items():
         (root / name).write_text(content)
     with folder.commit() as commit:
         append_to_log(commit, "a.csv", log_table(spark, [line(None, "miss")]))
     with folder.commit() as commit:
         replace_logs(commit, log_table(spark, [line(None, "error", file_name="b.csv")]))
-    expected = [("a.csv", None, "hit", "k", "1"), line(None, "miss", file_name="a.csv"), line(None, "error", file_name="b.csv")]
+    expected = [
+        ("a.csv", None, "hit", "k", "1"),
+        line(None, "miss", file_name="a.csv"),
+        line(None, "error", file_name="b.csv"),
+    ]
     assert_rows(folder.lines(), expected)
     assert_rows(folder.lines("b.csv"), expected[2:])
     assert_rows(folder.log_names(), [(name,) for name in plain])

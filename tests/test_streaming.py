@@ -50,7 +50,9 @@ def feed_in_thirds(feed, small_data_dir):
             shuffled = rows.take(random.Random(7).sample(range(len(rows)), len(rows)))
             tables[name] = shuffled.sort_by([(column, "ascending") for column in order]) if order else shuffled
         for third in range(3):
-            pieces = {name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in tables.items()}
+            pieces = {
+                name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in tables.items()
+            }
             feed(job, *static, replay=third == 2, **pieces)
 
     return deliver
@@ -83,7 +85,9 @@ def test_answers(feed_in_thirds, assert_ends_like, folder, scores):
 def test_serving(feed_in_thirds, assert_ends_like, folder, scores):
     feed_in_thirds(requests.serve, scores, zone_requests=["arrived_at", "request_id"])
     responses = folder.read("responses")
-    assert_ends_like(responses.select("request_id", "cache_key", "outcome", "computed_at", "n"), "stream_serve_requests")
+    assert_ends_like(
+        responses.select("request_id", "cache_key", "outcome", "computed_at", "n"), "stream_serve_requests"
+    )
     assert folder.lines().count() == responses.where("payload IS NOT NULL").count() == responses.count()
 
 

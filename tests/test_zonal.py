@@ -36,7 +36,12 @@ def test_a_shared_corner_belongs_to_both_zones(land):
 
 
 def test_missing_areas_count_as_buildings_but_not_in_the_mean(land):
-    expected = [("A", 0.0, 9.67, 29.0, 4), ("A", 0.7, 15.0, 30.0, 3), ("flat", 0.0, None, 0.0, 1), ("flat", 0.7, None, 0.0, 1)]
+    expected = [
+        ("A", 0.0, 9.67, 29.0, 4),
+        ("A", 0.7, 15.0, 30.0, 3),
+        ("flat", 0.0, None, 0.0, 1),
+        ("flat", 0.7, None, 0.0, 1),
+    ]
     empty = [(zone, threshold, 0.0, 0.0, 0) for zone in ("corner", "inverted") for threshold in (0.0, 0.7)]
     assert_rows(zonal.footprint_areas(*land, [0.7, 0.0, 0.7]), expected + empty)
 
@@ -47,7 +52,12 @@ def test_a_flat_zone_has_no_density_and_ties_share_a_rank(land):
 
 
 def test_histograms_keep_empty_buckets_only_for_zones_with_buildings(land):
-    expected = [("A", 5, [0, 0, 1, 1, 1], 2), ("corner", 5, [0] * 5, 1), ("flat", 5, [0, 0, 0, 0, 1], 0), ("inverted", 5, [], 0)]
+    expected = [
+        ("A", 5, [0, 0, 1, 1, 1], 2),
+        ("corner", 5, [0] * 5, 1),
+        ("flat", 5, [0, 0, 0, 0, 1], 0),
+        ("inverted", 5, [], 0),
+    ]
     assert_rows(zonal.histogram_set(*land, [5]), expected)
 
 
@@ -69,7 +79,14 @@ def test_quality_counts_treat_null_and_nan_alike(spark, land):
 
 def test_groups_follow_chains_of_overlaps_and_count_buildings_once(spark):
     boxes = zone_table(
-        spark, d=(0, 1, 0, 1), b=(1, 2, 1, 2), c=(2, 2, 0, 9), a=(0, 1, 0, 1), far=(7, 8, 7, 8), x=(1, 0, 0, 1), y=(1, 0, 0, 1)
+        spark,
+        d=(0, 1, 0, 1),
+        b=(1, 2, 1, 2),
+        c=(2, 2, 0, 9),
+        a=(0, 1, 0, 1),
+        far=(7, 8, 7, 8),
+        x=(1, 0, 0, 1),
+        y=(1, 0, 0, 1),
     )
     buildings = building_table(spark, [(1.0, 1.0, 1.0, 1.0), (2.0, 5.0, None, None)])
     alone = [(zone, zone, 1, 0) for zone in ("far", "x", "y")]
@@ -112,7 +129,9 @@ def test_quartering_equals_recursion_even_on_midpoints(spark, max_depth):
     expected = [
         (zone, piece, len(piece) - 1, n)
         for zone, box in boxes.items()
-        for piece, n in quartered([point for point in points if box[0] <= point[0] <= box[1]], *box, "r", 3, max_depth).items()
+        for piece, n in quartered(
+            [point for point in points if box[0] <= point[0] <= box[1]], *box, "r", 3, max_depth
+        ).items()
     ]
     buildings = building_table(spark, [(*point, None, None) for point in points])
     assert_rows(grids.split_crowded_zones(buildings, zone_table(spark, **boxes), 3, max_depth), expected)

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemeter import defaults
-from zonemeter.jobs import log_upkeep, reporting, result_store, zone_statistics, zone_store
+from zonemeter.jobs import log_upkeep, reporting, result_store, training, zone_statistics, zone_store
 from zonemeter.operators.answers import answer_requests
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.zones import zone_members
@@ -143,6 +143,34 @@ def latency_report(
     return reporting.latency_report(LogFolder(spark, logs).lines(), TableFolder(spark, output or logs), experiment)
 
 
+def type_zones(spark: SparkSession, buildings: str, output: str, zones: str | None = None) -> DataFrame:
+    """Sort zones into four types, and save the model."""
+    points = read_parquet(spark, buildings, "buildings")
+    return training.train_zone_types(points, _zones(spark, zones), TableFolder(spark, output))
+
+
+def train_hit_model(spark: SparkSession, lines: str, held_out_from: datetime, output: str) -> DataFrame:
+    """Learn the chance of a hit from a table of log lines, and show how the model does on the later ones."""
+    folder = TableFolder(spark, output)
+    training.train_hit_probability(read_parquet(spark, lines, "event_log"), held_out_from, folder)
+    return folder.read(training.EVALUATION)
+
+
+def train_latency_model(
+    spark: SparkSession, lines: str, buildings: str, held_out_from: datetime, output: str, zones: str | None = None
+) -> DataFrame:
+    """Learn the cost of a miss from a table of log lines, and show how the model does on the later ones."""
+    folder = TableFolder(spark, output)
+    tables = read_parquet(spark, lines, "event_log"), read_parquet(spark, buildings, "buildings"), _zones(spark, zones)
+    training.train_miss_latency(*tables, held_out_from, folder)
+    return folder.read(training.EVALUATION)
+
+
+def forecast(spark: SparkSession, requests: str, day: datetime, output: str) -> DataFrame:
+    """Forecast a day's hourly requests from the six days before it."""
+    return training.forecast_volume(read_parquet(spark, requests, "zone_requests"), day, TableFolder(spark, output))
+
+
 def stream_answers(
     spark: SparkSession, source: str, buildings: str, output: str, zones: str | None = None, interval: str | None = None
 ) -> None:

@@ -1,10 +1,13 @@
 """Flat-earth geometry on points (``POSITION``) and boxes (``BOUNDS``), in degrees."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonemeter.functions.reuse import built_once
+
 KM_PER_DEGREE = 111.32
 METRES_PER_DEGREE = 111_320.0
 
@@ -48,24 +51,24 @@ class Span:
     low: Column
     high: Column
 
-    @property
+    @cached_property
     def length(self) -> Column:
         return self.high - self.low
 
-    @property
+    @cached_property
     def middle(self) -> Column:
         return (self.low + self.high) / 2
 
-    @property
+    @cached_property
     def is_proper(self) -> Column:
         """Whether the interval holds at least one value."""
         return (self.low <= self.high) & ~F.isnan(self.high)
 
-    @property
+    @cached_property
     def least_magnitude(self) -> Column:
         return F.greatest(self.low, -self.high, F.lit(0.0))
 
-    @property
+    @cached_property
     def greatest_magnitude(self) -> Column:
         return F.greatest(self.high, -self.low)
 
@@ -88,6 +91,7 @@ class Box:
     lon: Span
 
     @classmethod
+    @built_once
     def of(cls, prefix: str = "") -> "Box":
         """The box held in a row's ``BOUNDS`` columns."""
         lat_min, lat_max, lon_min, lon_max = (F.col(prefix + name) for name in BOUNDS)
@@ -102,26 +106,23 @@ class Box:
         edges = (self.lat.low, self.lat.high, self.lon.low, self.lon.high)
         return [edge.alias(prefix + name) for edge, name in zip(edges, BOUNDS)]
 
-    @property
+    @cached_property
     def is_proper(self) -> Column:
         """False for inverted boxes, which hold nothing; true for flat ones."""
         return self.lat.is_proper & self.lon.is_proper
 
-    @property
+    @cached_property
     def height_km(self) -> Column:
         return F.abs(self.lat.length) * KM_PER_DEGREE
 
-    @property
+    @cached_property
     def width_km(self) -> Column:
         return F.abs(self.lon.length * KM_PER_DEGREE * cos_degrees(self.lat.middle))
 
-    @property
+    @cached_property
     def area_km2(self) -> Column:
         return F.abs(self.lat.length * self.lon.length * KM_PER_DEGREE**2 * cos_degrees(self.lat.middle))
 
-    def holds(self, latitude: Column, longitude: Column) -> Column:
-        return latitude.between(self.lat.low, self.lat.high) & longitude.between(self.lon.low, self.lon.high)
-
     def common(self, other: "Box") -> "Box":
         """The part that two proper boxes share; it is inverted if they do not meet."""
         return Box(self.lat.common(other.lat), self.lon.common(other.lon))

@@ -30,8 +30,8 @@ def complete_object(document: Column, text: Column, fields: Mapping[str, str]) -
 
 
 def as_string(value: Column) -> Column:
-    """A JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string; null for any other type. Every type casts to text, but only a string casts to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_whole_number(value: Column) -> Column:

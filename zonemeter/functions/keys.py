@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonemeter.functions.reuse import built_once
 from zonemeter.functions.text import shortest_decimal
 
+PARAMETERS = ("query_type", "zone_a", "zone_b", "confidence_min", "bins")
+
 # The first segment of the cache key of each query type.
 KEY_PREFIXES = {
     "q1": "count",
@@ -25,13 +28,13 @@ _KEY_ENDINGS = {
 }
 
 
-def cache_key(
-    query_type: Column, zone_a: Column, zone_b: Column, confidence_min: Column, bins: Column
-) -> Column:
-    """The key under which a request's result is stored. Parameters that the query ignores are left out.
+@built_once
+def cache_key() -> Column:
+    """The key under which a request's result is stored. ``PARAMETERS`` that the query ignores are left out.
 
     Unknown query types, and comparisons without a second zone, use the query type as their prefix.
     """
+    query_type, zone_a, zone_b, confidence_min, bins = map(F.col, PARAMETERS)
     threshold = F.concat(F.lit("conf="), shortest_decimal(confidence_min))
     is_pair = (query_type == "q4") & zone_b.isNotNull()
     prefix = F.when(is_pair, KEY_PREFIXES["q4"])
@@ -41,8 +44,10 @@ def cache_key(
     return F.concat_ws(":", prefix.otherwise(query_type), zone_a, F.when(is_pair, zone_b), parameter)
 
 
-def key_query_type(key: Column) -> Column:
-    """``q1`` to ``q5`` for a well-formed key, else null."""
+@built_once
+def key_query_type() -> Column:
+    """``q1`` to ``q5`` for a well-formed ``cache_key``, else null."""
+    key = F.col("cache_key")
     forms = [
         F.when(key.startswith(prefix) & key.rlike(rf"\A{prefix}{_KEY_ENDINGS[name]}\z"), name)
         for name, prefix in KEY_PREFIXES.items()

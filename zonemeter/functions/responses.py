@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonemeter.functions.histogram import labelled_buckets
+from zonemeter.functions.reuse import built_once
 
 # What a client is told for each reason that a request can fail.
 ERROR_MESSAGES = {
@@ -36,6 +37,7 @@ def nested_fields() -> dict[str, Column]:
     }
 
 
+@built_once
 def response_payload() -> Column:
     """An answer as JSON. Empty area and histogram responses do not echo their parameter."""
     query_type, n = F.col("query_type"), F.col("n")

@@ -74,7 +74,9 @@ def refresh(
     return refreshed
 
 
-def invalidate(delivered: DataFrame, zones: DataFrame, store: TableFolder, stored: DataFrame | None = None) -> DataFrame:
+def invalidate(
+    delivered: DataFrame, zones: DataFrame, store: TableFolder, stored: DataFrame | None = None
+) -> DataFrame:
     """Remove exactly the results that newly delivered buildings change, and return their keys."""
     stored = stored_or(store, stored)
     affected = materialize(affected_results(stored, delivered, zones))

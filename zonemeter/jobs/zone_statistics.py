@@ -19,7 +19,8 @@ APPLIED_FILES = "applied_files"
 
 
 def _totals(buildings: DataFrame, zones: DataFrame, confidence_min: float) -> DataFrame:
-    return zone_members(buildings.where(is_confident(confidence_min)), zones).groupBy("zone_id").agg(*footprint_totals())
+    members = zone_members(buildings.where(is_confident(confidence_min)), zones)
+    return members.groupBy("zone_id").agg(*footprint_totals())
 
 
 def start(
@@ -56,7 +57,8 @@ def merge_delivery(
     changed = (
         output.read(STATISTICS)
         .join(added, "zone_id")
-        .withColumns({"n_added": F.col("n_added") + F.col("n"), "total_area": F.col("total_area") + F.col("added_area")})
+        .withColumn("n_added", F.col("n_added") + F.col("n"))
+        .withColumn("total_area", F.col("total_area") + F.col("added_area"))
         .drop("n", "added_area")
     )
     with output.commit() as commit:

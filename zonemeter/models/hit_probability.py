@@ -40,7 +40,8 @@ def examples(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> Dat
         F.when(has_outcome(HIT, MISS), has_outcome(HIT)).alias("is_hit"),
     )
     age_class = F.floor(_AGE_CLASSES * (F.col("at") - F.col("write_at")) / F.col("lifetime")).cast("string")
-    entry_age = F.when(~F.col("has_key"), "unknown").when(F.col("id") == F.col("write_id"), "absent").otherwise(age_class)
+    would_miss = F.col("id") == F.col("write_id")
+    entry_age = F.when(~F.col("has_key"), "unknown").when(would_miss, "absent").otherwise(age_class)
     return (
         with_covering_write(history, ENTRY, [micros(ttl_seconds)])
         .where(F.col("is_hit").isNotNull())

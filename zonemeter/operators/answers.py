@@ -8,6 +8,7 @@ from zonemeter.functions.histogram import bucket_counts, bucket_limit
 from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES
 from zonemeter.functions.numeric import ratio, rounded
 from zonemeter.functions.responses import nested_fields, response_payload
+from zonemeter.functions.reuse import built_once
 from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.plans.joins import lookup
@@ -29,10 +30,12 @@ def _probes(questions: DataFrame) -> DataFrame:
     )
 
 
-def _figures(totals: Column, reaching: Column) -> dict[str, Column]:
-    """A question's answer from the totals at its ``_probes``, and from the counts among them."""
+@built_once
+def _figures() -> dict[str, Column]:
+    """A question's answer from the ``totals`` at its ``_probes``, whose counts are also in ``reaching``."""
     is_area, is_density, is_pair, is_histogram = (F.col("query_type") == name for name in ("q2", "q3", "q4", "q5"))
-    bins, first = F.col("bins"), F.get(totals, 0)
+    bins, totals, reaching = map(F.col, ("bins", "totals", "reaching"))
+    first = F.get(totals, 0)
     density_a, density_b = (ratio(side["n"], side["area_km2"]) for side in (first, F.get(totals, 1)))
     return {
         "n": F.when(is_histogram, reaching[0] - reaching[bins]).otherwise(reaching[0]),
@@ -57,7 +60,7 @@ def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
         .groupBy(*questions.columns)
         .agg(F.sort_array(F.collect_list(F.struct("place", *TOTALS, "area_km2"))).alias("totals"))
         .withColumn("reaching", F.col("totals.n"))
-        .withColumns(_figures(F.col("totals"), F.col("reaching")))
+        .withColumns(_figures())
         .drop("totals", "reaching")
     )
 

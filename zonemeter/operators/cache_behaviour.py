@@ -39,7 +39,8 @@ def with_latest_earlier(events: DataFrame, name: str, value: Column) -> DataFram
 
 def _entering_and_leaving(rows: DataFrame, enters: Column, leaves: Column) -> DataFrame:
     """Two rows for each: a ``change`` of 1 at the ``moment`` it enters, and of -1 when it leaves."""
-    marks = [F.struct(time.alias("moment"), F.lit(change).alias("change")) for time, change in ((enters, 1), (leaves, -1))]
+    moments = {1: enters, -1: leaves}
+    marks = [F.struct(moment.alias("moment"), F.lit(change).alias("change")) for change, moment in moments.items()]
     return rows.select("*", F.inline(F.array(*marks)))
 
 
@@ -52,7 +53,10 @@ def miss_audit(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> D
     events = timed(answered(keyed(lines))).select(*ENTRY, *EVENT_ORDER, "outcome")
     age = F.col("at") - F.col("written_at")
     ages = (age.isNull(), age < micros(ttl_seconds), age >= micros(ttl_seconds))
-    classes = {MISS: ("cold_misses", "early_misses", "expired_misses"), HIT: ("orphan_hits", "fresh_hits", "stale_hits")}
+    classes = {
+        MISS: ("cold_misses", "early_misses", "expired_misses"),
+        HIT: ("orphan_hits", "fresh_hits", "stale_hits"),
+    }
     counts = [
         F.count_if(has_outcome(outcome) & has_age).alias(name)
         for outcome, names in classes.items()

@@ -100,8 +100,8 @@ def outcome_totals(lines: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
 
     This is a single aggregate, so the lines may be a stream.
     """
-    totals = with_outcome_and_latency(lines).groupBy("file_name", *also_by).agg(*hit_and_miss_counts(), *mean_latencies())
-    return of_experiments(totals).select(
+    by_file = with_outcome_and_latency(lines).groupBy("file_name", *also_by)
+    return of_experiments(by_file.agg(*hit_and_miss_counts(), *mean_latencies())).select(
         "experiment", *also_by, "hits", "misses", hit_rate().alias("hit_rate"), "avg_hit_time", "avg_miss_time"
     )
 

@@ -124,16 +124,16 @@ def policy_effect(summary: DataFrame, baseline: str = "lru", other: str = "lfu")
 
 def rank_experiments(summary: DataFrame, places: int = 5) -> DataFrame:
     """The ``best`` and the ``worst`` experiments by hit rate. In both lists a tie goes to the earlier file."""
-
-    def leaders(ranking: str, badness: Column) -> DataFrame:
-        entry = F.struct(badness.alias("badness"), log_name(F.col("experiment")), "experiment", "hit_rate", "avg_hit_time")
-        shortlist = summary.select(entry.alias("entry")).orderBy("entry").limit(places)
-        return shortlist.select(F.posexplode(F.sort_array(F.collect_list("entry"))).alias("index", "entry")).select(
-            F.lit(ranking).alias("ranking"),
-            (F.col("index") + 1).alias("place"),
-            "entry.experiment",
-            "entry.hit_rate",
-            "entry.avg_hit_time",
+    shown = F.struct("experiment", "hit_rate", "avg_hit_time").alias("shown")
+
+    def leaders(ranking: str, order: Column) -> DataFrame:
+        entry = F.struct(order, log_name(F.col("experiment")), shown)
+        return (
+            summary.select(entry.alias("entry"))
+            .orderBy("entry")
+            .limit(places)
+            .select(F.posexplode(F.sort_array(F.collect_list("entry"))).alias("index", "entry"))
+            .select(F.lit(ranking).alias("ranking"), (F.col("index") + 1).alias("place"), "entry.shown.*")
         )
 
     return leaders("best", -F.col("hit_rate")).union(leaders("worst", F.col("hit_rate")))

@@ -1,14 +1,14 @@
 """Requests as clients send them: their defaults, their validity and the distinct questions they ask."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter import defaults
-from zonemeter.functions.keys import QUERY_TYPES, cache_key
+from zonemeter.functions.keys import PARAMETERS, QUERY_TYPES, cache_key
+from zonemeter.functions.reuse import built_once
 from zonemeter.plans.joins import lookup
 
 OK = "ok"
-PARAMETERS = ("query_type", "zone_a", "zone_b", "confidence_min", "bins")
 
 
 def with_cache_key(requests: DataFrame) -> DataFrame:
@@ -19,17 +19,13 @@ def with_cache_key(requests: DataFrame) -> DataFrame:
             "bins": F.coalesce("bins", F.lit(defaults.BINS)),
         }
     )
-    return filled.withColumn("cache_key", cache_key(*map(F.col, PARAMETERS)))
+    return filled.withColumn("cache_key", cache_key())
 
 
-def with_status(requests: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``status``: ``ok``, or the first reason why a request fails. Text must match exactly."""
-    checked = requests
-    for side in ("zone_a", "zone_b"):
-        known = zones.select(F.col("zone_id").alias(side), F.lit(True).alias(f"{side}_known"))
-        checked = lookup(checked, known, [side], "left")
+@built_once
+def _status() -> Column:
     query_type = F.col("query_type")
-    status = (
+    return (
         F.when(F.col("zone_a_known").isNull(), "bad_zone")
         .when(~query_type.isin(*QUERY_TYPES), "bad_query")
         .when((query_type == "q4") & F.col("zone_b").isNull(), "missing_zone_b")
@@ -37,7 +33,14 @@ def with_status(requests: DataFrame, zones: DataFrame) -> DataFrame:
         .when((query_type == "q5") & (F.col("bins") < 1), "bad_bins")
         .otherwise(OK)
     )
-    return checked.select(*requests.columns, status.alias("status"))
+
+
+def with_status(requests: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``status``: ``ok``, or the first reason why a request fails. Text must match exactly."""
+    checked = requests
+    for side in ("zone_a", "zone_b"):
+        checked = lookup(checked, zones.selectExpr(f"zone_id AS {side}", f"true AS {side}_known"), [side], "left")
+    return checked.select(*requests.columns, _status().alias("status"))
 
 
 def valid_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:

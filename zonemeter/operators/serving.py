@@ -1,16 +1,16 @@
 """Using the result store: which requests it serves, and which of its results must be computed anew."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter import defaults
+from zonemeter.functions.keys import PARAMETERS
 from zonemeter.functions.responses import error_payload, response_payload
 from zonemeter.functions.times import epoch_micros, iso_text, micros, timestamp_at
 from zonemeter.operators.answers import answer_questions
-from zonemeter.operators.requests import OK, PARAMETERS, distinct_questions, valid_requests, with_cache_key, with_status
+from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.stored_results import is_live
 from zonemeter.plans.joins import lookup
@@ -70,14 +70,16 @@ def serve_requests(
         )
     )
     is_settled = F.col("outcome").isNotNull()
-    parts = [checked.where(is_settled), _serve_cold(checked.where(~is_settled), scores, lifetime)]
-    return reduce(DataFrame.union, (part.select("request_id", "served_at", "outcome", *STORE_COLUMNS) for part in parts))
+    columns = ["request_id", "served_at", "outcome", *STORE_COLUMNS]
+    cold = _serve_cold(checked.where(~is_settled), scores, lifetime)
+    return checked.where(is_settled).select(columns).union(cold.select(columns))
 
 
 def computed_results(served: DataFrame) -> DataFrame:
     """What serving leaves in the store: the last miss of each key. Error bodies are never stored."""
     misses = served.where(F.col("outcome") == "miss")
-    return misses.groupBy("cache_key", "payload", "n").agg(F.max("computed_at").alias("computed_at")).select(*STORE_COLUMNS)
+    latest = misses.groupBy("cache_key", "payload", "n").agg(F.max("computed_at").alias("computed_at"))
+    return latest.select(*STORE_COLUMNS)
 
 
 def outcome_lines(served: DataFrame) -> DataFrame:

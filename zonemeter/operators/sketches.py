@@ -81,12 +81,9 @@ def hot_keys(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
 def confidence_summaries(buildings: DataFrame, zones: DataFrame, points: int = 100) -> DataFrame:
     """For every zone, ``n_scored`` and as many ``points`` that each stand for an equal share of its scores."""
     confidence = nan_to_null(F.col("confidence"))
-    midpoints = [(place + 0.5) / points for place in range(points)]
-    summaries = (
-        zone_members(buildings, zones)
-        .groupBy("zone_id")
-        .agg(F.count(confidence).alias("n"), _approximate_quantiles(confidence, midpoints, 0.2 / points).alias("points"))
-    )
+    quantiles = _approximate_quantiles(confidence, [(place + 0.5) / points for place in range(points)], 0.2 / points)
+    by_zone = zone_members(buildings, zones).groupBy("zone_id")
+    summaries = by_zone.agg(F.count(confidence).alias("n"), quantiles.alias("points"))
     return zones.join(summaries, "zone_id", "left").select("zone_id", or_zero("n").alias("n_scored"), "points")
 
 

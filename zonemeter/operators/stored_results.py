@@ -33,7 +33,7 @@ def is_live(as_of: datetime, ttl_seconds: float = defaults.TTL_SECONDS) -> Colum
 
 def with_key_parts(rows: DataFrame) -> DataFrame:
     """Add the ``query_type``, zones and threshold in ``cache_key``; all null unless it is well-formed."""
-    typed = computed_once(rows, query_type=key_query_type(F.col("cache_key")))
+    typed = computed_once(rows, query_type=key_query_type())
     return typed.withColumns(key_parameters(F.col("cache_key"), F.col("query_type")))
 
 
@@ -65,7 +65,7 @@ def decode_results(stored: DataFrame) -> DataFrame:
     status = (
         F.when(response.isNull(), "unreadable")
         .when(is_error, "error")
-        .when(as_string(response["consulta"]) == key_query_type(F.col("cache_key")), "ok")
+        .when(as_string(response["consulta"]) == key_query_type(), "ok")
         .otherwise("misfiled")
     )
     return (
@@ -151,7 +151,7 @@ def expiry_report(stored: DataFrame, as_of: datetime, ttl_seconds: float = defau
     """Entries and UTF-8 bytes, live and expired, for each query type; malformed keys count as ``other``."""
     live = is_live(as_of, ttl_seconds)
     size = F.octet_length("cache_key") + F.octet_length("payload")
-    return stored.groupBy(F.coalesce(key_query_type(F.col("cache_key")), F.lit("other")).alias("query_type")).agg(
+    return stored.groupBy(F.coalesce(key_query_type(), F.lit("other")).alias("query_type")).agg(
         F.count_if(live).alias("n_live"),
         F.count_if(~live).alias("n_expired"),
         F.sum(F.when(live, size).otherwise(0)).alias("live_bytes"),

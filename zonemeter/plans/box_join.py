@@ -1,8 +1,8 @@
 """Point-in-box and box-on-box joins as equi-joins on a grid with several cell sizes.
 
-Each box is filed in the finest grid on which it spans at most four cells per side, so a city block and
-a province both cost a handful of index rows. A point looks up its one cell on each grid that is in use,
-and the exact test runs only on the boxes filed there.
+Each box is filed in the finest grid on which it spans about four cells per side at most, so a city block
+and a province both cost a handful of index rows. A point looks up its one cell on each grid that is in
+use, and the exact test runs only on the boxes filed there.
 """
 
 from collections.abc import Sequence
@@ -12,77 +12,72 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonemeter.functions.geo import BOUNDS, Box
-from zonemeter.functions.numeric import clamp
 from zonemeter.plans.joins import BROADCAST_BYTES, row_bytes
 
-# Cells are about 110 m across on level 0, eight times as wide on each next level, and span a hemisphere on the last.
+# Cells are about 110 m across on level 0 and eight times as wide on each next one, up to a hemisphere.
 _FINEST_PER_DEGREE = 1024
 _BITS_PER_LEVEL = 3
-_COARSEST_LEVEL = 6
+_LEVELS = 7
 _CELLS_PER_SIDE = 4
 # Coordinates beyond this many degrees share the outermost cells, so dirty values cannot overflow an id.
-_EXTENT = 512.0
-_AXIS_CELLS = 1 << 21
+_EXTENT = 512
+_AXIS_CELLS = 2 * _EXTENT * _FINEST_PER_DEGREE + 1
 
+_OVERSIZE = f"greatest(lat_max - lat_min, lon_max - lon_min) * {_FINEST_PER_DEGREE // _CELLS_PER_SIDE}"
+_LEVEL = f"int(ceil(least(log2(greatest({_OVERSIZE}, 1)) / {_BITS_PER_LEVEL}, {_LEVELS - 1})))"
 
-def _finest_cell(degrees: str) -> Column:
-    return F.floor(clamp(F.col(degrees), -_EXTENT, _EXTENT) * _FINEST_PER_DEGREE)
 
+def _strip(degrees: str) -> str:
+    """SQL for the grid row or column of a coordinate at ``_level``."""
+    finest = f"floor(greatest(least({degrees}, {_EXTENT}), -{_EXTENT}) * {_FINEST_PER_DEGREE})"
+    return f"shiftright({finest}, _level * {_BITS_PER_LEVEL})"
 
-def _on_level(finest_cell: Column | str) -> Column:
-    return F.call_function("shiftright", finest_cell, F.expr(f"_level * {_BITS_PER_LEVEL}"))
 
-
-def _cell_id(row: Column, column: Column) -> Column:
-    return (row * _AXIS_CELLS + column) * (_COARSEST_LEVEL + 1) + F.col("_level")
+def _touched(axis: str) -> Column:
+    """The grid rows (``lat``) or columns (``lon``) that a box touches at ``_level``."""
+    return F.expr(f"sequence({_strip(axis + '_min')}, {_strip(axis + '_max')})")
 
 
-def _with_level(boxes: DataFrame) -> DataFrame:
-    """The boxes that can hold a point, each with the ``_level`` of its grid and the finest cells of its edges."""
-    box = Box.of()
-    excess = F.greatest(box.lat.length, box.lon.length) * (_FINEST_PER_DEGREE / _CELLS_PER_SIDE)
-    levels_up = F.log(2.0**_BITS_PER_LEVEL, F.greatest(excess, F.lit(1.0)))
-    level = F.ceil(clamp(levels_up, 0, _COARSEST_LEVEL)).cast("int")
-    return boxes.where(box.is_proper).withColumns({"_level": level, **{f"_{edge}": _finest_cell(edge) for edge in BOUNDS}})
+def _cell(row: str, column: str) -> Column:
+    return F.expr(f"({row} * {_AXIS_CELLS} + {column}) * {_LEVELS} + _level")
 
 
-def _touched(axis: str) -> Column:
-    """The grid rows (``lat``) or columns (``lon``) that a box touches at its ``_level``."""
-    return F.sequence(_on_level(f"_{axis}_min"), _on_level(f"_{axis}_max"))
+def _with_level(boxes: DataFrame) -> DataFrame:
+    """The boxes that can hold a point, each with the ``_level`` of its grid."""
+    return boxes.where(Box.of().is_proper).withColumn("_level", F.expr(_LEVEL))
 
 
 def _filed_by_cell(boxes: DataFrame) -> DataFrame:
     return (
         boxes.withColumn("_row", F.explode(_touched("lat")))
         .withColumn("_column", F.explode(_touched("lon")))
-        .withColumn("_cell", _cell_id(F.col("_row"), F.col("_column")))
+        .select(*boxes.columns, _cell("_row", "_column").alias("_cell"))
     )
 
 
-def _measure_grids(boxes: DataFrame, entry_bytes: Column) -> list[Row]:
+def _measure_grids(boxes: DataFrame) -> list[Row]:
     """The index size and the envelope of each grid in use: at most one row per level."""
     return (
-        boxes.groupBy(F.col("_level").alias("level"))
+        boxes.groupBy("_level")
         .agg(
-            F.sum(entry_bytes * F.size(_touched("lat")) * F.size(_touched("lon"))).alias("index_bytes"),
-            F.array(F.min("lat_min"), F.max("lat_max"), F.min("lon_min"), F.max("lon_max")).alias("envelope"),
+            F.sum(row_bytes(boxes) * F.size(_touched("lat")) * F.size(_touched("lon"))).alias("index_bytes"),
+            F.expr("array(min(lat_min), max(lat_max), min(lon_min), max(lon_max)) AS envelope"),
         )
         .collect()
     )
 
 
-def _probe(points: DataFrame, index: DataFrame, grids: Sequence[Row], strategy: str) -> DataFrame:
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+def _probe(points: DataFrame, boxes: DataFrame, grids: Sequence[Row], strategy: str) -> DataFrame:
     souths, norths, wests, easts = zip(*(grid.envelope for grid in grids), strict=True)
-    levels = F.lit(sorted(grid.level for grid in grids))
+    levels = ", ".join(sorted(str(grid["_level"]) for grid in grids))
     # Literal bounds reach the Parquet scan; the bounds in a join condition do not.
     return (
-        points.where(latitude.between(min(souths), max(norths)) & longitude.between(min(wests), max(easts)))
-        .withColumns({"_row": _finest_cell("latitude"), "_column": _finest_cell("longitude")})
-        .withColumn("_level", F.explode(levels))
-        .select(*points.columns, _cell_id(_on_level("_row"), _on_level("_column")).alias("_cell"))
-        .join(index.where(F.array_contains(levels, F.col("_level"))).hint(strategy), "_cell")
-        .where(Box.of().holds(latitude, longitude))
+        points.where(F.col("latitude").between(min(souths), max(norths)))
+        .where(F.col("longitude").between(min(wests), max(easts)))
+        .withColumn("_level", F.expr(f"explode(array({levels}))"))
+        .withColumn("_cell", _cell(_strip("latitude"), _strip("longitude")))
+        .join(_filed_by_cell(boxes.where(f"_level IN ({levels})")).hint(strategy), "_cell")
+        .where("latitude >= lat_min AND latitude <= lat_max AND longitude >= lon_min AND longitude <= lon_max")
         .drop("_cell", "_level")
     )
 
@@ -97,13 +92,13 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, broadcast_bytes: int =
     levelled = _with_level(boxes)
     by_strategy: dict[str, list[Row]] = {}
     total_bytes = 0
-    for grid in sorted(_measure_grids(levelled, row_bytes(boxes)), key=lambda grid: grid.index_bytes):
+    for grid in sorted(_measure_grids(levelled), key=lambda grid: grid.index_bytes):
         total_bytes += grid.index_bytes
         by_strategy.setdefault("broadcast" if total_bytes <= broadcast_bytes else "merge", []).append(grid)
     if not by_strategy:
-        return points.limit(0).unionByName(boxes.limit(0), allowMissingColumns=True)
-    index = _filed_by_cell(levelled).select(*boxes.columns, "_level", "_cell")
-    matches = [_probe(points, index, grids, strategy) for strategy, grids in by_strategy.items()]
+        no_box = {field.name: F.lit(None).cast(field.dataType) for field in boxes.schema}
+        return points.where(F.lit(False)).withColumns(no_box)
+    matches = [_probe(points, levelled, grids, strategy) for strategy, grids in by_strategy.items()]
     return reduce(DataFrame.unionByName, matches)
 
 
@@ -113,22 +108,20 @@ def meeting_boxes(boxes: DataFrame, box_id: str) -> DataFrame:
     A box looks for partners on its own grid and on the coarser ones. A pair may meet in several cells;
     it is reported only in the cell that holds the south-west corner of the common part.
     """
-    levelled = _with_level(boxes.select(F.col(box_id).alias("_id"), *BOUNDS))
-    levels = F.lit(sorted(row[0] for row in levelled.select("_level").distinct().collect())).cast("array<int>")
-    filed = _filed_by_cell(levelled).select(
-        "_cell", *(F.col(name).alias(f"other_{name}") for name in ("_id", "_lat_min", "_lon_min", *BOUNDS))
-    )
+    levelled = _with_level(boxes.select(F.col(box_id).alias("id"), *BOUNDS))
+    levels = sorted(level for (level,) in levelled.select("_level").distinct().collect())
+    filed = _filed_by_cell(levelled).selectExpr("_cell", *(f"{name} AS other_{name}" for name in ("id", *BOUNDS)))
     seekers = _filed_by_cell(
         levelled.withColumnRenamed("_level", "_own_level")
-        .withColumn("_level", F.explode(levels))
-        .where(F.col("_level") >= F.col("_own_level"))
+        .withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
+        .where("_level >= _own_level")
     )
     common = Box.of().common(Box.of("other_"))
-    corner = (_on_level(F.greatest(edge, f"other_{edge}")) for edge in ("_lat_min", "_lon_min"))
-    ids = (F.col("_id"), F.col("other__id"))
+    corner_cell = _cell(_strip("greatest(lat_min, other_lat_min)"), _strip("greatest(lon_min, other_lon_min)"))
     return (
         seekers.join(filed.hint("merge"), "_cell")
-        .where((F.col("_level") > F.col("_own_level")) | (ids[0] < ids[1]))
-        .where(common.is_proper & (F.col("_cell") == _cell_id(*corner)))
-        .select(F.least(*ids).alias("first"), F.greatest(*ids).alias("second"), *common.columns())
+        .where("id < other_id OR (id > other_id AND _level > _own_level)")
+        .where(common.is_proper & (F.col("_cell") == corner_cell))
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"), *common.columns())
+        .toDF("first", "second", *BOUNDS)
     )

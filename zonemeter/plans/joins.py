@@ -15,11 +15,9 @@ _ROW_OVERHEAD = 32
 def row_bytes(frame: DataFrame) -> Column:
     """About how much memory each row of a table takes in a broadcast."""
     fields = frame.schema.fields
-    size = F.lit(_ROW_OVERHEAD + 8 * len(fields)).cast("long")
-    for field in fields:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+    varying = [field.name for field in fields if not isinstance(field.dataType, _FIXED_WIDTH)]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD + 8 * len(fields)}L", *lengths]))
 
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -13,30 +13,27 @@ from pyspark.sql import functions as F
 from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
 from zonemeter.plans.lineage import materialize
 
-BRACKET_ROWS = 100_000
+# The most rows that a bracket may hold for its values to be sorted.
+BRACKET_ROWS = 500_000
 
-_BANDS_PER_DOUBLING = 4
+_BANDS_PER_DOUBLING = 8
 _LOWEST_EXPONENT = -1075
 _SUBDIVISIONS = 1024
 
 
 def _band(value: Column) -> Column:
-    """A logarithmic band that never falls as the value rises; all doubles fit in under 20,000 bands."""
+    """A logarithmic band that never falls as the value rises; all doubles fit in under 40,000 bands."""
     magnitude = F.rint((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _BANDS_PER_DOUBLING)
     return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
 
 
-def _position(probability: float) -> Column:
-    return probability * (F.col("n") - 1)
+def _position(probability: float) -> str:
+    return f"{probability}D * (n - 1)"
 
 
-def _holds_rank(rank: Column) -> Column:
-    return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_size"))
-
-
-def _holds_wanted_rank(quantiles: Mapping[str, float]) -> Column:
-    ranks = [side(_position(probability)) for probability in quantiles.values() for side in (F.floor, F.ceil)]
-    return F.greatest(*(_holds_rank(rank) for rank in ranks))
+def _holds_ranks(probability: float) -> list[str]:
+    """SQL for whether a bracket holds the rank below, and the rank above, the position of a quantile."""
+    return [f"{side}({_position(probability)}) BETWEEN _before AND _before + _size - 1" for side in ("floor", "ceil")]
 
 
 def _bracket_figures() -> list[Column]:
@@ -75,9 +72,8 @@ def _subdivide(values: DataFrame, brackets: DataFrame, keys: Sequence[str], is_c
 
 
 def _interpolated(probability: float) -> Column:
-    position = _position(probability)
-    lower, upper = (F.max(F.when(_holds_rank(side(position)), F.col("_low"))) for side in (F.floor, F.ceil))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (position - F.floor(position)))
+    lower, upper = (f"max(if({holds}, _low, NULL))" for holds in _holds_ranks(probability))
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({_position(probability)} % 1))")
 
 
 def exact_quantiles(
@@ -100,7 +96,7 @@ def exact_quantiles(
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
         _band(F.col(value)).alias("_band"),
     )
-    is_wanted = _holds_wanted_rank(quantiles)
+    is_wanted = " OR ".join(holds for probability in quantiles.values() for holds in _holds_ranks(probability))
     is_crowded = (F.col("_rows") > bracket_rows) & (F.col("_low") < F.col("_high"))
     brackets = _coarse_brackets(values, keys).where(is_wanted)
     any_crowded = True

@@ -65,7 +65,8 @@ def format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LRU experiments under Zipf traffic, from the least memory to the most."""
-    return reports.order_by_memory(reports.select_experiments(_rates(spark, data_dir), distribution="zipf", policy="lru"))
+    chosen = reports.select_experiments(_rates(spark, data_dir), distribution="zipf", policy="lru")
+    return reports.order_by_memory(chosen)
 
 
 def hit_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +156,8 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct keys, merged from a stored sketch of each experiment."""
-    stored = TableFolder.scratch(spark, "sketches").publish("key_sketches", sketches.key_sketches(_lines(spark, data_dir)))
-    return sketches.distinct_key_estimates(stored)
+    summaries = sketches.key_sketches(_lines(spark, data_dir))
+    return sketches.distinct_key_estimates(TableFolder.scratch(spark, "sketches").publish("key_sketches", summaries))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def approx_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_requests_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of serving each request through the result store, with the buildings that a miss counted."""
-    store = TableFolder.scratch(spark, "store")
-    served = result_store.serve(_requests(spark, data_dir), _scores(spark, data_dir), store, stored=_stored(spark, data_dir))
+    store, stored = TableFolder.scratch(spark, "store"), _stored(spark, data_dir)
+    served = result_store.serve(_requests(spark, data_dir), _scores(spark, data_dir), store, stored=stored)
     counted = F.when(F.col("outcome") == "miss", F.col("n"))
     return served.select("request_id", "cache_key", "outcome", "computed_at", counted.alias("n"))
 

@@ -63,7 +63,9 @@ def _first_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _bind(lines: DataFrame, first_lines: DataFrame, columns: Sequence[str], strip_names: bool) -> BoundFiles:
-    names = F.transform(_raw_fields(F.col("header")), lambda name: strip(_unquoted(name)) if strip_names else _unquoted(name))
+    names = F.transform(_raw_fields(F.col("header")), _unquoted)
+    if strip_names:
+        names = F.transform(names, strip)
     headers = materialize(
         first_lines.select(
             "path",

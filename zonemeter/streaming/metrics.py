@@ -53,23 +53,23 @@ def find_unreported(requests: DataFrame, messages: DataFrame, sink: Sink, wait_s
     hold back the last requests until its watermark moves.
     """
     wait = micros(wait_seconds)
-    asked = with_cache_key(requests).select("request_id", "cache_key", F.unix_micros("arrived_at").alias("at"))
-    seen = metrics.accepted(metrics.flatten_messages(messages)).select("cache_key", F.unix_micros("received_at").alias("at"))
+    asked = with_cache_key(requests).select("request_id", "cache_key", "arrived_at")
+    accepted = metrics.accepted(metrics.flatten_messages(messages))
+    seen = accepted.select("cache_key", F.unix_micros("received_at").alias("at"))
 
     def match_batch(commit: Commit, batch: DataFrame) -> None:
-        at, is_message = F.col("at"), F.col("request_id").isNull()
-        first, last = time_span(batch, at)
+        is_message = F.col("request_id").isNull()
+        first, last = time_span(batch, F.coalesce("at", F.unix_micros("arrived_at")))
+        arrivals = batch.where(~is_message).select(asked.columns)
+        listed = sink.folder.read_or(UNREPORTED, arrivals.limit(0))
+        waiting = listed.where(F.col("arrived_at").between(timestamp_at(first - wait), timestamp_at(last)))
         fresh = materialize(metrics.key_sightings(batch.where(is_message), wait))
         earlier = sink.folder.read_or(SIGHTINGS, fresh.limit(0)).where(F.col("slot").between(first - wait, last + wait))
-        arrivals = batch.where(~is_message).select("request_id", "cache_key", F.timestamp_micros(at).alias("arrived_at"))
-        listed = sink.folder.read_or(UNREPORTED, arrivals.limit(0)).where(
-            F.col("arrived_at").between(timestamp_at(first - wait), timestamp_at(last))
-        )
-        candidates = arrivals.withColumn(REMOVED, F.lit(False)).unionByName(listed.withColumn(REMOVED, F.lit(True)))
-        changes = metrics.with_reported(candidates, fresh.unionByName(earlier), wait).where(
-            F.col("reported") == F.col(REMOVED)
-        )
+        # A new request is added unless it is reported, and a listed one is removed if it is.
+        candidates = arrivals.withColumn(REMOVED, F.lit(False)).unionByName(waiting.withColumn(REMOVED, F.lit(True)))
+        checked = metrics.with_reported(candidates, fresh.unionByName(earlier), wait)
+        changes = checked.where(F.col("reported") == F.col(REMOVED)).drop("reported").distinct()
         commit.append(SIGHTINGS, fresh)
-        commit.upsert(UNREPORTED, changes.drop("reported").distinct(), ["request_id"])
+        commit.upsert(UNREPORTED, changes, ["request_id"])
 
     return sink.start(asked.unionByName(seen, allowMissingColumns=True), match_batch)

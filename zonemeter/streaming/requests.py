@@ -117,4 +117,5 @@ def track_sessions(
         changes = merged.join(in_reach.select(keys), keys, "full").withColumn(REMOVED, F.col("n_requests").isNull())
         commit.upsert(SESSIONS, changes, keys)
 
-    return sink.start(without_redeliveries(requests.select("request_id", "ts", "arrived_at", "zone_a"), horizon), merge_batch)
+    uses = requests.select("request_id", "ts", "arrived_at", "zone_a")
+    return sink.start(without_redeliveries(uses, horizon), merge_batch)

@@ -24,7 +24,9 @@ class Sink:
     folder: TableFolder
     interval: str | None = None
 
-    def start(self, stream: DataFrame, apply: Callable[[Commit, DataFrame], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, apply: Callable[[Commit, DataFrame], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Turn each micro-batch into one commit. A batch that is replayed after a stop finds it and is skipped."""
         spark = self.folder.spark
 
