@@ -2,15 +2,18 @@
 
 import csv
 import gzip
+import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import RUN, at, building_table, line, plan_of, table
 from tests.comparison import assert_rows, rows_of
 from zonemeter import cli
 from zonemeter.functions.experiments import LIVE_LOG
 from zonemeter.jobs import log_upkeep, reporting, zone_statistics, zone_store
+from zonemeter.queries import all_queries
 from zonemeter.sources import files
 from zonemeter.sources.table_folder import TableFolder
 
@@ -66,7 +69,7 @@ def test_loading_twice_gives_one_store_from_which_a_zone_is_read_alone(run, deli
     assert "b.csv.gz" in caplog.text
     census = zone_store.census(folder).select("zone_id", "n_buildings")
     assert_rows(census, [("Z1", 1), ("Z2", 0), ("Z3", 1), ("Z4", 1), ("Z5", 0)])
-    zone = zone_store.read_zone(folder, "Z3")
+    zone = zone_store.read_zones(folder, "Z3")
     assert_rows(zone, [("a.csv.gz", -33.5, -70.75, 5.0, 0.1, "Z3")])
     assert "PartitionFilters: [isnotnull(shard" in plan_of(zone)
     probes = table(
@@ -75,6 +78,27 @@ def test_loading_twice_gives_one_store_from_which_a_zone_is_read_alone(run, deli
     assert_rows(zone_store.scores(folder).with_totals(probes).select("name", "n"), [("all", 1), ("none", 0)])
 
 
+def test_single_requests_are_answered_from_the_zone_store(run, delivery, folder, capsys):
+    run("load-zones", delivery=delivery, output=folder.path)
+    capsys.readouterr()
+    run("ask", store=folder.path, query_type="q4", zone="Z4", zone_b="Z1", confidence_min=0.5)
+    run("ask", store=folder.path, query_type="q5", zone="Z9", bins=3)
+    comparison, refusal = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (comparison["zone_a"], comparison["winner"]) == ({"id": "Z4", "densidad": 0.08}, "Z1")
+    assert refusal == {"error": "Zona no válida"}
+
+
+def test_imported_files_serve_the_standard_queries(spark, run, delivery, logs, tmp_path):
+    data = str(tmp_path / "data")
+    run("import-buildings", delivery=delivery, data=data)
+    run("import-logs", logs=logs.path, data=data)
+    queries = all_queries()
+    assert_rows(queries["assign_zones"](spark, data).drop("building_id"), [("Z1", 2), ("Z3", 1), ("Z4", 2)])
+    assert queries["clean_event_log"](spark, data).select("line_id").distinct().count() == 5
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("import-logs", logs=logs.path, data=data)
+
+
 def test_a_file_that_is_merged_again_counts_once(spark, run, delivery, folder, tmp_path):
     building_table(spark, [(-33.43, -70.61, 2.0, 0.7)]).write.parquet(str(tmp_path / "old"))
     run("merge-delivery", delivery=delivery, buildings=tmp_path / "old", output=folder.path)

@@ -147,4 +147,5 @@ def test_hot_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):
     lines = spark.range(200_000, numPartitions=4).select(key.alias("cache_key"), F.lit("miss").alias("evento"))
     found = rows_of(hot_keys(lines))
     assert [row[0] for row in found] == ["0", "1", "2"]
-    assert all(200 <= row[1] < 300 for row in found)
+    assert all(200 <= row[1] < 250 for row in found)
+    assert_rows(hot_keys(lines.where("cache_key = 'none'")), [])

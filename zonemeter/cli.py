@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from zonemeter import commands
 from zonemeter.queries import public_functions
 from zonemeter.session import build_session
 
-_PARSERS = {float: float, datetime: datetime.fromisoformat}
+_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 _SHOWN_ROWS = 40
 _SHOWN_WIDTH = 60
 
@@ -37,5 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = command(build_session(), **options)
-    if result is not None:
+    if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, _SHOWN_WIDTH)
+    elif result is not None:
+        print(result)

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemeter import defaults
-from zonemeter.jobs import log_upkeep, reporting, result_store, training, zone_statistics, zone_store
+from zonemeter.jobs import importing, log_upkeep, reporting, result_store, training, zone_statistics, zone_store
 from zonemeter.operators.answers import answer_requests
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.zones import zone_members
@@ -51,11 +51,36 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     return TableFolder(spark, output).publish(name, result) if output else result
 
 
+def import_buildings(spark: SparkSession, delivery: str, data: str, zones: str | None = None) -> DataFrame:
+    """Start a data folder with the buildings in a folder of CSV files, and with the zones."""
+    buildings = importing.import_buildings(spark, delivery, data)
+    importing.import_table(_zones(spark, zones), data, "zones")
+    return buildings
+
+
+def import_logs(spark: SparkSession, logs: str, data: str) -> DataFrame:
+    """Give a data folder its event log from a folder of CSV logs."""
+    return importing.import_logs(LogFolder(spark, logs), data)
+
+
 def load_zones(spark: SparkSession, delivery: str, output: str, zones: str | None = None) -> DataFrame:
     """Store the buildings in a folder of CSV files by zone, and show the census."""
     return zone_store.load(delivery, _zones(spark, zones), TableFolder(spark, output))
 
 
+def ask(
+    spark: SparkSession,
+    store: str,
+    query_type: str,
+    zone: str,
+    zone_b: str | None = None,
+    confidence_min: float = defaults.CONFIDENCE_MIN,
+    bins: int = defaults.BINS,
+) -> str:
+    """Answer one request from the zone store, as JSON."""
+    return zone_store.ask(TableFolder(spark, store), query_type, zone, zone_b, confidence_min, bins)
+
+
 def merge_delivery(
     spark: SparkSession, delivery: str, buildings: str, output: str, zones: str | None = None
 ) -> DataFrame:

@@ -69,3 +69,9 @@ def level_rank(level: Column, levels: Sequence[str]) -> Column:
 def memory_label(memory: Column) -> Column:
     """``25mb`` as ``25 MB``."""
     return F.upper(F.regexp_replace(memory, r"^(\d+)", "$1 "))
+
+
+def memory_bytes(memory: Column) -> Column:
+    """``25mb`` or ``1GB`` in bytes, each unit being 1024 of the one before; null for any other text."""
+    number, unit = (F.regexp_extract(F.lower(memory), r"\A(\d{1,9})([kmg])b\z", group) for group in (1, 2))
+    return number.try_cast("long") * F.pow(F.lit(1024), F.position(unit, F.lit("kmg"))).cast("long")

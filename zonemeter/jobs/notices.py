@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from zonemeter.sources.delimited import BoundFiles
+
 logger = logging.getLogger("zonemeter")
 
 _EXAMPLES = 5
@@ -14,3 +16,7 @@ def warn_about(rows: DataFrame, problem: str) -> None:
     names = [str(row[0]) for row in rows.select(rows.columns[0]).take(_EXAMPLES + 1)]
     if names:
         logger.warning("%s: %s%s", problem, ", ".join(names[:_EXAMPLES]), " and more" if names[_EXAMPLES:] else "")
+
+
+def warn_about_set_aside(found: BoundFiles) -> None:
+    warn_about(found.set_aside, "files that lack a needed column")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.functions.experiments import LOG_SUFFIX
-from zonemeter.jobs.notices import warn_about
+from zonemeter.jobs.notices import warn_about, warn_about_set_aside
 from zonemeter.operators import reports
 from zonemeter.operators.events import of_experiments
 from zonemeter.operators.experiments import experiment_summary, log_inventory
@@ -35,7 +35,7 @@ def _export(output: TableFolder, **tables: DataFrame) -> None:
 def take_stock(logs: LogFolder) -> DataFrame:
     """The ``log_inventory`` of a folder. A file that lacks a needed column gives no lines, and is reported."""
     found = logs.scan_logs()
-    warn_about(found.set_aside, "files that lack a needed column")
+    warn_about_set_aside(found)
     return log_inventory(found.rows, logs.log_names())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonemeter import defaults
 from zonemeter.functions.footprints import footprint_totals, is_confident
 from zonemeter.functions.numeric import or_zero, ratio
-from zonemeter.jobs.notices import warn_about
+from zonemeter.jobs.notices import warn_about_set_aside
 from zonemeter.operators.zones import zone_areas, zone_members
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
@@ -65,7 +65,7 @@ def merge_delivery(
         commit.upsert(STATISTICS, changed, ["zone_id"])
         commit.append(APPLIED_FILES, new.select("file_name").distinct())
         commit.replace("set_aside", delivery.set_aside)
-    warn_about(delivery.set_aside, "files that lack a needed column")
+    warn_about_set_aside(delivery)
 
 
 def current(output: TableFolder) -> DataFrame:

@@ -8,11 +8,16 @@ skips the row groups of its other zones.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.jobs.notices import warn_about
+from zonemeter import defaults
+from zonemeter.functions.responses import error_payload
+from zonemeter.jobs.notices import warn_about_set_aside
+from zonemeter.operators.answers import encode_responses
+from zonemeter.operators.requests import OK, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.zones import zone_census, zone_members
 from zonemeter.sources.deliveries import read_delivery
 from zonemeter.sources.table_folder import REPLACE, TableFolder
+from zonemeter.sources.tables import SCHEMAS, literal_table
 
 
 def load(delivery_folder: str, zones: DataFrame, store: TableFolder, shards: int | None = None) -> DataFrame:
@@ -30,7 +35,7 @@ def load(delivery_folder: str, zones: DataFrame, store: TableFolder, shards: int
         commit.write("buildings", REPLACE, laid_out, partition_by=["shard"])
         commit.replace("zones", zones.withColumn("shard", shard))
         commit.replace("set_aside", delivery.set_aside)
-    warn_about(delivery.set_aside, "files that lack a needed column")
+    warn_about_set_aside(delivery)
     return census(store)
 
 
@@ -39,15 +44,32 @@ def census(store: TableFolder) -> DataFrame:
     return zone_census(store.read("buildings"), store.read("zones"))
 
 
-def read_zone(store: TableFolder, zone_id: str) -> DataFrame:
-    """The stored buildings of one zone, read from its shard alone."""
-    is_zone = F.col("zone_id") == zone_id
-    zone = store.read("zones").where(is_zone).first()
-    if zone is None:
-        raise KeyError(f"the store has no zone {zone_id}")
-    return store.read("buildings").where(is_zone & (F.col("shard") == zone.shard)).drop("shard")
+def read_zones(store: TableFolder, *zone_ids: str) -> DataFrame:
+    """The stored buildings of a few zones, read from their shards alone."""
+    is_named = F.col("zone_id").isin(*zone_ids)
+    shards = [zone.shard for zone in store.read("zones").where(is_named).collect()]
+    return store.read("buildings").where(is_named & F.col("shard").isin(shards)).drop("shard")
 
 
 def scores(store: TableFolder) -> ZoneScores:
     """The store as a source of answers, which spares them the matching of buildings with zones."""
     return ZoneScores.precomputed(store.read("buildings"), store.read("zones"))
+
+
+def ask(
+    store: TableFolder,
+    query_type: str,
+    zone_a: str,
+    zone_b: str | None = None,
+    confidence_min: float = defaults.CONFIDENCE_MIN,
+    bins: int = defaults.BINS,
+) -> str:
+    """The JSON response, or error body, for a single request. Only the zones that it names are read."""
+    zones = store.read("zones")
+    values = (0, None, None, query_type, zone_a, zone_b, confidence_min, bins)
+    request = literal_table(store.spark, [values], SCHEMAS["zone_requests"])
+    status, error = with_status(request, zones).select("status", error_payload(F.col("status"))).first()
+    if status != OK:
+        return error
+    members = read_zones(store, zone_a, zone_b or zone_a)
+    return encode_responses(request, ZoneScores.precomputed(members, zones)).first().payload

@@ -22,6 +22,8 @@ from zonemeter.operators.events import answered, measured, timed
 _OUTCOMES = {"hit": HIT, "miss": MISS}
 # A change must explain this many times the noise variance, times the log of the number of events.
 _PENALTY = 3.0
+# Fewer events than this are outliers, however slow they are, and not a regime.
+_LEAST_EVENTS = 20
 
 # The segmentation travels with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +43,8 @@ def _regime_starts(counts: np.ndarray, sums: np.ndarray, penalty: float, min_shi
         sizes = np.add.reduceat(counts, starts)
         shifts = np.diff(np.add.reduceat(sums, starts) / sizes)
         gains = shifts**2 / (1 / sizes[:-1] + 1 / sizes[1:])
-        is_doubtful = (gains <= penalty) | (np.abs(shifts) < min_shift)
+        is_brief = np.minimum(sizes[:-1], sizes[1:]) < _LEAST_EVENTS
+        is_doubtful = is_brief | (gains <= penalty) | (np.abs(shifts) < min_shift)
         if not is_doubtful.any():
             return starts
         strength = np.pad(np.where(is_doubtful, gains, np.inf), 1, constant_values=np.inf)

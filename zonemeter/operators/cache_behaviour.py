@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemeter import defaults
-from zonemeter.functions.experiments import distribution_of
+from zonemeter.functions.experiments import distribution_of, factors, memory_bytes
+from zonemeter.functions.keys import key_query_type
 from zonemeter.functions.numeric import or_zero
 from zonemeter.functions.outcomes import HIT, MISS, has_outcome, hit_and_miss_counts, hit_rate, mean_latency
 from zonemeter.functions.times import micros
@@ -20,7 +21,7 @@ from zonemeter.operators.events import (
     timed,
     with_outcome_and_latency,
 )
-from zonemeter.operators.stored_results import with_key_parts
+from zonemeter.operators.stored_results import entry_bytes, with_key_parts
 from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.running import running_max, running_sum, with_running
@@ -32,7 +33,7 @@ GAP_CLASSES = (0, 1, 5, 15, 30, 60, 120, 300, 3600)
 ENTRY = ("experiment", "cache_key")
 
 
-def with_latest_earlier(events: DataFrame, name: str, value: Column) -> DataFrame:
+def _with_latest_earlier(events: DataFrame, name: str, value: Column) -> DataFrame:
     """Add the greatest value among the earlier events of the same ``ENTRY``; null if there is none."""
     return with_running(events, ENTRY, EVENT_ORDER, {name: running_max(value)}, earlier_only=True, row_id="line_id")
 
@@ -62,7 +63,7 @@ def miss_audit(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> D
         for outcome, names in classes.items()
         for name, has_age in zip(names, ages, strict=True)
     ]
-    aged = with_latest_earlier(events, "written_at", F.when(has_outcome(MISS), F.col("at")))
+    aged = _with_latest_earlier(events, "written_at", F.when(has_outcome(MISS), F.col("at")))
     return aged.groupBy("experiment").agg(*counts)
 
 
@@ -71,7 +72,7 @@ def time_saved(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> D
     events = timed(measured(answered(keyed(lines)))).select(*ENTRY, *EVENT_ORDER, "outcome", "latency")
     is_paired = F.col("at") - F.col("miss.at") < micros(ttl_seconds)
     return (
-        with_latest_earlier(events, "miss", F.when(has_outcome(MISS), F.struct(*EVENT_ORDER, "latency")))
+        _with_latest_earlier(events, "miss", F.when(has_outcome(MISS), F.struct(*EVENT_ORDER, "latency")))
         .where(has_outcome(HIT))
         .groupBy("experiment")
         .agg(
@@ -89,7 +90,7 @@ def reuse_gaps(lines: DataFrame, classes: Sequence[int] = GAP_CLASSES) -> DataFr
     gap_class = F.coalesce(*(F.when(gap >= micros(seconds), seconds) for seconds in sorted(classes, reverse=True)))
     whole = Window.partitionBy("distribution")
     return (
-        with_latest_earlier(events, "previous", F.col("at"))
+        _with_latest_earlier(events, "previous", F.col("at"))
         .where(F.col("previous").isNotNull())
         .groupBy(distribution_of(F.col("experiment")).alias("distribution"), gap_class.alias("gap_from_s"))
         .agg(F.count("*").alias("n_gaps"))
@@ -97,31 +98,59 @@ def reuse_gaps(lines: DataFrame, classes: Sequence[int] = GAP_CLASSES) -> DataFr
     )
 
 
-def peak_live_keys(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> DataFrame:
-    """The most keys that were within their lifetime at once in each experiment, were none ever evicted."""
+def _peak_load(lines: DataFrame, weight: Column, ttl_seconds: float) -> DataFrame:
+    """Per experiment: ``n_keys`` written, the ``peak`` summed weight of those alive, and when it first came."""
     lifetime = micros(ttl_seconds)
-    at, previous = F.col("at"), F.col("previous")
+    at, previous, change = F.col("at"), F.col("previous"), F.col("change")
     writes = timed(of_outcomes(of_experiments(keyed(lines)), MISS)).select(*ENTRY, *EVENT_ORDER)
     # A write accounts only for the time that it adds to its key's life, so overlapping writes count once.
     extensions = materialize(
-        with_latest_earlier(writes, "previous", at).where(~previous.eqNullSafe(at)).select("experiment", at, previous)
+        _with_latest_earlier(writes, "previous", at)
+        .where(~previous.eqNullSafe(at))
+        .select("experiment", at, previous, weight.alias("weight"))
     )
     changes = _entering_and_leaving(extensions, F.greatest(at, previous + lifetime), at + lifetime).select(
-        "experiment", "moment", "change", (previous.isNull() & (F.col("change") > 0)).alias("is_new_key")
+        "experiment",
+        "moment",
+        (change * F.col("weight")).alias("change"),
+        (previous.isNull() & (change > 0)).alias("is_new_key"),
     )
     return (
-        with_running(changes, ["experiment"], ["moment"], {"live": running_sum("change")})
-        .groupBy("experiment", "live")
+        with_running(changes, ["experiment"], ["moment"], {"load": running_sum("change")})
+        .groupBy("experiment", "load")
         .agg(F.count_if("is_new_key").alias("n_keys"), F.min("moment").alias("moment"))
         .groupBy("experiment")
         .agg(
             F.sum("n_keys").alias("n_keys"),
-            F.max("live").alias("peak_keys"),
-            F.timestamp_micros(F.max_by("moment", "live")).alias("peak_at"),
+            F.max("load").alias("peak"),
+            F.timestamp_micros(F.max_by("moment", "load")).alias("peak_at"),
         )
     )
 
 
+def peak_live_keys(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> DataFrame:
+    """The most keys that were within their lifetime at once in each experiment, were none ever evicted."""
+    return _peak_load(lines, F.lit(1), ttl_seconds).withColumnRenamed("peak", "peak_keys")
+
+
+def memory_need(lines: DataFrame, stored: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> DataFrame:
+    """The most bytes of live results in each experiment, as a share of the memory limit in its name.
+
+    Logs hold no responses, so an entry is taken to be as large as the mean stored result of its query
+    type. A store's own overhead is left out. Far below the limit, the eviction policy cannot matter.
+    """
+    # One row for each query type and one for all other keys.
+    sizes = stored.groupBy(key_query_type()).agg(F.ceil(F.avg(entry_bytes()))).collect()
+    by_type = [F.when(key_query_type().eqNullSafe(query_type), size) for query_type, size in sizes]
+    limit = memory_bytes(factors(F.col("experiment"))["memory"])
+    return _peak_load(lines, F.coalesce(*by_type, F.lit(0)), ttl_seconds).select(
+        "experiment",
+        F.col("peak").alias("peak_bytes"),
+        limit.alias("limit_bytes"),
+        F.try_divide("peak", limit).alias("share_of_limit"),
+    )
+
+
 def rolling_hit_rate(lines: DataFrame, window_seconds: float = 60) -> DataFrame:
     """For each hit or miss, the number and hit rate of such events in the window that ends with it.
 

@@ -1,8 +1,8 @@
 """Zone totals at thresholds that come from the data, such as those of a table of requests.
 
 Joining thresholds to buildings would pair every request for a popular zone with all of its buildings.
-Instead, each zone's scores and thresholds are put in one list, highest first, and a running sum gives
-the totals at every threshold. The list of a large or popular zone is cut into bands.
+Instead, each zone's distinct scores and its thresholds are put in one list, highest first, and a running
+sum gives the totals at every threshold. The list of a large or popular zone is cut into bands.
 """
 
 import math
@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.functions.footprints import TOTALS, summed_totals
+from zonemeter.functions.footprints import TOTALS, footprint_totals
 from zonemeter.functions.geo import BOUNDS
 from zonemeter.functions.numeric import clamp, nan_to_null, or_zero
 from zonemeter.operators.zones import zone_areas, zone_members
@@ -29,15 +29,9 @@ def _depth(score: Column) -> Column:
     return F.when(score.isNull(), math.inf).when(F.isnan(score), -math.inf).otherwise(finite + 0.0)
 
 
-def _score_rows(members: DataFrame) -> DataFrame:
-    area = nan_to_null(F.col("area_in_meters"))
-    return members.select(
-        "zone_id",
-        _depth(nan_to_null(F.col("confidence"))).alias("depth"),
-        F.lit(1).alias("n"),
-        area.isNotNull().cast("int").alias("n_areas"),
-        area.alias("total_area"),
-    )
+def _totals_by_score(members: DataFrame) -> DataFrame:
+    depth = _depth(nan_to_null(F.col("confidence"))).alias("depth")
+    return materialize(members.groupBy("zone_id", depth).agg(*footprint_totals()))
 
 
 @dataclass(frozen=True)
@@ -50,12 +44,12 @@ class ZoneScores:
     @classmethod
     def of_buildings(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
         """For a single use: the buildings are matched only with the zones that are asked about."""
-        return cls(zones, lambda asked: _score_rows(zone_members(buildings, asked)))
+        return cls(zones, lambda asked: _totals_by_score(zone_members(buildings, asked)))
 
     @classmethod
     def precomputed(cls, members: DataFrame, zones: DataFrame) -> "ZoneScores":
         """For repeated use, as in a stream: zone-tagged buildings are reduced to their scores once."""
-        scores = materialize(_score_rows(members).groupBy("zone_id", "depth").agg(*summed_totals()))
+        scores = _totals_by_score(members)
         return cls(zones, lambda asked: lookup(scores, asked, ["zone_id"], "left_semi"))
 
     def with_totals(self, probes: DataFrame) -> DataFrame:

@@ -61,20 +61,22 @@ def distinct_key_estimates(sketches: DataFrame) -> DataFrame:
 def hot_keys(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The keys that cause at least ``min_share`` of all misses, without counting every key.
 
-    No such key is left out. Estimates never fall short and are too high by less than half of
-    ``min_share`` of all misses, so a reported key has more than half that share.
+    Estimates are off by less than a quarter of that share, and keys are reported from three quarters of
+    it. So no such key is left out, and none with less than half the share gets in.
     """
-    tracked, listed = (F.lit(math.ceil(2 * factor / min_share)) for factor in (_FREQUENT_ITEMS_ERROR, 1))
-    sketch = F.col("sketch")
-    leaders = F.call_function("approx_top_k_estimate", sketch, listed)
-    # The tasks' sketches are merged in two steps, so that no task has to merge them all.
+    error = min_share / 4
+    tracked, listed = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error)), F.lit(math.ceil(2 / min_share))
+    # The tasks' sketches are merged in two steps, so that no task has to merge them all. The second step
+    # is grouped too, because an ungrouped ``approx_top_k_combine`` fails on an empty partition.
     return (
         of_outcomes(keyed(lines), MISS)
         .groupBy(F.spark_partition_id() % _MERGING_TASKS)
         .agg(F.call_function("approx_top_k_accumulate", "cache_key", tracked).alias("sketch"), F.count("*").alias("n"))
-        .agg(F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"), F.sum("n").alias("n_total"))
-        .select(F.inline(leaders).alias("cache_key", "est_misses"), "n_total")
-        .where(F.col("est_misses") / F.col("n_total") >= min_share)
+        .groupBy(F.lit("all"))
+        .agg(F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("n").alias("n_total"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", listed)), "n_total")
+        .toDF("cache_key", "est_misses", "n_total")
+        .where(F.col("est_misses") / F.col("n_total") >= min_share - error)
     )
 
 

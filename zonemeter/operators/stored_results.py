@@ -31,6 +31,10 @@ def is_live(as_of: datetime, ttl_seconds: float = defaults.TTL_SECONDS) -> Colum
     return F.col("computed_at") > timestamp_at(epoch_micros(as_of) - micros(ttl_seconds))
 
 
+def entry_bytes() -> Column:
+    return F.octet_length("cache_key") + F.octet_length("payload")
+
+
 def with_key_parts(rows: DataFrame) -> DataFrame:
     """Add the ``query_type``, zones and threshold in ``cache_key``; all null unless it is well-formed."""
     typed = computed_once(rows, query_type=key_query_type())
@@ -149,8 +153,7 @@ def affected_results(stored: DataFrame, delivered: DataFrame, zones: DataFrame)
 
 def expiry_report(stored: DataFrame, as_of: datetime, ttl_seconds: float = defaults.TTL_SECONDS) -> DataFrame:
     """Entries and UTF-8 bytes, live and expired, for each query type; malformed keys count as ``other``."""
-    live = is_live(as_of, ttl_seconds)
-    size = F.octet_length("cache_key") + F.octet_length("payload")
+    live, size = is_live(as_of, ttl_seconds), entry_bytes()
     return stored.groupBy(F.coalesce(key_query_type(), F.lit("other")).alias("query_type")).agg(
         F.count_if(live).alias("n_live"),
         F.count_if(~live).alias("n_expired"),

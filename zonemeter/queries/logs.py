@@ -119,6 +119,11 @@ def peak_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache_behaviour.peak_live_keys(_lines(spark, data_dir))
 
 
+def cache_memory_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each experiment's live results came to its memory limit."""
+    return cache_behaviour.memory_need(*read_tables(spark, data_dir, "event_log", "stored_results"))
+
+
 def early_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each experiment's misses happened, and whether its hits respect the lifetime."""
     return cache_behaviour.miss_audit(_lines(spark, data_dir))
