@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpoints of intermediate tables go away with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Streams run the same plans for every micro-batch, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
