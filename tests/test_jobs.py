@@ -47,7 +47,7 @@ def delivery(tmp_path):
 def logs(folder):
     contents = {
         f"{RUN}.csv": "timestamp, evento ,key,t_res\n,hit,k,0.001\n,miss,k,0.003\n",
-        "uniform_lfu_25mb.csv": LOG_HEADER + ",miss,k,n/a\n",
+        "uniform_lfu_25mb.csv": "evento,t_res\nmiss,n/a\n",
         "zipf_lfu_10mb.csv": "time,result\n1,hit\n",
         "notes.txt": "",
         LIVE_LOG: LOG_HEADER + ",hit,k,1\n,error,k,5\n",

@@ -124,6 +124,12 @@ def test_lifetime_chains_equal_a_replay(skewed, scan_rows):
     assert_rows(with_covering_write(with_copies, ["key"], lifetimes, scan_rows), expected)
 
 
+def test_a_flood_of_copies_of_one_event_is_not_scanned(spark):
+    copies = spark.range(5000).selectExpr("'key' AS key", "7L AS at", "1L AS id").repartition(4)
+    assert find_cuts(copies, ["key"], [], band_rows=500).points
+    assert_rows(with_covering_write(copies, ["key"], [10], scan_rows=500), [("key", 7, 1, 10, 7, 1)])
+
+
 def test_a_lifetime_must_be_positive(skewed):
     with pytest.raises(ValueError, match="positive"):
         with_covering_write(skewed, ["key"], [0])

@@ -6,6 +6,7 @@ The sample decides only how work is spread. Results are the same for any choice
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ class Cuts:
     position_type: str
     points: list[dict]
 
-    @property
+    @cached_property
     def array(self) -> Column:
         return constant(self.points, f"array<{self.position_type}>")
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row's group is cut at all."""
         return self.position["_group"].isin(sorted({point["_group"] for point in self.points}))
@@ -61,7 +62,7 @@ def find_cuts(
     """Cut points along ``order``, about one per ``band_rows`` rows of a group and ``band_limit`` at most.
 
     The order columns must be numbers or text. This reads the rows once and shuffles none of them.
-    With a ``row_id`` the sample is drawn by its hash, so rows outside it are never parsed.
+    Given a ``row_id`` that no flood of rows can share, the sample is drawn by its hash, before any parsing.
     """
     position = F.struct(group_hash(keys).alias("_group"), *order)
     step = min(_SAMPLES_PER_BAND, band_rows)

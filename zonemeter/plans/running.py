@@ -110,5 +110,8 @@ def with_running(
 
 
 def with_overall_running(rows: DataFrame, order: Sequence[str], figures: Mapping[str, Running]) -> DataFrame:
-    """``with_running`` over a whole table, which is cut into bands whatever its size."""
+    """``with_running`` over a whole table, which is cut into bands whatever its size.
+
+    Spark warns about a window without partitions here, but that window sees only one row per band.
+    """
     return with_running(rows, [], order, figures, band_rows=rows.count() // band_limit(rows) + 1)

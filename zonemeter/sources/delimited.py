@@ -28,6 +28,15 @@ _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": "", "escape": ""}
 
 
+@dataclass(frozen=True)
+class Header:
+    """The ``columns`` to read, those of them that a file may lack, and whether names may be padded."""
+
+    columns: Sequence[str]
+    optional: Sequence[str] = ()
+    padded: bool = False
+
+
 @dataclass(frozen=True)
 class BoundFiles:
     """``rows`` of the usable files, and the files ``set_aside`` with their ``missing_columns``.
@@ -62,17 +71,18 @@ def _first_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _bind(lines: DataFrame, first_lines: DataFrame, columns: Sequence[str], strip_names: bool) -> BoundFiles:
+def _bind(lines: DataFrame, first_lines: DataFrame, wanted: Header) -> BoundFiles:
     names = F.transform(_raw_fields(F.col("header")), _unquoted)
-    if strip_names:
+    if wanted.padded:
         names = F.transform(names, strip)
+    required = [name for name in wanted.columns if name not in wanted.optional]
     headers = materialize(
         first_lines.select(
             "path",
             "file_name",
             "header_id",
-            F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns)).alias("positions"),
-            F.array_except(F.lit(list(columns)), names).alias("missing_columns"),
+            F.array(*(F.array_position(names, name).cast("int") - 1 for name in wanted.columns)).alias("positions"),
+            F.array_except(F.lit(required), names).alias("missing_columns"),
         )
     )
     is_usable = F.size("missing_columns") == 0
@@ -81,7 +91,7 @@ def _bind(lines: DataFrame, first_lines: DataFrame, columns: Sequence[str], stri
     )
     values = [
         F.nullif(_unquoted(F.get("fields", F.col("positions")[place])), F.lit("")).alias(name)
-        for place, name in enumerate(columns)
+        for place, name in enumerate(wanted.columns)
     ]
     return BoundFiles(
         rows=computed_once(records, fields=_raw_fields(F.col("line_text"))).select("file_name", *values),
@@ -89,10 +99,10 @@ def _bind(lines: DataFrame, first_lines: DataFrame, columns: Sequence[str], stri
     )
 
 
-def bind_lines(lines: DataFrame, columns: Sequence[str]) -> BoundFiles:
+def bind_lines(lines: DataFrame, wanted: Header) -> BoundFiles:
     """Read a table of ``line_id``, ``file_name`` and ``line_text``; a file's lowest id is its header."""
     lines = lines.withColumnRenamed("file_name", "path")
-    return _bind(lines, _first_lines(lines, columns).withColumn("file_name", F.col("path")), columns, strip_names=False)
+    return _bind(lines, _first_lines(lines, wanted.columns).withColumn("file_name", F.col("path")), wanted)
 
 
 def _unescaped(path: Column) -> Column:
@@ -109,9 +119,7 @@ def _entry_name(uri: Column, folder: str) -> Column:
     )
 
 
-def bind_files(
-    spark: SparkSession, folder: str, columns: Sequence[str], entries: Sequence[str] = (), strip_names: bool = False
-) -> BoundFiles:
+def bind_files(spark: SparkSession, folder: str, wanted: Header, entries: Sequence[str] = ()) -> BoundFiles:
     """Read a file, a folder, or some ``entries`` of a folder, unpacking what is compressed.
 
     ``file_name`` is the folder's entry: a file, or a subfolder of parts that each have a header, which
@@ -126,9 +134,5 @@ def bind_files(
         path, F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
     )
     file_name = _entry_name(F.col("path"), files.absolute(spark, folder))
-    return _bind(
-        bodies.select(path, F.lit(None).alias("line_id"), "line_text"),
-        _first_lines(first_blocks, columns).withColumn("file_name", file_name),
-        columns,
-        strip_names,
-    )
+    first_lines = _first_lines(first_blocks, wanted.columns).withColumn("file_name", file_name)
+    return _bind(bodies.select(path, F.lit(None).alias("line_id"), "line_text"), first_lines, wanted)

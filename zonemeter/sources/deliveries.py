@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonemeter.functions.text import finite_number
 from zonemeter.plans.lineage import computed_once
 from zonemeter.sources import files
-from zonemeter.sources.delimited import BoundFiles, bind_files, bind_lines
+from zonemeter.sources.delimited import BoundFiles, Header, bind_files, bind_lines
 
 MEASURES = ("latitude", "longitude", "area_in_meters", "confidence")
 
@@ -22,11 +22,11 @@ def _typed(bound: BoundFiles) -> BoundFiles:
 
 def parse_delivery(lines: DataFrame) -> BoundFiles:
     """The buildings in a table of the unpacked lines of delivered files."""
-    return _typed(bind_lines(lines, MEASURES))
+    return _typed(bind_lines(lines, Header(MEASURES)))
 
 
 def read_delivery(spark: SparkSession, path: str) -> BoundFiles:
     """The buildings in a folder or a single file. Fails if there is nothing to read."""
     if not (files.is_file(spark, path) or files.matching(spark, path, files.VISIBLE)):
         raise FileNotFoundError(f"no building files at {path}")
-    return _typed(bind_files(spark, path, MEASURES))
+    return _typed(bind_files(spark, path, Header(MEASURES)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter.sources import files
-from zonemeter.sources.delimited import FILE_PARTITION, BoundFiles, bind_files
+from zonemeter.sources.delimited import FILE_PARTITION, BoundFiles, Header, bind_files
 from zonemeter.sources.table_folder import APPEND, Commit, TableFolder, Version
 from zonemeter.sources.tables import empty_table, literal_table
 
@@ -87,7 +87,8 @@ class LogFolder(TableFolder):
         """The lines (``file_name`` and ``LINE_COLUMNS``, as text) of all logs, or of one if it exists.
 
         Plain files bind their columns by header name, ignoring white space around the names, and are set
-        aside if they lack one. An empty field is null. Asking for all logs of a missing folder is an error.
+        aside if they lack the outcome or the latency. An empty field is null. Asking for all logs of a
+        missing folder is an error.
         """
         if only is None and not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"log folder not found: {self.path}")
@@ -110,5 +111,5 @@ def _read_plain(spark: SparkSession, folder: str, paths: Sequence[str]) -> Bound
             empty_table(spark, ", ".join(f"{name} string" for name in ("file_name", *LINE_COLUMNS))),
             empty_table(spark, "file_name string, missing_columns array<string>"),
         )
-    bound = bind_files(spark, folder, LOG_HEADER, paths, strip_names=True)
+    bound = bind_files(spark, folder, Header(LOG_HEADER, optional=("timestamp", "key"), padded=True), paths)
     return BoundFiles(bound.rows.toDF("file_name", *LINE_COLUMNS), bound.set_aside)
