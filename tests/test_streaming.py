@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.builders import RUN, arrow_table, at, request, zone_table
 from tests.comparison import assert_matches_sql, assert_rows
 from zonemeter.operators.scores import ZoneScores
-from zonemeter.operators.zones import zone_members
 from zonemeter.queries import plain_sql
 from zonemeter.sources.tables import read_table, stream_parquet
 from zonemeter.streaming import buildings, downloads, metrics, requests
@@ -70,7 +69,7 @@ def zones(spark, small_data_dir):
 
 @pytest.fixture(scope="module")
 def scores(spark, small_data_dir, zones):
-    return ZoneScores.precomputed(zone_members(read_table(spark, small_data_dir, "buildings"), zones), zones)
+    return ZoneScores.precomputed(read_table(spark, small_data_dir, "buildings"), zones)
 
 
 def message(seconds, evento="hit"):

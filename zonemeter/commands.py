@@ -12,7 +12,6 @@ from zonemeter import defaults
 from zonemeter.jobs import importing, log_upkeep, reporting, result_store, training, zone_statistics, zone_store
 from zonemeter.operators.answers import answer_requests
 from zonemeter.operators.scores import ZoneScores
-from zonemeter.operators.zones import zone_members
 from zonemeter.queries import all_queries
 from zonemeter.sources.deliveries import read_delivery
 from zonemeter.sources.log_folder import LogFolder
@@ -34,8 +33,7 @@ def _scores(spark: SparkSession, buildings: str, zones: str | None) -> ZoneScore
 
 
 def _precomputed_scores(spark: SparkSession, buildings: str, zones: str | None) -> ZoneScores:
-    boxes = _zones(spark, zones)
-    return ZoneScores.precomputed(zone_members(read_parquet(spark, buildings, "buildings"), boxes), boxes)
+    return ZoneScores.precomputed(read_parquet(spark, buildings, "buildings"), _zones(spark, zones))
 
 
 def _sink(spark: SparkSession, folder: str, interval: str | None) -> Sink:

@@ -7,6 +7,7 @@ from zonemeter import defaults
 from zonemeter.functions.footprints import footprint_totals, is_confident
 from zonemeter.functions.numeric import or_zero, ratio
 from zonemeter.jobs.notices import warn_about_set_aside
+from zonemeter.operators.zone_copies import once_per_box
 from zonemeter.operators.zones import zone_areas, zone_members
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
@@ -18,6 +19,7 @@ STATISTICS = "zone_statistics"
 APPLIED_FILES = "applied_files"
 
 
+@once_per_box
 def _totals(buildings: DataFrame, zones: DataFrame, confidence_min: float) -> DataFrame:
     members = zone_members(buildings.where(is_confident(confidence_min)), zones)
     return members.groupBy("zone_id").agg(*footprint_totals())

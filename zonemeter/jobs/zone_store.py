@@ -14,7 +14,7 @@ from zonemeter.jobs.notices import warn_about_set_aside
 from zonemeter.operators.answers import encode_responses
 from zonemeter.operators.requests import OK, with_status
 from zonemeter.operators.scores import ZoneScores
-from zonemeter.operators.zones import zone_census, zone_members
+from zonemeter.operators.zones import census_of_members, zone_members
 from zonemeter.sources.deliveries import read_delivery
 from zonemeter.sources.table_folder import REPLACE, TableFolder
 from zonemeter.sources.tables import SCHEMAS, literal_table
@@ -41,7 +41,7 @@ def load(delivery_folder: str, zones: DataFrame, store: TableFolder, shards: int
 
 def census(store: TableFolder) -> DataFrame:
     """Every zone of the store with its name, its number of stored buildings and its area."""
-    return zone_census(store.read("buildings"), store.read("zones"))
+    return census_of_members(store.read("buildings"), store.read("zones"))
 
 
 def read_zones(store: TableFolder, *zone_ids: str) -> DataFrame:
@@ -53,7 +53,7 @@ def read_zones(store: TableFolder, *zone_ids: str) -> DataFrame:
 
 def scores(store: TableFolder) -> ZoneScores:
     """The store as a source of answers, which spares them the matching of buildings with zones."""
-    return ZoneScores.precomputed(store.read("buildings"), store.read("zones"))
+    return ZoneScores.of_members(store.read("buildings"), store.read("zones"))
 
 
 def ask(
@@ -72,4 +72,4 @@ def ask(
     if status != OK:
         return error
     members = read_zones(store, zone_a, zone_b or zone_a)
-    return encode_responses(request, ZoneScores.precomputed(members, zones)).first().payload
+    return encode_responses(request, ZoneScores.of_members(members, zones)).first().payload

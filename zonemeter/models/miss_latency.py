@@ -13,7 +13,7 @@ from zonemeter.functions.keys import QUERY_TYPES
 from zonemeter.functions.outcomes import MISS
 from zonemeter.operators.events import measured, of_outcomes, timed
 from zonemeter.operators.stored_results import with_key_parts
-from zonemeter.operators.zones import zone_census, zone_members
+from zonemeter.operators.zones import zone_census
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 
@@ -31,7 +31,7 @@ def _features() -> dict[str, Column]:
 
 def with_inputs(rows: DataFrame, buildings: DataFrame, zones: DataFrame) -> DataFrame:
     """Keep the log lines or requests whose ``cache_key`` names a known zone first, and add the ``INPUTS``."""
-    census = zone_census(zone_members(buildings, zones), zones).withColumnRenamed("zone_id", "zone_a")
+    census = zone_census(buildings, zones).withColumnRenamed("zone_id", "zone_a")
     return lookup(with_key_parts(rows), census, ["zone_a"])
 
 

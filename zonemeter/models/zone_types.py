@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from zonemeter.functions.geo import Box
 from zonemeter.functions.numeric import finite_or_null
+from zonemeter.operators.zone_copies import once_per_box
 from zonemeter.operators.zones import zone_areas, zone_members
 
 FEATURES = ("log_density", "log_area", "mean_confidence")
 
 
+@once_per_box
 def zone_profiles(buildings: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each zone that has an extent and a building with a plausible area and score."""
     plausible = buildings.where((finite_or_null(F.col("area_in_meters")) > 0) & F.col("confidence").between(0, 1))

@@ -124,11 +124,11 @@ def tile_quality(buildings: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     coverage = (
-        zone_members(buildings, zones)
+        points_in_boxes(buildings, materialize(zones.groupBy(*BOUNDS).count()))
         .groupBy("tile", "building_id")
-        .count()
+        .agg(F.sum("count").alias("n_zones"))
         .groupBy("tile")
-        .agg(F.count("*").alias("n_zoned"), F.count_if(F.col("count") > 1).alias("n_multi_zoned"))
+        .agg(F.count("*").alias("n_zoned"), F.count_if(F.col("n_zones") > 1).alias("n_multi_zoned"))
     )
     return values.join(coverage, "tile", "left").select(
         *values.columns,

@@ -10,6 +10,7 @@ from zonemeter import defaults
 from zonemeter.functions.footprints import TOTALS, footprint_totals, is_confident, summed_totals
 from zonemeter.functions.geo import BOUNDS, Box, Span, on_earth
 from zonemeter.functions.numeric import ratio
+from zonemeter.operators.zone_copies import once_per_box
 from zonemeter.plans.box_join import points_in_boxes
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
@@ -91,6 +92,7 @@ def _piece_counts(members: DataFrame, capacity: int, max_depth: int) -> DataFram
     return reduce(DataFrame.unionByName, counts).groupBy("depth", *piece).agg(F.sum("n").alias("n"))
 
 
+@once_per_box
 def split_crowded_zones(buildings: DataFrame, zones: DataFrame, capacity: int = 100, max_depth: int = 12) -> DataFrame:
     """Quarter each zone until its pieces hold at most ``capacity`` buildings or reach ``max_depth``.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from zonemeter.functions.footprints import TOTALS, footprint_totals
 from zonemeter.functions.geo import BOUNDS
 from zonemeter.functions.numeric import clamp, nan_to_null, or_zero
+from zonemeter.operators.zone_copies import StandIns
 from zonemeter.operators.zones import zone_areas, zone_members
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
@@ -34,23 +35,34 @@ def _totals_by_score(members: DataFrame) -> DataFrame:
     return materialize(members.groupBy("zone_id", depth).agg(*footprint_totals()))
 
 
+def _stored_scores(members: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    scores = _totals_by_score(members)
+    return lambda asked: lookup(scores, asked, ["zone_id"], "left_semi")
+
+
 @dataclass(frozen=True)
 class ZoneScores:
     """The known ``zones`` and a way to the scores of the buildings in some of them."""
 
     zones: DataFrame
+    stand_ins: StandIns
     scores_in: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def of_buildings(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
         """For a single use: the buildings are matched only with the zones that are asked about."""
-        return cls(zones, lambda asked: _totals_by_score(zone_members(buildings, asked)))
+        return cls(zones, StandIns.choose(zones), lambda asked: _totals_by_score(zone_members(buildings, asked)))
+
+    @classmethod
+    def precomputed(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
+        """For repeated use, as in a stream: the buildings are reduced to each zone's scores once."""
+        stand_ins = StandIns.choose(zones)
+        return cls(zones, stand_ins, _stored_scores(zone_members(buildings, stand_ins.zones)))
 
     @classmethod
-    def precomputed(cls, members: DataFrame, zones: DataFrame) -> "ZoneScores":
-        """For repeated use, as in a stream: zone-tagged buildings are reduced to their scores once."""
-        scores = _totals_by_score(members)
-        return cls(zones, lambda asked: lookup(scores, asked, ["zone_id"], "left_semi"))
+    def of_members(cls, members: DataFrame, zones: DataFrame) -> "ZoneScores":
+        """Like ``precomputed``, from buildings that are already tagged with their zones."""
+        return cls(zones, StandIns(zones), _stored_scores(members))
 
     def with_totals(self, probes: DataFrame) -> DataFrame:
         """Replace ``zone_id`` and ``threshold`` by the zone's ``area_km2`` and the ``TOTALS`` that reach it.
@@ -58,6 +70,7 @@ class ZoneScores:
         No building reaches NaN. A null threshold counts them all, those without a score included.
         Probes of unknown zones are left out. The probes are read several times.
         """
+        probes = self.stand_ins.redirect(probes)
         named = probes.select("zone_id").distinct()
         asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
         payload = F.struct(*probes.drop("zone_id", "threshold").columns)

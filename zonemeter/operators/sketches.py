@@ -11,6 +11,7 @@ from zonemeter.functions.numeric import nan_to_null, or_zero
 from zonemeter.functions.outcomes import MISS
 from zonemeter.operators.events import answered, keyed, measured, of_experiments, of_outcomes
 from zonemeter.operators.requests import with_cache_key
+from zonemeter.operators.zone_copies import once_per_box
 from zonemeter.operators.zones import zone_members
 from zonemeter.plans.joins import lookup
 
@@ -80,6 +81,7 @@ def hot_keys(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
+@once_per_box
 def confidence_summaries(buildings: DataFrame, zones: DataFrame, points: int = 100) -> DataFrame:
     """For every zone, ``n_scored`` and as many ``points`` that each stand for an equal share of its scores."""
     confidence = nan_to_null(F.col("confidence"))

@@ -127,7 +127,7 @@ def affected_results(stored: DataFrame, delivered: DataFrame, zones: DataFrame)
     is_pair = F.col("query_type") == "q4"
     # A key cannot name a zone with a colon, so such names are free for the shared land.
     shared = F.concat_ws(":", "zone_a", "zone_b")
-    regions = (
+    regions = materialize(
         zones.where(~F.col("zone_id").contains(":"))
         .select("zone_id", *BOUNDS)
         .unionByName(_common_land(keys.where(is_pair).select("zone_a", "zone_b").distinct(), zones, shared))

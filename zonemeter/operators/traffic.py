@@ -10,7 +10,7 @@ from zonemeter.functions.keys import QUERY_TYPES
 from zonemeter.functions.numeric import or_zero, ratio
 from zonemeter.functions.times import MINUTE, elapsed, micros, period_start
 from zonemeter.operators.requests import valid_requests, with_cache_key
-from zonemeter.operators.zones import zone_census, zone_members
+from zonemeter.operators.zones import zone_census
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lifetimes import with_covering_write
 from zonemeter.plans.lineage import materialize
@@ -85,7 +85,7 @@ def zone_demand(requests: DataFrame, buildings: DataFrame, zones: DataFrame) ->
         .agg(F.sum("count").alias("uses"), F.sum(as_first).alias("as_first"), F.max(as_first).alias("peak_per_minute"))
     )
     return (
-        zone_census(zone_members(buildings, zones), zones)
+        zone_census(buildings, zones)
         .join(load, "zone_id", "left")
         .fillna(0)
         .select(

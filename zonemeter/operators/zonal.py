@@ -10,6 +10,7 @@ from zonemeter.functions.footprints import TOTALS, derived_figures, footprint_to
 from zonemeter.functions.histogram import bucket_counts, bucket_limits, labelled_buckets
 from zonemeter.functions.json_values import constant
 from zonemeter.functions.numeric import nan_to_null, or_zero, rounded
+from zonemeter.operators.zone_copies import once_per_box
 from zonemeter.operators.zones import zone_areas, zone_members
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
@@ -22,6 +23,7 @@ FOOTPRINT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 _BELOW_ALL_BUCKETS = -1.0
 
 
+@once_per_box
 def threshold_statistics(buildings: DataFrame, zones: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Unrounded count, footprint area and density for every zone and ``confidence_min``.
 
@@ -117,6 +119,7 @@ def density_ranking(
     return lookup(densities, ranks, ["density"]).select("zone_id", *ranks.columns)
 
 
+@once_per_box
 def footprint_quantiles(
     buildings: DataFrame, zones: DataFrame, confidence_min: float = defaults.TRUSTED_CONFIDENCE, largest: int = 5
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from zonemeter.functions.footprints import is_confident
 from zonemeter.functions.geo import BOUNDS, Box
 from zonemeter.functions.numeric import nan_to_null, or_zero
+from zonemeter.operators.zone_copies import once_per_box, with_original
 from zonemeter.plans.box_join import points_in_boxes
-from zonemeter.plans.joins import lookup
 
 
 def zone_areas(zones: DataFrame) -> DataFrame:
@@ -29,14 +29,27 @@ def assign_zones(buildings: DataFrame, zones: DataFrame) -> DataFrame:
     return members.withColumn("n_zones", F.count("*").over(Window.partitionBy("building_id")))
 
 
-def zone_census(members: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every zone, empty ones too, with its name, its number of ``zone_members`` and its area."""
-    counts = members.groupBy("zone_id").count()
+@once_per_box
+def _building_counts(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+    return zone_members(buildings, zones).groupBy("zone_id").count()
+
+
+def _census(counts: DataFrame, zones: DataFrame) -> DataFrame:
     return zones.join(counts, "zone_id", "left").select(
         "zone_id", "zone_name", or_zero("count").alias("n_buildings"), Box.of().area_km2.alias("area_km2")
     )
 
 
+def census_of_members(members: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``zone_census`` of buildings that are already tagged with their zones."""
+    return _census(members.groupBy("zone_id").count(), zones)
+
+
+def zone_census(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every zone, empty ones too, with its name, its number of buildings and its area."""
+    return _census(_building_counts(buildings, zones), zones)
+
+
 def zone_catalog(zones: DataFrame) -> DataFrame:
     """The size of each zone in kilometres, whether its box is usable, and the zone that it repeats."""
     box = Box.of()
@@ -45,8 +58,7 @@ def zone_catalog(zones: DataFrame) -> DataFrame:
         .when((box.lat.length == 0) | (box.lon.length == 0), "flat")
         .otherwise("ok")
     )
-    originals = zones.groupBy(*BOUNDS).agg(F.min("zone_id").alias("original"))
-    return lookup(zones, originals, BOUNDS).select(
+    return with_original(zones).select(
         "zone_id",
         "zone_name",
         box.height_km.alias("height_km"),

@@ -44,8 +44,7 @@ def zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's name, area and number of buildings, whatever their scores."""
-    buildings, boxes = _land(spark, data_dir)
-    return zones.zone_census(zones.zone_members(buildings, boxes), boxes)
+    return zones.zone_census(*_land(spark, data_dir))
 
 
 def filter_buildings(spark: SparkSession, data_dir: str) -> DataFrame:

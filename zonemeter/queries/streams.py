@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from zonemeter.functions.text import finite_number
 from zonemeter.jobs.result_store import RESPONSES
 from zonemeter.operators.scores import ZoneScores
-from zonemeter.operators.zones import zone_members
 from zonemeter.sources.log_folder import LogFolder
 from zonemeter.sources.tables import read_table, read_tables, stream_table
 from zonemeter.streaming import buildings, downloads, metrics, requests
@@ -31,8 +30,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> ZoneScores:
-    points, zones = read_tables(spark, data_dir, "buildings", "zones")
-    return ZoneScores.precomputed(zone_members(points, zones), zones)
+    return ZoneScores.precomputed(*read_tables(spark, data_dir, "buildings", "zones"))
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 from zonemeter import defaults
 from zonemeter.functions.footprints import derived_figures, footprint_totals, is_confident
 from zonemeter.functions.geo import BOUNDS, Box
+from zonemeter.operators.zone_copies import once_per_box
 from zonemeter.plans.box_join import points_in_boxes
 from zonemeter.streaming.sink import Sink
 
 ZONE_FIGURES = "zone_figures"
 
 
-def publish_zone_figures(
-    buildings: DataFrame, zones: DataFrame, sink: Sink, confidence_min: float = defaults.TRUSTED_CONFIDENCE
-) -> StreamingQuery:
-    """Keep ``zone_figures``: count, footprint area and density of each zone that has a confident building."""
-    boxes = zones.select("zone_id", Box.of().area_km2.alias("area_km2"), *BOUNDS)
-    figures = (
-        points_in_boxes(buildings.where(is_confident(confidence_min)), boxes)
+@once_per_box
+def _zone_figures(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+    return (
+        points_in_boxes(buildings, zones.select("zone_id", Box.of().area_km2.alias("area_km2"), *BOUNDS))
         .groupBy("zone_id", "area_km2")
         .agg(*footprint_totals())
         .withColumns(derived_figures())
         .select("zone_id", "n", "total_area", "avg_area", "density")
     )
-    return sink.upsert(figures, ZONE_FIGURES, "zone_id")
+
+
+def publish_zone_figures(
+    buildings: DataFrame, zones: DataFrame, sink: Sink, confidence_min: float = defaults.TRUSTED_CONFIDENCE
+) -> StreamingQuery:
+    """Keep ``zone_figures``: count, footprint area and density of each zone that has a confident building."""
+    return sink.upsert(_zone_figures(buildings.where(is_confident(confidence_min)), zones), ZONE_FIGURES, "zone_id")
