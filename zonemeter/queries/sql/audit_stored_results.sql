@@ -5,7 +5,8 @@ SELECT cache_key, CASE WHEN json_type(field) IN ('BIGINT', 'UBIGINT') THEN field
         ELSE 'outdated' END AS verdict
 FROM (
     SELECT *,
-        json_extract(response, CASE query_type WHEN 'q1' THEN '$.resultado' WHEN 'q2' THEN '$.n' ELSE '$.n_edificios' END)
+        json_extract(response, CASE query_type WHEN 'q1' THEN '$.resultado' WHEN 'q2' THEN '$.n'
+            ELSE '$.n_edificios' END)
             AS field
     FROM stored_responses WHERE query_type IN ('q1', 'q2', 'q3') AND zone_a IN (SELECT zone_id FROM zones)
 )

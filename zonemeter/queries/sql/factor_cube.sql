@@ -1,6 +1,7 @@
 WITH rates AS (
     SELECT coalesce(distribution, '_all') AS d, coalesce(policy, '_all') AS p, coalesce(memory, '_all') AS m,
-        count(*) AS n_experiments, sum(hits)::BIGINT AS hits, sum(misses)::BIGINT AS misses, avg(hit_rate) AS mean_hit_rate
+        count(*) AS n_experiments, sum(hits)::BIGINT AS hits, sum(misses)::BIGINT AS misses,
+        avg(hit_rate) AS mean_hit_rate
     FROM summary GROUP BY CUBE (distribution, policy, memory) HAVING count(*) > 0
 ),
 tails AS (

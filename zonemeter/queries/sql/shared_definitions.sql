@@ -16,7 +16,8 @@ members AS (
     SELECT zone_id, points.*
     FROM points JOIN zones ON latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max
 ),
-zone_sizes AS (SELECT zone_id, count(building_id) AS n_buildings FROM zones LEFT JOIN members USING (zone_id) GROUP BY 1),
+zone_sizes AS (SELECT zone_id, count(building_id) AS n_buildings
+    FROM zones LEFT JOIN members USING (zone_id) GROUP BY 1),
 zone_figures AS NOT MATERIALIZED (
     SELECT z.zone_id, percent, percent / 100e0 AS confidence_min, km2, count(building_id) AS n,
         coalesce(sum(area), 0) AS total_area,
@@ -37,7 +38,8 @@ meeting_zones AS (
 
 delivery_fields AS (
     SELECT line_id, file_name, line_text,
-        [replace(field, '"', '') FOR field IN regexp_extract_all(',' || line_text, ',((?:"[^"]*"?)*[^,]*)', 1)] AS fields
+        [replace(field, '"', '')
+            FOR field IN regexp_extract_all(',' || line_text, ',((?:"[^"]*"?)*[^,]*)', 1)] AS fields
     FROM building_lines
 ),
 delivered AS (
@@ -48,11 +50,13 @@ delivered AS (
         numbers[list_position(header, 'confidence')] AS confidence
     FROM (
         SELECT *,
-            [try_cast(regexp_extract(field, '^[\s\pZ]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[\s\pZ]*$', 1) AS DOUBLE)
+            [try_cast(regexp_extract(field, '^[\s\pZ]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[\s\pZ]*$',
+                1) AS DOUBLE)
                 FOR field IN fields] AS numbers
         FROM delivery_fields
     )
-    JOIN (SELECT file_name, min(line_id) AS header_id, arg_min(fields, line_id) AS header FROM delivery_fields GROUP BY 1)
+    JOIN (SELECT file_name, min(line_id) AS header_id, arg_min(fields, line_id) AS header
+        FROM delivery_fields GROUP BY 1)
         USING (file_name)
     WHERE line_id > header_id AND NOT regexp_full_match(line_text, '[\s\pZ]*')
         AND list_has_all(header, ['latitude', 'longitude', 'area_in_meters', 'confidence'])
@@ -151,9 +155,11 @@ key_forms (query_type, form) AS (
 ),
 well_formed_keys AS (
     SELECT cache_key, query_type, regexp_extract(cache_key, form, 1) AS zone_a,
-        regexp_extract(cache_key, form, 2) AS zone_b, try_cast(regexp_extract(cache_key, form, 3) AS DOUBLE) AS threshold
+        regexp_extract(cache_key, form, 2) AS zone_b,
+        try_cast(regexp_extract(cache_key, form, 3) AS DOUBLE) AS threshold
     FROM (SELECT cache_key FROM stored_results UNION SELECT cache_key FROM event_log)
-    JOIN key_forms ON '^' || split_part(cache_key, ':', 1) = split_part(form, ':', 1) AND regexp_matches(cache_key, form)
+    JOIN key_forms ON '^' || split_part(cache_key, ':', 1) = split_part(form, ':', 1)
+        AND regexp_matches(cache_key, form)
 ),
 stored_responses AS (
     SELECT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN payload::JSON END AS response

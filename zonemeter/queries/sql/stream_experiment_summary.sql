@@ -1,4 +1,5 @@
-SELECT experiment, downloaded_at, count(*) FILTER (outcome = 'HIT') AS hits, count(*) FILTER (outcome = 'MISS') AS misses,
+SELECT experiment, downloaded_at, count(*) FILTER (outcome = 'HIT') AS hits,
+    count(*) FILTER (outcome = 'MISS') AS misses,
     hits / count(*) AS hit_rate,
     coalesce(avg(latency) FILTER (outcome = 'HIT'), 0) AS avg_hit_time,
     coalesce(avg(latency) FILTER (outcome = 'MISS'), 0) AS avg_miss_time

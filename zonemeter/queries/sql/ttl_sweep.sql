@@ -1,6 +1,7 @@
 WITH RECURSIVE known AS (SELECT * FROM requests WHERE query_type IN ('q1', 'q2', 'q3', 'q4', 'q5')),
 computed AS (
-    SELECT unnest([15, 30, 60, 300, 3600]) AS ttl_s, query_type, cache_key, min(epoch_us(ts)) AS us FROM known GROUP BY 2, 3
+    SELECT unnest([15, 30, 60, 300, 3600]) AS ttl_s, query_type, cache_key, min(epoch_us(ts)) AS us
+        FROM known GROUP BY 2, 3
     UNION ALL
     SELECT ttl_s, query_type, cache_key, min(epoch_us(ts)) FROM computed JOIN known USING (query_type, cache_key)
     WHERE epoch_us(ts) >= us + ttl_s::BIGINT * 1000000 GROUP BY 1, 2, 3
