@@ -1,16 +1,20 @@
 WITH sizes AS (
-    SELECT query_type, ceil(avg(strlen(cache_key) + strlen(payload))) AS size FROM stored_responses GROUP BY 1
+    SELECT query_type AS sized_type, ceil(avg(strlen(cache_key) + strlen(payload))) AS size
+    FROM stored_responses GROUP BY 1
 ),
-moments AS (
-    SELECT experiment, lower(memory) AS memory,
-        list(DISTINCT {'key': cache_key, 'size': coalesce(size, 0)})
-            OVER (PARTITION BY experiment ORDER BY us RANGE 59999999 PRECEDING) AS live
-    FROM answered
-    LEFT JOIN well_formed_keys k USING (cache_key)
-    LEFT JOIN sizes ON sizes.query_type IS NOT DISTINCT FROM k.query_type
+writes AS (
+    SELECT experiment, lower(memory) AS memory, line_id, us, cache_key, query_type,
+        unnest((SELECT list(sizes) FROM sizes), recursive := true)
+    FROM answered LEFT JOIN well_formed_keys USING (cache_key)
     WHERE outcome = 'MISS' AND ts IS NOT NULL AND cache_key <> ''
+),
+by_type AS (
+    SELECT *, size * count(DISTINCT if(query_type IS NOT DISTINCT FROM sized_type, cache_key, NULL))
+        OVER (PARTITION BY experiment, sized_type ORDER BY us RANGE 59999999 PRECEDING) AS live_bytes
+    FROM writes
 )
-SELECT experiment, max(list_sum([entry.size FOR entry IN live]))::BIGINT AS peak_bytes,
+SELECT experiment, max(live_bytes)::BIGINT AS peak_bytes,
     try_cast(memory[:-3] AS BIGINT) << (10 * list_position(['kb', 'mb', 'gb'], memory[-2:])) AS limit_bytes,
     peak_bytes / nullif(limit_bytes, 0) AS share_of_limit
-FROM moments GROUP BY experiment, memory
+FROM (SELECT experiment, memory, sum(live_bytes) AS live_bytes FROM by_type GROUP BY experiment, memory, line_id)
+GROUP BY experiment, memory
