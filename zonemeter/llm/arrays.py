@@ -52,6 +52,13 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of numbers from 0 to 2 ** 31, in order."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs[opens_run(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def as_lists(owners: np.ndarray, values: pa.Array | np.ndarray, count: int) -> pa.ListArray:
     """``count`` lists from values that are sorted by the list they belong to."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)

@@ -6,17 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter.llm.decontamination import find_contamination
+from zonemeter.llm.html_extraction import extract_main_text
+from zonemeter.llm.language_model import train_language_model
 from zonemeter.llm.near_duplicates import Likeness, group_near_duplicates
+from zonemeter.llm.nearest_neighbours import build_index, search_index
 from zonemeter.llm.packing import pack_documents
 from zonemeter.llm.sharding import shuffle_into_shards
 from zonemeter.llm.tables import read_corpus_table
+from zonemeter.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from zonemeter.llm.url_filters import ALLOW, BLOCK, judge_urls
 from zonemeter.sources.tables import literal_table
 
 URL_RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
 SHARDS = 8
+NEIGHBOURS, QUERY_EVERY = 20, 20
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 2
 
+# The fold that each model does not learn from, and the number of folds.
+LANGUAGE_HOLDOUT, TOXICITY_HOLDOUT = (2, 7), (0, 5)
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to a fold, by the CRC-32 of its id as text. A null id belongs to none."""
@@ -43,6 +51,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other vectors, among all, for every twentieth vector."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search_index(build_index(vectors), queries, NEIGHBOURS, skip_own=True)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it comes from."""
     docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
@@ -56,22 +71,55 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of documents in standard sequences, with a digest in place of their token ids.
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a trigram model of six sevenths of the corpus."""
+    model = train_language_model(read_corpus_table(spark, data_dir, "documents"), learn=~_in_fold(*LANGUAGE_HOLDOUT))
+    return model.score_corpus().select(
+        "doc_id",
+        (~F.col("learnt")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents in standard sequences. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the tokens of each document lie in the training sequences."""
-    return pack_for_training(read_corpus_table(spark, data_dir, "documents"))
+    """Where the tokens of each document lie in the training sequences, with a digest of their ids."""
+    return pack_for_training(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document when those with a similarity of 0.85 or more are linked."""
     return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Likeness(similarity=0.85))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of these documents that has seen four fifths of the folder's labels."""
+    return train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_in_fold(*TOXICITY_HOLDOUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was withheld from the model."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        _in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -1,9 +1,12 @@
 """Intermediate tables and files in the shared folder, where they survive the loss of executors."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from urllib.parse import urlsplit
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from zonemeter.plans.lineage import scratch_folder
 
@@ -30,6 +33,17 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``stored``, for tables that are needed only within the block. Their new folder is removed after it."""
+    folder, numbers = scratch_folder(spark, "workspace"), count()
+    try:
+        yield lambda frame: stored(frame, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark spells it, and the path within it, for tasks that open files."""
     scheme = urlsplit(path).scheme

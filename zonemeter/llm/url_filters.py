@@ -30,7 +30,7 @@ def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _url_parts(url: Column) -> tuple[Column, Column, Column]:
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
     """The host, the path and the query with its question mark."""
     host, path, query = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, part) for part in (1, 2, 3))
     return _lower(host), path, query
@@ -86,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
-    host, path, query = _url_parts(F.col("row.url"))
+    host, path, query = url_parts(F.col("row.url"))
     rows = pages.drop("host", "path", "rule", "verdict").select(F.struct("*").alias("row"))
     rows = rows.select("row", host.alias("host"), path.alias("path"), F.concat(host, path, query).alias("address"))
     tokens = rows.select("address").distinct().withColumn("token", F.explode(_tokens(F.col("address"), _URL_TOKEN)))
