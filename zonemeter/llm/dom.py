@@ -17,7 +17,9 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _BREAKS = frozenset("body br head hr html".split())
 _EMPTY = frozenset("area base col embed img input link meta source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that a start tag ends, and those beyond which it does not look.
 _ENDS = {
@@ -32,7 +34,8 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
+    "subscribe".split()
 )
 
 _MARKUP = re.compile(
@@ -107,8 +110,8 @@ class _TreeBuilder:
             self._in_link = "href" in attributes.lower()
         elif self._muted:
             self._muted += [tag] * (tag == self._muted[0])
-        elif attributes and tag not in _EMPTY and self.open[-1].tag != "pre" and _describe(tag, attributes).is_furniture:
-            self._muted = [tag]
+        elif attributes and tag not in _EMPTY and self.open[-1].tag != "pre":
+            self._muted = [tag] if _describe(tag, attributes).is_furniture else []
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_text()
@@ -147,7 +150,8 @@ class _TreeBuilder:
 def _finish(node: Node) -> set[str]:
     """Work out the shapes. A form or a mere wrapper around the whole story is not furniture, whatever it is called."""
     inside = set().union(*map(_finish, node.children))
-    holds_story = "main" in inside or ({"h1", "p"} <= inside and (node.tag == "form" or "article" in {node.tag, *inside}))
+    is_article_or_form = node.tag == "form" or "article" in {node.tag, *inside}
+    holds_story = "main" in inside or ({"h1", "p"} <= inside and is_article_or_form)
     node.is_furniture &= not holds_story
     node.shape = hash((node.tag, node.name, node.is_furniture, *dict.fromkeys(child.shape for child in node.children)))
     return inside | {node.tag}

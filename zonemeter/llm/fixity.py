@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.llm.storage import stored
+from zonemeter.llm.warc import RECORD
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 
@@ -47,11 +48,12 @@ def _parents(children: DataFrame, level: int, span: int) -> DataFrame:
 def build_forest(records: DataFrame, leaf_bytes: int = 1 << 16, fan_out: int = 32) -> MerkleForest:
     """The trees over the rows of ``read_record_digests``, as high as the longest file needs.
 
-    No group is larger than the records of one leaf or the children of one node, however long a file is.
+    No group is larger than the records of one leaf or the children of one node, however long a file is. Rows
+    without a replica, file or offset are ignored, as are other columns, and repeated rows count once.
     """
     if leaf_bytes < 1 or fan_out < 2:
         raise ValueError("a leaf must cover at least one byte, and a node have room for two children")
-    records = stored(records)
+    records = stored(records.select(*RECORD.names).dropna(subset=[*_TREE, "offset"]).distinct())
     last_node = (records.agg(F.max("offset")).first()[0] or 0) // leaf_bytes
     entries = records.select(
         *_TREE, F.col("offset").alias("node"), "digest", F.lit(1).alias("records"), F.col("length").alias("bytes")
@@ -122,17 +124,20 @@ def locate_damage(forest: MerkleForest, trusted: str, others: list[str]) -> Data
     there is one, and so name the bytes to restore. Equal replicas and empty archives give no rows.
     """
     roots = compare_roots(forest, trusted, others)
-    suspects = materialize(roots.where(F.col("file_state") != "intact").select(*_TREE, F.lit(0).cast("long").alias("node")))
+    damaged = roots.where(F.col("file_state") != "intact")
+    suspects = materialize(damaged.select(*_TREE, F.lit(0).cast("long").alias("node")))
     for level in reversed(forest.levels[:-1]):
         children = _side_by_side(level, suspects, trusted, "node", forest.fan_out)
         suspects = materialize(children.where(_differs()).select(*_TREE, "node"))
-    findings = materialize(_side_by_side(forest.records, suspects, trusted, "offset", forest.leaf_bytes).where(_differs()))
+    records = _side_by_side(forest.records, suspects, trusted, "offset", forest.leaf_bytes)
+    findings = materialize(records.where(_differs()))
+    has_moved = F.col("found_at").isNotNull() & F.col("found").isNull()
     record = F.coalesce("expected", "found")
     return _with_moves_marked(findings).select(
         *_TREE,
         "offset",
         *(record[name].alias(name) for name in ("length", "record_id", "target_uri")),
-        F.when(F.col("found_at").isNotNull() & F.col("found").isNull(), "moved").otherwise(_state()).alias("record_state"),
+        F.when(has_moved, "moved").otherwise(_state()).alias("record_state"),
         "found_at",
     )
 

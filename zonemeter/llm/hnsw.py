@@ -35,7 +35,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, breadth: int, seed: int) -> "Graph":
-        """Insert vectors that are in random order. A node has ``degree`` neighbours, and twice as many at the bottom."""
+        """Insert vectors that are in random order. A node has ``degree`` neighbours, or twice that at the bottom."""
         levels = np.random.default_rng(seed).geometric(1 - 1 / degree, len(vectors)) - 1
         sizes = [int((levels >= level).sum()) for level in range(levels.max() + 1)]
         graph = cls.from_flat(vectors, np.full(degree * (sizes[0] + sum(sizes)), -1, np.int32), sizes)
@@ -88,7 +88,7 @@ class Graph:
         return found
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Choose neighbours: first the candidates nearer to the node than to any chosen before, then the best others."""
+        """Choose neighbours: first those nearer to the node than to any chosen before, then the best others."""
         scores = _products(self.vectors[nodes], self.vectors, candidates, candidates >= 0)
         scores, candidates = _best(max(count, (candidates >= 0).sum(axis=1).max()), scores, candidates)
         points = self.vectors[candidates]

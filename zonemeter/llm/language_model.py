@@ -75,7 +75,8 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _messages_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, Iterator[dict]]]:
-    messages = (row for batch in batches for start in range(0, len(batch), 64) for row in batch[start:][:64].to_pylist())
+    slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
+    messages = (row for rows in slices for row in rows.to_pylist())
     return groupby(messages, itemgetter(key))
 
 
@@ -141,7 +142,8 @@ def _build_shards(blocks: DataFrame, crowded: DataFrame, summary: Summary, folde
 def _smoothed(crowded: DataFrame, shards: DataFrame, discount: float) -> DataFrame:
     """The ``probability`` and ``backoff`` of the crowded contexts, which no single shard can know."""
     scattered = shards.select(F.inline(F.arrays_zip("key", "successors")))
-    successors = scattered.union(crowded.select("parent", F.lit(1))).groupBy("key").agg(F.sum("successors").alias("kinds"))
+    children = scattered.union(crowded.select("parent", F.lit(1)))
+    successors = children.groupBy("key").agg(F.sum("successors").alias("kinds"))
     parents = crowded.select(F.col("key").alias("parent"), F.col("count").alias("parent_count"))
     return (
         crowded.join(successors, "key")
@@ -201,7 +203,7 @@ class LanguageModel:
         return self._score_blocks(encoded).drop("learnt")
 
     def score_corpus(self) -> DataFrame:
-        """``score`` for all documents that training was given, which are already encoded, and whether each was ``learnt``."""
+        """``score`` for the documents given to training, which are already encoded, and whether each was ``learnt``."""
         return self._score_blocks(self._table("blocks"))
 
     def _answers(self, questions: DataFrame) -> DataFrame:
@@ -234,7 +236,8 @@ class LanguageModel:
                 shards, parts = zip(*_by_shard(layout().route(ngrams)[0]), strict=True)
                 packed = [pack(ngrams.take(part, axis=1), WORD_ID) for part in parts]
                 sizes = [len(part) for part in parts]
-                yield pa.record_batch({"block": [block.number] * len(parts), "shard": shards, "size": sizes, "ngrams": packed})
+                numbers = [block.number] * len(parts)
+                yield pa.record_batch({"block": numbers, "shard": shards, "size": sizes, "ngrams": packed})
 
         def combine(row: pa.Table, answers: pa.Table) -> pa.Table:
             (block,) = Block.read(row, summary.documents)

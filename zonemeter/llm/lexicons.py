@@ -123,7 +123,8 @@ def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
         return {}
-    counts = examples.select("text", "toxic").mapInArrow(_count_uses, "term string, witnesses int, toxic int, clean int")
+    columns = "term string, witnesses int, toxic int, clean int"
+    counts = examples.select("text", "toxic").mapInArrow(_count_uses, columns)
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     tested = materialize(totals.where(F.col("witnesses") > 1).withColumn("surprise", _surprise(toxic_share)))
     is_suspect = (F.col("toxic") > F.col("clean")) & (F.col("surprise") > math.log1p(tested.count()))

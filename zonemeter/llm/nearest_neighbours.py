@@ -29,7 +29,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _in_parts(vectors: DataFrame, part: str, part_rows: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The distinct usable rows with a random ``part``, and the number of ``parts`` for each number of dimensions."""
     rows = materialize(_usable(vectors).distinct())
-    sizes = broadcast_if_small(materialize(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / part_rows).alias("parts"))))
+    parts = F.ceil(F.count("*") / part_rows).alias("parts")
+    sizes = broadcast_if_small(materialize(rows.groupBy("dimensions").agg(parts)))
     lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), "parts")
     return rows.join(sizes, "dimensions").withColumn(part, lot).drop("parts"), sizes
 
@@ -49,7 +50,12 @@ def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarra
 
 
 def build_index(
-    vectors: DataFrame, path: str | None = None, shard_rows: int = 8192, degree: int = 16, breadth: int = 64, seed: int = 0
+    vectors: DataFrame,
+    path: str | None = None,
+    shard_rows: int = 8192,
+    degree: int = 16,
+    breadth: int = 64,
+    seed: int = 0,
 ) -> DataFrame:
     """Index all ``vectors`` (``vec_id``, ``embedding``) and store the index as Parquet, at ``path`` if one is given.
 

@@ -1,6 +1,8 @@
 """The corpus operators with their standard settings, each applied to its table in a data folder."""
 
 import os
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ TOKENIZER_FILE, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 2
 LANGUAGE_HOLDOUT, TOXICITY_HOLDOUT = (2, 7), (0, 5)
 
 
+def plain_sql(query: Callable) -> str | None:
+    """A query's result stated for DuckDB over views named like the tables, or None if SQL cannot state it."""
+    source = resources.files(__package__).joinpath("sql", f"{query.__name__}.sql")
+    return source.read_text(encoding="utf-8") if source.is_file() else None
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to a fold, by the CRC-32 of its id as text. A null id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

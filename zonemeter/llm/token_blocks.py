@@ -84,7 +84,8 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, keep: Callable[[Data
         ids, counts = np.full(entries["size"][0].as_py(), UNKNOWN), np.zeros(entries["size"][0].as_py(), np.int64)
         places = entries["place"].to_numpy()
         ids[places], counts[places] = entries["word_id"].to_numpy(), entries["count"].to_numpy()
-        return pa.table({"block": entries["block"][:1], "word_ids": [pack(ids, WORD_ID)], "counts": [pack(counts, np.int64)]})
+        packed = {"word_ids": [pack(ids, WORD_ID)], "counts": [pack(counts, np.int64)]}
+        return pa.table({"block": entries["block"][:1], **packed})
 
     entries = blocks.select("block", F.size("words").alias("size"), "words")
     entries = entries.select("block", "size", F.posexplode("words").alias("place", "word"))

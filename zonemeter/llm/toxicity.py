@@ -95,7 +95,8 @@ def _label_model(ballots: DataFrame, panel: Panel) -> LabelModel:
 
 def _sample(ballots: DataFrame, sample_bytes: int) -> DataFrame:
     """The ``lot`` of each distinct text in the sample, and as its ``importance`` how many it stands for."""
-    texts = ballots.select("lot", "bytes", F.least(F.bit_count("ballot"), F.lit(_TOP_STRATUM)).alias("stratum")).distinct()
+    stratum = F.least(F.bit_count("ballot"), F.lit(_TOP_STRATUM)).alias("stratum")
+    texts = ballots.select("lot", "bytes", stratum).distinct()
     importance = F.ceil(F.sum("bytes") * (_TOP_STRATUM + 1) / sample_bytes).alias("importance")
     weighted = texts.join(F.broadcast(texts.groupBy("stratum").agg(importance)), "stratum")
     return weighted.where(F.pmod("lot", "importance") == 0).select("lot", "importance")

@@ -1,6 +1,6 @@
 """Reading the records of WARC files, plain or gzipped record by record, as digests of their stored bytes.
 
-A damaged file cannot be trusted for its lengths, so records are told by how they begin: a version line after
+A damaged file cannot be trusted for its lengths, so records are told by how they begin: a header after
 a blank line, or a gzip member that starts with one. Every byte then belongs to exactly one record, damage stays
 in the record that it hit, and a file can be read in ranges by several tasks. A payload that holds a WARC file
 counts as several records, alike in every copy.
@@ -15,12 +15,13 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.storage import locate
 from zonemeter.llm.tasks import portions, shuffle_partitions
 from zonemeter.sources import files
 
-_PLAIN_START = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)\d\.\d+\r\n")
+_PLAIN_START = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)\d\.\d{1,3}\r\n[\w-]{1,64}:")
 _GZIP_START = re.compile(rb"\x1f\x8b\x08")
 _FIELDS = {
     name: re.compile(rb"\r\n" + header + rb":[ \t]*([^\r\n]*)", re.IGNORECASE)
@@ -31,7 +32,7 @@ _FIELDS = {
 _WINDOW, _BEHIND, _HEADER = 4 << 20, 4, 4096
 _RECORDS_PER_BATCH = 4096
 
-_RECORD = pa.schema(
+RECORD = pa.schema(
     {
         "replica": pa.string(),
         "file": pa.string(),
@@ -88,14 +89,15 @@ def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with system.open_input_file(path) as source:
             records = scan_records(source, part["start"], part["end"], path.endswith(".gz"))
             for some in portions(records, lambda _: 1, _RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist([part | record for record in some], _RECORD)
+                yield pa.RecordBatch.from_pylist([part | record for record in some], RECORD)
 
 
 def _listing(spark: SparkSession, replica: str, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     from_root = F.regexp_replace("path", r"^[^/]*(//[^/]*)?", "")
     name = F.substr(from_root, F.lit(len(files.absolute(spark, folder).rstrip("/")) + 2))
-    return reader.load(files.literal(folder)).select(F.lit(replica).alias("replica"), name.alias("file"), "path", "length")
+    listed = reader.load(files.literal(folder))
+    return listed.select(F.lit(replica).alias("replica"), name.alias("file"), "path", "length")
 
 
 def read_record_digests(spark: SparkSession, replicas: Mapping[str, str], range_bytes: int = 128 << 20) -> DataFrame:
@@ -108,5 +110,5 @@ def read_record_digests(spark: SparkSession, replicas: Mapping[str, str], range_
     listing = reduce(DataFrame.union, (_listing(spark, replica, folder) for replica, folder in replicas.items()))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
     parts = listing.withColumn("start", starts).withColumn("end", F.col("start") + range_bytes)
-    columns = "replica string, file string, offset long, length long, record_id string, target_uri string, digest binary"
+    columns = from_arrow_schema(RECORD)
     return parts.repartition(shuffle_partitions(parts), "path", "start").mapInArrow(_scan_ranges, columns)

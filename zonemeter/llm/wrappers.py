@@ -118,7 +118,9 @@ def _child_slots(slot: Slot, nodes: list[Node]) -> list[Slot]:
     return slot.alignments[shapes]
 
 
-def _passages(path: tuple[Step, ...], container_depth: int, furniture: tuple[Node, ...], in_story: bool) -> Iterator[Passage]:
+def _passages(
+    path: tuple[Step, ...], container_depth: int, furniture: tuple[Node, ...], in_story: bool
+) -> Iterator[Passage]:
     """Align the subtree at the end of a path. ``furniture`` lists the elements above that are marked as such."""
     parent, runs = path[-1].node, _runs(path[-1].node)
     for run, slot in zip(runs, _child_slots(path[-1].slot, [run[0] for run in runs]), strict=True):
@@ -126,7 +128,8 @@ def _passages(path: tuple[Step, ...], container_depth: int, furniture: tuple[Nod
             longer = (*path, Step(node, slot, len(run) > 1))
             if node.text:
                 is_menu = node.tag == LINKS and parent.tag not in _QUOTES_LINKS
-                heads_story = in_story and parent.tag in HEADINGS and all("header" in f"{each.tag} {each.name}" for each in furniture)
+                only_headers = all("header" in f"{each.tag} {each.name}" for each in furniture)
+                heads_story = in_story and parent.tag in HEADINGS and only_headers
                 yield Passage(longer, container_depth, is_menu or (bool(furniture) and not heads_story), in_story)
             else:
                 is_flow = node.tag in _FLOW or (len(run) > 1 and all(child.text for child in node.children))
@@ -146,7 +149,7 @@ def _widened(path: tuple[Step, ...], content: list[Passage]) -> tuple[Step, ...]
     others = {passage.container.node for passage in content if passage.container_depth == len(path)} - {path[-1].node}
     while len(path) > 2:
         node, siblings = path[-1].node, path[-2].node.children
-        has_twin = node.name and any(each in others and (each.tag, each.name) == (node.tag, node.name) for each in siblings)
+        has_twin = node.name and any(each in others and each.name == node.name for each in siblings)
         if not (has_twin or path[-1].is_repeated or sum(each.tag == "section" == node.tag for each in siblings) > 1):
             break
         path = path[:-1]
@@ -205,7 +208,8 @@ class Wrapper:
                 if passage.path[-1].node.tag != LINKS:
                     weight = len(passage.text) + 200 * passage.is_headline * (len(passage.container.node.children) > 1)
                     weights[passage.container.slot] += weight * (4 if passage.is_in_story else 1)
+        mean_weights = {slot: weights[slot] / count for slot, count in instances.items()}
         for content in contents:
-            richest = max(content, key=lambda each: weights[each.container.slot] / instances[each.container.slot], default=None)
+            richest = max(content, key=lambda each: mean_weights[each.container.slot], default=None)
             region = _widened(richest.path[: richest.container_depth], content) if content else ()
             yield "\n".join(each.text for each in content if each.is_headline or each.path[: len(region)] == region)
