@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.llm.storage import stored
+from zonemeter.llm.storage import stored, stored_for_joins
 from zonemeter.llm.warc import RECORD
 from zonemeter.plans.joins import lookup
-from zonemeter.plans.lineage import materialize
 
 _TREE = ["replica", "file"]
 
@@ -58,21 +57,26 @@ def build_forest(records: DataFrame, leaf_bytes: int = 1 << 16, fan_out: int = 3
     entries = records.select(
         *_TREE, F.col("offset").alias("node"), "digest", F.lit(1).alias("records"), F.col("length").alias("bytes")
     )
-    levels = [materialize(_parents(entries, 0, leaf_bytes))]
+    levels = [stored(_parents(entries, 0, leaf_bytes))]
     while last_node:
-        levels.append(materialize(_parents(levels[-1], len(levels), fan_out)))
+        levels.append(stored(_parents(levels[-1], len(levels), fan_out)))
         last_node //= fan_out
     return MerkleForest(records, levels, leaf_bytes, fan_out)
 
 
-def _side_by_side(rows: DataFrame, suspects: DataFrame, trusted: str, place: str, span: int) -> DataFrame:
-    """What the trusted replica has, and what was ``found`` in the other, at each place below the suspect nodes."""
+def _paired(expected: DataFrame, found: DataFrame, *keys: str) -> DataFrame:
+    """A full join of what the trusted replica has and what was found in another, in one shuffle."""
+    sides = expected.withColumnRenamed("found", "expected").unionByName(found, allowMissingColumns=True)
+    return sides.groupBy(*_TREE, *keys).agg(*(F.max(side).alias(side) for side in ("expected", "found")))
+
+
+def _mismatches(rows: DataFrame, suspects: DataFrame, trusted: str, place: str, span: int) -> DataFrame:
+    """The places below the suspect nodes at which the two sides differ."""
     details = F.struct(*(name for name in rows.columns if name not in (*_TREE, place))).alias("found")
     children = rows.select(*_TREE, place, details, _divided(place, span).alias("parent"))
     suspects = suspects.select(*_TREE, F.col("node").alias("parent"))
     expected = children.where(F.col("replica") == trusted).drop("replica").join(suspects, ["file", "parent"])
-    found = children.join(suspects, [*_TREE, "parent"])
-    return expected.withColumnRenamed("found", "expected").join(found, [*_TREE, "parent", place], "full").drop("parent")
+    return _paired(expected, children.join(suspects, [*_TREE, "parent"]), place).where(_differs())
 
 
 def _differs() -> Column:
@@ -91,8 +95,8 @@ def compare_roots(forest: MerkleForest, trusted: str, others: list[str]) -> Data
     """
     roots = forest.levels[-1].select(*_TREE, F.struct("digest", "records").alias("found"))
     each_other = F.explode(F.lit(others).cast("array<string>")).alias("replica")
-    expected = roots.where(F.col("replica") == trusted).select(each_other, "file", F.col("found").alias("expected"))
-    return expected.join(roots.where(F.col("replica").isin(others)), _TREE, "full").select(
+    expected = roots.where(F.col("replica") == trusted).select(each_other, "file", "found")
+    return _paired(expected, roots.where(F.col("replica").isin(others))).select(
         *_TREE,
         _state().alias("file_state"),
         F.lower(F.hex("expected.digest")).alias("expected_root"),
@@ -104,33 +108,31 @@ def compare_roots(forest: MerkleForest, trusted: str, others: list[str]) -> Data
 def _with_moves_marked(findings: DataFrame) -> DataFrame:
     """Bytes put in or taken out shift all later records, whose content then turns up among the findings again."""
 
-    def seen_as(side: str, other: str) -> DataFrame:
-        return findings.groupBy(*_TREE, F.col(f"{side}.digest").alias(f"{other}_digest")).agg(
-            F.min("offset").alias(f"{side}_at")
-        )
+    def offset_if(side: str) -> Column:
+        return F.min(F.when(F.col(f"{side}.digest") == F.col("digest"), F.col("offset"))).alias(f"{side}_at")
 
-    marked = findings.withColumns({f"{side}_digest": F.col(f"{side}.digest") for side in ("expected", "found")})
-    marked = lookup(marked, seen_as("found", "expected"), [*_TREE, "expected_digest"], "left")
-    marked = lookup(marked, seen_as("expected", "found"), [*_TREE, "found_digest"], "left")
+    both_digests = findings.withColumn("digest", F.explode(F.array("expected.digest", "found.digest")))
+    places = stored_for_joins(both_digests.groupBy(*_TREE, "digest").agg(offset_if("expected"), offset_if("found")))
+    marked = findings
+    for side in ("expected", "found"):
+        marked = marked.withColumn("digest", F.col(f"{side}.digest"))
+        marked = lookup(marked, places.drop(f"{side}_at"), [*_TREE, "digest"], "left")
     unexplained = F.when(F.col("expected_at").isNull(), F.col("found"))
     return marked.withColumn("found", unexplained).where(F.col("expected").isNotNull() | F.col("found").isNotNull())
 
 
-def locate_damage(forest: MerkleForest, trusted: str, others: list[str]) -> DataFrame:
-    """One row for each ``offset`` at which a ``replica`` of a ``file`` departs from the trusted one.
+def locate_damage(forest: MerkleForest, roots: DataFrame, trusted: str) -> DataFrame:
+    """One row for each ``offset`` at which a replica departs from the trusted one, given ``compare_roots``.
 
     The ``record_state`` is ``altered``, ``missing``, ``extra``, or ``moved`` if the record is sound but now
     ``found_at`` another offset. ``length``, ``record_id`` and ``target_uri`` are those of the trusted record, if
     there is one, and so name the bytes to restore. Equal replicas and empty archives give no rows.
     """
-    roots = compare_roots(forest, trusted, others)
-    damaged = roots.where(F.col("file_state") != "intact")
-    suspects = materialize(damaged.select(*_TREE, F.lit(0).cast("long").alias("node")))
+    suspects = roots.where(F.col("file_state") != "intact").withColumn("node", F.lit(0).cast("long"))
     for level in reversed(forest.levels[:-1]):
-        children = _side_by_side(level, suspects, trusted, "node", forest.fan_out)
-        suspects = materialize(children.where(_differs()).select(*_TREE, "node"))
-    records = _side_by_side(forest.records, suspects, trusted, "offset", forest.leaf_bytes)
-    findings = materialize(records.where(_differs()))
+        children = _mismatches(level, suspects, trusted, "node", forest.fan_out)
+        suspects = stored_for_joins(children.select(*_TREE, "node"))
+    findings = stored(_mismatches(forest.records, suspects, trusted, "offset", forest.leaf_bytes))
     has_moved = F.col("found_at").isNotNull() & F.col("found").isNull()
     record = F.coalesce("expected", "found")
     return _with_moves_marked(findings).select(
@@ -144,6 +146,6 @@ def locate_damage(forest: MerkleForest, trusted: str, others: list[str]) -> Data
 
 def audit(forest: MerkleForest, trusted: str, others: list[str]) -> DataFrame:
     """Every row of ``compare_roots``, once for each of its rows in ``locate_damage``, or with nulls if it is intact."""
-    roots = compare_roots(forest, trusted, others)
-    damaged = lookup(locate_damage(forest, trusted, others), roots, _TREE)
+    roots = stored_for_joins(compare_roots(forest, trusted, others))
+    damaged = lookup(locate_damage(forest, roots, trusted), roots, _TREE)
     return roots.where(F.col("file_state") == "intact").unionByName(damaged, allowMissingColumns=True)

@@ -6,10 +6,13 @@ from itertools import count
 from urllib.parse import urlsplit
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from zonemeter.plans.joins import row_bytes
 from zonemeter.plans.lineage import scratch_folder
 
+_BROADCAST_BYTES = 16 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may weigh megabytes, so row groups are kept small and their size is checked often.
@@ -33,6 +36,14 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stored_for_joins(frame: DataFrame) -> DataFrame:
+    """``stored``, measured on the way, and marked for a broadcast if it is small and for a shuffle join if not."""
+    observation = Observation()
+    table = stored(frame.observe(observation, F.sum(row_bytes(frame)).alias("size")))
+    is_small = (observation.get.get("size", _BROADCAST_BYTES) or 0) < _BROADCAST_BYTES
+    return table.hint("broadcast" if is_small else "merge")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Like ``stored``, for tables that are needed only within the block. Their new folder is removed after it."""

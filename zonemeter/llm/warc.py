@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.storage import locate
-from zonemeter.llm.tasks import portions, shuffle_partitions
+from zonemeter.llm.tasks import parts_for, portions
 from zonemeter.sources import files
 
 _PLAIN_START = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)\d\.\d{1,3}\r\n[\w-]{1,64}:")
@@ -110,5 +110,6 @@ def read_record_digests(spark: SparkSession, replicas: Mapping[str, str], range_
     listing = reduce(DataFrame.union, (_listing(spark, replica, folder) for replica, folder in replicas.items()))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
     parts = listing.withColumn("start", starts).withColumn("end", F.col("start") + range_bytes)
-    columns = from_arrow_schema(RECORD)
-    return parts.repartition(shuffle_partitions(parts), "path", "start").mapInArrow(_scan_ranges, columns)
+    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, parts_for(total_bytes, range_bytes))
+    return parts.repartition(tasks).mapInArrow(_scan_ranges, from_arrow_schema(RECORD))
