@@ -60,6 +60,17 @@ def _local_roots(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
     return materialize(ranked.mapInArrow(merge_partition, f"node {node_type}, root {node_type}"))
 
 
+def _in_one_pass(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
+    return _local_roots(edges.coalesce(1), seed, task_edges).withColumnRenamed("root", "component")
+
+
+def components_of_table(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """``connected_components`` for edges that are cheap to count. As few as one task holds need no contraction."""
+    if edges.count() < task_edges:
+        return _in_one_pass(edges, 0, task_edges)
+    return connected_components(edges, F.col("a"), task_edges)
+
+
 def connected_components(edges: DataFrame, place: Column, task_edges: int = TASK_EDGES) -> DataFrame:
     """``node`` and ``component`` for every end of an edge (``a``, ``b``).
 
@@ -86,8 +97,7 @@ def connected_components(edges: DataFrame, place: Column, task_edges: int = TASK
             .distinct()
         )
         if edges.count() < task_edges:
-            remainder = _local_roots(edges.coalesce(1), seed, task_edges)
-            contractions.append(remainder.withColumnRenamed("root", "component"))
+            contractions.append(_in_one_pass(edges, seed, task_edges))
             break
         edges = edges.union(edges.select("b", "a")).repartition("a").sortWithinPartitions("a")
 
