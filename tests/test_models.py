@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import RUN, at, building_table, line, log_table, zone_table
+from tests.builders import RUN, at, building_table, line, log_table, request, table, zone_table
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from zonemeter.jobs import training
-from zonemeter.models import hit_probability, latency_regimes, miss_latency, traffic_skew, zone_types
+from zonemeter.models import hit_probability, latency_regimes, miss_latency, request_volume, traffic_skew, zone_types
 from zonemeter.operators.sketches import hot_keys
 from zonemeter.queries import with_shared_definitions
 from zonemeter.queries.logs import HELD_OUT_FROM
@@ -94,6 +94,24 @@ def test_the_forecast_is_no_worse_than_hourly_means(spark, data_dir, folder):
     assert error <= 1.1 * baseline
 
 
+def office_hours(days):
+    draw = np.random.default_rng(3)
+    hours = [hour for hour in range(24 * days) for _ in range(draw.poisson(600 if 9 <= hour % 24 < 17 else 30))]
+    return [request(number, 3600 * hour, f"q{1 + number % 2}") for number, hour in enumerate(hours)]
+
+
+def test_sharp_daily_edges_are_not_smoothed_away(spark):
+    hours = request_volume.forecast(table(spark, "zone_requests", office_hours(7)), at(6 * 86400))
+    error, baseline = request_volume.evaluate(hours).first()
+    assert error <= 1.1 * baseline
+
+
+def test_requests_from_ten_days_back_shape_the_forecast_but_not_the_baseline(spark):
+    requests = table(spark, "zone_requests", [request(number, 7200) for number in range(4)])
+    hours = request_volume.forecast(requests, at(10 * 86400)).where("predicted + baseline > 0")
+    assert_rows(hours, [("q1", at(10 * 86400 + 7200), 0, 4.0, 0.0)])
+
+
 def likeliest_exponent(counts):
     log_ranks, low, high = np.log(np.arange(1, len(counts) + 1)), 0.0, 10.0
     observed = np.average(log_ranks, weights=sorted(counts, reverse=True))
@@ -142,6 +160,19 @@ def test_a_planted_slowdown_is_found_and_a_warming_cache_is_not_mistaken_for_one
     assert regimes.where("is_slow").first().slowdown == pytest.approx(3, rel=0.15)
 
 
+def test_mostly_and_wholly_slow_runs_and_brief_stalls_are_flagged_but_not_an_outlier(spark):
+    draw = np.random.default_rng(9)
+    slow_spans = {"mostly": (0, 120, 3), "wholly": (0, 200, 3), "stall": (50, 55, 40)}
+    slow_spans |= {"calm": (0, 0, 1), "blip": (50, 50.5, 1e4)}
+    lines = [
+        line(seconds, "hit", "k", str(draw.lognormal(-8, 0.4) * factor ** (start <= seconds < end)), f"{name}_a_b.csv")
+        for name, (start, end, factor) in slow_spans.items()
+        for seconds in (np.arange(400) / 2).tolist()
+    ]
+    slow = latency_regimes.latency_regimes(log_table(spark, lines)).where("is_slow")
+    assert_rows(slow.select("experiment", "n_events"), [("mostly_a_b", 240), ("wholly_a_b", 400), ("stall_a_b", 10)])
+
+
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):
     key = F.when(F.col("id") % 1000 < 3, F.col("id") % 1000).otherwise(F.col("id")).cast("string")
     lines = spark.range(200_000, numPartitions=4).select(key.alias("cache_key"), F.lit("miss").alias("evento"))

@@ -2,7 +2,8 @@
 
 A slow host multiplies hit and miss latencies alike, so it shifts the logarithm of both. Spark sums the
 log latencies in short steps of time. Neighbouring stretches of a run, of which there are no more than
-it has steps, are then merged until every remaining difference is both significant and large.
+it has steps, are then merged until every remaining difference is both significant and large. Each
+stretch is measured against the usual level of all experiments, so a run that is slow throughout stands out too.
 """
 
 import math
@@ -14,16 +15,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.functions.numeric import floor_to, or_zero
+from zonemeter.functions.numeric import floor_to, or_zero, ratio
 from zonemeter.functions.outcomes import HIT, MISS, has_outcome
 from zonemeter.functions.times import micros
 from zonemeter.operators.events import answered, measured, timed
+from zonemeter.plans.lineage import materialize_observing
+from zonemeter.plans.quantiles import exact_quantiles
 
 _OUTCOMES = {"hit": HIT, "miss": MISS}
 # A change must explain this many times the noise variance, times the log of the number of events.
 _PENALTY = 3.0
-# Fewer events than this are outliers, however slow they are, and not a regime.
-_LEAST_EVENTS = 20
+# An event testifies to a change with at most this many standard deviations, so outliers alone are not significant.
+_MOST_DEVIATIONS = 2.0
+# A host is at times slower than usual but never faster, so the usual level is this quantile of the runs' levels.
+_USUAL_QUANTILE = 0.25
+# Runs count by their events up to this many: a single line says little, and one long run must not decide alone.
+_FULL_WEIGHT = 1000
+# A regime is slow beyond chance if it lies this many standard errors above the usual level.
+_STANDARD_ERRORS = 3.0
 
 # The segmentation travels with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,15 +45,21 @@ def _excess(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return sums - usual * counts
 
 
-def _regime_starts(counts: np.ndarray, sums: np.ndarray, penalty: float, min_shift: float) -> np.ndarray:
-    """The first step of each regime. Each pass drops the doubtful borders that are weaker than both neighbours."""
-    starts = np.arange(len(counts))
+def _regime_starts(
+    counts: np.ndarray, sums: np.ndarray, squares: np.ndarray, noise: float, min_shift: float
+) -> np.ndarray:
+    """The first step of each regime. Each pass drops the doubtful borders that are weaker than both neighbours.
+
+    A border is tested against the variance on its two sides, which an outlier raises as much as the mean.
+    """
+    starts, penalty = np.arange(len(counts)), _PENALTY * math.log1p(counts.sum())
     while True:
         sizes = np.add.reduceat(counts, starts)
-        shifts = np.diff(np.add.reduceat(sums, starts) / sizes)
-        gains = shifts**2 / (1 / sizes[:-1] + 1 / sizes[1:])
-        is_brief = np.minimum(sizes[:-1], sizes[1:]) < _LEAST_EVENTS
-        is_doubtful = is_brief | (gains <= penalty) | (np.abs(shifts) < min_shift)
+        means = np.add.reduceat(sums, starts) / sizes
+        doubts = np.maximum(np.add.reduceat(squares, starts) / sizes - means**2, noise) / sizes
+        shifts = np.abs(np.diff(means))
+        gains = np.minimum(shifts**2, _MOST_DEVIATIONS**2 * noise) / (doubts[:-1] + doubts[1:])
+        is_doubtful = (gains <= penalty) | (shifts < min_shift)
         if not is_doubtful.any():
             return starts
         strength = np.pad(np.where(is_doubtful, gains, np.inf), 1, constant_values=np.inf)
@@ -56,12 +71,30 @@ def _label_steps(steps: pa.Table, min_ratio: float) -> pa.Table:
     steps = steps.sort_by("first")
     per_outcome = [(steps[f"{name}_n"].to_numpy(), steps[f"{name}_sum"].to_numpy()) for name in _OUTCOMES]
     counts = sum(own_counts for own_counts, _ in per_outcome)
-    excess = sum(_excess(*figures) for figures in per_outcome)
+    excesses = [_excess(*figures) for figures in per_outcome]
+    scatter = steps["scatter"].to_numpy()
+    squares = scatter + sum(excess**2 / np.maximum(n, 1) for excess, (n, _) in zip(excesses, per_outcome, strict=True))
     freedom = counts.sum() - sum(np.count_nonzero(own_counts) for own_counts, _ in per_outcome)
-    noise = steps["scatter"].to_numpy().sum() / freedom if freedom else math.inf
-    starts = _regime_starts(counts, excess, _PENALTY * noise * math.log1p(counts.sum()), math.log(min_ratio))
-    regimes = np.searchsorted(starts, np.arange(len(steps)), side="right")
-    return steps.append_column("regime", pa.array(regimes, pa.int32())).append_column("excess", pa.array(excess))
+    noise = max(scatter.sum() / freedom if freedom else squares.sum() / counts.sum(), 1e-12)
+    starts = _regime_starts(counts, sum(excesses), squares, noise, math.log(min_ratio))
+    return steps.append_column("regime", pa.array(np.searchsorted(starts, np.arange(len(steps)), "right"), pa.int32()))
+
+
+def _usual_levels(steps: DataFrame) -> dict[str, float]:
+    """The usual mean log latency of each outcome that occurs, across experiments."""
+    runs = steps.groupBy("experiment").agg(
+        *(
+            F.struct(
+                F.lit(name).alias("outcome"),
+                F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias("level"),
+                F.least(F.sum(f"{name}_n"), F.lit(_FULL_WEIGHT)).alias("weight"),
+            ).alias(name)
+            for name in _OUTCOMES
+        )
+    )
+    levels = runs.select(F.inline(F.array(*_OUTCOMES)))
+    usual = exact_quantiles(levels, ["outcome"], "level", {"usual": _USUAL_QUANTILE}, "weight")
+    return dict(usual.select("outcome", "usual").collect())
 
 
 def _steps(lines: DataFrame, step_seconds: float) -> DataFrame:
@@ -80,19 +113,24 @@ def latency_regimes(lines: DataFrame, step_seconds: float = 5, min_ratio: float
     """One row per experiment and ``regime``, numbered from 1, over its hits and misses with a positive latency.
 
     ``hit_time`` and ``miss_time`` are geometric means in seconds. ``slowdown`` is the factor by which the
-    regime exceeds the run's usual level; from ``min_ratio`` on it ``is_slow``.
+    regime exceeds the usual level of all experiments. From ``min_ratio`` on it ``is_slow``, unless it has too few
+    events to rule out chance.
     """
-    steps = _steps(lines, step_seconds)
+    freedom = F.sum(sum(F.greatest(F.col(f"{name}_n") - 1, F.lit(0)) for name in _OUTCOMES))
+    steps, seen = materialize_observing(_steps(lines, step_seconds), noise=ratio(F.sum("scatter"), freedom))
+    usual = _usual_levels(steps)
     labelled = steps.groupBy("experiment").applyInArrow(
-        lambda run: _label_steps(run, min_ratio), f"{steps.schema.toDDL()}, regime int, excess double"
+        lambda run: _label_steps(run, min_ratio), f"{steps.schema.toDDL()}, regime int"
     )
     n_events = F.sum(F.col("hit_n") + F.col("miss_n"))
-    slowdown = F.exp(F.sum("excess") / n_events)
+    excess = sum(F.sum(f"{name}_sum") - usual.get(name, 0.0) * F.sum(f"{name}_n") for name in _OUTCOMES)
+    slowdown = F.exp(excess / n_events)
+    is_significant = excess > _STANDARD_ERRORS * F.sqrt(n_events * seen["noise"])
     return labelled.groupBy("experiment", "regime").agg(
         F.timestamp_micros(F.min("first")).alias("started_at"),
         F.timestamp_micros(F.max("last")).alias("ended_at"),
         n_events.alias("n_events"),
         *(F.exp(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))).alias(f"{name}_time") for name in _OUTCOMES),
         slowdown.alias("slowdown"),
-        (slowdown >= min_ratio).alias("is_slow"),
+        ((slowdown >= min_ratio) & is_significant).alias("is_slow"),
     )

@@ -1,4 +1,9 @@
-"""A day-ahead forecast of the hourly number of requests of each query type."""
+"""A day-ahead forecast of the hourly number of requests of each query type.
+
+The forecast is a weighted mean of all earlier days. Smoothing over neighbouring hours and pooling the types
+both trade noise for bias, and which is worth more depends on the traffic. So every combination of some settings
+predicts each recent day from all other days, and the best one makes the forecast.
+"""
 
 from datetime import datetime
 from itertools import product
@@ -6,48 +11,100 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonemeter.functions.json_values import constant
 from zonemeter.functions.keys import QUERY_TYPES
-from zonemeter.functions.numeric import ratio
+from zonemeter.functions.numeric import or_zero, ratio
 from zonemeter.functions.times import DAY, HOUR, epoch_micros, timestamp_at
+from zonemeter.plans.lineage import materialize
 from zonemeter.sources.tables import literal_table
 
-_HOURS = DAY // HOUR
-# How much of an hour's level is taken from each of the two hours next to it.
-_NEIGHBOUR_WEIGHT = 0.1
+BASELINE_DAYS = 6
 
+_CELL = ["query_type", "hour"]
+_CELLS = list(product(QUERY_TYPES, range(DAY // HOUR)))
 
-def forecast(requests: DataFrame, day: datetime, history_days: int = 6) -> DataFrame:
-    """``predicted``, ``baseline`` and ``actual`` requests for each type and each of the 24 hours from ``day``.
+# How much of an hour comes from each neighbour, how much from the profile of all types together, and how much
+# weight a day keeps for each day that it is older than the baseline's. The first of each all but is the baseline.
+_CHOICES = {"smoothing": (0.0, 0.05, 0.1, 0.2), "pooling": (0.0, 0.5, 1.0), "fading": (0.02, 0.7, 1.0)}
 
-    The baseline is a type's mean at the same hour of the preceding days. Bursts hit all types at once,
-    so the forecast is less noisy: one smoothed daily profile for all of them, times each type's share.
-    """
-    start = epoch_micros(day)
-    is_past = F.col("ts") < timestamp_at(start)
-    counts = (
-        requests.where(F.col("query_type").isin(*QUERY_TYPES))
-        .where(F.col("ts").between(timestamp_at(start - history_days * DAY), timestamp_at(start + DAY - 1)))
+
+def _hourly_counts(requests: DataFrame, start: int) -> DataFrame:
+    """``n`` for each type, hour and ``age``, which is 0 on the day from ``start`` and 1 on the day before."""
+    elapsed = F.unix_micros("ts") - start
+    hour, age = F.floor(F.pmod(elapsed, F.lit(DAY)) / HOUR), -F.floor(elapsed / DAY)
+    return (
+        requests.where(F.col("query_type").isin(*QUERY_TYPES) & (F.col("ts") < timestamp_at(start + DAY)))
         .select("request_id", "query_type", "ts")
         .distinct()
-        .groupBy("query_type", F.floor(F.pmod(F.unix_micros("ts") - start, F.lit(DAY)) / HOUR).alias("hour"))
-        .agg((F.count_if(is_past) / history_days).alias("baseline"), F.count_if(~is_past).alias("actual"))
-    )
-    grid = literal_table(requests.sparkSession, product(QUERY_TYPES, range(_HOURS)), "query_type string, hour long")
-    of_type, in_hour = Window.partitionBy("query_type"), Window.partitionBy("hour")
-    baseline = F.col("baseline")
-    before, after = (F.coalesce(F.lag(baseline, step).over(of_type.orderBy("hour")), baseline) for step in (1, -1))
-    smoothed = baseline + _NEIGHBOUR_WEIGHT * (before + after - 2 * baseline)
-    share = ratio(F.col("daily"), F.sum("daily").over(in_hour))
+        .groupBy("query_type", hour.alias("hour"), age.alias("age"))
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def _shaped_days(history: DataFrame) -> DataFrame:
+    """Every cell of every day that had requests, with its ``weight`` and ``shaped`` count under each ``choice``."""
+    cells = constant(
+        [dict(zip(_CELL, cell, strict=True)) for cell in _CELLS], "array<struct<query_type: string, hour: long>>"
+    )
+    choices = constant(
+        [dict(zip(_CHOICES, values, strict=True)) for values in product(*_CHOICES.values())],
+        "array<struct<smoothing: double, pooling: double, fading: double>>",
+    )
+    n, level = F.col("n"), F.col("level")
+    in_hour, of_type, in_day = (
+        F.sum(n).over(Window.partitionBy("age", *keys)) for keys in (["hour"], ["query_type"], [])
+    )
+    by_hour = Window.partitionBy("age", "query_type", "choice").orderBy("hour")
+    before, after = (F.coalesce(F.lag(level, step).over(by_hour), level) for step in (1, -1))
     return (
-        grid.join(counts, ["query_type", "hour"], "left")
+        history.select("age")
+        .distinct()
+        .select("age", F.inline(cells))
+        .join(history, ["age", *_CELL], "left")
         .fillna(0)
-        .withColumns({"smoothed": smoothed, "daily": F.sum(baseline).over(of_type)})
+        .repartition("age")
+        .withColumn("pooled", in_hour * of_type / in_day)
+        .withColumn("choice", F.explode(choices))
+        .withColumn("level", n + F.col("choice.pooling") * (F.col("pooled") - n))
+        .withColumn("shaped", level + F.col("choice.smoothing") * (before + after - 2 * level))
+        .withColumn("weight", F.pow("choice.fading", F.greatest(F.col("age") - BASELINE_DAYS, F.lit(0))))
+    )
+
+
+def _best_choice(days: DataFrame) -> DataFrame:
+    """The one choice with the least squared error when each recent day is left out and predicted."""
+    weight, shaped, cell = F.col("weight"), F.col("shaped"), Window.partitionBy("choice", *_CELL)
+    from_others = ratio(F.sum(weight * shaped).over(cell) - weight * shaped, F.sum(weight).over(cell) - weight)
+    errors = days.withColumn("error", (from_others - F.col("n")) ** 2 * (F.col("age") <= BASELINE_DAYS).cast("int"))
+    return errors.groupBy("choice").agg(F.sum("error").alias("error")).orderBy("error", "choice").limit(1)
+
+
+def forecast(requests: DataFrame, day: datetime) -> DataFrame:
+    """``predicted``, ``baseline`` and ``actual`` requests for each type and each of the 24 hours from ``day``.
+
+    The baseline is a type's mean at the same hour of the six days before. Days without any request are taken
+    to be missing from the table, and play no part in the prediction.
+    """
+    start, age = epoch_micros(day), F.col("age")
+    counts = materialize(_hourly_counts(requests, start))
+    days = materialize(_shaped_days(counts.where(age > 0)))
+    predicted = (
+        days.join(F.broadcast(_best_choice(days)), "choice")
+        .groupBy(*_CELL)
+        .agg(ratio(F.sum(F.col("weight") * F.col("shaped")), F.sum("weight")).alias("predicted"))
+    )
+    observed = counts.groupBy(*_CELL).agg(
+        F.sum(F.when(age == 0, F.col("n"))).alias("actual"),
+        (F.sum(F.when(age.between(1, BASELINE_DAYS), F.col("n"))) / BASELINE_DAYS).alias("baseline"),
+    )
+    return (
+        literal_table(requests.sparkSession, _CELLS, "query_type string, hour long")
+        .join(predicted, _CELL, "left")
+        .join(observed, _CELL, "left")
         .select(
             "query_type",
             F.timestamp_micros(start + F.col("hour") * HOUR).alias("hour_start"),
-            "actual",
-            (F.sum("smoothed").over(in_hour) * share).alias("predicted"),
-            "baseline",
+            *(or_zero(name).alias(name) for name in ("actual", "predicted", "baseline")),
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.functions.json_values import constant
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize_observing
 
 # Groups of about this many rows or fewer are left in one piece.
 BAND_ROWS = 200_000
@@ -66,16 +66,16 @@ def find_cuts(
     """
     position = F.struct(group_hash(keys).alias("_group"), *order)
     step = min(_SAMPLES_PER_BAND, band_rows)
-    sample = materialize(_sample(rows, step / band_rows, row_id).select(position.alias("position")))
+    drawn = _sample(rows, step / band_rows, row_id).select(position.alias("position"))
+    sample, seen = materialize_observing(drawn, size=F.count("*"))
     position_type = sample.schema["position"].dataType.simpleString()
-    sample_size = sample.count()
-    if sample_size <= step:
+    if seen["size"] <= step:
         return Cuts(position, position_type, [])
 
     def ends_band(point: Column, place: Column) -> Column:
         return (place % step == 0) & (F.get("sample", place - step)["_group"] == point["_group"])
 
-    thinned = sample.sample(min(1.0, band_limit(rows) * step / sample_size), seed=2)
+    thinned = sample.sample(min(1.0, band_limit(rows) * step / seen["size"]), seed=2)
     ordered = thinned.agg(F.sort_array(F.collect_list("position")).alias("sample"))
     points = ordered.select(F.to_json(F.filter("sample", ends_band))).first()[0]
     return Cuts(position, position_type, json.loads(points))

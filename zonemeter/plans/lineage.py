@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,12 +37,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and some aggregates of the table that are taken on the way and so need no job of their own."""
+    named, observation = [value.alias(name) for name, value in aggregates.items()], Observation()
+    kept = materialize(frame.observe(observation, *named))
+    return kept, observation.get or kept.agg(*named).first().asDict()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions, such as writes, at the same time. The first failure is raised when all have ended."""
     with ThreadPoolExecutor() as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:

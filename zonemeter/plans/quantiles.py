@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize_observing
 
 # The most rows that a bracket may hold for its values to be sorted.
 BRACKET_ROWS = 500_000
@@ -101,9 +101,9 @@ def exact_quantiles(
     brackets = _coarse_brackets(values, keys).where(is_wanted)
     any_crowded = True
     while any_crowded:
-        brackets = materialize(brackets)
-        any_crowded, size = brackets.agg(F.bool_or(is_crowded), F.sum(row_bytes(brackets))).first()
-        if (size or 0) <= BROADCAST_BYTES:
+        brackets, seen = materialize_observing(brackets, crowded=F.bool_or(is_crowded), size=F.sum(row_bytes(brackets)))
+        any_crowded = seen["crowded"]
+        if (seen["size"] or 0) <= BROADCAST_BYTES:
             brackets = F.broadcast(brackets)
         brackets = _subdivide(values, brackets, keys, is_crowded).where(is_wanted)
     return brackets.groupBy(*keys, "n").agg(
