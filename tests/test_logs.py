@@ -3,10 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import RUN, at, line, log_table, table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from zonemeter.operators import cache_behaviour, events, experiments, latency, metrics, reports
+from zonemeter.operators.stored_results import decode_results
+from zonemeter.sources.tables import read_table
 
 
 def test_the_three_hit_rates_count_different_lines(spark):
@@ -111,4 +114,20 @@ def test_messages_are_accepted_only_with_the_right_types(spark):
         '{"evento": "hit", "datos": null}': ("bad_datos", *nothing),
     }
     flattened = metrics.flatten_messages(table(spark, "metric_messages", [(1, at(0), body) for body in bodies]))
-    assert_rows(flattened.drop("message_id", "received_at"), [(body, *row) for body, row in bodies.items()])
+    found = flattened.select("body", "status", "evento", "cache_key", "t_res")
+    assert_rows(found, [(body, *row) for body, row in bodies.items()])
+
+
+def test_usual_bodies_read_the_same_when_they_go_through_the_json_parser(spark, data_dir):
+    messages = read_table(spark, data_dir, "metric_messages")
+    respelled = messages.withColumn("body", F.concat(F.lit(" "), "body"))
+    cut, parsed = (metrics.flatten_messages(each).drop("body", "t_res_text") for each in (messages, respelled))
+    assert_rows(cut, rows_of(parsed))
+
+
+def test_a_repeated_field_is_accepted_in_a_session_with_default_settings(spark):
+    body = '{"evento":"hit","datos":{"key":"k","t_res":0.1},"x":1,"x":2}'
+    flattened = metrics.flatten_messages(table(spark.newSession(), "metric_messages", [(1, at(0), body)]))
+    assert_rows(flattened.select("status", "t_res"), [("ok", 0.1)])
+    stored = table(spark.newSession(), "stored_results", [("count:A:conf=0.0", '{"consulta":"q1","x":1,"x":2}', at(0))])
+    assert_rows(decode_results(stored).select("status"), [("ok",)])

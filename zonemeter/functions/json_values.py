@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,12 +12,16 @@ def constant(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(spark: SparkSession, text: Column) -> Column:
     """Parse a text for ``complete_object``.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
     inside an array that ends with its own hash, which is only reached if nothing is left over.
+
+    A field that is named twice has its last value. Spark has only a setting for that, which is made here on
+    the session of the table to be parsed.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     end_mark = F.xxhash64(text).cast("string")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
 

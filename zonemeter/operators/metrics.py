@@ -38,6 +38,7 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
 
     A message must be one JSON object (else ``bad_json``) with a string ``evento`` (``bad_evento``) and an
     object ``datos`` (``bad_datos``). Within that, a missing key is empty and a junk latency is null.
+    ``t_res_text`` is the latency as it was sent, junk or not.
     """
     body, is_usual, message = F.col("body"), F.col("is_usual"), F.col("message")
     status = (
@@ -50,19 +51,20 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
     cut_and_parsed = {
         "evento": (_quoted_text(body, 2), as_string(message["evento"])),
         "cache_key": (_quoted_text(body, 5), F.coalesce(as_string(F.col("message.datos.key")), F.lit(""))),
-        "t_res": (
-            F.substring_index(F.substring_index(body, " ", -1), "}", 1).cast("double"),
-            finite_number(F.col("message.datos.t_res").try_cast("string")),
+        "t_res_text": (
+            F.substring_index(F.substring_index(body, " ", -1), "}", 1),
+            F.col("message.datos.t_res").try_cast("string"),
         ),
     }
     is_accepted = F.col("status") == ACCEPTED
     fields = {name: F.when(is_usual, cut).when(is_accepted, parsed) for name, (cut, parsed) in cut_and_parsed.items()}
     read = (
         messages.withColumn("is_usual", body.rlike(_USUAL_BODY))
-        .withColumn("message", F.when(~is_usual, parse_document(body)))
+        .withColumn("message", F.when(~is_usual, parse_document(messages.sparkSession, body)))
         .withColumn("message", complete_object(message, body, _MESSAGE_FIELDS))
     )
-    return computed_once(read, status=status).withColumns(fields).drop("is_usual", "message")
+    flattened = computed_once(read, status=status).withColumns(fields).drop("is_usual", "message")
+    return flattened.withColumn("t_res", finite_number(F.col("t_res_text")))
 
 
 def accepted(flattened: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def rejected(flattened: DataFrame) -> DataFrame:
 
 def log_lines(flattened: DataFrame) -> DataFrame:
     """A log line for each accepted message, stamped with the time at which it was received."""
-    return accepted(flattened).select(iso_text(F.col("received_at")).alias("ts_text"), "evento", "cache_key", "t_res")
+    return accepted(flattened).select(
+        iso_text(F.col("received_at")).alias("ts_text"), "evento", "cache_key", F.col("t_res_text").alias("t_res")
+    )
 
 
 def _events(messages: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def with_key_parts(rows: DataFrame) -> DataFrame:
 
 def _with_response(stored: DataFrame, fields: dict[str, str]) -> DataFrame:
     payload = F.col("payload")
-    parsed = stored.withColumn("response", parse_document(payload))
+    parsed = stored.withColumn("response", parse_document(stored.sparkSession, payload))
     return computed_once(parsed, response=complete_object(F.col("response"), payload, fields))
 
 

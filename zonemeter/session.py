@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that names a field twice is read with the last value instead of being rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpoints of intermediate tables go away with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams run the same plans for every micro-batch, so their generated code is worth keeping.
