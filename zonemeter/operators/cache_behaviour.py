@@ -98,8 +98,11 @@ def reuse_gaps(lines: DataFrame, classes: Sequence[int] = GAP_CLASSES) -> DataFr
     )
 
 
-def _peak_load(lines: DataFrame, weight: Column, ttl_seconds: float) -> DataFrame:
-    """Per experiment: ``n_keys`` written, the ``peak`` summed weight of those alive, and when it first came."""
+def _peak_load(lines: DataFrame, weight: Column, guess: Column, ttl_seconds: float) -> DataFrame:
+    """Per experiment: ``n_keys`` written, the ``peak`` summed weight of those alive, and when it first came.
+
+    ``n_guessed`` keys have no weight and count with the ``guess``.
+    """
     lifetime = micros(ttl_seconds)
     at, previous, change = F.col("at"), F.col("previous"), F.col("change")
     writes = timed(of_outcomes(of_experiments(keyed(lines)), MISS)).select(*ENTRY, *EVENT_ORDER)
@@ -107,21 +110,27 @@ def _peak_load(lines: DataFrame, weight: Column, ttl_seconds: float) -> DataFram
     extensions = materialize(
         _with_latest_earlier(writes, "previous", at)
         .where(~previous.eqNullSafe(at))
-        .select("experiment", at, previous, weight.alias("weight"))
+        .select("experiment", at, previous, weight.alias("weight"), guess.alias("guess"))
     )
     changes = _entering_and_leaving(extensions, F.greatest(at, previous + lifetime), at + lifetime).select(
         "experiment",
         "moment",
-        (change * F.col("weight")).alias("change"),
+        (change * F.coalesce("weight", "guess")).alias("change"),
+        F.col("weight").isNull().alias("is_guessed"),
         (previous.isNull() & (change > 0)).alias("is_new_key"),
     )
     return (
         with_running(changes, ["experiment"], ["moment"], {"load": running_sum("change")})
         .groupBy("experiment", "load")
-        .agg(F.count_if("is_new_key").alias("n_keys"), F.min("moment").alias("moment"))
+        .agg(
+            F.count_if("is_new_key").alias("n_keys"),
+            F.count_if(F.col("is_new_key") & F.col("is_guessed")).alias("n_guessed"),
+            F.min("moment").alias("moment"),
+        )
         .groupBy("experiment")
         .agg(
             F.sum("n_keys").alias("n_keys"),
+            F.sum("n_guessed").alias("n_guessed"),
             F.max("load").alias("peak"),
             F.timestamp_micros(F.max_by("moment", "load")).alias("peak_at"),
         )
@@ -130,24 +139,29 @@ def _peak_load(lines: DataFrame, weight: Column, ttl_seconds: float) -> DataFram
 
 def peak_live_keys(lines: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> DataFrame:
     """The most keys that were within their lifetime at once in each experiment, were none ever evicted."""
-    return _peak_load(lines, F.lit(1), ttl_seconds).withColumnRenamed("peak", "peak_keys")
+    return _peak_load(lines, F.lit(1), F.lit(1), ttl_seconds).drop("n_guessed").withColumnRenamed("peak", "peak_keys")
 
 
 def memory_need(lines: DataFrame, stored: DataFrame, ttl_seconds: float = defaults.TTL_SECONDS) -> DataFrame:
     """The most bytes of live results in each experiment, as a share of the memory limit in its name.
 
     Logs hold no responses, so an entry is taken to be as large as the mean stored result of its query
-    type. A store's own overhead is left out. Far below the limit, the eviction policy cannot matter.
+    type. Where the store has none, it is its own key plus the mean of all stored payloads, and is counted in
+    ``n_guessed_keys``. A store's own overhead is left out. Far below the limit, the eviction policy cannot matter.
     """
-    # One row for each query type and one for all other keys.
-    sizes = stored.groupBy(key_query_type()).agg(F.ceil(F.avg(entry_bytes()))).collect()
-    by_type = [F.when(key_query_type().eqNullSafe(query_type), size) for query_type, size in sizes]
+    kind = F.coalesce(key_query_type(), F.lit("other"))
+    figures = F.ceil(F.avg(entry_bytes())).alias("entry"), F.ceil(F.avg(F.octet_length("payload"))).alias("payload")
+    # One row for each query type, one for all other keys, and one for the whole store.
+    sizes = stored.withColumn("kind", kind).rollup("kind").agg(*figures).collect()
+    by_kind = F.create_map(*(F.lit(value) for size in sizes if size.kind for value in (size.kind, size.entry)))
+    guess = F.octet_length("cache_key") + sum(size.payload or 0 for size in sizes if not size.kind)
     limit = memory_bytes(factors(F.col("experiment"))["memory"])
-    return _peak_load(lines, F.coalesce(*by_type, F.lit(0)), ttl_seconds).select(
+    return _peak_load(lines, F.try_element_at(by_kind.cast("map<string, long>"), kind), guess, ttl_seconds).select(
         "experiment",
         F.col("peak").alias("peak_bytes"),
         limit.alias("limit_bytes"),
         F.try_divide("peak", limit).alias("share_of_limit"),
+        F.col("n_guessed").alias("n_guessed_keys"),
     )
 
 
