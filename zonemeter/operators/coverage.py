@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonemeter.functions.geo import BOUNDS, KM_PER_DEGREE, POSITION, Box, flat_distance, on_earth
 from zonemeter.functions.numeric import nan_to_null, or_zero
+from zonemeter.operators.zone_copies import with_original
 from zonemeter.operators.zones import zone_members
 from zonemeter.plans.box_join import meeting_boxes, points_in_boxes
 from zonemeter.plans.components import connected_components
@@ -22,14 +23,31 @@ _PLACES_PER_DEGREE = 16
 
 
 def zone_overlaps(buildings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each pair of zones that share a point, with the land and the buildings that both of them count."""
-    pairs = materialize(meeting_boxes(zones, "zone_id"))
-    # All zones inside a larger one share their own box with it, so there are fewer parts than pairs.
-    parts = materialize(pairs.select(*BOUNDS).distinct())
-    counts = points_in_boxes(buildings, parts).groupBy(*BOUNDS).count()
-    return lookup(pairs, counts, BOUNDS, "left").select(
-        F.col("first").alias("zone_a"),
-        F.col("second").alias("zone_b"),
+    """Each pair of zones that share a point, with the land and the buildings that both of them count.
+
+    Buildings are first counted by the set of distinct boxes that hold them. Only those sets are expanded to
+    pairs, and a set is never larger than the pairs that the result has to list anyway.
+    """
+    marked = materialize(with_original(zones.select("zone_id", *BOUNDS)))
+    boxes = marked.where("zone_id = original").drop("zone_id")
+    spots = buildings.groupBy(*POSITION).agg(F.count("*").alias("n"))
+    counts = (
+        points_in_boxes(spots, boxes)
+        .groupBy(*POSITION, "n")
+        .agg(F.sort_array(F.collect_list("original")).alias("holders"))
+        .groupBy("holders")
+        .agg(F.sum("n").alias("n"))
+        .select("*", F.posexplode("holders").alias("place", "lower"))
+        .withColumn("upper", F.explode(F.slice("holders", F.col("place") + 1, F.size("holders"))))
+        .groupBy("lower", "upper")
+        .agg(F.sum("n").alias("count"))
+    )
+    named = marked.select(F.struct("zone_id", "original").alias("zone"), *BOUNDS)
+    originals = "first.original", "second.original"
+    pairs = meeting_boxes(named, "zone").withColumns({"lower": F.least(*originals), "upper": F.greatest(*originals)})
+    return lookup(pairs, counts, ["lower", "upper"], "left").select(
+        F.col("first.zone_id").alias("zone_a"),
+        F.col("second.zone_id").alias("zone_b"),
         Box.of().area_km2.alias("shared_km2"),
         or_zero("count").alias("shared_buildings"),
     )
