@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from zonemeter.functions.experiments import LOG_SUFFIX
 from zonemeter.jobs.notices import warn_about, warn_about_set_aside
 from zonemeter.operators import reports
-from zonemeter.operators.events import of_experiments
-from zonemeter.operators.experiments import experiment_summary, log_inventory
-from zonemeter.operators.latency import GROUP, box_statistics
+from zonemeter.operators.events import of_experiments, tally
+from zonemeter.operators.experiments import inventory_of_tally, log_inventory, summary_of_tally
+from zonemeter.operators.latency import GROUP, boxes_of_tally
 from zonemeter.plans.lineage import materialize, side_by_side
 from zonemeter.sources.log_folder import LogFolder
 from zonemeter.sources.table_folder import TableFolder
@@ -44,13 +44,13 @@ def experiment_report(logs: LogFolder, output: TableFolder | None = None) -> Dat
 
     By default the tables go into the log folder itself, where they are never taken for logs.
     """
-    lines = materialize(logs.lines().select("file_name", "evento", "t_res"))
-    summary = materialize(experiment_summary(lines))
-    inventory = log_inventory(lines, logs.log_names())
+    tallied = tally(logs.lines())
+    summary = materialize(summary_of_tally(tallied))
+    inventory = inventory_of_tally(tallied, logs.log_names())
     skipped = materialize(inventory.where(F.col("status") != "ok").select("file_name", "status"))
     derived = {name: derive(summary) for name, derive in SUMMARY_REPORTS.items()}
     _export(output or logs, summary=summary, skipped_files=skipped, **derived)
-    warn_about(skipped.where(F.col("status") != "live_log"), "files that are not usable experiment logs")
+    warn_about(skipped.where(F.col("status") != "live_log"), "a file is not a usable experiment log")
     return summary
 
 
@@ -60,13 +60,14 @@ def latency_report(lines: DataFrame, output: TableFolder, experiment: str | None
     Experiments that have no usable sample are listed in ``without_samples``.
     """
     if experiment is None:
-        expected = of_experiments(lines.select("file_name").distinct()).select("experiment")
+        tallied = tally(lines)
+        expected = of_experiments(tallied.select("file_name").distinct()).select("experiment")
     else:
-        lines = lines.where(F.col("file_name") == experiment + LOG_SUFFIX)
+        tallied = tally(lines.where(F.col("file_name") == experiment + LOG_SUFFIX))
         expected = literal_table(output.spark, [(experiment,)], "experiment string")
-    boxes = materialize(box_statistics(lines))
+    boxes = materialize(boxes_of_tally(tallied))
     without_samples = materialize(expected.join(boxes, "experiment", "left_anti"))
     shares = boxes.select(*GROUP, "n", "share_pct")
     _export(output, outcome_shares=shares, latency_boxes=boxes.drop("share_pct"), without_samples=without_samples)
-    warn_about(without_samples, "experiments without usable latency samples")
+    warn_about(without_samples, "an experiment has no usable latency samples")
     return boxes

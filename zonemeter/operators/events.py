@@ -61,6 +61,17 @@ def keyed(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("cache_key") != "")
 
 
+def tally(lines: DataFrame) -> DataFrame:
+    """How many ``lines`` each log has with each ``outcome`` and ``latency``: the one scan behind a latency report."""
+    counted = lines.groupBy("file_name", "evento", "t_res").agg(F.count("*").alias("lines"))
+    return materialize(with_outcome_and_latency(counted).drop("evento", "t_res"))
+
+
+def tallied_samples(tallied: DataFrame) -> DataFrame:
+    """The part of a ``tally`` that is hits and misses of experiments with a latency."""
+    return of_experiments(tallied).where(has_outcome(HIT, MISS) & F.col("latency").isNotNull())
+
+
 def clean_events(lines: DataFrame) -> DataFrame:
     """Every line with its time, outcome and latency parsed; what cannot be read becomes null."""
     return with_outcome_and_latency(lines).select(

@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.functions.experiments import FACTORS, LOG_SUFFIX, case_name, experiment_name, factors, name_problem
-from zonemeter.functions.numeric import or_zero
+from zonemeter.functions.numeric import or_zero, ratio
 from zonemeter.functions.outcomes import HIT, MISS, has_outcome, hit_and_miss_counts, hit_rate, mean_latencies
 from zonemeter.functions.times import elapsed, parse_time
-from zonemeter.operators.events import answered, measured, of_experiments, of_outcomes, with_outcome_and_latency
+from zonemeter.operators.events import (
+    measured,
+    of_experiments,
+    of_outcomes,
+    tallied_samples,
+    tally,
+    with_outcome_and_latency,
+)
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.quantiles import exact_quantiles
 
@@ -25,11 +32,15 @@ def log_inventory(lines: DataFrame, log_names: DataFrame | None = None) -> DataF
 
     ``log_names`` adds the files that gave no lines at all.
     """
-    files = (
-        with_outcome_and_latency(lines)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_rows"), F.count_if(has_outcome(HIT, MISS)).alias("n_answered"))
-    )
+    return inventory_of_tally(with_outcome_and_latency(lines).withColumn("lines", F.lit(1)), log_names)
+
+
+def _lines_with(*outcomes: str) -> Column:
+    return or_zero(F.sum(F.when(has_outcome(*outcomes), F.col("lines"))))
+
+
+def inventory_of_tally(tallied: DataFrame, log_names: DataFrame | None = None) -> DataFrame:
+    files = tallied.groupBy("file_name").agg(F.sum("lines").alias("n_rows"), _lines_with(HIT, MISS).alias("n_answered"))
     if log_names is not None:
         files = log_names.join(files, "file_name", "left").fillna(0)
     problem = F.coalesce(name_problem(F.col("file_name")), F.when(F.col("n_answered") == 0, "no_data"))
@@ -118,13 +129,37 @@ def experiment_rates(lines: DataFrame) -> DataFrame:
 
 def experiment_summary(lines: DataFrame) -> DataFrame:
     """``experiment_rates`` with the exact 95th percentiles of latency, which are 0 without samples."""
-    columns = {"p95_hit": HIT, "p95_miss": MISS}
-    tails = (
-        exact_quantiles(measured(answered(lines)), ["experiment", "outcome"], "latency", _TAIL)
+    return summary_of_tally(tally(lines))
+
+
+def summary_of_tally(tallied: DataFrame) -> DataFrame:
+    def mean(outcome: str) -> Column:
+        weight = F.when(has_outcome(outcome) & F.col("latency").isNotNull(), F.col("lines"))
+        return ratio(F.sum(weight * F.col("latency")), F.sum(weight))
+
+    def tail(outcome: str) -> Column:
+        return or_zero(F.max(F.when(has_outcome(outcome), F.col("p95"))))
+
+    tails = exact_quantiles(tallied_samples(tallied), ["experiment", "outcome"], "latency", _TAIL, "lines")
+    figures = {
+        "hits": _lines_with(HIT),
+        "misses": _lines_with(MISS),
+        "total": _lines_with(HIT, MISS),
+        "hit_rate": ratio(_lines_with(HIT), _lines_with(HIT, MISS)),
+        "avg_hit_time": mean(HIT),
+        "avg_miss_time": mean(MISS),
+        "p95_hit": tail(HIT),
+        "p95_miss": tail(MISS),
+    }
+    return (
+        of_experiments(tallied)
+        .unionByName(tails, allowMissingColumns=True)
         .groupBy("experiment")
-        .agg(*(F.max(F.when(has_outcome(outcome), F.col("p95"))).alias(name) for name, outcome in columns.items()))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .where(F.col("total") > 0)
+        .withColumns(factors(F.col("experiment")))
+        .select("experiment", *FACTORS, *figures)
     )
-    return experiment_rates(lines).join(tails, "experiment", "left").fillna(0.0, list(columns))
 
 
 def _in_every_subtotal(rows: DataFrame, *columns: str) -> DataFrame:

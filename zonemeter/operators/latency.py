@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemeter.functions.outcomes import floor_zero
-from zonemeter.operators.events import answered, measured
-from zonemeter.plans.joins import broadcast_if_small, lookup
-from zonemeter.plans.lineage import materialize
+from zonemeter.operators.events import answered, measured, tallied_samples, tally
+from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
+from zonemeter.plans.lineage import materialize_observing
 from zonemeter.plans.quantiles import exact_quantiles
 
 GROUP = ("experiment", "outcome")
@@ -23,6 +23,10 @@ def latency_samples(lines: DataFrame) -> DataFrame:
     return measured(answered(lines)).withColumn("latency", floor_zero(F.col("latency")))
 
 
+def _floored_samples(tallied: DataFrame) -> DataFrame:
+    return tallied_samples(tallied).withColumn("latency", floor_zero(F.col("latency")))
+
+
 def _share_pct() -> Column:
     return (100 * F.col("n") / F.sum("n").over(Window.partitionBy("experiment"))).alias("share_pct")
 
@@ -32,14 +36,15 @@ def outcome_shares(lines: DataFrame) -> DataFrame:
     return latency_samples(lines).groupBy(*GROUP).agg(F.count("*").alias("n")).select("*", _share_pct())
 
 
-def _against_fences(lines: DataFrame) -> DataFrame:
+def _against_fences(samples: DataFrame, tallied: DataFrame) -> DataFrame:
     """The samples with the quartiles of their group, and their ``side`` if they lie beyond a fence."""
-    samples = latency_samples(lines)
-    quartiles = materialize(exact_quantiles(samples, GROUP, "latency", QUARTILES))
+    quartiles = exact_quantiles(tallied, GROUP, "latency", QUARTILES, "lines")
+    quartiles, seen = materialize_observing(quartiles, size=F.sum(row_bytes(quartiles)))
+    strategy = "broadcast" if (seen["size"] or 0) <= BROADCAST_BYTES else "merge"
     latency, p25, p75 = F.col("latency"), F.col("p25"), F.col("p75")
     margin = FENCE_RANGES * (p75 - p25) + FENCE_TOLERANCE
     side = F.when(latency < p25 - margin, "low").when(latency > p75 + margin, "high")
-    return lookup(samples, broadcast_if_small(quartiles), GROUP).withColumn("side", side)
+    return lookup(samples, quartiles.hint(strategy), GROUP).withColumn("side", side)
 
 
 def box_statistics(lines: DataFrame) -> DataFrame:
@@ -47,14 +52,18 @@ def box_statistics(lines: DataFrame) -> DataFrame:
 
     A whisker ends at the farthest sample within the fences, but never inside the box.
     """
-    inside = F.when(F.col("side").isNull(), F.col("latency"))
+    return boxes_of_tally(tally(lines))
+
+
+def boxes_of_tally(tallied: DataFrame) -> DataFrame:
+    samples, inside = _floored_samples(tallied), F.when(F.col("side").isNull(), F.col("latency"))
     return (
-        _against_fences(lines)
+        _against_fences(samples, samples)
         .groupBy(*GROUP, "n", *QUARTILES)
         .agg(
             F.least(F.min(inside), "p25").alias("whisker_low"),
             F.greatest(F.max(inside), "p75").alias("whisker_high"),
-            F.count("side").alias("n_outliers"),
+            F.sum(F.col("lines") * F.col("side").isNotNull().cast("int")).alias("n_outliers"),
         )
         .select(*GROUP, "n", _share_pct(), *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
     )
@@ -62,4 +71,5 @@ def box_statistics(lines: DataFrame) -> DataFrame:
 
 def latency_outliers(lines: DataFrame) -> DataFrame:
     """The lines whose latency lies beyond the ``low`` or ``high`` fence of their experiment and outcome."""
-    return _against_fences(lines).where(F.col("side").isNotNull()).select("line_id", *GROUP, "latency", "side")
+    placed = _against_fences(latency_samples(lines), _floored_samples(tally(lines)))
+    return placed.where(F.col("side").isNotNull()).select("line_id", *GROUP, "latency", "side")
