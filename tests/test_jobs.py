@@ -3,12 +3,13 @@
 import csv
 import gzip
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import RUN, at, building_table, line, plan_of, table
+from tests.builders import RUN, at, building_table, line, plan_of, request, table
 from tests.comparison import assert_rows, rows_of
 from zonemeter import cli
 from zonemeter.functions.experiments import LIVE_LOG
@@ -142,6 +143,34 @@ def test_appending_keeps_earlier_lines_and_sets_rejected_messages_aside(spark, l
     assert_rows(logs.read(log_upkeep.REJECTED), [(2, at(1), "bad_json", "{")])
 
 
+def test_the_log_keeps_latencies_as_they_were_sent(spark, folder):
+    sent = {"0.000431": "0.000431", "5.1e-05": "5.1e-05", '"n/a"': "n/a", '" 0.5"': " 0.5", "null": None}
+    messages = [(1, at(0), f'{{"evento": "hit", "datos": {{"key": "k", "t_res": {value}}}}}') for value in sent]
+    log_upkeep.append_messages(table(spark, "metric_messages", messages), folder)
+    assert_rows(folder.lines().select("t_res"), [(text,) for text in sent.values()])
+
+
+def test_taking_stock_names_every_file(logs):
+    expected = [
+        (f"{RUN}.csv", "ok", 2),
+        ("uniform_lfu_25mb.csv", "ok", 1),
+        ("zipf_lfu_10mb.csv", "no_data", 0),
+        ("notes.txt", "not_csv", 0),
+        (LIVE_LOG, "live_log", 2),
+    ]
+    assert_rows(reporting.take_stock(logs).select("file_name", "status", "n_rows"), expected)
+
+
+def test_every_file_that_lacks_a_column_is_reported(spark, run, delivery, tmp_path, caplog):
+    names = ["b.csv.gz", *(f"bad{number}.csv" for number in range(7))]
+    for name in names[1:]:
+        (delivery / name).write_text("latitude\n1")
+    run("import-buildings", delivery=delivery, data=tmp_path / "data")
+    set_aside = TableFolder(spark, str(tmp_path / "data")).read("set_aside_deliveries")
+    assert_rows(set_aside.select("file_name"), [(name,) for name in names])
+    assert all(name in caplog.text for name in names)
+
+
 def test_the_newest_download_replaces_a_log_even_if_it_is_shorter(spark, logs):
     copies = [(f"{RUN}.csv", 1, "hit"), (f"{RUN}.csv", 1, "hit"), (f"{RUN}.csv", 2, "error"), ("new.csv", 1, "miss")]
     downloads = table(
@@ -151,7 +180,7 @@ def test_the_newest_download_replaces_a_log_even_if_it_is_shorter(spark, logs):
     expected = [(f"{RUN}.csv", "replaced", at(2), 1, 0, 0, 1), ("new.csv", "added", at(1), 1, 0, 1, 0)]
     assert_rows(first.where("action <> 'untouched'"), expected)
     assert_rows(log_upkeep.apply_downloads(downloads, logs).drop("action"), rows_of(first.drop("action")))
-    assert len(written_csv(logs, "logs")) == 2
+    assert len(written_csv(logs, "log_bundles")) == 2
 
 
 def test_a_stopped_rotation_loses_no_line(run, logs, monkeypatch, caplog):
@@ -172,6 +201,63 @@ def test_a_stopped_rotation_loses_no_line(run, logs, monkeypatch, caplog):
     assert "the archived log is empty: zipf_lru_25mb.csv" in caplog.text
 
 
+@pytest.mark.parametrize("options", [{}, {"run_id": "monday"}])
+def test_rotation_resets_a_plain_live_log_and_can_be_repeated(run, logs, monkeypatch, options):
+    def stop(*_):
+        raise InterruptedError
+
+    live, archive = Path(logs.path, LIVE_LOG), Path(logs.path, f"{RUN}.csv")
+    options = {"logs": logs.path, "distribution": "zipf", "policy": "allkeys-lru", "memory": "10mb", **options}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "cut_to_header", stop)
+        run("rotate", **options)
+    run("rotate", **options)
+    assert live.read_text() == LOG_HEADER
+
+    live.write_text(LOG_HEADER + ",miss,k,2\n")
+    expected = [(LIVE_LOG, "miss"), (archive.name, "hit"), (archive.name, "error"), ("uniform_lfu_25mb.csv", "miss")]
+    assert_rows(logs.lines().select("file_name", "evento"), expected)
+    archive.write_text(LOG_HEADER + ",newer,k,3\n")
+    assert_rows(logs.lines(archive.name).select("evento"), [("newer",)])
+
+
+def test_raw_json_lines_are_stamped_collected_and_exported(run, folder, tmp_path):
+    (tmp_path / "posted").mkdir()
+    (tmp_path / "posted" / "1.jsonl").write_text('{"evento": "hit", "datos": {"key": "a,b", "t_res": 0.25}}\n\n{\n')
+    started = datetime.now(UTC).replace(microsecond=0, tzinfo=None)
+    run("stream-collect", source=tmp_path / "posted", logs=folder.path)
+    run("export-log", logs=folder.path, file=tmp_path / "live.csv")
+    header, logged = (tmp_path / "live.csv").read_text().splitlines(keepends=True)
+    stamp, _, rest = logged.partition(",")
+    assert (header, rest) == (LOG_HEADER, 'hit,"a,b",0.25\n')
+    assert datetime.fromisoformat(stamp) >= started
+    assert_rows(folder.read(log_upkeep.REJECTED).select("status", "body"), [("bad_json", "{")])
+
+
+def test_an_exported_table_is_one_file_with_its_present_content(spark, run, folder, tmp_path):
+    for size in (9, 3):
+        folder.publish("summary", spark.range(size, numPartitions=3))
+        run("export-table", folder=folder.path, table="summary", file=tmp_path / "summary.csv")
+    assert (tmp_path / "summary.csv").read_text() == "id\n0\n1\n2\n"
+
+
+def test_a_table_of_requests_is_answered_from_the_zone_store(spark, run, delivery, folder, tmp_path):
+    asked = [request(1, 0, "q1", "Z4"), request(2, 0, "q5", "Z3", bins=2)]
+    table(spark, "zone_requests", asked).write.parquet(str(tmp_path / "requests"))
+    run("load-zones", delivery=delivery, output=tmp_path / "zones")
+    run("answer", requests=tmp_path / "requests", zone_store=tmp_path / "zones", output=folder.path)
+    assert_rows(folder.read("answers").select("request_id", "n", "bucket_counts"), [(1, 1, None), (2, None, [1, 0])])
+    with pytest.raises(ValueError, match="either"):
+        run("answer", requests=tmp_path / "requests", output=folder.path)
+
+
+def test_a_standard_query_takes_a_threshold(run, small_data_dir, folder):
+    run("query", name="q1_count", data=small_data_dir, output=folder.path, confidence_min=0.25)
+    assert_rows(folder.read("q1_count").select("confidence_min").distinct(), [(0.25,)])
+    with pytest.raises(ValueError, match="takes no bins"):
+        run("query", name="q1_count", data=small_data_dir, bins=3)
+
+
 def test_the_store_commands_work_on_one_folder(run, small_data_dir, delivery, folder, capsys):
     tables = {"requests": "zone_requests", "buildings": "buildings", "zones": "zones"}
     inputs = {option: f"{small_data_dir}/{name}.parquet" for option, name in tables.items()}

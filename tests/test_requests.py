@@ -126,6 +126,13 @@ def test_serving_reuses_stores_and_logs(spark, scores, folder):
     assert_rows(folder.lines().select("evento"), [(row[1],) for row in expected])
 
 
+def test_a_histogram_costs_only_its_occupied_buckets(spark, scores):
+    asked = [request(1, 0, "q5", "empty", bins=2**31 - 1), request(2, 0, "q5", "A", bins=2_000_000)]
+    answered = answers.answer_requests(table(spark, "zone_requests", asked), scores)
+    figures = "size(bucket_counts) size", "get(bucket_counts, 1200000) middle", "get(bucket_counts, 1999999) last"
+    assert_rows(answered.selectExpr(*figures), [(0, None, None), (2_000_000, 1, 1)])
+
+
 def test_a_refresh_computes_only_what_is_due_and_a_rerun_nothing(spark, scores, folder):
     stored = [
         (COUNT_A, "stale", at(-60)),

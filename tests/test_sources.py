@@ -1,6 +1,7 @@
 """Readers and writers. The broken files and odd lines are made up for the tests."""
 
 import gzip
+import zlib
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tests.builders import line, log_table, settings, table
 from tests.comparison import assert_rows
 from zonemeter.sources import table_folder
 from zonemeter.sources.deliveries import parse_delivery, read_delivery
-from zonemeter.sources.log_folder import LogFolder, append_to_log, replace_logs
+from zonemeter.sources.log_folder import BUNDLES, SHARDS, LogFolder, append_to_log, replace_logs
 from zonemeter.sources.table_folder import REMOVED, ConcurrentWriteError
 from zonemeter.sources.tables import santiago_zones
 
@@ -43,6 +44,17 @@ def test_gzip_files_bind_their_columns_by_name(spark, tmp_path):
     assert_rows(delivery.set_aside, SET_ASIDE)
 
 
+def test_a_header_is_read_without_unpacking_the_rest_of_its_file(spark, tmp_path):
+    packed = gzip.compress("\n".join(["latitude", *map(str, range(300_000))]).encode())
+    (tmp_path / "cut off.csv.gz").write_bytes(packed[:-1000])
+    assert_rows(read_delivery(spark, str(tmp_path)).set_aside.select("file_name"), [("cut off.csv.gz",)])
+
+
+def test_a_compression_that_only_spark_knows_is_read_too(spark, tmp_path):
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(f"{HEADER}\n1,2,3,0.5".encode()))
+    assert_rows(read_delivery(spark, str(tmp_path)).rows, [("a.csv.deflate", 1.0, 2.0, 3.0, 0.5)])
+
+
 def test_a_table_of_lines_reads_like_its_files(spark):
     lines = [(name, text) for name, texts in DELIVERY.items() for text in texts]
     delivery = parse_delivery(
@@ -102,6 +114,16 @@ def test_upserts_insert_update_and_delete_across_compactions(spark, folder, monk
     assert len(folder.superseded("pairs")) == 3
 
 
+def test_appended_versions_are_merged_in_tiers(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_folder, "COMPACT_AFTER", 2)
+    for number in range(7):
+        with folder.commit(f"batch/{number}") as commit:
+            commit.append("numbers", spark.range(number, number + 1))
+    assert_rows(folder.read("numbers"), [(number,) for number in range(7)])
+    assert len(folder.superseded("numbers")) == 4
+    assert [folder.has_run(f"batch/{number}") for number in (0, 6, 7)] == [True, True, False]
+
+
 def test_reading_an_absent_table_is_an_error(folder):
     with pytest.raises(FileNotFoundError):
         folder.read("numbers")
@@ -126,9 +148,27 @@ def test_any_text_survives_a_written_log(spark, tmp_path):
     lines = [(name, value, value, value, value) for name in names for value in values]
     lines.append((names[0], "timestamp", "evento", "key", "t_res"))
     with logs.commit() as commit:
-        replace_logs(commit, log_table(spark, lines), even_if_empty=names)
+        replace_logs(commit, log_table(spark, lines))
     assert_rows(logs.lines(), lines)
-    assert_rows(logs.log_names(), [(name,) for name in names])
+    for name, added in {names[1]: lines[:11], "empty: 100%": []}.items():
+        with logs.commit() as commit:
+            append_to_log(commit, name, log_table(spark, added))
+    assert_rows(logs.lines(names[1]), lines[11:22] * 2)
+    assert_rows(logs.log_names(), [(name,) for name in [*names, "empty: 100%"]])
+
+
+def test_many_logs_share_a_few_files_and_are_still_replaced_alone(spark, folder):
+    def replace(evento, numbers):
+        with folder.commit() as commit:
+            replace_logs(commit, log_table(spark, [line(None, evento, file_name=f"{n}.csv") for n in numbers]))
+        return {path: path.stat().st_mtime_ns for path in Path(folder.path, BUNDLES).rglob("part-*.csv")}
+
+    first_files = replace("hit", range(3000))
+    replace("miss", [7])
+    assert len(first_files) == SHARDS
+    assert first_files.items() < replace("error", [7, 3000]).items()
+    assert_rows(folder.lines().groupBy("evento").count(), [("hit", 2999), ("error", 2)])
+    assert folder.superseded(BUNDLES) == [folder.versions(BUNDLES)[1].path]
 
 
 def test_plain_logs_are_extended_and_superseded_but_never_changed(spark, folder):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import RUN, arrow_table, at, request, zone_table
 from tests.comparison import assert_matches_sql, assert_rows
+from zonemeter.functions.text import finite_number
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.queries import plain_sql
 from zonemeter.sources.tables import read_table, stream_parquet
@@ -102,7 +103,7 @@ def test_sessions(feed_in_thirds, assert_ends_like, folder, zones):
 
 def test_ingestion(feed_in_thirds, assert_ends_like, folder):
     feed_in_thirds(metrics.ingest, metric_messages=[])
-    lines = folder.lines().drop("file_name").withColumn("t_res", F.col("t_res").cast("double"))
+    lines = folder.lines().drop("file_name").withColumn("t_res", finite_number(F.col("t_res")))
     assert_ends_like(lines, "stream_ingest_metrics")
     assert not folder.read("rejected_messages").isEmpty()
 
@@ -143,13 +144,18 @@ def test_lifetimes_outlast_restarts_and_are_then_forgotten(feed, folder):
     assert_rows(folder.read(requests.LIFETIMES).select("cache_key"), [("count:A:conf=0.0",)])
 
 
-@pytest.mark.parametrize("horizon", [None, "1 hour"])
-def test_a_late_request_joins_two_sessions(spark, feed, folder, horizon):
-    def track(stream, sink):
-        return requests.track_sessions(stream, zone_table(spark, A=(0, 1, 0, 1)), sink, horizon=horizon)
+def test_a_request_that_comes_again_days_later_counts_once_without_stream_state(spark, feed, folder):
+    zones = zone_table(spark, A=(0, 1, 0, 1))
+    for batch in [[request(1, 0)], [request(2, 500_000)], [request(1, 0), request(3, 1)]]:
+        feed(requests.track_sessions, zones, zone_requests=batch)
+    assert_rows(folder.read(requests.SESSIONS).select("n_requests"), [(1,), (2,)])
+    assert not Path(folder.path, "_checkpoint", "state").exists()
 
-    feed(track, zone_requests=[request(1, 0), request(2, 60), request(3, 120)])
-    feed(track, zone_requests=[request(3, 120), request(4, 30)])
+
+def test_a_late_request_joins_two_sessions(spark, feed, folder):
+    zones = zone_table(spark, A=(0, 1, 0, 1))
+    feed(requests.track_sessions, zones, zone_requests=[request(1, 0), request(2, 60), request(3, 120)])
+    feed(requests.track_sessions, zones, zone_requests=[request(3, 120), request(4, 30)])
     assert_rows(folder.read(requests.SESSIONS), [("A", at(0), at(60), 3), ("A", at(120), at(120), 1)])
 
 

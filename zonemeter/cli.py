@@ -12,7 +12,7 @@ from zonemeter import commands
 from zonemeter.queries import public_functions
 from zonemeter.session import build_session
 
-_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
+_PARSERS = {int: int, int | None: int, float: float, float | None: float, datetime: datetime.fromisoformat}
 _SHOWN_ROWS = 40
 _SHOWN_WIDTH = 60
 

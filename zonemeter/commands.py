@@ -1,15 +1,19 @@
 """The jobs as functions of paths and plain values, which is how the command line and schedulers call them.
 
 Input paths name Parquet tables with the schemas of ``zonemeter.sources.tables`` unless a command says
-otherwise. Without ``zones``, the five built-in zones of Santiago are used.
+otherwise. Without ``zones``, the five built-in zones of Santiago are used. Commands that answer requests take
+either ``buildings`` or, as ``zone_store``, a folder filled by ``load_zones``, which spares them the spatial join.
 """
 
+import inspect
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemeter import defaults
-from zonemeter.jobs import importing, log_upkeep, reporting, result_store, training, zone_statistics, zone_store
+from zonemeter.functions.experiments import LIVE_LOG
+from zonemeter.jobs import exporting, importing, log_upkeep, reporting, result_store, training, zone_statistics
+from zonemeter.jobs import zone_store as zone_stores
 from zonemeter.operators.answers import answer_requests
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.queries import all_queries
@@ -28,24 +32,37 @@ def _zones(spark: SparkSession, path: str | None) -> DataFrame:
     return read_parquet(spark, path, "zones") if path else santiago_zones(spark)
 
 
-def _scores(spark: SparkSession, buildings: str, zones: str | None) -> ZoneScores:
-    return ZoneScores.of_buildings(read_parquet(spark, buildings, "buildings"), _zones(spark, zones))
-
-
-def _precomputed_scores(spark: SparkSession, buildings: str, zones: str | None) -> ZoneScores:
-    return ZoneScores.precomputed(read_parquet(spark, buildings, "buildings"), _zones(spark, zones))
+def _scores(
+    spark: SparkSession, buildings: str | None, zones: str | None, zone_store: str | None, repeated: bool = False
+) -> ZoneScores:
+    if bool(buildings) == bool(zone_store):
+        raise ValueError("name either the buildings or a zone store")
+    if zone_store:
+        return zone_stores.scores(TableFolder(spark, zone_store))
+    prepare = ZoneScores.precomputed if repeated else ZoneScores.of_buildings
+    return prepare(read_parquet(spark, buildings, "buildings"), _zones(spark, zones))
 
 
 def _sink(spark: SparkSession, folder: str, interval: str | None) -> Sink:
     return Sink(TableFolder(spark, folder), interval)
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    confidence_min: float | None = None,
+    bins: int | None = None,
+) -> DataFrame:
     """Run a standard query on a data folder, and write its result to the output folder if there is one."""
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"unknown query {name}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, data)
+    given = {key: value for key, value in {"confidence_min": confidence_min, "bins": bins}.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(queries[name]).parameters:
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    result = queries[name](spark, data, **given)
     return TableFolder(spark, output).publish(name, result) if output else result
 
 
@@ -63,7 +80,7 @@ def import_logs(spark: SparkSession, logs: str, data: str) -> DataFrame:
 
 def load_zones(spark: SparkSession, delivery: str, output: str, zones: str | None = None) -> DataFrame:
     """Store the buildings in a folder of CSV files by zone, and show the census."""
-    return zone_store.load(delivery, _zones(spark, zones), TableFolder(spark, output))
+    return zone_stores.load(delivery, _zones(spark, zones), TableFolder(spark, output))
 
 
 def ask(
@@ -76,7 +93,7 @@ def ask(
     bins: int = defaults.BINS,
 ) -> str:
     """Answer one request from the zone store, as JSON."""
-    return zone_store.ask(TableFolder(spark, store), query_type, zone, zone_b, confidence_min, bins)
+    return zone_stores.ask(TableFolder(spark, store), query_type, zone, zone_b, confidence_min, bins)
 
 
 def merge_delivery(
@@ -90,37 +107,46 @@ def merge_delivery(
     return zone_statistics.current(folder)
 
 
-def answer(spark: SparkSession, requests: str, buildings: str, output: str, zones: str | None = None) -> DataFrame:
+def answer(
+    spark: SparkSession,
+    requests: str,
+    output: str,
+    buildings: str | None = None,
+    zones: str | None = None,
+    zone_store: str | None = None,
+) -> DataFrame:
     """Validate and answer a table of requests."""
-    answers = answer_requests(read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones))
-    return TableFolder(spark, output).publish("answers", answers)
+    asked, scores = read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones, zone_store)
+    return TableFolder(spark, output).publish("answers", answer_requests(asked, scores))
 
 
 def serve(
     spark: SparkSession,
     requests: str,
-    buildings: str,
     store: str,
+    buildings: str | None = None,
     zones: str | None = None,
+    zone_store: str | None = None,
     ttl_seconds: float = defaults.TTL_SECONDS,
     run_id: str | None = None,
 ) -> DataFrame:
     """Serve a table of requests through the result store, and log each outcome."""
-    asked, scores = read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones)
+    asked, scores = read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones, zone_store)
     return result_store.serve(asked, scores, TableFolder(spark, store), ttl_seconds, run_id=run_id)
 
 
 def refresh(
     spark: SparkSession,
     requests: str,
-    buildings: str,
     store: str,
     as_of: datetime,
+    buildings: str | None = None,
     zones: str | None = None,
+    zone_store: str | None = None,
     ttl_seconds: float = defaults.TTL_SECONDS,
 ) -> DataFrame:
     """Compute the requested results that the store lacks or holds stale."""
-    asked, scores = read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones)
+    asked, scores = read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones, zone_store)
     return result_store.refresh(asked, scores, TableFolder(spark, store), as_of, ttl_seconds)
 
 
@@ -144,9 +170,11 @@ def apply_downloads(spark: SparkSession, downloads: str, logs: str) -> DataFrame
     return log_upkeep.apply_downloads(read_parquet(spark, downloads, "log_downloads"), LogFolder(spark, logs))
 
 
-def rotate(spark: SparkSession, logs: str, distribution: str, policy: str, memory: str) -> DataFrame:
+def rotate(
+    spark: SparkSession, logs: str, distribution: str, policy: str, memory: str, run_id: str | None = None
+) -> DataFrame:
     """Archive the live log as an experiment and start it afresh."""
-    return log_upkeep.rotate_live_log(LogFolder(spark, logs), distribution, policy, memory)
+    return log_upkeep.rotate_live_log(LogFolder(spark, logs), distribution, policy, memory, run_id)
 
 
 def log_stats(spark: SparkSession, logs: str) -> DataFrame:
@@ -159,6 +187,16 @@ def report(spark: SparkSession, logs: str, output: str | None = None) -> DataFra
     return reporting.experiment_report(LogFolder(spark, logs), TableFolder(spark, output or logs))
 
 
+def export_table(spark: SparkSession, folder: str, table: str, file: str) -> None:
+    """Write the present content of a table, such as the summary, as one CSV file."""
+    exporting.export_csv(TableFolder(spark, folder).read(table), file)
+
+
+def export_log(spark: SparkSession, logs: str, file: str, name: str = LIVE_LOG) -> None:
+    """Write the present content of a log, by default the live one, as one CSV file."""
+    exporting.export_log(LogFolder(spark, logs), name, file)
+
+
 def latency_report(
     spark: SparkSession, logs: str, output: str | None = None, experiment: str | None = None
 ) -> DataFrame:
@@ -190,23 +228,37 @@ def train_latency_model(
 
 
 def forecast(spark: SparkSession, requests: str, day: datetime, output: str) -> DataFrame:
-    """Forecast a day's hourly requests from the six days before it."""
+    """Forecast a day's hourly requests from all days before it."""
     return training.forecast_volume(read_parquet(spark, requests, "zone_requests"), day, TableFolder(spark, output))
 
 
 def stream_answers(
-    spark: SparkSession, source: str, buildings: str, output: str, zones: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    buildings: str | None = None,
+    zones: str | None = None,
+    zone_store: str | None = None,
+    interval: str | None = None,
 ) -> None:
     """Answer the requests that arrive in a folder."""
-    requests, scores = stream_parquet(spark, source, "zone_requests"), _precomputed_scores(spark, buildings, zones)
+    requests = stream_parquet(spark, source, "zone_requests")
+    scores = _scores(spark, buildings, zones, zone_store, repeated=True)
     request_streams.answer(requests, scores, _sink(spark, output, interval)).awaitTermination()
 
 
 def stream_serve(
-    spark: SparkSession, source: str, buildings: str, store: str, zones: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    buildings: str | None = None,
+    zones: str | None = None,
+    zone_store: str | None = None,
+    interval: str | None = None,
 ) -> None:
     """Serve the requests that arrive in a folder through the result store."""
-    requests, scores = stream_parquet(spark, source, "zone_requests"), _precomputed_scores(spark, buildings, zones)
+    requests = stream_parquet(spark, source, "zone_requests")
+    scores = _scores(spark, buildings, zones, zone_store, repeated=True)
     request_streams.serve(requests, scores, _sink(spark, store, interval)).awaitTermination()
 
 
@@ -230,6 +282,11 @@ def stream_ingest(spark: SparkSession, source: str, logs: str, interval: str | N
     metric_streams.ingest(messages, _sink(spark, logs, interval)).awaitTermination()
 
 
+def stream_collect(spark: SparkSession, source: str, logs: str, interval: str | None = None) -> None:
+    """Stamp the lines of JSON in the text files that arrive in a folder, and append them to the live log."""
+    metric_streams.collect(spark.readStream.text(source), _sink(spark, logs, interval)).awaitTermination()
+
+
 def stream_dashboard(spark: SparkSession, source: str, output: str, interval: str | None = None) -> None:
     """Keep the counters, minute figures and error alerts of arriving messages, each in a subfolder."""
     jobs = {

@@ -34,6 +34,27 @@ def bucket_counts(reaching: Column, bins: Column, population: Column) -> Column:
     return F.when(population > 0, counts).otherwise(F.array())
 
 
+def bucket_of(score: Column, bins: Column) -> Column:
+    """The bucket of a score by arithmetic, corrected at the edges. Null if it is missing or outside 0..1."""
+    guess = F.least(F.floor(score * bins), bins - 1)
+    is_below, is_above = score < bucket_limit(guess, bins), score >= bucket_limit(guess + 1, bins)
+    return F.when(score.between(0, 1), guess - is_below.cast("int") + is_above.cast("int"))
+
+
+def filled_buckets(occupied: Column, bins: Column) -> Column:
+    """The count of each bucket, from a sorted array of the ``bucket`` and ``n`` of those that are not empty."""
+
+    def zeros(previous: Column, following: Column) -> Column:
+        between = following - F.coalesce(previous["bucket"] + 1, F.lit(0))
+        return F.array_repeat(F.lit(0).cast("long"), between.cast("int"))
+
+    def up_to(entry: Column, place: Column) -> Column:
+        return F.array_append(zeros(F.get(occupied, place - 1), entry["bucket"]), entry["n"])
+
+    runs = F.transform(occupied, up_to)
+    return F.concat(F.flatten(runs), zeros(F.try_element_at(occupied, F.lit(-1)), bins))
+
+
 def labelled_buckets(counts: Column) -> Column:
     """An array of bucket counts as ``{bucket, min, max, count}`` entries with edges for display."""
     bins = F.size(counts)

@@ -1,12 +1,16 @@
-"""Turning raw CSV files into the Parquet tables of a data folder. Existing tables are never overwritten."""
+"""Turning raw CSV files into the Parquet tables of a data folder. Existing tables are never overwritten.
+
+The files that lack a needed column are listed in ``set_aside_deliveries`` and ``set_aside_logs`` there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonemeter.jobs.notices import warn_about_set_aside
+from zonemeter.jobs.notices import report_set_aside
 from zonemeter.sources.deliveries import read_delivery
 from zonemeter.sources.log_folder import LogFolder
+from zonemeter.sources.table_folder import TableFolder
 from zonemeter.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -19,7 +23,7 @@ def import_table(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
 def import_buildings(spark: SparkSession, delivery_path: str, data_dir: str) -> DataFrame:
     """Write ``buildings`` from delivered files. Each gets a new id, and its file's name as its ``tile``."""
     delivery = read_delivery(spark, delivery_path)
-    warn_about_set_aside(delivery)
+    report_set_aside(delivery, TableFolder(spark, data_dir), "set_aside_deliveries")
     buildings = delivery.rows.withColumns({"building_id": F.monotonically_increasing_id(), "tile": F.col("file_name")})
     return import_table(buildings, data_dir, "buildings")
 
@@ -27,5 +31,5 @@ def import_buildings(spark: SparkSession, delivery_path: str, data_dir: str) ->
 def import_logs(logs: LogFolder, data_dir: str) -> DataFrame:
     """Write ``event_log`` from a log folder, giving each line the id that ordered analyses break ties by."""
     found = logs.scan_logs()
-    warn_about_set_aside(found)
+    report_set_aside(found, TableFolder(logs.spark, data_dir), "set_aside_logs")
     return import_table(found.rows.withColumn("line_id", F.monotonically_increasing_id()), data_dir, "event_log")

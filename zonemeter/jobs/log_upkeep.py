@@ -1,5 +1,7 @@
 """Jobs that change a log folder: appending messages, taking in downloads and closing an experiment."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from zonemeter.operators import metrics
 from zonemeter.operators.events import log_counters, with_outcome_and_latency
 from zonemeter.operators.experiments import latest_copies
 from zonemeter.plans.joins import lookup
-from zonemeter.plans.lineage import materialize
-from zonemeter.sources.log_folder import LogFolder, append_to_log, replace_logs
+from zonemeter.plans.lineage import materialize, side_by_side
+from zonemeter.sources import files
+from zonemeter.sources.log_folder import LogFolder, append_to_log, move_log, replace_logs
 from zonemeter.sources.table_folder import Commit
 
 REJECTED = "rejected_messages"
@@ -26,8 +29,11 @@ def folder_counters(logs: LogFolder) -> DataFrame:
 
 def record_messages(commit: Commit, flattened: DataFrame) -> None:
     """Append the accepted messages to the live log and keep the others, with the reason, beside it."""
-    append_to_log(commit, LIVE_LOG, metrics.log_lines(flattened))
-    commit.append(REJECTED, metrics.rejected(flattened))
+    writes = (
+        partial(append_to_log, commit, LIVE_LOG, metrics.log_lines(flattened)),
+        partial(commit.append, REJECTED, metrics.rejected(flattened)),
+    )
+    side_by_side(flattened.sparkSession, writes)
 
 
 def _growth(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -67,15 +73,31 @@ def apply_downloads(downloads: DataFrame, logs: LogFolder) -> DataFrame:
     )
 
 
-def rotate_live_log(logs: LogFolder, distribution: str, eviction_policy: str, memory: str) -> DataFrame:
+def _was_just_archived(logs: LogFolder, archive: str) -> bool:
+    """Whether the live log was last emptied into this archive, and nothing has been logged since."""
+    same_commit = logs.catalogue(LIVE_LOG).join(logs.catalogue(archive), "log_version", "left_semi")
+    return not same_commit.where(F.col("place").isNull()).isEmpty() and logs.lines(LIVE_LOG).isEmpty()
+
+
+def rotate_live_log(
+    logs: LogFolder, distribution: str, eviction_policy: str, memory: str, run_id: str | None = None
+) -> DataFrame:
     """Archive the live log under a finished experiment's name, empty it, and return the counts of all logs.
 
-    Both happen in one commit, so a stop at any point loses no line.
+    Both happen in one commit, so a stop at any point loses no line. Only then is a plain live log cut back to its
+    header. A repeat just finishes that step; it is known by its ``run_id``, or by finding nothing new to archive.
     """
     archive = case_log_name(distribution, eviction_policy, memory)
-    with logs.commit() as commit:
-        lines = logs.lines(LIVE_LOG)
-        replace_logs(commit, lines.withColumn("file_name", F.lit(archive)), even_if_empty=[archive, LIVE_LOG])
-    if lines.isEmpty():
+    if logs.has_run(run_id) if run_id else _was_just_archived(logs, archive):
+        archived = logs.hidden_plain_files(LIVE_LOG).first()
+    else:
+        archived = logs.plain_states(LIVE_LOG).first()
+        if archived and not logs.scan_logs(LIVE_LOG).set_aside.isEmpty():
+            raise ValueError(f"{LIVE_LOG} lacks a needed column, so its lines cannot be archived")
+        with logs.commit(run_id) as commit:
+            move_log(commit, LIVE_LOG, archive)
+    if archived and files.is_file(logs.spark, plain_file := f"{logs.path}/{LIVE_LOG}"):
+        files.cut_to_header(logs.spark, plain_file, archived.size)
+    if logs.lines(archive).isEmpty():
         logger.warning("the archived log is empty: %s", archive)
     return folder_counters(logs).select("file_name", *_COUNTS)

@@ -5,18 +5,23 @@ import logging
 from pyspark.sql import DataFrame
 
 from zonemeter.sources.delimited import BoundFiles
+from zonemeter.sources.table_folder import TableFolder
 
 logger = logging.getLogger("zonemeter")
 
-_EXAMPLES = 5
+SET_ASIDE = "set_aside"
 
 
 def warn_about(rows: DataFrame, problem: str) -> None:
-    """Log a warning that names the first column of a few of the rows, if there are any."""
-    names = [str(row[0]) for row in rows.select(rows.columns[0]).take(_EXAMPLES + 1)]
-    if names:
-        logger.warning("%s: %s%s", problem, ", ".join(names[:_EXAMPLES]), " and more" if names[_EXAMPLES:] else "")
+    """Log a warning that names the first column of each row. The rows are fetched one partition at a time."""
+    for (name,) in rows.select(rows.columns[0]).toLocalIterator():
+        logger.warning("%s: %s", problem, name)
 
 
 def warn_about_set_aside(found: BoundFiles) -> None:
-    warn_about(found.set_aside, "files that lack a needed column")
+    warn_about(found.set_aside, "a file lacks a needed column")
+
+
+def report_set_aside(found: BoundFiles, output: TableFolder, table: str = SET_ASIDE) -> None:
+    """Write all files that lack a needed column to a table, with the ``missing_columns``, and warn about each."""
+    warn_about_set_aside(BoundFiles(found.rows, output.publish(table, found.set_aside)))

@@ -28,15 +28,14 @@ def stored_or(store: TableFolder, stored: DataFrame | None = None) -> DataFrame:
     return store.read_or(RESULTS, empty_table(store.spark, SCHEMAS["stored_results"])) if stored is None else stored
 
 
-def record_served(commit: Commit, served: DataFrame) -> None:
+def record_served(commit: Commit, served: serving.Served, taken_over: DataFrame | None = None) -> None:
     """Keep the responses, store the results that were computed, and log one event for each request."""
-    served = materialize(served)
     writes = (
-        partial(commit.append, RESPONSES, served),
-        partial(commit.upsert, RESULTS, serving.computed_results(served), ["cache_key"]),
-        partial(append_to_log, commit, LIVE_LOG, serving.outcome_lines(served)),
+        partial(commit.append, RESPONSES, served.responses()),
+        partial(commit.upsert, RESULTS, served.results(), ["cache_key"], taken_over),
+        partial(append_to_log, commit, LIVE_LOG, served.log_lines()),
     )
-    side_by_side(served.sparkSession, writes)
+    side_by_side(commit.folder.spark, writes)
 
 
 def serve(
@@ -52,10 +51,9 @@ def serve(
     A scheduler that may repeat a finished run passes a ``run_id``; the repeat then does nothing.
     """
     if not (run_id and store.has_run(run_id)):
-        if stored is not None:
-            store.publish(RESULTS, stored)
         with store.commit(run_id) as commit:
-            record_served(commit, serving.serve_requests(requests, stored_or(store), scores, ttl_seconds))
+            served = serving.serve_requests(requests, stored_or(store, stored), scores, ttl_seconds)
+            record_served(commit, served, taken_over=stored)
     return store.read(RESPONSES)
 
 

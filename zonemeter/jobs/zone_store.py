@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from zonemeter import defaults
 from zonemeter.functions.responses import error_payload
-from zonemeter.jobs.notices import warn_about_set_aside
+from zonemeter.jobs.notices import SET_ASIDE, warn_about_set_aside
 from zonemeter.operators.answers import encode_responses
 from zonemeter.operators.requests import OK, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.zones import census_of_members, zone_members
 from zonemeter.sources.deliveries import read_delivery
-from zonemeter.sources.table_folder import REPLACE, TableFolder
+from zonemeter.sources.table_folder import TableFolder
 from zonemeter.sources.tables import SCHEMAS, literal_table
 
 
@@ -32,9 +32,9 @@ def load(delivery_folder: str, zones: DataFrame, store: TableFolder, shards: int
     with store.commit() as commit:
         # Rebalancing spreads the shard of a very large zone over several tasks.
         laid_out = members.hint("rebalance", "shard").sortWithinPartitions("shard", "zone_id")
-        commit.write("buildings", REPLACE, laid_out, partition_by=["shard"])
+        commit.replace("buildings", laid_out, partition_by=["shard"])
         commit.replace("zones", zones.withColumn("shard", shard))
-        commit.replace("set_aside", delivery.set_aside)
+        commit.replace(SET_ASIDE, delivery.set_aside)
     warn_about_set_aside(delivery)
     return census(store)
 

@@ -4,48 +4,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.functions.footprints import TOTALS, mean_area
-from zonemeter.functions.histogram import bucket_counts, bucket_limit
-from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES
+from zonemeter.functions.histogram import filled_buckets
+from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES, PARAMETERS
 from zonemeter.functions.numeric import ratio, rounded
 from zonemeter.functions.responses import nested_fields, response_payload
 from zonemeter.functions.reuse import built_once
 from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.plans.joins import lookup
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize, materialize_observing
 
 ANSWER_COLUMNS = ("n", "total_area", "avg_area", "density_a", "density_b", "winner", "bucket_counts")
 
 
 def _probes(questions: DataFrame) -> DataFrame:
-    """The totals that questions need: one per zone, or one per bucket limit and then the zone's whole count."""
-    is_pair, is_histogram = (F.col("query_type") == name for name in ("q4", "q5"))
-    place, bins = F.col("place"), F.col("bins")
-    last_place = F.when(is_histogram, bins + 1).when(is_pair, 1).otherwise(0)
-    return questions.withColumn("place", F.explode(F.sequence(F.lit(0), last_place))).withColumns(
-        {
-            "zone_id": F.when(is_pair & (place == 1), F.col("zone_b")).otherwise(F.col("zone_a")),
-            "threshold": F.when(place <= bins, bucket_limit(place, bins)).otherwise(F.col("confidence_min")),
-        }
-    )
+    """One row for each zone that a question is about, in its ``place``."""
+    zones = F.when(F.col("query_type") == "q4", F.array("zone_a", "zone_b")).otherwise(F.array("zone_a"))
+    threshold = F.col("confidence_min").alias("threshold")
+    return questions.select("*", F.posexplode(zones).alias("place", "zone_id"), threshold)
 
 
 @built_once
 def _figures() -> dict[str, Column]:
-    """A question's answer from the ``totals`` at its ``_probes``, whose counts are also in ``reaching``."""
+    """A question's answer from its ``totals``, which are in the place of its zones or of its buckets."""
     is_area, is_density, is_pair, is_histogram = (F.col("query_type") == name for name in ("q2", "q3", "q4", "q5"))
-    bins, totals, reaching = map(F.col, ("bins", "totals", "reaching"))
+    totals, occupied = F.col("totals"), F.col("occupied")
     first = F.get(totals, 0)
     density_a, density_b = (ratio(side["n"], side["area_km2"]) for side in (first, F.get(totals, 1)))
+    in_buckets = F.aggregate(occupied, F.lit(0).cast("long"), lambda total, each: total + each["n"])
+    has_no_buildings = first["n"].isNull() & (F.size(totals) == 1)
+    counts = F.when(has_no_buildings, F.array()).otherwise(filled_buckets(occupied, F.col("bins")))
     return {
-        "n": F.when(is_histogram, reaching[0] - reaching[bins]).otherwise(reaching[0]),
+        "n": F.when(is_histogram, in_buckets).otherwise(first["n"]),
         "total_area": F.when(is_area, rounded(first["total_area"])),
         "avg_area": F.when(is_area, rounded(mean_area(*(first[name] for name in TOTALS)))),
         "area_km2": F.when(is_density, rounded(first["area_km2"])),
         "density_a": F.when(is_density | is_pair, rounded(density_a)),
         "density_b": F.when(is_pair, rounded(density_b)),
         "winner": F.when(is_pair, F.when(density_a > density_b, F.col("zone_a")).otherwise(F.col("zone_b"))),
-        "bucket_counts": F.when(is_histogram, bucket_counts(reaching, bins, reaching[bins + 1])),
+        "bucket_counts": F.when(is_histogram, counts),
     }
 
 
@@ -53,15 +50,25 @@ def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
     """Add ``ANSWER_COLUMNS`` and ``area_km2`` to ``distinct_questions``; null where a type has no such figure.
 
     ``n`` is filled for every type: the first zone's buildings that reach the threshold or fall in a bucket.
-    A comparison is decided on unrounded densities, and a tie goes to the second zone.
+    A comparison is decided on unrounded densities, and a tie goes to the second zone. A histogram costs as much
+    as it has occupied buckets, and the empty ones are filled in last.
     """
+    is_histogram = F.col("query_type") == "q5"
+    questions, seen = materialize_observing(questions, any_histogram=F.bool_or(is_histogram))
+    zones = scores.about(_probes(questions))
+    parts = zones.with_totals(_probes(questions.where(~is_histogram)))
+    if seen["any_histogram"]:
+        buckets = zones.with_buckets(questions.where(is_histogram).withColumn("zone_id", F.col("zone_a")))
+        parts = parts.unionByName(buckets.withColumnRenamed("bucket", "place"), allowMissingColumns=True)
+    occupied = F.when(is_histogram & F.col("place").isNotNull(), F.struct(F.col("place").alias("bucket"), "n"))
     return (
-        scores.with_totals(_probes(materialize(questions)))
-        .groupBy(*questions.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("place", *TOTALS, "area_km2"))).alias("totals"))
-        .withColumn("reaching", F.col("totals.n"))
+        parts.groupBy(*questions.columns)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", *TOTALS, "area_km2"))).alias("totals"),
+            F.sort_array(F.collect_list(occupied)).alias("occupied"),
+        )
         .withColumns(_figures())
-        .drop("totals", "reaching")
+        .drop("totals", "occupied")
     )
 
 
@@ -72,14 +79,12 @@ def _answers_by_key(requests: DataFrame, scores: ZoneScores) -> DataFrame:
 def answer_requests(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     """One row per request with its ``status`` and, if it is valid, the figures of its query type."""
     reports_count = F.col("query_type").isin(*ONE_ZONE_THRESHOLD_TYPES)
-    answers = _answers_by_key(requests, scores).withColumn("n", F.when(reports_count, F.col("n")))
     is_valid = F.col("status") == OK
-    checked = (
-        with_cache_key(with_status(requests, scores.zones))
-        .select("request_id", "status", F.when(is_valid, F.col("cache_key")).alias("cache_key"))
-        .distinct()
-    )
-    return lookup(checked, answers, ["cache_key"], "left").select(
+    checked = materialize(with_status(requests.select("request_id", *PARAMETERS).distinct(), scores.zones))
+    answers = answer_questions(distinct_questions(checked.where(is_valid)), scores)
+    answers = answers.withColumn("n", F.when(reports_count, F.col("n")))
+    keyed = with_cache_key(checked).withColumn("cache_key", F.when(is_valid, F.col("cache_key")))
+    return lookup(keyed.drop(*PARAMETERS), answers, ["cache_key"], "left").select(
         "request_id", "status", is_valid.alias("is_valid"), *ANSWER_COLUMNS
     )
 

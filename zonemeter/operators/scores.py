@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from zonemeter.functions.footprints import TOTALS, footprint_totals
 from zonemeter.functions.geo import BOUNDS
+from zonemeter.functions.histogram import bucket_of
 from zonemeter.functions.numeric import clamp, nan_to_null, or_zero
 from zonemeter.operators.zone_copies import StandIns
 from zonemeter.operators.zones import zone_areas, zone_members
@@ -64,6 +65,24 @@ class ZoneScores:
         """Like ``precomputed``, from buildings that are already tagged with their zones."""
         return cls(zones, StandIns(zones), _stored_scores(members))
 
+    def about(self, rows: DataFrame) -> "AskedZones":
+        """The scores of just the zones in a ``zone_id`` column."""
+        named = self.stand_ins.redirect(rows.select("zone_id")).distinct()
+        asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
+        return AskedZones(self.stand_ins, asked, self.scores_in(asked))
+
+    def with_totals(self, probes: DataFrame) -> DataFrame:
+        return self.about(probes).with_totals(probes)
+
+
+@dataclass(frozen=True)
+class AskedZones:
+    """Some ``zones`` and the ``totals`` at each depth of their lists."""
+
+    stand_ins: StandIns
+    zones: DataFrame
+    totals: DataFrame
+
     def with_totals(self, probes: DataFrame) -> DataFrame:
         """Replace ``zone_id`` and ``threshold`` by the zone's ``area_km2`` and the ``TOTALS`` that reach it.
 
@@ -71,12 +90,10 @@ class ZoneScores:
         Probes of unknown zones are left out. The probes are read several times.
         """
         probes = self.stand_ins.redirect(probes)
-        named = probes.select("zone_id").distinct()
-        asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
         payload = F.struct(*probes.drop("zone_id", "threshold").columns)
         parts = (
-            zone_areas(asked).withColumn("depth", F.lit(-math.inf)),
-            self.scores_in(asked),
+            zone_areas(self.zones).withColumn("depth", F.lit(-math.inf)),
+            self.totals,
             probes.select("zone_id", _depth(F.col("threshold")).alias("depth"), payload.alias("probe")),
         )
         rungs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -85,3 +102,13 @@ class ZoneScores:
             .where(F.col("probe").isNotNull() & F.col("area_km2").isNotNull())
             .select("probe.*", "area_km2", *(or_zero(name).alias(name) for name in TOTALS))
         )
+
+    def with_buckets(self, histograms: DataFrame) -> DataFrame:
+        """Replace the ``zone_id`` of distinct rows with ``bins`` by each occupied ``bucket`` and its ``n``.
+
+        The null bucket has the buildings that fall in no other. A zone without any has only that, with a null count.
+        """
+        matched = lookup(self.totals, self.stand_ins.redirect(histograms), ["zone_id"])
+        members = matched.unionByName(histograms, allowMissingColumns=True)
+        bucket = bucket_of(-F.col("depth"), F.col("bins")).alias("bucket")
+        return members.groupBy(*histograms.drop("zone_id").columns, bucket).agg(F.sum("n").alias("n"))

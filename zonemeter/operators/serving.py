@@ -1,5 +1,6 @@
 """Using the result store: which requests it serves, and which of its results must be computed anew."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.stored_results import is_live
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lifetimes import with_covering_write
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize, side_by_side
 
 STORE_COLUMNS = ("cache_key", "payload", "computed_at", "n")
 
@@ -26,18 +27,51 @@ def _store_rows(stored: DataFrame) -> DataFrame:
     return counted.select(*STORE_COLUMNS)
 
 
-def _serve_cold(requests: DataFrame, scores: ZoneScores, lifetime: int) -> DataFrame:
-    """Serve valid requests that no stored result covers. Each miss serves its key for one lifetime."""
+@dataclass(frozen=True)
+class Served:
+    """The ``outcomes`` of requests, kept apart from the payloads of the ``stored`` and the ``computed`` results."""
+
+    outcomes: DataFrame
+    stored: DataFrame
+    computed: DataFrame
+
+    def responses(self) -> DataFrame:
+        """The ``outcome`` and the result (``STORE_COLUMNS``) of each request."""
+        results = self.stored.drop("computed_at").withColumn("was_stored", F.lit(True))
+        results = results.unionByName(self.computed.withColumn("was_stored", F.lit(False)))
+        return (
+            lookup(self.outcomes, results, ["cache_key", "was_stored"], "left")
+            .withColumn("payload", F.coalesce("payload", error_payload(F.col("status"))))
+            .select("request_id", "served_at", "outcome", *STORE_COLUMNS)
+        )
+
+    def results(self) -> DataFrame:
+        """What serving leaves in the store: the last miss of each key. Error bodies are never stored."""
+        misses = self.outcomes.where(F.col("outcome") == "miss")
+        latest = misses.groupBy("cache_key").agg(F.max("computed_at").alias("computed_at"))
+        return self.computed.join(latest, "cache_key").select(*STORE_COLUMNS)
+
+    def log_lines(self) -> DataFrame:
+        """One event log line for each request. A table has no response times, so ``t_res`` is empty."""
+        return self.outcomes.select(
+            iso_text(F.col("served_at")).alias("ts_text"),
+            F.col("outcome").alias("evento"),
+            "cache_key",
+            F.lit(None).cast("double").alias("t_res"),
+        )
+
+
+def _cold_outcomes(requests: DataFrame, lifetime: int) -> DataFrame:
+    """The outcomes of valid requests that no stored result covers. Each miss serves its key for one lifetime."""
     events = requests.select("cache_key", F.unix_micros("served_at").alias("at"), F.col("request_id").alias("id"))
-    answers = answer_questions(distinct_questions(requests), scores)
-    results = answers.select("cache_key", "n", response_payload().alias("payload"))
-    return lookup(with_covering_write(events, ["cache_key"], [lifetime]), results, ["cache_key"]).withColumns(
-        {
-            "request_id": F.col("id"),
-            "served_at": F.timestamp_micros("at"),
-            "outcome": F.when(F.col("id") == F.col("write_id"), "miss").otherwise("hit"),
-            "computed_at": F.timestamp_micros("write_at"),
-        }
+    return with_covering_write(events, ["cache_key"], [lifetime]).select(
+        F.col("id").alias("request_id"),
+        F.timestamp_micros("at").alias("served_at"),
+        F.when(F.col("id") == F.col("write_id"), "miss").otherwise("hit").alias("outcome"),
+        "cache_key",
+        F.timestamp_micros("write_at").alias("computed_at"),
+        F.lit(False).alias("was_stored"),
+        F.lit(OK).alias("status"),
     )
 
 
@@ -47,8 +81,8 @@ def serve_requests(
     scores: ZoneScores,
     ttl_seconds: float = defaults.TTL_SECONDS,
     clock: str = "ts",
-) -> DataFrame:
-    """The ``outcome`` and the result (``STORE_COLUMNS``) of each request, in the order of its ``clock``.
+) -> Served:
+    """Serve requests in the order of their ``clock``.
 
     A request is a ``hit`` if it comes less than ``ttl_seconds`` after its key was last computed, and
     otherwise a ``miss`` that computes it; hits do not extend the lifetime. An invalid request is an
@@ -60,36 +94,25 @@ def serve_requests(
     is_valid = F.col("status") == OK
     is_stored = is_valid & (F.unix_micros("served_at") < F.unix_micros("computed_at") + lifetime)
     checked = materialize(
-        lookup(keyed, _store_rows(stored), ["cache_key"], "left").withColumns(
+        lookup(keyed, stored.select("cache_key", "computed_at"), ["cache_key"], "left").withColumns(
             {
                 "outcome": F.when(is_stored, "hit").when(~is_valid, "error"),
-                "payload": F.when(is_stored, F.col("payload")).when(~is_valid, error_payload(F.col("status"))),
                 "computed_at": F.when(is_stored, F.col("computed_at")),
-                "n": F.when(is_stored, F.col("n")),
+                "was_stored": F.when(is_stored, True),
             }
         )
     )
-    is_settled = F.col("outcome").isNotNull()
-    columns = ["request_id", "served_at", "outcome", *STORE_COLUMNS]
-    cold = _serve_cold(checked.where(~is_settled), scores, lifetime)
-    return checked.where(is_settled).select(columns).union(cold.select(columns))
+    cold, settled = checked.where(F.col("outcome").isNull()), checked.where(F.col("outcome").isNotNull())
 
+    def compute() -> DataFrame:
+        answers = answer_questions(distinct_questions(cold), scores)
+        return materialize(answers.select("cache_key", response_payload().alias("payload"), "n"))
 
-def computed_results(served: DataFrame) -> DataFrame:
-    """What serving leaves in the store: the last miss of each key. Error bodies are never stored."""
-    misses = served.where(F.col("outcome") == "miss")
-    latest = misses.groupBy("cache_key", "payload", "n").agg(F.max("computed_at").alias("computed_at"))
-    return latest.select(*STORE_COLUMNS)
+    def decide() -> DataFrame:
+        return materialize(_cold_outcomes(cold, lifetime))
 
-
-def outcome_lines(served: DataFrame) -> DataFrame:
-    """One event log line for each served request. A table has no response times, so ``t_res`` is empty."""
-    return served.select(
-        iso_text(F.col("served_at")).alias("ts_text"),
-        F.col("outcome").alias("evento"),
-        "cache_key",
-        F.lit(None).cast("double").alias("t_res"),
-    )
+    outcomes, computed = side_by_side(requests.sparkSession, (decide, compute))
+    return Served(outcomes.union(settled.select(outcomes.columns)), _store_rows(stored), computed)
 
 
 def refresh_results(

@@ -17,24 +17,28 @@ def _land(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "buildings", "zones")
 
 
-def q1_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's number of buildings, for any score and for trusted ones."""
-    return zonal.building_counts(*_land(spark, data_dir), REPORTED_THRESHOLDS)
+def _thresholds(confidence_min: float | None) -> tuple[float, ...]:
+    return REPORTED_THRESHOLDS if confidence_min is None else (confidence_min,)
 
 
-def q2_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's mean and total footprint, for any score and for trusted ones."""
-    return zonal.footprint_areas(*_land(spark, data_dir), REPORTED_THRESHOLDS)
+def q1_count(spark: SparkSession, data_dir: str, confidence_min: float | None = None) -> DataFrame:
+    """Each zone's number of buildings, for any score and for trusted ones, or at one threshold."""
+    return zonal.building_counts(*_land(spark, data_dir), _thresholds(confidence_min))
 
 
-def q3_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's buildings per square kilometre, for any score and for trusted ones."""
-    return zonal.building_densities(*_land(spark, data_dir), REPORTED_THRESHOLDS)
+def q2_area(spark: SparkSession, data_dir: str, confidence_min: float | None = None) -> DataFrame:
+    """Each zone's mean and total footprint, for any score and for trusted ones, or at one threshold."""
+    return zonal.footprint_areas(*_land(spark, data_dir), _thresholds(confidence_min))
 
 
-def q5_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each zone's detection scores spread over five equal buckets."""
-    return zonal.confidence_histogram(*_land(spark, data_dir))
+def q3_density(spark: SparkSession, data_dir: str, confidence_min: float | None = None) -> DataFrame:
+    """Each zone's buildings per square kilometre, for any score and for trusted ones, or at one threshold."""
+    return zonal.building_densities(*_land(spark, data_dir), _thresholds(confidence_min))
+
+
+def q5_histogram(spark: SparkSession, data_dir: str, bins: int = defaults.BINS) -> DataFrame:
+    """How each zone's detection scores spread over equal buckets, by default five."""
+    return zonal.confidence_histogram(*_land(spark, data_dir), bins)
 
 
 def zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

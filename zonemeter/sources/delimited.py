@@ -6,12 +6,17 @@ table, and each line picks its fields by the positions of its file. A record is
 may hold commas, and an unclosed quote runs to the end of the line.
 """
 
+import io
 import operator
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +31,14 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 # With these options the CSV reader skips each file's first line and leaves the others whole.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": "", "escape": ""}
+# The endings of files that Hadoop unpacks in a way of its own.
+_HADOOP_CODECS = (".deflate", ".lz4", ".snappy", ".zstd")
+
+# Says from a file's ``file_name`` and its path whether to read it.
+FileFilter = Callable[[Column, Column], Column]
+
+# The reading of headers travels with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -119,20 +132,58 @@ def _entry_name(uri: Column, folder: str) -> Column:
     )
 
 
-def bind_files(spark: SparkSession, folder: str, wanted: Header, entries: Sequence[str] = ()) -> BoundFiles:
-    """Read a file, a folder, or some ``entries`` of a folder, unpacking what is compressed.
+def _chosen(scan: DataFrame, folder: str, wanted: FileFilter | None, *columns: Column | str) -> DataFrame:
+    """A filter on a file's path keeps Spark from opening it."""
+    path = F.col("_metadata.file_path")
+    file_name = _entry_name(path, files.absolute(scan.sparkSession, folder))
+    chosen = scan.where(wanted(file_name, path)) if wanted else scan
+    return chosen.select(path.alias("path"), file_name.alias("file_name"), *columns)
+
+
+def list_files(spark: SparkSession, folder: str, wanted: FileFilter | None = None) -> DataFrame:
+    """``path``, ``file_name``, ``size`` and the time ``modified`` of the files that ``bind_files`` would read.
+
+    A file of no bytes is not listed.
+    """
+    with files.few_listing_tasks(spark):
+        listing = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True)
+    details = F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified")
+    return _chosen(listing, folder, wanted, *details)
+
+
+def _first_line(uri: str) -> str | None:
+    """Unpacks only the start of a file. None if the file system or the compression is known to Hadoop alone."""
+    try:
+        file_system, path = fs.FileSystem.from_uri(uri)
+        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as text:
+            return None if uri.endswith(_HADOOP_CODECS) else text.readline().rstrip("\n")
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("header", pa.array(map(_first_line, batch["path"].to_pylist()), pa.string()))
+
+
+def bind_files(
+    spark: SparkSession, folder: str, header: Header, wanted: FileFilter | None = None, skipped: DataFrame | None = None
+) -> BoundFiles:
+    """Read a file, or the ``wanted`` files of a folder but for the ``skipped`` names, unpacking what is compressed.
 
     ``file_name`` is the folder's entry: a file, or a subfolder of parts that each have a header, which
-    may be named like a partition, ``file_name=<name>``.
+    may be named like a partition, ``file_name=<name>``. Tasks fetch just the first line of each file for its
+    header. Only if they cannot open a file themselves does that take a scan of the files' first blocks.
     """
-    paths = [files.literal(entry) for entry in entries or [folder]]
+    listed = list_files(spark, folder, wanted).select("file_name", "path")
+    listed = listed if skipped is None else listed.join(skipped, "file_name", "left_anti")
+    first_lines = materialize(listed.mapInArrow(_with_headers, "file_name string, path string, header string"))
     with files.few_listing_tasks(spark):
-        text = spark.read.text(paths, recursiveFileLookup=True)
-        bodies = spark.read.csv(paths, "line_text string", recursiveFileLookup=True, **_WHOLE_LINES)
-    path = F.col("_metadata.file_path").alias("path")
-    first_blocks = text.where(F.col("_metadata.file_block_start") == 0).select(
-        path, F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
-    )
-    file_name = _entry_name(F.col("path"), files.absolute(spark, folder))
-    first_lines = _first_lines(first_blocks, wanted.columns).withColumn("file_name", file_name)
-    return _bind(bodies.select(path, F.lit(None).alias("line_id"), "line_text"), first_lines, wanted)
+        bodies = spark.read.csv(files.literal(folder), "line_text string", recursiveFileLookup=True, **_WHOLE_LINES)
+        if not first_lines.where(F.col("header").isNull()).isEmpty():
+            text = spark.read.text(files.literal(folder), recursiveFileLookup=True)
+            numbered = F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
+            first_blocks = _chosen(text.where(F.col("_metadata.file_block_start") == 0), folder, wanted, *numbered)
+            first_lines = listed.join(_first_lines(first_blocks, header.columns).drop("header_id"), "path")
+    lines = _chosen(bodies, folder, wanted, F.lit(None).alias("line_id"), "line_text").drop("file_name")
+    return _bind(lines, first_lines.withColumn("header_id", F.lit(0)), header)

@@ -1,8 +1,9 @@
 """The few file-system questions that Spark's readers cannot answer, asked through Hadoop."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def partition_value(value: str) -> str:
+    """A value as Spark spells it in the name of a partition folder."""
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda special: f"%{ord(special[0]):02X}", value)
+
+
 def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
@@ -50,6 +56,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return len(file_system.globStatus(hadoop_path) or ())
+
+
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """Let readers list their paths in a few tasks per core, not one per path, unless the user has chosen."""
@@ -67,18 +78,59 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, hadoop_path = _resolve(spark, path)
-    stream = file_system.open(hadoop_path)
-    try:
+    with closing(file_system.open(hadoop_path)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. An existing file is an error and is left as it is."""
     file_system, hadoop_path = _resolve(spark, path)
-    stream = file_system.create(hadoop_path, False)
-    try:
+    with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def create_at_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small new file appear with all its content. False if there already is one."""
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    create(spark, draft, text)
+    file_system, hadoop_path = _resolve(spark, path)
+    return not file_system.exists(hadoop_path) and file_system.rename(_resolve(spark, draft)[1], hadoop_path)
+
+
+@contextmanager
+def _rewriting(spark: SparkSession, path: str) -> Iterator:
+    """A stream that gives a file new content. It gets no checksum file, as other programs may go on writing it."""
+    shared, hadoop_path = _resolve(spark, path)
+    with closing(shared.newInstance(shared.getUri(), spark._jsc.hadoopConfiguration())) as file_system:
+        file_system.setWriteChecksum(False)
+        with closing(file_system.create(hadoop_path, True)) as stream:
+            yield stream
+
+
+def _read_line(stream) -> bytes:
+    line = bytearray()
+    while not line.endswith(b"\n") and (byte := stream.read()) >= 0:
+        line.append(byte)
+    return bytes(line)
+
+
+def cut_to_header(spark: SparkSession, path: str, size: int) -> None:
+    """Take the lines after the header out of a CSV file, except those that came after it had ``size`` bytes."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        header = _read_line(stream)
+        stream.seek(max(size, len(header)))
+        later = stream.readAllBytes()
+    with _rewriting(spark, path) as stream:
+        stream.write(header + later)
+
+
+def join_csv(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Make CSV files with the same header the content of one, which has that header once."""
+    with _rewriting(spark, path) as joined:
+        for part in parts:
+            file_system, hadoop_path = _resolve(spark, part)
+            with closing(file_system.open(hadoop_path)) as stream:
+                if joined.getPos():
+                    _read_line(stream)
+                stream.transferTo(joined)

@@ -1,14 +1,25 @@
-"""A folder of CSV event logs in which each log can be appended to, replaced or emptied on its own."""
+"""A folder of CSV event logs in which each log can be appended to, replaced or emptied on its own.
+
+A log's lines lie in up to three kinds of place::
+
+    <name>                                     a plain file that was put here from outside
+    logs/version=<commit>/file_name=<name>/    parts with the log header, from writing this one log
+    log_bundles/version=<commit>/shard=<n>/    parts with a file_name column too, from writing many at once
+
+The table ``log_catalogue`` says which versions count for which log, and is joined to the lines. So the cost of
+reading and writing follows the lines, however many logs they belong to.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
+from zonemeter.plans.lineage import side_by_side
 from zonemeter.sources import files
-from zonemeter.sources.delimited import FILE_PARTITION, BoundFiles, Header, bind_files
+from zonemeter.sources.delimited import BoundFiles, Header, bind_files, list_files
 from zonemeter.sources.table_folder import APPEND, Commit, TableFolder, Version
 from zonemeter.sources.tables import empty_table, literal_table
 
@@ -16,72 +27,96 @@ from zonemeter.sources.tables import empty_table, literal_table
 LOG_HEADER = ("timestamp", "evento", "key", "t_res")
 LINE_COLUMNS = ("ts_text", "evento", "cache_key", "t_res")
 
-_TABLE = "logs"
-# The kind of version that starts the logs which it names afresh and leaves the others alone.
-_RESTART = "restart"
-# The characters that Spark escapes in the name of a partition folder, besides control characters.
-_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+SINGLES, BUNDLES, CATALOGUE = "logs", "log_bundles", "log_catalogue"
+SHARDS = 8
 
+# The kind of version that starts the logs which it names afresh and leaves the others alone. Its catalogue
+# rows note the state of the plain file that it ``replaced``, which is empty if there was none.
+_RESTART = "restart"
+_ENTRY = "file_name string, place string, log_version string, replaced string"
+_PLAIN_HEADER = Header(LOG_HEADER, optional=("timestamp", "key"), padded=True)
 
-def _partition_name(file_name: str) -> str:
-    escaped = (f"%{ord(char):02X}" if char in _ESCAPED or char < " " else char for char in file_name)
-    return FILE_PARTITION + "".join(escaped)
 
+def _shard(file_name: Column) -> Column:
+    return F.pmod(F.xxhash64(file_name), F.lit(SHARDS))
 
-def _write(commit: Commit, kind: str, lines: DataFrame, even_if_empty: Sequence[str]) -> None:
-    named = [F.col(column).cast("string").alias(name) for column, name in zip(LINE_COLUMNS, LOG_HEADER)]
-    # Rebalancing gathers each short log in one part and spreads a long one over many tasks.
-    by_log = lines.select("file_name", *named).hint("rebalance", "file_name")
-    version = commit.write(_TABLE, kind, by_log, "csv", partition_by=["file_name"])
-    for file_name in even_if_empty:
-        folder = f"{version.path}/{_partition_name(file_name)}"
-        if not files.exists(lines.sparkSession, folder):
-            files.create(lines.sparkSession, f"{folder}/header.csv", ",".join(LOG_HEADER) + "\n")
 
+def _as_written(lines: DataFrame, file_name: Column) -> DataFrame:
+    named = [F.col(column).cast("string").alias(name) for column, name in zip(LINE_COLUMNS, LOG_HEADER, strict=True)]
+    return lines.select(file_name.alias("file_name"), *named)
 
-def replace_logs(commit: Commit, lines: DataFrame, even_if_empty: Sequence[str] = ()) -> None:
-    """Make these lines (``file_name`` and ``LINE_COLUMNS``) the whole content of the logs that they name.
 
-    Logs named in ``even_if_empty`` that get no lines are reset to their header. No other log is touched.
-    """
-    _write(commit, _RESTART, lines, even_if_empty)
-
-
-def append_to_log(commit: Commit, file_name: str, lines: DataFrame) -> None:
-    """Add lines to one log, creating it if it is absent. Its earlier lines are not rewritten."""
-    _write(commit, APPEND, lines.withColumn("file_name", F.lit(file_name)), [file_name])
+def _is_plain(only: str | None, file_name: Column, path: Column) -> Column:
+    is_written = path.rlike(r"/version=\d{10}-")
+    return ~is_written if only is None else ~is_written & (file_name == only)
 
 
 @dataclass(frozen=True)
 class LogFolder(TableFolder):
     """Logs by file name, such as ``zipf_lru_50mb.csv``, beside the tables of reports about them.
 
-    A log that was put here from outside is a plain file. What Spark writes goes to
-    ``logs/version=<commit>/file_name=<name>/`` as CSV parts that each have the header, so that a long
-    log is written and read by many tasks. Plain files are never changed, only superseded.
+    Replacing a log hides its plain file as it was then. If that file changes afterwards, or one appears,
+    it is the newer content and takes the replacement's place.
     """
 
-    def _sources(self, versions: Sequence[Version]) -> tuple[dict[str, str], dict[str, list[str]]]:
-        """By log name: the plain file that it still starts with, and the folders of its written parts."""
-        tables = self.table_names()
-        entries = {files.base_name(path): path for path in files.matching(self.spark, self.path, files.VISIBLE)}
-        plain = {name: path for name, path in entries.items() if name not in tables}
-        written: dict[str, list[str]] = {}
-        committed = set(versions)
-        for path in files.matching(self.spark, f"{self.path}/{_TABLE}", f"version=*/{FILE_PARTITION}*"):
-            parent, _, partition = path.rpartition("/")
-            if (version := Version(parent)) in committed:
-                name = unquote(partition.removeprefix(FILE_PARTITION))
-                if version.kind == _RESTART:
-                    plain.pop(name, None)
-                    written.pop(name, None)
-                written.setdefault(name, []).append(path)
-        return plain, written
+    def _has_plain_files(self) -> bool:
+        return files.count_matching(self.spark, self.path, files.VISIBLE) > len(self.table_names())
+
+    def plain_states(self, only: str | None = None) -> DataFrame:
+        """The ``file_name`` and ``size`` of each plain log, and a ``state`` that changes whenever it does."""
+        if not self._has_plain_files():
+            return empty_table(self.spark, "file_name string, size long, state string")
+        listed = list_files(self.spark, self.path, partial(_is_plain, only))
+        return listed.groupBy("file_name").agg(
+            F.sum("size").alias("size"), F.concat_ws("@", F.sum("size"), F.max("modified")).alias("state")
+        )
+
+    def catalogue(self, only: str | None = None) -> DataFrame:
+        entries = self.read_or(CATALOGUE, empty_table(self.spark, _ENTRY))
+        return entries if only is None else entries.where(F.col("file_name") == only)
+
+    def hidden_plain_files(self, only: str | None = None) -> DataFrame:
+        """The ``file_name`` and ``size`` of the plain logs that were replaced and have not changed since."""
+        replaced = self.catalogue(only).select("file_name", F.col("replaced").alias("state"))
+        return self.plain_states(only).join(replaced, ["file_name", "state"], "left_semi").drop("state")
+
+    def superseded(self, table: str) -> list[str]:
+        if table not in (SINGLES, BUNDLES):
+            return super().superseded(table)
+        entries = self.catalogue().where(F.col("place") == table)
+        in_use = {name for (name,) in entries.select("log_version").distinct().collect()}
+        return [version.path for version in self.versions(table) if version.name not in in_use]
 
     def log_names(self) -> DataFrame:
         """The ``file_name`` of every log, empty ones included."""
-        plain, written = self._sources(self.versions(_TABLE))
-        return literal_table(self.spark, [(name,) for name in sorted({*plain, *written})], "file_name string")
+        return self.catalogue().select("file_name").union(self.plain_states().select("file_name")).distinct()
+
+    def _written_lines(self, only: str | None) -> list[DataFrame]:
+        is_overtaken = F.coalesce(F.col("replaced") != F.col("state"), F.lit(False))
+        entries = self.catalogue(only).join(self.plain_states(only), "file_name", "left").where(~is_overtaken)
+        entries = entries.select("place", F.col("log_version").alias("version"), "file_name").dropna()
+        versions = entries.groupBy("place", "version").agg(F.sum(row_bytes(entries)).alias("size")).collect()
+        strategy = "broadcast" if sum(row.size for row in versions) <= BROADCAST_BYTES else "merge"
+        found = []
+        for place in sorted({row.place for row in versions}):
+            paths = [f"{self.path}/{place}/version={row.version}" for row in versions if row.place == place]
+            lines = self.scan(Version(paths[0]), paths)
+            if only is not None:
+                lines = lines.where(F.col("file_name") == only)
+                lines = lines.where(F.col("shard") == _shard(F.lit(only))) if place == BUNDLES else lines
+            current = lookup(lines, entries.hint(strategy), ["file_name", "version"], "left_semi")
+            found.append(current.select("file_name", *LOG_HEADER))
+        return found
+
+    def _plain_lines(self, only: str | None) -> BoundFiles:
+        if not self._has_plain_files():
+            return BoundFiles(
+                empty_table(self.spark, ", ".join(f"{name} string" for name in ("file_name", *LINE_COLUMNS))),
+                empty_table(self.spark, "file_name string, missing_columns array<string>"),
+            )
+        hidden = self.hidden_plain_files(only)
+        bound = bind_files(self.spark, self.path, _PLAIN_HEADER, partial(_is_plain, only), hidden)
+        return BoundFiles(bound.rows.toDF("file_name", *LINE_COLUMNS), bound.set_aside)
 
     def scan_logs(self, only: str | None = None) -> BoundFiles:
         """The lines (``file_name`` and ``LINE_COLUMNS``, as text) of all logs, or of one if it exists.
@@ -92,24 +127,57 @@ class LogFolder(TableFolder):
         """
         if only is None and not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"log folder not found: {self.path}")
-        versions = self.versions(_TABLE)
-        plain, written = self._sources(versions)
-        found = _read_plain(self.spark, self.path, [path for name, path in plain.items() if only in (None, name)])
-        parts = [path for name, paths in written.items() if only in (None, name) for path in paths]
-        if not parts:
-            return found
-        lines = self.scan(versions[-1], parts).select("file_name", *LOG_HEADER)
-        return BoundFiles(found.rows.union(lines), found.set_aside)
+        plain = self._plain_lines(only)
+        return BoundFiles(reduce(DataFrame.union, self._written_lines(only), plain.rows), plain.set_aside)
 
     def lines(self, only: str | None = None) -> DataFrame:
         return self.scan_logs(only).rows
 
 
-def _read_plain(spark: SparkSession, folder: str, paths: Sequence[str]) -> BoundFiles:
-    if not paths:
-        return BoundFiles(
-            empty_table(spark, ", ".join(f"{name} string" for name in ("file_name", *LINE_COLUMNS))),
-            empty_table(spark, "file_name string, missing_columns array<string>"),
-        )
-    bound = bind_files(spark, folder, Header(LOG_HEADER, optional=("timestamp", "key"), padded=True), paths)
-    return BoundFiles(bound.rows.toDF("file_name", *LINE_COLUMNS), bound.set_aside)
+def _write_single(commit: Commit, kind: str, file_name: str, lines: DataFrame) -> None:
+    # Rebalancing gathers a short log in one part and spreads a long one over many tasks.
+    rows = _as_written(lines, F.lit(file_name)).hint("rebalance")
+    version = commit.write_unlisted(SINGLES, kind, rows, "csv", partition_by=["file_name"])
+    if not files.count_matching(lines.sparkSession, version.path, files.VISIBLE):
+        folder = f"{version.path}/file_name={files.partition_value(file_name)}"
+        files.create(lines.sparkSession, f"{folder}/header.csv", ",".join(LOG_HEADER) + "\n")
+
+
+def _record_restarts(commit: Commit, restarts: DataFrame) -> None:
+    """Make each ``file_name`` consist of just its ``log_version`` in its ``place``, or of nothing if that is null."""
+    logs = LogFolder(commit.folder.spark, commit.folder.path)
+    noted = restarts.join(logs.plain_states(), "file_name", "left").select(
+        "file_name", "place", "log_version", F.coalesce("state", F.lit("")).alias("replaced")
+    )
+    commit.replace(CATALOGUE, logs.catalogue().join(restarts, "file_name", "left_anti").unionByName(noted))
+
+
+def replace_logs(commit: Commit, lines: DataFrame) -> None:
+    """Make these lines (``file_name`` and ``LINE_COLUMNS``) the whole content of the logs that they name.
+
+    No other log is touched.
+    """
+    rows = _as_written(lines, F.col("file_name")).withColumn("shard", _shard(F.col("file_name")))
+    restarts = lines.select("file_name").distinct()
+    restarts = restarts.withColumns({"place": F.lit(BUNDLES), "log_version": F.lit(commit.version_name(_RESTART))})
+    writes = (
+        partial(commit.write_unlisted, BUNDLES, _RESTART, rows.hint("rebalance", "shard"), "csv", ["shard"]),
+        partial(_record_restarts, commit, restarts),
+    )
+    side_by_side(lines.sparkSession, writes)
+
+
+def move_log(commit: Commit, source: str, target: str) -> None:
+    """Make one log's lines the whole content of another, and leave the first empty."""
+    logs, version = LogFolder(commit.folder.spark, commit.folder.path), commit.version_name(_RESTART)
+    restarts = [(target, SINGLES, version, None), (source, None, version, None)]
+    # The plain file's state is noted before it is read, so that a line which arrives meanwhile is never hidden.
+    _record_restarts(commit, literal_table(logs.spark, restarts, _ENTRY))
+    _write_single(commit, _RESTART, target, logs.lines(source))
+
+
+def append_to_log(commit: Commit, file_name: str, lines: DataFrame) -> None:
+    """Add lines to one log, creating it if it is absent. Its earlier lines are not rewritten."""
+    entry = literal_table(lines.sparkSession, [(file_name, SINGLES, commit.version_name(APPEND), None)], _ENTRY)
+    writes = partial(_write_single, commit, APPEND, file_name, lines), partial(commit.append, CATALOGUE, entry)
+    side_by_side(lines.sparkSession, writes)

@@ -4,11 +4,11 @@ Spark cannot overwrite a folder atomically, nor one that it is reading. Jobs the
 change to a new subfolder and then create one marker file that makes all of them count::
 
     <folder>/<table>/version=<commit>.<replace|append|upsert>/part-*
-    <folder>/_commits/<commit>.<run id>
+    <folder>/_commits/<number>
 
-A stopped job leaves the previous state readable, and a job that finds its run id among the markers
-knows that it is done. Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
-A folder has one writer at a time.
+A marker names the few versions that make up each table, so only the last one is ever read. A stopped job
+leaves the previous state readable, and a job that finds its run id committed knows that it is done. Nothing
+is ever deleted; ``superseded`` lists what a retention job may remove. A folder has one writer at a time.
 """
 
 import json
@@ -29,7 +29,7 @@ from zonemeter.sources import files
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 REMOVED = "_removed"
 
-# After this many versions, an upsert writes the whole table anew so that readers have few to merge.
+# This many upserts, or appended versions of about the same age, are merged so that readers have few to open.
 COMPACT_AFTER = 32
 
 # Standard CSV quoting, with padding and line breaks inside values left as they are.
@@ -59,9 +59,13 @@ class Version:
 
     path: str
 
+    @property
+    def name(self) -> str:
+        return files.base_name(self.path).removeprefix("version=")
+
     @property
     def commit(self) -> str:
-        return files.base_name(self.path).removeprefix("version=").partition(".")[0]
+        return self.name.partition(".")[0]
 
     @property
     def kind(self) -> str:
@@ -83,37 +87,56 @@ class TableFolder:
         """A new, empty folder in the cluster's shared checkpoint space."""
         return cls(spark, scratch_folder(spark, purpose))
 
-    def _run_ids(self) -> dict[str, str]:
-        markers = files.matching(self.spark, self.path, "_commits/[0-9]*")
-        return dict(files.base_name(marker).split(".", 1) for marker in markers)
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
+
+    def _last_number(self) -> int:
+        """Markers are numbered without gaps, so the last is found by doubling and halving instead of listing."""
+        number, step = 0, 1
+        while files.exists(self.spark, self._marker(number + step)):
+            number, step = number + step, step * 2
+        while step := step // 2:
+            number += step * files.exists(self.spark, self._marker(number + step))
+        return number
+
+    def _state(self, number: int) -> dict:
+        """The name of a ``commit``, and the names of the versions that made up the ``tables`` after it."""
+        return json.loads(files.read_text(self.spark, self._marker(number))) if number else {"tables": {}}
+
+    def _tables(self) -> dict[str, list[str]]:
+        return self._state(self._last_number())["tables"]
+
+    def _is_committed(self, commit: str) -> bool:
+        number = int(commit.partition("-")[0])
+        return files.exists(self.spark, self._marker(number)) and self._state(number)["commit"] == commit
+
+    def _attempts(self, run_id: str) -> str:
+        return f"{self.path}/_runs/id={quote(run_id, safe='')}"
 
     def has_run(self, run_id: str) -> bool:
-        return quote(run_id, safe="") in self._run_ids().values()
+        attempts = files.matching(self.spark, self._attempts(run_id), "[0-9]*")
+        return any(self._is_committed(files.base_name(attempt)) for attempt in attempts)
 
     def table_names(self) -> set[str]:
-        """The subfolders that belong to tables, whether or not they hold a committed version."""
-        return {path.split("/")[-2] for path in files.matching(self.spark, self.path, "*/version=*")}
+        return set(self._tables())
 
     def versions(self, table: str) -> list[Version]:
-        """The committed versions of a table, oldest first."""
-        committed = self._run_ids()
+        """All committed versions of a table, oldest first. Reading the table does not need this listing."""
         found = map(Version, files.matching(self.spark, f"{self.path}/{table}", "version=*"))
-        return [version for version in found if version.commit in committed]
+        return [version for version in found if self._is_committed(version.commit)]
 
     def _current_versions(self, table: str) -> list[Version]:
-        versions = self.versions(table)
-        if not versions:
+        if not (names := self._tables().get(table)):
             raise FileNotFoundError(f"nothing named {table} has been written to {self.path}")
-        start = max((place for place, version in enumerate(versions) if version.kind == REPLACE), default=0)
-        return versions[start:]
+        return [Version(f"{self.path}/{table}/version={name}") for name in names]
 
     def superseded(self, table: str) -> list[str]:
         """The folders of a table's committed versions that ``read`` no longer needs."""
-        current = self._current_versions(table)
-        return [version.path for version in self.versions(table) if version not in current]
+        current = {version.name for version in self._current_versions(table)}
+        return [version.path for version in self.versions(table) if version.name not in current]
 
     def has_table(self, table: str) -> bool:
-        return bool(self.versions(table))
+        return table in self._tables()
 
     def _layout(self, version: Version) -> dict:
         return json.loads(files.read_text(self.spark, f"{version.path}/{_LAYOUT_FILE}"))
@@ -158,13 +181,14 @@ class TableFolder:
     @contextmanager
     def commit(self, run_id: str | None = None) -> Iterator["Commit"]:
         """Collect changes, at most one per table, that take effect when the block ends without an error."""
-        before = self._run_ids()
-        number = int(max(before, default="0").partition("-")[0]) + 1
-        commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex[:8]}")
+        number = self._last_number() + 1
+        commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex[:8]}", self._state(number - 1)["tables"])
         yield commit
-        if self._run_ids() != before:
+        if run_id:
+            files.create(self.spark, f"{self._attempts(run_id)}/{commit.name}")
+        state = json.dumps({"commit": commit.name, "tables": commit.tables})
+        if not files.create_at_once(self.spark, self._marker(number), state):
             raise ConcurrentWriteError(f"{self.path} was changed by another job; nothing was committed")
-        files.create(self.spark, f"{self.path}/_commits/{commit.name}.{quote(run_id or commit.name, safe='')}")
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as written."""
@@ -179,11 +203,15 @@ class Commit:
 
     folder: TableFolder
     name: str
+    tables: dict[str, list[str]]
 
-    def _version_path(self, table: str, kind: str) -> str:
-        return f"{self.folder.path}/{table}/version={self.name}.{kind}"
+    def version_name(self, kind: str) -> str:
+        return f"{self.name}.{kind}"
 
-    def write(
+    def _version(self, table: str, name: str) -> Version:
+        return Version(f"{self.folder.path}/{table}/version={name}")
+
+    def write_unlisted(
         self,
         table: str,
         kind: str,
@@ -192,28 +220,45 @@ class Commit:
         partition_by: Sequence[str] = (),
         keys: Sequence[str] = (),
     ) -> Version:
-        path = self._version_path(table, kind)
+        """Write a version that ``read`` knows nothing of, for callers that keep track of their versions."""
+        self.tables.setdefault(table, [])
+        path = self._version(table, self.version_name(kind)).path
         rows.write.save(path, file_format, partitionBy=list(partition_by), **_OPTIONS[file_format])
         schema = rows.drop(REMOVED).schema.toNullable()
         layout = {"format": file_format, "schema": schema.toDDL(), "columns": schema.names, "keys": list(keys)}
         files.create(self.folder.spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
         return Version(path)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self.write(table, REPLACE, rows, file_format)
+    def replace(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
+        self.tables[table] = [self.write_unlisted(table, REPLACE, rows, file_format, partition_by).name]
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table that is not kept by key."""
-        self.write(table, APPEND, rows)
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key."""
+        """Add rows to a table that is not kept by key.
+
+        Versions are merged in tiers, like the digits of a counter, so a row is rewritten only a few times.
+        """
+        names, kind = self.tables.get(table, []), APPEND
+        while len(tier := [name for name in names if name.endswith(f".{kind}")]) >= COMPACT_AFTER - 1:
+            merged = [self._version(table, name) for name in tier]
+            rows = rows.union(self.folder.scan(merged[-1], [each.path for each in merged]).select(rows.columns))
+            names, kind = [name for name in names if name not in tier], f"{kind}-merged"
+        written = self.write_unlisted(table, kind, rows if kind == APPEND else rows.hint("rebalance"))
+        self.tables[table] = [*names, written.name]
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], base: DataFrame | None = None) -> None:
+        """Insert or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key.
+
+        Given a ``base``, the changes are made to that instead of what the table holds.
+        """
         changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        if len(self.folder.versions(table)) % COMPACT_AFTER:
-            self.write(table, UPSERT, changes, keys=keys)
+        if base is None and 0 < len(names := self.tables.get(table, [])) < COMPACT_AFTER:
+            self.tables[table] = [*names, self.write_unlisted(table, UPSERT, changes, keys=keys).name]
         else:
-            before = self.folder.read_or(table, rows.drop(REMOVED).limit(0))
+            before = self.folder.read_or(table, rows.drop(REMOVED).limit(0)) if base is None else base
             self.replace(table, _apply_changes(before, changes, keys))
 
     def save_model(self, name: str, model: PipelineModel) -> None:
-        model.save(self._version_path(name, REPLACE))
+        self.tables[name] = [self.version_name(REPLACE)]
+        model.save(self._version(name, self.version_name(REPLACE)).path)

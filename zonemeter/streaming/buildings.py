@@ -1,31 +1,40 @@
 """Streams of buildings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from zonemeter import defaults
-from zonemeter.functions.footprints import derived_figures, footprint_totals, is_confident
-from zonemeter.functions.geo import BOUNDS, Box
-from zonemeter.operators.zone_copies import once_per_box
-from zonemeter.plans.box_join import points_in_boxes
+from zonemeter.functions.footprints import derived_figures, footprint_totals, is_confident, summed_totals
+from zonemeter.operators.zone_copies import StandIns
+from zonemeter.operators.zones import zone_areas, zone_members
+from zonemeter.plans.lineage import materialize, side_by_side
+from zonemeter.sources.table_folder import Commit
 from zonemeter.streaming.sink import Sink
 
 ZONE_FIGURES = "zone_figures"
-
-
-@once_per_box
-def _zone_figures(buildings: DataFrame, zones: DataFrame) -> DataFrame:
-    return (
-        points_in_boxes(buildings, zones.select("zone_id", Box.of().area_km2.alias("area_km2"), *BOUNDS))
-        .groupBy("zone_id", "area_km2")
-        .agg(*footprint_totals())
-        .withColumns(derived_figures())
-        .select("zone_id", "n", "total_area", "avg_area", "density")
-    )
+ZONE_TOTALS = "zone_totals"
 
 
 def publish_zone_figures(
     buildings: DataFrame, zones: DataFrame, sink: Sink, confidence_min: float = defaults.TRUSTED_CONFIDENCE
 ) -> StreamingQuery:
-    """Keep ``zone_figures``: count, footprint area and density of each zone that has a confident building."""
-    return sink.upsert(_zone_figures(buildings.where(is_confident(confidence_min)), zones), ZONE_FIGURES, "zone_id")
+    """Keep ``zone_figures``: count, footprint area and density of each zone that has a confident building.
+
+    Each micro-batch is matched with the zones as a table, where adaptive execution can split a crowded cell,
+    and is added to the ``zone_totals`` of the zones that it touches.
+    """
+    stand_ins = StandIns.choose(zones)
+
+    def add_batch(commit: Commit, batch: DataFrame) -> None:
+        members = zone_members(batch, stand_ins.zones)
+        added = materialize(stand_ins.share(members.groupBy("zone_id").agg(*footprint_totals())))
+        before = sink.folder.read_or(ZONE_TOTALS, added.limit(0)).join(added, "zone_id", "left_semi")
+        totals = materialize(before.unionByName(added).groupBy("zone_id").agg(*summed_totals()))
+        figures = totals.join(zone_areas(zones), "zone_id").withColumns(derived_figures())
+        published = figures.select("zone_id", "n", "total_area", "avg_area", "density")
+        changes = (ZONE_TOTALS, totals), (ZONE_FIGURES, published)
+        side_by_side(zones.sparkSession, (partial(commit.upsert, *change, ["zone_id"]) for change in changes))
+
+    return sink.start(buildings.where(is_confident(confidence_min)), add_batch)

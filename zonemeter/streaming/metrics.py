@@ -28,6 +28,17 @@ def ingest(messages: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(metrics.flatten_messages(messages), record_messages)
 
 
+def collect(bodies: DataFrame, sink: Sink) -> StreamingQuery:
+    """``ingest`` for raw lines of JSON in the column ``value``, which get an id and the time of their micro-batch."""
+
+    def record(commit: Commit, batch: DataFrame) -> None:
+        numbered = batch.withColumn("message_id", F.xxhash64(F.lit(commit.name), F.monotonically_increasing_id()))
+        record_messages(commit, numbered)
+
+    stamped = bodies.select(F.col("value").alias("body"), F.current_timestamp().alias("received_at"))
+    return sink.start(metrics.flatten_messages(stamped.where(F.col("body") != "")), record)
+
+
 def publish_counters(messages: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``counters``: one row with the messages, hits, misses, errors and hit rate so far."""
     counters = metrics.message_counters(messages)

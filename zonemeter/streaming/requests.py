@@ -4,6 +4,9 @@ Lifetimes and sessions are kept in tables and advanced by the batch operators, n
 functions, which would send a popular key's whole micro-batch through one task.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +20,7 @@ from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.serving import serve_requests
 from zonemeter.operators.traffic import mark_repeats, merge_sessions, single_request_sessions
 from zonemeter.plans.joins import lookup
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.lineage import materialize, side_by_side
 from zonemeter.sources.table_folder import REMOVED, Commit
 from zonemeter.sources.tables import empty_table
 from zonemeter.streaming.sink import Sink, time_span
@@ -25,33 +28,37 @@ from zonemeter.streaming.sink import Sink, time_span
 ANSWERS = "answers"
 KEPT_REQUESTS = "kept_requests"
 LIFETIMES = "lifetimes"
+SEEN_REQUESTS = "seen_requests"
 SESSIONS = "sessions"
 
 
-def without_redeliveries(requests: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each request once. All ids are remembered unless a ``horizon``, such as ``"1 hour"``, is given.
+def _once_each(requests: DataFrame, sink: Sink, apply: Callable[[Commit, DataFrame], None]) -> StreamingQuery:
+    """Start a stream that hands each request to ``apply`` once, however much later it is delivered again.
 
-    A horizon bounds the state, but is only safe if the stream is never further out of arrival order.
+    A redelivery repeats the time of arrival. So the ids are kept in a table, not in the stream's state, and a
+    batch reads only the part of it that arrived when its own requests did.
     """
-    if horizon is None:
-        return requests.dropDuplicates(["request_id"])
-    return requests.withWatermark("arrived_at", horizon).dropDuplicates(["request_id", "arrived_at"])
+
+    def apply_to_new(commit: Commit, batch: DataFrame) -> None:
+        new = batch.dropDuplicates(["request_id"])
+        if sink.folder.has_table(SEEN_REQUESTS):
+            first, last = map(timestamp_at, time_span(batch, F.unix_micros("arrived_at")))
+            seen = sink.folder.read(SEEN_REQUESTS).where(F.col("arrived_at").between(first, last))
+            new = new.join(seen, "request_id", "left_anti")
+        new = materialize(new)
+        remember = partial(commit.append, SEEN_REQUESTS, new.select("request_id", "arrived_at"))
+        side_by_side(batch.sparkSession, (remember, partial(apply, commit, new)))
+
+    return sink.start(requests, apply_to_new)
 
 
-def answer(requests: DataFrame, scores: ZoneScores, sink: Sink, horizon: str | None = None) -> StreamingQuery:
+def answer(requests: DataFrame, scores: ZoneScores, sink: Sink) -> StreamingQuery:
     """Append each request's status and answer to ``answers``."""
-    return sink.start(
-        without_redeliveries(requests, horizon),
-        lambda commit, batch: commit.append(ANSWERS, answer_requests(batch, scores)),
-    )
+    return _once_each(requests, sink, lambda commit, batch: commit.append(ANSWERS, answer_requests(batch, scores)))
 
 
 def serve(
-    requests: DataFrame,
-    scores: ZoneScores,
-    sink: Sink,
-    ttl_seconds: float = defaults.TTL_SECONDS,
-    horizon: str | None = None,
+    requests: DataFrame, scores: ZoneScores, sink: Sink, ttl_seconds: float = defaults.TTL_SECONDS
 ) -> StreamingQuery:
     """Serve requests in order of arrival, keeping the ``responses``, the ``results`` store and the live log."""
 
@@ -60,7 +67,7 @@ def serve(
         live = stored_or(sink.folder).where(F.col("computed_at") > timestamp_at(first - micros(ttl_seconds)))
         record_served(commit, serve_requests(batch, live, scores, ttl_seconds, clock="arrived_at"))
 
-    return sink.start(without_redeliveries(requests, horizon), serve_batch)
+    return _once_each(requests, sink, serve_batch)
 
 
 def suppress_repeats(
@@ -93,11 +100,7 @@ def suppress_repeats(
 
 
 def track_sessions(
-    requests: DataFrame,
-    zones: DataFrame,
-    sink: Sink,
-    idle_seconds: float = defaults.TTL_SECONDS,
-    horizon: str | None = None,
+    requests: DataFrame, zones: DataFrame, sink: Sink, idle_seconds: float = defaults.TTL_SECONDS
 ) -> StreamingQuery:
     """Keep ``sessions``: spells in which a zone was never left alone for ``idle_seconds``, by ``ts``.
 
@@ -117,5 +120,4 @@ def track_sessions(
         changes = merged.join(in_reach.select(keys), keys, "full").withColumn(REMOVED, F.col("n_requests").isNull())
         commit.upsert(SESSIONS, changes, keys)
 
-    uses = requests.select("request_id", "ts", "arrived_at", "zone_a")
-    return sink.start(without_redeliveries(uses, horizon), merge_batch)
+    return _once_each(requests.select("request_id", "ts", "arrived_at", "zone_a"), sink, merge_batch)
