@@ -21,14 +21,20 @@ def spark(tmp_path_factory):
     return build_session("zonemeter-tests", "local[4]", settings)
 
 
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture

@@ -18,13 +18,49 @@ def sql_rows(data_dir, statement):
     return [plain(row) for row in run_sql(data_dir, with_shared_definitions(statement)).to_pylist()]
 
 
+@pytest.fixture
+def kept_plans(spark, monkeypatch):
+    """The physical plan of every table that is checkpointed or written, which the plan of a result no longer shows."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def noting(method):
+        def noted(frame):
+            plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+            return method(frame)
+
+        return noted
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(spark, data_dir, name, kept_plans):
     result = QUERIES[name](spark, data_dir)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan_of(result)]
+    plans = "".join([*kept_plans, plan_of(result)])
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plans]
     assert_matches_sql(result, data_dir, plain_sql(name))
 
 
+def test_the_plans_behind_a_written_result_are_seen(spark, small_data_dir, kept_plans):
+    requests.answer_requests(spark, small_data_dir)
+    assert [plan for plan in kept_plans if "BroadcastHashJoin [_cell" in plan]
+
+
+def test_regimes_cover_every_measured_event(spark, data_dir):
+    regimes = logs.latency_regime_changes(spark, data_dir)
+    statement = "SELECT experiment, count(*) AS n FROM answered WHERE latency > 0 AND ts IS NOT NULL GROUP BY ALL"
+    totals = regimes.groupBy("experiment").sum("n_events").toDF("experiment", "n")
+    assert_matches_sql(totals, data_dir, with_shared_definitions(statement))
+
+
+def test_zipf_traffic_is_fitted_steeper_than_uniform_traffic(spark, data_dir):
+    fits = [row for row in rows_of(logs.traffic_skew_fit(spark, data_dir)) if row[-1] is not None]
+    zipf, uniform = (np.median([row[-1] for row in fits if row[0].startswith(name)]) for name in ("zipf", "uniform"))
+    assert zipf > uniform + 0.2
+
+
 def test_refreshed_results(spark, data_dir):
     refreshed = requests.refresh_results(spark, data_dir)
     statement = """
