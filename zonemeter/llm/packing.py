@@ -4,7 +4,6 @@ Documents are dealt into random groups by one shuffle. A task tokenizes a group
 Random groups have the length distribution of the whole corpus, so they pack almost as tightly as it would.
 """
 
-import os
 from collections.abc import Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -21,6 +20,7 @@ from zonemeter.llm.words import chunk_slices
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_GROUP = 1 << 32
 _TOKENS_PER_BATCH = 1 << 20
+_ENCODED_AT_ONCE = 6 << 20
 
 # The memory that a piece takes besides its ids, counted in tokens.
 _ROW_TOKENS = 64
@@ -65,7 +65,7 @@ def first_fit_decreasing(lengths: list[int], capacity: int) -> list[tuple[int, i
 def _cut(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, capacity: int, end_id: int) -> Iterator[_Piece]:
     width = TOKEN_ID.itemsize
     end = end_id.to_bytes(width, "little")
-    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
+    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _ENCODED_AT_ONCE)):
         groups, doc_ids = chunk["group"].to_pylist(), chunk["doc_id"].to_pylist()
         for group, doc_id, text_ids in zip(groups, doc_ids, encoder.encode(chunk["text"]), strict=True):
             ids = text_ids + end
@@ -109,8 +109,6 @@ def pack_documents(
     schema = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for group, pieces in groupby(_cut(batches, encoder(), capacity, end_id), attrgetter("group")):
             placed = _pack_group(pieces, group * _SEQUENCES_PER_GROUP, capacity, task_tokens)
             for rows in portions(placed, lambda row: row["length"] + _ROW_TOKENS, _TOKENS_PER_BATCH):

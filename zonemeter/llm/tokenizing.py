@@ -1,20 +1,22 @@
 """Token ids of whole texts, with each frequent word sent through the tokenizer only once."""
 
 import json
-from itertools import chain, islice, pairwise
+import re
+import struct
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from zonemeter.llm.arrays import bounds_of
 from zonemeter.llm.words import WHITE_SPACE, split_words
 
 # How token ids are stored: unsigned, 32 bits, least significant byte first.
 TOKEN_ID = np.dtype("<u4")
 
 _PUNCTUATION = b".,;:!?"
-_WORDS_PER_CALL = 4096
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_LATIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_PUNCTUATION.decode()}]?)")
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -23,6 +25,16 @@ _LOCAL_NORMALIZERS = (
 )
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model gets to see of a text."""
+    normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer drops white space, cuts there and before punctuation, and looks across neither."""
     normalizer = json.loads(tokenizer.to_str())["normalizer"]
@@ -30,13 +42,21 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     if tokenizer.pre_tokenizer is None or any(step not in _LOCAL_NORMALIZERS for step in steps):
         return False
     return all(
-        [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(f"{gap}ab{gap}cd{mark}{gap}{mark}")]
-        == ["ab", "cd", mark, mark]
+        _pieces(tokenizer, f"{gap}ab{gap}cd{mark}{gap}{mark}") == ["ab", "cd", mark, mark]
         for gap in WHITE_SPACE.decode()
         for mark in _PUNCTUATION.decode()
     )
 
 
+def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model sees each Latin letter, if a word of them reaches it as one piece, letter by letter."""
+    seen_as = {ord(letter): "".join(_pieces(tokenizer, letter)) for letter in _LATIN_LETTERS}
+    probes = _LATIN_LETTERS, _LATIN_LETTERS[::-1]
+    is_plain = all(_pieces(tokenizer, word) == [word.translate(seen_as)] for word in probes)
+    has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    return seen_as if is_plain and not has_added_words else {}
+
+
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` file, without added special tokens, truncation or padding.
 
@@ -44,38 +64,41 @@ class TextEncoder:
     more, the later half is forgotten, as frequent words turn up early. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 600_000):
+    def __init__(self, tokenizer_file: str, remembered_words: int = 1_200_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
         self._known: dict[bytes, bytes] = {}
         self.word_by_word = _works_word_by_word(self._tokenizer)
+        self._letters = _plain_letters(self._tokenizer) if self.word_by_word else {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as ``TOKEN_ID`` values. Null has none."""
         if not self.word_by_word:
-            return self._encode_each(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+            whole_texts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+            return [self._encode_text(text.decode(errors="replace")) for text in whole_texts]
         words = split_words(texts, WHITE_SPACE, keep_case=True, endings=_PUNCTUATION)
-        occurrences = pa.array(self._ids_of(words.spellings()), pa.large_binary()).take(words.codes)
+        occurrences = pa.array(self._ids_of(words.spellings().tolist()), pa.large_binary()).take(words.codes)
         _, offsets, ids = occurrences.buffers()
         edges = np.frombuffer(offsets, np.int64, len(occurrences) + 1)[words.bounds]
         return [ids[start:end].to_pybytes() for start, end in pairwise(edges.tolist())]
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > self._remembered_words:
             self._known = dict(islice(self._known.items(), self._remembered_words // 2))
         found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            indexes = missing[start : start + _WORDS_PER_CALL]
-            for index, ids in zip(indexes, self._encode_each(words[indexes]), strict=True):
-                found[index] = self._known[words[index]] = ids
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            found[index] = self._known[words[index]] = self._encode_word(words[index].decode(errors="replace"))
         return found
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        lists = [each.ids for each in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID).tobytes()
-        edges = bounds_of(np.fromiter(map(len, lists), np.int64)) * TOKEN_ID.itemsize
-        return [ids[start:end] for start, end in pairwise(edges.tolist())]
+    def _encode_word(self, word: str) -> bytes:
+        """Plain words go straight to the model, which takes a quarter of the time of the whole tokenizer."""
+        if not (plain := self._letters and _LATIN_WORD.fullmatch(word)):
+            return self._encode_text(word)
+        model = self._tokenizer.model
+        tokens = model.tokenize(plain[1].translate(self._letters))
+        return _as_bytes([token.id for token in (tokens + model.tokenize(plain[2]) if plain[2] else tokens)])
+
+    def _encode_text(self, text: str) -> bytes:
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
