@@ -5,9 +5,9 @@
    buckets of one leader form a circle. Each member's text travels once per circle, not once per pair.
 3. A task compares the full sets of a circle and returns only enough links to connect what is connected.
    A circle too large for one task is cut into blocks, which settles a crowd of near copies.
-4. If such a circle still holds several groups, its members are bucketed again by the shingles that set them
-   apart from the leader. That loses no link, and dissolves crowds that only share a passage. What remains
-   is compared block against block, except within its largest group.
+4. The members of such a circle are bucketed again by the shingles that set them apart from the leader. That
+   loses no link, and dissolves crowds that only share a passage. Buckets that still hold several groups
+   are compared block against block, except within their largest group.
 """
 
 import math
@@ -21,19 +21,21 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.shingles import band_keys, shingle_sets, spanning_links, super_min_hash, telling_shingles
-from zonemeter.llm.storage import stored
-from zonemeter.llm.tasks import of_text, portions, shuffle_partitions, struct_array
+from zonemeter.llm.storage import stored, stored_for_joins
+from zonemeter.llm.tasks import of_text, portions, struct_array
 from zonemeter.llm.words import chunk_slices
-from zonemeter.plans.components import connected_components
-from zonemeter.plans.joins import broadcast_if_small, lookup
-from zonemeter.plans.lineage import materialize
+from zonemeter.plans.components import components_of_table
+from zonemeter.plans.joins import lookup
 
 # What a member of a block weighs besides its shingles, which keeps blocks of short texts small as well.
 _MEMBER_WEIGHT = 256
-_BROADCAST_BYTES = 16 << 20
-_LINKS_PER_BATCH = 10_000
+_NUMBERS_PER_BATCH = 1 << 17
+
+# A row that comparing a cell gives is either a link from ``a`` to ``b``, or a ``node`` with its next ``buckets``.
+_FINDING = pa.schema({**dict.fromkeys(("a", "b", "node", "weight"), pa.int64()), "buckets": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -94,12 +96,8 @@ def _identity(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return broadcast_if_small(table, _BROADCAST_BYTES)
-
-
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = lookup(nodes.drop("component"), _small(components), ["node"], "left")
+    labelled = lookup(nodes.drop("component"), components, ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -112,7 +110,7 @@ def _circles(nodes: DataFrame) -> DataFrame:
         .where("is_mixed")
         .select("bucket", "leader")
     )
-    return stored(lookup(members, _small(stored(leaders)), ["bucket"]).select("leader", "node", "weight").distinct())
+    return stored(lookup(members, stored_for_joins(leaders), ["bucket"]).select("leader", "node", "weight").distinct())
 
 
 def _blocks_for(weight: Column, likeness: Likeness) -> Column:
@@ -130,10 +128,12 @@ def _cell(one_block: Column, other_block: Column) -> Column:
 def _blocks(circles: DataFrame, likeness: Likeness) -> DataFrame:
     """Cut circles into cells of one block each. The leader is in all of them."""
     sizes = circles.groupBy("leader").agg(_blocks_for(F.sum("weight"), likeness).alias("blocks"))
+    large = stored_for_joins(sizes.where(F.col("blocks") > 1))
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     chosen = F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array(_block_among("blocks")))
-    placed = lookup(circles, sizes, ["leader"]).withColumn("block", F.explode(chosen))
-    return placed.select(_cell(F.col("block"), F.col("block")), "leader", "blocks", "node")
+    placed = lookup(circles, large, ["leader"], "left").fillna(1).withColumn("block", F.explode(chosen))
+    block, is_cut = F.col("block"), F.col("blocks") > 1
+    return placed.select(_cell(block, block), "node", F.col("node").alias("component"), is_cut.alias("is_cut"))
 
 
 def _block_pairs(circles: DataFrame, likeness: Likeness) -> DataFrame:
@@ -147,66 +147,45 @@ def _block_pairs(circles: DataFrame, likeness: Likeness) -> DataFrame:
     is_inner, outer = F.col("component") == F.col("heaviest"), F.col("outer")
     block = F.when(is_inner, outer + _block_among("inner")).otherwise(_block_among(outer))
     partners = F.when(is_inner, outer).otherwise(outer + F.col("inner"))
-    placed = lookup(circles, sizes, ["leader"]).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    return placed.select(_cell(block, F.col("partner")), "node", "component")
-
-
-def _gathered(members: DataFrame, texts: DataFrame) -> DataFrame:
-    with_texts = lookup(members.select("cell", "node", "component"), texts, ["node"])
-    return with_texts.repartition(shuffle_partitions(members), "cell").sortWithinPartitions("cell", "node")
-
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    placed = lookup(circles, stored_for_joins(sizes), ["leader"]).withColumn("partner", partner)
+    return placed.select(_cell(block, F.col("partner")), "node", "component", F.lit(False).alias("is_cut"))
 
-def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for rows, sets in likeness.cells(batches):
-            for one, other in spanning_links(sets, np.array([row["component"] for row in rows]), likeness.threshold):
-                yield {"a": rows[one]["node"], "b": rows[other]["node"]}
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pa.RecordBatch.from_pylist, portions(links(batches), lambda _: 1, _LINKS_PER_BATCH))
+def _findings(members: list[dict], sets: list[np.ndarray], threshold: Fraction) -> Iterator[dict]:
+    for one, other in spanning_links(sets, np.array([member["component"] for member in members]), threshold):
+        yield {"a": members[one]["node"], "b": members[other]["node"]}
+    if (leader := members[0])["is_cut"]:
+        for member, shingles in zip(members, sets, strict=True):
+            buckets = telling_shingles(shingles, sets[0], threshold).view(np.int64) ^ leader["node"]
+            yield {"node": member["node"], "weight": len(shingles) + _MEMBER_WEIGHT, "buckets": buckets}
 
-    return stored(_gathered(members, texts).mapInArrow(verify, "a long, b long"))
 
+def _compared(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        findings = (row for cell in likeness.cells(batches) for row in _findings(*cell, likeness.threshold))
+        for rows in portions(findings, lambda row: len(_FINDING) + len(row.get("buckets", ())), _NUMBERS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, _FINDING)
 
-def _bucketed_again(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """New ``buckets`` for members of circles, one of which any two similar members of a circle share."""
-
-    def rebucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in likeness.cells(batches):
-            leader = rows[0]["node"]
-            telling = [telling_shingles(each, sets[0], likeness.threshold) for each in sets]
-            yield pa.record_batch(
-                {
-                    "node": [row["node"] for row in rows],
-                    "component": [row["component"] for row in rows],
-                    "weight": [len(each) + _MEMBER_WEIGHT for each in sets],
-                    "buckets": [shingles.view(np.int64) ^ leader for shingles in telling],
-                }
-            )
-
-    columns = "node long, component long, weight long, buckets array<long>"
-    return stored(_gathered(members, texts).mapInArrow(rebucket, columns))
+    gathered = lookup(cells, texts, ["node"]).repartition("cell").sortWithinPartitions("cell", "node")
+    return stored(gathered.mapInArrow(compare, from_arrow_schema(_FINDING)))
 
 
 def _components(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
+
+    def connected_by(findings: DataFrame) -> DataFrame:
+        return stored_for_joins(components_of_table(findings.select("a", "b").dropna()))
+
     circles = _circles(nodes.withColumn("component", F.col("node")))
-    wanted = materialize(nodes.join(circles, "node", "left_semi").select("identity", "node"))
-    texts = stored(lookup(rows, _small(wanted), ["identity"]).select("node", "text").dropDuplicates(["node"]))
-    blocks = materialize(_blocks(circles, likeness))
-    links = _verified_links(blocks.withColumn("component", F.col("node")), texts, likeness)
-    components = materialize(connected_components(links, F.col("a")))
-
-    cut = blocks.where(F.col("blocks") > 1)
-    if cut.isEmpty():
-        return components
-    cut = _with_components(cut, components)
-    mixed = cut.groupBy("leader").agg((F.min("component") < F.max("component")).alias("is_mixed")).where("is_mixed")
-    narrower = _circles(_bucketed_again(lookup(cut, mixed, ["leader"]), texts, likeness))
-    more_links = _verified_links(_block_pairs(_with_components(narrower, components), likeness), texts, likeness)
-    if more_links.isEmpty():
+    wanted = stored_for_joins(nodes.join(circles, "node", "left_semi").select("identity", "node"))
+    texts = stored(lookup(rows, wanted, ["identity"]).select("node", "text").dropDuplicates(["node"]))
+    findings = _compared(_blocks(circles, likeness), texts, likeness)
+    components, unsettled = connected_by(findings), findings.where(F.col("node").isNotNull())
+    if unsettled.isEmpty():
         return components
-    return materialize(connected_components(links.union(more_links), F.col("a")))
+    narrower = _with_components(_circles(_with_components(unsettled, components)), components)
+    return connected_by(findings.union(_compared(_block_pairs(narrower, likeness), texts, likeness)))
 
 
 def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -214,9 +193,8 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rows = docs.select(_identity(F.col("doc_id"), F.col("text")).alias("identity"), "text")
     signature = of_text(likeness.sign, "struct<n_shingles: long, fingerprint: binary, buckets: array<long>>")
     signed = stored(rows.select("identity", signature.alias("signature")).select("identity", "signature.*"))
-    has_words = F.col("n_shingles") > 0
     nodes = stored(
-        signed.where(has_words)
+        signed.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint")
         .agg(
             F.min("identity").alias("identity"),
@@ -228,9 +206,9 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     labelled = _with_components(nodes, _components(nodes, rows, likeness))
     groups = labelled.groupBy("component").agg(F.min("identity").alias("first"), F.sum("copies").alias("size"))
-    of_sets = lookup(labelled, groups, ["component"]).select("fingerprint", "first", "size")
-    linked = lookup(signed.where(has_words), of_sets, ["fingerprint"]).select("identity", "n_shingles", "first", "size")
-    return linked.union(signed.where(~has_words).select("identity", "n_shingles", "identity", F.lit(1)))
+    of_sets = lookup(labelled, stored_for_joins(groups.where(F.col("size") > 1)), ["component"])
+    grouped = lookup(signed, stored_for_joins(of_sets.select("fingerprint", "first", "size")), ["fingerprint"], "left")
+    return grouped.select("identity", "n_shingles", F.coalesce("first", "identity").alias("first"), "size").fillna(1)
 
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
@@ -254,10 +232,11 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) -> D
     """Exactly one row of each group of ``group_near_duplicates``, with all its columns: one with the smallest id."""
     copies = _grouped(docs, likeness or Likeness()).where(F.col("size") > 1).groupBy("identity", "first").count()
     is_first = F.col("identity") == F.col("first")
-    surplus = materialize(copies.where(~is_first | (F.col("count") > 1)).select("identity", is_first.alias("is_first")))
+    not_alone = copies.where(~is_first | (F.col("count") > 1))
+    surplus = stored_for_joins(not_alone.select("identity", is_first.alias("is_first")))
     rows = docs.select(F.struct("*").alias("row"), _identity(F.col("doc_id"), F.col("text")).alias("identity"))
-    kept = lookup(rows, _small(surplus), ["identity"], "left_anti").select("row.*")
+    kept = lookup(rows, surplus, ["identity"], "left_anti").select("row.*")
     repeated = surplus.where("is_first")
     if repeated.isEmpty():
         return kept
-    return kept.union(lookup(rows, _small(repeated), ["identity"]).dropDuplicates(["identity"]).select("row.*"))
+    return kept.union(lookup(rows, repeated, ["identity"]).dropDuplicates(["identity"]).select("row.*"))
