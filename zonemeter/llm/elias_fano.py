@@ -46,20 +46,20 @@ class EliasFano:
         return self._low_words[first_bit >> 3] >> (first_bit & 7) & ((1 << self._width) - 1)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones[places] - places) << self._width | self._low_bits(places)
+        return (self._ones.take(places) - places) << self._width | self._low_bits(places)
 
     def successor(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The first place in each range whose value is at least the target, or the range's end if there is none."""
         buckets = np.minimum(targets >> self._width, len(self._bucket_bounds) - 2)
-        found = np.clip(self._bucket_bounds[buckets], starts, ends)
-        sizes = np.clip(self._bucket_bounds[buckets + 1], starts, ends) - found
-        searching = np.flatnonzero(sizes)
+        found = np.minimum(np.maximum(self._bucket_bounds.take(buckets), starts), ends)
+        sizes = np.minimum(self._bucket_bounds.take(buckets + 1), ends) - found
+        searching = np.flatnonzero(sizes > 0)
         sizes, wanted = sizes[searching], targets[searching] & ((1 << self._width) - 1)
         while len(searching):
             half, first = sizes >> 1, found[searching]
             is_below = self._low_bits(first + half) < wanted
             found[searching] = first + is_below * (half + 1)
             sizes = (sizes - is_below) >> 1
-            going = np.flatnonzero(sizes)
+            going = np.flatnonzero(sizes > 0)
             searching, sizes, wanted = searching[going], sizes[going], wanted[going]
         return found

@@ -9,7 +9,7 @@ Only the crowded contexts are broadcast, of which each level has at most ``_CROW
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemeter.llm.arrays import hash_rows, opens_run, ranges
+from zonemeter.llm.arrays import hash_rows, ranges
 from zonemeter.llm.ngram_trie import (
     ABSENT,
     Layout,
@@ -33,8 +33,8 @@ from zonemeter.llm.tasks import deal, parts_for, portions, share, shuffle_partit
 from zonemeter.llm.token_blocks import (
     WORD_ID,
     Block,
+    by_shard,
     count_words,
-    number_words,
     pack,
     split_into_blocks,
     unpack,
@@ -45,11 +45,14 @@ from zonemeter.plans.lineage import scratch_folder
 from zonemeter.sources.tables import literal_table
 
 BLOCK_BYTES = 6 << 20
+SHARD_TOKENS = 1_000_000
 
 # A context is crowded if it alone would fill this share of a shard: one in so many.
 _CROWD_SHARE = 4
 _NGRAMS_PER_LOOKUP = 1 << 16
-_SUMMARY = "order int, discount double, shards long, documents long, tokens long, distinct_tokens long"
+_SUMMARY = (
+    "order int, discount double, shards long, word_shards long, documents long, tokens long, distinct_tokens long"
+)
 
 
 @dataclass(frozen=True)
@@ -59,19 +62,18 @@ class Summary:
     order: int
     discount: float
     shards: int
+    word_shards: int
     documents: int
     tokens: int
     distinct_tokens: int
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], summary: Summary) -> Iterator[Block]:
-    return (block for batch in batches for block in Block.read(batch, summary.documents))
+def _sums(table: DataFrame, *values: Column | str) -> list[int]:
+    return [total or 0 for total in table.agg(*map(F.sum, values)).first()]
 
 
-def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(shards, kind="stable")
-    for start, end in pairwise([*np.flatnonzero(opens_run(shards[order])), len(order)]):
-        yield int(shards[order[start]]), order[start:end]
+def _blocks(batches: Iterator[pa.RecordBatch], summary: Summary) -> Iterator[Block]:
+    return (block for batch in batches for block in Block.read(batch, summary.documents))
 
 
 def _messages_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, Iterator[dict]]]:
@@ -118,7 +120,7 @@ def _build_shards(blocks: DataFrame, crowded: DataFrame, summary: Summary, folde
         for block in (block for block in _blocks(batches, summary) if block.learn.any()):
             ngrams, places = block.ngrams(block.windows(summary.order).compress(block.is_learnt, axis=1))
             counted = np.vstack([ngrams, np.bincount(places).astype(WORD_ID)])
-            parts = _by_shard(layout().route(ngrams)[0])
+            parts = by_shard(layout().route(ngrams)[0]).items()
             messages = [{"shard": shard, "ngrams": pack(counted.take(part, axis=1), WORD_ID)} for shard, part in parts]
             yield pa.RecordBatch.from_pylist(messages)
 
@@ -190,7 +192,7 @@ class LanguageModel:
     def _table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self.folder}/{name}")
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, task_words: int = SHARD_TOKENS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row for each row of ``docs`` (``doc_id``, ``text``), whether repeated or without an id.
 
         ``score`` is the log10 probability of the whole text and its end, and ``base_score`` the same by word
@@ -199,7 +201,7 @@ class LanguageModel:
         """
         with workspace(self._spark) as keep:
             blocks = keep(split_into_blocks(docs, F.lit(False), block_bytes))
-            encoded = stored(with_word_ids(blocks, self._table("vocabulary"), keep))
+            encoded = stored(with_word_ids(blocks, self._table("vocabulary"), self.summary.word_shards, task_words))
         return self._score_blocks(encoded).drop("learnt")
 
     def score_corpus(self) -> DataFrame:
@@ -233,7 +235,7 @@ class LanguageModel:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, summary):
                 ngrams, _ = block.ngrams(block.windows(summary.order))
-                shards, parts = zip(*_by_shard(layout().route(ngrams)[0]), strict=True)
+                shards, parts = zip(*by_shard(layout().route(ngrams)[0]).items(), strict=True)
                 packed = [pack(ngrams.take(part, axis=1), WORD_ID) for part in parts]
                 sizes = [len(part) for part in parts]
                 numbers = [block.number] * len(parts)
@@ -243,7 +245,7 @@ class LanguageModel:
             (block,) = Block.read(row, summary.documents)
             ngrams, places = block.ngrams(block.windows(summary.order))
             shards, crowded = layout().route(ngrams)
-            parts = dict(_by_shard(shards))
+            parts = by_shard(shards)
             codes = np.full((summary.order - 1, 2, len(shards)), ABSENT, np.uint8)
             for answer in answers.to_pylist():
                 codes[..., parts[answer["shard"]]] = unpack(answer["answers"], np.uint8).reshape(len(codes), 2, -1)
@@ -266,7 +268,7 @@ def train_language_model(
     folder: str | None = None,
     order: int = 3,
     discount: float = 0.9,
-    shard_tokens: int = 1_000_000,
+    shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> LanguageModel:
     """Count every n-gram of the ``docs`` (``doc_id``, ``text``) for which ``learn`` holds, by default all.
@@ -283,16 +285,14 @@ def train_language_model(
     folder = folder or scratch_folder(spark, "language-model")
     with workspace(spark) as keep:
         unnumbered = keep(split_into_blocks(docs, F.lit(True) if learn is None else learn, block_bytes))
-        documents = unnumbered.select(F.explode("learn").alias("learn")).where("learn").count()
-        counts = keep(count_words(unnumbered))
-        uses, words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        if words >= np.iinfo(WORD_ID).max:
-            raise ValueError(f"{words} distinct words are too many for 32-bit ids")
-        vocabulary = stored(number_words(counts), f"{folder}/vocabulary")
-        blocks = stored(with_word_ids(unnumbered, vocabulary, keep), f"{folder}/blocks")
-
-    tokens = uses + documents
-    summary = Summary(order, discount, parts_for(tokens, shard_tokens), documents, tokens, words + (documents > 0))
+        documents, entries = _sums(unnumbered, F.size(F.filter("learn", lambda is_learnt: is_learnt)), "n_words")
+        word_shards = parts_for(entries, shard_tokens)
+        vocabulary = stored(count_words(unnumbered, word_shards), f"{folder}/vocabulary")
+        blocks = stored(with_word_ids(unnumbered, vocabulary, word_shards, shard_tokens), f"{folder}/blocks")
+
+    uses, words = _sums(vocabulary, "uses", "n_words")
+    tokens, distinct = uses + documents, words + (documents > 0)
+    summary = Summary(order, discount, parts_for(tokens, shard_tokens), word_shards, documents, tokens, distinct)
     with workspace(spark) as keep:
         crowded = keep(_crowded_contexts(blocks, summary))
         shards = stored(_build_shards(blocks, crowded, summary, folder), f"{folder}/shards")

@@ -31,20 +31,30 @@ def dequantise(codes: np.ndarray, absent: float) -> np.ndarray:
     return np.append(absent, 10 ** (-_DECADES * np.linspace(0, 1, _STEPS + 1) ** 2))[codes]
 
 
+def _sort_order(ngrams: np.ndarray) -> np.ndarray:
+    """Sort from the last words to the first, as many at once as fit in one number together with their place.
+
+    Sorting plain numbers is several times faster than ``argsort``.
+    """
+    place_bits = ngrams.shape[1].bit_length()
+    places = np.arange(ngrams.shape[1])
+    order, keys, used = places, places, place_bits
+    for words in ngrams[::-1]:
+        bits = int(words.max(initial=0)).bit_length()
+        if used + bits > 63:
+            order, keys, used = order.take(np.sort(keys) & ((1 << place_bits) - 1)), places, place_bits
+        keys, used = keys | np.left_shift(words.take(order), used, dtype=np.int64), used + bits
+    return order.take(np.sort(keys) & ((1 << place_bits) - 1))
+
+
 def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and the place of each given one among them."""
-    keys, span = np.zeros(ngrams.shape[1], np.int64), 1
-    for words in ngrams:
-        width = int(words.max(initial=0)) + 1
-        if span * width >= 1 << 63:
-            prefixes, keys = np.unique(keys, return_inverse=True)
-            span = len(prefixes)
-        keys, span = keys * width + words, span * width
-    order = np.argsort(keys)
-    is_new = opens_run(keys[order])
-    places = np.empty(len(keys), np.int32)
+    order = _sort_order(ngrams)
+    in_order = ngrams.take(order, axis=1)
+    is_new = np.logical_or.reduce([opens_run(words) for words in in_order])
+    places = np.empty(len(order), np.int32)
     places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ngrams.take(order[is_new], axis=1), places
+    return in_order.compress(is_new, axis=1), places
 
 
 @dataclass(frozen=True)

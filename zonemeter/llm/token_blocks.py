@@ -1,12 +1,13 @@
-"""A corpus as compressed blocks of word ids, with a vocabulary that is joined to them and never broadcast.
+"""A corpus as compressed blocks of word ids, with a vocabulary that is sharded and never broadcast.
 
 Words are split at ASCII white space, with A to Z lower-cased, and told apart by a 64-bit hash. Each document
 is preceded by a boundary token, which also stands for the end of the one before it. A block numbers its own
-distinct words, so that only those are shuffled to meet the vocabulary.
+distinct words, and sends those to each shard of the vocabulary in one message.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonemeter.llm.arrays import opens_run
 from zonemeter.llm.ngram_trie import distinct_ngrams
+from zonemeter.llm.tasks import parts_for
 from zonemeter.llm.words import WHITE_SPACE, chunk_slices, split_words
-from zonemeter.plans.running import running_sum, with_overall_running
 
-# Words are numbered after these two, from the most frequent down, which keeps the usual ids small.
+# Words are numbered after these two, from the most frequent of each shard down, which keeps the usual ids small.
 BOUNDARY, UNKNOWN = 0, 1
 
 WORD_ID = np.dtype("<u4")
@@ -35,6 +37,17 @@ def unpack(data: bytes, dtype: np.dtype) -> np.ndarray:
     return np.stack(planes, axis=1).view(dtype).reshape(-1)
 
 
+def by_shard(shards: np.ndarray) -> dict[int, np.ndarray]:
+    """The places at which each shard is named, in order."""
+    order = np.argsort(shards, kind="stable")
+    cuts = pairwise([*np.flatnonzero(opens_run(shards[order])), len(order)])
+    return {int(shards[order[start]]): order[start:end] for start, end in cuts}
+
+
+def _unpack_all(messages: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *(unpack(data, dtype) for data in messages[name].to_pylist())])
+
+
 def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
@@ -54,44 +67,95 @@ def split_into_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataF
                     "doc_ids": _one_list(chunk["doc_id"]),
                     "learn": _one_list(chunk["learn"]),
                     "codes": [pack(np.insert(words.codes + 1, words.bounds[:-1], BOUNDARY), WORD_ID)],
-                    "words": _one_list(words.hashes().view(np.int64)),
-                    "uses": _one_list(np.bincount(words.codes[is_learnt], minlength=len(words.distinct))),
+                    "n_words": [len(words.distinct)],
+                    "words": [pack(words.hashes(), np.uint64)],
+                    "uses": [pack(np.bincount(words.codes[is_learnt], minlength=len(words.distinct)), WORD_ID)],
                 }
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    columns = "doc_ids array<long>, learn array<boolean>, codes binary, words array<long>, uses array<long>"
+    columns = "doc_ids array<long>, learn array<boolean>, codes binary, n_words long, words binary, uses binary"
     return rows.mapInArrow(split, columns).withColumn("block", F.monotonically_increasing_id())
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    entries = blocks.select(F.inline(F.arrays_zip("words", "uses"))).where(F.col("uses") > 0)
-    return entries.groupBy(F.col("words").alias("word")).agg(F.sum("uses").alias("count"))
+def _word_messages(blocks: DataFrame, shards: int, to_count: bool) -> DataFrame:
+    """The ``words`` of each block for each ``shard``, with their uses as ``numbers``, or else with their places."""
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (block,) in (batch.slice(index, 1).to_pylist() for batch in batches for index in range(len(batch))):
+            words, uses = unpack(block["words"], np.uint64), unpack(block["uses"], WORD_ID)
+            words, numbers = (words[uses > 0], uses[uses > 0]) if to_count else (words, np.arange(len(words)))
+            if parts := by_shard((words % np.uint64(shards)).astype(np.min_scalar_type(shards))):
+                yield pa.record_batch(
+                    {
+                        "block": [block["block"]] * len(parts),
+                        "shard": list(parts),
+                        "words": [pack(words[part], np.uint64) for part in parts.values()],
+                        "numbers": [pack(numbers[part], WORD_ID) for part in parts.values()],
+                    }
+                )
 
-def number_words(counts: DataFrame) -> DataFrame:
-    """``word``, ``count`` and ``word_id``, from the stored result of ``count_words``."""
-    ranked = with_overall_running(
-        counts.withColumn("rarity", -F.col("count")), ["rarity", "word"], {"rank": running_sum(F.lit(1))}
-    )
-    return ranked.select("word", "count", (F.col("rank") + UNKNOWN).alias("word_id"))
+    columns = "block long, shard long, words binary, numbers binary"
+    return blocks.select("block", "words", "uses").mapInArrow(send, columns)
 
 
-def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace each block's words by their ``word_ids`` and ``counts`` in the vocabulary."""
+def count_words(blocks: DataFrame, shards: int) -> DataFrame:
+    """The vocabulary: for each ``shard`` its ``words`` and ``counts``, most frequent first, their number and sum."""
 
-    def gather(entries: pa.Table) -> pa.Table:
-        ids, counts = np.full(entries["size"][0].as_py(), UNKNOWN), np.zeros(entries["size"][0].as_py(), np.int64)
-        places = entries["place"].to_numpy()
-        ids[places], counts[places] = entries["word_id"].to_numpy(), entries["count"].to_numpy()
-        packed = {"word_ids": [pack(ids, WORD_ID)], "counts": [pack(counts, np.int64)]}
-        return pa.table({"block": entries["block"][:1], **packed})
+    def merge(messages: pa.Table) -> pa.Table:
+        words, places = np.unique(_unpack_all(messages, "words", np.uint64), return_inverse=True)
+        counts = np.bincount(places, _unpack_all(messages, "numbers", WORD_ID)).astype(np.int64)
+        if (len(words) + UNKNOWN) * shards >= np.iinfo(WORD_ID).max:
+            raise ValueError("there are too many distinct words for 32-bit ids")
+        order = np.argsort(-counts, kind="stable")
+        packed = {"words": [pack(words[order], np.uint64)], "counts": [pack(counts[order], np.int64)]}
+        return pa.table({"shard": messages["shard"][:1], **packed, "n_words": [len(words)], "uses": [counts.sum()]})
 
-    entries = blocks.select("block", F.size("words").alias("size"), "words")
-    entries = entries.select("block", "size", F.posexplode("words").alias("place", "word"))
-    known = entries.join(vocabulary, "word").drop("word")
-    dictionaries = keep(known.groupBy("block").applyInArrow(gather, "block long, word_ids binary, counts binary"))
-    return blocks.drop("words", "uses").join(dictionaries.hint("merge"), "block", "left")
+    columns = "shard long, words binary, counts binary, n_words long, uses long"
+    return _word_messages(blocks, shards, to_count=True).groupBy("shard").applyInArrow(merge, columns)
+
+
+def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int, task_words: int) -> DataFrame:
+    """Replace each block's words by their ``word_ids`` and ``counts`` in the vocabulary.
+
+    A shard that is asked for more than ``task_words`` is read by several tasks.
+    """
+    answer = pa.schema({"block": pa.int64(), **dict.fromkeys(("places", "word_ids", "counts"), pa.binary())})
+
+    def translate(shard: pa.Table, messages: pa.Table) -> pa.Table:
+        words, counts = _unpack_all(shard, "words", np.uint64), _unpack_all(shard, "counts", np.int64)
+        by_hash, in_order = np.argsort(words), np.sort(words)
+
+        def reply(message: dict) -> dict:
+            asked = unpack(message["words"], np.uint64)
+            ranks = by_hash[np.searchsorted(in_order[:-1], asked)]
+            is_known = words[ranks] == asked
+            return {
+                "block": message["block"],
+                "places": pack(unpack(message["numbers"], WORD_ID)[is_known], WORD_ID),
+                "word_ids": pack(UNKNOWN + 1 + ranks[is_known] * shards + message["shard"], WORD_ID),
+                "counts": pack(counts[ranks[is_known]], np.int64),
+            }
+
+        return pa.Table.from_pylist([reply(message) for message in messages.to_pylist() if len(words)], answer)
+
+    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        size, places = block["n_words"][0].as_py(), _unpack_all(answers, "places", WORD_ID)
+        for name, dtype, unknown in (("word_ids", WORD_ID, UNKNOWN), ("counts", np.int64, 0)):
+            values = np.full(size, unknown, dtype)
+            values[places] = _unpack_all(answers, name, dtype)
+            block = block.append_column(name, pa.array([pack(values, dtype)]))
+        return block
+
+    readers = parts_for(blocks.agg(F.sum("n_words")).first()[0] or 0, shards * task_words)
+    copies = vocabulary.withColumn("reader", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(readers - 1))))
+    questions = _word_messages(blocks, shards, to_count=False)
+    questions = questions.withColumn("reader", F.pmod(F.xxhash64("block"), F.lit(readers)))
+    asked = copies.groupBy("shard", "reader").cogroup(questions.groupBy("shard", "reader"))
+    answers = asked.applyInArrow(translate, "block long, places binary, word_ids binary, counts binary")
+    bare = blocks.drop("words", "uses")
+    columns = f"{bare.schema.toDDL()}, word_ids binary, counts binary"
+    return bare.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, columns)
 
 
 @dataclass(frozen=True)
@@ -111,10 +175,7 @@ class Block:
         for index in range(len(rows)):
             row = {name: rows[name][index] for name in rows.schema.names}
             codes = unpack(row["codes"].as_py(), WORD_ID)
-            if row["word_ids"].is_valid:
-                ids, counts = unpack(row["word_ids"].as_py(), WORD_ID), unpack(row["counts"].as_py(), np.int64)
-            else:
-                ids, counts = np.full(codes.max(), UNKNOWN, WORD_ID), np.zeros(codes.max(), np.int64)
+            ids, counts = unpack(row["word_ids"].as_py(), WORD_ID), unpack(row["counts"].as_py(), np.int64)
             learn = row["learn"].values.to_numpy(zero_copy_only=False)
             ids, counts = np.insert(ids, 0, BOUNDARY), np.insert(counts, 0, boundaries)
             yield cls(row["block"].as_py(), row["doc_ids"].values, learn, codes, ids, counts)
@@ -138,5 +199,5 @@ class Block:
     def ngrams(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct windows as word ids in order, and the place of each window among them."""
         ids, ranks = np.unique(self.word_ids, return_inverse=True)
-        distinct, places = distinct_ngrams(ranks.astype(np.int32)[windows])
-        return ids[distinct], places
+        distinct, places = distinct_ngrams(ranks.astype(np.int32).take(windows))
+        return ids.take(distinct), places
