@@ -5,6 +5,7 @@ A term is a lower-case word, or a stem such as ``insult*`` that stands for all l
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ _MOST_USES = 3
 _LEAST_CREDIT = 0.3
 
 
+class Reliability(NamedTuple):
+    """The share of a term's uses that are toxic, and its uses for each word of clean text."""
+
+    precision: float
+    clean_rate: float
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Lower-case runs of letters and digits."""
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NOT_ALPHANUMERIC)
@@ -113,14 +121,15 @@ def _without_idle_stems(candidates: Sequence[Row]) -> list[Row]:
     return [row for row in candidates if row.term not in idle]
 
 
-def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
-    """The terms that mark toxic ``examples`` (``text``, ``toxic``), each with its estimated precision.
+def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, Reliability]:
+    """The terms that mark toxic ``examples`` (``text``, ``toxic``), and how far each can be relied on.
 
     Candidates are the ``most_terms`` terms that are most surely, and beyond chance, mostly in toxic documents.
     The rare words of a much-copied toxic text pass that test too, but they come in dozens and so earn little
     credit. Without examples of both kinds there are no terms.
     """
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    words_if_clean = F.when(~F.col("toxic"), F.regexp_count("text", F.lit(" ")) + 1)
+    toxic_share, clean_words = examples.agg(F.avg(F.col("toxic").cast("int")), F.sum(words_if_clean)).first()
     if toxic_share in (None, 0, 1):
         return {}
     columns = "term string, witnesses int, toxic int, clean int"
@@ -131,7 +140,7 @@ def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
     candidates = _without_idle_stems(tested.where(is_suspect).orderBy(F.desc("surprise"), "term").take(most_terms))
     credits = _credits(examples.where("toxic"), [row.term for row in candidates])
     return {
-        row.term: row.toxic / (row.toxic + row.clean + 1)
+        row.term: Reliability(row.toxic / (row.toxic + row.clean + 1), row.clean / clean_words)
         for number, row in enumerate(candidates)
         if credits[number] >= _LEAST_CREDIT * (row.clean + 1)
     }

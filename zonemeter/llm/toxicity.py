@@ -137,7 +137,7 @@ def train_toxicity_model(
     with workspace(spark) as keep:
         known = broadcast_if_small(keep(labels.groupBy("doc_id").agg(majority).dropna()))
         labelled = lookup(texts, known, ["doc_id"]).groupBy("lot").agg(F.first("text").alias("text"), majority)
-        panel = Panel([*voters, *mined_voters(mine_terms(keep(labelled), most_terms))])
+        panel = Panel([*voters, *mined_voters(mine_terms(keep(labelled.dropna()), most_terms))])
 
         shared_panel = share(spark, panel)
         ballot = of_text(lambda chunk: pa.array(shared_panel().ballots(chunk, plain_words(chunk))), "long")

@@ -1,14 +1,14 @@
 """Cheap, fallible rules that vote on whether a text is toxic, or abstain."""
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zonemeter.llm.lexicons import Lexicon
+from zonemeter.llm.lexicons import Lexicon, Reliability
 from zonemeter.llm.words import Words
 
 TOXIC, CLEAN = 1, -1
@@ -16,15 +16,22 @@ TOXIC, CLEAN = 1, -1
 _SURE_PRECISION = 0.9
 _MOST_VOTERS = 63
 
+# Mined terms may turn up this many times more often than in clean text at large without being held against a text.
+_LEEWAY = 4
+
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Votes if its terms occur at least ``hits`` times and make up at least ``density`` of the words."""
+    """Votes if its terms occur at least ``hits`` times and make up at least ``density`` of the words.
+
+    An ``allowance`` of hits for each word does not count, so that mere length makes no text suspect.
+    """
 
     name: str
     terms: frozenset[str]
     hits: int = 1
     density: float = 0.0
+    allowance: float = 0.0
     vote: int = TOXIC
 
 
@@ -57,20 +64,24 @@ STANDARD_VOTERS = (
 )
 
 
-def mined_voters(precisions: Mapping[str, float]) -> list[LexiconVoter]:
+def mined_voters(mined: Mapping[str, Reliability]) -> list[LexiconVoter]:
     """Voters from mined terms: disjoint lists by kind and precision, and all terms at several strengths."""
-    lists: dict[str, set[str]] = {}
-    for term, precision in precisions.items():
-        grade = "sure" if precision >= _SURE_PRECISION else "likely"
+
+    def voter(name: str, terms: Collection[str], hits: int = 1, density: float = 0.0) -> LexiconVoter:
+        allowance = _LEEWAY * sum(mined[term].clean_rate for term in terms)
+        return LexiconVoter(name, frozenset(terms), hits, density, allowance)
+
+    lists: dict[str, list[str]] = {}
+    for term, reliability in mined.items():
+        grade = "sure" if reliability.precision >= _SURE_PRECISION else "likely"
         kind = "stems" if term.endswith("*") else f"words_{zlib.crc32(term.encode()) % 3}"
-        lists.setdefault(f"{grade}_{kind}", set()).add(term)
-    everything = frozenset(precisions)
+        lists.setdefault(f"{grade}_{kind}", []).append(term)
     voters = [
-        *(LexiconVoter(name, frozenset(terms)) for name, terms in sorted(lists.items())),
-        *(LexiconVoter(f"mined_terms_{hits}", everything, hits) for hits in (1, 2, 4)),
-        LexiconVoter("dense_mined_terms", everything, hits=2, density=0.005),
+        *(voter(name, terms) for name, terms in sorted(lists.items())),
+        *(voter(f"mined_terms_{hits}", mined, hits) for hits in (1, 2, 4)),
+        voter("dense_mined_terms", mined, hits=2, density=0.005),
     ]
-    return voters if everything else []
+    return voters if mined else []
 
 
 class Panel:
@@ -92,7 +103,8 @@ class Panel:
         for seat, voter in enumerate(self.voters):
             if seat in self._knows:
                 hits = np.bincount(holders[self._knows[seat][terms]], minlength=len(texts))
-                votes = hits >= np.maximum(voter.hits, voter.density * words.counts)
+                excess = hits - np.floor(voter.allowance * words.counts)
+                votes = excess >= np.maximum(voter.hits, voter.density * words.counts)
             else:
                 votes = pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)
             ballots |= votes.astype(np.int64) << seat
