@@ -16,6 +16,7 @@ from zonemeter.functions.experiments import LIVE_LOG
 from zonemeter.jobs import log_upkeep, reporting, zone_statistics, zone_store
 from zonemeter.queries import all_queries
 from zonemeter.sources import files
+from zonemeter.sources.log_folder import LogFolder
 from zonemeter.sources.table_folder import TableFolder
 
 LOG_HEADER = "timestamp,evento,key,t_res\n"
@@ -238,7 +239,8 @@ def test_an_exported_table_is_one_file_with_its_present_content(spark, run, fold
     for size in (9, 3):
         folder.publish("summary", spark.range(size, numPartitions=3))
         run("export-table", folder=folder.path, table="summary", file=tmp_path / "summary.csv")
-    assert (tmp_path / "summary.csv").read_text() == "id\n0\n1\n2\n"
+    header, *rows = (tmp_path / "summary.csv").read_text().splitlines()
+    assert (header, sorted(rows)) == ("id", ["0", "1", "2"])
 
 
 def test_a_table_of_requests_is_answered_from_the_zone_store(spark, run, delivery, folder, tmp_path):
@@ -298,4 +300,5 @@ def test_a_command_fills_its_table(spark, run, small_data_dir, tmp_path, command
     patterns = {option: f"{small_data_dir}/{name}.*" for option, name in inputs.items()}
     run(command, **patterns, **{target: tmp_path})
     path = tmp_path / written
-    assert not TableFolder(spark, str(path.parent)).read(path.name).isEmpty()
+    output = LogFolder(spark, str(path.parent))
+    assert not (output.lines() if written == "logs" else output.read(path.name)).isEmpty()

@@ -140,15 +140,25 @@ def _chosen(scan: DataFrame, folder: str, wanted: FileFilter | None, *columns: C
     return chosen.select(path.alias("path"), file_name.alias("file_name"), *columns)
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    with files.few_listing_tasks(spark):
+        return spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True)
+
+
+def list_names(spark: SparkSession, folder: str, wanted: FileFilter) -> DataFrame:
+    """The ``file_name`` of each wanted file in a folder, however empty."""
+    file_name = _entry_name(F.col("path"), files.absolute(spark, folder))
+    paths = files.input_paths(_listing(spark, folder))
+    return paths.where(wanted(file_name, F.col("path"))).select(file_name.alias("file_name"))
+
+
 def list_files(spark: SparkSession, folder: str, wanted: FileFilter | None = None) -> DataFrame:
     """``path``, ``file_name``, ``size`` and the time ``modified`` of the files that ``bind_files`` would read.
 
     A file of no bytes is not listed.
     """
-    with files.few_listing_tasks(spark):
-        listing = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True)
     details = F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified")
-    return _chosen(listing, folder, wanted, *details)
+    return _chosen(_listing(spark, folder), folder, wanted, *details)
 
 
 def _first_line(uri: str) -> str | None:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A pattern for the entries of a folder that Spark does not treat as hidden.
 VISIBLE = "[^._]*"
@@ -61,6 +61,15 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(hadoop_path) or ())
 
 
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, which includes those of no bytes."""
+    spark = scan.sparkSession
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toVector()
+    listed = spark._jsc.sc().parallelize(paths, spark.sparkContext.defaultParallelism, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark).toDF("path")
+
+
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """Let readers list their paths in a few tasks per core, not one per path, unless the user has chosen."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
 from zonemeter.plans.lineage import side_by_side
 from zonemeter.sources import files
-from zonemeter.sources.delimited import BoundFiles, Header, bind_files, list_files
+from zonemeter.sources.delimited import BoundFiles, Header, bind_files, list_files, list_names
 from zonemeter.sources.table_folder import APPEND, Commit, TableFolder, Version
 from zonemeter.sources.tables import empty_table, literal_table
 
@@ -60,7 +60,8 @@ class LogFolder(TableFolder):
     """
 
     def _has_plain_files(self) -> bool:
-        return files.count_matching(self.spark, self.path, files.VISIBLE) > len(self.table_names())
+        tables = sum(files.exists(self.spark, f"{self.path}/{table}") for table in self.table_names())
+        return files.count_matching(self.spark, self.path, files.VISIBLE) > tables
 
     def plain_states(self, only: str | None = None) -> DataFrame:
         """The ``file_name`` and ``size`` of each plain log, and a ``state`` that changes whenever it does."""
@@ -89,7 +90,10 @@ class LogFolder(TableFolder):
 
     def log_names(self) -> DataFrame:
         """The ``file_name`` of every log, empty ones included."""
-        return self.catalogue().select("file_name").union(self.plain_states().select("file_name")).distinct()
+        names = self.catalogue().select("file_name")
+        if self._has_plain_files():
+            names = names.union(list_names(self.spark, self.path, partial(_is_plain, None)))
+        return names.distinct()
 
     def _written_lines(self, only: str | None) -> list[DataFrame]:
         is_overtaken = F.coalesce(F.col("replaced") != F.col("state"), F.lit(False))
@@ -143,13 +147,13 @@ def _write_single(commit: Commit, kind: str, file_name: str, lines: DataFrame) -
         files.create(lines.sparkSession, f"{folder}/header.csv", ",".join(LOG_HEADER) + "\n")
 
 
-def _record_restarts(commit: Commit, restarts: DataFrame) -> None:
-    """Make each ``file_name`` consist of just its ``log_version`` in its ``place``, or of nothing if that is null."""
+def _catalogue_after(commit: Commit, restarts: DataFrame) -> DataFrame:
+    """The catalogue in which each ``file_name`` is just its ``log_version`` in its ``place``, or empty without one."""
     logs = LogFolder(commit.folder.spark, commit.folder.path)
     noted = restarts.join(logs.plain_states(), "file_name", "left").select(
         "file_name", "place", "log_version", F.coalesce("state", F.lit("")).alias("replaced")
     )
-    commit.replace(CATALOGUE, logs.catalogue().join(restarts, "file_name", "left_anti").unionByName(noted))
+    return logs.catalogue().join(restarts, "file_name", "left_anti").unionByName(noted)
 
 
 def replace_logs(commit: Commit, lines: DataFrame) -> None:
@@ -162,7 +166,7 @@ def replace_logs(commit: Commit, lines: DataFrame) -> None:
     restarts = restarts.withColumns({"place": F.lit(BUNDLES), "log_version": F.lit(commit.version_name(_RESTART))})
     writes = (
         partial(commit.write_unlisted, BUNDLES, _RESTART, rows.hint("rebalance", "shard"), "csv", ["shard"]),
-        partial(_record_restarts, commit, restarts),
+        partial(commit.replace, CATALOGUE, _catalogue_after(commit, restarts)),
     )
     side_by_side(lines.sparkSession, writes)
 
@@ -172,7 +176,7 @@ def move_log(commit: Commit, source: str, target: str) -> None:
     logs, version = LogFolder(commit.folder.spark, commit.folder.path), commit.version_name(_RESTART)
     restarts = [(target, SINGLES, version, None), (source, None, version, None)]
     # The plain file's state is noted before it is read, so that a line which arrives meanwhile is never hidden.
-    _record_restarts(commit, literal_table(logs.spark, restarts, _ENTRY))
+    commit.replace(CATALOGUE, _catalogue_after(commit, literal_table(logs.spark, restarts, _ENTRY)))
     _write_single(commit, _RESTART, target, logs.lines(source))
 
 
