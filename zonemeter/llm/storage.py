@@ -6,10 +6,9 @@ from itertools import count
 from urllib.parse import urlsplit
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from zonemeter.plans.joins import row_bytes
+from zonemeter.plans.joins import broadcast_if_small
 from zonemeter.plans.lineage import scratch_folder
 
 _BROADCAST_BYTES = 16 << 20
@@ -37,11 +36,8 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def stored_for_joins(frame: DataFrame) -> DataFrame:
-    """``stored``, measured on the way, and marked for a broadcast if it is small and for a shuffle join if not."""
-    observation = Observation()
-    table = stored(frame.observe(observation, F.sum(row_bytes(frame)).alias("size")))
-    is_small = (observation.get.get("size", _BROADCAST_BYTES) or 0) < _BROADCAST_BYTES
-    return table.hint("broadcast" if is_small else "merge")
+    """``stored``, measured, and marked for a broadcast if it is small and for a shuffle join if not."""
+    return broadcast_if_small(stored(frame), _BROADCAST_BYTES)
 
 
 @contextmanager
