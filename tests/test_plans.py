@@ -16,7 +16,7 @@ from zonemeter.plans.components import connected_components
 from zonemeter.plans.hot_groups import band_limit, find_cuts
 from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lifetimes import with_covering_write
-from zonemeter.plans.lineage import shared_folder
+from zonemeter.plans.lineage import materialize_observing, shared_folder
 from zonemeter.plans.piles import pile_outlines, with_pile
 from zonemeter.plans.quantiles import exact_quantiles
 from zonemeter.plans.running import running_max, running_sum, with_overall_running, with_running
@@ -194,6 +194,14 @@ def test_a_table_is_broadcast_only_if_it_measures_small(skewed):
     assert "BroadcastHashJoin" not in plan_of(skewed.join(broadcast_if_small(keys, limit=100), "key"))
 
 
+def test_observing_a_checkpoint_leaves_the_session_serializable(spark):
+    for size, largest in [(5, 4), (0, None)]:
+        kept, seen = materialize_observing(spark.range(size).distinct(), rows=F.count("*"), largest=F.max("id"))
+        assert (kept.count(), seen) == (size, {"rows": size, "largest": largest})
+    java_io = spark._jvm.java.io
+    java_io.ObjectOutputStream(java_io.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
+
+
 def test_scratch_space_is_the_configured_checkpoint_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

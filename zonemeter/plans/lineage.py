@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,10 +38,17 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, and some aggregates of the table that are taken on the way and so need no job of their own."""
-    named, observation = [value.alias(name) for name, value in aggregates.items()], Observation()
-    kept = materialize(frame.observe(observation, *named))
-    return kept, observation.get or kept.agg(*named).first().asDict()
+    """``materialize``, and some aggregates of the table that are taken on the way and so need no job of their own.
+
+    They are read from the finished plan. An ``Observation`` would leave the session unable to be serialized,
+    which Spark ML models with a training summary rely on.
+    """
+    named, name = [value.alias(key) for key, value in aggregates.items()], uuid.uuid4().hex
+    observed = frame.observe(name, *named)
+    kept = materialize(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().get(name)
+    values = map(metrics.get().get, range(len(named))) if metrics.isDefined() else kept.agg(*named).first()
+    return kept, dict(zip(aggregates, values, strict=True))
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
