@@ -24,6 +24,10 @@ LAYOUTS = {
         <h1>{headline}</h1>{body}<div class="v">Tell a friend</div></div><div class="y">{advert}</div>
         <div class="u">{comments}</div></div><div class="e">All rights reserved</div>""",
     "bare": """<div>{menu}</div><div><div><h2>{headline}</h2>{body}</div></div><div><h3>About</h3><p>{notice}</div>""",
+    "blog": """<div class="page sidebar-right"><div class="entry-header"><h1>{headline}</h1></div>
+        <div class="entry">{body}</div><div class="sidebar">{advert}</div></div>""",
+    "titled": """<div class="a">{menu}</div><div class="b"><h2>{headline}</h2><div class="t">{body}</div></div>""",
+    "discussed": """<article><h1>{headline}</h1>{body}<div class="x"><h3>Readers say</h3>{comments}</div></article>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{headline}</h1>{body}<td>{notice}<tr><td>{advert}</table></form>""",
 }
 

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -63,12 +62,15 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     shape: int = 0
 
-    def walk(self) -> Iterator["Node"]:
-        waiting = [self]
-        while waiting:
-            node = waiting.pop()
-            yield node
-            waiting.extend(reversed(node.children))
+    @property
+    def is_header(self) -> bool:
+        return not {"banner", "header", "masthead"}.isdisjoint([self.tag, *self.name.split()])
+
+    @property
+    def is_story(self) -> bool:
+        """Whether the markup says that this is the article, or the header of one."""
+        names_story = not {"article", "entry", "post", "story"}.isdisjoint(self.name.split())
+        return self.tag in ("article", "main") or (names_story and self.is_header)
 
 
 def _describe(tag: str, attribute_text: str) -> Node:
@@ -150,8 +152,8 @@ class _TreeBuilder:
 def _finish(node: Node) -> set[str]:
     """Work out the shapes. A form or a mere wrapper around the whole story is not furniture, whatever it is called."""
     inside = set().union(*map(_finish, node.children))
-    is_article_or_form = node.tag == "form" or "article" in {node.tag, *inside}
-    holds_story = "main" in inside or ({"h1", "p"} <= inside and is_article_or_form)
+    can_wrap = node.tag not in _FURNITURE_TAGS - {"form"} and not node.is_header
+    holds_story = "main" in inside or (can_wrap and {"h1", "p"} <= inside)
     node.is_furniture &= not holds_story
     node.shape = hash((node.tag, node.name, node.is_furniture, *dict.fromkeys(child.shape for child in node.children)))
     return inside | {node.tag}

@@ -17,7 +17,6 @@ from zonemeter.llm.dom import HEADINGS, LINKS, Node
 # Elements that are part of a flow of prose, as opposed to those that contain one.
 _FLOW = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split())
 _QUOTES_LINKS = HEADINGS | frozenset("blockquote p pre td".split())
-_STORY = frozenset(("article", "main"))
 
 # Longer lists of siblings are matched in stretches of this length, which keeps the work linear.
 _STRETCH = 48
@@ -59,6 +58,10 @@ class Passage:
     def container(self) -> Step:
         return self.path[self.container_depth - 1]
 
+    @property
+    def is_heading(self) -> bool:
+        return self.path[-2].node.tag in HEADINGS
+
     @property
     def is_headline(self) -> bool:
         return self.path[-2].node.tag == "h1"
@@ -128,8 +131,7 @@ def _passages(
             longer = (*path, Step(node, slot, len(run) > 1))
             if node.text:
                 is_menu = node.tag == LINKS and parent.tag not in _QUOTES_LINKS
-                only_headers = all("header" in f"{each.tag} {each.name}" for each in furniture)
-                heads_story = in_story and parent.tag in HEADINGS and only_headers
+                heads_story = in_story and parent.tag in HEADINGS and all(each.is_header for each in furniture)
                 yield Passage(longer, container_depth, is_menu or (bool(furniture) and not heads_story), in_story)
             else:
                 is_flow = node.tag in _FLOW or (len(run) > 1 and all(child.text for child in node.children))
@@ -137,7 +139,7 @@ def _passages(
                     longer,
                     container_depth if is_flow else len(longer),
                     (*furniture, node) if node.is_furniture else furniture,
-                    in_story or node.tag in _STORY,
+                    in_story or node.is_story,
                 )
 
 
@@ -156,6 +158,18 @@ def _widened(path: tuple[Step, ...], content: list[Passage]) -> tuple[Step, ...]
     return path
 
 
+def _article(content: list[Passage], region: tuple[Step, ...], widgets: set[Node]) -> Iterator[Passage]:
+    """The content of a region and the headings that introduce it, without the records of ``widgets`` inside it."""
+    is_inside = [passage.path[: len(region)] == region for passage in content]
+    first = is_inside.index(True)
+    for place, passage in enumerate(content):
+        introduces = place == first - 1 and passage.is_heading and passage.path[:-2] == region[:-1]
+        above = passage.path[len(region) : passage.container_depth - 1]
+        is_record = passage.container.node.tag in ("article", "div") and any(step.node in widgets for step in above)
+        if passage.is_headline or introduces or (is_inside[place] and not is_record):
+            yield passage
+
+
 class Wrapper:
     def __init__(self):
         self.root = Slot("body", "")
@@ -209,7 +223,12 @@ class Wrapper:
                     weight = len(passage.text) + 200 * passage.is_headline * (len(passage.container.node.children) > 1)
                     weights[passage.container.slot] += weight * (4 if passage.is_in_story else 1)
         mean_weights = {slot: weights[slot] / count for slot, count in instances.items()}
-        for content in contents:
-            richest = max(content, key=lambda each: mean_weights[each.container.slot], default=None)
-            region = _widened(richest.path[: richest.container_depth], content) if content else ()
-            yield "\n".join(each.text for each in content if each.is_headline or each.path[: len(region)] == region)
+        for page, content in zip(pages, contents, strict=True):
+            if not content:
+                yield ""
+                continue
+            richest = max(content, key=lambda each: mean_weights[each.container.slot])
+            region = _widened(richest.path[: richest.container_depth], content)
+            # A box that the template gives a heading, such as the one above comments, is not part of the story.
+            widgets = {each.container.node for each in page if each.is_heading and self._is_template(each)}
+            yield "\n".join(passage.text for passage in _article(content, region, widgets))
