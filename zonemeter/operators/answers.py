@@ -11,7 +11,7 @@ from zonemeter.functions.responses import nested_fields, response_payload
 from zonemeter.functions.reuse import built_once
 from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
 from zonemeter.operators.scores import ZoneScores
-from zonemeter.plans.joins import lookup
+from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
 from zonemeter.plans.lineage import materialize, materialize_observing
 
 ANSWER_COLUMNS = ("n", "total_area", "avg_area", "density_a", "density_b", "winner", "bucket_counts")
@@ -54,11 +54,13 @@ def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
     as it has occupied buckets, and the empty ones are filled in last.
     """
     is_histogram = F.col("query_type") == "q5"
-    questions, seen = materialize_observing(questions, any_histogram=F.bool_or(is_histogram))
-    zones = scores.about(_probes(questions))
+    size = F.sum(row_bytes(questions))
+    questions, seen = materialize_observing(questions, any_histogram=F.bool_or(is_histogram), size=size)
+    are_few = (seen["size"] or 0) <= BROADCAST_BYTES
+    zones = scores.about(_probes(questions), are_few)
     parts = zones.with_totals(_probes(questions.where(~is_histogram)))
     if seen["any_histogram"]:
-        buckets = zones.with_buckets(questions.where(is_histogram).withColumn("zone_id", F.col("zone_a")))
+        buckets = zones.with_buckets(questions.where(is_histogram).withColumn("zone_id", F.col("zone_a")), are_few)
         parts = parts.unionByName(buckets.withColumnRenamed("bucket", "place"), allowMissingColumns=True)
     occupied = F.when(is_histogram & F.col("place").isNotNull(), F.struct(F.col("place").alias("bucket"), "n"))
     return (

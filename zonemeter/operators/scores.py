@@ -65,9 +65,10 @@ class ZoneScores:
         """Like ``precomputed``, from buildings that are already tagged with their zones."""
         return cls(zones, StandIns(zones), _stored_scores(members))
 
-    def about(self, rows: DataFrame) -> "AskedZones":
-        """The scores of just the zones in a ``zone_id`` column."""
-        named = self.stand_ins.redirect(rows.select("zone_id")).distinct()
+    def about(self, rows: DataFrame, are_few: bool = False) -> "AskedZones":
+        """The scores of just the zones in a ``zone_id`` column. ``are_few`` says that the rows measured small."""
+        named = self.stand_ins.redirect(rows.select("zone_id"))
+        named = F.broadcast(named) if are_few else named.distinct()
         asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
         return AskedZones(self.stand_ins, asked, self.scores_in(asked))
 
@@ -103,12 +104,13 @@ class AskedZones:
             .select("probe.*", "area_km2", *(or_zero(name).alias(name) for name in TOTALS))
         )
 
-    def with_buckets(self, histograms: DataFrame) -> DataFrame:
+    def with_buckets(self, histograms: DataFrame, are_few: bool = False) -> DataFrame:
         """Replace the ``zone_id`` of distinct rows with ``bins`` by each occupied ``bucket`` and its ``n``.
 
         The null bucket has the buildings that fall in no other. A zone without any has only that, with a null count.
         """
-        matched = lookup(self.totals, self.stand_ins.redirect(histograms), ["zone_id"])
+        redirected = self.stand_ins.redirect(histograms)
+        matched = lookup(self.totals, F.broadcast(redirected) if are_few else redirected, ["zone_id"])
         members = matched.unionByName(histograms, allowMissingColumns=True)
         bucket = bucket_of(-F.col("depth"), F.col("bins")).alias("bucket")
         return members.groupBy(*histograms.drop("zone_id").columns, bucket).agg(F.sum("n").alias("n"))

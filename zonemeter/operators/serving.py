@@ -49,7 +49,7 @@ class Served:
         """What serving leaves in the store: the last miss of each key. Error bodies are never stored."""
         misses = self.outcomes.where(F.col("outcome") == "miss")
         latest = misses.groupBy("cache_key").agg(F.max("computed_at").alias("computed_at"))
-        return self.computed.join(latest, "cache_key").select(*STORE_COLUMNS)
+        return self.computed.join(latest, "cache_key", "left").select(*STORE_COLUMNS)
 
     def log_lines(self) -> DataFrame:
         """One event log line for each request. A table has no response times, so ``t_res`` is empty."""
