@@ -1,5 +1,6 @@
 """Intermediate tables and files in the shared folder, where they survive the loss of executors."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -56,4 +57,4 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme = urlsplit(path).scheme
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path) if scheme else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path)) if scheme else (fs.LocalFileSystem(), path)
