@@ -53,6 +53,8 @@ def test_regimes_cover_every_measured_event(spark, data_dir):
     statement = "SELECT experiment, count(*) AS n FROM answered WHERE latency > 0 AND ts IS NOT NULL GROUP BY ALL"
     totals = regimes.groupBy("experiment").sum("n_events").toDF("experiment", "n")
     assert_matches_sql(totals, data_dir, with_shared_definitions(statement))
+    slow_share = regimes.selectExpr("avg(int(is_slow))").first()[0]
+    assert 0 < slow_share < 0.3, "traffic that asks for large zones is not a slow host"
 
 
 def test_zipf_traffic_is_fitted_steeper_than_uniform_traffic(spark, data_dir):

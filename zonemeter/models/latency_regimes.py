@@ -114,7 +114,7 @@ def latency_regimes(lines: DataFrame, step_seconds: float = 5, min_ratio: float
 
     ``hit_time`` and ``miss_time`` are geometric means in seconds. ``slowdown`` is the factor by which the
     regime exceeds the usual level of all experiments. From ``min_ratio`` on it ``is_slow``, unless it has too few
-    events to rule out chance.
+    events to rule out chance. Costly misses beside ordinary hits come from large zones, and are no slowdown.
     """
     freedom = F.sum(sum(F.greatest(F.col(f"{name}_n") - 1, F.lit(0)) for name in _OUTCOMES))
     steps, seen = materialize_observing(_steps(lines, step_seconds), noise=ratio(F.sum("scatter"), freedom))
@@ -123,9 +123,12 @@ def latency_regimes(lines: DataFrame, step_seconds: float = 5, min_ratio: float
         lambda run: _label_steps(run, min_ratio), f"{steps.schema.toDDL()}, regime int"
     )
     n_events = F.sum(F.col("hit_n") + F.col("miss_n"))
-    excess = sum(F.sum(f"{name}_sum") - usual.get(name, 0.0) * F.sum(f"{name}_n") for name in _OUTCOMES)
-    slowdown = F.exp(excess / n_events)
-    is_significant = excess > _STANDARD_ERRORS * F.sqrt(n_events * seen["noise"])
+    sizes = [F.sum(f"{name}_n") for name in _OUTCOMES]
+    excesses = [F.sum(f"{name}_sum") - usual.get(name, 0.0) * n for name, n in zip(_OUTCOMES, sizes, strict=True)]
+    # Each outcome's shift, with one standard error's benefit of the doubt, bounds what the host can be blamed for.
+    bounds = (F.try_divide(excess + F.sqrt(n * seen["noise"]), n) for excess, n in zip(excesses, sizes, strict=True))
+    shift = F.least(sum(excesses) / n_events, *bounds)
+    slowdown, is_significant = F.exp(shift), shift > _STANDARD_ERRORS * F.sqrt(seen["noise"] / n_events)
     return labelled.groupBy("experiment", "regime").agg(
         F.timestamp_micros(F.min("first")).alias("started_at"),
         F.timestamp_micros(F.max("last")).alias("ended_at"),
