@@ -110,3 +110,12 @@ def test_hosts_of_any_size_are_extracted_with_their_odd_rows(spark):
     found = extract_main_text(with_extras(given_pages, "host", "cohort", "text"))
     assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
     assert_rows(extract_main_text(given_pages.limit(0)), [])
+
+
+def test_a_flood_of_one_page_does_not_scatter_the_other_pages_of_its_host(spark):
+    draw = random.Random(7)
+    rows = [(page_id, f"https://named.test/{page_id}", *page(draw, "named")) for page_id in range(12)]
+    rows += [rows[0]] * 3000
+    given_pages = table(spark, "page_id long, url string, html string", [row[:3] for row in rows])
+    found = extract_main_text(with_extras(given_pages, "copy", "copies", "owner"))
+    assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])

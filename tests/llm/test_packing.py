@@ -82,6 +82,17 @@ def test_every_token_lies_in_one_piece_and_sequences_are_nearly_full(spark):
     assert_rows(pack_documents(docs.repartition(3), tokenizer_file(WORD_BPE), **options), pieces)
 
 
+def test_a_flood_of_one_row_is_packed_in_all_groups(spark):
+    draw = random.Random(8)
+    rows = [*((doc_id, prose(draw, 5)) for doc_id in range(1000)), *[(7, "again and again")] * 1000]
+    docs, options = documents(spark, rows, "copy", "copies", "owner"), {"capacity": 64, "group_documents": 200}
+    pieces = rows_of(pack_documents(docs, tokenizer_file(WORD_BPE), end_id=2, **options))
+    expected = Counter((doc_id, as_bytes([*plain_ids(text), 2])) for doc_id, text in rows)
+    assert Counter((piece[0], piece[6]) for piece in pieces) == expected
+    assert max(Counter(piece[4] >> 32 for piece in pieces).values()) < 260
+    assert_rows(pack_documents(docs.repartition(3), tokenizer_file(WORD_BPE), end_id=2, **options), pieces)
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(1, 2, 1, as_bytes([7])), (1, 0, 2, as_bytes([5, 6])), (2, 0, 4, as_bytes([1, 2, 3, 4]))]
     columns = "sequence_id long, offset long, length long, token_ids binary"

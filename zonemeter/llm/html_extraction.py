@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.llm.dom import parse
+from zonemeter.llm.floods import fold_floods
 from zonemeter.llm.tasks import portions, shuffle_partitions
 from zonemeter.llm.url_filters import url_parts
 from zonemeter.llm.words import CHUNK_BYTES, chunk_slices
@@ -22,7 +23,7 @@ from zonemeter.plans.lineage import materialize
 
 # So much HTML is aligned before its texts are written out. The wrapper carries over to the rest of the cohort.
 _HELD_CHARACTERS = 8 << 20
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "copies": pa.int64()})
 
 
 def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -49,19 +50,21 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
     Null or empty HTML gives the empty text, and broken HTML is read as far as it goes. Pages of any size are read
     whole. One that has no host, or is alone on its host, is judged by its own structure. Repeated rows each come
-    back, and copies are not mistaken for template. Other columns are ignored.
+    back, though a flood of them is parsed once, and copies are not mistaken for template. Other columns are ignored.
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), html.alias("html"))
-    rows = rows.withColumn("host", url_parts(F.col("url"))[0])
+    folded = fold_floods(rows, "page_id", cohort_pages)
+    rows = folded.rows.withColumn("host", url_parts(F.col("url"))[0])
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     large_hosts = broadcast_if_small(materialize(sizes.where(F.col("cohorts") > 1)))
     lot = F.xxhash64("page_id", "url", "html")
     cohort = F.when(F.col("host") == "", lot).otherwise(F.pmod(lot, F.coalesce("cohorts", F.lit(1))))
-    return (
+    texts = (
         lookup(rows, large_hosts, ["host"], "left")
-        .select("host", cohort.alias("cohort"), "page_id", "url", "html")
+        .select("host", cohort.alias("cohort"), "page_id", "url", "html", "copies")
         .repartition(shuffle_partitions(pages), "host", "cohort")
         .sortWithinPartitions("host", "cohort", lot)
-        .mapInArrow(_extract_partition, "page_id long, url string, text string")
+        .mapInArrow(_extract_partition, "page_id long, url string, text string, copies long")
     )
+    return folded.unfold(texts).drop("copy")

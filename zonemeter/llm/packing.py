@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemeter.llm.floods import fold_floods
 from zonemeter.llm.tasks import deal, parts_for, portions, share
 from zonemeter.llm.tokenizing import TOKEN_ID, TextEncoder
 from zonemeter.llm.words import chunk_slices
@@ -25,6 +26,9 @@ _ENCODED_AT_ONCE = 6 << 20
 # The memory that a piece takes besides its ids, counted in tokens.
 _ROW_TOKENS = 64
 
+# Repeats of a row are dealt out one by one if together they would fill this share of a group: one in so many.
+_FLOOD_SHARE = 8
+
 
 class _Piece(NamedTuple):
     group: int
@@ -100,8 +104,8 @@ def pack_documents(
     ``token_ids`` as little-endian 32-bit numbers. A group of over ``task_tokens`` is packed in several goes.
 
     A null or empty text is the end token alone. Every row is packed, also if it repeats another or has a
-    null id. Other columns are ignored, and no rows give no pieces. The result depends on the rows and the
-    seed, but not on their order or partitioning.
+    null id, and a flood of repeats is spread over all groups. Other columns are ignored, and no rows give no
+    pieces. The result depends on the rows and the seed, but not on their order or partitioning.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -115,8 +119,9 @@ def pack_documents(
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     groups = parts_for(docs.count(), group_documents)
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    grouped = docs.select(F.col("doc_id").cast("long"), "text").withColumn("group", F.pmod(lot, F.lit(groups)))
+    folded = fold_floods(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", group_documents // _FLOOD_SHARE)
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
+    grouped = folded.unfold(folded.rows).withColumn("group", F.pmod(lot, F.lit(groups)))
     columns = ", ".join(f"{name} long" for name in _NUMBERS)
     return deal(grouped, "group", groups, lot).mapInArrow(pack_partition, f"{columns}, token_ids binary")
 
