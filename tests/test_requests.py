@@ -1,14 +1,16 @@
 """Requests, their answers and the result store on hand-made rows. Broken payloads are made up for the tests."""
 
 import json
+import math
 
+import numpy as np
 import pytest
 
 from tests.builders import NAN, at, building_table, request, table, zone_table
 from tests.comparison import assert_rows, rows_of
 from zonemeter.jobs import result_store
 from zonemeter.operators import answers, requests, stored_results, traffic
-from zonemeter.operators.scores import ZoneScores
+from zonemeter.operators.scores import MOST_LIMITS, ZoneScores
 
 A_KM2 = 1.24
 COUNT_A = "count:A:conf=0.0"
@@ -93,6 +95,27 @@ def test_comparisons_use_unrounded_densities_and_nan_passes_nothing(spark, score
     )
 
 
+@pytest.mark.parametrize("bins", [7, MOST_LIMITS + 1])
+def test_merging_scores_between_limits_changes_no_count(spark, zones, bins):
+    values = [step / 200 for step in range(-20, 221)] + [-math.inf, math.inf, -0.0, 3 * 0.2, math.nextafter(1, 2)]
+    buildings = building_table(spark, [(0.0, 0.0, 1.0, value) for value in (*values, NAN, None)])
+    thresholds = list(enumerate([-math.inf, -0.05, 0.0, 0.6, 0.6001, 1.0, math.inf, NAN]))
+    histograms = list(enumerate([5, bins], 100))
+    rows = [request(number, confidence_min=threshold) for number, threshold in thresholds]
+    rows += [request(number, 0, "q5", bins=size) for number, size in histograms]
+    found = answers.answer_requests(table(spark, "zone_requests", rows), ZoneScores.of_buildings(buildings, zones))
+    expected = {number: sum(value >= threshold for value in values) for number, threshold in thresholds}
+    expected |= {number: np.histogram(values, size, (0, 1))[0].tolist() for number, size in histograms}
+    assert {row.request_id: row.bucket_counts or row.n for row in found.collect()} == expected
+
+
+def test_a_zone_keeps_one_row_for_each_limit_that_is_asked(spark, zones):
+    buildings = building_table(spark, [(0.0, 0.0, 1.0, step / 1000) for step in range(1000)])
+    questions = table(spark, "zone_id string, confidence_min double, bins int", [("A", 0.25, None), ("A", 0.9, None)])
+    asked = ZoneScores.of_buildings(buildings, zones).about(questions, questions=questions)
+    assert_rows(asked.totals.select("n"), [(250,), (650,), (100,)])
+
+
 def test_repeats_do_not_extend_a_lifetime(spark):
     rows = [request(number, seconds) for number, seconds in enumerate([0, 40, 80, 130, 140, 140])]
     marked = traffic.mark_repeats(table(spark, "zone_requests", rows * 2)).select("request_id", "kept_request_id")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from zonemeter.functions.footprints import TOTALS, mean_area
 from zonemeter.functions.histogram import filled_buckets
 from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES, PARAMETERS
-from zonemeter.functions.numeric import ratio, rounded
+from zonemeter.functions.numeric import or_zero, ratio, rounded
 from zonemeter.functions.responses import nested_fields, response_payload
 from zonemeter.functions.reuse import built_once
 from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
-from zonemeter.operators.scores import ZoneScores
+from zonemeter.operators.scores import AskedZones, ZoneScores
 from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
 from zonemeter.plans.lineage import materialize, materialize_observing
 
@@ -25,27 +25,54 @@ def _probes(questions: DataFrame) -> DataFrame:
 
 
 @built_once
-def _figures() -> dict[str, Column]:
-    """A question's answer from its ``totals``, which are in the place of its zones or of its buckets."""
-    is_area, is_density, is_pair, is_histogram = (F.col("query_type") == name for name in ("q2", "q3", "q4", "q5"))
-    totals, occupied = F.col("totals"), F.col("occupied")
-    first = F.get(totals, 0)
-    density_a, density_b = (ratio(side["n"], side["area_km2"]) for side in (first, F.get(totals, 1)))
-    in_buckets = F.aggregate(occupied, F.lit(0).cast("long"), lambda total, each: total + each["n"])
-    has_no_buildings = first["n"].isNull() & (F.size(totals) == 1)
-    counts = F.when(has_no_buildings, F.array()).otherwise(filled_buckets(occupied, F.col("bins")))
+def _threshold_figures() -> dict[str, Column]:
+    """A question's answer from the totals of its first zone and the density of each."""
+    is_area, is_density, is_pair = (F.col("query_type") == name for name in ("q2", "q3", "q4"))
+    density_a, density_b = F.col("density_a"), F.col("density_b")
     return {
-        "n": F.when(is_histogram, in_buckets).otherwise(first["n"]),
-        "total_area": F.when(is_area, rounded(first["total_area"])),
-        "avg_area": F.when(is_area, rounded(mean_area(*(first[name] for name in TOTALS)))),
-        "area_km2": F.when(is_density, rounded(first["area_km2"])),
+        "total_area": F.when(is_area, rounded(F.col("total_area"))),
+        "avg_area": F.when(is_area, rounded(mean_area(*map(F.col, TOTALS)))),
+        "area_km2": F.when(is_density, rounded(F.col("area_km2"))),
         "density_a": F.when(is_density | is_pair, rounded(density_a)),
         "density_b": F.when(is_pair, rounded(density_b)),
         "winner": F.when(is_pair, F.when(density_a > density_b, F.col("zone_a")).otherwise(F.col("zone_b"))),
-        "bucket_counts": F.when(is_histogram, counts),
+        "bucket_counts": F.lit(None).cast("array<long>"),
     }
 
 
+def _threshold_answers(questions: DataFrame, zones: AskedZones) -> DataFrame:
+    def in_place(place: int, value: Column) -> Column:
+        return F.max(F.when(F.col("place") == place, value))
+
+    density = ratio(F.col("n"), F.col("area_km2"))
+    return (
+        zones.with_totals(_probes(questions))
+        .groupBy(*questions.columns)
+        .agg(
+            *(in_place(0, F.col(name)).alias(name) for name in (*TOTALS, "area_km2")),
+            in_place(0, density).alias("density_a"),
+            in_place(1, density).alias("density_b"),
+        )
+        .withColumns(_threshold_figures())
+        .drop("n_areas")
+    )
+
+
+def _histogram_answers(questions: DataFrame, zones: AskedZones, are_few: bool) -> DataFrame:
+    in_bucket = F.col("bucket").isNotNull()
+    counts = F.when(F.col("has_buildings"), filled_buckets(F.col("occupied"), F.col("bins"))).otherwise(F.array())
+    return (
+        zones.with_buckets(questions.withColumn("zone_id", F.col("zone_a")), are_few)
+        .groupBy(*questions.columns)
+        .agg(
+            or_zero(F.sum(F.when(in_bucket, F.col("n")))).alias("n"),
+            (F.count("n") > 0).alias("has_buildings"),
+            F.sort_array(F.collect_list(F.when(in_bucket, F.struct("bucket", "n")))).alias("occupied"),
+        )
+        .select(*questions.columns, "n", counts.alias("bucket_counts"))
+    )
+
+
 def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
     """Add ``ANSWER_COLUMNS`` and ``area_km2`` to ``distinct_questions``; null where a type has no such figure.
 
@@ -57,21 +84,12 @@ def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
     size = F.sum(row_bytes(questions))
     questions, seen = materialize_observing(questions, any_histogram=F.bool_or(is_histogram), size=size)
     are_few = (seen["size"] or 0) <= BROADCAST_BYTES
-    zones = scores.about(_probes(questions), are_few)
-    parts = zones.with_totals(_probes(questions.where(~is_histogram)))
-    if seen["any_histogram"]:
-        buckets = zones.with_buckets(questions.where(is_histogram).withColumn("zone_id", F.col("zone_a")), are_few)
-        parts = parts.unionByName(buckets.withColumnRenamed("bucket", "place"), allowMissingColumns=True)
-    occupied = F.when(is_histogram & F.col("place").isNotNull(), F.struct(F.col("place").alias("bucket"), "n"))
-    return (
-        parts.groupBy(*questions.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", *TOTALS, "area_km2"))).alias("totals"),
-            F.sort_array(F.collect_list(occupied)).alias("occupied"),
-        )
-        .withColumns(_figures())
-        .drop("totals", "occupied")
-    )
+    zones = scores.about(_probes(questions), are_few, questions)
+    answers = _threshold_answers(questions.where(~is_histogram), zones)
+    if not seen["any_histogram"]:
+        return answers
+    histograms = _histogram_answers(questions.where(is_histogram), zones, are_few)
+    return answers.unionByName(histograms, allowMissingColumns=True)
 
 
 def _answers_by_key(requests: DataFrame, scores: ZoneScores) -> DataFrame:

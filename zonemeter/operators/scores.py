@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 
 from zonemeter.functions.footprints import TOTALS, footprint_totals
 from zonemeter.functions.geo import BOUNDS
-from zonemeter.functions.histogram import bucket_of
+from zonemeter.functions.histogram import bucket_limits, bucket_of
+from zonemeter.functions.json_values import constant
 from zonemeter.functions.numeric import clamp, nan_to_null, or_zero
 from zonemeter.operators.zone_copies import StandIns
 from zonemeter.operators.zones import zone_areas, zone_members
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.running import running_sum, with_running
+from zonemeter.plans.search import with_edges_passed
+
+# With more thresholds and bucket limits than this, rounding to them would merge few scores, so all stay exact.
+MOST_LIMITS = 2048
+
+ScoreSource = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 def _depth(score: Column) -> Column:
@@ -31,14 +38,27 @@ def _depth(score: Column) -> Column:
     return F.when(score.isNull(), math.inf).when(F.isnan(score), -math.inf).otherwise(finite + 0.0)
 
 
+def _rounded_down(buildings: DataFrame, questions: DataFrame) -> DataFrame:
+    """Lower each score to the highest threshold or bucket limit that it reaches, which changes no answer."""
+    asked = questions.select("confidence_min", "bins").distinct().take(MOST_LIMITS + 1)
+    if sum(row.bins or 1 for row in asked) > MOST_LIMITS:
+        return buildings
+    thresholds = [row.confidence_min for row in asked if row.confidence_min is not None]
+    limits = [limit for row in asked if row.bins for limit in bucket_limits(row.bins)]
+    edges = sorted({-sys.float_info.max, sys.float_info.max, *filter(math.isfinite, thresholds), *limits})
+    placed = with_edges_passed(buildings, "_passed", F.col("confidence"), edges)
+    reached = F.get(constant(edges, "array<double>"), F.col("_passed") - 1)
+    return placed.withColumn("confidence", F.coalesce(reached, "confidence")).drop("_passed")
+
+
 def _totals_by_score(members: DataFrame) -> DataFrame:
     depth = _depth(nan_to_null(F.col("confidence"))).alias("depth")
     return materialize(members.groupBy("zone_id", depth).agg(*footprint_totals()))
 
 
-def _stored_scores(members: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _stored_scores(members: DataFrame) -> ScoreSource:
     scores = _totals_by_score(members)
-    return lambda asked: lookup(scores, asked, ["zone_id"], "left_semi")
+    return lambda asked, _: lookup(scores, asked, ["zone_id"], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -47,12 +67,17 @@ class ZoneScores:
 
     zones: DataFrame
     stand_ins: StandIns
-    scores_in: Callable[[DataFrame], DataFrame]
+    scores_in: ScoreSource
 
     @classmethod
     def of_buildings(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
         """For a single use: the buildings are matched only with the zones that are asked about."""
-        return cls(zones, StandIns.choose(zones), lambda asked: _totals_by_score(zone_members(buildings, asked)))
+
+        def scores_in(asked: DataFrame, questions: DataFrame | None) -> DataFrame:
+            scored = buildings if questions is None else _rounded_down(buildings, questions)
+            return _totals_by_score(zone_members(scored, asked))
+
+        return cls(zones, StandIns.choose(zones), scores_in)
 
     @classmethod
     def precomputed(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
@@ -65,12 +90,15 @@ class ZoneScores:
         """Like ``precomputed``, from buildings that are already tagged with their zones."""
         return cls(zones, StandIns(zones), _stored_scores(members))
 
-    def about(self, rows: DataFrame, are_few: bool = False) -> "AskedZones":
-        """The scores of just the zones in a ``zone_id`` column. ``are_few`` says that the rows measured small."""
+    def about(self, rows: DataFrame, are_few: bool = False, questions: DataFrame | None = None) -> "AskedZones":
+        """The scores of just the zones in a ``zone_id`` column. ``are_few`` says that the rows measured small.
+
+        Given all valid ``questions`` that will be asked, scores that none of them tells apart may be merged.
+        """
         named = self.stand_ins.redirect(rows.select("zone_id"))
         named = F.broadcast(named) if are_few else named.distinct()
         asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
-        return AskedZones(self.stand_ins, asked, self.scores_in(asked))
+        return AskedZones(self.stand_ins, asked, self.scores_in(asked, questions))
 
     def with_totals(self, probes: DataFrame) -> DataFrame:
         return self.about(probes).with_totals(probes)
