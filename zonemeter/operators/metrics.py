@@ -63,8 +63,10 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
         .withColumn("message", F.when(~is_usual, parse_document(messages.sparkSession, body)))
         .withColumn("message", complete_object(message, body, _MESSAGE_FIELDS))
     )
-    flattened = computed_once(read, status=status).withColumns(fields).drop("is_usual", "message")
-    return flattened.withColumn("t_res", finite_number(F.col("t_res_text")))
+    sent = F.col("t_res_text")
+    latency = F.when(is_usual, sent.try_cast("double")).otherwise(finite_number(sent))
+    flattened = computed_once(read, status=status).withColumns(fields).withColumn("t_res", latency)
+    return flattened.drop("is_usual", "message")
 
 
 def accepted(flattened: DataFrame) -> DataFrame:
