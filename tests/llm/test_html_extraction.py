@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import table
 from tests.comparison import assert_rows
 from tests.llm.corpus import prose, with_extras
+from zonemeter.llm import templates
 from zonemeter.llm.dom import parse
 from zonemeter.llm.html_extraction import extract_main_text
 from zonemeter.llm.wrappers import Wrapper, tree_match
@@ -119,3 +120,22 @@ def test_a_flood_of_one_page_does_not_scatter_the_other_pages_of_its_host(spark)
     given_pages = table(spark, "page_id long, url string, html string", [row[:3] for row in rows])
     found = extract_main_text(with_extras(given_pages, "copy", "copies", "owner"))
     assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
+def test_copies_with_ids_of_their_own_do_not_hide_the_template_of_their_host(spark):
+    draw = random.Random(7)
+    pages = [page(draw, "named") for _ in range(12)]
+    rows = [(n, f"https://named.test/{n}", *each) for n, each in enumerate(pages + [pages[0]] * 3000)]
+    found = extract_main_text(table(spark, "page_id long, url string, html string", [row[:3] for row in rows]))
+    assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
+def test_the_template_is_learnt_from_the_whole_host_however_small_its_cohorts(spark, monkeypatch):
+    monkeypatch.setattr(templates, "_FAN_IN", 5)
+    draw = random.Random(8)
+    hosts = {f"https://{layout}.test/": [page(draw, layout)[0] for _ in range(20)] for layout in LAYOUTS}
+    pages = [(url, *each) for url, htmls in hosts.items() for each in zip(htmls, extract(*htmls), strict=True)]
+    rows = [(page_id, *row) for page_id, row in enumerate(pages)]
+    given_pages = table(spark, "page_id long, url string, html string", [row[:3] for row in rows])
+    found = extract_main_text(given_pages, cohort_pages=1)
+    assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])

@@ -1,9 +1,11 @@
 """The main text of web pages, by wrappers induced from the pages of the same host.
 
-A host's pages are dealt into random cohorts, each of which induces a wrapper of its own from all its pages.
-So one shuffle and one parse are enough, and a host of any size is spread over as many tasks as it needs.
+A host's pages are dealt into cohorts only to spread their alignment over tasks. The wrappers of the cohorts are
+merged, and copies, template and the richest slot are told from counts over the whole host. Those need only hashes,
+so each page is parsed a second time for its text instead of being stored.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -11,33 +13,95 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
 from zonemeter.llm.dom import parse
 from zonemeter.llm.floods import fold_floods
+from zonemeter.llm.storage import stored_for_joins, workspace
 from zonemeter.llm.tasks import portions, shuffle_partitions
+from zonemeter.llm.templates import judge_passages
 from zonemeter.llm.url_filters import url_parts
 from zonemeter.llm.words import CHUNK_BYTES, chunk_slices
-from zonemeter.llm.wrappers import Wrapper
+from zonemeter.llm.wrappers import Wrapper, main_text, read_page
 from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lineage import materialize
 
-# So much HTML is aligned before its texts are written out. The wrapper carries over to the rest of the cohort.
-_HELD_CHARACTERS = 8 << 20
+# ``outer`` is the slot of the ``element`` that contains a passage's flow. A text counts once a page in each slot.
+_PASSAGE = pa.struct(
+    dict.fromkeys(("place", "slot", "outer", "element"), pa.int32())
+    | dict.fromkeys(("text", "weight"), pa.int64())
+    | dict.fromkeys(("first_in_slot", "first_in_outer"), pa.bool_())
+)
+
+# A row is a page or the ``wrapper`` of a cohort. Marks are the texts of a page's story and, without length, its names.
+_ALIGNED = pa.schema(
+    dict.fromkeys(("site", "cohort", "page", "story_length"), pa.int64())
+    | {
+        "marks": pa.list_(pa.struct({"mark": pa.int64(), "length": pa.int64()})),
+        "slots": pa.list_(pa.int32()),
+        "passages": pa.list_(_PASSAGE),
+        "wrapper": pa.string(),
+    }
+)
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "copies": pa.int64()})
 
 
-def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    rows = (row for batch in batches for chunk in chunk_slices(batch["html"]) for row in batch[chunk].to_pylist())
-    for _, cohort in groupby(rows, itemgetter("host", "cohort")):
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for chunk in chunk_slices(batch["html"]) for row in batch[chunk].to_pylist())
+
+
+def _digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _aligned(wrapper: Wrapper, html: str) -> dict:
+    page = read_page(*parse(html), wrapper.root)
+    passages, story, elements, seen = [], [], {}, set()
+    for place, passage in enumerate(page.passages):
+        text, container = _digest(passage.text), passage.container
+        slot, outer = wrapper.number(passage.path[-1].slot), wrapper.number(container.slot)
+        element = elements.setdefault(container.node, len(elements))
+        firsts = (slot, text) not in seen, (outer, text) not in seen
+        seen.update([(slot, text), (outer, text)])
+        passages.append((place, slot, outer, element, text, passage.weight, *firsts))
+        if passage.is_in_story:
+            story.append((text, len(passage.text)))
+    slots = dict.fromkeys([wrapper.root, *(step.slot for passage in page.passages for step in passage.path)])
+    return {
+        "story_length": sum(length for _, length in story),
+        "marks": [*story, *((_digest(name), None) for name in page.names)],
+        "slots": [wrapper.number(slot) for slot in slots],
+        "passages": passages,
+    }
+
+
+def _align_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for (site, cohort, cohorts), rows in groupby(_rows(batches), itemgetter("site", "cohort", "cohorts")):
         wrapper = Wrapper()
-        for pages in portions(cohort, lambda page: len(page["html"]) + 256, _HELD_CHARACTERS):
-            aligned = [wrapper.align(*parse(page.pop("html"))) for page in pages]
-            for page, text in zip(pages, wrapper.main_texts(aligned), strict=True):
-                yield page | {"text": text}
+        for page, repeats in groupby(rows, itemgetter("page")):
+            yield {"site": site, "cohort": cohort, "page": page} | _aligned(wrapper, next(repeats)["html"])
+        if cohorts > 1:
+            yield {"site": site, "cohort": cohort, "wrapper": json.dumps(wrapper.numbered_slots())}
+
+
+def _align_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def size(row: dict) -> int:
+        return 256 * (len(row.get("passages", ())) + 1) + len(row.get("wrapper", ""))
+
+    for rows in portions(_align_cohorts(batches), size, CHUNK_BYTES):
+        yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
+
+
+def _with_text(row: dict) -> dict:
+    html = row.pop("html")
+    if row["richest"] is None:
+        return row | {"text": ""}
+    return row | {"text": main_text(read_page(*parse(html)).passages, set(row["template"]), row["richest"])}
 
 
 def _extract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages in portions(_extract_cohorts(batches), lambda page: len(page["text"]) + 256, CHUNK_BYTES):
+    for pages in portions(map(_with_text, _rows(batches)), lambda page: len(page["text"]) + 256, CHUNK_BYTES):
         yield pa.RecordBatch.from_pylist(pages, _RESULT)
 
 
@@ -56,15 +120,24 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), html.alias("html"))
     folded = fold_floods(rows, "page_id", cohort_pages)
     rows = folded.rows.withColumn("host", url_parts(F.col("url"))[0])
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    sizes = rows.where(F.col("host") != "").groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     large_hosts = broadcast_if_small(materialize(sizes.where(F.col("cohorts") > 1)))
-    lot = F.xxhash64("page_id", "url", "html")
-    cohort = F.when(F.col("host") == "", lot).otherwise(F.pmod(lot, F.coalesce("cohorts", F.lit(1))))
-    texts = (
+    site = F.when(F.col("host") != "", F.xxhash64("host")).otherwise(F.col("page"))
+    rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html")).withColumn("site", site)
+    cohorts = (
         lookup(rows, large_hosts, ["host"], "left")
-        .select("host", cohort.alias("cohort"), "page_id", "url", "html", "copies")
-        .repartition(shuffle_partitions(pages), "host", "cohort")
-        .sortWithinPartitions("host", "cohort", lot)
-        .mapInArrow(_extract_partition, "page_id long, url string, text string, copies long")
+        .fillna({"cohorts": 1})
+        .select("site", F.pmod("page", "cohorts").alias("cohort"), "cohorts", "page", "html")
+        .repartition(shuffle_partitions(pages), "site", "cohort")
+        .sortWithinPartitions("site", "cohort", "page")
+    )
+    with workspace(pages.sparkSession) as keep:
+        aligned = keep(cohorts.mapInArrow(_align_partition, from_arrow_schema(_ALIGNED)))
+        wrappers = aligned.where(F.col("page").isNull()).select("site", "cohort", "wrapper")
+        verdicts = stored_for_joins(judge_passages(aligned.where(F.col("page").isNotNull()), wrappers, keep))
+    texts = (
+        lookup(rows, verdicts, ["site", "page"], "left")
+        .select("page_id", "url", "html", "copies", "template", "richest")
+        .mapInArrow(_extract_partition, from_arrow_schema(_RESULT))
     )
     return folded.unfold(texts).drop("copy")

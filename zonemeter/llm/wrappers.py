@@ -6,7 +6,7 @@ slot from page to page is template. The main text is what varies within the slot
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import attrgetter
@@ -18,6 +18,12 @@ from zonemeter.llm.dom import HEADINGS, LINKS, Node
 _FLOW = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split())
 _QUOTES_LINKS = HEADINGS | frozenset("blockquote p pre td".split())
 
+# A slot is constant if this share of the pages have it, and this share of its texts are repeated.
+SLOT_SHARE, CONSTANT_SHARE = 0.25, 0.8
+
+# A text is usual in a slot if it stands there on so many pages, and on this share of those that have the slot.
+LEAST_PAGES, USUAL_SHARE = 4, 0.9
+
 # Longer lists of siblings are matched in stretches of this length, which keeps the work linear.
 _STRETCH = 48
 
@@ -37,7 +43,7 @@ class Slot:
 
 class Step(NamedTuple):
     node: Node
-    slot: Slot
+    slot: Slot | None
     is_repeated: bool
 
 
@@ -66,6 +72,27 @@ class Passage:
     def is_headline(self) -> bool:
         return self.path[-2].node.tag == "h1"
 
+    @property
+    def weight(self) -> int:
+        if self.path[-1].node.tag == LINKS:
+            return 0
+        weight = len(self.text) + 200 * self.is_headline * (len(self.container.node.children) > 1)
+        return weight * (4 if self.is_in_story else 1)
+
+
+class Page(NamedTuple):
+    """The text outside of the elements marked as furniture, and the ``title`` if that repeats a headline."""
+
+    passages: list[Passage]
+    title: str | None
+    is_copy: bool = False
+
+    @property
+    def names(self) -> list[str]:
+        """What only copies have in common. Unlike the text of a passage, each begins with white space."""
+        whole = "\n" + "\n".join(passage.text for passage in self.passages)
+        return [whole, f"\t{self.title}"] if self.title else [whole]
+
 
 def _runs(node: Node) -> list[list[Node]]:
     return [list(run) for _, run in groupby(node.children, attrgetter("shape"))]
@@ -126,7 +153,8 @@ def _passages(
 ) -> Iterator[Passage]:
     """Align the subtree at the end of a path. ``furniture`` lists the elements above that are marked as such."""
     parent, runs = path[-1].node, _runs(path[-1].node)
-    for run, slot in zip(runs, _child_slots(path[-1].slot, [run[0] for run in runs]), strict=True):
+    slots = _child_slots(path[-1].slot, [run[0] for run in runs]) if path[-1].slot else [None] * len(runs)
+    for run, slot in zip(runs, slots, strict=True):
         for node in run:
             longer = (*path, Step(node, slot, len(run) > 1))
             if node.text:
@@ -170,38 +198,88 @@ def _article(content: list[Passage], region: tuple[Step, ...], widgets: set[Node
             yield passage
 
 
+def read_page(title: str, tree: Node, root: Slot | None = None) -> Page:
+    """The passages of a page, aligned with the slots below ``root`` if there is one."""
+    passages = list(_passages((Step(tree, root, False),), 1, (), False))
+    is_titled = any(each.is_headline and each.text in title for each in passages)
+    return Page([passage for passage in passages if not passage.is_furniture], title if is_titled else None)
+
+
+def main_text(passages: list[Passage], template: Collection[int], richest: int) -> str:
+    """The article around the passage at place ``richest``, without those at the places of the ``template``."""
+    content = [passage for place, passage in enumerate(passages) if place not in template]
+    region = _widened(passages[richest].path[: passages[richest].container_depth], content)
+    # A box that the template gives a heading, such as the one above comments, is not part of the story.
+    widgets = {passages[place].container.node for place in template if passages[place].is_heading}
+    return "\n".join(passage.text for passage in _article(content, region, widgets))
+
+
+def _mean_weights(contents: list[dict[int, Passage]]) -> dict[Slot, float]:
+    weights, instances = Counter(), Counter()
+    for content in contents:
+        instances.update(step.slot for step in {passage.container for passage in content.values()})
+        for passage in content.values():
+            weights[passage.container.slot] += passage.weight
+    return {slot: weights[slot] / count for slot, count in instances.items()}
+
+
+def _as_node(numbered: list) -> Node:
+    """A tree of numbered slots as a page. The numbers go into the shapes, so that no two slots form a run."""
+    number, tag, name, below = numbered
+    children = [_as_node(child) for child in below]
+    return Node(tag, name, children=children, shape=hash((number, tag, name, *(child.shape for child in children))))
+
+
 class Wrapper:
     def __init__(self):
         self.root = Slot("body", "")
+        self._numbers = {self.root: 0}
         self._stories: set[int] = set()
 
-    def align(self, title: str, tree: Node) -> list[Passage]:
+    def number(self, slot: Slot) -> int:
+        """A number for a slot that stays the same as the wrapper grows. The root has 0."""
+        return self._numbers.setdefault(slot, len(self._numbers))
+
+    def numbered_slots(self, slot: Slot | None = None) -> list:
+        """The tree of slots as plain values: a number, a tag, a name and the children."""
+        slot = slot or self.root
+        return [self.number(slot), slot.tag, slot.name, [self.numbered_slots(child) for child in slot.children]]
+
+    def absorb(self, numbered: list) -> list[int]:
+        """Align the ``numbered_slots`` of another wrapper, and return the number that each of them has here."""
+        numbers, pending = {}, [(self.root, _as_node(numbered), numbered)]
+        while pending:
+            slot, node, (number, _, _, below) = pending.pop()
+            numbers[number] = self.number(slot)
+            pending += zip(_child_slots(slot, node.children), node.children, below, strict=True)
+        return [numbers[number] for number in range(len(numbers))]
+
+    def align(self, title: str, tree: Node) -> Page:
         """Learn from a page, and return its text outside of the elements that are marked as furniture."""
-        passages = list(_passages((Step(tree, self.root, False),), 1, (), False))
-        headline = next((each.text for each in reversed(passages) if each.is_headline and each.text in title), None)
-        passages = [passage for passage in passages if not passage.is_furniture]
-        if self._is_new_story(passages, headline and title):
-            for slot in {self.root, *(step.slot for passage in passages for step in passage.path)}:
-                slot.pages += 1
-            places = {(step.slot, hash(each.text)) for each in passages for step in (each.container, each.path[-1])}
-            for slot, text in places:
-                slot.texts[text] += 1
-        return passages
-
-    def _is_new_story(self, passages: list[Passage], title: str | None) -> bool:
+        page = read_page(title, tree, self.root)
+        if not self._is_new_story(page):
+            return page._replace(is_copy=True)
+        for slot in {self.root, *(step.slot for passage in page.passages for step in passage.path)}:
+            slot.pages += 1
+        places = {(step.slot, hash(each.text)) for each in page.passages for step in (each.container, each.path[-1])}
+        for slot, text in places:
+            slot.texts[text] += 1
+        return page
+
+    def _is_new_story(self, page: Page) -> bool:
         """Copies of a page must not testify that their article is constant."""
-        story = [passage.text for passage in passages if passage.is_in_story]
-        names = {hash(tuple(passage.text for passage in passages)), *([hash(("title", title))] if title else [])}
+        story = [passage.text for passage in page.passages if passage.is_in_story]
+        names = set(map(hash, page.names))
         retold = sum(len(text) for text in story if hash(text) in self._stories)
-        if 2 * retold > sum(map(len, story)) or names & self._stories:
-            return False
+        is_new = 2 * retold <= sum(map(len, story)) and not names & self._stories
         self._stories.update(names, map(hash, story))
-        return True
+        return is_new
 
     def _settle(self, slot: Slot) -> None:
         """A slot that a good part of the pages have is constant if what it holds nearly always stands on others too."""
         repeated = sum(pages for pages in slot.texts.values() if pages > 1)
-        slot.is_constant = 4 * slot.pages >= self.root.pages and repeated >= 0.8 * slot.texts.total()
+        is_common = slot.pages >= SLOT_SHARE * self.root.pages
+        slot.is_constant = is_common and repeated >= CONSTANT_SHARE * slot.texts.total()
         for child in slot.children:
             self._settle(child)
 
@@ -209,26 +287,21 @@ class Wrapper:
     def _is_template(passage: Passage) -> bool:
         """Amid varying prose, a text must be on nearly all of several pages, as articles may well quote each other."""
         slot, container, text = passage.path[-1].slot, passage.container.slot, hash(passage.text)
-        return (slot.is_constant and slot.texts[text] > 1) or container.texts[text] >= max(4, 0.9 * container.pages)
+        is_usual = container.texts[text] >= max(LEAST_PAGES, USUAL_SHARE * container.pages)
+        return (slot.is_constant and slot.texts[text] > 1) or is_usual
 
-    def main_texts(self, pages: list[list[Passage]]) -> Iterator[str]:
+    def main_texts(self, pages: list[Page]) -> Iterator[str]:
         """The main text of each aligned page."""
         self._settle(self.root)
-        contents = [[passage for passage in page if not self._is_template(passage)] for page in pages]
-        weights, instances = Counter(), Counter()
-        for content in contents:
-            instances.update(step.slot for step in {passage.container for passage in content})
-            for passage in content:
-                if passage.path[-1].node.tag != LINKS:
-                    weight = len(passage.text) + 200 * passage.is_headline * (len(passage.container.node.children) > 1)
-                    weights[passage.container.slot] += weight * (4 if passage.is_in_story else 1)
-        mean_weights = {slot: weights[slot] / count for slot, count in instances.items()}
+        contents = [
+            {place: passage for place, passage in enumerate(page.passages) if not self._is_template(passage)}
+            for page in pages
+        ]
+        stories = [content for page, content in zip(pages, contents, strict=True) if not page.is_copy]
+        mean_weights = _mean_weights(contents) | _mean_weights(stories)
         for page, content in zip(pages, contents, strict=True):
             if not content:
                 yield ""
                 continue
-            richest = max(content, key=lambda each: mean_weights[each.container.slot])
-            region = _widened(richest.path[: richest.container_depth], content)
-            # A box that the template gives a heading, such as the one above comments, is not part of the story.
-            widgets = {each.container.node for each in page if each.is_heading and self._is_template(each)}
-            yield "\n".join(passage.text for passage in _article(content, region, widgets))
+            richest = max(content, key=lambda place: mean_weights[content[place].container.slot])
+            yield main_text(page.passages, set(range(len(page.passages))) - content.keys(), richest)
