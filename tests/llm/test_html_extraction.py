@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import table
 from tests.comparison import assert_rows
 from tests.llm.corpus import prose, with_extras
-from zonemeter.llm import templates
+from zonemeter.llm import templates, tree_matching
 from zonemeter.llm.dom import parse
 from zonemeter.llm.html_extraction import extract_main_text
 from zonemeter.llm.wrappers import Wrapper, tree_match
@@ -91,6 +91,48 @@ def test_tree_matching_keeps_the_order_of_siblings():
     assert [tree_match(wrapper.root, parse(html)[1]) for html in ("<h1></h1><p>", "<p></p><ul><li></ul><h1>")] == [9, 9]
 
 
+@pytest.mark.parametrize("layout", ["discussed", "named"])
+@pytest.mark.parametrize("place", [0, 6, 12])
+def test_the_template_after_a_long_article_is_recognised(layout, place):
+    draw = random.Random(9)
+    pages = [page(draw, layout) for _ in range(12)]
+    blocks = [(tag, prose(draw, 12)) for tag in ["h2", "p", "blockquote"] * 50]
+    body, comments = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks), "<div><b>a</b><p>Well said</div>" * 2
+    html = LAYOUTS[layout].format(menu="", advert="", headline="Long", body=body, comments=comments, notice=NOTICE)
+    pages.insert(place, (html, "\n".join(["Long", *(text for _, text in blocks)])))
+    assert extract(*(html for html, _ in pages)) == [text for _, text in pages]
+
+
+@pytest.mark.parametrize("held_cells", [1, 1 << 22])
+def test_long_lists_of_siblings_get_their_best_matching(monkeypatch, held_cells):
+    monkeypatch.setattr(tree_matching, "_HELD_CELLS", held_cells)
+    draw, matcher = random.Random(10), tree_matching.Matcher()
+
+    def trees(count, depth):
+        roots = [(draw.choice(["div", "p"]), draw.choice(["", "a", "a b", "c"])) for _ in range(count)]
+        return tuple(matcher.outline(*root, trees(draw.randint(0, depth), depth - 1)) for root in roots)
+
+    def weight(our, their):
+        if our.tag != their.tag or (our.name != their.name and set(our.name.split()).isdisjoint(their.name.split())):
+            return 0
+        return (3 if our.name == their.name else 1) + best_total(our.children, their.children)
+
+    def best_total(ours, theirs):
+        best = [0] * (len(theirs) + 1)
+        for our in ours:
+            above = best.copy()
+            for place, their in enumerate(theirs):
+                best[place + 1] = max(above[place + 1], best[place], above[place] + weight(our, their))
+        return best[-1]
+
+    head = trees(5, 2)
+    ours, theirs = head + trees(130, 2), head + trees(70, 2)
+    pairs = sorted(matcher.partners(ours, theirs).items())
+    assert [our for _, our in pairs] == sorted({our for _, our in pairs})
+    found = sum(weight(ours[our], theirs[their]) for their, our in pairs)
+    assert found == matcher.total(ours, theirs) == best_total(ours, theirs)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS))))
 def test_no_soup_of_tags_causes_an_error(pages):

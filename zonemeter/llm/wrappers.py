@@ -13,6 +13,7 @@ from operator import attrgetter
 from typing import NamedTuple
 
 from zonemeter.llm.dom import HEADINGS, LINKS, Node
+from zonemeter.llm.tree_matching import Matcher, Outline
 
 # Elements that are part of a flow of prose, as opposed to those that contain one.
 _FLOW = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split())
@@ -24,9 +25,6 @@ SLOT_SHARE, CONSTANT_SHARE = 0.25, 0.8
 # A text is usual in a slot if it stands there on so many pages, and on this share of those that have the slot.
 LEAST_PAGES, USUAL_SHARE = 4, 0.9
 
-# Longer lists of siblings are matched in stretches of this length, which keeps the work linear.
-_STRETCH = 48
-
 
 @dataclass(eq=False)
 class Slot:
@@ -98,26 +96,12 @@ def _runs(node: Node) -> list[list[Node]]:
     return [list(run) for _, run in groupby(node.children, attrgetter("shape"))]
 
 
-def _matching(slots: list[Slot], nodes: list[Node]) -> tuple[int, dict[int, Slot]]:
-    """The weight of the best order-preserving matching of two lists of subtrees, and the partner of each node."""
-    total, partners = 0, {}
-    for start in range(0, min(len(slots), len(nodes)), _STRETCH):
-        ours, theirs = slots[start : start + _STRETCH], nodes[start : start + _STRETCH]
-        best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-        for i, slot in enumerate(ours, 1):
-            for j, node in enumerate(theirs, 1):
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + tree_match(slot, node))
-        i, j = len(ours), len(theirs)
-        total += best[i][j]
-        while best[i][j]:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                partners[start + j] = ours[i]
-    return total, partners
+def _outlines(matcher: Matcher, trees: list[Slot] | list[Node]) -> tuple[Outline, ...]:
+    outlines = []
+    for tree in trees:
+        children = tree.children if isinstance(tree, Slot) else [run[0] for run in _runs(tree)]
+        outlines.append(matcher.outline(tree.tag, tree.name, _outlines(matcher, children)))
+    return tuple(outlines)
 
 
 def tree_match(slot: Slot, node: Node) -> int:
@@ -125,16 +109,17 @@ def tree_match(slot: Slot, node: Node) -> int:
 
     Roots match if they have the same tag, unless their names have nothing in common.
     """
-    if slot.tag != node.tag or (slot.name != node.name and set(slot.name.split()).isdisjoint(node.name.split())):
-        return 0
-    return (3 if slot.name == node.name else 1) + _matching(slot.children, [run[0] for run in _runs(node)])[0]
+    matcher = Matcher()
+    return matcher.total(_outlines(matcher, [slot]), _outlines(matcher, [node]))
 
 
 def _child_slots(slot: Slot, nodes: list[Node]) -> list[Slot]:
     """The slots of a node's children. New ones are put in after the last that matched."""
     shapes = tuple(node.shape for node in nodes)
     if shapes not in slot.alignments:
-        _, partners = _matching(slot.children, nodes)
+        matcher = Matcher()
+        matched = matcher.partners(_outlines(matcher, slot.children), _outlines(matcher, nodes))
+        partners = {place: slot.children[partner] for place, partner in matched.items()}
         added: dict[Slot | None, list[Slot]] = {}
         previous = None
         for place, node in enumerate(nodes):
