@@ -243,6 +243,18 @@ def test_an_exported_table_is_one_file_with_its_present_content(spark, run, fold
     assert (header, sorted(rows)) == ("id", ["0", "1", "2"])
 
 
+def test_a_large_table_is_exported_as_parts_and_replaces_nothing(spark, run, folder, tmp_path):
+    folder.publish("wide", spark.range(700, numPartitions=3).selectExpr("id", "repeat(' a,\"', 25000) AS text"))
+    run("export-table", folder=folder.path, table="wide", file=tmp_path / "wide")
+    with pytest.raises(FileExistsError):
+        run("export-table", folder=folder.path, table="wide", file=tmp_path / "wide")
+    parts = list((tmp_path / "wide").glob("part-*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 1
+    assert sorted(int(row["id"]) for row in rows) == list(range(700))
+    assert {row["text"] for row in rows} == {' a,"' * 25000}
+
+
 def test_a_table_of_requests_is_answered_from_the_zone_store(spark, run, delivery, folder, tmp_path):
     asked = [request(1, 0, "q1", "Z4"), request(2, 0, "q5", "Z3", bins=2)]
     table(spark, "zone_requests", asked).write.parquet(str(tmp_path / "requests"))

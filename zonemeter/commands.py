@@ -187,14 +187,18 @@ def report(spark: SparkSession, logs: str, output: str | None = None) -> DataFra
     return reporting.experiment_report(LogFolder(spark, logs), TableFolder(spark, output or logs))
 
 
-def export_table(spark: SparkSession, folder: str, table: str, file: str) -> None:
-    """Write the present content of a table, such as the summary, as one CSV file."""
-    exporting.export_csv(TableFolder(spark, folder).read(table), file)
+def export_table(
+    spark: SparkSession, folder: str, table: str, file: str, one_file_bytes: int = exporting.ONE_FILE_BYTES
+) -> None:
+    """Write the present content of a table as one CSV file, or as a new folder of CSV parts if it is large."""
+    exporting.export_csv(TableFolder(spark, folder).read(table), file, one_file_bytes)
 
 
-def export_log(spark: SparkSession, logs: str, file: str, name: str = LIVE_LOG) -> None:
-    """Write the present content of a log, by default the live one, as one CSV file."""
-    exporting.export_log(LogFolder(spark, logs), name, file)
+def export_log(
+    spark: SparkSession, logs: str, file: str, name: str = LIVE_LOG, one_file_bytes: int = exporting.ONE_FILE_BYTES
+) -> None:
+    """Write a log, by default the live one, as one CSV file, or as a new folder of CSV parts if it is large."""
+    exporting.export_log(LogFolder(spark, logs), name, file, one_file_bytes)
 
 
 def latency_report(

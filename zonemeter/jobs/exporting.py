@@ -1,20 +1,36 @@
-"""Handing a table or a log to tools that expect one CSV file at a path of their choice."""
+"""Handing a table or a log to tools that expect CSV at a path of their choice."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from zonemeter.plans.joins import row_bytes
 from zonemeter.sources import files
 from zonemeter.sources.log_folder import LINE_COLUMNS, LOG_HEADER, LogFolder
-from zonemeter.sources.table_folder import TableFolder
+from zonemeter.sources.table_folder import FORMAT_OPTIONS, TableFolder
 
+# One file is written by one stream, which more machines do not speed up.
+ONE_FILE_BYTES = 64 << 20
 
-def export_csv(rows: DataFrame, file: str) -> None:
-    """Make a table of plain values the content of one file. Spark writes the parts, which are then joined as bytes."""
-    parts = TableFolder.scratch(rows.sparkSession, "export")
+
+def export_csv(rows: DataFrame, path: str, one_file_bytes: int = ONE_FILE_BYTES) -> None:
+    """Write a table of plain values to a path, as one file if it measures no more than ``one_file_bytes``.
+
+    The executors write a larger one straight into a new folder at that path, as parts that each have the header.
+    Nothing is deleted to make room for that folder, so it is an error if the path exists.
+    """
+    spark = rows.sparkSession
+    if (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) > one_file_bytes:
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists; name a new path for the folder of parts, or raise one_file_bytes")
+        rows.write.save(path, "csv", **FORMAT_OPTIONS["csv"])
+        return
+    parts = TableFolder.scratch(spark, "export")
     with parts.commit() as commit:
         commit.replace("parts", rows, "csv")
-    files.join_csv(rows.sparkSession, files.matching(rows.sparkSession, parts.path, "parts/*/part-*"), file)
+    files.join_csv(spark, files.matching(spark, parts.path, "parts/*/part-*"), path)
 
 
-def export_log(logs: LogFolder, file_name: str, file: str) -> None:
+def export_log(logs: LogFolder, file_name: str, path: str, one_file_bytes: int = ONE_FILE_BYTES) -> None:
     """Export the present content of a log, in the order of its timestamps."""
-    export_csv(logs.lines(file_name).select(*LINE_COLUMNS).orderBy(LINE_COLUMNS[0]).toDF(*LOG_HEADER), file)
+    lines = logs.lines(file_name).select(*LINE_COLUMNS).orderBy(LINE_COLUMNS[0]).toDF(*LOG_HEADER)
+    export_csv(lines, path, one_file_bytes)

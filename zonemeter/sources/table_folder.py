@@ -33,7 +33,7 @@ REMOVED = "_removed"
 COMPACT_AFTER = 32
 
 # Standard CSV quoting, with padding and line breaks inside values left as they are.
-_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
@@ -150,7 +150,7 @@ class TableFolder:
                 layout["format"],
                 f"{layout['schema']}, {extra_columns} version string",
                 basePath=like.path.rpartition("/")[0],
-                **_OPTIONS[layout["format"]],
+                **FORMAT_OPTIONS[layout["format"]],
             )
 
     def read(self, table: str) -> DataFrame:
@@ -223,7 +223,7 @@ class Commit:
         """Write a version that ``read`` knows nothing of, for callers that keep track of their versions."""
         self.tables.setdefault(table, [])
         path = self._version(table, self.version_name(kind)).path
-        rows.write.save(path, file_format, partitionBy=list(partition_by), **_OPTIONS[file_format])
+        rows.write.save(path, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format])
         schema = rows.drop(REMOVED).schema.toNullable()
         layout = {"format": file_format, "schema": schema.toDDL(), "columns": schema.names, "keys": list(keys)}
         files.create(self.folder.spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
