@@ -10,6 +10,7 @@ from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, words
 from zonemeter.llm.label_model import fit_label_model
+from zonemeter.llm.lexicons import mine_terms
 from zonemeter.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from zonemeter.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 
@@ -63,6 +64,17 @@ def test_held_out_documents_are_told_apart_in_an_unknown_language(spark):
     assert_rows(drop_toxic(docs, model), clean)
 
 
+def test_the_words_of_a_much_copied_text_do_not_crowd_out_rarer_terms(spark):
+    copied = " ".join(f"{number}rare" for number in range(200))
+    rows = [(f"{copied} w{number}", True) for number in range(20)]
+    rows += [(f"{slur} w{number}", True) for number in range(8) for slur in ("grobnak", f"zürp{number}")]
+    rows += [(f"w{number} w{number + 1}", False) for number in range(300)]
+    examples = table(spark, "text string, toxic boolean", rows)
+    assert mine_terms(examples, most_terms=2) == {"grobnak": (8 / 9, 0), "zürp*": (8 / 9, 0)}
+    with pytest.raises(ValueError, match="2 terms mark toxic texts"):
+        mine_terms(examples, most_terms=1)
+
+
 def test_the_standard_voters_are_enough_without_any_label(spark):
     docs = documents(spark, list(corpus(400, ["Idiots", "moron", "stupid", "damn", "shut up"])))
     model = train_toxicity_model(docs, table(spark, LABELS, []))

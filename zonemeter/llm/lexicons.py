@@ -10,12 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.llm.arrays import distinct_pairs
-from zonemeter.llm.tasks import share
 from zonemeter.llm.words import NOT_ALPHANUMERIC, Words, chunk_slices, split_words
+from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lineage import materialize
 
 STEM_LENGTHS = (7, 6, 5, 4, 3)
@@ -29,6 +29,8 @@ _MOST_USES = 3
 # The credit that a term needs, and needs again for each use in a clean document.
 _LEAST_CREDIT = 0.3
 
+_BROADCAST_BYTES = 16 << 20
+
 
 class Reliability(NamedTuple):
     """The share of a term's uses that are toxic, and its uses for each word of clean text."""
@@ -93,40 +95,42 @@ def _surprise(toxic_share: float) -> Column:
     return toxic + clean
 
 
-def _credits(toxic_examples: DataFrame, terms: Sequence[str]) -> dict[int, float]:
-    """Each toxic document divides one unit among its suspect words, and a term gets what its words get."""
-    lexicon = share(toxic_examples.sparkSession, Lexicon(terms))
+def _fitting_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``term`` that fits each distinct ``word`` of each ``doc``."""
+    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
+        words = plain_words(chunk["text"])
+        docs, codes = distinct_pairs(words.owners, words.codes)
+        uses = {"doc": chunk["doc"].take(docs), "word": words.hashes().view(np.int64)[codes]}
+        for form in _forms(words):
+            yield pa.record_batch(uses | {"term": form.take(codes)}).drop_null()
 
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][rows] for batch in batches for rows in chunk_slices(batch["text"])):
-            words = plain_words(texts)
-            docs, codes = distinct_pairs(words.owners, words.codes)
-            fitting = lexicon().fitting(words)[:, codes]
-            suspects = np.bincount(docs[(fitting >= 0).any(axis=0)])
-            forms, places = np.nonzero(fitting >= 0)
-            yield pa.record_batch({"term": fitting[forms, places], "credit": 1 / suspects[docs[places]]})
 
-    shares = toxic_examples.select("text").mapInArrow(divide, "term int, credit double")
-    return dict(shares.groupBy("term").agg(F.round(F.sum("credit"), 6)).collect())
+def _credits(toxic_examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each toxic document divides one unit among its suspect words, and a term gets what its words get."""
+    texts = toxic_examples.select(F.xxhash64("text").alias("doc"), "text")
+    uses = texts.mapInArrow(_fitting_terms, "doc long, word long, term string")
+    suspect = lookup(uses, broadcast_if_small(candidates.select("term"), _BROADCAST_BYTES), ["term"], "left_semi")
+    docs = suspect.groupBy("doc").agg(F.collect_list("term").alias("terms"), F.collect_set("word").alias("words"))
+    shares = docs.select("terms", (1 / F.size("words")).alias("share")).withColumn("term", F.explode("terms"))
+    return shares.groupBy("term").agg(F.round(F.sum("share"), 6).alias("credit"))
 
 
-def _without_idle_stems(candidates: Sequence[Row]) -> list[Row]:
+def _without_idle_stems(suspects: DataFrame) -> DataFrame:
     """Leave out each stem that adds no more toxic than clean uses to one of the longer terms under it."""
-    by_term, idle = {row.term: row for row in candidates}, set()
-    for row in candidates:
-        stems = (f"{row.term[:length]}*" for length in STEM_LENGTHS if length < len(row.term.rstrip("*")))
-        for stem in filter(None, map(by_term.get, stems)):
-            if stem.toxic - row.toxic <= stem.clean - row.clean:
-                idle.add(stem.term)
-    return [row for row in candidates if row.term not in idle]
+    term, lead = F.col("term"), F.col("toxic") - F.col("clean")
+    letters = F.length(term) - term.endswith("*").cast("int")
+    stems = [F.when(letters > length, F.concat(term.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS]
+    longer = suspects.select(F.explode(F.array(*stems)).alias("term"), lead.alias("lead")).dropna()
+    best = longer.groupBy("term").agg(F.max("lead").alias("best"))
+    return suspects.join(best, "term", "left").where(F.col("best").isNull() | (lead > F.col("best"))).drop("best")
 
 
 def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, Reliability]:
     """The terms that mark toxic ``examples`` (``text``, ``toxic``), and how far each can be relied on.
 
-    Candidates are the ``most_terms`` terms that are most surely, and beyond chance, mostly in toxic documents.
-    The rare words of a much-copied toxic text pass that test too, but they come in dozens and so earn little
-    credit. Without examples of both kinds there are no terms.
+    Candidates are all terms that are, beyond chance, mostly in toxic documents. The rare words of a much-copied
+    toxic text pass that test too, but they come in dozens and so earn little credit. It is an error if more than
+    ``most_terms`` terms earn enough. Without examples of both kinds there are no terms.
     """
     words_if_clean = F.when(~F.col("toxic"), F.regexp_count("text", F.lit(" ")) + 1)
     toxic_share, clean_words = examples.agg(F.avg(F.col("toxic").cast("int")), F.sum(words_if_clean)).first()
@@ -137,10 +141,12 @@ def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, Reliability]:
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     tested = materialize(totals.where(F.col("witnesses") > 1).withColumn("surprise", _surprise(toxic_share)))
     is_suspect = (F.col("toxic") > F.col("clean")) & (F.col("surprise") > math.log1p(tested.count()))
-    candidates = _without_idle_stems(tested.where(is_suspect).orderBy(F.desc("surprise"), "term").take(most_terms))
-    credits = _credits(examples.where("toxic"), [row.term for row in candidates])
+    candidates = materialize(_without_idle_stems(tested.where(is_suspect)))
+    credited = candidates.join(_credits(examples.where("toxic"), candidates), "term")
+    earned = materialize(credited.where(F.col("credit") >= _LEAST_CREDIT * (F.col("clean") + 1)))
+    if (count := earned.count()) > most_terms:
+        raise ValueError(f"{count} terms mark toxic texts, but a task may hold only {most_terms}; raise most_terms")
     return {
         row.term: Reliability(row.toxic / (row.toxic + row.clean + 1), row.clean / clean_words)
-        for number, row in enumerate(candidates)
-        if credits[number] >= _LEAST_CREDIT * (row.clean + 1)
+        for row in sorted(earned.collect(), key=lambda row: (-row.surprise, row.term))
     }
