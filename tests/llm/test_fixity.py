@@ -45,6 +45,32 @@ def test_a_file_that_is_not_an_archive_is_one_record(is_gzipped):
     assert (found["length"], found["record_id"]) == (13, None)
 
 
+@pytest.mark.parametrize("is_gzipped", [False, True])
+def test_a_header_of_any_length_is_read_whole(is_gzipped):
+    path = random.Random(0).randbytes(45_000).hex()
+    urls = [f"http://a.test/{path[:size]}" for size in (*range(4000, 4100), len(path))]
+    records = [f"WARC/1.1\r\nWARC-Target-URI: {url}\r\nWARC-Record-ID: <1>\r\n\r\nb\r\n\r\n".encode() for url in urls]
+    source = pa.BufferReader(b"".join(map(gzip.compress, records) if is_gzipped else records))
+    found = scan_records(source, 0, source.size(), is_gzipped)
+    assert [(each["record_id"], each["target_uri"]) for each in found] == [("<1>", url) for url in urls]
+
+
+@pytest.mark.parametrize("is_gzipped", [False, True])
+@pytest.mark.parametrize("size", [100, 6000])
+def test_a_field_that_is_cut_off_is_null(is_gzipped, size):
+    whole = b"WARC/1.1\r\nWARC-Record-ID: <1>\r\nWARC-Target-URI: http://a.test/" + b"a" * 9000 + b"\r\n\r\n"
+    stored = gzip.compress(whole, 0) if is_gzipped else whole
+    (found,) = scan_records(pa.BufferReader(stored[:size]), 0, size, is_gzipped)
+    assert (found["record_id"], found["target_uri"]) == ("<1>", None)
+
+
+def test_a_long_header_is_read_although_its_gzip_member_has_a_wrong_checksum():
+    url = "http://a.test/" + "a" * 9000
+    stored = gzip.compress(f"WARC/1.1\r\nWARC-Target-URI: {url}\r\n\r\nbody\r\n\r\n".encode())[:-8] + bytes(8)
+    (found,) = scan_records(pa.BufferReader(stored), 0, len(stored), True)
+    assert found["target_uri"] == url
+
+
 def test_every_kind_of_damage_is_located(spark, tmp_path):
     records = [record(number) for number in range(100, 140)]
     size, whole = len(records[0]), b"".join(records)

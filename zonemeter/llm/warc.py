@@ -9,7 +9,8 @@ counts as several records, alike in every copy.
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
@@ -28,8 +29,11 @@ _FIELDS = {
     for name, header in (("record_id", b"WARC-Record-ID"), ("target_uri", b"WARC-Target-URI"))
 }
 
-# A file is read in windows that overlap enough to see what precedes a record's start, and its header.
-_WINDOW, _BEHIND, _HEADER = 4 << 20, 4, 4096
+# A file is read in windows that overlap enough to see what precedes a record's start, and to recognise it.
+_WINDOW, _BEHIND, _HEAD = 4 << 20, 4, 4096
+
+# A longer header is read in pieces that overlap by more than the name of a field.
+_OVERLAP = 32
 _RECORDS_PER_BATCH = 4096
 
 RECORD = pa.schema(
@@ -47,40 +51,78 @@ RECORD = pa.schema(
 
 def _head(stored: bytes, is_gzipped: bool) -> bytes:
     try:
-        return zlib.decompressobj(wbits=31).decompress(stored, _HEADER) if is_gzipped else stored
+        return zlib.decompressobj(wbits=31).decompress(stored, _HEAD) if is_gzipped else stored
     except zlib.error:
         return _head(stored[: len(stored) // 2], is_gzipped)
 
 
-def _record_at(offset: int, head: bytes) -> dict:
-    header = head.partition(b"\r\n\r\n")[0]
-    found = {name: pattern.search(header) for name, pattern in _FIELDS.items()}
-    return {"offset": offset} | {name: match and match[1].decode(errors="replace") for name, match in found.items()}
+def _inflated(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of one gzip member, as far as it is sound."""
+    inflater = zlib.decompressobj(wbits=31)
+    for piece in pieces:
+        before = inflater.copy()
+        try:
+            yield inflater.decompress(piece)
+        except zlib.error:
+            with suppress(zlib.error):
+                yield from (before.decompress(bytes([byte])) for byte in piece)
+            return
+        if inflater.eof:
+            return
+
+
+def _fields(pieces: Iterable[bytes]) -> dict:
+    """Read a header up to its blank line, holding only the fields that are wanted. One that is cut off is null."""
+    fields, held, in_value = dict.fromkeys(_FIELDS), [], False
+    for piece in pieces:
+        held.append(piece)
+        if in_value and b"\r" not in piece and b"\n" not in piece:
+            continue
+        header, blank_line, _ = b"".join(held).partition(b"\r\n\r\n")
+        held, in_value = [header[-_OVERLAP:]], False
+        for name, pattern in _FIELDS.items():
+            if fields[name] is None and (match := pattern.search(header)):
+                if blank_line or match.end() < len(header):
+                    fields[name] = match[1].decode(errors="replace")
+                else:
+                    held, in_value = [match[0]], True
+        if blank_line:
+            break
+    return fields
+
+
+def _record(source: pa.NativeFile, offset: int, head: bytes, end: int, is_gzipped: bool) -> dict:
+    """The place and the fields of a record. The file is read again only if the header goes on after its ``head``."""
+    pieces = [head]
+    if b"\r\n\r\n" not in head:
+        stored = (source.read_at(min(_HEAD, end - place), place) for place in range(offset, end, _HEAD))
+        pieces = _inflated(stored) if is_gzipped else stored
+    return {"offset": offset, **_fields(pieces), "length": end - offset}
 
 
 def scan_records(source: pa.NativeFile, start: int, end: int, is_gzipped: bool) -> Iterator[dict]:
     """The records that begin in a range of bytes, each read to its end. Offset 0 always begins one."""
-    record, digest, size = None, hashlib.sha256(), source.size()
+    begun, digest, size = None, hashlib.sha256(), source.size()
     for window_start in range(start, size, _WINDOW):
         base = max(0, window_start - _BEHIND)
-        data = source.read_at(min(_BEHIND + _WINDOW + _HEADER, size - base), base)
+        data = source.read_at(min(_BEHIND + _WINDOW + _HEAD, size - base), base)
         position, stop = window_start - base, min(window_start + _WINDOW, size) - base
         starts = [match.start() for match in (_GZIP_START if is_gzipped else _PLAIN_START).finditer(data, position)]
         for found in sorted({0, *starts}) if window_start == 0 else starts:
-            head = _head(data[found : found + _HEADER], is_gzipped)
+            head = _head(data[found : found + _HEAD], is_gzipped)
             if found >= stop or not (head.startswith(b"WARC/") or base + found == 0):
                 continue
-            if record:
+            if begun:
                 digest.update(data[position:found])
-                yield record | {"length": base + found - record["offset"], "digest": digest.digest()}
+                yield _record(source, *begun, base + found, is_gzipped) | {"digest": digest.digest()}
             if base + found >= end:
                 return
-            record, digest, position = _record_at(base + found, head), hashlib.sha256(), found
-        if not record and base + stop >= end:
+            begun, digest, position = (base + found, head), hashlib.sha256(), found
+        if not begun and base + stop >= end:
             return
         digest.update(data[position:stop])
-    if record:
-        yield record | {"length": size - record["offset"], "digest": digest.digest()}
+    if begun:
+        yield _record(source, *begun, size, is_gzipped) | {"digest": digest.digest()}
 
 
 def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
