@@ -18,7 +18,10 @@ def read(data_dir, table):
     return pd.read_parquet(f"{data_dir}/{table}.parquet")
 
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.benchmark_overlap])
+@pytest.mark.parametrize(
+    "query",
+    [queries.url_verdicts, queries.benchmark_overlap, queries.source_divergence, queries.exact_duplicate_groups],
+)
 def test_query_equals_its_sql(spark, small_data_dir, query):
     connection = duckdb.connect()
     for table in COLUMNS:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from zonemeter.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, chunk_slices, split_words
+from zonemeter.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, WordMemo, any_of, chunk_slices, split_words, stretches
 
 TEXTS = st.lists(st.none() | st.text("aZ9É_.\x00\x0b\x1c\xa0 \n😀", max_size=12), min_size=1, max_size=6)
 
@@ -25,3 +25,17 @@ def test_chunks_hold_every_text_once_and_whole():
     chunks = [texts[chunk] for chunk in chunk_slices(texts, 1000)]
     assert pa.concat_arrays(chunks) == texts
     assert max(map(len, chunks)) <= 8
+    assert len(chunks[0]) == len(chunks[-1]) == 1
+
+
+def test_stretches_end_only_at_separators():
+    assert list(stretches(b"ab cdefgh i j k", any_of(WHITE_SPACE), 3)) == [b"ab cdefgh", b" i j", b" k"]
+    assert list(stretches(b"", any_of(WHITE_SPACE), 3)) == [b""]
+
+
+def test_the_memo_keeps_its_first_words_within_its_bytes():
+    memo = WordMemo(bytes.upper, 10_000)
+    words = [b"w%d" % number * (number % 50 + 1) for number in range(2000)]
+    assert [memo[word] for word in words] == [word.upper() for word in words]
+    assert words[0] in memo
+    assert sum(map(len, [*memo, *memo.values()])) < memo.held_bytes < 11_000

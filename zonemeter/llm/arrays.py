@@ -62,3 +62,10 @@ def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray,
 def as_lists(owners: np.ndarray, values: pa.Array | np.ndarray, count: int) -> pa.ListArray:
     """``count`` lists from values that are sorted by the list they belong to."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
+
+
+def joined(parts: pa.LargeBinaryArray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The byte strings of each list as one, without copying them."""
+    _, offsets, data = parts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(parts) + 1, parts.offset * 8)[bounds]
+    return pa.Array.from_buffers(parts.type, len(edges) - 1, [None, pa.py_buffer(edges), data])

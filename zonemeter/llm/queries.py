@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter.llm.decontamination import find_contamination
+from zonemeter.llm.divergence import audit_sources
+from zonemeter.llm.exact_duplicates import collapse_white_space, group_exact_duplicates
 from zonemeter.llm.html_extraction import extract_main_text
 from zonemeter.llm.language_model import train_language_model
 from zonemeter.llm.near_duplicates import Likeness, group_near_duplicates
@@ -15,14 +17,17 @@ from zonemeter.llm.nearest_neighbours import build_index, search_index
 from zonemeter.llm.packing import pack_documents
 from zonemeter.llm.sharding import shuffle_into_shards
 from zonemeter.llm.tables import read_corpus_table
+from zonemeter.llm.token_alignment import align_tokens, score_links
 from zonemeter.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from zonemeter.llm.url_filters import ALLOW, BLOCK, judge_urls
+from zonemeter.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from zonemeter.sources.tables import literal_table
 
 URL_RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
 SHARDS = 8
 NEIGHBOURS, QUERY_EVERY = 20, 20
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 2
+BYTE_LEVEL_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # The fold that each model does not learn from, and the number of folds.
 LANGUAGE_HOLDOUT, TOXICITY_HOLDOUT = (2, 7), (0, 5)
@@ -39,6 +44,10 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     rules = literal_table(spark, URL_RULES, "rule string, verdict string")
@@ -101,8 +110,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of documents in standard sequences. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    return pack_documents(docs, _tokenizer_file(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +139,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the fifty terms that it overuses most."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, with a digest of their groups."""
+    aligned = align_tokens(
+        read_corpus_table(spark, data_dir, "documents"),
+        ByteLevelVocabulary(_tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir)),
+        PieceVocabulary(_tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those that differ in white space at most, with a digest of their common text."""
+    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", collapse_white_space("text").alias("text"))
+    return group_exact_duplicates(texts.withColumn("text_sha256", F.sha2("text", 256)), carry=["text_sha256"])

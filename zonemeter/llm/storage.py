@@ -36,9 +36,13 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def for_joins(frame: DataFrame) -> DataFrame:
+    """A table measured, and marked for a broadcast if it is small and for a shuffle join if not."""
+    return broadcast_if_small(frame, _BROADCAST_BYTES)
+
+
 def stored_for_joins(frame: DataFrame) -> DataFrame:
-    """``stored``, measured, and marked for a broadcast if it is small and for a shuffle join if not."""
-    return broadcast_if_small(stored(frame), _BROADCAST_BYTES)
+    return for_joins(stored(frame))
 
 
 @contextmanager

@@ -1,9 +1,11 @@
 """Splitting a batch of texts into words without making a Python object for each occurrence."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_letters
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,15 @@ from zonemeter.llm.arrays import bounds_of, opens_run, owners_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 # Texts are worked on in chunks of about this size. A row counts for some bytes even if it is empty.
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 128
 
+# What an entry of a dictionary takes besides the content of its key and value.
+_ENTRY_BYTES = 144
+
 _LOWER_CASE = bytes(range(256)).lower()
 
 
@@ -49,13 +55,45 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.spellings()), np.uint64, len(self.distinct))
 
 
+class WordMemo(dict):
+    """The bytes that ``compute`` gives for each word, remembered in about ``most_bytes`` of memory.
+
+    When that is full, the later half is forgotten, as frequent words turn up early.
+    """
+
+    def __init__(self, compute: Callable[[AnyStr], bytes], most_bytes: int):
+        self._compute, self._most_bytes, self.held_bytes = compute, most_bytes, 0
+
+    def __missing__(self, word: AnyStr) -> bytes:
+        if self.held_bytes > self._most_bytes:
+            while 2 * self.held_bytes > self._most_bytes:
+                self.held_bytes -= _ENTRY_BYTES + sum(map(len, self.popitem()))
+        self[word] = value = self._compute(word)
+        self.held_bytes += _ENTRY_BYTES + len(word) + len(value)
+        return value
+
+
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of whole texts, each no larger than ``chunk_bytes`` plus its last text."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
-    cuts = np.flatnonzero(opens_run(starts // chunk_bytes)).tolist()
+    """Consecutive slices of whole texts, of less than twice ``chunk_bytes``. A text longer than that is alone."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = bounds_of(lengths + _ROW_BYTES)[:-1]
+    cuts = np.flatnonzero(opens_run(starts // chunk_bytes) | (lengths > chunk_bytes)).tolist()
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
+def any_of(separators: bytes) -> re.Pattern[bytes]:
+    return re.compile(b"[" + re.escape(separators) + b"]")
+
+
+def stretches(text: AnyStr, seam: re.Pattern[AnyStr], length: int = CHUNK_BYTES) -> Iterator[AnyStr]:
+    """A whole text in one or more parts, each ending before the first ``seam`` that follows its first ``length``."""
+    start = 0
+    while found := seam.search(text, start + length):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 def _joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
