@@ -79,6 +79,9 @@ class Span:
     def common(self, other: "Span") -> "Span":
         return Span(F.greatest(self.low, other.low), F.least(self.high, other.high))
 
+    def holds(self, other: "Span") -> Column:
+        return (self.low <= other.low) & (other.high <= self.high)
+
     def widened(self, margin: Column | float) -> "Span":
         return Span(self.low - margin, self.high + margin)
 
@@ -127,7 +130,10 @@ class Box:
         """The part that two proper boxes share; it is inverted if they do not meet."""
         return Box(self.lat.common(other.lat), self.lon.common(other.lon))
 
-    def with_reach(self, degrees: float) -> "Box":
+    def holds(self, other: "Box") -> Column:
+        return self.lat.holds(other.lat) & self.lon.holds(other.lon)
+
+    def with_reach(self, degrees: Column | float) -> "Box":
         """A box that holds everything within a flat distance of this one, with slack for rounding."""
         margin = degrees * (1 + 1e-6)
         lat = self.lat.widened(margin)

@@ -1,4 +1,4 @@
-"""Lenient reading and exact writing of numbers in text."""
+"""Lenient reading and exact writing of numbers in text, and CSV records."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ WHITE_SPACE = (
 
 HALF_TOLERANCE = 1e-9
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL_NUMBER = rf"\A{DECIMAL}\z"
 
 
 def strip(text: Column) -> Column:
@@ -53,3 +54,13 @@ def fixed_point(value: Column, places: int, unit: str = "") -> Column:
     snapped = F.when(F.abs(scaled - nearest_half) <= HALF_TOLERANCE * scale, nearest_half).otherwise(scaled)
     without_negative_zero = F.rint(snapped) / scale + 0.0
     return F.concat(F.format_string(f"%.{places}f", without_negative_zero), F.lit(unit))
+
+
+def csv_record(*values: Column) -> Column:
+    """One line of standard CSV with its line feed. Null is an empty field, and padding is kept."""
+    texts = [F.coalesce(value.cast("string"), F.lit("")) for value in values]
+    # A lone empty field is quoted too, as readers skip blank lines.
+    special = r'[",\r\n]' if len(texts) > 1 else r'[",\r\n]|\A\s*\z'
+    quoted = (F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')) for text in texts)
+    fields = (F.when(text.rlike(special), safe).otherwise(text) for text, safe in zip(texts, quoted, strict=True))
+    return F.concat(F.concat_ws(",", *fields), F.lit("\n"))

@@ -67,6 +67,15 @@ def _measure_grids(boxes: DataFrame) -> list[Row]:
     )
 
 
+def _grids_by_strategy(boxes: DataFrame, broadcast_bytes: int) -> dict[str, list[Row]]:
+    by_strategy: dict[str, list[Row]] = {}
+    total_bytes = 0
+    for grid in sorted(_measure_grids(boxes), key=lambda grid: grid.index_bytes):
+        total_bytes += grid.index_bytes
+        by_strategy.setdefault("broadcast" if total_bytes <= broadcast_bytes else "merge", []).append(grid)
+    return by_strategy
+
+
 def _probe(points: DataFrame, boxes: DataFrame, grids: Sequence[Row], strategy: str) -> DataFrame:
     souths, norths, wests, easts = zip(*(grid.envelope for grid in grids), strict=True)
     levels = ", ".join(sorted(str(grid["_level"]) for grid in grids))
@@ -90,18 +99,52 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, broadcast_bytes: int =
     adaptive execution splits crowded cells.
     """
     levelled = _with_level(boxes)
-    by_strategy: dict[str, list[Row]] = {}
-    total_bytes = 0
-    for grid in sorted(_measure_grids(levelled), key=lambda grid: grid.index_bytes):
-        total_bytes += grid.index_bytes
-        by_strategy.setdefault("broadcast" if total_bytes <= broadcast_bytes else "merge", []).append(grid)
-    if not by_strategy:
+    if not (by_strategy := _grids_by_strategy(levelled, broadcast_bytes)):
         no_box = {field.name: F.lit(None).cast(field.dataType) for field in boxes.schema}
         return points.where(F.lit(False)).withColumns(no_box)
     matches = [_probe(points, levelled, grids, strategy) for strategy, grids in by_strategy.items()]
     return reduce(DataFrame.unionByName, matches)
 
 
+def _levels_in_use(levelled: DataFrame) -> list[int]:
+    return sorted(level for (level,) in levelled.select("_level").distinct().collect())
+
+
+def _raised(levelled: DataFrame, levels: Column, own_level: str) -> DataFrame:
+    """Each box once for each of some levels that is not finer than its own, which is kept as ``own_level``."""
+    on_each = levelled.withColumn(own_level, F.col("_level")).withColumn("_level", F.explode(levels.cast("array<int>")))
+    return on_each.where(F.col("_level") >= F.col(own_level))
+
+
+def _meet_in_this_cell() -> Column:
+    """Whether two boxes share a point, and ``_cell`` holds the south-west corner of their common part."""
+    corner_cell = _cell(_strip("greatest(lat_min, other_lat_min)"), _strip("greatest(lon_min, other_lon_min)"))
+    return Box.of().common(Box.of("other_")).is_proper & (F.col("_cell") == corner_cell)
+
+
+def shapes_on_boxes(shapes: DataFrame, boxes: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """One row for each shape and each box that its ``BOUNDS`` meet. The box's bounds get the prefix ``other_``.
+
+    A pair meets on the coarser of its two grids, so either may be of any size. The grids of the boxes are broadcast
+    or shuffled as in ``points_in_boxes``. The shapes are read once more, to learn their sizes.
+    """
+    shapes = _with_level(shapes)
+    own_and_shapes = F.array_union(F.array("_level"), F.lit(_levels_in_use(shapes)).cast("array<int>"))
+    boxes = _raised(_with_level(boxes), own_and_shapes, "_box_level")
+    matches = []
+    for strategy, grids in (_grids_by_strategy(boxes, broadcast_bytes) or {"broadcast": []}).items():
+        levels = [grid["_level"] for grid in grids]
+        filed = _filed_by_cell(boxes.where(F.col("_level").isin(levels))).drop("_level")
+        filed = filed.withColumnsRenamed({name: f"other_{name}" for name in BOUNDS})
+        seekers = _filed_by_cell(_raised(shapes, F.lit(levels), "_shape_level"))
+        matches.append(seekers.join(filed.hint(strategy), "_cell"))
+    return (
+        reduce(DataFrame.unionByName, matches)
+        .where((F.col("_level") == F.greatest("_shape_level", "_box_level")) & _meet_in_this_cell())
+        .drop("_cell", "_level", "_shape_level", "_box_level")
+    )
+
+
 def meeting_boxes(boxes: DataFrame, box_id: str) -> DataFrame:
     """Each pair of boxes that share a point, once: ``first < second`` and the bounds of the common part.
 
@@ -109,19 +152,13 @@ def meeting_boxes(boxes: DataFrame, box_id: str) -> DataFrame:
     it is reported only in the cell that holds the south-west corner of the common part.
     """
     levelled = _with_level(boxes.select(F.col(box_id).alias("id"), *BOUNDS))
-    levels = sorted(level for (level,) in levelled.select("_level").distinct().collect())
     filed = _filed_by_cell(levelled).selectExpr("_cell", *(f"{name} AS other_{name}" for name in ("id", *BOUNDS)))
-    seekers = _filed_by_cell(
-        levelled.withColumnRenamed("_level", "_own_level")
-        .withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
-        .where("_level >= _own_level")
-    )
+    seekers = _filed_by_cell(_raised(levelled, F.lit(_levels_in_use(levelled)), "_own_level"))
     common = Box.of().common(Box.of("other_"))
-    corner_cell = _cell(_strip("greatest(lat_min, other_lat_min)"), _strip("greatest(lon_min, other_lon_min)"))
     return (
         seekers.join(filed.hint("merge"), "_cell")
         .where("id < other_id OR (id > other_id AND _level > _own_level)")
-        .where(common.is_proper & (F.col("_cell") == corner_cell))
+        .where(_meet_in_this_cell())
         .select(F.least("id", "other_id"), F.greatest("id", "other_id"), *common.columns())
         .toDF("first", "second", *BOUNDS)
     )

@@ -7,6 +7,7 @@ becomes null; ranges are not checked. Files whose header lacks one of the measur
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemeter.functions.outlines import Ring, ring_coordinates
 from zonemeter.functions.text import finite_number
 from zonemeter.plans.lineage import computed_once
 from zonemeter.sources import files
@@ -14,6 +15,8 @@ from zonemeter.sources.delimited import BoundFiles, Header, bind_files, bind_lin
 
 MEASURES = ("latitude", "longitude", "area_in_meters", "confidence")
 
+_OUTLINE_HEADER = Header(("geometry", "confidence"))
+
 
 def _typed(bound: BoundFiles) -> BoundFiles:
     buildings = computed_once(bound.rows, **{name: finite_number(F.col(name)) for name in MEASURES})
@@ -25,8 +28,31 @@ def parse_delivery(lines: DataFrame) -> BoundFiles:
     return _typed(bind_lines(lines, Header(MEASURES)))
 
 
-def read_delivery(spark: SparkSession, path: str) -> BoundFiles:
-    """The buildings in a folder or a single file. Fails if there is nothing to read."""
+def _bound_delivery(spark: SparkSession, path: str, header: Header) -> BoundFiles:
     if not (files.is_file(spark, path) or files.matching(spark, path, files.VISIBLE)):
         raise FileNotFoundError(f"no building files at {path}")
-    return _typed(bind_files(spark, path, Header(MEASURES)))
+    return bind_files(spark, path, header)
+
+
+def read_delivery(spark: SparkSession, path: str) -> BoundFiles:
+    """The buildings in a folder or a single file. Fails if there is nothing to read."""
+    return _typed(_bound_delivery(spark, path, Header(MEASURES)))
+
+
+def _outlined(bound: BoundFiles) -> BoundFiles:
+    confidence, ring = finite_number(F.col("confidence")), Ring.of()
+    parsed = bound.rows.withColumns({"confidence": confidence, **ring_coordinates(F.col("geometry"))}).drop("geometry")
+    return BoundFiles(parsed.select("*", *ring.box.columns(), ring.is_readable.alias("is_readable")), bound.set_aside)
+
+
+def parse_outlines(lines: DataFrame) -> BoundFiles:
+    """Each record of unpacked files as ``file_name``, ``confidence``, a ``Ring``, its bounds and ``is_readable``.
+
+    For this a file needs only the columns ``geometry`` and ``confidence``.
+    """
+    return _outlined(bind_lines(lines, _OUTLINE_HEADER))
+
+
+def read_outlines(spark: SparkSession, path: str) -> BoundFiles:
+    """``parse_outlines`` for a folder or a single file. Fails if there is nothing to read."""
+    return _outlined(_bound_delivery(spark, path, _OUTLINE_HEADER))
