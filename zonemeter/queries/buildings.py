@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemeter import defaults
-from zonemeter.jobs import training, zone_statistics
-from zonemeter.operators import coverage, grids, neighbourhoods, zonal, zones
-from zonemeter.sources.deliveries import parse_delivery
+from zonemeter.jobs import land_cover, training, zone_statistics
+from zonemeter.operators import coverage, grids, neighbourhoods, spacing, zonal, zones
+from zonemeter.sources.deliveries import parse_delivery, parse_outlines
 from zonemeter.sources.table_folder import TableFolder
 from zonemeter.sources.tables import read_table, read_tables
 
@@ -124,6 +124,11 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhoods.building_clusters(read_table(spark, data_dir, "buildings"))
 
 
+def zone_building_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each zone's buildings stand from their nearest neighbours."""
+    return spacing.zone_spacings(*_land(spark, data_dir))
+
+
 def merge_building_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored zone statistics after a new delivery has been added to them."""
     buildings, boxes = _land(spark, data_dir)
@@ -133,6 +138,12 @@ def merge_building_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_statistics.current(output)
 
 
+def zone_built_cover(spark: SparkSession, data_dir: str, confidence_min: float = defaults.CONFIDENCE_MIN) -> DataFrame:
+    """How much of each zone the delivered outlines cover, when buildings are cut at its edges."""
+    lines, boxes = read_tables(spark, data_dir, "building_lines", "zones")
+    return land_cover.measure(parse_outlines(lines), boxes, TableFolder.scratch(spark, "built-cover"), confidence_min)
+
+
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of zone, told apart by density, footprint size and detection score."""
     return training.train_zone_types(*_land(spark, data_dir), TableFolder.scratch(spark, "zone-types"))

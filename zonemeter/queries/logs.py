@@ -4,9 +4,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonemeter.jobs import reporting, training
+from zonemeter.jobs import reconciling, reporting, training
 from zonemeter.models import latency_regimes, traffic_skew
-from zonemeter.operators import cache_behaviour, events, experiments, latency, metrics, reports, sketches
+from zonemeter.operators import (
+    cache_behaviour,
+    capacity,
+    drift,
+    events,
+    experiments,
+    latency,
+    metrics,
+    reports,
+    sketches,
+)
 from zonemeter.sources.table_folder import TableFolder
 from zonemeter.sources.tables import read_table, read_tables
 
@@ -124,6 +134,22 @@ def cache_memory_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache_behaviour.memory_need(*read_tables(spark, data_dir, "event_log", "stored_results"))
 
 
+def cache_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each experiment's key reuse fits in a cache of 1, 2, 4 or more entries."""
+    return capacity.capacity_curve(_lines(spark, data_dir))
+
+
+def rerun_latency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower or faster each run was than the other runs of its case."""
+    return drift.latency_drift(_lines(spark, data_dir))
+
+
+def reconcile_log_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each downloaded copy continues or rewrites the version of its log that it replaces."""
+    lines, downloads = read_tables(spark, data_dir, "event_log", "log_downloads")
+    return reconciling.reconcile(lines, downloads, TableFolder.scratch(spark, "reconciliation"))
+
+
 def early_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each experiment's misses happened, and whether its hits respect the lifetime."""
     return cache_behaviour.miss_audit(_lines(spark, data_dir))
