@@ -210,7 +210,7 @@ def test_rotation_resets_a_plain_live_log_and_can_be_repeated(run, logs, monkeyp
     live, archive = Path(logs.path, LIVE_LOG), Path(logs.path, f"{RUN}.csv")
     options = {"logs": logs.path, "distribution": "zipf", "policy": "allkeys-lru", "memory": "10mb", **options}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "cut_to_header", stop)
+        patch.setattr(log_upkeep, "cut_to_header", stop)
         run("rotate", **options)
     run("rotate", **options)
     assert live.read_text() == LOG_HEADER
@@ -243,14 +243,11 @@ def test_an_exported_table_is_one_file_with_its_present_content(spark, run, fold
     assert (header, sorted(rows)) == ("id", ["0", "1", "2"])
 
 
-def test_a_large_table_is_exported_as_parts_and_replaces_nothing(spark, run, folder, tmp_path):
+def test_a_table_that_has_grown_large_is_still_exported_as_one_file(spark, run, folder, tmp_path):
+    (tmp_path / "wide.csv").write_text("id,text\n")
     folder.publish("wide", spark.range(700, numPartitions=3).selectExpr("id", "repeat(' a,\"', 25000) AS text"))
-    run("export-table", folder=folder.path, table="wide", file=tmp_path / "wide")
-    with pytest.raises(FileExistsError):
-        run("export-table", folder=folder.path, table="wide", file=tmp_path / "wide")
-    parts = list((tmp_path / "wide").glob("part-*.csv"))
-    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert len(parts) > 1
+    run("export-table", folder=folder.path, table="wide", file=tmp_path / "wide.csv")
+    rows = list(csv.DictReader((tmp_path / "wide.csv").read_text().splitlines()))
     assert sorted(int(row["id"]) for row in rows) == list(range(700))
     assert {row["text"] for row in rows} == {' a,"' * 25000}
 

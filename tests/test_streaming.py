@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import RUN, arrow_table, at, request, zone_table
 from tests.comparison import assert_matches_sql, assert_rows
 from zonemeter.functions.text import finite_number
+from zonemeter.jobs.answering import ANSWERS
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.queries import plain_sql
 from zonemeter.sources.tables import read_table, stream_parquet
@@ -79,7 +80,7 @@ def message(seconds, evento="hit"):
 
 def test_answers(feed_in_thirds, assert_ends_like, folder, scores):
     feed_in_thirds(requests.answer, scores, zone_requests=[])
-    assert_ends_like(folder.read(requests.ANSWERS).drop("status"), "stream_answer_requests")
+    assert_ends_like(folder.read(ANSWERS).drop("status"), "stream_answer_requests")
 
 
 def test_serving(feed_in_thirds, assert_ends_like, folder, scores):

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonemeter import defaults
 from zonemeter.functions.experiments import LIVE_LOG
-from zonemeter.jobs import exporting, importing, log_upkeep, reporting, result_store, training, zone_statistics
+from zonemeter.jobs import (
+    answering,
+    exporting,
+    importing,
+    land_cover,
+    log_upkeep,
+    reconciling,
+    reporting,
+    result_store,
+    training,
+    zone_statistics,
+)
 from zonemeter.jobs import zone_store as zone_stores
-from zonemeter.operators.answers import answer_requests
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.queries import all_queries
-from zonemeter.sources.deliveries import read_delivery
+from zonemeter.sources.deliveries import read_delivery, read_outlines
 from zonemeter.sources.log_folder import LogFolder
 from zonemeter.sources.table_folder import TableFolder
 from zonemeter.sources.tables import read_parquet, santiago_zones, stream_parquet
@@ -38,7 +48,7 @@ def _scores(
     if bool(buildings) == bool(zone_store):
         raise ValueError("name either the buildings or a zone store")
     if zone_store:
-        return zone_stores.scores(TableFolder(spark, zone_store))
+        return zone_stores.scores(TableFolder(spark, zone_store), repeated)
     prepare = ZoneScores.precomputed if repeated else ZoneScores.of_buildings
     return prepare(read_parquet(spark, buildings, "buildings"), _zones(spark, zones))
 
@@ -107,6 +117,18 @@ def merge_delivery(
     return zone_statistics.current(folder)
 
 
+def built_cover(
+    spark: SparkSession,
+    delivery: str,
+    output: str,
+    zones: str | None = None,
+    confidence_min: float = defaults.CONFIDENCE_MIN,
+) -> DataFrame:
+    """Measure each zone's built-over land from the outlines in a folder of CSV files."""
+    outlines = read_outlines(spark, delivery)
+    return land_cover.measure(outlines, _zones(spark, zones), TableFolder(spark, output), confidence_min)
+
+
 def answer(
     spark: SparkSession,
     requests: str,
@@ -117,7 +139,7 @@ def answer(
 ) -> DataFrame:
     """Validate and answer a table of requests."""
     asked, scores = read_parquet(spark, requests, "zone_requests"), _scores(spark, buildings, zones, zone_store)
-    return TableFolder(spark, output).publish("answers", answer_requests(asked, scores))
+    return answering.answer(asked, scores, TableFolder(spark, output))
 
 
 def serve(
@@ -165,6 +187,12 @@ def append_messages(spark: SparkSession, messages: str, logs: str) -> DataFrame:
     return log_upkeep.append_messages(read_parquet(spark, messages, "metric_messages"), LogFolder(spark, logs))
 
 
+def reconcile(spark: SparkSession, logs: str, downloads: str, output: str) -> DataFrame:
+    """Compare downloaded copies with the logs that they would replace, and save the lines that would be lost."""
+    copies = read_parquet(spark, downloads, "log_downloads")
+    return reconciling.reconcile(LogFolder(spark, logs).lines(), copies, TableFolder(spark, output))
+
+
 def apply_downloads(spark: SparkSession, downloads: str, logs: str) -> DataFrame:
     """Replace logs by their newest downloaded copies."""
     return log_upkeep.apply_downloads(read_parquet(spark, downloads, "log_downloads"), LogFolder(spark, logs))
@@ -187,18 +215,19 @@ def report(spark: SparkSession, logs: str, output: str | None = None) -> DataFra
     return reporting.experiment_report(LogFolder(spark, logs), TableFolder(spark, output or logs))
 
 
-def export_table(
-    spark: SparkSession, folder: str, table: str, file: str, one_file_bytes: int = exporting.ONE_FILE_BYTES
-) -> None:
-    """Write the present content of a table as one CSV file, or as a new folder of CSV parts if it is large."""
-    exporting.export_csv(TableFolder(spark, folder).read(table), file, one_file_bytes)
+def export_table(spark: SparkSession, folder: str, table: str, file: str) -> None:
+    """Write the present content of a table as one CSV file."""
+    exporting.export_csv(TableFolder(spark, folder).read(table), file)
 
 
-def export_log(
-    spark: SparkSession, logs: str, file: str, name: str = LIVE_LOG, one_file_bytes: int = exporting.ONE_FILE_BYTES
-) -> None:
-    """Write a log, by default the live one, as one CSV file, or as a new folder of CSV parts if it is large."""
-    exporting.export_log(LogFolder(spark, logs), name, file, one_file_bytes)
+def export_log(spark: SparkSession, logs: str, file: str, name: str = LIVE_LOG) -> None:
+    """Write a log, by default the live one, as one CSV file."""
+    exporting.export_log(LogFolder(spark, logs), name, file)
+
+
+def publish(spark: SparkSession, logs: str, folder: str) -> DataFrame:
+    """Publish every log and the experiment summary as plain CSV files, and show what they hold."""
+    return exporting.publish_experiments(LogFolder(spark, logs), folder)
 
 
 def latency_report(

@@ -10,6 +10,9 @@ LIVE_LOG_STEM = "registro_metricas"
 LOG_SUFFIX = ".csv"
 LIVE_LOG = LIVE_LOG_STEM + LOG_SUFFIX
 
+# The name under which the summary of all experiments is published beside their logs.
+SUMMARY_FILE = "resumen_experimentos.csv"
+
 # The part of an eviction policy's setting that experiment names leave out.
 POLICY_PREFIX = "allkeys-"
 

@@ -12,6 +12,7 @@ ERROR_MESSAGES = {
     "bad_query": "Consulta no válida",
     "missing_zone_b": "zona_b es requerida para q4",
     "bad_bins": "bins debe ser positivo",
+    "too_large": "La respuesta es demasiado grande",
 }
 
 # The response field that holds the number of buildings, by query type.
@@ -59,5 +60,5 @@ def response_payload() -> Column:
 
 
 def error_payload(status: Column) -> Column:
-    """The JSON body for a request that failed validation."""
+    """The JSON body for a request that cannot be answered."""
     return _json(error=F.coalesce(*(F.when(status == reason, text) for reason, text in ERROR_MESSAGES.items())))

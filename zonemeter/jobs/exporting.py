@@ -1,36 +1,98 @@
-"""Handing a table or a log to tools that expect CSV at a path of their choice."""
+"""Handing tables and logs to tools that expect one plain CSV file at a fixed path, whatever its size."""
 
-from pyspark.sql import DataFrame
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
-from zonemeter.plans.joins import row_bytes
+from zonemeter.functions.experiments import SUMMARY_FILE
+from zonemeter.functions.numeric import or_zero
+from zonemeter.functions.text import csv_record
+from zonemeter.functions.times import iso_text
+from zonemeter.jobs.notices import warn_about_set_aside
+from zonemeter.operators.experiments import experiment_summary
+from zonemeter.plans.lineage import materialize, materialize_observing
 from zonemeter.sources import files
+from zonemeter.sources.delimited import BoundFiles, unescaped
 from zonemeter.sources.log_folder import LINE_COLUMNS, LOG_HEADER, LogFolder
-from zonemeter.sources.table_folder import FORMAT_OPTIONS, TableFolder
+from zonemeter.sources.table_folder import FORMAT_OPTIONS
+from zonemeter.sources.tables import literal_table
+from zonemeter.sources.whole_files import write_files
 
-# One file is written by one stream, which more machines do not speed up.
-ONE_FILE_BYTES = 64 << 20
 
+def _with_header(names: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return names.select("file_name", csv_record(*map(F.lit, columns)).alias("header"))
 
-def export_csv(rows: DataFrame, path: str, one_file_bytes: int = ONE_FILE_BYTES) -> None:
-    """Write a table of plain values to a path, as one file if it measures no more than ``one_file_bytes``.
 
-    The executors write a larger one straight into a new folder at that path, as parts that each have the header.
-    Nothing is deleted to make room for that folder, so it is an error if the path exists.
-    """
-    spark = rows.sparkSession
-    if (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) > one_file_bytes:
-        if files.exists(spark, path):
-            raise FileExistsError(f"{path} exists; name a new path for the folder of parts, or raise one_file_bytes")
-        rows.write.save(path, "csv", **FORMAT_OPTIONS["csv"])
-        return
-    parts = TableFolder.scratch(spark, "export")
-    with parts.commit() as commit:
-        commit.replace("parts", rows, "csv")
-    files.join_csv(spark, files.matching(spark, parts.path, "parts/*/part-*"), path)
-
-
-def export_log(logs: LogFolder, file_name: str, path: str, one_file_bytes: int = ONE_FILE_BYTES) -> None:
+def _one_file(rows: DataFrame, file_name: str) -> tuple[DataFrame, DataFrame]:
+    """A table as the header and the lines of a file. Times are written in UTC."""
+    values = (iso_text(rows[n]) if each.dataType == TimestampType() else rows[n] for n, each in enumerate(rows.schema))
+    lines = rows.select(F.lit(file_name).alias("file_name"), csv_record(*values).alias("text"))
+    return _with_header(literal_table(rows.sparkSession, [(file_name,)], "file_name string"), rows.columns), lines
+
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Make a table of plain values the content of one file, in the order of its rows."""
+    folder, file_name = posixpath.split(path)
+    header, lines = _one_file(rows, file_name)
+    numbered = materialize(lines.withColumn("number", F.monotonically_increasing_id()))
+    write_files(header, numbered, folder, ["number"], escaped=False)
+
+
+def export_log(logs: LogFolder, file_name: str, path: str) -> None:
     """Export the present content of a log, in the order of its timestamps."""
-    lines = logs.lines(file_name).select(*LINE_COLUMNS).orderBy(LINE_COLUMNS[0]).toDF(*LOG_HEADER)
-    export_csv(lines, path, one_file_bytes)
+    folder, target = posixpath.split(path)
+    lines = logs.lines(file_name).select(*LINE_COLUMNS).toDF(*LOG_HEADER)
+    write_files(*_one_file(lines, target), folder, escaped=False)
+
+
+def _read_back(published: DataFrame, folder: str, summary_schema: StructType, has_line_breaks: bool) -> DataFrame:
+    """Unless a field holds a line break, a long file is read by many tasks."""
+    options = FORMAT_OPTIONS["csv"] | {"multiLine": has_line_breaks}
+
+    def records(path: str, schema: StructType | str) -> DataFrame:
+        scan = published.sparkSession.read.load(files.literal(path), "csv", schema, **options)
+        return scan.withColumn("entry", unescaped(F.col("_metadata.file_name")))
+
+    def figures(rows: DataFrame, **totals: Column) -> DataFrame:
+        return rows.groupBy("entry").agg(F.count("*").alias("n_rows"), *(sum_.alias(n) for n, sum_ in totals.items()))
+
+    evento, is_log = F.col("evento"), F.col("entry") != SUMMARY_FILE
+    of_logs = figures(
+        records(folder, ", ".join(f"{name} string" for name in LOG_HEADER)).where(is_log),
+        hits=F.count_if(evento == "hit"),
+        misses=F.count_if(evento == "miss"),
+        field_bytes=F.sum(sum(or_zero(F.octet_length(name)).cast("long") for name in LOG_HEADER)),
+    )
+    summary = records(f"{folder}/{SUMMARY_FILE}", summary_schema)
+    of_summary = figures(summary, hits=F.sum("hits"), misses=F.sum("misses"))
+    return published.join(of_logs.unionByName(of_summary, allowMissingColumns=True), "entry", "left").select(
+        "file_name",
+        F.when(is_log, "log").otherwise("summary").alias("kind"),
+        *(or_zero(name).alias(name) for name in ("n_rows", "hits", "misses")),
+        F.when(is_log, or_zero("field_bytes")).alias("field_bytes"),
+    )
+
+
+def publish_experiments(logs: LogFolder, folder: str) -> DataFrame:
+    """Publish every log, in the order of its timestamps, and the experiment summary as one CSV file each.
+
+    Each file replaces its earlier self at once, so a stopped run leaves it whole and no old copy remains. The summary
+    displaces a log of its name, and files that are not logs are reported and left out. The result is read from the
+    published files: their ``kind``, records, hits and misses, and for logs the bytes in all fields.
+    """
+    if files.absolute(logs.spark, folder) == files.absolute(logs.spark, logs.path):
+        raise ValueError("published files would be taken for new logs; name a folder other than that of the logs")
+    found, is_log = logs.scan_logs(), F.col("file_name") != SUMMARY_FILE
+    breaks_line = F.concat_ws("", "file_name", *LINE_COLUMNS).rlike(r"[\r\n]")
+    lines, seen = materialize_observing(found.rows.where(is_log), has_line_breaks=F.bool_or(breaks_line))
+    names = logs.log_names().where(is_log).join(found.set_aside, "file_name", "left_anti")
+    summary = materialize(experiment_summary(lines))
+    summary_header, summary_lines = _one_file(summary, SUMMARY_FILE)
+    log_lines = lines.select("file_name", csv_record(*map(F.col, LINE_COLUMNS)).alias("text"))
+    headers = _with_header(names, LOG_HEADER).union(summary_header)
+    published = write_files(headers, log_lines.union(summary_lines), folder)
+    warn_about_set_aside(BoundFiles(lines, found.set_aside.where(is_log)))
+    return _read_back(published, folder, summary.schema, bool(seen["has_line_breaks"]))

@@ -1,5 +1,6 @@
 """Jobs that change a log folder: appending messages, taking in downloads and closing an experiment."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from zonemeter.functions.experiments import LIVE_LOG, case_log_name
 from zonemeter.functions.numeric import or_zero
+from zonemeter.functions.text import finite_number
+from zonemeter.functions.times import MILLISECOND, epoch_micros, parse_time
 from zonemeter.jobs.notices import logger
 from zonemeter.operators import metrics
 from zonemeter.operators.events import log_counters, with_outcome_and_latency
@@ -16,6 +19,8 @@ from zonemeter.plans.lineage import materialize, side_by_side
 from zonemeter.sources import files
 from zonemeter.sources.log_folder import LogFolder, append_to_log, move_log, replace_logs
 from zonemeter.sources.table_folder import Commit
+from zonemeter.sources.tables import empty_table
+from zonemeter.sources.whole_files import cut_to_header
 
 REJECTED = "rejected_messages"
 
@@ -36,6 +41,28 @@ def record_messages(commit: Commit, flattened: DataFrame) -> None:
     side_by_side(flattened.sparkSession, writes)
 
 
+def collected_lines(logs: LogFolder, since: datetime, until: datetime) -> DataFrame:
+    """Every message that the collector took in, read back from the live log or from the rejected ones.
+
+    An ``accepted`` one is ``stamped`` if its logged time lies in the given span, and its ``t_res`` is either a
+    ``latency`` or a ``junk_latency``. A rejected one has just its ``raw_line``.
+    """
+    # The collector's clock counts whole milliseconds.
+    span = epoch_micros(since) // MILLISECOND * MILLISECOND, epoch_micros(until)
+    latency = finite_number(F.col("t_res"))
+    logged = logs.lines(LIVE_LOG).select(
+        F.lit(True).alias("accepted"),
+        F.coalesce(F.unix_micros(parse_time(F.col("ts_text"))).between(*span), F.lit(False)).alias("stamped"),
+        "evento",
+        "cache_key",
+        latency.alias("latency"),
+        F.when(latency.isNull(), F.col("t_res")).alias("junk_latency"),
+    )
+    rejected = logs.read_or(REJECTED, empty_table(logs.spark, "body string"))
+    rejected = rejected.selectExpr("false AS accepted", "false AS stamped", "body AS raw_line")
+    return logged.unionByName(rejected, allowMissingColumns=True)
+
+
 def _growth(before: DataFrame, after: DataFrame) -> DataFrame:
     evento = F.coalesce("evento", F.lit("")).alias("evento")
     held = with_outcome_and_latency(after).groupBy(evento)
@@ -58,12 +85,18 @@ def append_messages(messages: DataFrame, logs: LogFolder) -> DataFrame:
     return _growth(before, logs.lines(LIVE_LOG))
 
 
-def apply_downloads(downloads: DataFrame, logs: LogFolder) -> DataFrame:
-    """Make the newest copy of each downloaded log that log, and return the ``action`` and counts of all logs."""
-    existing = logs.log_names().withColumn("existed", F.lit(True))
+def replace_by_downloads(downloads: DataFrame, logs: LogFolder) -> DataFrame:
+    """Make the newest copy of each downloaded log that log, and return its ``file_name`` and ``downloaded_at``."""
     copies = materialize(latest_copies(downloads))
     with logs.commit() as commit:
         replace_logs(commit, lookup(downloads, copies, copies.columns, "left_semi"))
+    return copies
+
+
+def apply_downloads(downloads: DataFrame, logs: LogFolder) -> DataFrame:
+    """``replace_by_downloads``, returning the ``action`` and counts of all logs."""
+    existing = logs.log_names().withColumn("existed", F.lit(True))
+    copies = replace_by_downloads(downloads, logs)
     action = F.when(F.col("downloaded_at").isNull(), "untouched").when(F.col("existed"), "replaced").otherwise("added")
     return (
         folder_counters(logs)
@@ -85,7 +118,8 @@ def rotate_live_log(
     """Archive the live log under a finished experiment's name, empty it, and return the counts of all logs.
 
     Both happen in one commit, so a stop at any point loses no line. Only then is a plain live log cut back to its
-    header. A repeat just finishes that step; it is known by its ``run_id``, or by finding nothing new to archive.
+    header, by renaming a draft over it. A repeat just finishes that step; it is known by its ``run_id``, or by finding
+    nothing new to archive.
     """
     archive = case_log_name(distribution, eviction_policy, memory)
     if logs.has_run(run_id) if run_id else _was_just_archived(logs, archive):
@@ -97,7 +131,7 @@ def rotate_live_log(
         with logs.commit(run_id) as commit:
             move_log(commit, LIVE_LOG, archive)
     if archived and files.is_file(logs.spark, plain_file := f"{logs.path}/{LIVE_LOG}"):
-        files.cut_to_header(logs.spark, plain_file, archived.size)
+        cut_to_header(plain_file, archived.size)
     if logs.lines(archive).isEmpty():
         logger.warning("the archived log is empty: %s", archive)
     return folder_counters(logs).select("file_name", *_COUNTS)

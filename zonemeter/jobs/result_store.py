@@ -8,19 +8,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonemeter import defaults
 from zonemeter.functions.experiments import LIVE_LOG
+from zonemeter.jobs.notices import warn_about
 from zonemeter.operators import serving
+from zonemeter.operators.requests import TOO_LARGE
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.stored_results import affected_results, expiry_report, is_live
-from zonemeter.plans.lineage import materialize, side_by_side
+from zonemeter.plans.lineage import materialize, materialize_observing, side_by_side
 from zonemeter.sources.log_folder import append_to_log
 from zonemeter.sources.table_folder import Commit, TableFolder
 from zonemeter.sources.tables import SCHEMAS, empty_table
 
 RESULTS = "results"
 RESPONSES = "responses"
+OVERSIZED = "oversized_keys"
 
 
 def stored_or(store: TableFolder, stored: DataFrame | None = None) -> DataFrame:
@@ -65,11 +69,19 @@ def refresh(
     ttl_seconds: float = defaults.TTL_SECONDS,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute the requested keys that are missing or stale, and return the new store with each ``action``."""
-    refreshed = materialize(serving.refresh_results(stored_or(store, stored), requests, scores, as_of, ttl_seconds))
+    """Compute the requested keys that are missing or stale, and return the new store with each ``action``.
+
+    Keys whose response no row can hold are not stored, but listed in ``oversized_keys``.
+    """
+    is_oversized = F.col("action") == TOO_LARGE
+    refreshed = serving.refresh_results(stored_or(store, stored), requests, scores, as_of, ttl_seconds)
+    refreshed, seen = materialize_observing(refreshed, oversized=F.count_if(is_oversized))
+    oversized = refreshed.where(is_oversized & F.lit(bool(seen["oversized"]))).select("cache_key")
     with store.commit() as commit:
-        commit.replace(RESULTS, refreshed.drop("action"))
-    return refreshed
+        commit.replace(RESULTS, refreshed.where(~is_oversized).drop("action"))
+        commit.replace(OVERSIZED, oversized)
+    warn_about(oversized, "a response is too large to be stored")
+    return refreshed.where(~is_oversized)
 
 
 def invalidate(

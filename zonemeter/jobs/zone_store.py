@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from zonemeter import defaults
 from zonemeter.functions.responses import error_payload
 from zonemeter.jobs.notices import SET_ASIDE, warn_about_set_aside
-from zonemeter.operators.answers import encode_responses
-from zonemeter.operators.requests import OK, with_status
+from zonemeter.operators.answers import respond_to_questions
+from zonemeter.operators.requests import OK, distinct_questions, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.zones import census_of_members, zone_members
+from zonemeter.plans.shards import default_shards, laid_out, rows_of_keys, shard_of
 from zonemeter.sources.deliveries import read_delivery
 from zonemeter.sources.table_folder import TableFolder
 from zonemeter.sources.tables import SCHEMAS, literal_table
@@ -26,14 +27,11 @@ def load(delivery_folder: str, zones: DataFrame, store: TableFolder, shards: int
     There are as many shards as shuffle partitions unless ``shards`` says otherwise.
     """
     delivery = read_delivery(store.spark, delivery_folder)
-    shards = shards or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64("zone_id"), F.lit(shards))
-    members = zone_members(delivery.rows, zones).withColumn("shard", shard)
+    shards = shards or default_shards(zones)
+    members = laid_out(zone_members(delivery.rows, zones), "zone_id", shards)
     with store.commit() as commit:
-        # Rebalancing spreads the shard of a very large zone over several tasks.
-        laid_out = members.hint("rebalance", "shard").sortWithinPartitions("shard", "zone_id")
-        commit.replace("buildings", laid_out, partition_by=["shard"])
-        commit.replace("zones", zones.withColumn("shard", shard))
+        commit.replace("buildings", members, partition_by=["shard"])
+        commit.replace("zones", zones.withColumn("shard", shard_of("zone_id", shards)))
         commit.replace(SET_ASIDE, delivery.set_aside)
     warn_about_set_aside(delivery)
     return census(store)
@@ -46,14 +44,12 @@ def census(store: TableFolder) -> DataFrame:
 
 def read_zones(store: TableFolder, *zone_ids: str) -> DataFrame:
     """The stored buildings of a few zones, read from their shards alone."""
-    is_named = F.col("zone_id").isin(*zone_ids)
-    shards = [zone.shard for zone in store.read("zones").where(is_named).collect()]
-    return store.read("buildings").where(is_named & F.col("shard").isin(shards)).drop("shard")
+    return rows_of_keys(store.read("buildings"), store.read("zones").where(F.col("zone_id").isin(*zone_ids)), "zone_id")
 
 
-def scores(store: TableFolder) -> ZoneScores:
-    """The store as a source of answers, which spares them the matching of buildings with zones."""
-    return ZoneScores.of_members(store.read("buildings"), store.read("zones"))
+def scores(store: TableFolder, repeated: bool = False) -> ZoneScores:
+    """The store as a source of answers, which read only the shards of their zones and match no building again."""
+    return ZoneScores.of_members(store.read("buildings"), store.read("zones"), repeated)
 
 
 def ask(
@@ -71,5 +67,4 @@ def ask(
     status, error = with_status(request, zones).select("status", error_payload(F.col("status"))).first()
     if status != OK:
         return error
-    members = read_zones(store, zone_a, zone_b or zone_a)
-    return encode_responses(request, ZoneScores.of_members(members, zones)).first().payload
+    return respond_to_questions(distinct_questions(request), scores(store)).select("payload").first().payload

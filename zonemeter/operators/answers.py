@@ -1,4 +1,9 @@
-"""Answers to whole tables of requests. Each distinct question is computed once, in one pass for all types."""
+"""Answers to whole tables of requests. Each distinct question is computed once, in one pass for all types.
+
+The size of a histogram is known before it is built. One that no row can hold is never shortened: its question alone
+gets the status ``too_large``. A row holds 2 GiB, unless the setting ``MAX_ANSWER_BYTES`` allows less, as it should
+where executors have too little memory for such a row.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,15 +12,21 @@ from zonemeter.functions.footprints import TOTALS, mean_area
 from zonemeter.functions.histogram import filled_buckets
 from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES, PARAMETERS
 from zonemeter.functions.numeric import or_zero, ratio, rounded
-from zonemeter.functions.responses import nested_fields, response_payload
+from zonemeter.functions.responses import error_payload, nested_fields, response_payload
 from zonemeter.functions.reuse import built_once
-from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
+from zonemeter.operators.requests import OK, TOO_LARGE, distinct_questions, valid_requests, with_cache_key, with_status
 from zonemeter.operators.scores import AskedZones, ZoneScores
 from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
 from zonemeter.plans.lineage import materialize, materialize_observing
 
 ANSWER_COLUMNS = ("n", "total_area", "avg_area", "density_a", "density_b", "winner", "bucket_counts")
 
+MAX_ANSWER_BYTES = "spark.zonemeter.maxAnswerBytes"
+
+# The most that a bucket takes as a bare count, as JSON, and as a struct with its edges.
+COUNT_BYTES, JSON_BYTES, STRUCT_BYTES = 8, 64, 48
+_ROW_BYTES, _OTHER_COLUMNS_BYTES = 2 << 30, 1024
+
 
 def _probes(questions: DataFrame) -> DataFrame:
     """One row for each zone that a question is about, in its ``place``."""
@@ -37,6 +48,7 @@ def _threshold_figures() -> dict[str, Column]:
         "density_b": F.when(is_pair, rounded(density_b)),
         "winner": F.when(is_pair, F.when(density_a > density_b, F.col("zone_a")).otherwise(F.col("zone_b"))),
         "bucket_counts": F.lit(None).cast("array<long>"),
+        "status": F.lit(OK),
     }
 
 
@@ -58,64 +70,85 @@ def _threshold_answers(questions: DataFrame, zones: AskedZones) -> DataFrame:
     )
 
 
-def _histogram_answers(questions: DataFrame, zones: AskedZones, are_few: bool) -> DataFrame:
-    in_bucket = F.col("bucket").isNotNull()
-    counts = F.when(F.col("has_buildings"), filled_buckets(F.col("occupied"), F.col("bins"))).otherwise(F.array())
+def _most_bins(questions: DataFrame, bucket_bytes: int) -> int:
+    """An array also takes a bit for each entry, to mark nulls."""
+    allowed = min(int(questions.sparkSession.conf.get(MAX_ANSWER_BYTES, None) or _ROW_BYTES), _ROW_BYTES)
+    return (allowed - _OTHER_COLUMNS_BYTES) * 8 // (bucket_bytes * 8 + 1)
+
+
+def _histogram_answers(questions: DataFrame, zones: AskedZones, are_few: bool, most_bins: int) -> DataFrame:
+    in_bucket, is_empty, fits = F.col("bucket").isNotNull(), ~F.col("has_buildings"), F.col("bins") <= most_bins
+    counts = F.when(is_empty, F.array()).when(fits, filled_buckets(F.col("occupied"), F.col("bins")))
+    status = F.when(is_empty | fits, OK).otherwise(TOO_LARGE)
     return (
         zones.with_buckets(questions.withColumn("zone_id", F.col("zone_a")), are_few)
         .groupBy(*questions.columns)
         .agg(
             or_zero(F.sum(F.when(in_bucket, F.col("n")))).alias("n"),
             (F.count("n") > 0).alias("has_buildings"),
-            F.sort_array(F.collect_list(F.when(in_bucket, F.struct("bucket", "n")))).alias("occupied"),
+            F.sort_array(F.collect_list(F.when(in_bucket & fits, F.struct("bucket", "n")))).alias("occupied"),
         )
-        .select(*questions.columns, "n", counts.alias("bucket_counts"))
+        .select(*questions.columns, "n", counts.alias("bucket_counts"), status.alias("status"))
     )
 
 
-def answer_questions(questions: DataFrame, scores: ZoneScores) -> DataFrame:
-    """Add ``ANSWER_COLUMNS`` and ``area_km2`` to ``distinct_questions``; null where a type has no such figure.
+def answer_questions(questions: DataFrame, scores: ZoneScores, bucket_bytes: int = COUNT_BYTES) -> DataFrame:
+    """Add ``status``, ``ANSWER_COLUMNS`` and ``area_km2`` to ``distinct_questions``; null where a type has no figure.
 
     ``n`` is filled for every type: the first zone's buildings that reach the threshold or fall in a bucket.
     A comparison is decided on unrounded densities, and a tie goes to the second zone. A histogram costs as much
-    as it has occupied buckets, and the empty ones are filled in last.
+    as it has occupied buckets, and the empty ones are filled in last. If it is too large at the ``bucket_bytes`` that
+    the caller will need, its counts are null.
     """
     is_histogram = F.col("query_type") == "q5"
     size = F.sum(row_bytes(questions))
     questions, seen = materialize_observing(questions, any_histogram=F.bool_or(is_histogram), size=size)
     are_few = (seen["size"] or 0) <= BROADCAST_BYTES
-    zones = scores.about(_probes(questions), are_few, questions)
+    zones = scores.about(_probes(questions), are_few, are_questions=True)
     answers = _threshold_answers(questions.where(~is_histogram), zones)
     if not seen["any_histogram"]:
         return answers
-    histograms = _histogram_answers(questions.where(is_histogram), zones, are_few)
+    histograms = _histogram_answers(questions.where(is_histogram), zones, are_few, _most_bins(questions, bucket_bytes))
     return answers.unionByName(histograms, allowMissingColumns=True)
 
 
-def _answers_by_key(requests: DataFrame, scores: ZoneScores) -> DataFrame:
-    return answer_questions(distinct_questions(valid_requests(requests, scores.zones)), scores)
+def respond_to_questions(questions: DataFrame, scores: ZoneScores, bucket_bytes: int = JSON_BYTES) -> DataFrame:
+    """``answer_questions`` with the JSON ``payload`` of each, which is an error body if the answer is too large."""
+    payload = F.when(F.col("status") == OK, response_payload()).otherwise(error_payload(F.col("status")))
+    return answer_questions(questions, scores, bucket_bytes).withColumn("payload", payload)
+
+
+def _valid_questions(requests: DataFrame, scores: ZoneScores) -> DataFrame:
+    return distinct_questions(valid_requests(requests, scores.zones))
 
 
 def answer_requests(requests: DataFrame, scores: ZoneScores) -> DataFrame:
-    """One row per request with its ``status`` and, if it is valid, the figures of its query type."""
+    """One row per request with its ``status`` and, if it is valid, the figures of its query type.
+
+    A request that is ``too_large`` is valid, but has no figures.
+    """
     reports_count = F.col("query_type").isin(*ONE_ZONE_THRESHOLD_TYPES)
     is_valid = F.col("status") == OK
     checked = materialize(with_status(requests.select("request_id", *PARAMETERS).distinct(), scores.zones))
     answers = answer_questions(distinct_questions(checked.where(is_valid)), scores)
-    answers = answers.withColumn("n", F.when(reports_count, F.col("n")))
+    answers = answers.withColumn("n", F.when(reports_count, F.col("n"))).withColumnRenamed("status", "answer_status")
     keyed = with_cache_key(checked).withColumn("cache_key", F.when(is_valid, F.col("cache_key")))
     return lookup(keyed.drop(*PARAMETERS), answers, ["cache_key"], "left").select(
-        "request_id", "status", is_valid.alias("is_valid"), *ANSWER_COLUMNS
+        "request_id", F.coalesce("answer_status", "status").alias("status"), is_valid.alias("is_valid"), *ANSWER_COLUMNS
     )
 
 
 def compare_densities(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     """Both densities and the winner for each distinct ordered pair and threshold among comparison requests."""
-    answers = _answers_by_key(requests.where(F.col("query_type") == "q4"), scores)
+    answers = answer_questions(_valid_questions(requests.where(F.col("query_type") == "q4"), scores), scores)
     return answers.select("zone_a", "zone_b", "confidence_min", "density_a", "density_b", "winner")
 
 
 def encode_responses(requests: DataFrame, scores: ZoneScores) -> DataFrame:
-    """The response to each distinct valid question: its nested parts as typed values, and all of it as JSON."""
+    """The response to each distinct valid question: its nested parts as typed values, and all of it as JSON.
+
+    One that is too large to be held in both forms has no typed values, and an error body.
+    """
     nested = [value.alias(name) for name, value in nested_fields().items()]
-    return _answers_by_key(requests, scores).select("cache_key", *nested, response_payload().alias("payload"))
+    responses = respond_to_questions(_valid_questions(requests, scores), scores, JSON_BYTES + STRUCT_BYTES)
+    return responses.select("cache_key", *nested, "payload")

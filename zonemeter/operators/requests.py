@@ -9,6 +9,8 @@ from zonemeter.functions.reuse import built_once
 from zonemeter.plans.joins import lookup
 
 OK = "ok"
+# The status of a valid request whose answer no row can hold.
+TOO_LARGE = "too_large"
 
 
 def with_cache_key(requests: DataFrame) -> DataFrame:

@@ -25,9 +25,12 @@ from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 from zonemeter.plans.running import running_sum, with_running
 from zonemeter.plans.search import with_edges_passed
+from zonemeter.plans.shards import default_shards, rows_of_keys, shard_of, stored_in_shards
 
 # With more thresholds and bucket limits than this, rounding to them would merge few scores, so all stay exact.
 MOST_LIMITS = 2048
+# A histogram with more bins than this keeps the scores of its own zone exact, and adds no limits for the others.
+_COARSE_BINS = 256
 
 ScoreSource = Callable[[DataFrame, DataFrame | None], DataFrame]
 
@@ -38,27 +41,40 @@ def _depth(score: Column) -> Column:
     return F.when(score.isNull(), math.inf).when(F.isnan(score), -math.inf).otherwise(finite + 0.0)
 
 
-def _rounded_down(buildings: DataFrame, questions: DataFrame) -> DataFrame:
+def _rounded_down(members: DataFrame, questions: DataFrame) -> DataFrame:
     """Lower each score to the highest threshold or bucket limit that it reaches, which changes no answer."""
     asked = questions.select("confidence_min", "bins").distinct().take(MOST_LIMITS + 1)
-    if sum(row.bins or 1 for row in asked) > MOST_LIMITS:
-        return buildings
-    thresholds = [row.confidence_min for row in asked if row.confidence_min is not None]
-    limits = [limit for row in asked if row.bins for limit in bucket_limits(row.bins)]
+    coarse = [row for row in asked if (row.bins or 1) <= _COARSE_BINS]
+    if len(asked) > MOST_LIMITS or sum(row.bins or 1 for row in coarse) > MOST_LIMITS:
+        return members
+    thresholds = [row.confidence_min for row in coarse if row.confidence_min is not None]
+    limits = [limit for row in coarse if row.bins for limit in bucket_limits(row.bins)]
     edges = sorted({-sys.float_info.max, sys.float_info.max, *filter(math.isfinite, thresholds), *limits})
-    placed = with_edges_passed(buildings, "_passed", F.col("confidence"), edges)
+    placed = with_edges_passed(members, "_passed", F.col("confidence"), edges)
     reached = F.get(constant(edges, "array<double>"), F.col("_passed") - 1)
-    return placed.withColumn("confidence", F.coalesce(reached, "confidence")).drop("_passed")
+    if len(coarse) < len(asked):
+        finely_asked = questions.where(F.col("bins") > _COARSE_BINS).groupBy("zone_id").agg(F.count("*").alias("_fine"))
+        placed, reached = lookup(placed, finely_asked, ["zone_id"], "left"), F.when(F.col("_fine").isNull(), reached)
+    return placed.withColumn("confidence", F.coalesce(reached, "confidence")).select(members.columns)
 
 
 def _totals_by_score(members: DataFrame) -> DataFrame:
     depth = _depth(nan_to_null(F.col("confidence"))).alias("depth")
-    return materialize(members.groupBy("zone_id", depth).agg(*footprint_totals()))
+    return members.groupBy("zone_id", depth).agg(*footprint_totals())
+
+
+def _scores_on_demand(members_of: Callable[[DataFrame], DataFrame]) -> ScoreSource:
+    def scores_in(asked: DataFrame, questions: DataFrame | None) -> DataFrame:
+        members = members_of(asked)
+        return materialize(_totals_by_score(members if questions is None else _rounded_down(members, questions)))
+
+    return scores_in
 
 
 def _stored_scores(members: DataFrame) -> ScoreSource:
-    scores = _totals_by_score(members)
-    return lambda asked, _: lookup(scores, asked, ["zone_id"], "left_semi")
+    shards = default_shards(members)
+    scores = stored_in_shards(_totals_by_score(members), "zone_id", shards)
+    return lambda asked, _: rows_of_keys(scores, asked.withColumn("shard", shard_of("zone_id", shards)), "zone_id")
 
 
 @dataclass(frozen=True)
@@ -72,33 +88,29 @@ class ZoneScores:
     @classmethod
     def of_buildings(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
         """For a single use: the buildings are matched only with the zones that are asked about."""
-
-        def scores_in(asked: DataFrame, questions: DataFrame | None) -> DataFrame:
-            scored = buildings if questions is None else _rounded_down(buildings, questions)
-            return _totals_by_score(zone_members(scored, asked))
-
-        return cls(zones, StandIns.choose(zones), scores_in)
+        return cls(zones, StandIns.choose(zones), _scores_on_demand(partial(zone_members, buildings)))
 
     @classmethod
     def precomputed(cls, buildings: DataFrame, zones: DataFrame) -> "ZoneScores":
-        """For repeated use, as in a stream: the buildings are reduced to each zone's scores once."""
+        """For repeated use, as in a stream: each zone's scores are stored once, and a use reads only its shards."""
         stand_ins = StandIns.choose(zones)
         return cls(zones, stand_ins, _stored_scores(zone_members(buildings, stand_ins.zones)))
 
     @classmethod
-    def of_members(cls, members: DataFrame, zones: DataFrame) -> "ZoneScores":
-        """Like ``precomputed``, from buildings that are already tagged with their zones."""
-        return cls(zones, StandIns(zones), _stored_scores(members))
+    def of_members(cls, members: DataFrame, zones: DataFrame, repeated: bool = False) -> "ZoneScores":
+        """From buildings that are stored by zone, for a single or a ``repeated`` use. Both tables have ``shard``."""
+        on_demand = _scores_on_demand(partial(rows_of_keys, members, key="zone_id"))
+        return cls(zones, StandIns(zones), _stored_scores(members) if repeated else on_demand)
 
-    def about(self, rows: DataFrame, are_few: bool = False, questions: DataFrame | None = None) -> "AskedZones":
+    def about(self, rows: DataFrame, are_few: bool = False, are_questions: bool = False) -> "AskedZones":
         """The scores of just the zones in a ``zone_id`` column. ``are_few`` says that the rows measured small.
 
-        Given all valid ``questions`` that will be asked, scores that none of them tells apart may be merged.
+        If they ``are_questions``, and all that will be asked, scores that none of them tells apart may be merged.
         """
-        named = self.stand_ins.redirect(rows.select("zone_id"))
-        named = F.broadcast(named) if are_few else named.distinct()
-        asked = materialize(self.zones.select("zone_id", *BOUNDS).join(named, "zone_id", "left_semi"))
-        return AskedZones(self.stand_ins, asked, self.scores_in(asked, questions))
+        redirected = self.stand_ins.redirect(rows)
+        named = F.broadcast(redirected.select("zone_id")) if are_few else redirected.select("zone_id").distinct()
+        asked = materialize(self.zones.drop("zone_name").join(named, "zone_id", "left_semi"))
+        return AskedZones(self.stand_ins, asked, self.scores_in(asked, redirected if are_questions else None))
 
     def with_totals(self, probes: DataFrame) -> DataFrame:
         return self.about(probes).with_totals(probes)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from zonemeter import defaults
 from zonemeter.functions.keys import PARAMETERS
-from zonemeter.functions.responses import error_payload, response_payload
+from zonemeter.functions.responses import error_payload
 from zonemeter.functions.times import epoch_micros, iso_text, micros, timestamp_at
-from zonemeter.operators.answers import answer_questions
+from zonemeter.operators.answers import respond_to_questions
 from zonemeter.operators.requests import OK, distinct_questions, valid_requests, with_cache_key, with_status
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.stored_results import is_live
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lifetimes import with_covering_write
-from zonemeter.plans.lineage import materialize, side_by_side
+from zonemeter.plans.lineage import materialize, materialize_observing, side_by_side
 
 STORE_COLUMNS = ("cache_key", "payload", "computed_at", "n")
 
@@ -75,6 +75,18 @@ def _cold_outcomes(requests: DataFrame, lifetime: int) -> DataFrame:
     )
 
 
+def _failing(outcomes: DataFrame, failed: DataFrame) -> DataFrame:
+    """A key that cannot be computed leaves nothing to reuse, so each of its requests is an error."""
+    has_failed = F.col("failure").isNotNull()
+    marked = lookup(outcomes, failed.select("cache_key", F.col("status").alias("failure")), ["cache_key"], "left")
+    changed = {
+        "outcome": F.when(has_failed, "error").otherwise(F.col("outcome")),
+        "status": F.coalesce("failure", "status"),
+        **{name: F.when(~has_failed, F.col(name)) for name in ("computed_at", "was_stored")},
+    }
+    return marked.withColumns(changed).select(outcomes.columns)
+
+
 def serve_requests(
     requests: DataFrame,
     stored: DataFrame,
@@ -86,7 +98,8 @@ def serve_requests(
 
     A request is a ``hit`` if it comes less than ``ttl_seconds`` after its key was last computed, and
     otherwise a ``miss`` that computes it; hits do not extend the lifetime. An invalid request is an
-    ``error`` with an error body, and neither reads nor writes the store.
+    ``error`` with an error body, and neither reads nor writes the store. So is a request that would
+    have to compute a response too large for a row.
     """
     lifetime = micros(ttl_seconds)
     arrivals = requests.select("request_id", F.col(clock).alias("served_at"), *PARAMETERS).distinct()
@@ -104,14 +117,17 @@ def serve_requests(
     )
     cold, settled = checked.where(F.col("outcome").isNull()), checked.where(F.col("outcome").isNotNull())
 
-    def compute() -> DataFrame:
-        answers = answer_questions(distinct_questions(cold), scores)
-        return materialize(answers.select("cache_key", response_payload().alias("payload"), "n"))
+    def compute() -> tuple[DataFrame, dict]:
+        answers = respond_to_questions(distinct_questions(cold), scores).select("cache_key", "payload", "n", "status")
+        return materialize_observing(answers, failures=F.count_if(~is_valid))
 
     def decide() -> DataFrame:
         return materialize(_cold_outcomes(cold, lifetime))
 
-    outcomes, computed = side_by_side(requests.sparkSession, (decide, compute))
+    outcomes, (answers, seen) = side_by_side(requests.sparkSession, (decide, compute))
+    if seen["failures"]:
+        outcomes = _failing(outcomes, answers.where(~is_valid))
+    computed = answers.where(is_valid).drop("status")
     return Served(outcomes.union(settled.select(outcomes.columns)), _store_rows(stored), computed)
 
 
@@ -126,6 +142,7 @@ def refresh_results(
 
     Live results are ``kept`` as they are, wanted or not. Only wanted keys that are stale (``refreshed``)
     or absent (``added``) are computed, and only the zones that they name are matched with buildings.
+    A key whose response no row can hold is listed as ``too_large``, and does not belong in the store.
     """
     stored, live = _store_rows(stored), is_live(as_of, ttl_seconds)
     due = (
@@ -135,8 +152,9 @@ def refresh_results(
         .where(F.col("action").isNotNull())
         .drop("computed_at")
     )
-    computed = answer_questions(due, scores).withColumns(
-        {"payload": response_payload(), "computed_at": timestamp_at(epoch_micros(as_of))}
+    action = F.when(F.col("status") == OK, F.col("action")).otherwise(F.col("status"))
+    computed = respond_to_questions(due, scores).withColumns(
+        {"action": action, "computed_at": timestamp_at(epoch_micros(as_of))}
     )
     kept = stored.where(live).withColumn("action", F.lit("kept"))
     return kept.unionByName(computed.select(kept.columns))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemeter.jobs import result_store, training
+from zonemeter.jobs import answering, result_store, training
 from zonemeter.operators import answers, requests, sketches, stored_results, traffic
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.sources.deliveries import parse_delivery
@@ -46,8 +46,8 @@ def q4_compare_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all requests, of all five types, as written to a table."""
-    answered = answers.answer_requests(_requests(spark, data_dir), _scores(spark, data_dir))
-    return TableFolder.scratch(spark, "answers").publish("answers", answered).drop("status")
+    output = TableFolder.scratch(spark, "answers")
+    return answering.answer(_requests(spark, data_dir), _scores(spark, data_dir), output).drop("status")
 
 
 def encode_nested_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonemeter.functions.text import finite_number
+from zonemeter.jobs.answering import ANSWERS
 from zonemeter.jobs.result_store import RESPONSES
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.sources.log_folder import LogFolder
@@ -36,7 +37,7 @@ def _scores(spark: SparkSession, data_dir: str) -> ZoneScores:
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers given to a stream of requests."""
     folder = _caught_up(requests.answer, _requests(spark, data_dir), _scores(spark, data_dir))
-    return folder.read(requests.ANSWERS).drop("status")
+    return folder.read(ANSWERS).drop("status")
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,16 +118,16 @@ def bind_lines(lines: DataFrame, wanted: Header) -> BoundFiles:
     return _bind(lines, _first_lines(lines, wanted.columns).withColumn("file_name", F.col("path")), wanted)
 
 
-def _unescaped(path: Column) -> Column:
+def unescaped(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _entry_name(uri: Column, folder: str) -> Column:
-    path = _unescaped(uri)
+    path = unescaped(uri)
     entry = F.regexp_extract(path, rf"\A[^/]*(?://[^/]*)?{re.escape(folder.rstrip('/'))}/([^/]+)", 1)
     return (
         F.when(entry == "", F.substring_index(path, "/", -1))
-        .when(entry.startswith(FILE_PARTITION), _unescaped(F.substr(entry, F.lit(len(FILE_PARTITION) + 1))))
+        .when(entry.startswith(FILE_PARTITION), unescaped(F.substr(entry, F.lit(len(FILE_PARTITION) + 1))))
         .otherwise(entry)
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonemeter.functions.text import strip
 from zonemeter.functions.times import micros, timestamp_at
 from zonemeter.jobs.log_upkeep import record_messages
 from zonemeter.operators import metrics
@@ -29,14 +30,18 @@ def ingest(messages: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def collect(bodies: DataFrame, sink: Sink) -> StreamingQuery:
-    """``ingest`` for raw lines of JSON in the column ``value``, which get an id and the time of their micro-batch."""
+    """``ingest`` for raw lines of JSON in the column ``value``, which get an id and the time of their micro-batch.
+
+    That time is in the stream's checkpoint before the batch starts, so a replay stamps its lines the same. Blank
+    lines are passed over.
+    """
 
     def record(commit: Commit, batch: DataFrame) -> None:
         numbered = batch.withColumn("message_id", F.xxhash64(F.lit(commit.name), F.monotonically_increasing_id()))
         record_messages(commit, numbered)
 
     stamped = bodies.select(F.col("value").alias("body"), F.current_timestamp().alias("received_at"))
-    return sink.start(metrics.flatten_messages(stamped.where(F.col("body") != "")), record)
+    return sink.start(metrics.flatten_messages(stamped.where(strip(F.col("body")) != "")), record)
 
 
 def publish_counters(messages: DataFrame, sink: Sink) -> StreamingQuery:

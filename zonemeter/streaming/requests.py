@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonemeter import defaults
 from zonemeter.functions.times import micros, timestamp_at
+from zonemeter.jobs.answering import record_answers
 from zonemeter.jobs.result_store import record_served, stored_or
-from zonemeter.operators.answers import answer_requests
 from zonemeter.operators.requests import with_cache_key
 from zonemeter.operators.scores import ZoneScores
 from zonemeter.operators.serving import serve_requests
@@ -25,7 +25,6 @@ from zonemeter.sources.table_folder import REMOVED, Commit
 from zonemeter.sources.tables import empty_table
 from zonemeter.streaming.sink import Sink, time_span
 
-ANSWERS = "answers"
 KEPT_REQUESTS = "kept_requests"
 LIFETIMES = "lifetimes"
 SEEN_REQUESTS = "seen_requests"
@@ -53,8 +52,8 @@ def _once_each(requests: DataFrame, sink: Sink, apply: Callable[[Commit, DataFra
 
 
 def answer(requests: DataFrame, scores: ZoneScores, sink: Sink) -> StreamingQuery:
-    """Append each request's status and answer to ``answers``."""
-    return _once_each(requests, sink, lambda commit, batch: commit.append(ANSWERS, answer_requests(batch, scores)))
+    """Append each request's status and answer to ``answers``, and those that fail to ``unanswered_requests``."""
+    return _once_each(requests, sink, partial(record_answers, scores=scores))
 
 
 def serve(
