@@ -31,7 +31,7 @@ def plain_tokenizer(name):
 
 @cache
 def encoder(name):
-    return TextEncoder(tokenizer_file(name), remembered_words=50)
+    return TextEncoder(tokenizer_file(name), memo_bytes=8000)
 
 
 def as_bytes(ids):

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.llm.arrays import distinct_pairs
+from zonemeter.llm.tasks import tidily
 from zonemeter.llm.words import NOT_ALPHANUMERIC, Words, chunk_slices, split_words
 from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lineage import materialize
@@ -108,7 +109,7 @@ def _fitting_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _credits(toxic_examples: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each toxic document divides one unit among its suspect words, and a term gets what its words get."""
     texts = toxic_examples.select(F.xxhash64("text").alias("doc"), "text")
-    uses = texts.mapInArrow(_fitting_terms, "doc long, word long, term string")
+    uses = texts.mapInArrow(tidily(_fitting_terms), "doc long, word long, term string")
     suspect = lookup(uses, broadcast_if_small(candidates.select("term"), _BROADCAST_BYTES), ["term"], "left_semi")
     docs = suspect.groupBy("doc").agg(F.collect_list("term").alias("terms"), F.collect_set("word").alias("words"))
     shares = docs.select("terms", (1 / F.size("words")).alias("share")).withColumn("term", F.explode("terms"))
@@ -137,7 +138,7 @@ def mine_terms(examples: DataFrame, most_terms: int) -> dict[str, Reliability]:
     if toxic_share in (None, 0, 1):
         return {}
     columns = "term string, witnesses int, toxic int, clean int"
-    counts = examples.select("text", "toxic").mapInArrow(_count_uses, columns)
+    counts = examples.select("text", "toxic").mapInArrow(tidily(_count_uses), columns)
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     tested = materialize(totals.where(F.col("witnesses") > 1).withColumn("surprise", _surprise(toxic_share)))
     is_suspect = (F.col("toxic") > F.col("clean")) & (F.col("surprise") > math.log1p(tested.count()))

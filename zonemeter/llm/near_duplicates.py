@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.shingles import band_keys, shingle_sets, spanning_links, super_min_hash, telling_shingles
 from zonemeter.llm.storage import stored, stored_for_joins
-from zonemeter.llm.tasks import of_text, portions, struct_array
+from zonemeter.llm.tasks import of_text, portions, struct_array, tidily
 from zonemeter.llm.words import chunk_slices
 from zonemeter.plans.components import components_of_table
 from zonemeter.plans.joins import lookup
@@ -168,7 +168,7 @@ def _compared(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
             yield pa.RecordBatch.from_pylist(rows, _FINDING)
 
     gathered = lookup(cells, texts, ["node"]).repartition("cell").sortWithinPartitions("cell", "node")
-    return stored(gathered.mapInArrow(compare, from_arrow_schema(_FINDING)))
+    return stored(gathered.mapInArrow(tidily(compare), from_arrow_schema(_FINDING)))
 
 
 def _components(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter.llm.floods import fold_floods
-from zonemeter.llm.tasks import deal, parts_for, portions, share
+from zonemeter.llm.tasks import deal, parts_for, portions, share, tidily
 from zonemeter.llm.tokenizing import TOKEN_ID, TextEncoder
 from zonemeter.llm.words import chunk_slices
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_GROUP = 1 << 32
-_TOKENS_PER_BATCH = 1 << 20
-_ENCODED_AT_ONCE = 6 << 20
+_TOKENS_PER_BATCH = 1 << 19
 
 # The memory that a piece takes besides its ids, counted in tokens.
 _ROW_TOKENS = 64
@@ -69,7 +68,7 @@ def first_fit_decreasing(lengths: list[int], capacity: int) -> list[tuple[int, i
 def _cut(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, capacity: int, end_id: int) -> Iterator[_Piece]:
     width = TOKEN_ID.itemsize
     end = end_id.to_bytes(width, "little")
-    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _ENCODED_AT_ONCE)):
+    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
         groups, doc_ids = chunk["group"].to_pylist(), chunk["doc_id"].to_pylist()
         for group, doc_id, text_ids in zip(groups, doc_ids, encoder.encode(chunk["text"]), strict=True):
             ids = text_ids + end
@@ -123,7 +122,7 @@ def pack_documents(
     lot = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
     grouped = folded.unfold(folded.rows).withColumn("group", F.pmod(lot, F.lit(groups)))
     columns = ", ".join(f"{name} long" for name in _NUMBERS)
-    return deal(grouped, "group", groups, lot).mapInArrow(pack_partition, f"{columns}, token_ids binary")
+    return deal(grouped, "group", groups, lot).mapInArrow(tidily(pack_partition), f"{columns}, token_ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

@@ -1,7 +1,9 @@
 """Handing work to tasks: shared objects, functions of texts, and numbered groups dealt out evenly."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,14 +30,33 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
     return local_copy
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
+def tidily(task: Callable[[Iterator[T]], Iterator[T]]) -> Callable[[Iterator[T]], Iterator[T]]:
+    """A task that ends by returning freed memory to the system. A worker would otherwise idle on at its peak size."""
+
+    def run(batches: Iterator[T]) -> Iterator[T]:
+        yield from task(batches)
+        _release_memory()
+
+    return run
+
+
 def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """A column that ``compute`` works out from chunks of whole texts, whatever the size of Spark's batches."""
 
-    @F.arrow_udf(result_type)
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunk_slices(texts)])
 
-    return by_chunks(text)
+    @F.arrow_udf(result_type)
+    def by_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tidily(partial(map, by_chunks))(batches)
+
+    return by_batches(text)
 
 
 def struct_array(**fields: object) -> pa.StructArray:

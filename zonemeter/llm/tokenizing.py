@@ -3,13 +3,14 @@
 import json
 import re
 import struct
-from itertools import islice, pairwise
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from zonemeter.llm.words import WHITE_SPACE, split_words
+from zonemeter.llm.words import WHITE_SPACE, WordMemo, any_of, split_words, stretches
 
 # How token ids are stored: unsigned, 32 bits, least significant byte first.
 TOKEN_ID = np.dtype("<u4")
@@ -57,48 +58,51 @@ def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
     return seen_as if is_plain and not has_added_words else {}
 
 
+def _encode_text(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _encode_word(tokenizer: Tokenizer, letters: dict[int, str], word: bytes) -> bytes:
+    """Plain words go straight to the model, which takes a quarter of the time of the whole tokenizer."""
+    if not (plain := letters and _LATIN_WORD.fullmatch(word.decode(errors="replace"))):
+        return _encode_text(tokenizer, word)
+    model = tokenizer.model
+    tokens = model.tokenize(plain[1].translate(letters))
+    return _as_bytes([token.id for token in (tokens + model.tokenize(plain[2]) if plain[2] else tokens)])
+
+
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` file, without added special tokens, truncation or padding.
 
-    If the tokenizer works word by word, about ``remembered_words`` words keep their ids. When there are
-    more, the later half is forgotten, as frequent words turn up early. Other tokenizers get whole texts.
+    If the tokenizer works word by word, words keep their ids in about ``memo_bytes``. Others get whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 1_200_000):
+    def __init__(self, tokenizer_file: str, memo_bytes: int = 64 << 20):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
-        self._known: dict[bytes, bytes] = {}
+        self._memo_bytes = memo_bytes
         self.word_by_word = _works_word_by_word(self._tokenizer)
-        self._letters = _plain_letters(self._tokenizer) if self.word_by_word else {}
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        """It does not refer back to the encoder, so it is freed as soon as a worker lets go of that."""
+        return WordMemo(partial(_encode_word, self._tokenizer, _plain_letters(self._tokenizer)), self._memo_bytes)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as ``TOKEN_ID`` values. Null has none."""
+        """The ids of each text as ``TOKEN_ID`` values. Null has none. A single text is read stretch by stretch."""
+        if self.word_by_word and len(texts) > 1:
+            return self._by_words(texts)
+        return list(map(self._encode_one, texts.cast(pa.large_binary()).fill_null(b"").to_pylist()))
+
+    def _encode_one(self, text: bytes) -> bytes:
         if not self.word_by_word:
-            whole_texts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            return [self._encode_text(text.decode(errors="replace")) for text in whole_texts]
+            return _encode_text(self._tokenizer, text)
+        return b"".join(self._by_words(pa.array([part]))[0] for part in stretches(text, any_of(WHITE_SPACE)))
+
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts, WHITE_SPACE, keep_case=True, endings=_PUNCTUATION)
-        occurrences = pa.array(self._ids_of(words.spellings().tolist()), pa.large_binary()).take(words.codes)
-        _, offsets, ids = occurrences.buffers()
-        edges = np.frombuffer(offsets, np.int64, len(occurrences) + 1)[words.bounds]
+        known = pa.array(list(map(self._memo.__getitem__, words.spellings())), pa.large_binary())
+        _, offsets, ids = known.take(words.codes).buffers()
+        edges = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.bounds]
         return [ids[start:end].to_pybytes() for start, end in pairwise(edges.tolist())]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._remembered_words:
-            self._known = dict(islice(self._known.items(), self._remembered_words // 2))
-        found = list(map(self._known.get, words))
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            found[index] = self._known[words[index]] = self._encode_word(words[index].decode(errors="replace"))
-        return found
-
-    def _encode_word(self, word: str) -> bytes:
-        """Plain words go straight to the model, which takes a quarter of the time of the whole tokenizer."""
-        if not (plain := self._letters and _LATIN_WORD.fullmatch(word)):
-            return self._encode_text(word)
-        model = self._tokenizer.model
-        tokens = model.tokenize(plain[1].translate(self._letters))
-        return _as_bytes([token.id for token in (tokens + model.tokenize(plain[2]) if plain[2] else tokens)])
-
-    def _encode_text(self, text: str) -> bytes:
-        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
