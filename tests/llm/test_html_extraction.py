@@ -7,12 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import prose, with_extras
 from zonemeter.llm import templates, tree_matching
+from zonemeter.llm.articles import Verdict, main_text, read_page
 from zonemeter.llm.dom import parse
 from zonemeter.llm.html_extraction import extract_main_text
-from zonemeter.llm.wrappers import Wrapper, tree_match
+from zonemeter.llm.wrappers import Alignment, Wrapper
 
 NOTICE = "This site keeps a few crumbs in your browser, and tells you so at some length on every page. " * 8
 FRAGMENTS = '< > </ <p> </p> <div> </div> <li> <td> <h1> <article> <a href= " x & <svg> <!--'.split()
@@ -30,6 +31,35 @@ LAYOUTS = {
     "titled": """<div class="a">{menu}</div><div class="b"><h2>{headline}</h2><div class="t">{body}</div></div>""",
     "discussed": """<article><h1>{headline}</h1>{body}<div class="x"><h3>Readers say</h3>{comments}</div></article>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{headline}</h1>{body}<td>{notice}<tr><td>{advert}</table></form>""",
+    "open": """{menu}<article class="post comments-open"><h2>{headline}</h2>{body}</article><div>{advert}</div>""",
+    "form": """<form>{menu}<article><h2>{headline}</h2>{body}<form><p>{advert}</form></article></form>""",
+    "wrapped": """<div class="content-sidebar-wrap"><article><header><h2>{headline}</h2></header>{body}</article>
+        <div class="sidebar"><article><p>{advert}</article></div></div>""",
+    "misnamed": """<div class="sidebar"><h2>{headline}</h2>{body}<div class="ad-slot"><p>{advert}</div></div>
+        <p>{notice}""",
+}
+
+# Parts of an article that look like furniture, with the text that each must give. Every field varies.
+PARTS = {
+    '<section id="related-work"><h2>{0}</h2><p>{1}</section>': "{0}\n{1}",
+    '<h2 id="social-history">{0}</h2><h3><span id="Social_history">{1}</span></h3>': "{0}\n{1}",
+    '<table><tr class="header"><th>{0}<tr><td>{1}</table>': "{0}\n{1}",
+    '<ul><li>{0}<li><a href="/">{1}</a></ul>': "{0}\n{1}",
+    '<ul><li><a href="/">{0}</a><li><a href="/">{1}</a></ul>': "{0}\n{1}",
+    "<div><h3>Ingredients</h3><div>{0}</div></div><h3>Method</h3><p>{1}": "Ingredients\n{0}\nMethod\n{1}",
+}
+
+SINGLE_PAGES = {
+    "<p>a&amp;lt; &#x41;&nbsp;\n b<b>c</b> 1 < 2<p>d<br>e": "a&lt; A bc 1 < 2\nd\ne",
+    '<script>"</p>"</SCRIPT><style>p{}</style><!-- <p>no --><p title="a>b">yes<!-- cut': "yes",
+    "<main><p>a <span class=ad>b <span>c</span> d</span>e<p hidden>f<p>g <a href=/>h</a></main>": "a e\ng h",
+    "<main><section><h2>a</h2><p>b b b</section><section><ul><li>c<li>d</ul></section></main>": "a\nb b b\nc\nd",
+    "<nav>a</nav><footer>b</footer><script>cut off": "",
+    "<div class=topAd>a</div><div class=cookie-notice><p>b<p>c</div><ul><li><a href=/>d</a></ul>": "",
+    "<div class=one>a tie</div><div class=two>b tie</div>": "a tie",
+    "just text": "just text",
+    "<div>" * 5000 + "deep": "deep",
+    "<article>" + "<h2>a</h2><p>b" * 3000: "\n".join("ab" * 3000),
 }
 
 
@@ -46,61 +76,66 @@ def page(draw, layout):
     return f"<title>{headline}</title>{html}", "\n".join([headline, *paragraphs])
 
 
-def extract(*pages):
-    wrapper = Wrapper()
-    return list(wrapper.main_texts([wrapper.align(*parse(html)) for html in pages]))
+def with_part(draw, markup, text):
+    first, *fields, last = (prose(draw, 12) for _ in range(4))
+    html = f"<nav>Home</nav><article><p>{first}</p>{markup.format(*fields)}<p>{last}</article>"
+    return html, "\n".join([first, text.format(*fields), last])
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_told_from_the_template(layout):
-    draw = random.Random(4)
-    pages, texts = zip(*(page(draw, layout) for _ in range(12)), strict=True)
-    assert extract(*pages) == list(texts)
+def with_a_long_article(draw, layout, place):
+    pages = [page(draw, layout) for _ in range(12)]
+    blocks = [(tag, prose(draw, 12)) for tag in ["h2", "p", "blockquote"] * 50]
+    body, comments = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks), "<div><b>a</b><p>Well said</div>" * 2
+    html = LAYOUTS[layout].format(menu="", advert="", headline="Long", body=body, comments=comments, notice=NOTICE)
+    pages.insert(place, (html, "\n".join(["Long", *(text for _, text in blocks)])))
+    return pages
 
 
-def test_copies_and_quoted_passages_are_not_taken_for_template():
-    story = "<article><h1>{}</h1><p>A passage that two different stories quote.<p>{}</article><div class=ad>{}</div>"
-    long_text = prose(random.Random(5), 40)
+def copies_and_quotations():
+    quoted, long_text = "A passage that two different stories quote.", prose(random.Random(5), 40)
     fillings = [("Same", long_text, advert) for advert in range(9)]
-    fillings += [("Edited", long_text, 0), ("Other", "x " * 99 + "y", 0)]
-    expected = [f"{headline}\nA passage that two different stories quote.\n{text}" for headline, text, _ in fillings]
-    assert extract(*(story.format(*filling) for filling in fillings)) == expected
-
-
-@pytest.mark.parametrize(
-    ("html", "text"),
-    [
-        ("<p>a&amp;lt; &#x41;&nbsp;\n b<b>c</b> 1 < 2<p>d<br>e", "a&lt; A bc 1 < 2\nd\ne"),
-        ('<script>"</p>"</SCRIPT><style>p{}</style><!-- <p>no --><p title="a>b">yes<!-- cut', "yes"),
-        ("<main><p>a <span class=ad>b <span>c</span> d</span>e<p hidden>f<p>g <a href=/>h</a></main>", "a e\ng h"),
-        ("<main><section><h2>a</h2><p>b b b</section><section><ul><li>c<li>d</ul></section></main>", "a\nb b b\nc\nd"),
-        ("<nav>a</nav><footer>b</footer><script>cut off", ""),
-        ("just text", "just text"),
-        ("<div>" * 5000 + "deep", "deep"),
-        ("<article>" + "<h2>a</h2><p>b" * 3000, "\n".join("ab" * 3000)),
-    ],
-    ids=range(8),
-)
-def test_a_single_page_is_judged_by_its_structure(html, text):
-    assert extract(html) == [text]
+    for headline, text, advert in [*fillings, ("Edited", long_text, 0), ("Other", "x " * 99 + "y", 0)]:
+        html = f"<article><h1>{headline}</h1><p>{quoted}<p>{text}</article><div class=ad>{advert}</div>"
+        yield html, f"{headline}\n{quoted}\n{text}"
 
 
-def test_tree_matching_keeps_the_order_of_siblings():
-    wrapper = Wrapper()
-    wrapper.align(*parse("<h1></h1><ul><li></ul><p>"))
-    assert [tree_match(wrapper.root, parse(html)[1]) for html in ("<h1></h1><p>", "<p></p><ul><li></ul><h1>")] == [9, 9]
+def made_up_sites():
+    """The pages of each site, each with the text that it must give."""
+    sites = {"copies and quotations": list(copies_and_quotations())}
+    for layout in LAYOUTS:
+        draw = random.Random(4)
+        sites[layout] = [page(draw, layout) for _ in range(12)]
+    for layout in ("discussed", "named"):
+        sites |= {f"{layout}, long at {n}": with_a_long_article(random.Random(9), layout, n) for n in (0, 6, 12)}
+    for layout, depth in (("marked", 5000), ("discussed", 5000), ("named", 100)):
+        sites[f"{layout}, {depth} deep"] = [("<div>" * depth + html, text) for html, text in sites[layout]]
+    sites |= {f"part {n}": [with_part(draw, *part) for _ in range(12)] for n, part in enumerate(PARTS.items())}
+    return sites | {f"single page {n}": [each] for n, each in enumerate(SINGLE_PAGES.items())}
 
 
-@pytest.mark.parametrize("layout", ["discussed", "named"])
-@pytest.mark.parametrize("place", [0, 6, 12])
-def test_the_template_after_a_long_article_is_recognised(layout, place):
-    draw = random.Random(9)
-    pages = [page(draw, layout) for _ in range(12)]
-    blocks = [(tag, prose(draw, 12)) for tag in ["h2", "p", "blockquote"] * 50]
-    body, comments = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks), "<div><b>a</b><p>Well said</div>" * 2
-    html = LAYOUTS[layout].format(menu="", advert="", headline="Long", body=body, comments=comments, notice=NOTICE)
-    pages.insert(place, (html, "\n".join(["Long", *(text for _, text in blocks)])))
-    assert extract(*(html for html, _ in pages)) == [text for _, text in pages]
+SITES = made_up_sites()
+
+
+def texts_by_site(spark, sites, **options):
+    rows = [(n, f"https://{site}", html) for site in sites for n, (html, _) in enumerate(SITES[site])]
+    found = rows_of(extract_main_text(table(spark, "page_id long, url string, html string", rows), **options))
+    return {site: [text for _, url, text in found if url == f"https://{site}"] for site in sites}
+
+
+@pytest.fixture(scope="module")
+def extracted(spark):
+    return texts_by_site(spark, SITES)
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_the_article_is_told_from_the_template(extracted, site):
+    assert extracted[site] == [text for _, text in SITES[site]]
+
+
+def test_tree_matching_keeps_the_order_of_siblings():
+    root = Wrapper().root
+    read_page(*parse("<h1></h1><ul><li></ul><p>"), root)
+    assert [Alignment().weight(root, parse(html)[1]) for html in ("<h1></h1><p>", "<p></p><ul><li></ul><h1>")] == [9, 9]
 
 
 @pytest.mark.parametrize("held_cells", [1, 1 << 22])
@@ -136,7 +171,13 @@ def test_long_lists_of_siblings_get_their_best_matching(monkeypatch, held_cells)
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS))))
 def test_no_soup_of_tags_causes_an_error(pages):
-    assert len(extract(*map("".join, pages))) == len(pages)
+    wrapper = Wrapper()
+    for html in map("".join, pages):
+        passages = read_page(*parse(html), wrapper.root).passages
+        for richest in range(len(passages)):
+            text = main_text(passages, Verdict(range(richest), range(len(passages)), richest))
+            assert set(text.splitlines()) <= {passage.text for passage in passages}
+    assert len(Wrapper().absorb(wrapper.numbered_slots())) == len(wrapper.numbered_slots())
 
 
 def test_hosts_of_any_size_are_extracted_with_their_odd_rows(spark):
@@ -174,10 +215,5 @@ def test_copies_with_ids_of_their_own_do_not_hide_the_template_of_their_host(spa
 
 def test_the_template_is_learnt_from_the_whole_host_however_small_its_cohorts(spark, monkeypatch):
     monkeypatch.setattr(templates, "_FAN_IN", 5)
-    draw = random.Random(8)
-    hosts = {f"https://{layout}.test/": [page(draw, layout)[0] for _ in range(20)] for layout in LAYOUTS}
-    pages = [(url, *each) for url, htmls in hosts.items() for each in zip(htmls, extract(*htmls), strict=True)]
-    rows = [(page_id, *row) for page_id, row in enumerate(pages)]
-    given_pages = table(spark, "page_id long, url string, html string", [row[:3] for row in rows])
-    found = extract_main_text(given_pages, cohort_pages=1)
-    assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+    sites = [*LAYOUTS, "discussed, 5000 deep"]
+    assert texts_by_site(spark, sites, cohort_pages=1) == {site: [text for _, text in SITES[site]] for site in sites}

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 
 TEXT, LINKS = "#text", "#links"
@@ -28,14 +29,16 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# The elements, and the words in a class, id or role, by which sites mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# The elements that the standard sets apart from an article, and the words in a class, id or role that suggest so.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe".split()
 )
+# Headings are named after their topic, and these parts of a table after their place in it.
+_NAMED_FOR_CONTENT = HEADINGS | {"caption", "th", "tr"}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
@@ -46,21 +49,32 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_PAGE = re.compile(r"(?:\b(?:has|no|with|without)|(?<!\S)(?:category|tag))[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Like browsers, the reader flattens elements that are nested deeper than some limit, and keeps their text.
-_DEEPEST = 96
 _LINK_SHARE = 0.8
 
 
-@dataclass(eq=False)
+class Doubt(IntEnum):
+    """How strongly the markup says that an element is not part of the article."""
+
+    NONE = 0
+    # A word of furniture within a longer name, as in "ad-slot", but also in "related-work".
+    HINTED = 1
+    # A name of such words alone, or a form. Some sites put their articles there nevertheless.
+    NAMED = 2
+    # One of the elements that the standard sets apart, or a hidden one.
+    CERTAIN = 3
+
+
+@dataclass(eq=False, repr=False)
 class Node:
     """A block element, or a run of ``text``. Nodes with equal ``shape`` differ only in text and repetitions."""
 
     tag: str
     name: str = ""
-    is_furniture: bool = False
+    doubt: Doubt = Doubt.NONE
     text: str = ""
     children: list["Node"] = field(default_factory=list)
     shape: int = 0
+    size: int = 1
 
     @property
     def is_header(self) -> bool:
@@ -74,23 +88,34 @@ class Node:
 
 
 def _describe(tag: str, attribute_text: str) -> Node:
+    doubt = Doubt.CERTAIN if tag in _FURNITURE_TAGS else Doubt.NAMED if tag == "form" else Doubt.NONE
     if not attribute_text:
-        return Node(tag, "", tag in _FURNITURE_TAGS)
+        return Node(tag, "", doubt)
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names))]
-    is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    return Node(tag, " ".join(words), tag in _FURNITURE_TAGS or is_hidden or not _FURNITURE_WORDS.isdisjoint(words))
+    given = _DESCRIBES_PAGE.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in given.split()]
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        doubt = Doubt.CERTAIN
+    for words in names:
+        if tag not in _NAMED_FOR_CONTENT and not _FURNITURE_WORDS.isdisjoint(words):
+            doubt = max(doubt, Doubt.NAMED if _FURNITURE_WORDS.issuperset(words) else Doubt.HINTED)
+    return Node(tag, " ".join(word for words in names for word in words), doubt)
 
 
 class _TreeBuilder:
     def __init__(self):
         self.open = [Node("body")]
+        self.nodes = self.open.copy()
         self._pieces: list[str] = []
         self._link_length = 0
         self._in_link = False
         self._muted: list[str] = []
-        self._too_deep: Counter[str] = Counter()
+        self._open_tags: Counter[str] = Counter()
+
+    def _add(self, node: Node) -> Node:
+        self.open[-1].children.append(node)
+        self.nodes.append(node)
+        return node
 
     def text(self, raw: str) -> None:
         if not self._muted:
@@ -100,7 +125,7 @@ class _TreeBuilder:
     def end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             tag = LINKS if self._link_length >= _LINK_SHARE * len(text.replace(" ", "")) else TEXT
-            self.open[-1].children.append(Node(tag, text=text))
+            self._add(Node(tag, text=text))
         self._pieces, self._link_length, self._muted = [], 0, []
 
     def start(self, tag: str, attributes: str) -> None:
@@ -113,54 +138,60 @@ class _TreeBuilder:
         elif self._muted:
             self._muted += [tag] * (tag == self._muted[0])
         elif attributes and tag not in _EMPTY and self.open[-1].tag != "pre":
-            self._muted = [tag] if _describe(tag, attributes).is_furniture else []
+            self._muted = [tag] if _describe(tag, attributes).doubt >= Doubt.NAMED else []
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_text()
         if self.open[-1].tag == "p" or (self.open[-1].tag in HEADINGS and tag != "div"):
-            self.open.pop()
+            self._open_tags[self.open.pop().tag] -= 1
         if tag in _ENDS:
             self._close(*_ENDS[tag])
-        if len(self.open) >= _DEEPEST:
-            self._too_deep[tag] += 1
-            return
-        self.open.append(_describe(tag, attributes))
-        self.open[-2].children.append(self.open[-1])
+        self.open.append(self._add(_describe(tag, attributes)))
+        self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
             self.end_text()
             self._in_link = False
-            if self._too_deep[tag] and len(self.open) >= _DEEPEST:
-                self._too_deep[tag] -= 1
-            else:
-                self._close(HEADINGS if tag in HEADINGS else {tag}, set())
+            self._close(HEADINGS if tag in HEADINGS else {tag}, set())
         elif tag == "a":
             self._in_link = False
         elif tag in self._muted[:1]:
             self._muted.pop()
 
     def _close(self, tags: set[str], barriers: set[str]) -> None:
+        if not any(map(self._open_tags.get, tags)):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in barriers:
                 return
             if self.open[depth].tag in tags:
-                del self.open[depth:]
+                while len(self.open) > depth:
+                    self._open_tags[self.open.pop().tag] -= 1
                 return
 
 
-def _finish(node: Node) -> set[str]:
-    """Work out the shapes. A form or a mere wrapper around the whole story is not furniture, whatever it is called."""
-    inside = set().union(*map(_finish, node.children))
-    can_wrap = node.tag not in _FURNITURE_TAGS - {"form"} and not node.is_header
-    holds_story = "main" in inside or (can_wrap and {"h1", "p"} <= inside)
-    node.is_furniture &= not holds_story
-    node.shape = hash((node.tag, node.name, node.is_furniture, *dict.fromkeys(child.shape for child in node.children)))
-    return inside | {node.tag}
+def _finish(nodes: list[Node]) -> None:
+    """Work out shapes and sizes from the leaves up. There is no doubt about a mere wrapper around the whole story."""
+    all_articles = sum(node.tag == "article" for node in nodes)
+    below: dict[Node, tuple[set[str], int]] = {}
+    for node in reversed(nodes):
+        tags, articles = {node.tag}, int(node.tag == "article")
+        for child in node.children:
+            its_tags, its_articles = below.pop(child)
+            tags |= its_tags
+            articles, node.size = articles + its_articles, node.size + child.size
+        if node.doubt:
+            is_headlined = node.doubt < Doubt.CERTAIN and {"h1", "p"} <= tags
+            has_every_article = node.doubt == Doubt.HINTED and articles == all_articles > 0
+            if "main" in tags - {node.tag} or ((is_headlined or has_every_article) and not node.is_header):
+                node.doubt = Doubt.NONE
+        node.shape = hash((node.tag, node.name, *dict.fromkeys(child.shape for child in node.children)))
+        below[node] = tags, articles
 
 
 def parse(html: str) -> tuple[str, Node]:
-    """The title and the tree of any text. References are decoded, and white space in a run becomes one space."""
+    """The title and the tree, however deep, of any text. References are decoded, and white space is collapsed."""
     builder, position, title, never_closed = _TreeBuilder(), 0, "", set()
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -181,5 +212,5 @@ def parse(html: str) -> tuple[str, Node]:
                 never_closed.add(tag)
     builder.text(html[position:])
     builder.end_text()
-    _finish(builder.open[0])
+    _finish(builder.nodes)
     return title, builder.open[0]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
+from zonemeter.llm.articles import Verdict, main_text, read_page
 from zonemeter.llm.dom import parse
 from zonemeter.llm.floods import fold_floods
 from zonemeter.llm.storage import stored_for_joins, workspace
@@ -23,15 +24,16 @@ from zonemeter.llm.tasks import portions, shuffle_partitions
 from zonemeter.llm.templates import judge_passages
 from zonemeter.llm.url_filters import url_parts
 from zonemeter.llm.words import CHUNK_BYTES, chunk_slices
-from zonemeter.llm.wrappers import Wrapper, main_text, read_page
+from zonemeter.llm.wrappers import Wrapper
 from zonemeter.plans.joins import broadcast_if_small, lookup
 from zonemeter.plans.lineage import materialize
 
-# ``outer`` is the slot of the ``element`` that contains a passage's flow. A text counts once a page in each slot.
+# ``outer`` is the slot of the ``element`` that contains a passage's flow, and ``doubts`` and ``is_repeated`` are about
+# that element. A text counts once a page in each slot.
 _PASSAGE = pa.struct(
-    dict.fromkeys(("place", "slot", "outer", "element"), pa.int32())
-    | dict.fromkeys(("text", "weight"), pa.int64())
-    | dict.fromkeys(("first_in_slot", "first_in_outer"), pa.bool_())
+    dict.fromkeys(("place", "slot", "outer", "element", "doubts"), pa.int32())
+    | {"text": pa.int64(), "weight": pa.float64()}
+    | dict.fromkeys(("is_repeated", "first_in_slot", "first_in_outer"), pa.bool_())
 )
 
 # A row is a page or the ``wrapper`` of a cohort. Marks are the texts of a page's story and, without length, its names.
@@ -57,21 +59,22 @@ def _digest(text: str) -> int:
 
 def _aligned(wrapper: Wrapper, html: str) -> dict:
     page = read_page(*parse(html), wrapper.root)
-    passages, story, elements, seen = [], [], {}, set()
+    passages, story, steps, seen = [], [], {}, set()
     for place, passage in enumerate(page.passages):
         text, container = _digest(passage.text), passage.container
-        slot, outer = wrapper.number(passage.path[-1].slot), wrapper.number(container.slot)
-        element = elements.setdefault(container.node, len(elements))
-        firsts = (slot, text) not in seen, (outer, text) not in seen
+        slot, outer = wrapper.number(passage.slot), wrapper.number(container.slot)
+        flags = container.is_repeated, (slot, text) not in seen, (outer, text) not in seen
         seen.update([(slot, text), (outer, text)])
-        passages.append((place, slot, outer, element, text, passage.weight, *firsts))
-        if passage.is_in_story:
+        passages.append((place, slot, outer, container.number, container.doubts, text, passage.weight, *flags))
+        if passage.is_in_story and not (passage.box and passage.box.is_in_story):
             story.append((text, len(passage.text)))
-    slots = dict.fromkeys([wrapper.root, *(step.slot for passage in page.passages for step in passage.path)])
+        step = passage
+        while step and step not in steps:
+            steps[step], step = wrapper.number(step.slot), step.parent
     return {
         "story_length": sum(length for _, length in story),
         "marks": [*story, *((_digest(name), None) for name in page.names)],
-        "slots": [wrapper.number(slot) for slot in slots],
+        "slots": sorted({0, *steps.values()}),
         "passages": passages,
     }
 
@@ -97,7 +100,8 @@ def _with_text(row: dict) -> dict:
     html = row.pop("html")
     if row["richest"] is None:
         return row | {"text": ""}
-    return row | {"text": main_text(read_page(*parse(html)).passages, set(row["template"]), row["richest"])}
+    verdict = Verdict(set(row["template"]), set(row["records"]), row["richest"])
+    return row | {"text": main_text(read_page(*parse(html)).passages, verdict)}
 
 
 def _extract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +114,13 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
     The text is the article with its headline: one line for each block, in page order, with references decoded
     and white space collapsed. Left out are the site's template, all that lies outside the article's slot, and
-    what the markup itself calls a menu, advert, comment or the like.
+    the boxes in it that the markup calls a menu, advert, comment or the like. Of equally rich slots, the one that
+    comes first in the page holds the article.
 
-    Null or empty HTML gives the empty text, and broken HTML is read as far as it goes. Pages of any size are read
-    whole. One that has no host, or is alone on its host, is judged by its own structure. Repeated rows each come
-    back, though a flood of them is parsed once, and copies are not mistaken for template. Other columns are ignored.
+    Null or empty HTML gives the empty text, and broken HTML is read as far as it goes. Pages of any size and depth are
+    read whole. One that has no host, or is alone on its host, is judged by its own structure. Repeated rows each come
+    back, though a flood of them is parsed once, and copies are not mistaken for template. Other columns are ignored,
+    and no rows give no rows.
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), html.alias("html"))
@@ -137,7 +143,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
         verdicts = stored_for_joins(judge_passages(aligned.where(F.col("page").isNotNull()), wrappers, keep))
     texts = (
         lookup(rows, verdicts, ["site", "page"], "left")
-        .select("page_id", "url", "html", "copies", "template", "richest")
+        .select("page_id", "url", "html", "copies", "template", "records", "richest")
         .mapInArrow(_extract_partition, from_arrow_schema(_RESULT))
     )
     return folded.unfold(texts).drop("copy")

@@ -1,6 +1,6 @@
 """The template of each site, from the counts of all its pages. No text is shuffled here, only hashes.
 
-The rules are those of ``Wrapper``, which applies them to pages that one process holds.
+Text that stays the same in a slot from page to page is template. Copies of a page do not testify to that.
 """
 
 import json
@@ -9,17 +9,24 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.tasks import portions
 from zonemeter.llm.words import CHUNK_BYTES
-from zonemeter.llm.wrappers import CONSTANT_SHARE, LEAST_PAGES, SLOT_SHARE, USUAL_SHARE, Wrapper
+from zonemeter.llm.wrappers import Wrapper
 from zonemeter.plans.joins import broadcast_if_small, lookup
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# A slot is constant if this share of the pages have it, and this share of its texts are repeated.
+SLOT_SHARE, CONSTANT_SHARE = 0.25, 0.8
+
+# Amid varying prose, a text must stand on so many pages, and on this share of those that have the slot, as articles
+# may well quote each other.
+LEAST_PAGES, USUAL_SHARE = 4, 0.9
+
 _FAN_IN = 256
 _BROADCAST_BYTES = 4 << 20
 _PAGE, _SLOT = ["site", "page"], ["site", "slot"]
@@ -104,16 +111,29 @@ def _template(stories: DataFrame, keep: Keep) -> DataFrame:
     return judged.where(F.col("is_constant") | F.col("is_usual"))
 
 
-def _mean_weights(content: DataFrame) -> DataFrame:
-    """The mean weight of the elements in each containing slot. Copies count only in slots that no story fills."""
-    weight = F.col("weight")
-    elements = content.groupBy(*_PAGE, "is_copy", "outer", "element").agg(F.sum(weight).alias("weight"))
-    mean = F.coalesce(F.avg(F.when(F.col("is_copy").isNull(), weight)), F.avg(weight))
-    return elements.groupBy("site", "outer").agg(mean.alias("mean_weight"))
+def _containers(content: DataFrame) -> DataFrame:
+    """For each containing slot, whether it ``has_records`` and, if it may hold articles, its ``richness``.
+
+    That is the mean weight of its elements, where copies count only in slots that no story fills. A slot that the
+    markup doubts must be the richest of its site, hold flows of text, and vary over as many pages as there are doubts.
+    """
+    weight, is_story, doubts = F.col("weight"), F.col("is_copy").isNull(), F.col("doubts")
+    elements = content.groupBy(*_PAGE, "is_copy", "outer", "element", "doubts", "is_repeated").agg(
+        F.sum(weight).alias("weight"), F.count("*").alias("passages")
+    )
+    slots = elements.groupBy("site", "outer").agg(
+        F.coalesce(F.avg(F.when(is_story, weight)), F.avg(weight)).alias("weight"),
+        F.bool_or("is_repeated").alias("has_records"),
+        F.min(doubts).alias("doubts"),
+        ((F.count_if(is_story) >= F.min(doubts)) & (F.max("passages") > 1)).alias("is_attested"),
+    )
+    is_richest = weight == F.max(weight).over(Window.partitionBy("site"))
+    richness = F.when((doubts == 0) | (is_richest & F.col("is_attested")), weight)
+    return slots.select("site", "outer", "has_records", richness.alias("richness"))
 
 
 def judge_passages(pages: DataFrame, wrappers: DataFrame, keep: Keep) -> DataFrame:
-    """By ``site`` and ``page``, the places of the ``template`` passages and of the first in the ``richest`` slot.
+    """By ``site`` and ``page``, the fields of its ``Verdict``. ``richest`` is null if the page has no article.
 
     ``pages`` are aligned with the ``wrappers`` of their cohorts. Those without passages get no row.
     """
@@ -125,10 +145,14 @@ def judge_passages(pages: DataFrame, wrappers: DataFrame, keep: Keep) -> DataFra
     passages = pages.select(*_PAGE, "is_copy", F.inline("passages"))
     passages = lookup(lookup(passages, constant, [*_SLOT, "text"], "left"), usual, ["site", "outer", "text"], "left")
     is_template, place = F.coalesce("is_constant", "is_usual", F.lit(False)), F.col("place")
-    weights = _for_joins(_mean_weights(passages.where(~is_template)), keep)
-    richness = F.when(~is_template, F.struct("mean_weight", -place))
+    containers = _for_joins(_containers(passages.where(~is_template)), keep)
+    richness = F.when(~is_template & F.col("richness").isNotNull(), F.struct("richness", -place))
     return (
-        lookup(passages, weights, ["site", "outer"], "left")
+        lookup(passages, containers, ["site", "outer"], "left")
         .groupBy(*_PAGE)
-        .agg(F.collect_list(F.when(is_template, place)).alias("template"), F.max_by(place, richness).alias("richest"))
+        .agg(
+            F.collect_list(F.when(is_template, place)).alias("template"),
+            F.collect_list(F.when(F.col("has_records"), place)).alias("records"),
+            F.max_by(place, richness).alias("richest"),
+        )
     )

@@ -12,7 +12,7 @@ import numpy as np
 _HELD_CELLS = 1 << 22
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, repr=False)
 class Outline:
     """All that matching sees of a tree of ``size`` nodes. Within a ``Matcher``, equal trees share one."""
 
@@ -40,6 +40,18 @@ def _rows_upwards(next_row: NextRow, top: np.ndarray, ours: Sequence[Outline]) -
     yield from _rows_upwards(next_row, top, ours[:half])
 
 
+def _by_label(outlines: Sequence[Outline]) -> dict[tuple[str, str], list[Outline]]:
+    by_label = defaultdict(list)
+    for outline in dict.fromkeys(outlines):
+        for label in outline.labels:
+            by_label[label].append(outline)
+    return by_label
+
+
+def _candidates(our: Outline, by_label: dict[tuple[str, str], list[Outline]]) -> set[Outline]:
+    return {their for label in our.labels for their in by_label.get(label, ())}
+
+
 class Matcher:
     def __init__(self):
         self._outlines: dict[tuple, Outline] = {}
@@ -53,15 +65,12 @@ class Matcher:
     def _table(self, theirs: Sequence[Outline]) -> tuple[NextRow, np.ndarray]:
         """How each row of best weights against the beginnings of ``theirs`` follows from the last, and the top row."""
         kinds = {outline: kind for kind, outline in enumerate(dict.fromkeys(theirs))}
-        kind_of, by_label = np.array([kinds[outline] for outline in theirs], np.intp), defaultdict(list)
-        for outline in kinds:
-            for label in outline.labels:
-                by_label[label].append(outline)
+        kind_of, by_label = np.array([kinds[outline] for outline in theirs], np.intp), _by_label(theirs)
 
         @lru_cache
         def weights(our: Outline) -> np.ndarray:
             found = np.zeros(len(kinds), np.int32)
-            for their in {their for label in our.labels for their in by_label.get(label, ())}:
+            for their in _candidates(our, by_label):
                 found[kinds[their]] = (3 if our.name == their.name else 1) + self.total(our.children, their.children)
             return found
 
@@ -74,16 +83,25 @@ class Matcher:
 
         return next_row, np.zeros(len(theirs) + 1, np.int32)
 
-    def total(self, ours: tuple[Outline, ...], theirs: tuple[Outline, ...]) -> int:
-        """The weight of the best order-preserving matching of two lists of trees."""
+    def _known_total(self, ours: tuple[Outline, ...], theirs: tuple[Outline, ...]) -> int | None:
         if not (ours and theirs):
             return 0
-        if ours == theirs:
-            return 3 * sum(outline.size for outline in ours)
-        if (ours, theirs) not in self._totals:
-            next_row, top = self._table(theirs)
-            self._totals[ours, theirs] = int(reduce(next_row, ours, top)[-1])
-        return self._totals[ours, theirs]
+        return 3 * sum(outline.size for outline in ours) if ours == theirs else self._totals.get((ours, theirs))
+
+    def total(self, ours: tuple[Outline, ...], theirs: tuple[Outline, ...]) -> int:
+        """The weight of the best order-preserving matching of two lists of trees, which may be of any depth."""
+        pending = [(ours, theirs, False)]
+        while pending:
+            left, right, has_all_below = pending.pop()
+            if has_all_below:
+                next_row, top = self._table(right)
+                self._totals[left, right] = int(reduce(next_row, left, top)[-1])
+            elif self._known_total(left, right) is None:
+                pending.append((left, right, True))
+                by_label = _by_label(right)
+                for our in set(left):
+                    pending += [(our.children, their.children, False) for their in _candidates(our, by_label)]
+        return self._known_total(ours, theirs)
 
     def partners(self, ours: Sequence[Outline], theirs: Sequence[Outline]) -> dict[int, int]:
         """A best matching, from places in ``theirs`` to places in ``ours``. Ties go to the earlier places.

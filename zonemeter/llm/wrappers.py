@@ -1,292 +1,102 @@
 """Inducing the wrapper of a site from its pages, by simple tree matching (Yang, 1991).
 
 The wrapper is a tree of slots. Each page is aligned with it, and what finds no partner becomes a new slot.
-Neighbouring nodes of one shape, such as paragraphs or comments, share a slot. Text that stays the same in a
-slot from page to page is template. The main text is what varies within the slot that holds the most of it.
+Neighbouring nodes of one shape, such as paragraphs or comments, share a slot. Trees may be of any depth, so they are
+walked with stacks and stored as flat lists.
 """
 
-from collections import Counter
-from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import attrgetter
-from typing import NamedTuple
 
-from zonemeter.llm.dom import HEADINGS, LINKS, Node
+from zonemeter.llm.dom import Node
 from zonemeter.llm.tree_matching import Matcher, Outline
 
-# Elements that are part of a flow of prose, as opposed to those that contain one.
-_FLOW = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split())
-_QUOTES_LINKS = HEADINGS | frozenset("blockquote p pre td".split())
 
-# A slot is constant if this share of the pages have it, and this share of its texts are repeated.
-SLOT_SHARE, CONSTANT_SHARE = 0.25, 0.8
-
-# A text is usual in a slot if it stands there on so many pages, and on this share of those that have the slot.
-LEAST_PAGES, USUAL_SHARE = 4, 0.9
-
-
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class Slot:
-    """A place in a site's pages. It counts the ``pages`` that have it, and on how many each text stands there."""
+    """A place in a site's pages. It remembers how the lists of children that it has met were aligned."""
 
     tag: str
     name: str
     children: list["Slot"] = field(default_factory=list)
-    pages: int = 0
-    texts: Counter[int] = field(default_factory=Counter)
-    is_constant: bool = False
     alignments: dict[tuple[int, ...], list["Slot"]] = field(default_factory=dict)
 
 
-class Step(NamedTuple):
-    node: Node
-    slot: Slot | None
-    is_repeated: bool
-
-
-@dataclass(eq=False)
-class Passage:
-    """A run of text, the ``path`` down to it, and how much of that leads to the element that contains its flow."""
-
-    path: tuple[Step, ...]
-    container_depth: int
-    is_furniture: bool
-    is_in_story: bool
-
-    @property
-    def text(self) -> str:
-        return self.path[-1].node.text
-
-    @property
-    def container(self) -> Step:
-        return self.path[self.container_depth - 1]
-
-    @property
-    def is_heading(self) -> bool:
-        return self.path[-2].node.tag in HEADINGS
-
-    @property
-    def is_headline(self) -> bool:
-        return self.path[-2].node.tag == "h1"
-
-    @property
-    def weight(self) -> int:
-        if self.path[-1].node.tag == LINKS:
-            return 0
-        weight = len(self.text) + 200 * self.is_headline * (len(self.container.node.children) > 1)
-        return weight * (4 if self.is_in_story else 1)
-
-
-class Page(NamedTuple):
-    """The text outside of the elements marked as furniture, and the ``title`` if that repeats a headline."""
-
-    passages: list[Passage]
-    title: str | None
-    is_copy: bool = False
-
-    @property
-    def names(self) -> list[str]:
-        """What only copies have in common. Unlike the text of a passage, each begins with white space."""
-        whole = "\n" + "\n".join(passage.text for passage in self.passages)
-        return [whole, f"\t{self.title}"] if self.title else [whole]
-
-
-def _runs(node: Node) -> list[list[Node]]:
+def runs_of(node: Node) -> list[list[Node]]:
     return [list(run) for _, run in groupby(node.children, attrgetter("shape"))]
 
 
-def _outlines(matcher: Matcher, trees: list[Slot] | list[Node]) -> tuple[Outline, ...]:
-    outlines = []
-    for tree in trees:
-        children = tree.children if isinstance(tree, Slot) else [run[0] for run in _runs(tree)]
-        outlines.append(matcher.outline(tree.tag, tree.name, _outlines(matcher, children)))
-    return tuple(outlines)
-
-
-def tree_match(slot: Slot, node: Node) -> int:
-    """Simple tree matching: how many nodes two trees have in common, those with the same name counting thrice.
-
-    Roots match if they have the same tag, unless their names have nothing in common.
-    """
-    matcher = Matcher()
-    return matcher.total(_outlines(matcher, [slot]), _outlines(matcher, [node]))
-
-
-def _child_slots(slot: Slot, nodes: list[Node]) -> list[Slot]:
-    """The slots of a node's children. New ones are put in after the last that matched."""
-    shapes = tuple(node.shape for node in nodes)
-    if shapes not in slot.alignments:
-        matcher = Matcher()
-        matched = matcher.partners(_outlines(matcher, slot.children), _outlines(matcher, nodes))
-        partners = {place: slot.children[partner] for place, partner in matched.items()}
-        added: dict[Slot | None, list[Slot]] = {}
-        previous = None
-        for place, node in enumerate(nodes):
-            if place in partners:
-                previous = partners[place]
-            else:
-                partners[place] = Slot(node.tag, node.name)
-                added.setdefault(previous, []).append(partners[place])
-        slot.children = [*added.get(None, ()), *(each for old in slot.children for each in (old, *added.get(old, ())))]
-        slot.alignments[shapes] = [partners[place] for place in range(len(nodes))]
-    return slot.alignments[shapes]
-
-
-def _passages(
-    path: tuple[Step, ...], container_depth: int, furniture: tuple[Node, ...], in_story: bool
-) -> Iterator[Passage]:
-    """Align the subtree at the end of a path. ``furniture`` lists the elements above that are marked as such."""
-    parent, runs = path[-1].node, _runs(path[-1].node)
-    slots = _child_slots(path[-1].slot, [run[0] for run in runs]) if path[-1].slot else [None] * len(runs)
-    for run, slot in zip(runs, slots, strict=True):
-        for node in run:
-            longer = (*path, Step(node, slot, len(run) > 1))
-            if node.text:
-                is_menu = node.tag == LINKS and parent.tag not in _QUOTES_LINKS
-                heads_story = in_story and parent.tag in HEADINGS and all(each.is_header for each in furniture)
-                yield Passage(longer, container_depth, is_menu or (bool(furniture) and not heads_story), in_story)
-            else:
-                is_flow = node.tag in _FLOW or (len(run) > 1 and all(child.text for child in node.children))
-                yield from _passages(
-                    longer,
-                    container_depth if is_flow else len(longer),
-                    (*furniture, node) if node.is_furniture else furniture,
-                    in_story or node.is_story,
-                )
-
-
-def _widened(path: tuple[Step, ...], content: list[Passage]) -> tuple[Step, ...]:
-    """From the path to the container of most text, the path to the whole article that it is part of."""
-    tags = [step.node.tag for step in path]
-    if "article" in tags:
-        return path[: tags.index("article") + 1]
-    others = {passage.container.node for passage in content if passage.container_depth == len(path)} - {path[-1].node}
-    while len(path) > 2:
-        node, siblings = path[-1].node, path[-2].node.children
-        has_twin = node.name and any(each in others and each.name == node.name for each in siblings)
-        if not (has_twin or path[-1].is_repeated or sum(each.tag == "section" == node.tag for each in siblings) > 1):
-            break
-        path = path[:-1]
-    return path
-
-
-def _article(content: list[Passage], region: tuple[Step, ...], widgets: set[Node]) -> Iterator[Passage]:
-    """The content of a region and the headings that introduce it, without the records of ``widgets`` inside it."""
-    is_inside = [passage.path[: len(region)] == region for passage in content]
-    first = is_inside.index(True)
-    for place, passage in enumerate(content):
-        introduces = place == first - 1 and passage.is_heading and passage.path[:-2] == region[:-1]
-        above = passage.path[len(region) : passage.container_depth - 1]
-        is_record = passage.container.node.tag in ("article", "div") and any(step.node in widgets for step in above)
-        if passage.is_headline or introduces or (is_inside[place] and not is_record):
-            yield passage
-
-
-def read_page(title: str, tree: Node, root: Slot | None = None) -> Page:
-    """The passages of a page, aligned with the slots below ``root`` if there is one."""
-    passages = list(_passages((Step(tree, root, False),), 1, (), False))
-    is_titled = any(each.is_headline and each.text in title for each in passages)
-    return Page([passage for passage in passages if not passage.is_furniture], title if is_titled else None)
-
-
-def main_text(passages: list[Passage], template: Collection[int], richest: int) -> str:
-    """The article around the passage at place ``richest``, without those at the places of the ``template``."""
-    content = [passage for place, passage in enumerate(passages) if place not in template]
-    region = _widened(passages[richest].path[: passages[richest].container_depth], content)
-    # A box that the template gives a heading, such as the one above comments, is not part of the story.
-    widgets = {passages[place].container.node for place in template if passages[place].is_heading}
-    return "\n".join(passage.text for passage in _article(content, region, widgets))
-
-
-def _mean_weights(contents: list[dict[int, Passage]]) -> dict[Slot, float]:
-    weights, instances = Counter(), Counter()
-    for content in contents:
-        instances.update(step.slot for step in {passage.container for passage in content.values()})
-        for passage in content.values():
-            weights[passage.container.slot] += passage.weight
-    return {slot: weights[slot] / count for slot, count in instances.items()}
+class Alignment:
+    """Aligns one tree with the slots from the top down, without outlining a subtree again on each level."""
 
+    def __init__(self):
+        self._matcher = Matcher()
+        self._outlined: dict[Slot | Node, Outline] = {}
 
-def _as_node(numbered: list) -> Node:
-    """A tree of numbered slots as a page. The numbers go into the shapes, so that no two slots form a run."""
-    number, tag, name, below = numbered
-    children = [_as_node(child) for child in below]
-    return Node(tag, name, children=children, shape=hash((number, tag, name, *(child.shape for child in children))))
+    def _outlines(self, trees: list[Slot] | list[Node]) -> tuple[Outline, ...]:
+        pending, parents_first = list(trees), []
+        while pending:
+            if (tree := pending.pop()) not in self._outlined:
+                children = tree.children if isinstance(tree, Slot) else [run[0] for run in runs_of(tree)]
+                parents_first.append((tree, children))
+                pending += children
+        for tree, children in reversed(parents_first):
+            self._outlined[tree] = self._matcher.outline(tree.tag, tree.name, tuple(map(self._outlined.get, children)))
+        return tuple(map(self._outlined.get, trees))
+
+    def weight(self, slot: Slot, node: Node) -> int:
+        """Simple tree matching: how many nodes two trees have in common, those with the same name counting thrice.
+
+        Roots match if they have the same tag, unless their names have nothing in common.
+        """
+        return self._matcher.total(self._outlines([slot]), self._outlines([node]))
+
+    def child_slots(self, slot: Slot, nodes: list[Node]) -> list[Slot]:
+        """The slots of a node's children. New ones are put in after the last that matched."""
+        self._outlined.pop(slot, None)
+        shapes = tuple(node.shape for node in nodes)
+        if shapes not in slot.alignments:
+            matched = self._matcher.partners(self._outlines(slot.children), self._outlines(nodes))
+            partners, added, previous = [], {}, None
+            for place, node in enumerate(nodes):
+                if place in matched:
+                    partners.append(previous := slot.children[matched[place]])
+                else:
+                    partners.append(Slot(node.tag, node.name))
+                    added.setdefault(previous, []).append(partners[-1])
+            kept = (each for old in slot.children for each in (old, *added.get(old, ())))
+            slot.children, slot.alignments[shapes] = [*added.get(None, ()), *kept], partners
+        return slot.alignments[shapes]
 
 
 class Wrapper:
     def __init__(self):
         self.root = Slot("body", "")
         self._numbers = {self.root: 0}
-        self._stories: set[int] = set()
 
     def number(self, slot: Slot) -> int:
         """A number for a slot that stays the same as the wrapper grows. The root has 0."""
         return self._numbers.setdefault(slot, len(self._numbers))
 
-    def numbered_slots(self, slot: Slot | None = None) -> list:
-        """The tree of slots as plain values: a number, a tag, a name and the children."""
-        slot = slot or self.root
-        return [self.number(slot), slot.tag, slot.name, [self.numbered_slots(child) for child in slot.children]]
-
-    def absorb(self, numbered: list) -> list[int]:
-        """Align the ``numbered_slots`` of another wrapper, and return the number that each of them has here."""
-        numbers, pending = {}, [(self.root, _as_node(numbered), numbered)]
+    def numbered_slots(self) -> list[list]:
+        """The slots as plain values, parents first: a number, a tag, a name and the numbers of the children."""
+        listed, pending = [], [self.root]
         while pending:
-            slot, node, (number, _, _, below) = pending.pop()
-            numbers[number] = self.number(slot)
-            pending += zip(_child_slots(slot, node.children), node.children, below, strict=True)
-        return [numbers[number] for number in range(len(numbers))]
+            slot = pending.pop()
+            listed.append([self.number(slot), slot.tag, slot.name, list(map(self.number, slot.children))])
+            pending += slot.children
+        return listed
 
-    def align(self, title: str, tree: Node) -> Page:
-        """Learn from a page, and return its text outside of the elements that are marked as furniture."""
-        page = read_page(title, tree, self.root)
-        if not self._is_new_story(page):
-            return page._replace(is_copy=True)
-        for slot in {self.root, *(step.slot for passage in page.passages for step in passage.path)}:
-            slot.pages += 1
-        places = {(step.slot, hash(each.text)) for each in page.passages for step in (each.container, each.path[-1])}
-        for slot, text in places:
-            slot.texts[text] += 1
-        return page
-
-    def _is_new_story(self, page: Page) -> bool:
-        """Copies of a page must not testify that their article is constant."""
-        story = [passage.text for passage in page.passages if passage.is_in_story]
-        names = set(map(hash, page.names))
-        retold = sum(len(text) for text in story if hash(text) in self._stories)
-        is_new = 2 * retold <= sum(map(len, story)) and not names & self._stories
-        self._stories.update(names, map(hash, story))
-        return is_new
-
-    def _settle(self, slot: Slot) -> None:
-        """A slot that a good part of the pages have is constant if what it holds nearly always stands on others too."""
-        repeated = sum(pages for pages in slot.texts.values() if pages > 1)
-        is_common = slot.pages >= SLOT_SHARE * self.root.pages
-        slot.is_constant = is_common and repeated >= CONSTANT_SHARE * slot.texts.total()
-        for child in slot.children:
-            self._settle(child)
-
-    @staticmethod
-    def _is_template(passage: Passage) -> bool:
-        """Amid varying prose, a text must be on nearly all of several pages, as articles may well quote each other."""
-        slot, container, text = passage.path[-1].slot, passage.container.slot, hash(passage.text)
-        is_usual = container.texts[text] >= max(LEAST_PAGES, USUAL_SHARE * container.pages)
-        return (slot.is_constant and slot.texts[text] > 1) or is_usual
-
-    def main_texts(self, pages: list[Page]) -> Iterator[str]:
-        """The main text of each aligned page."""
-        self._settle(self.root)
-        contents = [
-            {place: passage for place, passage in enumerate(page.passages) if not self._is_template(passage)}
-            for page in pages
-        ]
-        stories = [content for page, content in zip(pages, contents, strict=True) if not page.is_copy]
-        mean_weights = _mean_weights(contents) | _mean_weights(stories)
-        for page, content in zip(pages, contents, strict=True):
-            if not content:
-                yield ""
-                continue
-            richest = max(content, key=lambda place: mean_weights[content[place].container.slot])
-            yield main_text(page.passages, set(range(len(page.passages))) - content.keys(), richest)
+    def absorb(self, numbered: list[list]) -> list[int]:
+        """Align the ``numbered_slots`` of another wrapper, and return the number that each of them has here."""
+        nodes = {}
+        for number, tag, name, below in reversed(numbered):
+            children = [nodes[child] for child in below]
+            # The numbers go into the shapes, so that no two slots form a run.
+            shape = hash((number, tag, name, *(child.shape for child in children)))
+            nodes[number] = Node(tag, name, children=children, shape=shape)
+        slots, alignment = {0: self.root}, Alignment()
+        for number, _, _, below in numbered:
+            slots.update(zip(below, alignment.child_slots(slots[number], nodes[number].children), strict=True))
+        return [self.number(slots[number]) for number in range(len(slots))]
