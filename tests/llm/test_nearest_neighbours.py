@@ -4,13 +4,14 @@ import pytest
 from tests.builders import NAN, table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import with_extras
+from zonemeter.llm import nearest_neighbours
 from zonemeter.llm.hnsw import Graph
 from zonemeter.llm.nearest_neighbours import build_index, search_index
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize("shape", ["even", "clustered", "unequal_lengths"])
+@pytest.mark.parametrize("shape", ["even", "clustered", "unequal_lengths", "one_giant"])
 def test_the_graph_recalls_the_true_neighbours(shape):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(1500, 32))
@@ -19,7 +20,8 @@ def test_the_graph_recalls_the_true_neighbours(shape):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     if shape == "unequal_lengths":
         points *= draw.lognormal(0, 1, (1500, 1))
-    points = points.astype(np.float32)
+    if shape == "one_giant":
+        points[700] *= 1e25
     graph = Graph.from_flat(points, *Graph.build(points, degree=16, breadth=64, seed=0).flat())
     found, exact = graph.search(points[-100:], 160)[:, :20], np.argsort(-points[-100:] @ points.T)[:, :20]
     assert len(graph.layers) > 1
@@ -30,8 +32,8 @@ def test_merged_shards_recall_the_true_neighbours_despite_a_crowd_of_copies(spar
     points = np.random.default_rng(1).normal(size=(1500, 16))
     points[::3] = points[0]
     vectors = table(spark, VECTORS, enumerate(points.tolist()))
-    index = build_index(vectors, shard_rows=600)
-    found = rows_of(search_index(index, vectors.where("vec_id % 20 = 0"), 10, breadth=40, skip_own=True, block_rows=40))
+    index, asked = build_index(vectors, shard_bytes=600 * 640), vectors.where("vec_id % 20 = 0")
+    found = rows_of(search_index(index, asked, 10, breadth=40, skip_own=True, visit_bytes=40 * 640))
     products = (points[::20, None] * points).sum(axis=2)
     products[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
     exact = np.argsort(-products, axis=1, kind="stable")[:, :10]
@@ -42,6 +44,31 @@ def test_merged_shards_recall_the_true_neighbours_despite_a_crowd_of_copies(spar
     assert [row[2] for row in found[:10]] == exact[0].tolist()
 
 
+@pytest.mark.parametrize("is_clustered", [True, False])
+def test_queries_visit_as_many_cells_as_their_recall_needs(spark, monkeypatch, is_clustered):
+    def noting(search, index, queries, last_stop, run=nearest_neighbours._Search.run):
+        last_stops.append(last_stop)
+        return run(search, index, queries, last_stop)
+
+    draw, last_stops = np.random.default_rng(2), []
+    points = draw.normal(size=(2000, 24)) + 5 * is_clustered * draw.normal(size=(40, 24))[draw.integers(40, size=2000)]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= 1 if is_clustered else 1e25
+    vectors = table(spark, VECTORS, enumerate(points.tolist()))
+    monkeypatch.setattr(nearest_neighbours._Search, "run", noting)
+    found = rows_of(search_index(build_index(vectors, cell_rows=125), vectors.where("vec_id % 2 = 0"), 10))
+    exact = np.argsort(-points @ points.T)[:, :10]
+    assert len(found) == 10_000
+    assert np.mean([vec_id in exact[query] for query, _, vec_id, _ in found]) >= 0.95
+    assert (last_stops[-1] < 3) == is_clustered
+
+
+def test_a_query_goes_on_to_further_cells_until_it_has_enough_neighbours(spark):
+    vectors = table(spark, VECTORS, enumerate(np.random.default_rng(3).normal(size=(200, 4)).tolist()))
+    found = search_index(build_index(vectors, cell_rows=40), vectors.limit(3), 500, skip_own=True, coverage=0)
+    assert found.count() == 3 * 199
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1e200, 0.0]), (5, [1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [float("inf"), 1.0]]

@@ -2,7 +2,8 @@
 
 Nodes are numbered from the highest level down, so a layer holds the first so many nodes and node 0 is the
 entry point. A layer is one matrix of neighbours, filled up with -1. Searches and insertions are made in
-batches that take their steps together.
+batches that take their steps together. A vector is held as a direction in single precision and a scale in double
+precision, so that vectors of very different lengths can share a graph.
 """
 
 from dataclasses import dataclass
@@ -14,12 +15,9 @@ from zonemeter.llm.arrays import ranges
 _BATCH = 512
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The inner product of each query with the wanted nodes of its row, and minus infinity elsewhere."""
-    products = np.full(nodes.shape, -np.inf, np.float32)
-    repeated = np.repeat(queries, wanted.sum(axis=1), axis=0)
-    products[wanted] = np.einsum("ij,ij->i", repeated, vectors.take(nodes[wanted], axis=0))
-    return products
+def directions_of(vectors: np.ndarray) -> np.ndarray:
+    """Each vector divided by its largest component, which leaves the order of its inner products as it is."""
+    return (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _best(count: int, scores: np.ndarray, *alongside: np.ndarray) -> list[np.ndarray]:
@@ -30,7 +28,8 @@ def _best(count: int, scores: np.ndarray, *alongside: np.ndarray) -> list[np.nda
 
 @dataclass(frozen=True)
 class Graph:
-    vectors: np.ndarray
+    directions: np.ndarray
+    scales: np.ndarray
     layers: list[np.ndarray]
 
     @classmethod
@@ -51,7 +50,9 @@ class Graph:
         """The graph whose layers have the given numbers of nodes and lie end to end in ``neighbours``."""
         degree = len(neighbours) // (sizes[0] + sum(sizes))
         parts = np.split(neighbours, degree * (sizes[0] + np.cumsum(sizes[:-1], dtype=int)))
-        return cls(vectors, [part.reshape(size, -1) for part, size in zip(parts, sizes, strict=True)])
+        layers = [part.reshape(size, -1) for part, size in zip(parts, sizes, strict=True)]
+        # Two directions have a product of at most their number of dimensions, so nothing overflows.
+        return cls(directions_of(vectors), np.abs(vectors).max(axis=1).astype(float) / vectors.shape[1], layers)
 
     def flat(self) -> tuple[np.ndarray, list[int]]:
         return np.concatenate([layer.reshape(-1) for layer in self.layers]), [len(layer) for layer in self.layers]
@@ -59,24 +60,31 @@ class Graph:
     def search(self, queries: np.ndarray, breadth: int) -> np.ndarray:
         """The ``breadth`` best nodes found for each query, best first and filled up with -1."""
         found = []
-        for batch in np.array_split(queries, len(queries) // _BATCH + 1):
+        for batch in np.array_split(directions_of(queries), len(queries) // _BATCH + 1):
             nodes = np.zeros((len(batch), 1), np.int32)
             for level in reversed(range(len(self.layers))):
                 nodes = self._explore(batch, nodes, self.layers[level], 1 if level else breadth)
             found.append(nodes)
         return np.vstack(found)
 
+    def _products(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The inner product of each direction with the wanted nodes of its row, and minus infinity elsewhere."""
+        products, met = np.full(nodes.shape, -np.inf), nodes[wanted]
+        repeated = np.repeat(queries, wanted.sum(axis=1), axis=0)
+        products[wanted] = np.einsum("ij,ij->i", repeated, self.directions.take(met, axis=0)) * self.scales.take(met)
+        return products
+
     def _explore(self, queries: np.ndarray, entries: np.ndarray, layer: np.ndarray, breadth: int) -> np.ndarray:
         """Best-first search of one layer, until each query has expanded all of its ``breadth`` best nodes."""
         found = np.full((len(queries), breadth), -1, np.int32)
-        nodes, scores, is_open = found.copy(), np.full(found.shape, -np.inf, np.float32), np.zeros(found.shape, bool)
+        nodes, scores, is_open = found.copy(), np.full(found.shape, -np.inf), np.zeros(found.shape, bool)
         is_seen = np.zeros((len(queries), len(layer) + 1), bool)
         is_seen[:, -1] = True
         rows, met = np.arange(len(queries)), entries
         while len(rows):
             is_fresh = ~is_seen[rows[:, None], met]
             is_seen[rows[:, None], met] = True
-            products = _products(queries[rows], self.vectors, met, is_fresh)
+            products = self._products(queries[rows], met, is_fresh)
             pooled = np.hstack([scores, products]), np.hstack([nodes, met]), np.hstack([is_open, is_fresh])
             scores, nodes, is_open = _best(breadth, *pooled)
             if not (going := is_open.any(axis=1)).all():
@@ -89,10 +97,12 @@ class Graph:
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose neighbours: first those nearer to the node than to any chosen before, then the best others."""
-        scores = _products(self.vectors[nodes], self.vectors, candidates, candidates >= 0)
+        scores = self._products(self.directions[nodes], candidates, candidates >= 0)
         scores, candidates = _best(max(count, (candidates >= 0).sum(axis=1).max()), scores, candidates)
-        points = self.vectors[candidates]
-        shadows = points @ points.transpose(0, 2, 1) > scores[:, None, :]
+        everyone = np.column_stack([nodes, candidates])
+        points = self.directions[everyone]
+        nearness = points @ points[:, 1:].transpose(0, 2, 1) * self.scales[everyone, None]
+        shadows = nearness[:, 1:] > nearness[:, :1]
         is_chosen = candidates >= 0
         for rank in range(candidates.shape[1] - 1):
             is_chosen[:, rank + 1 :] &= ~(shadows[:, rank, rank + 1 :] & is_chosen[:, rank, None])
@@ -103,15 +113,16 @@ class Graph:
         for layer in reversed(self.layers):
             joining, width = batch[batch < len(layer)], layer.shape[1]
             passing = slice(len(joining), None)
-            entries[passing] = self._explore(self.vectors[batch[passing]], entries[passing], layer, 1)
+            entries[passing] = self._explore(self.directions[batch[passing]], entries[passing], layer, 1)
             if not len(joining):
                 continue
-            points = self.vectors[joining]
+            points = self.directions[joining]
             reached = self._explore(points, entries[: len(joining)], layer, max(breadth, width))
             entries[: len(joining)] = reached[:, :1]
             # The graph does not hold the batch yet, so each node also meets those before it in the batch.
             earlier = np.where(joining < joining[:, None], joining, -1)
-            _, earlier = _best(width, np.where(earlier >= 0, points @ points.T, -np.inf), earlier)
+            products = points @ points.T * self.scales[joining]
+            _, earlier = _best(width, np.where(earlier >= 0, products, -np.inf), earlier)
             layer[joining] = self._diverse(joining, np.hstack([reached, earlier]), width)
             self._link_back(layer, joining)
 

@@ -1,22 +1,36 @@
-"""Approximate nearest neighbours by inner product, from one small-world graph for each random shard.
+"""Approximate nearest neighbours by inner product, from one small-world graph for each shard.
 
-The index is a table with one row per shard, whose vectors and neighbours are flat binary arrays. Blocks of
-queries visit every shard. What the graph finds is scored again exactly, and the shards' best are merged.
+The index is a table with one row per shard, whose vectors and neighbours are flat binary arrays. A shard is a cell of
+similar directions, or a random part of one that is too large. A query visits the cells with the nearest centres, as
+many as a trial with some of the queries shows to be needed. What a graph finds is scored again exactly, and the
+shards' best are merged.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.arrays import bounds_of, ranges
+from zonemeter.llm.cells import as_matrix, by_dimensions, fit_centres, with_cell
 from zonemeter.llm.hnsw import Graph
 from zonemeter.llm.storage import stored
-from zonemeter.llm.tasks import shuffle_partitions
-from zonemeter.plans.joins import broadcast_if_small
+from zonemeter.llm.tasks import share, shuffle_partitions
+from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
 
+SHARD_BYTES = 32 << 20
+
+# So many queries visit all cells, to learn in how many of the nearest their neighbours lie.
+_TRIAL_QUERIES = 256
+_QUERIES_AT_ONCE = 2048
+_CELL, _SHARD = ["dimensions", "cell"], ["dimensions", "cell", "shard"]
 _ARRAYS = {"vectors": "<f8", "vec_ids": "<i8", "id_bounds": "<i8", "neighbours": "<i4", "layer_sizes": "<i8"}
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "stop": pa.int32()})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -26,113 +40,164 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(takes_part).withColumn("dimensions", F.size("embedding"))
 
 
-def _in_parts(vectors: DataFrame, part: str, part_rows: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct usable rows with a random ``part``, and the number of ``parts`` for each number of dimensions."""
-    rows = materialize(_usable(vectors).distinct())
-    parts = F.ceil(F.count("*") / part_rows).alias("parts")
-    sizes = broadcast_if_small(materialize(rows.groupBy("dimensions").agg(parts)))
-    lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), "parts")
-    return rows.join(sizes, "dimensions").withColumn(part, lot).drop("parts"), sizes
-
-
-def _for_every(rows: DataFrame, part: str, sizes: DataFrame) -> DataFrame:
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return rows.join(sizes, "dimensions").withColumn(part, every_part).drop("parts")
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Scaled so that nothing overflows, which leaves the order of inner products as it is."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _parts_needed(part_bytes: int) -> Column:
+    """An aggregate: the parts that a group of vectors fills, each with its components and room in a graph."""
+    return F.ceil(F.sum(8 * F.col("dimensions") + 512) / part_bytes)
 
 
 def build_index(
     vectors: DataFrame,
     path: str | None = None,
-    shard_rows: int = 8192,
+    cell_rows: int = 4096,
+    shard_bytes: int = SHARD_BYTES,
     degree: int = 16,
     breadth: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Index all ``vectors`` (``vec_id``, ``embedding``) and store the index as Parquet, at ``path`` if one is given.
 
-    A task holds one shard of about ``shard_rows``; as every query visits every shard, choose it as large as
-    executors allow. ``degree`` and ``breadth`` are the graph's M and efConstruction. Equal vectors share a node,
-    so copies cannot trap a search.
+    The centres of cells with about ``cell_rows`` are fitted on a sample of ``cells.SAMPLE_VALUES`` components. A task
+    holds one shard, of at most about ``shard_bytes``. ``degree`` and ``breadth`` are the graph's M and efConstruction.
+    Equal vectors share a node, so copies cannot trap a search.
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or has a null or non-finite
-    component. Repeated rows count once, and other columns are ignored.
+    component. Repeated rows count once, other columns are ignored, and no rows give an index that finds nothing.
     """
     if degree < 2:
         raise ValueError("a node needs at least two neighbours")
+    usable = materialize(_usable(vectors).distinct())
+    centres = share(vectors.sparkSession, fit_centres(usable, cell_rows, seed))
 
     def build(rows: pa.Table) -> pa.Table:
-        distinct, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
+        distinct, nodes = np.unique(as_matrix(rows["embedding"]), axis=0, return_inverse=True)
         shuffled = np.random.default_rng(seed).permutation(len(distinct))
         points, nodes, ids = distinct[shuffled], np.argsort(shuffled)[nodes.ravel()], rows["vec_id"].to_numpy()
-        graph = Graph.build(_single_precision(points), degree, breadth, seed)
+        graph = Graph.build(points, degree, breadth, seed)
         arrays = points, ids[np.lexsort([ids, nodes])], bounds_of(np.bincount(nodes)), *graph.flat()
         packed = {name: [np.asarray(data, _ARRAYS[name]).tobytes()] for name, data in zip(_ARRAYS, arrays, strict=True)}
-        return pa.table({"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], **packed})
-
-    sharded, _ = _in_parts(vectors, "shard", shard_rows, seed)
-    shards = sharded.repartition(shuffle_partitions(vectors), "dimensions", "shard").groupBy("dimensions", "shard")
-    columns = ", ".join(["dimensions int, shard long", *(f"{name} binary" for name in _ARRAYS)])
-    return stored(shards.applyInArrow(build, columns), path)
-
-
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int, breadth: int, skip_own: bool) -> pa.Table:
-    arrays = {name: np.frombuffer(shard[name][0].as_py(), dtype) for name, dtype in _ARRAYS.items()}
-    asked, query_ids, bounds = _matrix(queries), queries["vec_id"].to_numpy(), arrays["id_bounds"]
-    points = arrays["vectors"].reshape(-1, asked.shape[1])
-    graph = Graph.from_flat(_single_precision(points), arrays["neighbours"], arrays["layer_sizes"].tolist())
-    found = graph.search(_single_precision(asked, axis=1), max(breadth, k + 1))
-
-    # Summing in the order of the dimensions gives equal vectors the very same score in every shard.
-    scores = np.zeros(found.shape)
-    for of_queries, of_points in zip(asked.T, np.ascontiguousarray(points.T), strict=True):
-        scores += of_queries[:, None] * of_points[found]
-    scores[found < 0] = -np.inf
-    rows, columns = np.nonzero((found >= 0) & ~(scores < np.sort(scores, axis=1)[:, [-k - 1]]))
-    nodes = found[rows, columns]
-    copies = np.minimum(bounds[nodes + 1] - bounds[nodes], k + 1)
-    ids, scores = arrays["vec_ids"][ranges(bounds[nodes], copies)], np.repeat(scores[rows, columns], copies)
-    rows = np.repeat(rows, copies)
-    order = np.lexsort([ids, -scores, rows])
-    if skip_own:
-        order = order[(ids != query_ids[rows])[order]]
-    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return pa.table({"query_id": query_ids[rows[best]], "vec_id": ids[best], "score": scores[best]})
+        dimensions, cell = (rows[name][0].as_py() for name in _CELL)
+        centre = centres()[dimensions][cell].tobytes() if dimensions in centres() else b""
+        return pa.table({name: rows[name][:1] for name in _SHARD} | {"rows": [len(rows)], "centre": [centre]} | packed)
+
+    placed = materialize(with_cell(usable, centres))
+    sizes = placed.groupBy(_CELL).agg(_parts_needed(shard_bytes).alias("shards"))
+    lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), "shards")
+    shards = lookup(placed, sizes, _CELL).withColumn("shard", lot).repartition(shuffle_partitions(vectors), *_SHARD)
+    columns = ["dimensions int, cell long, shard long, rows long", *(f"{name} binary" for name in ("centre", *_ARRAYS))]
+    return stored(shards.groupBy(_SHARD).applyInArrow(build, ", ".join(columns)), path)
+
+
+class _Shard:
+    def __init__(self, row: pa.Table):
+        arrays = {name: np.frombuffer(row[name][0].as_py(), dtype) for name, dtype in _ARRAYS.items()}
+        points = arrays["vectors"].reshape(-1, row["dimensions"][0].as_py())
+        self._graph = Graph.from_flat(points, arrays["neighbours"], arrays["layer_sizes"].tolist())
+        self._axes, self._ids, self._bounds = np.ascontiguousarray(points.T), arrays["vec_ids"], arrays["id_bounds"]
+
+    def search(self, queries: pa.Table, k: int, breadth: int, skip_own: bool) -> pa.Table:
+        asked, query_ids, bounds = as_matrix(queries["embedding"]), queries["vec_id"].to_numpy(), self._bounds
+        found = self._graph.search(asked, max(breadth, k + 1))
+
+        # Summing in the order of the dimensions gives equal vectors the very same score in every shard.
+        scores = np.zeros(found.shape)
+        for of_queries, of_points in zip(asked.T, self._axes, strict=True):
+            scores += of_queries[:, None] * of_points[found]
+        scores[found < 0] = -np.inf
+        rows, columns = np.nonzero((found >= 0) & ~(scores < np.sort(scores, axis=1)[:, [-k - 1]]))
+        nodes = found[rows, columns]
+        copies = np.minimum(bounds[nodes + 1] - bounds[nodes], k + 1)
+        ids, scores = self._ids[ranges(bounds[nodes], copies)], np.repeat(scores[rows, columns], copies)
+        rows = np.repeat(rows, copies)
+        order = np.lexsort([ids, -scores, rows])
+        if skip_own:
+            order = order[(ids != query_ids[rows])[order]]
+        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+        askers = queries.select(["vec_id", "stop"]).take(rows[best])
+        return pa.table([askers["vec_id"], ids[best], scores[best], askers["stop"]], schema=_FOUND)
+
+
+def _cell_map(index: DataFrame) -> dict[int, list[np.ndarray]]:
+    """The numbers, sizes and centres of the cells that have one, which are no more than ``fit_centres`` gave."""
+    cells = {}
+    for row in sorted(index.where(F.length("centre") > 0).groupBy(*_CELL, "centre").sum("rows").collect()):
+        cells.setdefault(row.dimensions, []).append((row.cell, row[-1], np.frombuffer(row.centre, np.float32)))
+    return {dimensions: list(map(np.array, zip(*rows, strict=True))) for dimensions, rows in cells.items()}
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    breadth: int
+    skip_own: bool
+    visit_bytes: int
+    cell_map: Callable[[], dict[int, list[np.ndarray]]]
+
+    def _itineraries(self, embeddings: pa.Array, last_stop: float) -> pa.Array:
+        """The cells to visit, nearest first. A query goes on past the last stop until it has met enough rows."""
+        itineraries = [[0]] * len(embeddings)
+        for dimensions, (rows, directions) in by_dimensions(embeddings).items():
+            if dimensions in self.cell_map():
+                cells, sizes, centres = self.cell_map()[dimensions]
+                for row, direction in zip(rows, directions, strict=True):
+                    order = np.argsort(-(centres @ direction), kind="stable")
+                    enough = np.searchsorted(np.cumsum(sizes[order]), self.k + 1)
+                    itineraries[row] = cells[order[np.arange(len(order)) <= max(last_stop, enough)]]
+        return pa.array(itineraries, pa.list_(pa.int64()))
+
+    def _visit(self, shard: pa.Table, queries: pa.Table) -> pa.Table:
+        opened = _Shard(shard)
+        blocks = (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE))
+        found = [opened.search(block, self.k, self.breadth, self.skip_own) for block in blocks]
+        return pa.concat_tables([_FOUND.empty_table(), *found])
+
+    def run(self, index: DataFrame, queries: DataFrame, last_stop: float) -> DataFrame:
+        """The merged results, with the ``stop`` on the query's way at which each was found."""
+
+        @F.arrow_udf("array<long>")
+        def itinerary(embeddings: pa.Array) -> pa.Array:
+            return self._itineraries(embeddings, last_stop)
+
+        routed = materialize(queries.withColumn("cells", itinerary("embedding")))
+        visits = routed.select(*queries.columns, F.posexplode("cells").alias("stop", "cell"))
+        # A graph goes to a second task only if its visitors outweigh it.
+        turns = materialize(visits.groupBy(_CELL).agg(_parts_needed(self.visit_bytes).alias("turns")))
+        shards = lookup(index, turns, _CELL)
+        visits = lookup(visits, shards.select(*(F.col(name).alias(name) for name in (*_SHARD, "turns"))), _CELL)
+        sides = (
+            shards.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))),
+            visits.withColumn("turn", F.pmod(F.xxhash64("vec_id", "embedding"), "turns")),
+        )
+        keys, columns = (*_SHARD, "turn"), from_arrow_schema(_FOUND)
+        hosts, visitors = (side.repartition(shuffle_partitions(index), *keys).groupBy(*keys) for side in sides)
+        found = hosts.cogroup(visitors).applyInArrow(lambda shard, rows: self._visit(shard, rows), columns)
+        merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("stop").alias("stop"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return merged.select("query_id", rank.alias("rank"), "vec_id", "score", "stop").where(F.col("rank") <= self.k)
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, breadth: int = 160, skip_own: bool = False, block_rows: int = 2048
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    breadth: int = 160,
+    skip_own: bool = False,
+    coverage: float = 0.98,
+    visit_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query (``vec_id``, ``embedding``), or all if there are fewer.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
     Ties go to the smaller id. ``breadth`` is the graph's efSearch. With ``skip_own`` a query does not find rows
-    with its own id.
+    with its own id. Queries visit as many cells as held the share ``coverage`` of the neighbours in a trial: few if
+    the vectors cluster, nearly all if they do not. A task takes about ``visit_bytes`` of queries to one shard.
 
     Queries that could not be indexed find nothing, and the others only vectors of their own length. Different
-    vectors under one id, as queries or as rows, count as one with their best score.
+    vectors under one id, as queries or as rows, count as one with their best score. No queries give no rows.
     """
-    keys, partitions = ("dimensions", "shard", "block"), shuffle_partitions(index)
-    blocks, block_counts = _in_parts(queries, "block", block_rows, seed=0)
-    shard_counts = materialize(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("parts")))
-    shards = _for_every(index, "block", block_counts)
-    blocks = _for_every(blocks, "shard", broadcast_if_small(shard_counts))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if len(shard) and len(block):
-            return _search_shard(shard, block, k, breadth, skip_own)
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-
-    shards, blocks = (side.repartition(partitions, *keys).groupBy(*keys) for side in (shards, blocks))
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asked, cell_map, last_stop = materialize(_usable(queries).distinct()), _cell_map(index), None
+    search = _Search(k, breadth, skip_own, visit_bytes, share(index.sparkSession, cell_map))
+    if cell_map and coverage < 1:
+        routed = asked.where(F.col("dimensions").isin(list(cell_map)))
+        trial = search.run(index, routed.orderBy(F.xxhash64("vec_id", "embedding")).limit(_TRIAL_QUERIES), np.inf)
+        last_stop = trial.agg(F.ceil(F.percentile("stop", coverage))).first()[0]
+    return search.run(index, asked, np.inf if last_stop is None else last_stop).drop("stop")
