@@ -3,6 +3,7 @@
 import json
 import re
 import struct
+from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import pairwise
 
@@ -10,11 +11,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from zonemeter.llm.words import WHITE_SPACE, WordMemo, any_of, split_words, stretches
+from zonemeter.llm.arrays import bounds_of, hash_rows
+from zonemeter.llm.words import WHITE_SPACE, any_of, split_words, stretches
 
 # How token ids are stored: unsigned, 32 bits, least significant byte first.
 TOKEN_ID = np.dtype("<u4")
 
+# A slot of the memo has room for a word and for its ids, each followed by a byte for its length.
+_WORD_BYTES, _IDS_BYTES = 23, 8 * TOKEN_ID.itemsize
+
 _PUNCTUATION = b".,;:!?"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 _LATIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_PUNCTUATION.decode()}]?)")
@@ -71,6 +76,44 @@ def _encode_word(tokenizer: Tokenizer, letters: dict[int, str], word: bytes) ->
     return _as_bytes([token.id for token in (tokens + model.tokenize(plain[2]) if plain[2] else tokens)])
 
 
+def _padded(values: np.ndarray | list[bytes], room: int) -> np.ndarray:
+    """Byte strings as rows that end with their length, which is one more than the room for those that do not fit."""
+    rows = np.array(values, f"S{room + 1}").view(np.uint8).reshape(-1, room + 1)
+    rows[:, -1] = np.minimum(np.fromiter(map(len, values), np.int64), room + 1)
+    return rows
+
+
+class _IdMemo:
+    """The ids of words in two arrays of fixed size, which hold several times as many as a dictionary would.
+
+    A word has one slot, by its hash, and displaces the word that was there. The few that overflow it are not kept.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes], most_bytes: int):
+        slots = most_bytes // (_WORD_BYTES + _IDS_BYTES + 2) + 1
+        self._encode = encode
+        self._words, self._ids = (np.zeros((slots, room + 1), np.uint8) for room in (_WORD_BYTES, _IDS_BYTES))
+
+    def ids_of(self, words: np.ndarray) -> pa.Array:
+        """The ids of distinct words, none of which is empty."""
+        keys = _padded(words, _WORD_BYTES)
+        slots = (hash_rows(keys.view(np.uint64).T) % np.uint64(len(self._words))).astype(np.int64)
+        is_new = (self._words.take(slots, axis=0).view(np.uint64) != keys.view(np.uint64)).any(axis=1)
+        held = self._ids.take(slots[~is_new], axis=0)
+        buffers = bounds_of(held[:, -1]), held[np.arange(_IDS_BYTES + 1) < held[:, -1:]]
+        known = pa.Array.from_buffers(pa.large_binary(), len(held), [None, *map(pa.py_buffer, buffers)])
+
+        fresh = list(map(self._encode, words[is_new]))
+        self._keep(slots[is_new], keys[is_new], _padded(fresh, _IDS_BYTES))
+        places = np.where(is_new, len(known) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([known, pa.array(fresh, known.type)]).take(places)
+
+    def _keep(self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> None:
+        fitting = np.flatnonzero((keys[:, -1] <= _WORD_BYTES) & (ids[:, -1] <= _IDS_BYTES))
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        self._words[taken], self._ids[taken] = keys[fitting[firsts]], ids[fitting[firsts]]
+
+
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` file, without added special tokens, truncation or padding.
 
@@ -85,9 +128,9 @@ class TextEncoder:
         self.word_by_word = _works_word_by_word(self._tokenizer)
 
     @cached_property
-    def _memo(self) -> WordMemo:
+    def _memo(self) -> _IdMemo:
         """It does not refer back to the encoder, so it is freed as soon as a worker lets go of that."""
-        return WordMemo(partial(_encode_word, self._tokenizer, _plain_letters(self._tokenizer)), self._memo_bytes)
+        return _IdMemo(partial(_encode_word, self._tokenizer, _plain_letters(self._tokenizer)), self._memo_bytes)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as ``TOKEN_ID`` values. Null has none. A single text is read stretch by stretch."""
@@ -102,7 +145,6 @@ class TextEncoder:
 
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts, WHITE_SPACE, keep_case=True, endings=_PUNCTUATION)
-        known = pa.array(list(map(self._memo.__getitem__, words.spellings())), pa.large_binary())
-        _, offsets, ids = known.take(words.codes).buffers()
+        _, offsets, ids = self._memo.ids_of(words.spellings()).take(words.codes).buffers()
         edges = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.bounds]
         return [ids[start:end].to_pybytes() for start, end in pairwise(edges.tolist())]
