@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which holds the
 ``labels`` and ``benchmark`` tables. The three filters return rows unchanged, whatever columns they have. A null
 or empty text is scored as the empty text, is nobody's copy, leaks nothing, and is packed as the end token alone.
-Of repeated rows with words one stays, and no documents give no pieces.
+Of repeated rows with words one stays, and no documents give no pieces. Every stage reads a text whole, however long
+it is; the filters take some tens of bytes of a worker's memory for each of its words meanwhile.
 """
 
 from pyspark.sql import DataFrame, SparkSession
