@@ -105,6 +105,23 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     assert_rows(found.select(*columns), expected)
 
 
+def test_descending_the_trees_finds_what_comparing_all_records_does(spark):
+    draw = random.Random(1)
+    home = {(file, offset): draw.randbytes(32) for file in "abc" for offset in draw.sample(range(100_000), 700)}
+    far = {place: draw.choices([digest, draw.randbytes(32)], [99, 1])[0] for place, digest in home.items()}
+    far = {place: digest for place, digest in far.items() if draw.random() > 0.01}
+    far |= {("b", draw.randrange(200_000)): draw.randbytes(32) for _ in range(9)}
+    replicas = {"home": home, "far": far}
+    rows = [(name, *place, 1, None, None, digest) for name in replicas for place, digest in replicas[name].items()]
+    found = audit(build_forest(table(spark, DIGESTS, rows), leaf_bytes=1000, fan_out=8), "home", ["far"])
+    expected = [
+        (*place, "missing" if place not in far else "extra" if place not in home else "altered")
+        for place in home | far
+        if home.get(place) != far.get(place)
+    ]
+    assert_rows(found.select("file", "offset", "record_state"), expected)
+
+
 def test_a_root_hashes_its_records_in_order_whatever_else_the_rows_hold(spark):
     rows = [(replica, "f", offset, 5, None, None, bytes([offset])) for replica in "ab" for offset in (16, 0)]
     rows += [rows[0], *((*place, 1, None, None, b"") for place in [(None, "f", 1), ("a", None, 1), ("b", "f", None)])]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import prose, with_extras
-from zonemeter.llm import templates, tree_matching
+from zonemeter.llm import storage, templates, tree_matching
 from zonemeter.llm.articles import Verdict, main_text, read_page
 from zonemeter.llm.dom import parse
 from zonemeter.llm.html_extraction import extract_main_text
@@ -215,5 +215,7 @@ def test_copies_with_ids_of_their_own_do_not_hide_the_template_of_their_host(spa
 
 def test_the_template_is_learnt_from_the_whole_host_however_small_its_cohorts(spark, monkeypatch):
     monkeypatch.setattr(templates, "_FAN_IN", 5)
+    for module in (storage, templates):
+        monkeypatch.setattr(module, "_BROADCAST_BYTES", 0)
     sites = [*LAYOUTS, "discussed, 5000 deep"]
     assert texts_by_site(spark, sites, cohort_pages=1) == {site: [text for _, text in SITES[site]] for site in sites}

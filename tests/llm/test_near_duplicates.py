@@ -9,6 +9,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import ascii_words, documents, odd_documents, words
 from zonemeter.llm import shingles
 from zonemeter.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
+from zonemeter.llm.queries import near_duplicate_groups
 from zonemeter.llm.shingles import spanning_links, super_min_hash
 
 
@@ -77,3 +78,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert_rows(group_near_duplicates(documents(spark, [])), [])
+
+
+def test_the_standard_query_links_from_exactly_85_percent(spark, tmp_path):
+    # The first 89 of 104 words have 85 of its 100 shingles, and the first 88 have 84.
+    lengths = {1: ("a", 104), 2: ("a", 89), 3: ("b", 104), 4: ("b", 88)}
+    rows = [(doc_id, " ".join(f"{stem}{n}" for n in range(length))) for doc_id, (stem, length) in lengths.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 100, 1, True), (2, 85, 1, False), (3, 100, 3, True), (4, 84, 4, True)]
+    assert_rows(near_duplicate_groups(spark, str(tmp_path)).drop("group_size"), expected)

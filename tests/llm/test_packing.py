@@ -1,10 +1,12 @@
 import os
 import random
+import zlib
 from collections import Counter
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 from zonemeter.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
+from zonemeter.llm.queries import packed_pieces
 from zonemeter.llm.tokenizing import TextEncoder
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -100,5 +103,15 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     assert_rows(sequences, [(1, 3, as_bytes([5, 6, 7, 300, 300, 300])), (2, 4, as_bytes([1, 2, 3, 4]))])
 
 
+def test_the_standard_query_digests_the_ids_of_every_piece(spark, data_dir):
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    expected = [
+        (doc_id, start, len(ids[start : start + 4096]), zlib.crc32(as_bytes(ids[start : start + 4096])), len(ids))
+        for doc_id, ids in ((row["doc_id"], [*plain_ids(row["text"]), 2]) for row in rows)
+        for start in range(0, len(ids), 4096)
+    ]
+    assert_rows(packed_pieces(spark, data_dir).drop("sequence_id", "offset"), expected)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert_rows(pack_documents(documents(spark, []), tokenizer_file(WORD_BPE), 16, 2), [])

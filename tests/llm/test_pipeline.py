@@ -1,6 +1,7 @@
-"""The stages together, on a corpus whose texts and insults are made up for the test."""
+"""The stages alone and together, on a corpus whose texts and insults are made up for the test."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,15 +23,42 @@ def folder_with(spark, tmp_path):
     return write
 
 
-def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, folder_with):
+@pytest.fixture
+def planted(folder_with):
     draw = random.Random(11)
     clean, item = [(doc_id, prose(draw, 60, 300)) for doc_id in range(200)], prose(draw, 20)
     toxic = [(doc_id, f"grobnak {prose(draw, 60, 300)} grobnak") for doc_id in range(200, 240)]
     copies = [(300, clean[0][1]), (301, f"{clean[1][1]} more"), clean[2]]
     leaks = [(400, f"{prose(draw, 50, 300)} {item}")]
     labels = [(doc_id, 0) for doc_id in range(100)] + [(doc_id, 1) for doc_id in range(200, 225)]
-    docs = clean + toxic + copies + leaks + odd_documents(500)
-    pieces = corpus_pipeline.run(spark, folder_with(docs, labels, [(1, item)]))
+    return folder_with(clean + toxic + copies + leaks + odd_documents(500), labels, [(1, item)])
+
+
+@pytest.mark.parametrize(
+    ("stage", "removed"),
+    [("toxicity", range(200, 240)), ("near_duplicates", [2, 300, 301, 503]), ("decontamination", [400])],
+)
+def test_a_filter_alone_removes_only_its_own_cases_and_keeps_all_columns(spark, planted, stage, removed):
+    docs = spark.read.parquet(f"{planted}/documents.parquet")
+    before, after = Counter(rows_of(docs)), Counter(rows_of(dict(corpus_pipeline.STAGES)[stage](spark, docs, planted)))
+    assert after <= before
+    assert sorted(row[0] for row in (before - after).elements()) == list(removed)
+
+
+def test_packing_alone_starts_a_piece_for_every_row(spark, planted):
+    docs = spark.read.parquet(f"{planted}/documents.parquet")
+    pieces = corpus_pipeline.pack(spark, docs, planted)
+    assert_rows(pieces.where("start = 0").select("doc_id"), rows_of(docs.select("doc_id")))
+
+
+def test_a_text_of_twenty_megabytes_passes_every_stage_whole(spark, folder_with):
+    text = " ".join(random.Random(12).choices("the of and house water small green people".split(), k=4_000_000))
+    pieces = corpus_pipeline.run(spark, folder_with([(1, text), (2, "short")], items=[(1, text[-200:])]))
+    assert_rows(pieces.groupBy("doc_id").sum("length"), [(1, 4_000_001), (2, 2)])
+
+
+def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, planted):
+    pieces = corpus_pipeline.run(spark, planted)
     expected = [*range(200), *range(500, 506), 500, 503, None, None]
     assert_rows(pieces.where("start = 0").select("doc_id"), [(doc_id,) for doc_id in expected])
     assert max(rows_of(pieces.selectExpr("offset + length AS fill"))) == (4096,)

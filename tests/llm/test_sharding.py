@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -50,6 +51,20 @@ def test_the_shuffle_is_uniform_exact_and_repeatable(spark):
     assert rows_of(shuffle_into_shards(rows, 4)) == found != rows_of(shuffle_into_shards(rows, 4, seed=1))
 
 
+def test_every_arrangement_of_three_rows_is_as_likely_as_in_a_plain_shuffle(spark):
+    def chi_squared(shards, slots):
+        # Two neighbours from the first partition and a row from the second.
+        trios = np.column_stack([np.arange(0, 24_000, 2), np.arange(1, 24_000, 2), np.arange(24_000, 36_000)])
+        seen = Counter(zip(map(tuple, shards[trios]), map(tuple, np.argsort(slots[trios])), strict=True))
+        arrangements = list(product(product(range(2), repeat=3), permutations(range(3))))
+        return sum((seen[each] - 250) ** 2 / 250 for each in arrangements)
+
+    _, shards, slots = np.array(rows_of(shuffle_into_shards(spark.range(48_000, numPartitions=2), 2))).T
+    plain = np.divmod(np.random.default_rng(0).permutation(48_000), 24_000)
+    # With 47 degrees of freedom, chance exceeds this once in a thousand times.
+    assert max(chi_squared(shards, slots), chi_squared(*plain)) < 82.7
+
+
 def test_odd_and_repeated_rows_all_get_a_place_of_their_own(spark):
     docs = documents(spark, odd_documents(0) + [(7, "copy")] * 5, "row", "source", "rank", "shard", "lot")
     shuffled = shuffle_into_shards(docs, 20)

@@ -157,7 +157,8 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. Texts of any length are searched whole. Repeated
     documents and null ids each keep their row. An item id counts once however many rows it has, and an item
-    without one hits words but is not listed. Other columns are ignored. An empty benchmark hits nothing.
+    without one hits words but is not listed. Other columns are ignored. An empty benchmark hits nothing, and no
+    documents give no rows.
     """
     return _with_matches(docs.select("doc_id", "text"), benchmark, window, index_bytes).select(
         "row.doc_id", "matches.*", _hit_words().alias("n_hit"), _is_contaminated(percent).alias("contaminated")

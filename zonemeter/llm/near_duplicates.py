@@ -217,7 +217,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) ->
     The component is the smallest id that a chain of links reaches, and the document with that id is kept.
     A text with fewer words than a shingle is one shingle. One that is null or has no words is linked with
     nothing. Texts of any length count whole. Each row is judged by its own text and comes back once, also
-    if its id is repeated. A null id names a component only if that has no other. Other columns are ignored.
+    if its id is repeated. A null id names a component only if that has no other. Other columns are ignored, and no
+    rows give no rows.
     """
     return _grouped(docs, likeness or Likeness()).select(
         "identity.doc_id",

@@ -1,12 +1,9 @@
-"""Intermediate tables and files in the shared folder, where they survive the loss of executors."""
+"""Intermediate tables in the shared folder, where they survive the loss of executors."""
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from urllib.parse import urlsplit
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemeter.plans.joins import broadcast_if_small
@@ -54,11 +51,3 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within it, for tasks that open files."""
-    scheme = urlsplit(path).scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path)) if scheme else (fs.LocalFileSystem(), path)

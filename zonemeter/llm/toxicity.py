@@ -123,7 +123,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all ``docs`` (``doc_id``, ``text``) and from ``labels`` (``doc_id``, ``toxic``) for some or none.
 
-    The lexicons hold every term that passes the tests, and more than ``most_terms`` of those are an error.
+    The lexicons hold every term that passes the tests, and more than ``most_terms`` of those are an error, as are
+    over 2 ** 20 different ballots. A document's words count towards one stem three times at most.
     The classifier is fitted on a stratified sample of about ``sample_bytes`` of text at most.
 
     Labels that are null or belong to no document are ignored, and repeated ones are settled by majority, with
