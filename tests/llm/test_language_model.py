@@ -81,14 +81,21 @@ class PlainModel:
         return tokens, known, base, score
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(3, 4000), (4, 30_000)])
-def test_scores_equal_a_plain_model_however_the_trie_is_sharded(spark, tmp_path, order, shard_tokens):
+@pytest.mark.parametrize(
+    ("order", "layout"),
+    [
+        (3, {"shard_tokens": 4000}),
+        (4, {"shard_tokens": 30_000}),
+        (3, {"shard_tokens": 2000, "block_bytes": 20_000, "fan_out": 4}),
+    ],
+)
+def test_scores_equal_a_plain_model_however_the_trie_is_sharded(spark, tmp_path, order, layout):
     draw = random.Random(3)
     texts = [f"{prose(draw, draw.randrange(30), 12)} OF the {prose(draw, 3)} of the of" for _ in range(1500)]
     rows = [*enumerate(texts), (2001, "la " * 20_000), (2005, "la la la lu"), *odd_documents(3001)]
     plain = PlainModel([text for doc_id, text in rows if doc_id and doc_id % 5], order)
     docs, folder = documents(spark, rows, "learn", "block", "score"), str(tmp_path / "model")
-    model = train_language_model(docs, F.col("doc_id") % 5 > 0, folder, order, shard_tokens=shard_tokens)
+    model = train_language_model(docs, F.col("doc_id") % 5 > 0, folder, order, **layout)
     assert model.summary.tokens == plain.totals[()]
     assert spark.read.parquet(f"{folder}/crowded").where("probability < 1").count() > 0
     expected = [(doc_id, bool(doc_id and doc_id % 5), *plain.score(text)) for doc_id, text in rows]

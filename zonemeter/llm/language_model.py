@@ -1,15 +1,14 @@
 """An n-gram language model of a whole corpus, stored as a sharded Elias-Fano trie, and scoring by it.
 
 The model interpolates by absolute discounting, down to add-one smoothed word frequencies. Nothing is pruned,
-so it grows with the corpus and no machine holds it whole. A block of documents sends each shard one
-compressed message with its distinct n-grams: with counts to train, or without to get their probabilities back.
-Only the crowded contexts are broadcast, of which each level has at most ``_CROWD_SHARE`` for each shard.
+so it grows with the corpus and no machine holds it whole. A block of documents sends its distinct n-grams to
+their shards by post: with counts to train, or without to get their probabilities back. Only the crowded
+contexts are broadcast, of which each level has fewer than ``_MOST_CROWDED`` however large the corpus is.
 """
 
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -28,18 +27,10 @@ from zonemeter.llm.ngram_trie import (
     quantise,
     write_shard,
 )
+from zonemeter.llm.post import FAN_OUT, MESSAGE, Parcel, Post, messages_by
 from zonemeter.llm.storage import stored, workspace
 from zonemeter.llm.tasks import deal, parts_for, portions, share, shuffle_partitions
-from zonemeter.llm.token_blocks import (
-    WORD_ID,
-    Block,
-    by_shard,
-    count_words,
-    pack,
-    split_into_blocks,
-    unpack,
-    with_word_ids,
-)
+from zonemeter.llm.token_blocks import WORD_ID, Block, count_words, split_into_blocks, with_word_ids
 from zonemeter.plans.joins import broadcast_if_small
 from zonemeter.plans.lineage import scratch_folder
 from zonemeter.sources.tables import literal_table
@@ -47,9 +38,9 @@ from zonemeter.sources.tables import literal_table
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1_000_000
 
-# A context is crowded if it alone would fill this share of a shard: one in so many.
-_CROWD_SHARE = 4
-_NGRAMS_PER_LOOKUP = 1 << 16
+# A context is crowded if it alone would fill this share of a shard, and that share of the corpus: one in so many.
+_CROWD_SHARE, _MOST_CROWDED = 4, 1 << 20
+_NGRAMS_PER_LOOKUP, _NGRAMS_PER_REPLY = 1 << 16, 1 << 20
 _SUMMARY = (
     "order int, discount double, shards long, word_shards long, documents long, tokens long, distinct_tokens long"
 )
@@ -76,19 +67,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], summary: Summary) -> Iterator[Blo
     return (block for batch in batches for block in Block.read(batch, summary.documents))
 
 
-def _messages_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, Iterator[dict]]]:
-    slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
-    messages = (row for rows in slices for row in rows.to_pylist())
-    return groupby(messages, itemgetter(key))
-
-
-def _ngrams_in(messages: list[dict], order: int) -> np.ndarray:
-    return np.hstack([unpack(message["ngrams"], WORD_ID).reshape(order, -1) for message in messages])
-
-
 def _crowded_contexts(blocks: DataFrame, summary: Summary) -> DataFrame:
     """The ``key``, ``parent`` key and ``count`` of the contexts that are too frequent for one shard."""
-    limit = summary.tokens // (summary.shards * _CROWD_SHARE)
+    limit = summary.tokens // min(summary.shards * _CROWD_SHARE, _MOST_CROWDED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, summary):
@@ -111,21 +92,20 @@ def _in_key_order(contexts: DataFrame) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy()[order] for name in table.column_names} | {"key": keys[order]}
 
 
-def _build_shards(blocks: DataFrame, crowded: DataFrame, summary: Summary, folder: str) -> DataFrame:
+def _build_shards(blocks: DataFrame, crowded: DataFrame, summary: Summary, folder: str, fan_out: int) -> DataFrame:
     """Write the trie. Each attempt of a task has files of its own, and the result names those that count."""
     contexts = _in_key_order(crowded.select("key", "count"))
     layout = share(blocks.sparkSession, Layout(summary.shards, contexts["key"], contexts["count"]))
+    post = Post(summary.shards, summary.order + 1, WORD_ID, fan_out)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for block in _blocks(batches, summary) if block.learn.any()):
             ngrams, places = block.ngrams(block.windows(summary.order).compress(block.is_learnt, axis=1))
             counted = np.vstack([ngrams, np.bincount(places).astype(WORD_ID)])
-            parts = by_shard(layout().route(ngrams)[0]).items()
-            messages = [{"shard": shard, "ngrams": pack(counted.take(part, axis=1), WORD_ID)} for shard, part in parts]
-            yield pa.RecordBatch.from_pylist(messages)
+            yield post.messages(Parcel.of(block.number, layout().route(ngrams)[0], counted))
 
     def build(shard: int, messages: Iterator[dict]) -> pa.RecordBatch:
-        counted = _ngrams_in(list(messages), summary.order + 1)
+        counted = post.opened(messages).records
         ngrams, places = distinct_ngrams(counted[:-1])
         arrays, successors = build_levels(ngrams, np.bincount(places, counted[-1]), layout(), summary.discount)
         path = f"{folder}/trie/{shard}-{uuid.uuid4().hex}.arrow"
@@ -135,9 +115,9 @@ def _build_shards(blocks: DataFrame, crowded: DataFrame, summary: Summary, folde
         return pa.record_batch({"shard": [shard], "path": [path], "key": [keys], "successors": [successors[touched]]})
 
     def build_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (build(shard, messages) for shard, messages in _messages_by(batches, "shard"))
+        return (build(shard, messages) for shard, messages in messages_by(batches, "to"))
 
-    dealt = deal(blocks.mapInArrow(send_counts, "shard long, ngrams binary"), "shard", summary.shards)
+    dealt = deal(post.delivered(blocks.mapInArrow(send_counts, MESSAGE)), "to", summary.shards)
     return dealt.mapInArrow(build_all, "shard long, path string, key array<long>, successors array<long>")
 
 
@@ -185,8 +165,8 @@ def _document_scores(block: Block, codes: np.ndarray, places: np.ndarray, summar
 class LanguageModel:
     """A model that ``train_language_model`` has written to a folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, fan_out: int = FAN_OUT):
+        self._spark, self.folder, self._fan_out = spark, folder, fan_out
         self.summary = Summary(*self._table("summary").first())
 
     def _table(self, name: str) -> DataFrame:
@@ -201,54 +181,50 @@ class LanguageModel:
         """
         with workspace(self._spark) as keep:
             blocks = keep(split_into_blocks(docs, F.lit(False), block_bytes))
-            encoded = stored(with_word_ids(blocks, self._table("vocabulary"), self.summary.word_shards, task_words))
+            vocabulary, shards = self._table("vocabulary"), self.summary.word_shards
+            encoded = stored(with_word_ids(blocks, vocabulary, shards, task_words, self._fan_out))
         return self._score_blocks(encoded).drop("learnt")
 
     def score_corpus(self) -> DataFrame:
         """``score`` for the documents given to training, which are already encoded, and whether each was ``learnt``."""
         return self._score_blocks(self._table("blocks"))
 
-    def _answers(self, questions: DataFrame) -> DataFrame:
-        order, shards = self.summary.order, self.summary.shards
-
+    def _answers(self, questions: DataFrame, there: Post, back: Post) -> DataFrame:
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for path, all_messages in _messages_by(batches, "path"):
-                trie = TrieShard(path)
-                for messages in portions(all_messages, itemgetter("size"), _NGRAMS_PER_LOOKUP):
-                    ends = np.cumsum([message["size"] for message in messages])
-                    codes = np.split(trie.look_up(_ngrams_in(messages, order)), ends[:-1], axis=-1)
-                    senders = {name: [message[name] for message in messages] for name in ("block", "shard")}
-                    yield pa.record_batch({**senders, "answers": [pack(part, np.uint8) for part in codes]})
+            for path, all_messages in messages_by(batches, "path"):
+                # A shard that has learnt nothing has no file.
+                trie = TrieShard(path) if path else None
+                for asked in map(there.opened, portions(all_messages, itemgetter("size"), _NGRAMS_PER_REPLY)):
+                    codes = np.full((back.fields, asked.lengths.sum()), ABSENT, np.uint8)
+                    for start in range(0, codes.shape[1], _NGRAMS_PER_LOOKUP) if trie else ():
+                        part = slice(start, start + _NGRAMS_PER_LOOKUP)
+                        codes[:, part] = trie.look_up(asked.records[:, part]).reshape(back.fields, -1)
+                    yield back.messages(asked.answered(codes))
 
         # A model with few shards is opened by several tasks each, so that it can serve a much larger corpus.
-        readers = max(1, shuffle_partitions(questions) // shards)
-        reader = F.col("shard") * readers + F.pmod(F.xxhash64("block"), F.lit(readers))
-        addressed = questions.join(broadcast_if_small(self._table("shards").select("shard", "path")), "shard")
-        dealt = deal(addressed.withColumn("reader", reader), "reader", shards * readers)
-        return stored(dealt.mapInArrow(answer, "block long, shard long, answers binary"))
+        readers = max(1, shuffle_partitions(questions) // there.addresses)
+        reader = F.col("to") * readers + F.pmod(F.xxhash64("runs"), F.lit(readers))
+        paths = broadcast_if_small(self._table("shards").select(F.col("shard").alias("to"), "path"))
+        addressed = there.delivered(questions).join(paths, "to", "left").withColumn("reader", reader)
+        return back.delivered(stored(deal(addressed, "reader", there.addresses * readers).mapInArrow(answer, MESSAGE)))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
         summary, contexts = self.summary, _in_key_order(self._table("crowded"))
         layout = share(self._spark, Layout(summary.shards, contexts["key"], contexts["count"]))
         crowded_codes = share(self._spark, (quantise(contexts["backoff"]), quantise(contexts["probability"])))
+        there = Post(summary.shards, summary.order, WORD_ID, self._fan_out)
+        back = Post(blocks.count(), 2 * (summary.order - 1), np.uint8, self._fan_out)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, summary):
                 ngrams, _ = block.ngrams(block.windows(summary.order))
-                shards, parts = zip(*by_shard(layout().route(ngrams)[0]).items(), strict=True)
-                packed = [pack(ngrams.take(part, axis=1), WORD_ID) for part in parts]
-                sizes = [len(part) for part in parts]
-                numbers = [block.number] * len(parts)
-                yield pa.record_batch({"block": numbers, "shard": shards, "size": sizes, "ngrams": packed})
+                yield there.messages(Parcel.of(block.number, layout().route(ngrams)[0], ngrams))
 
         def combine(row: pa.Table, answers: pa.Table) -> pa.Table:
             (block,) = Block.read(row, summary.documents)
             ngrams, places = block.ngrams(block.windows(summary.order))
             shards, crowded = layout().route(ngrams)
-            parts = by_shard(shards)
-            codes = np.full((summary.order - 1, 2, len(shards)), ABSENT, np.uint8)
-            for answer in answers.to_pylist():
-                codes[..., parts[answer["shard"]]] = unpack(answer["answers"], np.uint8).reshape(len(codes), 2, -1)
+            codes = back.opened(answers.to_pylist()).in_order_of(shards).reshape(summary.order - 1, 2, -1)
             backoffs, probabilities = crowded_codes()
             for level, context in enumerate(crowded):
                 chosen = np.flatnonzero(context >= 0)
@@ -257,9 +233,9 @@ class LanguageModel:
                     codes[level - 1, 1, chosen] = probabilities[context[chosen]]
             return _document_scores(block, codes, places, summary)
 
-        answers = self._answers(blocks.mapInArrow(ask, "block long, shard long, size long, ngrams binary"))
+        answers = self._answers(blocks.mapInArrow(ask, MESSAGE), there, back)
         columns = "doc_id long, learnt boolean, n_tokens long, n_known long, base_score double, score double"
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combine, columns)
+        return blocks.groupBy("block").cogroup(answers.groupBy("to")).applyInArrow(combine, columns)
 
 
 def train_language_model(
@@ -270,11 +246,13 @@ def train_language_model(
     discount: float = 0.9,
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count every n-gram of the ``docs`` (``doc_id``, ``text``) for which ``learn`` holds, by default all.
 
     The model goes to a new ``folder`` that all executors reach. A shard stands for about ``shard_tokens`` and
-    takes some 150 bytes for each while it is built, so give large executors larger shards.
+    takes some 150 bytes for each while it is built, so give large executors larger shards. Beyond ``fan_out`` shards
+    or blocks, the messages between them pass through relays.
 
     A null text counts as empty, and repeated rows count each time. A model that has learnt from nothing
     knows no token and gives every text the score 0.
@@ -287,15 +265,15 @@ def train_language_model(
         unnumbered = keep(split_into_blocks(docs, F.lit(True) if learn is None else learn, block_bytes))
         documents, entries = _sums(unnumbered, F.size(F.filter("learn", lambda is_learnt: is_learnt)), "n_words")
         word_shards = parts_for(entries, shard_tokens)
-        vocabulary = stored(count_words(unnumbered, word_shards), f"{folder}/vocabulary")
-        blocks = stored(with_word_ids(unnumbered, vocabulary, word_shards, shard_tokens), f"{folder}/blocks")
+        vocabulary = stored(count_words(unnumbered, word_shards, fan_out), f"{folder}/vocabulary")
+        blocks = stored(with_word_ids(unnumbered, vocabulary, word_shards, shard_tokens, fan_out), f"{folder}/blocks")
 
     uses, words = _sums(vocabulary, "uses", "n_words")
     tokens, distinct = uses + documents, words + (documents > 0)
     summary = Summary(order, discount, parts_for(tokens, shard_tokens), word_shards, documents, tokens, distinct)
     with workspace(spark) as keep:
         crowded = keep(_crowded_contexts(blocks, summary))
-        shards = stored(_build_shards(blocks, crowded, summary, folder), f"{folder}/shards")
+        shards = stored(_build_shards(blocks, crowded, summary, folder, fan_out), f"{folder}/shards")
         stored(_smoothed(crowded, shards, discount), f"{folder}/crowded")
     stored(literal_table(spark, [asdict(summary).values()], _SUMMARY), f"{folder}/summary")
-    return LanguageModel(spark, folder)
+    return LanguageModel(spark, folder, fan_out)

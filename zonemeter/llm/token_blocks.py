@@ -2,21 +2,19 @@
 
 Words are split at ASCII white space, with A to Z lower-cased, and told apart by a 64-bit hash. Each document
 is preceded by a boundary token, which also stands for the end of the one before it. A block numbers its own
-distinct words, and sends those to each shard of the vocabulary in one message.
+distinct words, and sends those to the shards of the vocabulary by post.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.llm.arrays import opens_run
 from zonemeter.llm.ngram_trie import distinct_ngrams
+from zonemeter.llm.post import MESSAGE, Parcel, Post, pack, unpack
 from zonemeter.llm.tasks import parts_for
 from zonemeter.llm.words import WHITE_SPACE, chunk_slices, split_words
 
@@ -26,24 +24,6 @@ BOUNDARY, UNKNOWN = 0, 1
 WORD_ID = np.dtype("<u4")
 
 
-def pack(values: np.ndarray, dtype: np.dtype) -> bytes:
-    """Compress numbers, with the bytes of equal significance side by side."""
-    values = np.ascontiguousarray(values, dtype).reshape(-1)
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def unpack(data: bytes, dtype: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).reshape(-1)
-
-
-def by_shard(shards: np.ndarray) -> dict[int, np.ndarray]:
-    """The places at which each shard is named, in order."""
-    order = np.argsort(shards, kind="stable")
-    cuts = pairwise([*np.flatnonzero(opens_run(shards[order])), len(order)])
-    return {int(shards[order[start]]): order[start:end] for start, end in cuts}
-
-
 def _unpack_all(messages: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *(unpack(data, dtype) for data in messages[name].to_pylist())])
 
@@ -78,84 +58,74 @@ def split_into_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataF
     return rows.mapInArrow(split, columns).withColumn("block", F.monotonically_increasing_id())
 
 
-def _word_messages(blocks: DataFrame, shards: int, to_count: bool) -> DataFrame:
-    """The ``words`` of each block for each ``shard``, with their uses as ``numbers``, or else with their places."""
+def _shards_of(words: np.ndarray, shards: int) -> np.ndarray:
+    return (words % np.uint64(shards)).astype(np.min_scalar_type(shards))
+
+
+def _mailed_words(blocks: DataFrame, post: Post, to_count: bool) -> DataFrame:
+    """The words of all blocks at their shards: those that are used in training with their uses, or else all alone."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (block,) in (batch.slice(index, 1).to_pylist() for batch in batches for index in range(len(batch))):
             words, uses = unpack(block["words"], np.uint64), unpack(block["uses"], WORD_ID)
-            words, numbers = (words[uses > 0], uses[uses > 0]) if to_count else (words, np.arange(len(words)))
-            if parts := by_shard((words % np.uint64(shards)).astype(np.min_scalar_type(shards))):
-                yield pa.record_batch(
-                    {
-                        "block": [block["block"]] * len(parts),
-                        "shard": list(parts),
-                        "words": [pack(words[part], np.uint64) for part in parts.values()],
-                        "numbers": [pack(numbers[part], WORD_ID) for part in parts.values()],
-                    }
-                )
-
-    columns = "block long, shard long, words binary, numbers binary"
-    return blocks.select("block", "words", "uses").mapInArrow(send, columns)
-
-
-def count_words(blocks: DataFrame, shards: int) -> DataFrame:
+            records = np.stack([words, uses])[:, uses > 0] if to_count else words[None]
+            yield post.messages(Parcel.of(block["block"], _shards_of(records[0], post.addresses), records))
+
+    return post.delivered(blocks.select("block", "words", "uses").mapInArrow(send, MESSAGE))
+
+
+def count_words(blocks: DataFrame, shards: int, fan_out: int) -> DataFrame:
     """The vocabulary: for each ``shard`` its ``words`` and ``counts``, most frequent first, their number and sum."""
+    post = Post(shards, 2, np.uint64, fan_out)
 
     def merge(messages: pa.Table) -> pa.Table:
-        words, places = np.unique(_unpack_all(messages, "words", np.uint64), return_inverse=True)
-        counts = np.bincount(places, _unpack_all(messages, "numbers", WORD_ID)).astype(np.int64)
+        sent, uses = post.opened(messages.to_pylist()).records
+        words, places = np.unique(sent, return_inverse=True)
+        counts = np.bincount(places, uses).astype(np.int64)
         if (len(words) + UNKNOWN) * shards >= np.iinfo(WORD_ID).max:
             raise ValueError("there are too many distinct words for 32-bit ids")
         order = np.argsort(-counts, kind="stable")
         packed = {"words": [pack(words[order], np.uint64)], "counts": [pack(counts[order], np.int64)]}
-        return pa.table({"shard": messages["shard"][:1], **packed, "n_words": [len(words)], "uses": [counts.sum()]})
+        return pa.table({"shard": messages["to"][:1], **packed, "n_words": [len(words)], "uses": [counts.sum()]})
 
     columns = "shard long, words binary, counts binary, n_words long, uses long"
-    return _word_messages(blocks, shards, to_count=True).groupBy("shard").applyInArrow(merge, columns)
+    return _mailed_words(blocks, post, to_count=True).groupBy("to").applyInArrow(merge, columns)
 
 
-def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int, task_words: int) -> DataFrame:
+def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int, task_words: int, fan_out: int) -> DataFrame:
     """Replace each block's words by their ``word_ids`` and ``counts`` in the vocabulary.
 
     A shard that is asked for more than ``task_words`` is read by several tasks.
     """
-    answer = pa.schema({"block": pa.int64(), **dict.fromkeys(("places", "word_ids", "counts"), pa.binary())})
+    n_blocks, n_words = blocks.agg(F.count("*"), F.sum("n_words")).first()
+    there, back = Post(shards, 1, np.uint64, fan_out), Post(n_blocks, 2, np.int64, fan_out)
 
     def translate(shard: pa.Table, messages: pa.Table) -> pa.Table:
         words, counts = _unpack_all(shard, "words", np.uint64), _unpack_all(shard, "counts", np.int64)
-        by_hash, in_order = np.argsort(words), np.sort(words)
-
-        def reply(message: dict) -> dict:
-            asked = unpack(message["words"], np.uint64)
-            ranks = by_hash[np.searchsorted(in_order[:-1], asked)]
-            is_known = words[ranks] == asked
-            return {
-                "block": message["block"],
-                "places": pack(unpack(message["numbers"], WORD_ID)[is_known], WORD_ID),
-                "word_ids": pack(UNKNOWN + 1 + ranks[is_known] * shards + message["shard"], WORD_ID),
-                "counts": pack(counts[ranks[is_known]], np.int64),
-            }
-
-        return pa.Table.from_pylist([reply(message) for message in messages.to_pylist() if len(words)], answer)
+        questions = there.opened(messages.to_pylist())
+        (asked,), by_hash = questions.records, np.argsort(words)
+        answers = np.tile([[UNKNOWN], [0]], len(asked))
+        if len(words):
+            ranks = by_hash[np.searchsorted(words[by_hash][:-1], asked)]
+            found = UNKNOWN + 1 + ranks * shards + shard["to"][0].as_py(), counts[ranks]
+            answers = np.where(words[ranks] == asked, found, answers)
+        return pa.table(back.messages(questions.answered(answers)))
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        size, places = block["n_words"][0].as_py(), _unpack_all(answers, "places", WORD_ID)
-        for name, dtype, unknown in (("word_ids", WORD_ID, UNKNOWN), ("counts", np.int64, 0)):
-            values = np.full(size, unknown, dtype)
-            values[places] = _unpack_all(answers, name, dtype)
-            block = block.append_column(name, pa.array([pack(values, dtype)]))
-        return block
-
-    readers = parts_for(blocks.agg(F.sum("n_words")).first()[0] or 0, shards * task_words)
-    copies = vocabulary.withColumn("reader", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(readers - 1))))
-    questions = _word_messages(blocks, shards, to_count=False)
-    questions = questions.withColumn("reader", F.pmod(F.xxhash64("block"), F.lit(readers)))
-    asked = copies.groupBy("shard", "reader").cogroup(questions.groupBy("shard", "reader"))
-    answers = asked.applyInArrow(translate, "block long, places binary, word_ids binary, counts binary")
-    bare = blocks.drop("words", "uses")
-    columns = f"{bare.schema.toDDL()}, word_ids binary, counts binary"
-    return bare.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, columns)
+        asked = _shards_of(_unpack_all(block, "words", np.uint64), shards)
+        ids, counts = back.opened(answers.to_pylist()).in_order_of(asked)
+        block = block.drop_columns("words").append_column("word_ids", [[pack(ids, WORD_ID)]])
+        return block.append_column("counts", [[pack(counts, np.int64)]])
+
+    readers = parts_for(n_words or 0, shards * task_words)
+    every_reader = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(readers - 1)))
+    copies = vocabulary.withColumnRenamed("shard", "to").withColumn("reader", every_reader)
+    questions = _mailed_words(blocks, there, to_count=False)
+    questions = questions.withColumn("reader", F.pmod(F.xxhash64("runs"), F.lit(readers)))
+    asked = copies.groupBy("to", "reader").cogroup(questions.groupBy("to", "reader"))
+    answers = back.delivered(asked.applyInArrow(translate, MESSAGE))
+    columns = f"{blocks.drop('words', 'uses').schema.toDDL()}, word_ids binary, counts binary"
+    return blocks.drop("uses").groupBy("block").cogroup(answers.groupBy("to")).applyInArrow(assemble, columns)
 
 
 @dataclass(frozen=True)
