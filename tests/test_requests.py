@@ -110,10 +110,11 @@ def test_merging_scores_between_limits_changes_no_count(spark, zones, bins):
 
 
 def test_a_zone_keeps_one_row_for_each_limit_that_is_asked(spark, zones):
-    buildings = building_table(spark, [(0.0, 0.0, 1.0, step / 1000) for step in range(1000)])
-    questions = table(spark, "zone_id string, confidence_min double, bins int", [("A", 0.25, None), ("A", 0.9, None)])
-    asked = ZoneScores.of_buildings(buildings, zones).about(questions, questions=questions)
-    assert_rows(asked.totals.select("n"), [(250,), (650,), (100,)])
+    buildings = building_table(spark, [(0.01, 0.0, 1.0, step / 1000) for step in range(1000)])
+    rows = [("A", 0.25, None), ("A", 0.9, None), ("B", None, 5000)]
+    questions = table(spark, "zone_id string, confidence_min double, bins int", rows)
+    asked = ZoneScores.of_buildings(buildings, zones).about(questions, are_questions=True)
+    assert_rows(asked.totals.select("zone_id", "n"), [("A", 250), ("A", 650), ("A", 100), *[("B", 1)] * 1000])
 
 
 def test_repeats_do_not_extend_a_lifetime(spark):

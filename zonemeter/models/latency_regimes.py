@@ -115,6 +115,7 @@ def latency_regimes(lines: DataFrame, step_seconds: float = 5, min_ratio: float
     ``hit_time`` and ``miss_time`` are geometric means in seconds. ``slowdown`` is the factor by which the
     regime exceeds the usual level of all experiments. From ``min_ratio`` on it ``is_slow``, unless it has too few
     events to rule out chance. Costly misses beside ordinary hits come from large zones, and are no slowdown.
+    Towards the usual level, a run counts by its events up to a thousand, so that no long run decides it alone.
     """
     freedom = F.sum(sum(F.greatest(F.col(f"{name}_n") - 1, F.lit(0)) for name in _OUTCOMES))
     steps, seen = materialize_observing(_steps(lines, step_seconds), noise=ratio(F.sum("scatter"), freedom))
