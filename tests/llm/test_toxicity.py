@@ -1,10 +1,13 @@
 """Weak supervision. The insults in these texts, real words or invented ones, are made up for the tests."""
 
+import math
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.builders import table
 from tests.comparison import assert_rows, rows_of
@@ -13,6 +16,7 @@ from zonemeter.llm.label_model import fit_label_model
 from zonemeter.llm.lexicons import mine_terms
 from zonemeter.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from zonemeter.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from zonemeter.llm.voters import LexiconVoter
 
 LABELS = "doc_id long, toxic int"
 SLURS = ["grobnak", "Zürp!", "«flerg»", *(f"skunz{ending}" for ending in "abcdefghijklmnopqrstuvwxyz")]
@@ -33,6 +37,18 @@ def test_accuracies_and_correlations_are_recovered_without_labels():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.95
 
 
+def test_posteriors_are_those_of_bayes_rule_over_all_ballots():
+    def chance(label, ballot):
+        # The third voter mostly repeats the second, and the others are independent.
+        rates = [(0.1, 0.8)[label], (0.2, 0.7)[label], (0.05, 0.9)[ballot[1]], (0.3, 0.6)[label]]
+        return (0.75, 0.25)[label] * math.prod((1 - rate, rate)[vote] for rate, vote in zip(rates, ballot, strict=True))
+
+    ballots = np.array(list(product(range(2), repeat=4)))
+    joint = np.array([[chance(label, ballot) for ballot in ballots] for label in range(2)])
+    model = fit_label_model(ballots, 1e8 * joint.sum(axis=0), 1e7 * joint, np.ones(4))
+    assert model.posterior(ballots) == pytest.approx(joint[1] / joint.sum(axis=0), abs=1e-4)
+
+
 def test_the_classifier_recovers_the_weights_behind_soft_labels():
     dense, weights = np.random.default_rng(1).normal(size=(300, 4)), np.array([2.0, -1.0, 0.0, 0.5])
     features = SparseMatrix(*np.nonzero(dense), dense.ravel(), dense.shape)
@@ -82,6 +98,22 @@ def test_the_standard_voters_are_enough_without_any_label(spark):
     assert clean < 0.1 < 0.5 < toxic
 
 
+def test_scores_are_those_of_weighing_each_word_and_vote_by_hand(spark):
+    lexicons = [{"grobnak"}, {"flerg", "skunza"}, {"w1", "w2"}]
+    voters = [LexiconVoter(f"lexicon_{n}", frozenset(terms)) for n, terms in enumerate(lexicons)]
+    rows = list(corpus(200, ["grobnak", "flerg", "skunza"]))
+    model = train_toxicity_model(documents(spark, rows), table(spark, LABELS, []), voters)
+
+    def by_hand(text):
+        buckets = {xxh3_64_intdigest(word.encode()) % 2**16 for word in text.split()}
+        votes = [2**16 + 1 + n for n, terms in enumerate(lexicons) if terms & set(text.split())]
+        logit = model.weights[list(buckets)].sum() / math.sqrt(len(buckets)) + model.weights[[2**16, *votes]].sum()
+        return 1 / (1 + math.exp(-logit))
+
+    scored = score_toxicity(documents(spark, rows), model).select("doc_id", "toxicity")
+    assert_rows(scored, [(doc_id, by_hand(text)) for doc_id, text in rows])
+
+
 def test_a_model_of_no_documents_calls_everything_clean(spark):
     model = train_toxicity_model(documents(spark, []), table(spark, LABELS, [(1, 1)]))
     assert model.scores(pa.array(["", "anything"])).to_numpy().max() < 0.5
