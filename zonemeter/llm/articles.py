@@ -38,33 +38,31 @@ class Step:
 
     def __init__(self, node: Node, slot: Slot | None, parent: "Step | None", number: int, is_repeated: bool):
         self.node, self.slot, self.parent, self.number, self.is_repeated = node, slot, parent, number, is_repeated
-        self.container, self.box, self.doubts = self, None, 0
-        self.is_in_story = self.is_set_apart = False
-        if parent:
-            self._inherit(parent)
-
-    def _inherit(self, parent: "Step") -> None:
-        node = self.node
-        if node.text or node.tag in _FLOW or (self.is_repeated and all(child.text for child in node.children)):
-            self.container = parent.container
-        self.is_in_story = parent.is_in_story or node.is_story
+        if not parent:
+            self.container, self.box, self.doubts, self.is_in_story, self.is_set_apart = self, None, 0, False, False
+            return
+        is_flow = node.tag in _FLOW or (is_repeated and all(child.text for child in node.children))
+        self.container, self.is_in_story = parent.container if is_flow else self, parent.is_in_story or node.is_story
         # The heading in a story's own header is judged as if it stood outside of that.
-        while node.tag in HEADINGS and parent.box and parent.box.node.is_header and parent.box.is_in_story:
+        while parent.box and node.tag in HEADINGS and parent.box.node.is_header and parent.box.is_in_story:
             parent = parent.box.parent
-        is_box = node.doubt > Doubt.HINTED or (node.doubt and not _reads_as_prose(node))
-        self.box, self.doubts = self if is_box else parent.box, parent.doubts + node.doubt
-        self.is_set_apart = parent.is_set_apart or node.doubt == Doubt.CERTAIN
+        self.box, self.doubts, self.is_set_apart = parent.box, parent.doubts, parent.is_set_apart
+        if node.doubt:
+            self.doubts += node.doubt
+            self.is_set_apart |= node.doubt == Doubt.CERTAIN
+            self.box = self.box if node.doubt == Doubt.HINTED and _reads_as_prose(node) else self
 
     def holds(self, other: "Step") -> bool:
         return 0 <= other.number - self.number < self.node.size
 
 
 class Passage(Step):
-    """The step to a run of text."""
+    """The step to a run of text, which stands where its element does."""
 
-    @property
-    def text(self) -> str:
-        return self.node.text
+    def __init__(self, node: Node, slot: Slot | None, parent: Step, number: int, is_repeated: bool):
+        self.node, self.slot, self.parent, self.number, self.is_repeated = node, slot, parent, number, is_repeated
+        self.text, self.container, self.box, self.doubts = node.text, parent.container, parent.box, parent.doubts
+        self.is_in_story, self.is_set_apart = parent.is_in_story, parent.is_set_apart
 
     @property
     def is_heading(self) -> bool:
@@ -113,7 +111,9 @@ def _passages(tree: Node, root: Slot | None) -> Iterator[Passage]:
         slots = alignment.child_slots(step.slot, [run[0] for run in runs]) if root else [None] * len(runs)
         for run, slot in zip(runs, slots, strict=True):
             for node in run:
-                children.append((Passage if node.text else Step)(node, slot, step, number, len(run) > 1))
+                # Of what is certainly set apart, only a header may hold a part of the article: its headline.
+                if not node.doubt or node.doubt < Doubt.CERTAIN or node.is_header:
+                    children.append((Passage if node.text else Step)(node, slot, step, number, len(run) > 1))
                 number += node.size
         pending += reversed(children)
 

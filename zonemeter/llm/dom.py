@@ -83,7 +83,7 @@ class Node:
     @property
     def is_story(self) -> bool:
         """Whether the markup says that this is the article, or the header of one."""
-        names_story = not {"article", "entry", "post", "story"}.isdisjoint(self.name.split())
+        names_story = self.name != "" and not {"article", "entry", "post", "story"}.isdisjoint(self.name.split())
         return self.tag in ("article", "main") or (names_story and self.is_header)
 
 
@@ -105,18 +105,13 @@ def _describe(tag: str, attribute_text: str) -> Node:
 class _TreeBuilder:
     def __init__(self):
         self.open = [Node("body")]
-        self.nodes = self.open.copy()
+        self.elements = self.open.copy()
         self._pieces: list[str] = []
         self._link_length = 0
         self._in_link = False
         self._muted: list[str] = []
         self._open_tags: Counter[str] = Counter()
 
-    def _add(self, node: Node) -> Node:
-        self.open[-1].children.append(node)
-        self.nodes.append(node)
-        return node
-
     def text(self, raw: str) -> None:
         if not self._muted:
             self._pieces.append(unescape(raw))
@@ -124,8 +119,9 @@ class _TreeBuilder:
 
     def end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            tag = LINKS if self._link_length >= _LINK_SHARE * len(text.replace(" ", "")) else TEXT
-            self._add(Node(tag, text=text))
+            is_links = self._link_length and self._link_length >= _LINK_SHARE * (len(text) - text.count(" "))
+            tag = LINKS if is_links else TEXT
+            self.open[-1].children.append(Node(tag, text=text, shape=hash(tag)))
         self._pieces, self._link_length, self._muted = [], 0, []
 
     def start(self, tag: str, attributes: str) -> None:
@@ -146,14 +142,20 @@ class _TreeBuilder:
             self._open_tags[self.open.pop().tag] -= 1
         if tag in _ENDS:
             self._close(*_ENDS[tag])
-        self.open.append(self._add(_describe(tag, attributes)))
+        element = _describe(tag, attributes)
+        self.open[-1].children.append(element)
+        self.open.append(element)
+        self.elements.append(element)
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
             self.end_text()
             self._in_link = False
-            self._close(HEADINGS if tag in HEADINGS else {tag}, set())
+            if tag == self.open[-1].tag != "body":
+                self._open_tags[self.open.pop().tag] -= 1
+            else:
+                self._close(HEADINGS if tag in HEADINGS else {tag}, set())
         elif tag == "a":
             self._in_link = False
         elif tag in self._muted[:1]:
@@ -171,22 +173,25 @@ class _TreeBuilder:
                 return
 
 
-def _finish(nodes: list[Node]) -> None:
+def _finish(elements: list[Node]) -> None:
     """Work out shapes and sizes from the leaves up. There is no doubt about a mere wrapper around the whole story."""
-    all_articles = sum(node.tag == "article" for node in nodes)
+    all_articles = [node.tag for node in elements].count("article")
     below: dict[Node, tuple[set[str], int]] = {}
-    for node in reversed(nodes):
-        tags, articles = {node.tag}, int(node.tag == "article")
+    for node in reversed(elements):
+        tags, articles, shapes = {node.tag}, node.tag == "article", {}
         for child in node.children:
-            its_tags, its_articles = below.pop(child)
-            tags |= its_tags
-            articles, node.size = articles + its_articles, node.size + child.size
+            shapes[child.shape] = None
+            node.size += child.size
+            if not child.text:
+                its_tags, its_articles = below.pop(child)
+                tags |= its_tags
+                articles += its_articles
         if node.doubt:
             is_headlined = node.doubt < Doubt.CERTAIN and {"h1", "p"} <= tags
             has_every_article = node.doubt == Doubt.HINTED and articles == all_articles > 0
             if "main" in tags - {node.tag} or ((is_headlined or has_every_article) and not node.is_header):
                 node.doubt = Doubt.NONE
-        node.shape = hash((node.tag, node.name, *dict.fromkeys(child.shape for child in node.children)))
+        node.shape = hash((node.tag, node.name, *shapes))
         below[node] = tags, articles
 
 
@@ -194,14 +199,15 @@ def parse(html: str) -> tuple[str, Node]:
     """The title and the tree, however deep, of any text. References are decoded, and white space is collapsed."""
     builder, position, title, never_closed = _TreeBuilder(), 0, "", set()
     while markup := _MARKUP.search(html, position):
-        if markup.start() > position:
-            builder.text(html[position : markup.start()])
-        position, tag = markup.end(), (markup[2] or "").lower()
-        if markup[1]:
+        (start, end), (is_end_tag, name, attributes) = markup.span(), markup.groups("")
+        if start > position:
+            builder.text(html[position:start])
+        position, tag = end, name.lower()
+        if is_end_tag:
             builder.end(tag)
         elif tag not in _UNREAD:
-            builder.start(tag, markup[3])
-        elif tag not in never_closed and not markup[3].endswith("/"):
+            builder.start(tag, attributes)
+        elif tag not in never_closed and not attributes.endswith("/"):
             if closing := re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, position):
                 if tag == "title" and not title:
                     title = " ".join(unescape(html[position : closing.start()]).split())
@@ -212,5 +218,5 @@ def parse(html: str) -> tuple[str, Node]:
                 never_closed.add(tag)
     builder.text(html[position:])
     builder.end_text()
-    _finish(builder.nodes)
+    _finish(builder.elements)
     return title, builder.open[0]
