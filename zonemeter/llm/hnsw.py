@@ -99,10 +99,12 @@ class Graph:
         """Choose neighbours: first those nearer to the node than to any chosen before, then the best others."""
         scores = self._products(self.directions[nodes], candidates, candidates >= 0)
         scores, candidates = _best(max(count, (candidates >= 0).sum(axis=1).max()), scores, candidates)
-        everyone = np.column_stack([nodes, candidates])
-        points = self.directions[everyone]
-        nearness = points @ points[:, 1:].transpose(0, 2, 1) * self.scales[everyone, None]
-        shadows = nearness[:, 1:] > nearness[:, :1]
+        points, own = self.directions[candidates], self.directions[nodes, None]
+        # A ratio of scales beyond single precision decides every comparison alone, so it is clipped.
+        doublings = np.clip(np.log2(self.scales[candidates]) - np.log2(self.scales[nodes, None]), -100, 100)
+        nearness = points @ points.transpose(0, 2, 1)
+        nearness *= np.exp2(doublings).astype(np.float32)[:, :, None]
+        shadows = nearness > own @ points.transpose(0, 2, 1)
         is_chosen = candidates >= 0
         for rank in range(candidates.shape[1] - 1):
             is_chosen[:, rank + 1 :] &= ~(shadows[:, rank, rank + 1 :] & is_chosen[:, rank, None])

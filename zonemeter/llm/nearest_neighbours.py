@@ -48,7 +48,7 @@ def _parts_needed(part_bytes: int) -> Column:
 def build_index(
     vectors: DataFrame,
     path: str | None = None,
-    cell_rows: int = 4096,
+    cell_rows: int = 8192,
     shard_bytes: int = SHARD_BYTES,
     degree: int = 16,
     breadth: int = 64,
