@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, at, building_table, request, settings, table, zone_table
+from tests.builders import NAN, arrow_table, at, building_table, plan_of, request, settings, table, zone_table
 from tests.comparison import assert_rows, rows_of
 from zonemeter.jobs import answering, result_store, zone_store
 from zonemeter.operators import answers
@@ -43,6 +43,26 @@ def test_every_other_request_is_answered_whole(spark, scores, folder):
     assert_rows(found.select(*FIGURES), ANSWERS + expected)
 
 
+def test_empty_buckets_are_filled_in_after_the_last_exchange(spark, scores):
+    plan = plan_of(answers.answer_requests(table(spark, "zone_requests", REQUESTS), scores))
+    after_join, _, before_join = plan.partition("Join")
+    assert "array_repeat" in after_join and "array_repeat" not in before_join
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10MB"])
+def test_each_request_finds_its_own_question_even_if_cache_keys_clash(spark, land, broadcast_bytes):
+    full, empty = (0, 1, 0, 1), (2, 3, 2, 3)
+    zones = zone_table(spark, **{"A": full, "A:B": empty, "B:C": empty, "C": full})
+    pairs = [request(1, 0, "q4", "A", "B:C"), request(2, 0, "q4", "A:B", "C"), request(3, 0, "q4")]
+    counts = [request(4, confidence_min=-0.0), request(5, zone_b="?", bins=0), request(6, confidence_min=NAN)]
+    asked = table(spark, "zone_requests", [*pairs, *counts, request(7, 0, "count")] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = answers.answer_requests(asked, ZoneScores.of_buildings(land[0], zones))
+        compared = [(1, "ok", None, "A"), (2, "ok", None, "C"), (3, "missing_zone_b", None, None)]
+        counted = [(4, "ok", 2, None), (5, "ok", 2, None), (6, "ok", 0, None), (7, "bad_query", None, None)]
+        assert_rows(found.select("request_id", "status", "n", "winner"), compared + counted)
+
+
 def test_a_lower_limit_counts_the_bytes_of_each_form(spark, scores):
     asked = table(spark, "zone_requests", [request(1, 0, "q5", bins=2), request(2, 0, "q5", bins=100)])
     with settings(spark, {answers.MAX_ANSWER_BYTES: "4096"}):

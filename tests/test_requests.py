@@ -10,7 +10,7 @@ from tests.builders import NAN, at, building_table, request, table, zone_table
 from tests.comparison import assert_rows, rows_of
 from zonemeter.jobs import result_store
 from zonemeter.operators import answers, requests, stored_results, traffic
-from zonemeter.operators.scores import MOST_LIMITS, ZoneScores
+from zonemeter.operators.scores import MOST_LIMITS, ZoneScores, usual_limits
 
 A_KM2 = 1.24
 COUNT_A = "count:A:conf=0.0"
@@ -109,6 +109,19 @@ def test_merging_scores_between_limits_changes_no_count(spark, zones, bins):
     assert {row.request_id: row.bucket_counts or row.n for row in found.collect()} == expected
 
 
+def test_usual_limits_are_noted_on_the_way_and_change_no_count(spark, zones):
+    values, thresholds = [step / 300 for step in range(-20, 321)], [-0.05, 0.07, 0.6, 70.0, NAN]
+    rows = [request(number, confidence_min=threshold) for number, threshold in enumerate(thresholds)]
+    asked = table(spark, "zone_requests", rows + [request(bins, 0, "q5", bins=bins) for bins in (5, 7)])
+    assert len(json.loads(asked.agg(usual_limits()).first()[0])) == 7
+    assert table(spark, "zone_requests", [request(1, confidence_min=0.001)]).agg(usual_limits()).first()[0] is None
+    scores = ZoneScores.of_buildings(building_table(spark, [(0.0, 0.0, 1.0, value) for value in values]), zones)
+    expected = {number: sum(value >= threshold for value in values) for number, threshold in enumerate(thresholds)}
+    expected |= {bins: np.histogram(values, bins, (0, 1))[0].tolist() for bins in (5, 7)}
+    found = answers.answer_requests(asked, scores).collect()
+    assert {row.request_id: row.bucket_counts or row.n for row in found} == expected
+
+
 def test_a_zone_keeps_one_row_for_each_limit_that_is_asked(spark, zones):
     buildings = building_table(spark, [(0.01, 0.0, 1.0, step / 1000) for step in range(1000)])
     rows = [("A", 0.25, None), ("A", 0.9, None), ("B", None, 5000)]

@@ -2,7 +2,8 @@
 
 The size of a histogram is known before it is built. One that no row can hold is never shortened: its question alone
 gets the status ``too_large``. A row holds 2 GiB, unless the setting ``MAX_ANSWER_BYTES`` allows less, as it should
-where executors have too little memory for such a row.
+where executors have too little memory for such a row. A histogram travels as its occupied buckets alone, and the
+empty ones are filled in last.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from zonemeter.functions.keys import ONE_ZONE_THRESHOLD_TYPES, PARAMETERS
 from zonemeter.functions.numeric import or_zero, ratio, rounded
 from zonemeter.functions.responses import error_payload, nested_fields, response_payload
 from zonemeter.functions.reuse import built_once
-from zonemeter.operators.requests import OK, TOO_LARGE, distinct_questions, valid_requests, with_cache_key, with_status
-from zonemeter.operators.scores import AskedZones, ZoneScores
+from zonemeter.operators.requests import OK, TOO_LARGE, as_questions, distinct_questions, valid_requests, with_status
+from zonemeter.operators.scores import AskedZones, ZoneScores, usual_limits
 from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
 from zonemeter.plans.lineage import materialize, materialize_observing
 
@@ -47,7 +48,8 @@ def _threshold_figures() -> dict[str, Column]:
         "density_a": F.when(is_density | is_pair, rounded(density_a)),
         "density_b": F.when(is_pair, rounded(density_b)),
         "winner": F.when(is_pair, F.when(density_a > density_b, F.col("zone_a")).otherwise(F.col("zone_b"))),
-        "bucket_counts": F.lit(None).cast("array<long>"),
+        "occupied": F.lit(None).cast("array<struct<bucket:long,n:long>>"),
+        "n_buckets": F.lit(None).cast("int"),
         "status": F.lit(OK),
     }
 
@@ -78,7 +80,7 @@ def _most_bins(questions: DataFrame, bucket_bytes: int) -> int:
 
 def _histogram_answers(questions: DataFrame, zones: AskedZones, are_few: bool, most_bins: int) -> DataFrame:
     in_bucket, is_empty, fits = F.col("bucket").isNotNull(), ~F.col("has_buildings"), F.col("bins") <= most_bins
-    counts = F.when(is_empty, F.array()).when(fits, filled_buckets(F.col("occupied"), F.col("bins")))
+    n_buckets = F.when(is_empty, 0).when(fits, F.col("bins"))
     status = F.when(is_empty | fits, OK).otherwise(TOO_LARGE)
     return (
         zones.with_buckets(questions.withColumn("zone_id", F.col("zone_a")), are_few)
@@ -88,10 +90,31 @@ def _histogram_answers(questions: DataFrame, zones: AskedZones, are_few: bool, m
             (F.count("n") > 0).alias("has_buildings"),
             F.sort_array(F.collect_list(F.when(in_bucket & fits, F.struct("bucket", "n")))).alias("occupied"),
         )
-        .select(*questions.columns, "n", counts.alias("bucket_counts"), status.alias("status"))
+        .select(*questions.columns, "n", "occupied", n_buckets.alias("n_buckets"), status.alias("status"))
     )
 
 
+def _sparse_answers(checked: DataFrame, scores: ZoneScores, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The answers to the distinct questions whose ``status`` is ok, and the other questions as they came."""
+    is_valid, is_histogram = F.col("status") == OK, F.col("query_type") == "q5"
+    size, any_histogram = F.sum(F.when(is_valid, row_bytes(checked))), F.bool_or(is_valid & is_histogram)
+    checked, seen = materialize_observing(checked, any_histogram=any_histogram, size=size, limits=usual_limits())
+    questions, are_few = checked.where(is_valid).drop("status"), (seen["size"] or 0) <= BROADCAST_BYTES
+    zones = scores.about(_probes(questions), are_few, are_questions=True, limits=seen["limits"])
+    answers = _threshold_answers(questions.where(~is_histogram), zones)
+    if seen["any_histogram"]:
+        most_bins = _most_bins(questions, bucket_bytes)
+        histograms = _histogram_answers(questions.where(is_histogram), zones, are_few, most_bins)
+        answers = answers.unionByName(histograms, allowMissingColumns=True)
+    return answers, checked.where(~is_valid)
+
+
+def _with_bucket_counts(answers: DataFrame) -> DataFrame:
+    n_buckets = F.col("n_buckets")
+    counts = F.when(n_buckets.isNotNull(), filled_buckets(F.col("occupied"), n_buckets))
+    return answers.withColumn("bucket_counts", counts).drop("occupied", "n_buckets")
+
+
 def answer_questions(questions: DataFrame, scores: ZoneScores, bucket_bytes: int = COUNT_BYTES) -> DataFrame:
     """Add ``status``, ``ANSWER_COLUMNS`` and ``area_km2`` to ``distinct_questions``; null where a type has no figure.
 
@@ -100,16 +123,8 @@ def answer_questions(questions: DataFrame, scores: ZoneScores, bucket_bytes: int
     as it has occupied buckets, and the empty ones are filled in last. If it is too large at the ``bucket_bytes`` that
     the caller will need, its counts are null.
     """
-    is_histogram = F.col("query_type") == "q5"
-    size = F.sum(row_bytes(questions))
-    questions, seen = materialize_observing(questions, any_histogram=F.bool_or(is_histogram), size=size)
-    are_few = (seen["size"] or 0) <= BROADCAST_BYTES
-    zones = scores.about(_probes(questions), are_few, are_questions=True)
-    answers = _threshold_answers(questions.where(~is_histogram), zones)
-    if not seen["any_histogram"]:
-        return answers
-    histograms = _histogram_answers(questions.where(is_histogram), zones, are_few, _most_bins(questions, bucket_bytes))
-    return answers.unionByName(histograms, allowMissingColumns=True)
+    answers, _ = _sparse_answers(questions.withColumn("status", F.lit(OK)), scores, bucket_bytes)
+    return _with_bucket_counts(answers)
 
 
 def respond_to_questions(questions: DataFrame, scores: ZoneScores, bucket_bytes: int = JSON_BYTES) -> DataFrame:
@@ -125,17 +140,17 @@ def _valid_questions(requests: DataFrame, scores: ZoneScores) -> DataFrame:
 def answer_requests(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     """One row per request with its ``status`` and, if it is valid, the figures of its query type.
 
-    A request that is ``too_large`` is valid, but has no figures.
+    A request that is ``too_large`` is valid, but has no figures. Only the distinct questions are validated and
+    stored, so the requests themselves are read twice and meet a single join.
     """
-    reports_count = F.col("query_type").isin(*ONE_ZONE_THRESHOLD_TYPES)
-    is_valid = F.col("status") == OK
-    checked = materialize(with_status(requests.select("request_id", *PARAMETERS).distinct(), scores.zones))
-    answers = answer_questions(distinct_questions(checked.where(is_valid)), scores)
-    answers = answers.withColumn("n", F.when(reports_count, F.col("n"))).withColumnRenamed("status", "answer_status")
-    keyed = with_cache_key(checked).withColumn("cache_key", F.when(is_valid, F.col("cache_key")))
-    return lookup(keyed.drop(*PARAMETERS), answers, ["cache_key"], "left").select(
-        "request_id", F.coalesce("answer_status", "status").alias("status"), is_valid.alias("is_valid"), *ANSWER_COLUMNS
-    )
+    asked, question = as_questions(requests), F.struct(*PARAMETERS).alias("question")
+    checked = with_status(asked.select(*PARAMETERS).distinct(), scores.zones)
+    answers, refused = _sparse_answers(checked, scores, COUNT_BYTES)
+    answers = answers.withColumn("n", F.when(F.col("query_type").isin(*ONE_ZONE_THRESHOLD_TYPES), F.col("n")))
+    outcomes = answers.unionByName(refused, allowMissingColumns=True).select("*", question).drop(*PARAMETERS)
+    answered = lookup(asked.select("request_id", question).distinct(), outcomes, ["question"], "left")
+    is_valid = F.col("status").isin(OK, TOO_LARGE)
+    return _with_bucket_counts(answered).select("request_id", "status", is_valid.alias("is_valid"), *ANSWER_COLUMNS)
 
 
 def compare_densities(requests: DataFrame, scores: ZoneScores) -> DataFrame:

@@ -13,15 +13,18 @@ OK = "ok"
 TOO_LARGE = "too_large"
 
 
-def with_cache_key(requests: DataFrame) -> DataFrame:
-    """Fill in the parameters that were not sent, and add ``cache_key``."""
-    filled = requests.withColumns(
+def _with_defaults(requests: DataFrame) -> DataFrame:
+    return requests.withColumns(
         {
             "confidence_min": F.coalesce("confidence_min", F.lit(defaults.CONFIDENCE_MIN)),
             "bins": F.coalesce("bins", F.lit(defaults.BINS)),
         }
     )
-    return filled.withColumn("cache_key", cache_key())
+
+
+def with_cache_key(requests: DataFrame) -> DataFrame:
+    """Fill in the parameters that were not sent, and add ``cache_key``."""
+    return _with_defaults(requests).withColumn("cache_key", cache_key())
 
 
 @built_once
@@ -59,13 +62,13 @@ def request_keys(requests: DataFrame) -> DataFrame:
     return with_cache_key(requests).select("request_id", "cache_key").distinct()
 
 
-def distinct_questions(requests: DataFrame) -> DataFrame:
-    """One row per ``cache_key`` of valid requests, with null for the ``PARAMETERS`` that it ignores."""
+def as_questions(requests: DataFrame) -> DataFrame:
+    """Fill in the ``PARAMETERS`` that were not sent, and make those null that the query type ignores."""
     query_type = F.col("query_type")
     used = {"zone_b": query_type == "q4", "confidence_min": query_type != "q5", "bins": query_type == "q5"}
-    return (
-        with_cache_key(requests)
-        .withColumns({name: F.when(is_used, F.col(name)) for name, is_used in used.items()})
-        .select("cache_key", *PARAMETERS)
-        .distinct()
-    )
+    return _with_defaults(requests).withColumns({name: F.when(is_used, F.col(name)) for name, is_used in used.items()})
+
+
+def distinct_questions(requests: DataFrame) -> DataFrame:
+    """One row per ``cache_key`` of valid requests, with null for the ``PARAMETERS`` that it ignores."""
+    return as_questions(requests).select(cache_key().alias("cache_key"), *PARAMETERS).distinct()

@@ -5,6 +5,7 @@ Instead, each zone's distinct scores and its thresholds are put in one list, hig
 sum gives the totals at every threshold. The list of a large or popular zone is cut into bands.
 """
 
+import json
 import math
 import sys
 from collections.abc import Callable
@@ -32,7 +33,8 @@ MOST_LIMITS = 2048
 # A histogram with more bins than this keeps the scores of its own zone exact, and adds no limits for the others.
 _COARSE_BINS = 256
 
-ScoreSource = Callable[[DataFrame, DataFrame | None], DataFrame]
+Rounding = Callable[[DataFrame], DataFrame]
+ScoreSource = Callable[[DataFrame, Rounding | None], DataFrame]
 
 
 def _depth(score: Column) -> Column:
@@ -41,14 +43,25 @@ def _depth(score: Column) -> Column:
     return F.when(score.isNull(), math.inf).when(F.isnan(score), -math.inf).otherwise(finite + 0.0)
 
 
-def _rounded_down(members: DataFrame, questions: DataFrame) -> DataFrame:
+def usual_limits() -> Column:
+    """An aggregate of questions: their distinct thresholds and bin counts as JSON, or null if a threshold is unusual.
+
+    The usual ones are whole hundredths from -100 to 100, and all fine histograms count as one, which bounds the set.
+    """
+    threshold, bins = nan_to_null(F.col("confidence_min")), F.col("bins")
+    is_usual = threshold.isNull() | ((F.abs(threshold) <= 100) & (F.rint(threshold * 100) / 100 == threshold))
+    asked = F.array(threshold, F.when(bins > _COARSE_BINS, _COARSE_BINS + 1).otherwise(bins))
+    return F.when(F.bool_and(is_usual), F.to_json(F.collect_set(F.when(is_usual, asked))))
+
+
+def _rounded_down(members: DataFrame, questions: DataFrame, usual: str | None) -> DataFrame:
     """Lower each score to the highest threshold or bucket limit that it reaches, which changes no answer."""
-    asked = questions.select("confidence_min", "bins").distinct().take(MOST_LIMITS + 1)
-    coarse = [row for row in asked if (row.bins or 1) <= _COARSE_BINS]
-    if len(asked) > MOST_LIMITS or sum(row.bins or 1 for row in coarse) > MOST_LIMITS:
+    asked = json.loads(usual) if usual else questions.select("confidence_min", "bins").distinct().take(MOST_LIMITS + 1)
+    coarse = [(threshold, bins) for threshold, bins in asked if (bins or 1) <= _COARSE_BINS]
+    if len(asked) > MOST_LIMITS or sum(bins or 1 for _, bins in coarse) > MOST_LIMITS:
         return members
-    thresholds = [row.confidence_min for row in coarse if row.confidence_min is not None]
-    limits = [limit for row in coarse if row.bins for limit in bucket_limits(row.bins)]
+    thresholds = [threshold for threshold, _ in coarse if threshold is not None]
+    limits = [limit for _, bins in coarse if bins for limit in bucket_limits(int(bins))]
     edges = sorted({-sys.float_info.max, sys.float_info.max, *filter(math.isfinite, thresholds), *limits})
     placed = with_edges_passed(members, "_passed", F.col("confidence"), edges)
     reached = F.get(constant(edges, "array<double>"), F.col("_passed") - 1)
@@ -64,9 +77,9 @@ def _totals_by_score(members: DataFrame) -> DataFrame:
 
 
 def _scores_on_demand(members_of: Callable[[DataFrame], DataFrame]) -> ScoreSource:
-    def scores_in(asked: DataFrame, questions: DataFrame | None) -> DataFrame:
+    def scores_in(asked: DataFrame, rounding: Rounding | None) -> DataFrame:
         members = members_of(asked)
-        return materialize(_totals_by_score(members if questions is None else _rounded_down(members, questions)))
+        return materialize(_totals_by_score(rounding(members) if rounding else members))
 
     return scores_in
 
@@ -102,15 +115,19 @@ class ZoneScores:
         on_demand = _scores_on_demand(partial(rows_of_keys, members, key="zone_id"))
         return cls(zones, StandIns(zones), _stored_scores(members) if repeated else on_demand)
 
-    def about(self, rows: DataFrame, are_few: bool = False, are_questions: bool = False) -> "AskedZones":
+    def about(
+        self, rows: DataFrame, are_few: bool = False, are_questions: bool = False, limits: str | None = None
+    ) -> "AskedZones":
         """The scores of just the zones in a ``zone_id`` column. ``are_few`` says that the rows measured small.
 
         If they ``are_questions``, and all that will be asked, scores that none of them tells apart may be merged.
+        Passing their ``usual_limits`` spares the jobs that would look for them.
         """
         redirected = self.stand_ins.redirect(rows)
         named = F.broadcast(redirected.select("zone_id")) if are_few else redirected.select("zone_id").distinct()
         asked = materialize(self.zones.drop("zone_name").join(named, "zone_id", "left_semi"))
-        return AskedZones(self.stand_ins, asked, self.scores_in(asked, redirected if are_questions else None))
+        rounding = partial(_rounded_down, questions=redirected, usual=limits) if are_questions else None
+        return AskedZones(self.stand_ins, asked, self.scores_in(asked, rounding))
 
     def with_totals(self, probes: DataFrame) -> DataFrame:
         return self.about(probes).with_totals(probes)
