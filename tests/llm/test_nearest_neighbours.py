@@ -28,6 +28,15 @@ def test_the_graph_recalls_the_true_neighbours(shape):
     assert np.mean([np.isin(one, other).mean() for one, other in zip(exact, found, strict=True)]) >= 0.95
 
 
+@pytest.mark.parametrize("nodes", [1, 2, 30, 150])
+def test_a_search_wider_than_the_graph_finds_each_node_once_and_in_order(nodes):
+    points = np.random.default_rng(nodes).normal(size=(nodes, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    found = Graph.build(points, degree=16, breadth=64, seed=0).search(points, 160)
+    assert (np.sort(found[:, :nodes]) == np.arange(nodes)).all() and (found[:, nodes:] == -1).all()
+    assert (np.diff(np.take_along_axis(points @ points.T, found[:, :nodes], axis=1)) < 1e-5).all()
+
+
 def test_merged_shards_recall_the_true_neighbours_despite_a_crowd_of_copies(spark):
     points = np.random.default_rng(1).normal(size=(1500, 16))
     points[::3] = points[0]

@@ -13,6 +13,10 @@ import numpy as np
 from zonemeter.llm.arrays import ranges
 
 _BATCH = 512
+# A step expands one open node for so many that the search keeps, which spreads the cost of sorting them.
+_KEPT_PER_EXPANDED = 12
+# Vectors are gathered in portions that stay in the processor's cache.
+_GATHERED_VALUES = 1 << 16
 
 
 def directions_of(vectors: np.ndarray) -> np.ndarray:
@@ -20,9 +24,9 @@ def directions_of(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _best(count: int, scores: np.ndarray, *alongside: np.ndarray) -> list[np.ndarray]:
+def _best(count: int, scores: np.ndarray, *alongside: np.ndarray, stable: bool = True) -> list[np.ndarray]:
     """The highest scores of each row in descending order, and the matching entries of other matrices."""
-    chosen = np.argsort(-scores, axis=1, kind="stable")[:, :count] + np.arange(len(scores))[:, None] * scores.shape[1]
+    chosen = np.argsort(-scores, axis=1, stable=stable)[:, :count] + np.arange(len(scores))[:, None] * scores.shape[1]
     return [matrix.take(chosen) for matrix in (scores, *alongside)]
 
 
@@ -67,37 +71,44 @@ class Graph:
             found.append(nodes)
         return np.vstack(found)
 
-    def _products(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The inner product of each direction with the wanted nodes of its row, and minus infinity elsewhere."""
-        products, met = np.full(nodes.shape, -np.inf), nodes[wanted]
-        repeated = np.repeat(queries, wanted.sum(axis=1), axis=0)
-        products[wanted] = np.einsum("ij,ij->i", repeated, self.directions.take(met, axis=0)) * self.scales.take(met)
-        return products
+    def _products(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The inner product of each direction with the nodes of its row, and minus infinity for node -1."""
+        products = np.empty((*nodes.shape, 1), np.float32)
+        step = _GATHERED_VALUES // (nodes.shape[1] * queries.shape[1] + 1) + 1
+        for part in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            np.matmul(self.directions.take(nodes[part], axis=0), queries[part, :, None], out=products[part])
+        return np.where(nodes >= 0, products[..., 0] * self.scales.take(nodes), -np.inf)
 
     def _explore(self, queries: np.ndarray, entries: np.ndarray, layer: np.ndarray, breadth: int) -> np.ndarray:
         """Best-first search of one layer, until each query has expanded all of its ``breadth`` best nodes."""
         found = np.full((len(queries), breadth), -1, np.int32)
         nodes, scores, is_open = found.copy(), np.full(found.shape, -np.inf), np.zeros(found.shape, bool)
-        is_seen = np.zeros((len(queries), len(layer) + 1), bool)
-        is_seen[:, -1] = True
-        rows, met = np.arange(len(queries)), entries
+        # Each query has a row of marks, the first of which stands for node -1.
+        is_unseen, row_marks = np.ones(len(queries) * (len(layer) + 1), bool), len(layer) + 1
+        is_unseen[::row_marks] = False
+        rows, met, at_once = np.arange(len(queries)), entries[:, None].copy(), breadth // _KEPT_PER_EXPANDED + 1
         while len(rows):
-            is_fresh = ~is_seen[rows[:, None], met]
-            is_seen[rows[:, None], met] = True
-            products = self._products(queries[rows], met, is_fresh)
-            pooled = np.hstack([scores, products]), np.hstack([nodes, met]), np.hstack([is_open, is_fresh])
-            scores, nodes, is_open = _best(breadth, *pooled)
+            for neighbours in met.transpose(1, 0, 2):
+                marks = neighbours + (rows * row_marks + 1)[:, None]
+                neighbours[:] = (neighbours + 1) * is_unseen.take(marks) - 1
+                is_unseen[marks] = False
+            met = np.sort(met.reshape(len(rows), -1), axis=1)
+            met = met[:, (met < 0).sum(axis=1).min() :]
+            products = self._products(queries[rows], met)
+            pooled = np.hstack([scores, products]), np.hstack([nodes, met]), np.hstack([is_open, met >= 0])
+            scores, nodes, is_open = _best(breadth, *pooled, stable=False)
             if not (going := is_open.any(axis=1)).all():
                 found[rows[~going]] = nodes[~going]
                 rows, scores, nodes, is_open = rows[going], scores[going], nodes[going], is_open[going]
-            expanded = np.arange(len(rows)), is_open.argmax(axis=1)
-            is_open[expanded] = False
-            met = layer[nodes[expanded]]
+            due = np.arange(len(rows))[:, None], np.argsort(~is_open, axis=1, stable=True)[:, :at_once]
+            met = layer[nodes[due]]
+            met[~is_open[due]] = -1
+            is_open[due] = False
         return found
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose neighbours: first those nearer to the node than to any chosen before, then the best others."""
-        scores = self._products(self.directions[nodes], candidates, candidates >= 0)
+        scores = self._products(self.directions[nodes], candidates)
         scores, candidates = _best(max(count, (candidates >= 0).sum(axis=1).max()), scores, candidates)
         points, own = self.directions[candidates], self.directions[nodes, None]
         # A ratio of scales beyond single precision decides every comparison alone, so it is clipped.
