@@ -110,14 +110,14 @@ def test_merging_scores_between_limits_changes_no_count(spark, zones, bins):
 
 
 def test_usual_limits_are_noted_on_the_way_and_change_no_count(spark, zones):
-    values, thresholds = [step / 300 for step in range(-20, 321)], [-0.05, 0.07, 0.6, 70.0, NAN]
+    values, thresholds = [step / 300 for step in range(-20, 321)], [-0.05, 0.07, 0.6, 0.6001, 70.0, NAN]
     rows = [request(number, confidence_min=threshold) for number, threshold in enumerate(thresholds)]
-    asked = table(spark, "zone_requests", rows + [request(bins, 0, "q5", bins=bins) for bins in (5, 7)])
-    assert len(json.loads(asked.agg(usual_limits()).first()[0])) == 7
-    assert table(spark, "zone_requests", [request(1, confidence_min=0.001)]).agg(usual_limits()).first()[0] is None
+    asked = table(spark, "zone_requests", rows + [request(bins, 0, "q5", bins=bins) for bins in (-3, 7, 10)])
+    assert len(json.loads(asked.agg(usual_limits()).first()[0])) == 8
+    assert table(spark, "zone_requests", [request(1, confidence_min=1 / 3)]).agg(usual_limits()).first()[0] is None
     scores = ZoneScores.of_buildings(building_table(spark, [(0.0, 0.0, 1.0, value) for value in values]), zones)
     expected = {number: sum(value >= threshold for value in values) for number, threshold in enumerate(thresholds)}
-    expected |= {bins: np.histogram(values, bins, (0, 1))[0].tolist() for bins in (5, 7)}
+    expected |= {bins: np.histogram(values, bins, (0, 1))[0].tolist() for bins in (7, 10)} | {-3: None}
     found = answers.answer_requests(asked, scores).collect()
     assert {row.request_id: row.bucket_counts or row.n for row in found} == expected
 

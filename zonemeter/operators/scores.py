@@ -46,11 +46,13 @@ def _depth(score: Column) -> Column:
 def usual_limits() -> Column:
     """An aggregate of questions: their distinct thresholds and bin counts as JSON, or null if a threshold is unusual.
 
-    The usual ones are whole hundredths from -100 to 100, and all fine histograms count as one, which bounds the set.
+    The usual ones have at most four decimals within -1..1, as scores do, or two within -100..100. All fine
+    histograms count as one, so the set never has more than about 40,000 entries. Invalid bin counts are left out.
     """
     threshold, bins = nan_to_null(F.col("confidence_min")), F.col("bins")
-    is_usual = threshold.isNull() | ((F.abs(threshold) <= 100) & (F.rint(threshold * 100) / 100 == threshold))
-    asked = F.array(threshold, F.when(bins > _COARSE_BINS, _COARSE_BINS + 1).otherwise(bins))
+    steps = F.when(F.abs(threshold) <= 1, 10_000).otherwise(100)
+    is_usual = threshold.isNull() | ((F.abs(threshold) <= 100) & (F.rint(threshold * steps) / steps == threshold))
+    asked = F.array(threshold, F.when(bins > _COARSE_BINS, _COARSE_BINS + 1).when(bins > 0, bins))
     return F.when(F.bool_and(is_usual), F.to_json(F.collect_set(F.when(is_usual, asked))))
 
 
