@@ -32,10 +32,10 @@ def folder_counters(logs: LogFolder) -> DataFrame:
     return log_counters(logs.lines(), logs.log_names())
 
 
-def record_messages(commit: Commit, flattened: DataFrame) -> None:
+def record_messages(commit: Commit, flattened: DataFrame, merge: bool = False) -> None:
     """Append the accepted messages to the live log and keep the others, with the reason, beside it."""
     writes = (
-        partial(append_to_log, commit, LIVE_LOG, metrics.log_lines(flattened)),
+        partial(append_to_log, commit, LIVE_LOG, metrics.log_lines(flattened), merge),
         partial(commit.append, REJECTED, metrics.rejected(flattened)),
     )
     side_by_side(flattened.sparkSession, writes)

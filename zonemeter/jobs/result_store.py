@@ -32,12 +32,14 @@ def stored_or(store: TableFolder, stored: DataFrame | None = None) -> DataFrame:
     return store.read_or(RESULTS, empty_table(store.spark, SCHEMAS["stored_results"])) if stored is None else stored
 
 
-def record_served(commit: Commit, served: serving.Served, taken_over: DataFrame | None = None) -> None:
+def record_served(
+    commit: Commit, served: serving.Served, taken_over: DataFrame | None = None, merge: bool = False
+) -> None:
     """Keep the responses, store the results that were computed, and log one event for each request."""
     writes = (
         partial(commit.append, RESPONSES, served.responses()),
         partial(commit.upsert, RESULTS, served.results(), ["cache_key"], taken_over),
-        partial(append_to_log, commit, LIVE_LOG, served.log_lines()),
+        partial(append_to_log, commit, LIVE_LOG, served.log_lines(), merge),
     )
     side_by_side(commit.folder.spark, writes)
 

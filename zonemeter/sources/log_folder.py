@@ -98,6 +98,10 @@ class LogFolder(TableFolder):
     def _written_lines(self, only: str | None) -> list[DataFrame]:
         is_overtaken = F.coalesce(F.col("replaced") != F.col("state"), F.lit(False))
         entries = self.catalogue(only).join(self.plain_states(only), "file_name", "left").where(~is_overtaken)
+        return self.catalogued_lines(entries, only)
+
+    def catalogued_lines(self, entries: DataFrame, only: str | None) -> list[DataFrame]:
+        """The lines (``file_name`` and ``LOG_HEADER``) that some catalogue rows stand for, as one table per place."""
         entries = entries.select("place", F.col("log_version").alias("version"), "file_name").dropna()
         versions = entries.groupBy("place", "version").agg(F.sum(row_bytes(entries)).alias("size")).collect()
         strategy = "broadcast" if sum(row.size for row in versions) <= BROADCAST_BYTES else "merge"
@@ -180,8 +184,23 @@ def move_log(commit: Commit, source: str, target: str) -> None:
     _write_single(commit, _RESTART, target, logs.lines(source))
 
 
-def append_to_log(commit: Commit, file_name: str, lines: DataFrame) -> None:
-    """Add lines to one log, creating it if it is absent. Its earlier lines are not rewritten."""
+def append_to_log(commit: Commit, file_name: str, lines: DataFrame, merge: bool = False) -> None:
+    """Add lines to one log, creating it if it is absent. The files of its earlier lines are not touched.
+
+    A stream appends without end, and so asks to ``merge``: whenever tiers of the catalogue are full, the lines that
+    they list for this log are copied into the new version, which takes their place. The versions that a reader opens
+    then grow with the logarithm of the number of appends.
+    """
+    logs = LogFolder(commit.folder.spark, commit.folder.path)
+    tiers, kind = commit.take_full_tiers(CATALOGUE)
+    if merge and tiers:
+        is_this_log = F.col("file_name") == file_name
+        earlier = logs.catalogued_lines(reduce(DataFrame.union, tiers).where(is_this_log), file_name)
+        lines = reduce(DataFrame.union, earlier, _as_written(lines, F.lit(file_name))).toDF("file_name", *LINE_COLUMNS)
+        tiers = [tier.where(~is_this_log) for tier in tiers]
     entry = literal_table(lines.sparkSession, [(file_name, SINGLES, commit.version_name(APPEND), None)], _ENTRY)
-    writes = partial(_write_single, commit, APPEND, file_name, lines), partial(commit.append, CATALOGUE, entry)
+    writes = (
+        partial(_write_single, commit, APPEND, file_name, lines),
+        partial(commit.append, CATALOGUE, entry, (tiers, kind)),
+    )
     side_by_side(lines.sparkSession, writes)

@@ -234,18 +234,25 @@ class Commit:
     ) -> None:
         self.tables[table] = [self.write_unlisted(table, REPLACE, rows, file_format, partition_by).name]
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table that is not kept by key.
+    def take_full_tiers(self, table: str) -> tuple[list[DataFrame], str]:
+        """Take the rows that are due for merging out of a table. Also gives the kind of version to append them as.
 
         Versions are merged in tiers, like the digits of a counter, so a row is rewritten only a few times.
         """
-        names, kind = self.tables.get(table, []), APPEND
+        names, kind, taken = self.tables.get(table, []), APPEND, []
         while len(tier := [name for name in names if name.endswith(f".{kind}")]) >= COMPACT_AFTER - 1:
             merged = [self._version(table, name) for name in tier]
-            rows = rows.union(self.folder.scan(merged[-1], [each.path for each in merged]).select(rows.columns))
+            taken.append(self.folder.scan(merged[-1], [each.path for each in merged]))
             names, kind = [name for name in names if name not in tier], f"{kind}-merged"
-        written = self.write_unlisted(table, kind, rows if kind == APPEND else rows.hint("rebalance"))
-        self.tables[table] = [*names, written.name]
+        self.tables[table] = names
+        return taken, kind
+
+    def append(self, table: str, rows: DataFrame, tiers: tuple[list[DataFrame], str] | None = None) -> None:
+        """Add rows to a table that is not kept by key, together with its full tiers or what is left of them."""
+        taken, kind = tiers or self.take_full_tiers(table)
+        for tier in taken:
+            rows = rows.union(tier.select(rows.columns))
+        self.tables[table].append(self.write_unlisted(table, kind, rows.hint("rebalance") if taken else rows).name)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], base: DataFrame | None = None) -> None:
         """Insert or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key.

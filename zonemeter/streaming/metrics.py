@@ -4,6 +4,8 @@ No message is too late to count, so there are no watermarks. The state of the ag
 minutes that have passed, not with the number of messages.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ UNREPORTED = "unreported_requests"
 
 def ingest(messages: DataFrame, sink: Sink) -> StreamingQuery:
     """Append accepted messages to the folder's live CSV log, and the others to ``rejected_messages``."""
-    return sink.start(metrics.flatten_messages(messages), record_messages)
+    return sink.start(metrics.flatten_messages(messages), partial(record_messages, merge=True))
 
 
 def collect(bodies: DataFrame, sink: Sink) -> StreamingQuery:
@@ -38,7 +40,7 @@ def collect(bodies: DataFrame, sink: Sink) -> StreamingQuery:
 
     def record(commit: Commit, batch: DataFrame) -> None:
         numbered = batch.withColumn("message_id", F.xxhash64(F.lit(commit.name), F.monotonically_increasing_id()))
-        record_messages(commit, numbered)
+        record_messages(commit, numbered, merge=True)
 
     stamped = bodies.select(F.col("value").alias("body"), F.current_timestamp().alias("received_at"))
     return sink.start(metrics.flatten_messages(stamped.where(strip(F.col("body")) != "")), record)

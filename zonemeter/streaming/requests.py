@@ -64,7 +64,7 @@ def serve(
     def serve_batch(commit: Commit, batch: DataFrame) -> None:
         first, _ = time_span(batch, F.unix_micros("arrived_at"))
         live = stored_or(sink.folder).where(F.col("computed_at") > timestamp_at(first - micros(ttl_seconds)))
-        record_served(commit, serve_requests(batch, live, scores, ttl_seconds, clock="arrived_at"))
+        record_served(commit, serve_requests(batch, live, scores, ttl_seconds, clock="arrived_at"), merge=True)
 
     return _once_each(requests, sink, serve_batch)
 
