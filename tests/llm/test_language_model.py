@@ -106,6 +106,18 @@ def test_scores_equal_a_plain_model_however_the_trie_is_sharded(spark, tmp_path,
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in unseen])
 
 
+def test_a_text_of_tens_of_megabytes_is_learnt_and_scored_whole(spark):
+    passage, repeats = prose(random.Random(5), 100).replace("w", "quitealongword") + " ", 12_000
+    text = passage * repeats
+    assert len(text) > 20 << 20
+    plain = PlainModel([text], 3)
+    # From the second on, every repeat adds the same to each figure.
+    twice, thrice = plain.score(passage * 2), plain.score(passage * 3)
+    figures = [two + (repeats - 2) * (three - two) for two, three in zip(twice, thrice, strict=True)]
+    (found,) = train_language_model(documents(spark, [(1, text)])).score_corpus().collect()
+    assert list(found) == pytest.approx([1, True, *figures], rel=1e-7)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_language_model(documents(spark, []))
     assert_rows(model.score_corpus(), [])

@@ -1,8 +1,44 @@
 """Results stay the same when shuffle output is lost, as it is with the executor that held it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
+
 import pytest
 
-from zonemeter.llm.queries import exact_duplicate_groups, source_divergence, token_alignments
+from zonemeter.llm.queries import (
+    document_shards,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    packed_pieces,
+    source_divergence,
+    token_alignments,
+)
+
+
+def lose_shuffle_output(spark):
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+
+
+@contextmanager
+def losses_under_running_jobs(spark, jobs_apart=3):
+    """Lose all shuffle output again and again, each time while a job runs. Gives the ids of the jobs that were hit."""
+    ended, hit, status = Event(), [], spark.sparkContext.statusTracker()
+
+    def disturb():
+        while not ended.wait(0.02):
+            running = list(status.getActiveJobsIds())
+            if running and (not hit or max(running) >= hit[-1] + jobs_apart):
+                lose_shuffle_output(spark)
+                hit.append(max(running))
+
+    with ThreadPoolExecutor(1) as pool:
+        disturbing = pool.submit(disturb)
+        try:
+            yield hit
+        finally:
+            ended.set()
+        disturbing.result()
 
 
 def collected_with_task_count(frame, label):
@@ -22,7 +58,19 @@ def test_lost_shuffle_output_is_computed_again_alike(spark, small_data_dir, quer
     result, name = query(spark, small_data_dir).repartition(3), query.__name__
     expected = sorted(result.collect())
     _, tasks_with_outputs = collected_with_task_count(result, f"{name} kept")
-    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    lose_shuffle_output(spark)
     found, tasks_without = collected_with_task_count(result, f"{name} lost")
     assert tasks_without > tasks_with_outputs
     assert found == expected and expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    [exact_duplicate_groups, source_divergence, token_alignments, document_shards, packed_pieces, near_duplicate_groups],
+)
+def test_losses_in_the_middle_of_a_run_change_no_row(spark, small_data_dir, query):
+    expected = sorted(query(spark, small_data_dir).collect())
+    with losses_under_running_jobs(spark) as hit:
+        found = sorted(query(spark, small_data_dir).collect())
+    assert hit
+    assert found == expected and expected
