@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonemeter.llm.storage import stored, workspace
-from zonemeter.llm.tasks import parts_for, shuffle_partitions
+from zonemeter.llm.tasks import parts_for, shuffle_partitions, tidily
 from zonemeter.llm.words import NOT_LETTERS, any_of, chunk_slices, split_words, stretches
 
 Batches = Iterator[pa.RecordBatch]
@@ -197,10 +197,10 @@ def term_frequencies(docs: DataFrame, min_documents: int = 1, budget: IndexBudge
     """
     page_type, level = from_arrow_schema(_PAGES), 0
     with workspace(docs.sparkSession) as keep:
-        pages = keep(labelled_texts(docs).mapInArrow(partial(_index, budget), page_type))
+        pages = keep(labelled_texts(docs).mapInArrow(tidily(partial(_index, budget)), page_type))
         runs = pages.select("run").distinct().count()
         while (runs := parts_for(runs, budget.fan_in)) > 1:
             level += 1
-            pages = keep(_dealt(pages, runs).mapInArrow(partial(_merge_into_runs, budget, level), page_type))
-        finish = partial(_merge_into_frequencies, budget, min_documents)
+            pages = keep(_dealt(pages, runs).mapInArrow(tidily(partial(_merge_into_runs, budget, level)), page_type))
+        finish = tidily(partial(_merge_into_frequencies, budget, min_documents))
         return stored(_dealt(pages, 1).mapInArrow(finish, from_arrow_schema(_FREQUENCIES)))
