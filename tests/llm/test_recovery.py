@@ -66,7 +66,14 @@ def test_lost_shuffle_output_is_computed_again_alike(spark, small_data_dir, quer
 
 @pytest.mark.parametrize(
     "query",
-    [exact_duplicate_groups, source_divergence, token_alignments, document_shards, packed_pieces, near_duplicate_groups],
+    [
+        exact_duplicate_groups,
+        source_divergence,
+        token_alignments,
+        document_shards,
+        packed_pieces,
+        near_duplicate_groups,
+    ],
 )
 def test_losses_in_the_middle_of_a_run_change_no_row(spark, small_data_dir, query):
     expected = sorted(query(spark, small_data_dir).collect())
