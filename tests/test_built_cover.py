@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import plan_of, table, zone_table
+from tests.builders import plan_of, settings, table, zone_table
 from tests.comparison import assert_rows
 from zonemeter import commands
 from zonemeter.jobs import land_cover
@@ -158,3 +158,25 @@ def test_the_command_reports_files_and_lines_that_it_cannot_use(spark, tmp_path,
     assert_rows(folder.read(land_cover.OUTLINE_QUALITY), [("a.csv.gz", 5, 1)])
     assert_rows(folder.read("set_aside"), [("b.csv", ["confidence"])])
     assert "a file lacks a needed column: b.csv" in caplog.text
+
+
+def joined_pairs(plan):
+    """The rows that the joins of an executed plan have made."""
+    below = sum(joined_pairs(plan.children().apply(place)) for place in range(plan.children().size()))
+    return below + (plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_one_huge_shape_and_box_do_not_pair_all_the_small_ones(spark, broadcast_bytes):
+    small = [(number, 1.0002, 1.0003, number / 64 + 0.0002, number / 64 + 0.0003) for number in range(300)]
+    rows = [*small, (300, -80.0, 80.0, -170.0, 170.0)]
+    # With the exact test left above the join, the join's rows are all the pairs that are tried.
+    rules = ("PushDownPredicates", "PushPredicateThroughJoin", "ReorderJoin")
+    unfiltered = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.optimizer.excludedRules": ",".join(f"org.apache.spark.sql.catalyst.optimizer.{r}" for r in rules),
+    }
+    with settings(spark, unfiltered):
+        met = shapes_on_boxes(table(spark, f"a int, {BOX}", rows), table(spark, f"b int, {BOX}", rows), broadcast_bytes)
+        assert len(met.collect()) == 3 * 300 + 1
+        assert joined_pairs(met._jdf.queryExecution().executedPlan()) < 4 * 300

@@ -6,6 +6,8 @@ import pytest
 from tests.builders import NAN, building_table, table, zone_table
 from tests.comparison import assert_rows
 from zonemeter.operators.spacing import zone_spacings
+from zonemeter.plans import nearest
+from zonemeter.plans.box_join import shapes_on_boxes
 from zonemeter.plans.nearest import with_nearest_distance
 
 
@@ -29,6 +31,20 @@ def test_crowds_lines_poles_and_lone_sites_equal_all_pairs(spark, block_sites):
     assert_rows(with_nearest_distance(numbered, block_sites).select("site", "metres"), enumerate(metres.min(axis=1)))
 
 
+def test_sites_deep_inside_their_tile_seek_no_other(spark, monkeypatch):
+    seekers = []
+
+    def counting(shapes, boxes):
+        seekers.append(shapes.count())
+        return shapes_on_boxes(shapes, boxes)
+
+    monkeypatch.setattr(nearest, "shapes_on_boxes", counting)
+    town = spark.range(10_000).selectExpr("(id div 100) / 1024 AS latitude", "(id % 100) / 1024 AS longitude")
+    metres = [row.metres for row in with_nearest_distance(town).collect()]
+    assert metres == pytest.approx([111_320 / 1024] * 10_000, rel=1e-5)
+    assert seekers[0] < 2500
+
+
 def test_hand_worked_zone_figures(spark):
     zones = zone_table(spark, town=(0, 4, 0, 0), copy=(0, 4, 0, 0), edge=(4, 5, 0, 1), empty=(8, 9, 0, 1))
     used = [(latitude, 0.0, None, 0.0) for latitude in (0.0, -0.0, 1.0, 4.0, 6.0)]

@@ -125,22 +125,27 @@ def _meet_in_this_cell() -> Column:
 def shapes_on_boxes(shapes: DataFrame, boxes: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One row for each shape and each box that its ``BOUNDS`` meet. The box's bounds get the prefix ``other_``.
 
-    A pair meets on the coarser of its two grids, so either may be of any size. The grids of the boxes are broadcast
-    or shuffled as in ``points_in_boxes``. The shapes are read once more, to learn their sizes.
+    A pair meets on the coarser of its two grids, so either may be of any size. Boxes that were raised to a grid have
+    a slot of their own in each cell, where only that grid's own shapes look. Otherwise one huge shape or box would
+    bring all the small ones together in a single cell. The grids of the boxes are broadcast or shuffled as in
+    ``points_in_boxes``. The shapes are read once more, to learn their sizes.
     """
+    box_slot = F.expr("2 * _cell + int(_level > _box_level)")
+    shape_slots = F.expr("if(_level > _shape_level, array(2 * _cell), array(2 * _cell, 2 * _cell + 1))")
     shapes = _with_level(shapes)
     own_and_shapes = F.array_union(F.array("_level"), F.lit(_levels_in_use(shapes)).cast("array<int>"))
     boxes = _raised(_with_level(boxes), own_and_shapes, "_box_level")
     matches = []
     for strategy, grids in (_grids_by_strategy(boxes, broadcast_bytes) or {"broadcast": []}).items():
         levels = [grid["_level"] for grid in grids]
-        filed = _filed_by_cell(boxes.where(F.col("_level").isin(levels))).drop("_level")
-        filed = filed.withColumnsRenamed({name: f"other_{name}" for name in BOUNDS})
+        filed = _filed_by_cell(boxes.where(F.col("_level").isin(levels))).withColumn("_cell", box_slot)
+        filed = filed.drop("_level").withColumnsRenamed({name: f"other_{name}" for name in BOUNDS})
         seekers = _filed_by_cell(_raised(shapes, F.lit(levels), "_shape_level"))
-        matches.append(seekers.join(filed.hint(strategy), "_cell"))
+        matches.append(seekers.withColumn("_cell", F.explode(shape_slots)).join(filed.hint(strategy), "_cell"))
     return (
         reduce(DataFrame.unionByName, matches)
-        .where((F.col("_level") == F.greatest("_shape_level", "_box_level")) & _meet_in_this_cell())
+        .withColumn("_cell", F.shiftright("_cell", 1))
+        .where(_meet_in_this_cell())
         .drop("_cell", "_level", "_shape_level", "_box_level")
     )
 

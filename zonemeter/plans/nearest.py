@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemeter.functions.geo import METRES_PER_DEGREE, POSITION, Box, Span
+from zonemeter.functions.geo import BOUNDS, METRES_PER_DEGREE, POSITION, Box, Span
 from zonemeter.plans.box_join import shapes_on_boxes
 from zonemeter.plans.joins import lookup
 from zonemeter.plans.lineage import materialize
@@ -24,6 +24,8 @@ BLOCK_SITES = 1 << 16
 
 _LEAF_SITES = 8
 _HELD_PAIRS = 1 << 16
+# Sites that lie more degrees apart than this on either axis never share a code.
+_CODE_DEGREES = 1e-6
 # The shifts and masks that move each bit of a 32-bit number to twice its place.
 _SPREADING = {
     16: 0x0000FFFF0000FFFF,
@@ -135,11 +137,15 @@ def with_nearest_distance(sites: DataFrame, block_sites: int = BLOCK_SITES) -> D
     tiles = _along_curve(sites).mapInArrow(partial(_tiles, block_sites), f"sites array<{site_type}>")
     extent = Box(*(Span(F.array_min(f"sites.{axis}"), F.array_max(f"sites.{axis}")) for axis in POSITION))
     tiles = materialize(tiles.select("sites", F.monotonically_increasing_id().alias("tile"), *extent.columns()))
-    bounded = tiles.select(F.col("tile").alias("_home"), F.inline("sites"))
-
-    reach = Box.at(*map(F.col, POSITION)).with_reach(F.col("_degrees"))
-    visits = shapes_on_boxes(bounded.select("_home", *POSITION, *reach.columns()), materialize(tiles.drop("sites")))
-    visits = materialize(visits.where(F.col("tile") != F.col("_home")).select("tile", *POSITION))
+    bounded = tiles.select(F.inline("sites"))
+
+    home, reach = Box.of(), Box.at(*map(F.col, POSITION)).with_reach(F.col("_degrees"))
+    # Only a tile of a single code can overlap another, as a block may end among the sites of that code.
+    stays_home = home.holds(reach) & (F.greatest(home.lat.length, home.lon.length) > _CODE_DEGREES)
+    leaving = tiles.select(F.col("tile").alias("_home"), *BOUNDS, F.inline("sites")).where(~stays_home)
+    leaving = materialize(leaving.select("_home", *POSITION, *reach.columns()))
+    visits = shapes_on_boxes(leaving, materialize(tiles.select(F.col("tile").alias("_host"), *BOUNDS)))
+    visits = materialize(visits.where("_host != _home").select(F.col("_host").alias("tile"), *POSITION))
     # A tile with very many visitors receives them in several turns.
     turns = materialize(visits.groupBy("tile").agg(F.ceil(F.count("*") / block_sites).alias("turns")))
     hosts = tiles.join(turns, "tile").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
