@@ -10,6 +10,7 @@ from tests.builders import RUN, line, log_table, settings, table
 from tests.comparison import assert_rows, rows_of
 from zonemeter import commands
 from zonemeter.functions.experiments import LIVE_LOG, SUMMARY_FILE
+from zonemeter.operators.experiments import experiment_summary
 from zonemeter.sources import whole_files
 from zonemeter.sources.log_folder import LOG_HEADER, replace_logs
 from zonemeter.sources.whole_files import cut_to_header, entry_name, write_files
@@ -65,6 +66,26 @@ def test_any_name_and_any_field_come_back_unchanged(spark, folder, tmp_path, key
         assert records(tmp_path / "out [1]" / entry_name(name))[1:] == [("", "#hit", key, " 1 ")] * 2
 
 
+def test_short_and_long_logs_are_published_in_order_without_a_checkpoint_of_lines(spark, folder, tmp_path, monkeypatch):
+    names = [f"{RUN}_r{number % 40 if number % 2 else 0}.csv" for number in range(1200)]
+    lines = [line(n * 7 % 1200, "miss" if n % 3 else "hit", "a,b", f"{1000 + n}", name) for n, name in enumerate(names)]
+    put(folder, lines)
+    checkpoint, kept_rows = type(spark.range(0)).checkpoint, []
+
+    def counting(frame):
+        kept_rows.append((kept := checkpoint(frame)).count())
+        return kept
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "checkpoint", counting)
+        commands.publish(spark, folder.path, str(tmp_path / "out"))
+    assert max(kept_rows) < 100
+    for name in set(names):
+        assert records(tmp_path / "out" / name) == [LOG_HEADER, *sorted(row[1:] for row in lines if row[0] == name)]
+    summary = [(*row[:4], *map(float, row[4:])) for row in records(tmp_path / "out" / SUMMARY_FILE)[1:]]
+    assert_rows(experiment_summary(log_table(spark, lines)), summary)
+
+
 def test_names_stay_apart_and_ordinary_ones_unchanged():
     names = ["a/b", "a%2Fb", "", "x" * 300, "x" * 301, f"{RUN}.csv", "ñ ü.txt"]
     assert len(set(map(entry_name, names))) == len(names)
@@ -83,6 +104,15 @@ def test_a_long_file_is_written_by_many_tasks_in_order(spark, tmp_path, monkeypa
     assert contents(tmp_path) == {"long": b"n\n" + b"".join(b"%05d\n" % max(n, 7000) for n in range(9000))}
 
 
+def test_files_are_put_in_place_by_many_tasks(spark, tmp_path):
+    names = spark.range(40).select(F.col("id").cast("string").alias("file_name"))
+    headers, lines = names.withColumn("header", F.lit("n\n")), names.withColumn("text", F.lit("1\n"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        published = write_files(headers, lines, str(tmp_path))
+    assert published.select(F.spark_partition_id()).distinct().count() == 4
+    assert contents(tmp_path) == {str(number): b"n\n1\n" for number in range(40)}
+
+
 def stop_half_way(source, stream, _):
     stream.write(source.read()[:2])
     raise InterruptedError("stopped")

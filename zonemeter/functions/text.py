@@ -1,5 +1,8 @@
 """Lenient reading and exact writing of numbers in text, and CSV records."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,9 +61,15 @@ def fixed_point(value: Column, places: int, unit: str = "") -> Column:
 
 def csv_record(*values: Column) -> Column:
     """One line of standard CSV with its line feed. Null is an empty field, and padding is kept."""
-    texts = [F.coalesce(value.cast("string"), F.lit("")) for value in values]
-    # A lone empty field is quoted too, as readers skip blank lines.
-    special = r'[",\r\n]' if len(texts) > 1 else r'[",\r\n]|\A\s*\z'
-    quoted = (F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')) for text in texts)
-    fields = (F.when(text.rlike(special), safe).otherwise(text) for text, safe in zip(texts, quoted, strict=True))
+
+    def field(text: Column) -> Column:
+        # Looking for bytes spares decoding every field for a pattern.
+        is_special = reduce(operator.or_, map(text.contains, '",\r\n'))
+        if len(values) == 1:
+            # A lone empty field is quoted too, as readers skip blank lines.
+            is_special |= text.rlike(r"\A\s*\z")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(is_special, quoted).otherwise(text)
+
+    fields = (field(F.coalesce(value.cast("string"), F.lit(""))) for value in values)
     return F.concat(F.concat_ws(",", *fields), F.lit("\n"))

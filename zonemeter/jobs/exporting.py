@@ -12,8 +12,9 @@ from zonemeter.functions.numeric import or_zero
 from zonemeter.functions.text import csv_record
 from zonemeter.functions.times import iso_text
 from zonemeter.jobs.notices import warn_about_set_aside
+from zonemeter.operators.events import with_outcome_and_latency
 from zonemeter.operators.experiments import experiment_summary
-from zonemeter.plans.lineage import materialize, materialize_observing
+from zonemeter.plans.lineage import computed_once, kept_in_columns, materialize, materialize_observing
 from zonemeter.sources import files
 from zonemeter.sources.delimited import BoundFiles, unescaped
 from zonemeter.sources.log_folder import LINE_COLUMNS, LOG_HEADER, LogFolder
@@ -54,10 +55,11 @@ def _read_back(published: DataFrame, folder: str, summary_schema: StructType, ha
 
     def records(path: str, schema: StructType | str) -> DataFrame:
         scan = published.sparkSession.read.load(files.literal(path), "csv", schema, **options)
-        return scan.withColumn("entry", unescaped(F.col("_metadata.file_name")))
+        return scan.withColumn("entry", F.col("_metadata.file_name"))
 
     def figures(rows: DataFrame, **totals: Column) -> DataFrame:
-        return rows.groupBy("entry").agg(F.count("*").alias("n_rows"), *(sum_.alias(n) for n, sum_ in totals.items()))
+        found = rows.groupBy("entry").agg(F.count("*").alias("n_rows"), *(sum_.alias(n) for n, sum_ in totals.items()))
+        return computed_once(found, entry=unescaped(F.col("entry")))
 
     evento, is_log = F.col("evento"), F.col("entry") != SUMMARY_FILE
     of_logs = figures(
@@ -86,13 +88,20 @@ def publish_experiments(logs: LogFolder, folder: str) -> DataFrame:
     if files.absolute(logs.spark, folder) == files.absolute(logs.spark, logs.path):
         raise ValueError("published files would be taken for new logs; name a folder other than that of the logs")
     found, is_log = logs.scan_logs(), F.col("file_name") != SUMMARY_FILE
-    breaks_line = F.concat_ws("", "file_name", *LINE_COLUMNS).rlike(r"[\r\n]")
-    lines, seen = materialize_observing(found.rows.where(is_log), has_line_breaks=F.bool_or(breaks_line))
     names = logs.log_names().where(is_log).join(found.set_aside, "file_name", "left_anti")
-    summary = materialize(experiment_summary(lines))
-    summary_header, summary_lines = _one_file(summary, SUMMARY_FILE)
-    log_lines = lines.select("file_name", csv_record(*map(F.col, LINE_COLUMNS)).alias("text"))
-    headers = _with_header(names, LOG_HEADER).union(summary_header)
-    published = write_files(headers, log_lines.union(summary_lines), folder)
-    warn_about_set_aside(BoundFiles(lines, found.set_aside.where(is_log)))
+    parsed = with_outcome_and_latency(found.rows.where(is_log)).select(
+        "file_name", csv_record(*map(F.col, LINE_COLUMNS)).alias("text"), "outcome", "latency"
+    )
+    # A field with a line break is always quoted, so few lines need a closer look.
+    breaks_line = F.col("text").contains('"') & F.col("text").rlike(r"[\r\n](?!\z)")
+    with kept_in_columns(parsed) as lines:
+        sizes, seen = materialize_observing(
+            lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.bool_or(breaks_line).alias("breaks_line")),
+            has_line_breaks=F.bool_or(F.col("breaks_line") | F.col("file_name").rlike(r"[\r\n]")),
+        )
+        summary = materialize(experiment_summary(lines, parsed=True))
+        summary_header, summary_lines = _one_file(summary, SUMMARY_FILE)
+        headers = _with_header(names, LOG_HEADER).union(summary_header)
+        published = write_files(headers, lines.select("file_name", "text").union(summary_lines), folder, sizes=sizes)
+    warn_about_set_aside(BoundFiles(found.rows, found.set_aside.where(is_log)))
     return _read_back(published, folder, summary.schema, bool(seen["has_line_breaks"]))

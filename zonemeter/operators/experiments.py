@@ -127,9 +127,14 @@ def experiment_rates(lines: DataFrame) -> DataFrame:
     )
 
 
-def experiment_summary(lines: DataFrame) -> DataFrame:
-    """``experiment_rates`` with the exact 95th percentiles of latency, which are 0 without samples."""
-    return summary_of_tally(tally(lines))
+def experiment_summary(lines: DataFrame, parsed: bool = False) -> DataFrame:
+    """``experiment_rates`` with the exact 95th percentiles of latency, which are 0 without samples.
+
+    Lines that the caller keeps ``parsed``, with their ``outcome`` and ``latency``, are their own tally.
+    """
+    return summary_of_tally(
+        lines.select("file_name", "outcome", "latency", F.lit(1).alias("lines")) if parsed else tally(lines)
+    )
 
 
 def summary_of_tally(tallied: DataFrame) -> DataFrame:

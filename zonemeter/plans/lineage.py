@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,18 @@ def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataF
     return kept, dict(zip(aggregates, values, strict=True))
 
 
+@contextmanager
+def kept_in_columns(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors' disks during a block, so that each pass over it reads only the columns it needs.
+
+    A checkpoint would give whole rows, one at a time. What an executor takes with it is computed again.
+    """
+    try:
+        yield frame.persist(StorageLevel.DISK_ONLY)
+    finally:
+        frame.unpersist()
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions, such as writes, at the same time. The first failure is raised when all have ended."""
     with ThreadPoolExecutor() as threads:

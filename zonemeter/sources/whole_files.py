@@ -2,7 +2,8 @@
 
 A file is written as a draft in a hidden folder beside it and then renamed into place. To write many, their lines are
 sorted across the cluster, which spreads a long file over many tasks, and each task leaves its stretch of each file as
-a piece. All that remains for a single task is to copy the bytes of one file's pieces into its draft.
+a piece. All that remains for a single task is to copy the bytes of one file's pieces into its draft. Files that are
+known to be short need no order among each other, so they are just dealt out by name and sorted where they land.
 
 Files are opened through PyArrow, so they must lie on a mounted folder or a store that it can reach.
 """
@@ -16,7 +17,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from shutil import copyfileobj
@@ -33,6 +34,9 @@ from zonemeter.plans.lineage import materialize
 
 _COPY_BYTES = 4 << 20
 _LONGEST_NAME = 240
+# The lines that one task sorts of short files, and how many such files at least make up a shuffle partition's share.
+_TASK_LINES = 500_000
+_FILES_PER_SHARE = 4
 
 # What would leave the folder, or make Spark take a name for hidden, compressed, a pattern or a scheme.
 _SPECIAL_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
@@ -122,23 +126,48 @@ def _put_in_place(drafts: Drafts, escaped: bool, batches: Iterator[pa.RecordBatc
         yield pa.record_batch({"file_name": [file["file_name"]], "entry": [entry]})
 
 
+def _in_order(lines: DataFrame, order: Sequence[str], sizes: DataFrame | None, partitions: int) -> list[DataFrame]:
+    """The lines in tables whose partitions, taken in turn, hold each file's lines in one sorted run."""
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        # The place that a line came from spreads a flood of equal lines over the tasks as well.
+        return rows.withColumn("_origin", F.spark_partition_id()).orderBy("file_name", *order, "text", "_origin")
+
+    if sizes is None:
+        return [across_tasks(lines)]
+    total = sizes.agg(F.sum("lines")).first()[0] or 0
+    tasks = max(partitions, total // _TASK_LINES)
+    # There are only a few long files for each task, so their names fit in the plan.
+    long_files = sizes.where(F.col("lines") * (_FILES_PER_SHARE * tasks) > total).select("file_name").collect()
+    is_long = F.col("file_name").isin([name for (name,) in long_files])
+    # Names tend to begin alike, so their hash tells files apart much sooner.
+    dealt = lines.where(~is_long).repartition(tasks, "file_name").withColumn("_file", F.xxhash64("file_name"))
+    return [across_tasks(lines.where(is_long)), dealt.sortWithinPartitions("_file", "file_name", *order, "text")]
+
+
 def write_files(
-    headers: DataFrame, lines: DataFrame, folder: str, order: Sequence[str] = (), escaped: bool = True
+    headers: DataFrame,
+    lines: DataFrame,
+    folder: str,
+    order: Sequence[str] = (),
+    escaped: bool = True,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Give each ``file_name`` its ``header`` and then the ``text`` of its lines, sorted by ``order`` and that text.
 
     Returns each ``file_name`` with its ``entry`` in the folder, which is its ``entry_name`` unless the caller vouches
     for the names. Other files in the folder are left alone. No file changes before all lines have been computed.
+    Given the ``sizes``, as the number of ``lines`` of each ``file_name``, only long files are sorted across tasks.
     """
-    # The place that a line came from spreads a flood of equal lines over the tasks as well.
-    in_order = lines.withColumn("_origin", F.spark_partition_id()).orderBy("file_name", *order, "text", "_origin")
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = [part.select("file_name", "text") for part in _in_order(lines, order, sizes, partitions)]
     with Drafts.inside(folder) as drafts:
-        pieces = in_order.select("file_name", "text").mapInArrow(
-            partial(_write_pieces, drafts), "file_name string, place long, piece string"
-        )
+        write, schema = partial(_write_pieces, drafts), "file_name string, place long, piece string"
+        pieces = reduce(DataFrame.union, (part.mapInArrow(write, schema) for part in in_order))
         listed = F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"].alias("pieces")
         files = headers.join(pieces.groupBy("file_name").agg(listed), "file_name", "left")
-        spread = files.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+        # Spark would take the join's shuffle for one by name, and merge its few bytes into one task for all copying.
+        spread = files.repartition(partitions, F.xxhash64("file_name"))
         return materialize(spread.mapInArrow(partial(_put_in_place, drafts, escaped), "file_name string, entry string"))
 
 
