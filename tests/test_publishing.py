@@ -10,9 +10,10 @@ from tests.builders import RUN, line, log_table, settings, table
 from tests.comparison import assert_rows, rows_of
 from zonemeter import commands
 from zonemeter.functions.experiments import LIVE_LOG, SUMMARY_FILE
+from zonemeter.jobs import exporting
 from zonemeter.operators.experiments import experiment_summary
 from zonemeter.sources import whole_files
-from zonemeter.sources.log_folder import LOG_HEADER, replace_logs
+from zonemeter.sources.log_folder import LOG_HEADER, append_to_log, move_log, replace_logs
 from zonemeter.sources.whole_files import cut_to_header, entry_name, write_files
 
 
@@ -86,6 +87,60 @@ def test_short_and_long_logs_are_published_in_order_without_a_checkpoint_of_line
     assert_rows(experiment_summary(log_table(spark, lines)), summary)
 
 
+def test_publishing_again_in_one_run_reads_and_writes_only_the_changed_logs(spark, folder, tmp_path, monkeypatch):
+    target, other = tmp_path / "published", "uniform_lfu_25mb.csv"
+    put(folder, [line(0, "miss"), *(line(number, "hit", file_name=other) for number in range(50))])
+    earlier, first_parts = exporting.publish_files(folder, str(target)), set(folder.lines().inputFiles())
+    written_at = (target / other).stat().st_mtime_ns
+    put(folder, [line(1, "hit"), line(2, "hit")])
+    parse, parsed = exporting.with_outcome_and_latency, []
+
+    def noting(lines):
+        parsed.append(lines)
+        return parse(lines)
+
+    monkeypatch.setattr(exporting, "with_outcome_and_latency", noting)
+    figures = exporting.publish_experiments(folder, str(target), earlier).select("file_name", "n_rows", "hits")
+    assert_rows(figures, [(other, 50, 50), (f"{RUN}.csv", 2, 2), (SUMMARY_FILE, 2, 52)])
+    assert [lines.count() for lines in parsed] == [2]
+    assert first_parts and not first_parts & set(parsed[0].inputFiles())
+    assert (target / other).stat().st_mtime_ns == written_at
+    with pytest.raises(ValueError, match="another folder"):
+        exporting.publish_files(folder, str(tmp_path / "elsewhere"), earlier)
+
+
+def test_publishing_again_in_one_run_gives_the_files_of_publishing_afresh(spark, folder, tmp_path):
+    again, afresh = tmp_path / "again", tmp_path / "afresh"
+    kept, replaced, appended, moved, overtaken = (f"zipf_lru_{size}mb.csv" for size in range(5))
+    names = (kept, replaced, appended, moved, overtaken, SUMMARY_FILE, "a/b_c_d.csv", None)
+    odd = [line(None, None, None, None, kept), line(1, "miss", "a\nb", "junk", kept)]
+    put(folder, [*(line(0, "hit", file_name=name) for name in names * 2), *odd])
+    Path(folder.path, "uniform_lfu_1mb.csv").write_text("evento,t_res\nhit,1\n")
+    earlier = exporting.publish_files(folder, str(again))
+
+    put(folder, [line(2, "error", file_name=replaced), line(2, "miss", file_name="uniform_lfu_2mb.csv")])
+    with folder.commit() as commit:
+        append_to_log(commit, appended, log_table(spark, [line(3, "miss")]))
+    with folder.commit() as commit:
+        move_log(commit, moved, "uniform_lfu_3mb.csv")
+    for name in (overtaken, "uniform_lfu_1mb.csv"):
+        Path(folder.path, name).write_text("evento,t_res\nhit,2\n")
+    expected = rows_of(exporting.publish_experiments(folder, str(afresh)))
+    later = exporting.publish_files(folder, str(again), earlier)
+    assert contents(again) == contents(afresh)
+    assert_rows(exporting.publish_experiments(folder, str(again), later), expected)
+
+
+def test_publishing_again_in_one_run_without_a_change_keeps_everything(folder, tmp_path):
+    target = tmp_path / "published"
+    put(folder, [line(0, "hit")])
+    earlier = exporting.publish_files(folder, str(target))
+    before = contents(target)
+    figures = exporting.publish_experiments(folder, str(target), earlier)
+    assert_rows(figures, [(f"{RUN}.csv", "log", 1, 1, 0, 28), (SUMMARY_FILE, "summary", 1, 1, 0, None)])
+    assert contents(target) == before
+
+
 def test_names_stay_apart_and_ordinary_ones_unchanged():
     names = ["a/b", "a%2Fb", "", "x" * 300, "x" * 301, f"{RUN}.csv", "ñ ü.txt"]
     assert len(set(map(entry_name, names))) == len(names)

publish_experiment_files: republish only the logs that changed

Symptom: Publishing again after a few downloads parsed, summarised, sorted and rewrote every log.
Evidence: On 3 million lines the second publishing read 3,186,966 CSV rows and shuffled 90 MB of lines, though only 186,966 lines were new.
Fix: A publishing returns the log versions and the summary it wrote. Passed to the next one in the same run, unchanged logs keep their files and summary rows; plain files are always read again, and the figures still come from all published files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1674 -> 1386 s, shuffle 3.22 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 22.20 -> 12.79 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6955 -> 4893 s, shuffle 19.36 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 133.60 -> 76.24 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1618 -> 1271 s, shuffle 3.15 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 12.59 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,12 +2,13 @@
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from zonemeter.functions.experiments import SUMMARY_FILE
+from zonemeter.functions.experiments import SUMMARY_FILE, log_name
 from zonemeter.functions.numeric import or_zero
 from zonemeter.functions.text import csv_record
 from zonemeter.functions.times import iso_text
@@ -78,16 +79,35 @@ def _read_back(published: DataFrame, folder: str, summary_schema: StructType, ha
     )
 
 
-def publish_experiments(logs: LogFolder, folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class Publication:
+    """What was put in a ``folder``: the ``entries`` of all files, the ``versions`` of the logs, and the ``summary``."""
+
+    folder: str
+    entries: DataFrame
+    versions: DataFrame
+    summary: DataFrame
+    has_line_breaks: bool
+
+
+def publish_files(logs: LogFolder, folder: str, earlier: Publication | None = None) -> Publication:
     """Publish every log, in the order of its timestamps, and the experiment summary as one CSV file each.
 
     Each file replaces its earlier self at once, so a stopped run leaves it whole and no old copy remains. The summary
-    displaces a log of its name, and files that are not logs are reported and left out. The result is read from the
-    published files: their ``kind``, records, hits and misses, and for logs the bytes in all fields.
+    displaces a log of its name, and files that are not logs are reported and left out.
+
+    A run that publishes again, to a folder that nothing else has changed, may pass its ``earlier`` publication. The
+    logs that are still at the same version then keep their files and their rows of the summary, and are not read.
     """
     if files.absolute(logs.spark, folder) == files.absolute(logs.spark, logs.path):
         raise ValueError("published files would be taken for new logs; name a folder other than that of the logs")
-    found, is_log = logs.scan_logs(), F.col("file_name") != SUMMARY_FILE
+    if earlier and earlier.folder != folder:
+        raise ValueError(f"the earlier publication went to another folder: {earlier.folder}")
+    is_log = F.col("file_name") != SUMMARY_FILE
+    # Versions are noted before lines are read, so that a change which comes in between is never taken as published.
+    versions = materialize(logs.latest_versions().where(is_log))
+    unchanged = materialize(versions.join(earlier.versions, versions.columns, "left_semi")) if earlier else None
+    found = logs.scan_logs(skipped=unchanged)
     names = logs.log_names().where(is_log).join(found.set_aside, "file_name", "left_anti")
     parsed = with_outcome_and_latency(found.rows.where(is_log)).select(
         "file_name", csv_record(*map(F.col, LINE_COLUMNS)).alias("text"), "outcome", "latency"
@@ -99,9 +119,26 @@ def publish_experiments(logs: LogFolder, folder: str) -> DataFrame:
             lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.bool_or(breaks_line).alias("breaks_line")),
             has_line_breaks=F.bool_or(F.col("breaks_line") | F.col("file_name").rlike(r"[\r\n]")),
         )
-        summary = materialize(experiment_summary(lines, parsed=True))
+        summary = experiment_summary(lines, parsed=True)
+        if earlier:
+            kept = earlier.summary.join(unchanged, log_name(F.col("experiment")) == F.col("file_name"), "left_semi")
+            summary, names = summary.unionByName(kept), names.join(unchanged, "file_name", "left_anti")
+        summary = materialize(summary)
         summary_header, summary_lines = _one_file(summary, SUMMARY_FILE)
         headers = _with_header(names, LOG_HEADER).union(summary_header)
-        published = write_files(headers, lines.select("file_name", "text").union(summary_lines), folder, sizes=sizes)
+        entries = write_files(headers, lines.select("file_name", "text").union(summary_lines), folder, sizes=sizes)
     warn_about_set_aside(BoundFiles(found.rows, found.set_aside.where(is_log)))
-    return _read_back(published, folder, summary.schema, bool(seen["has_line_breaks"]))
+    has_line_breaks = bool(seen["has_line_breaks"])
+    if earlier:
+        entries = materialize(entries.unionByName(earlier.entries.join(unchanged, "file_name", "left_semi")))
+        has_line_breaks |= earlier.has_line_breaks
+    return Publication(folder, entries, versions, summary, has_line_breaks)
+
+
+def publish_experiments(logs: LogFolder, folder: str, earlier: Publication | None = None) -> DataFrame:
+    """``publish_files``, and figures that are read from all the published files.
+
+    These are their ``kind``, records, hits and misses, and for logs the bytes in all fields.
+    """
+    published = publish_files(logs, folder, earlier)
+    return _read_back(published.entries, folder, published.summary.schema, published.has_line_breaks)

@@ -95,9 +95,18 @@ class LogFolder(TableFolder):
             names = names.union(list_names(self.spark, self.path, partial(_is_plain, None)))
         return names.distinct()
 
-    def _written_lines(self, only: str | None) -> list[DataFrame]:
+    def latest_versions(self) -> DataFrame:
+        """Each ``file_name`` with the ``log_version`` that last changed it, and so stands for its whole content.
+
+        A plain file changes without a commit, so a log that has one is left out.
+        """
+        latest = self.catalogue().groupBy("file_name").agg(F.max("log_version").alias("log_version"))
+        return latest.join(self.plain_states(), "file_name", "left_anti")
+
+    def _written_lines(self, only: str | None, skipped: DataFrame | None) -> list[DataFrame]:
         is_overtaken = F.coalesce(F.col("replaced") != F.col("state"), F.lit(False))
         entries = self.catalogue(only).join(self.plain_states(only), "file_name", "left").where(~is_overtaken)
+        entries = entries if skipped is None else entries.join(skipped, "file_name", "left_anti")
         return self.catalogued_lines(entries, only)
 
     def catalogued_lines(self, entries: DataFrame, only: str | None) -> list[DataFrame]:
@@ -126,17 +135,18 @@ class LogFolder(TableFolder):
         bound = bind_files(self.spark, self.path, _PLAIN_HEADER, partial(_is_plain, only), hidden)
         return BoundFiles(bound.rows.toDF("file_name", *LINE_COLUMNS), bound.set_aside)
 
-    def scan_logs(self, only: str | None = None) -> BoundFiles:
+    def scan_logs(self, only: str | None = None, skipped: DataFrame | None = None) -> BoundFiles:
         """The lines (``file_name`` and ``LINE_COLUMNS``, as text) of all logs, or of one if it exists.
 
         Plain files bind their columns by header name, ignoring white space around the names, and are set
         aside if they lack the outcome or the latency. An empty field is null. Asking for all logs of a
-        missing folder is an error.
+        missing folder is an error. Logs among the ``latest_versions`` can be ``skipped`` by their ``file_name``;
+        a version that holds no others is then not opened.
         """
         if only is None and not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"log folder not found: {self.path}")
         plain = self._plain_lines(only)
-        return BoundFiles(reduce(DataFrame.union, self._written_lines(only), plain.rows), plain.set_aside)
+        return BoundFiles(reduce(DataFrame.union, self._written_lines(only, skipped), plain.rows), plain.set_aside)
 
     def lines(self, only: str | None = None) -> DataFrame:
         return self.scan_logs(only).rows
