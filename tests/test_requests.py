@@ -5,11 +5,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import NAN, at, building_table, request, table, zone_table
+from tests.builders import NAN, at, building_table, plan_of, request, table, zone_table
 from tests.comparison import assert_rows, rows_of
 from zonemeter.jobs import result_store
-from zonemeter.operators import answers, requests, stored_results, traffic
+from zonemeter.operators import answers, requests, serving, stored_results, traffic
 from zonemeter.operators.scores import MOST_LIMITS, ZoneScores, usual_limits
 
 A_KM2 = 1.24
@@ -163,6 +164,52 @@ def test_serving_reuses_stores_and_logs(spark, scores, folder):
     assert_rows(folder.lines().select("evento"), [(row[1],) for row in expected])
 
 
+def test_requests_are_validated_without_a_shuffle_unless_many_zones_are_unknown(spark, zones, monkeypatch):
+    named = [("A", "B"), (None, "B"), ("A", None), ("A", "Z9"), ("", "A"), ("broken", "A")]
+    asked = table(spark, "zone_requests", [request(n, 0, "q4", *pair) for n, pair in enumerate(named)] * 2)
+    # An id that is not valid UTF-8, made up for the test.
+    asked = asked.withColumn("zone_a", F.expr("if(zone_a = 'broken', string(X'41FF'), zone_a)"))
+    expected = [*enumerate(["ok", "bad_zone", "missing_zone_b", "bad_zone", "bad_zone", "bad_zone"])] * 2
+    for limit, is_joined in ((3, False), (2, True)):
+        monkeypatch.setattr(requests, "NAMED_ZONES", limit)
+        checked = requests.with_status(asked, zones).select("request_id", "status")
+        assert ("Exchange" in plan_of(checked)) == is_joined
+        assert_rows(checked, expected)
+
+
+def test_validation_takes_empty_tables_and_repeated_zones(spark, zones):
+    asked = table(spark, "zone_requests", [request(1)])
+    assert requests.with_status(asked.limit(0), zones).isEmpty()
+    assert_rows(requests.with_status(asked, zones.limit(0)).select("status"), [("bad_zone",)])
+    assert_rows(requests.with_status(asked, zones.union(zones)).select("status"), [("ok",)] * 2)
+
+
+def test_only_what_can_be_a_hit_meets_the_store(spark, scores, monkeypatch):
+    stored = table(spark, "stored_results", [(COUNT_A, "old", at(-30)), ("area:A:conf=0.0", "expired", at(-500))])
+    rows = [request(1, 29), request(2, 0, "q2"), *(request(number, 30) for number in range(3, 20))]
+    lookup, looked_up = serving.lookup, []
+
+    def counting(keyed, *arguments):
+        looked_up.append(keyed.count())
+        return lookup(keyed, *arguments)
+
+    monkeypatch.setattr(serving, "lookup", counting)
+    served = serving.serve_requests(table(spark, "zone_requests", rows * 2), stored, scores)
+    assert looked_up == [2]
+    assert_rows(served.stored.select("payload"), [("old",)])
+    assert_rows(served.responses().groupBy("outcome").count(), [("hit", 17), ("miss", 2)])
+
+
+def test_serving_takes_odd_keys_and_counts_copies_once(spark, scores):
+    stored = table(spark, "stored_results", [(None, "no key", at(-90)), (COUNT_A, "no time", None)])
+    thresholds = [request(number, confidence_min=value) for number, value in enumerate([None, 0.0, NAN])]
+    asked = table(spark, "zone_requests", [*thresholds, request(3, confidence_min=-0.0), request(4, zone_a=None)] * 2)
+    served = serving.serve_requests(asked, stored, scores).responses()
+    expected = [(0, "miss", COUNT_A, 2), (1, "hit", COUNT_A, 2), (2, "miss", "count:A:conf=NaN", 0)]
+    expected += [(3, "hit", COUNT_A, 2), (4, "error", "count:conf=0.0", None)]
+    assert_rows(served.select("request_id", "outcome", "cache_key", "n"), expected)
+
+
 def test_a_histogram_costs_only_its_occupied_buckets(spark, scores):
     asked = [request(1, 0, "q5", "empty", bins=2**31 - 1), request(2, 0, "q5", "A", bins=2_000_000)]
     answered = answers.answer_requests(table(spark, "zone_requests", asked), scores)

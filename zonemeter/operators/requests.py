@@ -12,6 +12,10 @@ OK = "ok"
 # The status of a valid request whose answer no row can hold.
 TOO_LARGE = "too_large"
 
+# Up to this many unknown zones are named in the plan. With more, the requests are joined to the zones.
+NAMED_ZONES = 10_000
+_SIDES = ("zone_a", "zone_b")
+
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
@@ -40,11 +44,36 @@ def _status() -> Column:
     )
 
 
+def _few_unknown_zones(requests: DataFrame, zones: DataFrame) -> list[bytes] | None:
+    """The ids that requests name and no zone has. None if they are too many, or if a named zone is listed twice.
+
+    They come as bytes, since text that is not valid UTF-8 would change on the way.
+    """
+    named = requests.select(F.explode(F.array(*_SIDES)).alias("zone_id"), F.lit(False).alias("is_zone")).dropna()
+    odd = (
+        named.union(zones.select("zone_id", F.lit(True)))
+        .groupBy("zone_id")
+        .agg(F.bool_or(~F.col("is_zone")).alias("is_named"), F.count_if("is_zone").alias("listed"))
+        .where(F.col("is_named") & (F.col("listed") != 1))
+        .select(F.col("zone_id").cast("binary"), "listed")
+        .take(NAMED_ZONES + 1)
+    )
+    return None if len(odd) > NAMED_ZONES or any(row.listed for row in odd) else [row.zone_id for row in odd]
+
+
 def with_status(requests: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``status``: ``ok``, or the first reason why a request fails. Text must match exactly."""
-    checked = requests
-    for side in ("zone_a", "zone_b"):
-        checked = lookup(checked, zones.selectExpr(f"zone_id AS {side}", f"true AS {side}_known"), [side], "left")
+    """Add ``status``: ``ok``, or the first reason why a request fails. Text must match exactly.
+
+    The zone ids that the requests name are checked first, in a pass of their own. Unless very many of those are
+    unknown, the requests themselves are then not shuffled.
+    """
+    checked, unknown = requests, _few_unknown_zones(requests, zones)
+    for side in _SIDES:
+        if unknown is None:
+            checked = lookup(checked, zones.selectExpr(f"zone_id AS {side}", f"true AS {side}_known"), [side], "left")
+        else:
+            is_known = F.col(side).isNotNull() & ~F.col(side).cast("binary").isin(unknown)
+            checked = checked.withColumn(f"{side}_known", F.when(is_known, True))
     return checked.select(*requests.columns, _status().alias("status"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemeter import defaults
-from zonemeter.functions.keys import PARAMETERS
+from zonemeter.functions.keys import PARAMETERS, cache_key
 from zonemeter.functions.responses import error_payload
 from zonemeter.functions.times import epoch_micros, iso_text, micros, timestamp_at
 from zonemeter.operators.answers import respond_to_questions
@@ -61,6 +61,36 @@ class Served:
         )
 
 
+def _checked_against_store(arrivals: DataFrame, stored: DataFrame, lifetime: int) -> DataFrame:
+    """Each distinct request with the time its key was ``stored_at``, and its ``outcome`` if that is already settled."""
+    is_valid = F.col("status") == OK
+    is_stored = is_valid & (F.unix_micros("served_at") < F.unix_micros("computed_at") + lifetime)
+    keyed = with_cache_key(arrivals.distinct())
+    return lookup(keyed, stored.select("cache_key", "computed_at"), ["cache_key"], "left").withColumns(
+        {
+            "stored_at": F.unix_micros("computed_at"),
+            "outcome": F.when(is_stored, "hit").when(~is_valid, "error"),
+            "computed_at": F.when(is_stored, F.col("computed_at")),
+            "was_stored": F.when(is_stored, True),
+        }
+    )
+
+
+def _reusable(stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """Leave out the results that are older than those of all keys with a hit, so their payloads are not shuffled."""
+    keys = checked.groupBy("cache_key").agg(F.when(F.bool_or("was_stored"), F.min("stored_at")).alias("since"))
+    since = keys.agg(F.min("since")).first()[0]
+    if since is None:
+        return stored.limit(0)
+    return stored.where(F.col("computed_at").isNull() | (F.col("computed_at") >= timestamp_at(since)))
+
+
+def _cold_responses(requests: DataFrame, scores: ZoneScores) -> DataFrame:
+    """The response to each key. A key only repeats its parameters, so it is spelled out after the shuffles."""
+    responses = respond_to_questions(distinct_questions(requests).drop("cache_key"), scores)
+    return responses.select(cache_key().alias("cache_key"), "payload", "n", "status")
+
+
 def _cold_outcomes(requests: DataFrame, lifetime: int) -> DataFrame:
     """The outcomes of valid requests that no stored result covers. Each miss serves its key for one lifetime."""
     events = requests.select("cache_key", F.unix_micros("served_at").alias("at"), F.col("request_id").alias("id"))
@@ -101,25 +131,21 @@ def serve_requests(
     ``error`` with an error body, and neither reads nor writes the store. So is a request that would
     have to compute a response too large for a row.
     """
-    lifetime = micros(ttl_seconds)
-    arrivals = requests.select("request_id", F.col(clock).alias("served_at"), *PARAMETERS).distinct()
-    keyed = with_cache_key(with_status(arrivals, scores.zones))
-    is_valid = F.col("status") == OK
-    is_stored = is_valid & (F.unix_micros("served_at") < F.unix_micros("computed_at") + lifetime)
-    checked = materialize(
-        lookup(keyed, stored.select("cache_key", "computed_at"), ["cache_key"], "left").withColumns(
-            {
-                "outcome": F.when(is_stored, "hit").when(~is_valid, "error"),
-                "computed_at": F.when(is_stored, F.col("computed_at")),
-                "was_stored": F.when(is_stored, True),
-            }
-        )
-    )
-    cold, settled = checked.where(F.col("outcome").isNull()), checked.where(F.col("outcome").isNotNull())
+    lifetime, is_valid = micros(ttl_seconds), F.col("status") == OK
+    arrivals = requests.select("request_id", F.col(clock).alias("served_at"), *PARAMETERS)
+    # Adding zero gives a threshold of -0.0 the key of 0.0.
+    arrivals = arrivals.withColumn("confidence_min", F.col("confidence_min") + 0.0)
+    arrivals = materialize(with_status(arrivals, scores.zones))
+    # Once the newest stored result has expired, a valid request need not look. Its copies go when it is sorted by key.
+    newest = F.lit(stored.agg(F.max(F.unix_micros("computed_at"))).first()[0]).cast("long")
+    has_expired = newest.isNull() | (F.unix_micros("served_at") >= newest + lifetime)
+    is_late = is_valid & F.col("served_at").isNotNull() & has_expired
+    checked = materialize(_checked_against_store(arrivals.where(~is_late), stored, lifetime))
+    late, is_open = with_cache_key(arrivals.where(is_late)), F.col("outcome").isNull()
+    cold, settled = late.union(checked.where(is_open).select(late.columns)), checked.where(~is_open)
 
     def compute() -> tuple[DataFrame, dict]:
-        answers = respond_to_questions(distinct_questions(cold), scores).select("cache_key", "payload", "n", "status")
-        return materialize_observing(answers, failures=F.count_if(~is_valid))
+        return materialize_observing(_cold_responses(cold, scores), failures=F.count_if(~is_valid))
 
     def decide() -> DataFrame:
         return materialize(_cold_outcomes(cold, lifetime))
@@ -128,7 +154,7 @@ def serve_requests(
     if seen["failures"]:
         outcomes = _failing(outcomes, answers.where(~is_valid))
     computed = answers.where(is_valid).drop("status")
-    return Served(outcomes.union(settled.select(outcomes.columns)), _store_rows(stored), computed)
+    return Served(outcomes.union(settled.select(outcomes.columns)), _reusable(_store_rows(stored), checked), computed)
 
 
 def refresh_results(
