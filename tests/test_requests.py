@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, at, building_table, plan_of, request, table, zone_table
+from tests.builders import NAN, at, building_table, plan_of, request, settings, table, zone_table
 from tests.comparison import assert_rows, rows_of
 from zonemeter.jobs import result_store
 from zonemeter.operators import answers, requests, serving, stored_results, traffic
 from zonemeter.operators.scores import MOST_LIMITS, ZoneScores, usual_limits
+from zonemeter.plans.joins import lookup, lookup_distinct
 
 A_KM2 = 1.24
 COUNT_A = "count:A:conf=0.0"
@@ -187,7 +188,7 @@ def test_validation_takes_empty_tables_and_repeated_zones(spark, zones):
 def test_only_what_can_be_a_hit_meets_the_store(spark, scores, monkeypatch):
     stored = table(spark, "stored_results", [(COUNT_A, "old", at(-30)), ("area:A:conf=0.0", "expired", at(-500))])
     rows = [request(1, 29), request(2, 0, "q2"), *(request(number, 30) for number in range(3, 20))]
-    lookup, looked_up = serving.lookup, []
+    looked_up = []
 
     def counting(keyed, *arguments):
         looked_up.append(keyed.count())
@@ -210,6 +211,31 @@ def test_serving_takes_odd_keys_and_counts_copies_once(spark, scores):
     assert_rows(served.select("request_id", "outcome", "cache_key", "n"), expected)
 
 
+def test_requests_are_shuffled_once_to_lose_their_copies_and_get_their_answers(spark, scores):
+    odd = [request(None), request(2, confidence_min=-0.0), request(2, confidence_min=NAN), request(3, zone_a=None)]
+    asked = table(spark, "zone_requests", [request(1, confidence_min=0.7), *odd] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answered = answers.answer_requests(asked, scores)
+        of_requests, _, of_answers = plan_of(answered).partition("\n      +- Sort [question")
+        assert of_answers and of_requests.count("Exchange") == 1
+        expected = [(1, "ok", 1), (None, "ok", 2), (2, "ok", 2), (2, "ok", 0), (3, "bad_zone", None)]
+        assert_rows(answered.select("request_id", "status", "n"), expected)
+    assert answers.answer_requests(asked.limit(0), scores).isEmpty()
+
+
+def test_a_popular_question_is_spread_over_tasks_and_a_flood_of_copies_counts_once(spark):
+    popular = spark.range(4000).selectExpr("id div 2 AS id", "0L AS question")
+    flood = spark.range(4000).selectExpr("-1L AS id", "1L AS question")
+    rows = popular.union(flood).union(spark.range(40).selectExpr("id", "nullif(id % 10, 9) AS question"))
+    outcomes = spark.range(8).selectExpr("id AS question", "id * 10 AS answer")
+    apart = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart):
+        found = lookup_distinct(rows, outcomes, "question", rows.groupBy("question").count())
+        assert_rows(found, rows_of(lookup(rows.distinct(), outcomes, ["question"], "left")))
+        placed = found.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.question == 0}) > 1
+
+
 def test_a_histogram_costs_only_its_occupied_buckets(spark, scores):
     asked = [request(1, 0, "q5", "empty", bins=2**31 - 1), request(2, 0, "q5", "A", bins=2_000_000)]
     answered = answers.answer_requests(table(spark, "zone_requests", asked), scores)

@@ -17,7 +17,7 @@ from zonemeter.functions.responses import error_payload, nested_fields, response
 from zonemeter.functions.reuse import built_once
 from zonemeter.operators.requests import OK, TOO_LARGE, as_questions, distinct_questions, valid_requests, with_status
 from zonemeter.operators.scores import AskedZones, ZoneScores, usual_limits
-from zonemeter.plans.joins import BROADCAST_BYTES, lookup, row_bytes
+from zonemeter.plans.joins import BROADCAST_BYTES, lookup_distinct, row_bytes
 from zonemeter.plans.lineage import materialize, materialize_observing
 
 ANSWER_COLUMNS = ("n", "total_area", "avg_area", "density_a", "density_b", "winner", "bucket_counts")
@@ -137,18 +137,26 @@ def _valid_questions(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     return distinct_questions(valid_requests(requests, scores.zones))
 
 
+def _question() -> Column:
+    """The ``PARAMETERS`` as one key to join on. The threshold is text, in which -0.0 is written as 0.0."""
+    threshold = (F.col("confidence_min") + 0.0).cast("string").alias("confidence_min")
+    return F.struct(*(threshold if name == "confidence_min" else name for name in PARAMETERS)).alias("question")
+
+
 def answer_requests(requests: DataFrame, scores: ZoneScores) -> DataFrame:
     """One row per request with its ``status`` and, if it is valid, the figures of its query type.
 
     A request that is ``too_large`` is valid, but has no figures. Only the distinct questions are validated and
-    stored, so the requests themselves are read twice and meet a single join.
+    stored, so the requests themselves meet a single join, whose shuffle also drops redeliveries.
     """
-    asked, question = as_questions(requests), F.struct(*PARAMETERS).alias("question")
-    checked = with_status(asked.select(*PARAMETERS).distinct(), scores.zones)
+    asked, question = as_questions(requests), _question()
+    counted = materialize(asked.groupBy(*PARAMETERS).count())
+    checked = with_status(counted.drop("count"), scores.zones)
     answers, refused = _sparse_answers(checked, scores, COUNT_BYTES)
     answers = answers.withColumn("n", F.when(F.col("query_type").isin(*ONE_ZONE_THRESHOLD_TYPES), F.col("n")))
     outcomes = answers.unionByName(refused, allowMissingColumns=True).select("*", question).drop(*PARAMETERS)
-    answered = lookup(asked.select("request_id", question).distinct(), outcomes, ["question"], "left")
+    sizes = counted.select(question, "count")
+    answered = lookup_distinct(asked.select("request_id", question), outcomes, "question", sizes)
     is_valid = F.col("status").isin(OK, TOO_LARGE)
     return _with_bucket_counts(answered).select("request_id", "status", is_valid.alias("is_valid"), *ANSWER_COLUMNS)
 

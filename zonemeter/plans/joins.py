@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
@@ -39,3 +39,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+def lookup_distinct(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """A left ``lookup`` of the distinct rows, in which dropping the copies and joining share one shuffle and one sort.
+
+    Adaptive execution cannot split the partitions of such a join. So the keys whose ``count`` in ``sizes`` exceeds a
+    partition's share are salted; there are fewer of them than partitions. The key should hold no floating-point
+    number, as Spark would normalize it for the join and shuffle again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (sizes.agg(F.sum("count")).first()[0] or 0) / partitions
+    hot = sizes.where(F.col("count") > max(share, partitions)).select(F.xxhash64(key)).collect()
+    keys, others = [key], rows.drop(key).columns
+    if hot:
+        is_hot, keys = F.xxhash64(key).isin([key_hash for (key_hash,) in hot]), [key, "_salt"]
+        # Copies of a row share their salt, so a flood of them must go before the shuffle.
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+        salts = F.when(is_hot, partitions).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*others), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copy = F.row_number().over(Window.partitionBy(*keys, *others).orderBy(*others))
+    distinct = rows.repartition(*keys).withColumn("_copy", copy).where(F.col("_copy") == 1)
+    return distinct.join(table, keys, "left").drop("_copy", "_salt")
